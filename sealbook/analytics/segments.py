@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from heapq import nlargest
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.functions.measures import count_tokenized
@@ -20,6 +23,7 @@ _BEHAVIOUR = ("ln(1 + issues)", "ln(1 + schemas)", "tokenized_share", "permanent
 
 _VOCABULARY = 1 << 14
 _LABEL_WORDS = 5
+_NAMING_WEIGHT = 5
 
 
 def authority_segments(
@@ -41,7 +45,7 @@ def authority_segments(
         )
     )
     spreads = profiles.selectExpr(*(f"stddev_pop({axis})" for axis in _BEHAVIOUR)).first()
-    if None in spreads:
+    if spreads[0] is None:
         return profiles.withColumn("segment", F.lit(0))
     scaled = F.array(*(F.expr(axis) / (spread or 1.0) for axis, spread in zip(_BEHAVIOUR, spreads)))
     points = profiles.withColumn("features", array_to_vector(scaled))
@@ -82,28 +86,32 @@ def schema_use_cases(
 def group_by_wording(schemas: DataFrame, groups: int, seed: int = 0) -> DataFrame:
     """Give each schema a ``use_case`` number and its ``keywords``, by k-means on TF-IDF vectors.
 
-    A word in the name or in a field name says more about a schema than one in its description, so
-    it counts three times.
+    Name and field names say more about a schema than its description, however long that is. So
+    their words are repeated until their part of the vector is several times the description's.
     """
-    telling = F.array_union(words("name"), words(F.array_join("field_names", " ")))
-    bag = F.concat(F.flatten(F.array_repeat(telling, 3)), F.array_distinct(words("description")))
-    bags = materialize(schemas.select("schema_pda", "name", bag.alias("words")))
+    naming = F.array_union(words("name"), words(F.array_join("field_names", " ")))
+    repeats = f"int(ceil({_NAMING_WEIGHT} * sqrt((size(prose) + 1) / (size(naming) + 1))))"
+    bags = materialize(
+        schemas.withColumns({"naming": naming, "prose": F.array_distinct(words("description"))})
+        .withColumn("words", F.expr(f"concat(flatten(array_repeat(naming, {repeats})), prose)"))
+        .select("schema_pda", "name", "words")
+    )
     if bags.where("size(words) > 0").isEmpty():
         return bags.selectExpr("schema_pda", "name", "0 AS use_case", "'' AS keywords")
-    weighting = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY),
-            IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
-            Normalizer(inputCol="weights", outputCol="features"),
-        ]
-    ).fit(bags)
+    steps = [
+        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY),
+        IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
+        Normalizer(inputCol="weights", outputCol="features"),
+    ]
+    weighting = Pipeline(stages=steps).fit(bags)
     points = materialize(weighting.transform(bags).select("schema_pda", "name", "features"))
+
     clusters = best_k_means(points, groups, "use_case", seed=seed)
     vocabulary = weighting.stages[0].vocabulary
+    labels = F.lit([_heaviest_words(vocabulary, center) for center in clusters.clusterCenters()])
+    return clusters.transform(points).drop("features").withColumn("keywords", labels[F.col("use_case")])
 
-    def label(center) -> Column:
-        heaviest = center.argsort()[::-1][:_LABEL_WORDS]
-        return F.lit(", ".join(vocabulary[index] for index in heaviest if center[index] > 0))
 
-    keywords = F.array(*map(label, clusters.clusterCenters()))[F.col("use_case")]
-    return clusters.transform(points).select("schema_pda", "name", "use_case", keywords.alias("keywords"))
+def _heaviest_words(vocabulary: Sequence[str], weights: Sequence[float]) -> str:
+    heaviest = nlargest(_LABEL_WORDS, zip(weights, vocabulary, strict=False))
+    return ", ".join(word for weight, word in heaviest if weight > 0)

@@ -15,6 +15,7 @@ from sealbook.ingest import inspection, jobs, lines
 from sealbook.plans import bundles, full_run
 from sealbook.reports import activity, authorities, content, health, schemas, tokens
 from sealbook.streaming import attestations, blocks, hours, monitors
+from sealbook.streaming.job import LedgerStream
 from sealbook.summaries import hourly, reach
 
 Job = Callable[..., DataFrame]
@@ -114,6 +115,18 @@ _JOBS: tuple[Job, ...] = (
 
 JOBS: dict[str, Job] = {job.__name__: job for job in _JOBS}
 
+# The streaming jobs that can follow a growing ledger.
+FOLLOWERS: dict[str, type[LedgerStream]] = {
+    "hourly_summaries": hours.HourlySummaries,
+    "finalized_hours": hours.FinalizedHours,
+    "distinct_attestations": attestations.DistinctAttestations,
+    "attestation_status": attestations.AttestationStatus,
+    "close_event_match": attestations.CloseEventMatch,
+    "table_monitor": monitors.TableMonitor,
+    "schema_volumes": monitors.SchemaVolumes,
+    "issuance_bursts": monitors.IssuanceBursts,
+}
+
 
 def describe(job: Job) -> str:
     """What a job does, in one line."""

@@ -21,7 +21,7 @@ from sealbook.sinks.merged_table import MergedTable, greatest_per
 from sealbook.sources.blocks import read_blocks
 from sealbook.sources.cursors import cursor_of, read_cursors
 from sealbook.sources.ledger import LedgerSource, open_ledger
-from sealbook.sources.replay import slot_batches
+from sealbook.sources.replay import BATCHES, slot_batches
 
 
 class CurrentCredentials:
@@ -30,14 +30,14 @@ class CurrentCredentials:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._table = MergedTable(spark, root, greatest_per("credential_pda"))
 
-    def merge(self, label: str, credentials: DataFrame) -> None:
+    def merge(self, credentials: DataFrame) -> None:
         """Merge in a batch of rows of the credentials table."""
         changes = credentials.where("credential_pda != ''").select(
             "credential_pda",
             CREDENTIALS.order(through="signers").alias("latest"),
             F.when(of_type(model.CREATE_CREDENTIAL), CREDENTIALS.order("name")).alias("creation"),
         )
-        self._table.merge(label, changes)
+        self._table.merge(changes)
 
     def read(self) -> DataFrame:
         """One row per credential. Name and creation time are null until its creation has come."""
@@ -57,7 +57,7 @@ class CurrentSchemas:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._table = MergedTable(spark, root, greatest_per("schema_pda"))
 
-    def merge(self, label: str, schemas: DataFrame, tokenization: DataFrame) -> None:
+    def merge(self, schemas: DataFrame, tokenization: DataFrame) -> None:
         """Merge in a batch of rows of the schemas table and of the tokenization table."""
 
         def set_by(through: str, *changes: str) -> Column:
@@ -74,7 +74,7 @@ class CurrentSchemas:
             "schema_pda", "slot", TOKENIZATION.order(through="max_size").alias("tokens")
         )
         changes = described.unionByName(tokenized, allowMissingColumns=True)
-        self._table.merge(label, changes.where("schema_pda != ''"))
+        self._table.merge(changes.where("schema_pda != ''"))
 
     def read(self) -> DataFrame:
         """One row per schema. A value is null until a row that sets it has come."""
@@ -97,7 +97,7 @@ class CurrentAttestations:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._table = MergedTable(spark, root, greatest_per("attestation_pda"))
 
-    def merge_ledger(self, label: str, lifecycle: DataFrame) -> None:
+    def merge_ledger(self, lifecycle: DataFrame) -> None:
         """Merge in stored issues and closes, all rows of a slot in the same batch.
 
         They have no place within their slot, so ledger order is settled here and a blank place is
@@ -114,9 +114,9 @@ class CurrentAttestations:
             f"""if(issue IS NULL, NULL,
                 struct(issue.slot, {place}, issue.schema_pda, issue.authority, issue.expiry)) AS issue""",
         )
-        self._table.merge(label, changes)
+        self._table.merge(changes)
 
-    def merge_blocks(self, label: str, blocks: DataFrame) -> None:
+    def merge_blocks(self, blocks: DataFrame) -> None:
         """Merge in the issues and closes of blocks, in the order in which the chain ran them."""
         records = records_for(decode_blocks(blocks, [ATTESTATIONS]), ATTESTATIONS)
         call_path = "CAST(array_remove(split(instruction_address, '[.]'), '') AS array<int>)"
@@ -127,7 +127,7 @@ class CurrentAttestations:
             F.struct("slot", place, of_type(*model.CLOSES).alias("closed")).alias("entry"),
             F.when(of_type(*model.ISSUES), issue).alias("issue"),
         )
-        self._table.merge(label, changes)
+        self._table.merge(changes)
 
     def read(self, now: Column) -> DataFrame:
         """One row per address, with expiry judged at ``now`` in Unix seconds."""
@@ -143,26 +143,26 @@ class CurrentAttestations:
 
 
 def upsert_current_credentials(
-    spark: SparkSession, source: LedgerSource, output: str | None = None, batches: int = 3
+    spark: SparkSession, source: LedgerSource, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Build the table of current credentials by merging in the ledger batch by batch."""
     rows = open_ledger(spark, source).credentials
     current = CurrentCredentials(spark, output or work_folder(spark, "current-credentials"))
-    for label, slots in slot_batches(rows, batches).items():
-        current.merge(label, rows.where(slots.covers()))
+    for slots in slot_batches(rows, batches):
+        current.merge(rows.where(slots.covers()))
     return current.read()
 
 
 def upsert_current_schemas(
-    spark: SparkSession, source: LedgerSource, output: str | None = None, batches: int = 3
+    spark: SparkSession, source: LedgerSource, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Build the table of current schemas by merging in the ledger batch by batch."""
     ledger = open_ledger(spark, source)
     current = CurrentSchemas(spark, output or work_folder(spark, "current-schemas"))
     all_slots = ledger.stacked("slot", tables=(SCHEMAS, TOKENIZATION))
-    for label, slots in slot_batches(all_slots, batches).items():
+    for slots in slot_batches(all_slots, batches):
         in_batch = slots.covers()
-        current.merge(label, ledger.schemas.where(in_batch), ledger.tokenization.where(in_batch))
+        current.merge(ledger.schemas.where(in_batch), ledger.tokenization.where(in_batch))
     return current.read()
 
 
@@ -176,7 +176,7 @@ def upsert_attestation_status(
     cursor = cursor_of(read_cursors(spark, source))
     blocks = read_blocks(spark, source)
     current = CurrentAttestations(spark, output or work_folder(spark, "current-attestations"))
-    current.merge_ledger("ledger", open_ledger(spark, source).lifecycle.where(f"slot <= {cursor}"))
-    current.merge_blocks("blocks", blocks.where(f"slot > {cursor}"))
+    current.merge_ledger(open_ledger(spark, source).lifecycle.where(f"slot <= {cursor}"))
+    current.merge_blocks(blocks.where(f"slot > {cursor}"))
     block_times = blocks.selectExpr("timestamp_seconds(block_time) AS timestamp")
     return current.read(as_of_seconds(as_of, block_times))

@@ -115,6 +115,8 @@ def _decoded_tables(
     """The rows that the blocks give to each table and to the quarantine, decoded only once."""
     decoded = decode_blocks(blocks, store.tables, program_id).persist()
     try:
+        # The cache is filled before the tables' writers start, or each would fill it for itself.
+        decoded.count()
         records = {table.name: records_for(decoded, table) for table in store.tables}
         yield {**records, QUARANTINE: undecodable(decoded)}
     finally:

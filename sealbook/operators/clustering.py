@@ -15,7 +15,8 @@ def best_k_means(points: DataFrame, k: int, name: str, starts: int = 4, seed: in
     """
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed + start, predictionCol=name, tol=1e-2).fit(points)
+        # Unlike the block solver, the row solver copes with fewer than k distinct points.
+        return KMeans(k=k, seed=seed + start, predictionCol=name, tol=1e-2, solver="row").fit(points)
 
     models = run_concurrently(points.sparkSession, fit, range(starts))
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -49,11 +49,16 @@ class MergedTable:
         """Create the table if it is absent."""
         self._stored.create({_ROWS: schema})
 
-    def merge(self, label: str, changes: DataFrame) -> None:
-        """Insert new keys and update known ones. A label that was merged before changes nothing."""
+    def merge(self, changes: DataFrame, label: str | None = None) -> None:
+        """Insert new keys and update known ones.
+
+        Changes that must not be applied twice, such as counts, need a ``label``: one that was
+        merged before changes nothing.
+        """
         self.create(changes.schema)
-        if self._stored.has(label):
+        if label and self._stored.has(label):
             return
+        label = label or "merge"
         batches = self._stored.current()
         if self._rewrite_is_due(batches):
             merged = self._combine(changes.unionByName(self._stored.read(_ROWS, batches)))

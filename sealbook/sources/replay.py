@@ -6,57 +6,67 @@ is passed on unchanged and exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.model import SlotRange
 from sealbook.session import run_concurrently
 from sealbook.sinks.folders import Folder, work_folder
 
-DELIVERIES = 3
-_CUT_POINT_SAMPLE = 1_000
+BATCHES = 3
+_CUT_POINT_SAMPLE = 200
 
 
-def slot_batches(rows: DataFrame, count: int) -> dict[str, SlotRange]:
-    """Labels and slot ranges that cut the rows into ``count`` batches of equal length in slots."""
-    lowest, highest = rows.agg(F.min("slot"), F.max("slot")).first()
-    lowest, highest = lowest or 0, highest or 0
+def slot_batches(rows: DataFrame, count: int = BATCHES) -> list[SlotRange]:
+    """Slot ranges of equal length that together cover all the rows."""
+    lowest, highest = rows.selectExpr("ifnull(min(slot), 0)", "ifnull(max(slot), 0)").first()
     length = (highest - lowest) // count + 1
-    starts = range(lowest, lowest + count * length, length)
-    return {f"part-{n}": SlotRange(start, start + length - 1) for n, start in enumerate(starts)}
+    return [SlotRange(lowest + n * length, lowest + (n + 1) * length - 1) for n in range(count)]
 
 
-def replay(
-    tables: Sequence[DataFrame], catch_up: Callable[..., None], deliveries: int = DELIVERIES
-) -> None:
-    """Land the tables as files in several deliveries, keeping the order in which rows are stored.
+class Replay:
+    """Tables as file ``streams`` that get their rows in several deliveries, in stored order."""
 
-    After each delivery ``catch_up`` is called with one stream per table. It is expected to process
-    what has landed and stop, so each delivery after the first is a restart from the checkpoint.
-    """
-    spark = tables[0].sparkSession
-    folder = Folder(spark, work_folder(spark, "replay"))
+    def __init__(self, tables: Sequence[DataFrame], deliveries: int = BATCHES) -> None:
+        spark = tables[0].sparkSession
+        self._folder = Folder(spark, work_folder(spark, "replay"))
+        self._tables = range(len(tables))
 
-    def prepare(number: int) -> DataFrame:
-        rows = _with_delivery(tables[number], deliveries)
-        rows.write.partitionBy("delivery").parquet(folder / f"waiting/{number}")
-        folder.make(f"landed/{number}")
-        reader = spark.readStream.schema(tables[number].schema).option("recursiveFileLookup", True)
-        return reader.parquet(folder / f"landed/{number}")
+        def prepare(table: int) -> DataFrame:
+            rows = _with_delivery(tables[table], deliveries)
+            rows.write.partitionBy("delivery").parquet(self._folder / f"waiting/{table}")
+            self._folder.make(f"landed/start/{table}")
+            reader = spark.readStream.schema(tables[table].schema)
+            return reader.parquet(self._folder / f"landed/*/{table}")
 
-    streams = run_concurrently(spark, prepare, range(len(tables)))
-    for delivery in range(deliveries):
-        for number in range(len(tables)):
-            if folder.has(waiting := f"waiting/{number}/delivery={delivery}"):
-                folder.rename(waiting, f"landed/{number}/{delivery}")
-        catch_up(*streams)
+        self.streams = run_concurrently(spark, prepare, self._tables)
+        # The deliveries before and after the job's one restart.
+        self.runs = (range(1), range(1, deliveries))
+
+    def feed(self, query: StreamingQuery, deliveries: Iterable[int]) -> None:
+        """Land each delivery for all tables at once, let the query process it, then stop the query."""
+        try:
+            for delivery in deliveries:
+                if not self._folder.has(f"landed/{delivery}"):
+                    self._land(delivery)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def _land(self, delivery: int) -> None:
+        self._folder.make("next")
+        for table in self._tables:
+            if self._folder.has(waiting := f"waiting/{table}/delivery={delivery}"):
+                self._folder.rename(waiting, f"next/{table}")
+        self._folder.rename("next", f"landed/{delivery}")
 
 
 def _with_delivery(rows: DataFrame, deliveries: int) -> DataFrame:
     """Number runs of about equally many stored rows from 0. A bounded sample places the cuts."""
-    place = F.struct(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row"))
+    place = F.expr("struct(input_file_name() AS file, monotonically_increasing_id() AS row)")
     placed = rows.withColumn("_place", place)
     sample = placed.select("_place.*").orderBy(F.xxhash64("row")).limit(_CUT_POINT_SAMPLE)
     places = sorted(sample.collect())

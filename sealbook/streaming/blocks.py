@@ -11,8 +11,8 @@ from sealbook.model import INDEXED_SLOTS, PROGRAM_ID, SlotRange
 from sealbook.sinks.folders import work_folder
 from sealbook.sources.blocks import read_blocks
 from sealbook.sources.cursors import PIPE_ID
-from sealbook.sources.replay import DELIVERIES, replay
-from sealbook.streaming.runs import run_with_retries, start
+from sealbook.sources.replay import BATCHES, Replay
+from sealbook.streaming.runs import AT_ONCE, start, with_retries
 
 
 def start_ingest(
@@ -33,13 +33,11 @@ def start_ingest(
 
 
 def stream_ingest(
-    spark: SparkSession, source: str, output: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, source: str, output: str | None = None, deliveries: int = BATCHES
 ) -> DataFrame:
-    """Stream the waiting blocks in, restarting between deliveries; return the stored records."""
+    """Stream the waiting blocks in, with one stop and restart; return the stored records."""
     store = LedgerStore(spark, output or work_folder(spark, "ledger"))
-
-    def catch_up(blocks: DataFrame) -> None:
-        run_with_retries(lambda: start_ingest(blocks, store))
-
-    replay([read_blocks(spark, source)], catch_up, deliveries)
+    replay = Replay([read_blocks(spark, source)], deliveries)
+    for run in replay.runs:
+        with_retries(lambda run=run: replay.feed(start_ingest(*replay.streams, store, AT_ONCE), run))
     return store.records().drop("data_bytes")

@@ -19,7 +19,7 @@ from sealbook.model import LONG, TEXT, TIME, Table, of_type, struct_of
 from sealbook.sinks.folders import work_folder
 from sealbook.sinks.merged_table import MergedTable
 from sealbook.sources.ledger import LedgerSource, open_ledger
-from sealbook.sources.replay import slot_batches
+from sealbook.sources.replay import BATCHES, slot_batches
 
 
 @dataclass(frozen=True)
@@ -82,37 +82,37 @@ def add_to_summary(
     spark: SparkSession,
     summary: HourlySummary,
     source: LedgerSource,
-    output: str | None = None,
-    label: str = "ledger",
+    output: str | None,
+    label: str,
 ) -> DataFrame:
     """Add the source's rows to the summary stored under ``output``, and return the whole summary.
 
     Each batch of rows needs a ``label`` of its own; a label that was added before adds nothing.
     """
     stored = summary.stored_in(spark, output or work_folder(spark, "summaries"))
-    stored.merge(label, summary.changes(open_ledger(spark, source)[summary.table]))
+    stored.merge(summary.changes(open_ledger(spark, source)[summary.table]), label)
     return stored.read()
 
 
 def credentials_summary(
-    spark: SparkSession, source: LedgerSource, output: str | None = None
+    spark: SparkSession, source: LedgerSource, output: str | None = None, label: str = "ledger"
 ) -> DataFrame:
     """Credentials created per hour and authority."""
-    return add_to_summary(spark, CREDENTIALS_CREATED, source, output)
+    return add_to_summary(spark, CREDENTIALS_CREATED, source, output, label)
 
 
 def schemas_summary(
-    spark: SparkSession, source: LedgerSource, output: str | None = None
+    spark: SparkSession, source: LedgerSource, output: str | None = None, label: str = "ledger"
 ) -> DataFrame:
     """Schemas created per hour and credential, with those that started unpaused."""
-    return add_to_summary(spark, SCHEMAS_CREATED, source, output)
+    return add_to_summary(spark, SCHEMAS_CREATED, source, output, label)
 
 
 def attestations_hourly_summary(
-    spark: SparkSession, source: LedgerSource, output: str | None = None
+    spark: SparkSession, source: LedgerSource, output: str | None = None, label: str = "ledger"
 ) -> DataFrame:
     """Attestations issued per hour and schema, with the tokenized ones."""
-    return add_to_summary(spark, ATTESTATIONS_ISSUED, source, output)
+    return add_to_summary(spark, ATTESTATIONS_ISSUED, source, output, label)
 
 
 def daily_issues(hourly: DataFrame) -> DataFrame:
@@ -126,11 +126,15 @@ def daily_issues(hourly: DataFrame) -> DataFrame:
 
 
 def merge_summary_to_daily(
-    spark: SparkSession, source: LedgerSource, output: str | None = None, batches: int = 3
+    spark: SparkSession,
+    source: LedgerSource,
+    output: str | None = None,
+    label: str = "ledger",
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Build the hourly issue summary batch by batch, then answer daily figures from it alone."""
     attestations = open_ledger(spark, source).attestations
     stored = ATTESTATIONS_ISSUED.stored_in(spark, output or work_folder(spark, "summaries"))
-    for label, slots in slot_batches(attestations, batches).items():
-        stored.merge(label, ATTESTATIONS_ISSUED.changes(attestations.where(slots.covers())))
+    for n, slots in enumerate(slot_batches(attestations, batches)):
+        stored.merge(ATTESTATIONS_ISSUED.changes(attestations.where(slots.covers())), f"{label}-{n}")
     return daily_issues(stored.read())

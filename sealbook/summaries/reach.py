@@ -22,14 +22,14 @@ class DailyReach:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._table = MergedTable(spark, root, lambda days: _unite(days, "date"))
 
-    def add(self, label: str, issues: DataFrame) -> None:
+    def add(self, issues: DataFrame, label: str) -> None:
         """Add a batch of issues. A label that was added before adds nothing."""
         sketches = (
             F.hll_sketch_agg(unless_empty(column), _LOG2_REGISTERS).alias(name)
             for name, column in _SKETCHES.items()
         )
         days = issues.groupBy(utc_date().alias("date"))
-        self._table.merge(label, days.agg(F.count("*").alias("issues"), *sketches))
+        self._table.merge(days.agg(F.count("*").alias("issues"), *sketches), label)
 
     def by_month(self) -> DataFrame:
         """Estimates for each ``period``: every month as 'YYYY-MM', and 'all'."""
@@ -40,11 +40,11 @@ class DailyReach:
 
 
 def approx_monthly_reach(
-    spark: SparkSession, source: LedgerSource, output: str | None = None
+    spark: SparkSession, source: LedgerSource, output: str | None = None, label: str = "ledger"
 ) -> DataFrame:
     """Approximate distinct attestations, issuers and recipients per month and overall."""
     reach = DailyReach(spark, output or work_folder(spark, "daily-reach"))
-    reach.add("ledger", open_ledger(spark, source).issues)
+    reach.add(open_ledger(spark, source).issues, label)
     return reach.by_month()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 from typing import Any
@@ -29,6 +30,14 @@ def pick(rows: Iterable[Row], columns: Sequence[str]) -> list[Row]:
     return [{column: row[column] for column in columns} for row in rows]
 
 
+def grouped(rows: Iterable[Row], *columns: str) -> list[tuple[Row, list[Row]]]:
+    """Each distinct value of these columns, with its rows in their order."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[column] for column in columns)].append(row)
+    return [(dict(zip(columns, key, strict=True)), members) for key, members in groups.items()]
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of a DuckDB query over the tables of a folder."""
     with duckdb.connect() as database:
