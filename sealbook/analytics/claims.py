@@ -92,7 +92,7 @@ def claim_binary_fields(spark: SparkSession, source: LedgerSource) -> DataFrame:
     )
     is_readable = f"f -> f.code != {_TEXT_CODE} OR is_valid_utf8(string(substring(f.bytes, 5)))"
     fields = (
-        salted_join(packed, layouts, "schema_pda", spread_by=FINGERPRINT)
+        salted_join(packed, layouts, "schema_pda", spread_by=FINGERPRINT, sized_like=ledger.issues)
         .withColumn("bounds", F.expr(wire.field_bounds("data", 0, "codes", LAYOUT_TYPES)))
         .withColumn(
             "fields",

@@ -9,16 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sealbook import model
-from sealbook.model import ATTESTATIONS, CREDENTIALS, SCHEMAS, SLOTS_PER_HOUR, TABLES, Table
+from sealbook.model import ATTESTATIONS, CREDENTIALS, SCHEMAS, TABLES, Table, has_type
 from sealbook.sinks.folders import work_folder
 from sealbook.sources.blocks import read_blocks
 from sealbook.sources.ledger import Ledger, LedgerSource, open_ledger
 
 
-def _has_type(instruction_types: tuple[str, ...]) -> str:
-    return f"instruction_type IN ({', '.join(map(repr, instruction_types))})"
-
-
 @dataclass(frozen=True)
 class Rule:
     """A SQL condition that no row may meet, among the rows that ``checks`` selects."""
@@ -37,16 +33,16 @@ _OWN_RULES = {
         Rule(
             "layout_mismatch",
             "octet_length(layout_buffer) != 2 * size(field_names)",
-            _has_type(model.DEFINITIONS),
+            has_type(*model.DEFINITIONS),
         )
     ],
     ATTESTATIONS: [
         Rule(
             "expired_at_issue",
             "expiry != 0 AND expiry <= unix_seconds(timestamp)",
-            _has_type(model.ISSUES),
+            has_type(*model.ISSUES),
         ),
-        Rule("missing_recipient", "recipient = ''", _has_type((model.ISSUE_TOKEN,))),
+        Rule("missing_recipient", "recipient = ''", has_type(model.ISSUE_TOKEN)),
     ],
 }
 
@@ -115,7 +111,7 @@ def orphan_references(spark: SparkSession, source: LedgerSource) -> DataFrame:
 
     def mentions(table: Table) -> DataFrame:
         entries = [
-            f"'{kind}', {home.key}, {_has_type(creating) if table == home else 'false'}"
+            f"'{kind}', {home.key}, {has_type(*creating) if table == home else 'false'}"
             for kind, (home, creating) in _CREATIONS.items()
             if home.key in table.columns
         ]
@@ -138,7 +134,7 @@ def orphan_references(spark: SparkSession, source: LedgerSource) -> DataFrame:
     )
 
 
-def ledger_slot_gaps(spark: SparkSession, source: str, longer_than: int = SLOTS_PER_HOUR) -> DataFrame:
+def ledger_slot_gaps(spark: SparkSession, source: str, longer_than: int = model.SLOTS_PER_HOUR) -> DataFrame:
     """Stretches of over an hour without any ledger row, and how many waiting blocks lie in each."""
     stored = open_ledger(spark, source).stacked("slot")
     return slot_gaps(stored, read_blocks(spark, source), longer_than)

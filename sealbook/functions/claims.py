@@ -23,12 +23,12 @@ def claim_sample(length: int = SAMPLE_LENGTH) -> Column:
 
 def looks_like_json() -> Column:
     """Whether the claim starts like a JSON object, valid or not."""
-    return F.col("claim_data").startswith("{")
+    return F.expr("startswith(claim_data, '{')")
 
 
 def is_hex(column: str, digits: str = "0-9a-fA-F") -> Column:
     """Whether the text is one or more whole bytes written in these digits, and nothing else."""
-    return (F.octet_length(column) % 2 == 0) & F.col(column).rlike(rf"\A[{digits}]++\z")
+    return F.expr(rf"octet_length({column}) % 2 = 0 AND {column} RLIKE r'\A[{digits}]++\z'")
 
 
 def claim_format() -> Column:
@@ -38,7 +38,7 @@ def claim_format() -> Column:
 
 def validity_seconds() -> Column:
     """Seconds from issue to expiry, null if it never expires. A double, so sums cannot overflow."""
-    return F.when(F.col("expiry") > 0, F.col("expiry").cast("double") - F.unix_seconds("timestamp"))
+    return F.expr("if(expiry > 0, double(expiry) - unix_seconds(timestamp), NULL)")
 
 
 def expired_by(seconds: Column, expiry: str = "expiry") -> Column:

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 def percentage(part: str, whole: str) -> Column:
     """``part`` as a percentage of ``whole``, rounded half to even to one decimal."""
-    return F.bround(F.col(part) * 100.0 / F.col(whole), 1)
+    return F.expr(f"bround(100D * {part} / {whole}, 1)")
 
 
 def count_tokenized() -> Column:
     """The number of tokenized rows in a group."""
-    return F.count_if(F.col("is_tokenized") == 1)
+    return F.expr("count_if(is_tokenized = 1)")
 
 
 def unless_empty(column: str) -> Column:
     """The text, with null in place of the '' that stands for an absent value."""
-    return F.when(F.col(column) != "", F.col(column))
+    return F.expr(f"nullif({column}, '')")
 
 
 def count_addresses(column: str) -> Column:

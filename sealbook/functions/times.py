@@ -11,19 +11,19 @@ HOUR = 3_600
 DAY = 86_400
 
 
-def period_number(timestamp: Column | str, seconds: int) -> Column:
-    """The number of whole periods of this length between 1970 and the timestamp."""
-    return F.floor(F.unix_seconds(timestamp) / seconds)
+def period_number(timestamp: str, seconds: int) -> Column:
+    """The number of whole periods of this length between 1970 and a timestamp column."""
+    return F.expr(f"floor(unix_seconds({timestamp}) / {seconds})")
 
 
-def utc_hour(timestamp: Column | str = "timestamp") -> Column:
+def utc_hour(timestamp: str = "timestamp") -> Column:
     """The start of the timestamp's UTC hour."""
-    return F.timestamp_seconds(period_number(timestamp, HOUR) * HOUR)
+    return F.expr(f"timestamp_seconds(floor(unix_seconds({timestamp}) / {HOUR}) * {HOUR})")
 
 
-def utc_date(timestamp: Column | str = "timestamp") -> Column:
+def utc_date(timestamp: str = "timestamp") -> Column:
     """The timestamp's UTC date."""
-    return F.date_from_unix_date(period_number(timestamp, DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {DAY})))")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -33,7 +33,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def or_epoch(timestamp: Column | str) -> Column:
     """The timestamp, or the start of 1970, which is how reports show a missing time."""
-    return F.coalesce(timestamp, F.timestamp_seconds(F.lit(0)))
+    return F.coalesce(timestamp, F.expr("timestamp_seconds(0)"))
 
 
 def unix_time(moment: datetime) -> int:

@@ -157,6 +157,6 @@ def _by_layout(expressions: Iterable[tuple[Layout, str]]) -> str:
     """SQL that picks the expression of the row's layout, or null if its layout has none."""
     types = defaultdict(list)
     for layout, expression in expressions:
-        types[expression].append(f"'{layout.instruction_type}'")
-    cases = (f"WHEN instruction_type IN ({', '.join(t)}) THEN {sql}" for sql, t in types.items())
+        types[expression].append(layout.instruction_type)
+    cases = (f"WHEN {model.has_type(*names)} THEN {sql}" for sql, names in types.items())
     return f"CASE {' '.join(cases)} END"

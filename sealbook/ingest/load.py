@@ -6,16 +6,13 @@ after a crash at any point.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sealbook.ingest.decode import decode_blocks, records_for, undecodable
 from sealbook.ingest.store import ORIGIN, QUARANTINE, STORED_SLOTS, LedgerStore
 from sealbook.model import INDEXED_SLOTS, PROGRAM_ID, SlotRange
-from sealbook.sinks.folders import materialize
+from sealbook.sinks.folders import scratch
 from sealbook.sources.cursors import PIPE_ID, acknowledgement
 from sealbook.sources.ledger import Ledger
 
@@ -34,17 +31,17 @@ def ingest(
     """
     store.create()
     blocks = blocks.where(slots.covers())
-    offered = materialize(_offered_slots(store, blocks))
-    known, new, newest = offered.selectExpr(
-        "count_if(is_known)", "count_if(NOT is_known)", "max(if(is_known, NULL, slot))"
-    ).first()
-    if not new:
-        return 0
-    if known:
-        blocks = blocks.join(offered.where("is_known"), "slot", "left_anti")
-    with _decoded_tables(store, blocks, program_id) as tables:
-        tables[STORED_SLOTS] = offered.where("NOT is_known").sortWithinPartitions("slot")
-        store.publish("ingest", tables, acknowledgement(store.spark, pipe_id, newest))
+    with scratch(store.spark) as keep:
+        offered = keep(_offered_slots(store, blocks))
+        known, new, newest = offered.selectExpr(
+            "count_if(is_known)", "count_if(NOT is_known)", "max(if(is_known, NULL, slot))"
+        ).first()
+        if known:
+            blocks = blocks.join(offered.where("is_known"), "slot", "left_anti")
+        if new:
+            tables = _routed(keep(decode_blocks(blocks, store.tables, program_id)), store)
+            tables[STORED_SLOTS] = offered.where("NOT is_known")
+            store.publish("ingest", tables, acknowledgement(store.spark, pipe_id, newest))
     return new
 
 
@@ -58,7 +55,7 @@ def import_ledger(store: LedgerStore, ledger: Ledger, cursors: DataFrame | None
     no_origin = {column.name: F.lit(None).cast(column.dataType) for column in ORIGIN}
     tables = {table.name: ledger[table].withColumns(no_origin) for table in store.tables}
     slots = ledger.stacked("slot", tables=store.tables).select("slot")
-    tables[STORED_SLOTS] = slots.distinct().sortWithinPartitions("slot")
+    tables[STORED_SLOTS] = slots.distinct()
     store.publish("import", tables, cursors)
 
 
@@ -87,15 +84,13 @@ def backfill(
     """
     store.create()
     blocks = blocks.where(slots.covers())
-    block_slots = materialize(blocks.select("slot").distinct())
-
-    def merged(name: str, fresh: DataFrame) -> DataFrame:
-        kept = store.read(name).where(slots.covers()).join(block_slots, "slot", "left_anti")
-        return kept.unionByName(fresh)
-
-    with _decoded_tables(store, blocks, program_id) as tables:
-        tables[STORED_SLOTS] = block_slots
-        store.publish("backfill", {n: merged(n, rows) for n, rows in tables.items()}, replaces=slots)
+    with scratch(store.spark) as keep:
+        tables = _routed(keep(decode_blocks(blocks, store.tables, program_id)), store)
+        tables[STORED_SLOTS] = block_slots = keep(blocks.select("slot").distinct())
+        for name, fresh in tables.items():
+            kept = store.read(name).where(slots.covers()).join(block_slots, "slot", "left_anti")
+            tables[name] = kept.unionByName(fresh)
+        store.publish("backfill", tables, replaces=slots)
 
 
 def _offered_slots(store: LedgerStore, blocks: DataFrame) -> DataFrame:
@@ -108,16 +103,7 @@ def _offered_slots(store: LedgerStore, blocks: DataFrame) -> DataFrame:
     return marked.fillna({"is_known": False})
 
 
-@contextmanager
-def _decoded_tables(
-    store: LedgerStore, blocks: DataFrame, program_id: str
-) -> Iterator[dict[str, DataFrame]]:
-    """The rows that the blocks give to each table and to the quarantine, decoded only once."""
-    decoded = decode_blocks(blocks, store.tables, program_id).persist()
-    try:
-        # The cache is filled before the tables' writers start, or each would fill it for itself.
-        decoded.count()
-        records = {table.name: records_for(decoded, table) for table in store.tables}
-        yield {**records, QUARANTINE: undecodable(decoded)}
-    finally:
-        decoded.unpersist()
+def _routed(decoded: DataFrame, store: LedgerStore) -> dict[str, DataFrame]:
+    """The rows that decoded instructions give to each of the store's tables and to its quarantine."""
+    records = {table.name: records_for(decoded, table) for table in store.tables}
+    return {**records, QUARANTINE: undecodable(decoded)}

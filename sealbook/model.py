@@ -40,9 +40,15 @@ def struct_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def has_type(*instruction_types: str) -> str:
+    """SQL for whether a row has one of these instruction types."""
+    names = ", ".join(f"'{name}'" for name in instruction_types)
+    return f"instruction_type IN ({names})" if names else "false"
+
+
 def of_type(*instruction_types: str) -> Column:
     """Whether a row has one of these instruction types."""
-    return F.col("instruction_type").isin(*instruction_types)
+    return F.expr(has_type(*instruction_types))
 
 
 @dataclass(frozen=True)
@@ -152,8 +158,9 @@ class SlotRange:
 
     def covers(self) -> Column:
         """Whether a row's slot lies in the range, as a predicate that reaches the Parquet scan."""
-        above = F.lit(True) if self.first is None else F.col("slot") >= self.first
-        return above if self.last is None else above & (F.col("slot") <= self.last)
+        ends = ((">=", self.first), ("<=", self.last))
+        bounds = [f"slot {compare} {slot}" for compare, slot in ends if slot is not None]
+        return F.expr(" AND ".join(bounds) or "true")
 
 
 ALL_SLOTS = SlotRange()

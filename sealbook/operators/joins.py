@@ -15,6 +15,7 @@ def salted_join(
     key: str,
     spread_by: Column | str,
     how: str = "inner",
+    sized_like: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` for a lookup table that may be too large to broadcast.
@@ -22,11 +23,13 @@ def salted_join(
     A pass over the key column finds the keys with more than ``rows_per_salt`` rows. Their rows are
     dealt out by the hash of ``spread_by``, and only their lookup rows are copied. The broadcast list
     of hot keys is bounded by ``MAX_HOT_KEYS``; a key beyond it is joined like any other, unsalted.
+    If ``rows`` are costly to compute twice, name a cheaper table with like counts in ``sized_like``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     hot = F.broadcast(
-        rows.groupBy(key)
+        (rows if sized_like is None else sized_like)
+        .groupBy(key)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), key)

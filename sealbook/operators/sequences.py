@@ -25,8 +25,8 @@ def look_back(
 ) -> DataFrame:
     """Add, for each entry of ``values``, its last non-null value on an earlier row of the key.
 
-    ``order`` must sort by ``position`` first, and may tie only between rows without values. Keys
-    and positions are not null. A new column is null where no earlier row has a value.
+    ``order`` must sort by ``position`` first, and may tie only between rows without values. It is
+    never null. A new column is null where no earlier row has a value.
     """
     own = {name: f"_own_{name}" for name in values}
     position = F.col(position) if isinstance(position, str) else position
@@ -44,15 +44,18 @@ def look_back(
         earlier = Window.partitionBy(*partition).orderBy(by)
         return F.last(column, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 
+    # Each span gets one extra row with the values from before it. Its null order sorts it first.
     spans = [*keys, "_span"]
     carried = (
         marked.groupBy(*spans)
         .agg(*map(last_in_span, own.values()))
-        .select(*spans, *(before(own[name], keys, "_span").alias(f"_in_{name}") for name in own))
+        .select(*spans, *(before(column, keys, "_span").alias(column) for column in own.values()))
     )
-    return marked.join(carried, spans).select(
-        *(column for column in rows.columns if column not in values),
-        *(F.coalesce(before(own[n], spans, "_order"), f"_in_{n}").alias(n) for n in values),
+    return (
+        marked.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: before(own[name], spans, "_order") for name in values})
+        .where("_order IS NOT NULL")
+        .drop("_span", "_order", *own.values())
     )
 
 

@@ -108,11 +108,11 @@ def tokenization_impact(
         )
     )
     blank = int(pad_unused)
-    latest = or_epoch("latest") if pad_unused else F.col("latest")
     return (
         tokenizations.join(named_schemas(ledger), "schema_pda")
         .join(tokens, "schema_pda", "left")
-        .withColumn("days_of_activity", F.date_diff(utc_date(latest), utc_date("timestamp")))
+        .withColumn("latest", or_epoch("latest") if pad_unused else F.col("latest"))
+        .withColumn("days_of_activity", F.date_diff(utc_date("latest"), utc_date("timestamp")))
         .selectExpr(
             "schema_pda",
             "schema_name",

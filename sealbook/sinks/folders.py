@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
-    """A folder, reached through the session's Hadoop configuration. It never deletes anything."""
+    """A folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
@@ -78,7 +80,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives lost executors, and gives the planner a measured size,
     so it broadcasts the result only when that is known to be small.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, "step")
+    return _write_and_read(rows, work_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for rows that are needed only inside the block, and removed after it."""
+    folder = Folder(spark, work_folder(spark, "scratch"))
+    try:
+        yield lambda rows: _write_and_read(rows, folder / uuid4().hex)
+    finally:
+        folder._files.delete(folder._to_path(folder.path), True)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
