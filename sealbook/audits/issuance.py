@@ -10,7 +10,7 @@ from sealbook.model import CHANGE_STATUS, SCHEMAS, of_type
 from sealbook.operators.distinct import distinct_rows
 from sealbook.operators.sequences import as_of_join, look_back, to_intervals
 from sealbook.sinks.folders import materialize
-from sealbook.sources.ledger import LedgerSource, open_ledger
+from sealbook.sources.ledger import Ledger, LedgerSource, open_ledger
 
 
 def unauthorized_issues(spark: SparkSession, source: LedgerSource) -> DataFrame:
@@ -21,12 +21,12 @@ def unauthorized_issues(spark: SparkSession, source: LedgerSource) -> DataFrame:
     ledger = open_ledger(spark, source)
     lists = signer_lists(ledger).withColumn("list_slot", F.col("slot"))
     allowed = lists.select("credential_pda", "list_slot", F.explode("signers").alias("authority"))
-    issues = distinct_rows(ledger.issues, "credential_pda", "authority", "slot")
+    issues = _issues_per_slot(ledger, "credential_pda", "authority")
     # Issues learn only which list was in force. Membership is then checked once per signer and list.
     return (
         as_of_join(issues, lists, "credential_pda", "list_slot")
         .groupBy(*allowed.columns)
-        .agg(F.count("*").alias("issues"), F.min("slot").alias("first"), F.max("slot").alias("last"))
+        .agg(F.sum("count").alias("issues"), F.min("slot").alias("first"), F.max("slot").alias("last"))
         .join(allowed, allowed.columns, "left_anti")
         .withColumn("reason", F.expr("if(list_slot IS NULL, 'no_credential', 'not_a_signer')"))
         .groupBy("credential_pda", "authority", "reason")
@@ -52,18 +52,22 @@ def paused_schema_issues(spark: SparkSession, source: LedgerSource) -> DataFrame
     compared = look_back(statuses, ["schema_pda"], F.col("slot"), {"was_paused": F.col("paused")})
     switches = materialize(compared.where("paused != coalesce(was_paused, false)"))
 
-    issues = distinct_rows(ledger.issues, "schema_pda", "slot")
+    issues = _issues_per_slot(ledger, "schema_pda")
     last_switch = switches.withColumn("switch", F.struct("slot", "paused"))
     counts = (
         as_of_join(issues, last_switch, "schema_pda", "switch")
         .where("switch.paused AND slot > switch.slot")
         .groupBy("schema_pda", F.col("switch.slot").alias("from_slot"))
-        .count()
+        .agg(F.sum("count").alias("issues"))
     )
     periods = to_intervals(switches, ["schema_pda"], is_on="paused")
     return periods.join(counts, ["schema_pda", "from_slot"], "left").selectExpr(
         "schema_pda",
         "from_slot AS paused_slot",
         "to_slot AS resumed_slot",
-        "coalesce(count, 0) AS issues",
+        "coalesce(issues, 0) AS issues",
     )
+
+
+def _issues_per_slot(ledger: Ledger, *columns: str) -> DataFrame:
+    return distinct_rows(ledger.issues, *columns, "slot").groupBy(*columns, "slot").count()

@@ -72,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
         ranged.add_argument("--last-slot", type=int, required=ranged is backfill)
     for acknowledging in (ingest, resume, stream):
         acknowledging.add_argument("--pipe-id", default=PIPE_ID, help="the name of the cursor")
+    command("consolidate", _consolidate).add_argument("store")
     for streaming in (follow, stream):
         streaming.add_argument("--every", help="such as '30 seconds'; without it, stop when caught up")
     return parser
@@ -140,6 +141,11 @@ def _stream(options: argparse.Namespace) -> None:
     with_retries(lambda: start_ingest(blocks, store, *settings).awaitTermination())
 
 
+def _consolidate(options: argparse.Namespace) -> None:
+    """Rewrite a store's many batches as one."""
+    load.consolidate(LedgerStore(_session(), options.store))
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from sealbook.ingest.decode import decode_blocks, records_for, undecodable
 from sealbook.ingest.store import ORIGIN, QUARANTINE, STORED_SLOTS, LedgerStore
-from sealbook.model import INDEXED_SLOTS, PROGRAM_ID, SlotRange
+from sealbook.model import ALL_SLOTS, INDEXED_SLOTS, PROGRAM_ID, SlotRange
+from sealbook.operators.pruning import near_slots_of
 from sealbook.sinks.folders import scratch
 from sealbook.sources.cursors import PIPE_ID, acknowledgement
 from sealbook.sources.ledger import Ledger
@@ -93,12 +94,24 @@ def backfill(
         store.publish("backfill", tables, replaces=slots)
 
 
+def consolidate(store: LedgerStore) -> None:
+    """Rewrite the whole store as one batch of large files in slot order. No row changes.
+
+    Readers open a folder per batch, so a store that a stream feeds needs this from time to time.
+    """
+    names = (*(table.name for table in store.tables), QUARANTINE, STORED_SLOTS)
+    # The second key lets a slot with very many rows span several files.
+    spread = ("slot", F.monotonically_increasing_id())
+    tables = {name: store.read(name).repartitionByRange(*spread) for name in names}
+    store.publish("consolidate", tables, replaces=ALL_SLOTS)
+
+
 def _offered_slots(store: LedgerStore, blocks: DataFrame) -> DataFrame:
     """The blocks' distinct slots, and whether the store already holds each."""
     offered = blocks.select("slot").distinct()
     if store.is_empty():
         return offered.withColumn("is_known", F.lit(False))
-    stored = store.read(STORED_SLOTS).where(F.col("slot") >= blocks.agg(F.min("slot")).scalar())
+    stored = near_slots_of(blocks, store.read(STORED_SLOTS))
     marked = offered.join(stored.withColumn("is_known", F.lit(True)), "slot", "left")
     return marked.fillna({"is_known": False})
 

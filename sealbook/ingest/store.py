@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sealbook.model import INT, LONG, TABLES, TEXT, SlotRange, Table, struct_of
+from sealbook.model import ALL_SLOTS, INT, LONG, TABLES, TEXT, SlotRange, Table, struct_of
 from sealbook.sinks.batches import BatchedTables
 from sealbook.sources.cursors import CURSOR, CURSOR_TABLE, PIPE_ID, cursor_of
 from sealbook.summaries.hourly import SUMMARIES, HourlySummary
@@ -82,11 +82,11 @@ class LedgerStore:
         return reduce(DataFrame.unionByName, parts)
 
     def summary(self, summary: HourlySummary) -> DataFrame:
-        return summary.combine(self._stored.read_all_versions(summary.name))
+        return summary.combine(self._stored.read_log(summary.name))
 
     def cursors(self) -> DataFrame:
         """All acknowledgements of all jobs."""
-        return self._stored.read_all_versions(CURSOR_TABLE)
+        return self._stored.read_log(CURSOR_TABLE)
 
     def cursor(self, pipe_id: str = PIPE_ID) -> int:
         return cursor_of(self.cursors(), pipe_id)
@@ -110,9 +110,11 @@ class LedgerStore:
         for summary in self._summaries:
             name = summary.table.name
             changes = [summary.changes(rows[name])] if name in rows else []
-            if replaces:
+            if replaces not in (None, ALL_SLOTS):
                 changes.append(summary.changes(self.read(name).where(replaces.covers()), -1))
             if changes:
                 tables[summary.name] = summary.combine(reduce(DataFrame.unionByName, changes))
+        if replaces == ALL_SLOTS:
+            cursors = self.cursors() if cursors is None else self.cursors().unionByName(cursors)
         last = {} if cursors is None else {CURSOR_TABLE: cursors}
         self._stored.publish(label, tables, last, replaces=replaces)

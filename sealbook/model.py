@@ -72,14 +72,15 @@ class Table:
         return self.columns[4]
 
     def order(self, through: str | None = None) -> Column:
-        """A struct of the row's columns that sorts in ledger order.
+        """A struct of the row's columns that sorts the rows of one key in ledger order.
 
         The ledger keeps no position within a slot, so rows go by slot, then those that make an
         address before the others, then by the remaining columns from left to right. A caller that
         reads nothing to the right of ``through`` can leave those columns out of the struct: they
         could only reorder rows that look the same to it.
         """
-        columns = self.columns[1 : self.columns.index(through) + 1 if through else None]
+        end = self.columns.index(through) + 1 if through else None
+        columns = [column for column in self.columns[1:end] if column != self.key]
         follows = f"NOT (instruction_type LIKE 'create%' OR instruction_type = '{CHANGE_VERSION}')"
         return F.expr(f"struct(slot, {follows} AS follows_creation, {', '.join(columns)})")
 

@@ -1,19 +1,19 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Every iteration is written to the shared folder, which keeps plans short and survives lost
-executors. All joins are between such stored tables and have one side that is unique in the key.
-They never multiply rows, and adaptive execution can split the partition of a node with very many
-edges, or broadcast a side whose stored size is small.
+Iterations are written to the shared folder, which keeps plans short and survives lost executors.
+Every join has one side that is unique in the key, and is salted for nodes with very many edges.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealbook.sinks.folders import materialize
+from sealbook.functions.grouping import label_linked_nodes
+from sealbook.operators.joins import salted_join
+from sealbook.sinks.folders import materialize, scratch
+
+_ITERATIONS_PER_WRITE = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,42 +21,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The component is named by an arbitrary one of its nodes. This is randomised contraction
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every node moves
-    to the neighbour with the least hash, so the graph shrinks by a constant factor per iteration
-    whatever its diameter, and the total work is linear in the edges.
+    to the node with the least hash that it can see, so the graph shrinks by a constant factor per
+    iteration whatever its diameter. A node sees all that its own batch of edges connects it to.
     """
-    levels = []
-    remaining = _simple_edges(edges)
-    while not remaining.isEmpty():
-        ends = remaining.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
-        own, other = (f"struct(xxhash64({len(levels)}, {n}) AS hash, {n} AS node)" for n in ends.columns)
-        moves = materialize(
-            ends.groupBy("node").agg(F.expr(f"min(least({own}, {other})).node AS component"))
-        )
-        levels.append(moves)
-        for end in ("src", "dst"):
-            target = moves.select(F.col("node").alias(end), "component")
-            remaining = remaining.join(target, end).drop(end).withColumnRenamed("component", end)
-        remaining = _simple_edges(remaining)
-
-    components = levels.pop() if levels else remaining.toDF("node", "component")
-    for moves in reversed(levels):
-        later = components.select(F.col("node").alias("component"), F.col("component").alias("end"))
-        followed = moves.join(later, "component", "left")
-        components = materialize(followed.selectExpr("node", "coalesce(end, component) AS component"))
-    return components
+    node_type = edges.schema["src"].dataType.simpleString()
+    with scratch(edges.sparkSession) as keep:
+        levels = []
+        remaining = keep(_simple_edges(edges))
+        while not remaining.isEmpty():
+            hashes = (f"xxhash64({len(levels)}, {end}) AS {end}_hash" for end in ("src", "dst"))
+            seen = remaining.selectExpr("src", "dst", *hashes).mapInArrow(
+                label_linked_nodes, f"node {node_type}, label {node_type}, hash bigint"
+            )
+            least = F.expr("min(struct(hash, label)).label AS component")
+            levels.append(keep(seen.groupBy("node").agg(least)))
+            for end, other in (("src", "dst"), ("dst", "src")):
+                moved = salted_join(remaining, levels[-1].toDF(end, "component"), end, other)
+                remaining = moved.selectExpr(f"component AS {end}", other)
+            remaining = keep(_simple_edges(remaining))
+
+        if not levels:
+            return edges.select("src", "dst").toDF("node", "component").where("false")
+        components = levels.pop()
+        for moves in reversed(levels):
+            later = keep(components).toDF("component", "final")
+            followed = salted_join(moves, later, "component", spread_by="node", how="left")
+            components = followed.selectExpr("node", "coalesce(final, component) AS component")
+        return materialize(components)
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
-    """The undirected edges without loops and repeats, stored."""
-    pairs = edges.where("src != dst").selectExpr("least(src, dst) src", "greatest(src, dst) dst")
-    return materialize(pairs.distinct())
+    """The undirected edges without loops and repeats."""
+    pairs = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    return pairs.where("src != dst").distinct()
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
     """``node``, ``root`` and ``depth`` for a table of unique ``node`` and nullable ``parent``.
 
     A root is a node without a parent, or a parent that is not listed as a node. Root and depth are
-    null for nodes whose parents run into a cycle. Each iteration doubles the distance that a node
+    null for nodes whose parents run into a cycle. Each iteration doubles the distance that a walk
     has covered, so a chain of length n takes about log2(n) of them.
     """
     walks = parents.selectExpr(
@@ -65,66 +69,70 @@ def find_roots(parents: DataFrame) -> DataFrame:
         "bigint(parent IS NOT NULL) AS depth",
         "parent IS NULL AS done",
     )
-    unfinished = None
-    while True:
-        walks = materialize(walks)
-        before, unfinished = unfinished, walks.where("NOT done").count()
+    with scratch(parents.sparkSession) as keep:
         # While any walk can still reach a root, the nearest such walk ends in each iteration.
-        if unfinished in (0, before):
-            return walks.selectExpr("node", "if(done, reached, NULL) root", "if(done, depth, NULL) depth")
-        onward = walks.toDF("reached", "next", "next_depth", "next_done")
-        jumped = walks.where("NOT done").join(onward, "reached", "left")
-        walks = walks.where("done").unionByName(
-            jumped.selectExpr(
+        before, unfinished = None, walks.where("NOT done").count()
+        while unfinished not in (0, before):
+            onward = walks.toDF("reached", "next", "next_depth", "next_done")
+            jumped = salted_join(walks.where("NOT done"), onward, "reached", "node", how="left")
+            longer = jumped.selectExpr(
                 "node",
                 "coalesce(next, reached) AS reached",
                 "depth + coalesce(next_depth, 0) AS depth",
                 "coalesce(next_done, true) AS done",
             )
-        )
+            walks = keep(walks.where("done").unionByName(longer))
+            before, unfinished = unfinished, walks.where("NOT done").count()
+        found = ("if(done, reached, NULL) AS root", "if(done, depth, NULL) AS depth")
+        return materialize(walks.selectExpr("node", *found))
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``node``, ``score``, ``in_degree`` and ``out_degree`` over distinct ``src``, ``dst`` edges.
 
-    In each iteration every node gets the same base amount, made of the random jump and the scores
-    of nodes without outgoing edges, plus what flows in. That is linear, so the final score is a
-    weighted sum of *waves*: wave k is where a unit placed on every node stands after k steps, and
-    its weight is the base of k iterations before the end. Waves need no global figure in between,
-    and until the last step they only matter on nodes that have outgoing edges, usually few.
+    Nodes are non-empty texts. A score is a *base* that all nodes get alike, made of the random jump
+    and the scores of nodes without outgoing edges, plus what flows in along edges. Only *senders*,
+    the nodes with outgoing edges, pass inflow on. So all iterations but the last run on the edges
+    between senders, usually a small part of the graph.
     """
     if iterations < 1:
         raise ValueError("PageRank needs at least one iteration")
-    edges = materialize(edges.select("src", "dst").distinct())
-    nodes = materialize(
-        edges.selectExpr("stack(2, src, 0, 1, dst, 1, 0) AS (node, incoming, outgoing)")
-        .groupBy("node")
-        .agg(F.sum("incoming").alias("in_degree"), F.sum("outgoing").alias("out_degree"))
-    )
-    senders = nodes.where("out_degree > 0")
-    shares = senders.selectExpr("node AS src", f"double({damping}) / out_degree AS share")
-    links = edges.join(shares, "src")
-    inner_links = materialize(links.join(senders.selectExpr("node AS dst"), "dst", "left_semi"))
-
-    def step(amounts: DataFrame, along: DataFrame) -> DataFrame:
-        flows = along.join(amounts.selectExpr("node AS src", "amount"), "src")
-        return flows.groupBy(F.expr("dst AS node")).agg(F.expr("sum(amount * share) AS amount"))
-
-    waves = [senders.selectExpr("node", "1D AS amount")]
-    while len(waves) < iterations:
-        waves.append(materialize(step(waves[-1], inner_links)))
-    numbered = (wave.withColumn("steps", F.lit(steps)) for steps, wave in enumerate(waves))
-    all_waves = reduce(DataFrame.unionByName, numbered)
-
-    size = max(nodes.count(), 1)
-    totals = dict(all_waves.groupBy("steps").sum("amount").collect())
-    bases = [1 / size]
-    for _ in range(iterations):
-        on_senders = sum(base * totals.get(steps, 0) for steps, base in enumerate(reversed(bases)))
-        bases.append((1 - damping * on_senders) / size)
-
-    weight = F.lit(bases[-2::-1])[F.col("steps")]
-    before_last = all_waves.groupBy("node").agg(F.sum(F.col("amount") * weight).alias("amount"))
-    score = (F.coalesce("amount", F.lit(0.0)) + bases[-1]).alias("score")
-    ranked = nodes.join(step(materialize(before_last), links), "node", "left")
-    return ranked.select("node", score, "in_degree", "out_degree")
+    with scratch(edges.sparkSession) as keep:
+        edges = keep(edges.select("src", "dst").distinct())
+        nodes = keep(
+            edges.selectExpr("stack(2, src, 0, 1, dst, 1, 0) AS (node, incoming, outgoing)")
+            .groupBy("node")
+            .agg(F.sum("incoming").alias("in_degree"), F.sum("outgoing").alias("out_degree"))
+        )
+        even = 1 / max(nodes.count(), 1)
+        senders = nodes.where("out_degree > 0")
+        inner = salted_join(edges, senders.selectExpr("node AS dst"), "dst", spread_by="src")
+        inner_links = keep(_weighted_links(inner, senders, damping, even))
+
+        state = edges.sparkSession.sql(f"SELECT '' AS node, {even}D AS amount")
+        total = F.expr(f"sum(amount * weight) + if(dst = '', {even}D, 0)")
+        for left in reversed(range(iterations)):
+            links = inner_links if left else keep(_weighted_links(edges, senders, damping, even))
+            carried = salted_join(links, state.toDF("src", "amount"), "src", spread_by="dst")
+            state = carried.groupBy("dst").agg(total).toDF("node", "amount")
+            if left % _ITERATIONS_PER_WRITE == 0:
+                state = keep(state)
+
+        base = state.where("node = ''").select("amount").scalar()
+        scored = nodes.join(state, "node", "left").fillna(0)
+        score = (base + F.col("amount")).alias("score")
+        return materialize(scored.select("node", score, "in_degree", "out_degree"))
+
+
+def _weighted_links(edges: DataFrame, senders: DataFrame, damping: float, even: float) -> DataFrame:
+    """Links along which one join and one sum carry out a whole PageRank iteration.
+
+    The amount of a real node is its inflow, and that of an extra node '' is the base. The next base
+    is the ``even`` share less what the senders pass on, which is a link from each sender to ''.
+    A sender passes on the base just as it does its inflow, which is a link from '' to each target.
+    """
+    shares = senders.selectExpr("node AS src", f"{damping}D / out_degree AS weight")
+    to_base = senders.selectExpr("node AS src", "'' AS dst", f"{-damping * even}D AS weight")
+    links = salted_join(edges, shares, "src", spread_by="dst").unionByName(to_base)
+    from_base = links.groupBy("dst").agg(F.expr("'' AS src"), F.sum("weight").alias("weight"))
+    return links.unionByName(from_base)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 250_000
+ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 10_000
 
 
@@ -16,27 +16,38 @@ def salted_join(
     spread_by: Column | str,
     how: str = "inner",
     sized_like: DataFrame | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """``rows.join(lookup, key, how)`` for a lookup table that may be too large to broadcast.
+    """``rows.join(lookup, key, how)``, balanced however the rows are spread over the keys.
+
+    A side that is known to be under the session's broadcast threshold is left to Spark to
+    broadcast. Otherwise a pass over the key column finds the hot keys. Their rows are dealt out by
+    the hash of ``spread_by``, and only their lookup rows are copied. The list of hot keys is
+    bounded by ``MAX_HOT_KEYS``; a key beyond it is joined like any other, unsalted.
 
-    A pass over the key column finds the keys with more than ``rows_per_salt`` rows. Their rows are
-    dealt out by the hash of ``spread_by``, and only their lookup rows are copied. The broadcast list
-    of hot keys is bounded by ``MAX_HOT_KEYS``; a key beyond it is joined like any other, unsalted.
     If ``rows`` are costly to compute twice, name a cheaper table with like counts in ``sized_like``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
+    if (how == "inner" and _fits_broadcast(rows)) or _fits_broadcast(lookup):
+        return rows.join(lookup, key, how)
+
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(
         (rows if sized_like is None else sized_like)
         .groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .agg(F.expr(f"least(ceil(count(*) / {ROWS_PER_SALT}), {most_salts}) AS _salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), key)
         .limit(MAX_HOT_KEYS)
     )
-    salts = F.coalesce("_salts", F.lit(1))
-    left = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    right = lookup.join(hot, key, "left")
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.drop("_salts").join(right.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    salts = F.expr("coalesce(_salts, 1)")
+    one_salt = F.pmod(F.xxhash64(spread_by), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    left = rows.join(hot, key, "left").withColumn("_salt", one_salt).drop("_salts")
+    right = lookup.join(hot, key, "left").withColumn("_salt", every_salt).drop("_salts")
+    return left.join(right, [key, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(side: DataFrame) -> bool:
+    threshold = side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

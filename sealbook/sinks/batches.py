@@ -111,9 +111,9 @@ class BatchedTables:
         earlier = self.read(table, batches[:start]).where(~batches[start].replaces.covers())
         return earlier.unionByName(rows)
 
-    def read_all_versions(self, table: str) -> DataFrame:
-        """Every row ever written to a table, for logs that replacing a slot range must not cut."""
-        paths = [self.folder / f"{batch.name}/{table}" for batch in self.history()]
+    def read_log(self, table: str) -> DataFrame:
+        """A table from which replacing a part of the slots takes nothing away."""
+        paths = [self.folder / f"{batch.name}/{table}" for batch in self.current()]
         return self.spark.read.schema(self.schemas[table]).parquet(*paths)
 
     def read_stream(self, table: str, **options: object) -> DataFrame:

@@ -15,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._to_path(self.path).getFileSystem(configuration)
 
@@ -29,8 +30,11 @@ class Folder:
         """The entries in ascending order; none if the folder does not exist."""
         if not self.has("."):
             return []
+        # The paths are joined in the JVM, because fetching them one by one is slow.
         entries = self._files.listStatus(self._to_path(self.path))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return sorted(path.rpartition("/")[2] for path in listing.mkString("\n").splitlines())
 
     def size(self, name: str) -> int:
         """The bytes stored under an entry."""

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -27,6 +28,26 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_broadcast(configure: Callable[[str, object], None]) -> None:
+    """Plans joins as for tables that are too large to broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder with the sample tables."""
