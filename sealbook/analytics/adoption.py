@@ -101,7 +101,7 @@ def complexity_usage_fit(spark: SparkSession, source: LedgerSource) -> DataFrame
         .agg(F.max(F.size("field_names")).alias("x"))
     )
     usage = distinct_rows(ledger.issues, "schema_pda").groupBy("schema_pda").count()
-    points = fields.join(usage, "schema_pda", "left").selectExpr("x", "ln(1 + ifnull(count, 0)) AS y")
+    points = fields.join(usage, "schema_pda", "left").fillna(0).withColumn("y", F.log1p("count"))
     return points.selectExpr(
         "count(*) AS schemas",
         "if(min(x) < max(x), covar_pop(x, y) / var_pop(x), NULL) AS slope",

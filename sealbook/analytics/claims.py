@@ -5,7 +5,7 @@ Fully identical rows count once, and a schema is what its first definition says.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,50 +14,41 @@ from sealbook.functions.strict_json import from_json_object
 from sealbook.model import TEXT
 from sealbook.operators.distinct import FINGERPRINT, distinct_rows
 from sealbook.operators.joins import salted_join
+from sealbook.operators.ranking import first_per_key
 from sealbook.sinks.folders import materialize
-from sealbook.sources.ledger import LedgerSource, open_ledger
+from sealbook.sources.ledger import Ledger, LedgerSource, open_ledger
 
 # The byte that stands for each field type in a schema's layout.
+TEXT_CODE = 0x0C
 LAYOUT_TYPES = {
     0x00: wire.U8,
     0x01: wire.U16,
     0x02: wire.U32,
     0x08: wire.I64,
     0x0A: wire.BOOL,
-    0x0C: wire.TEXT,
+    TEXT_CODE: wire.TEXT,
 }
-_TEXT_CODE = 0x0C
+
+_LOWER_HEX = "0-9a-f"
+_ISSUE = ("attestation_pda", "slot", "schema_pda")
 
 
 def claim_json_fields(spark: SparkSession, source: LedgerSource) -> DataFrame:
     """The top-level keys that each schema's JSON claims hold, against the fields it declares.
 
-    A doubled key counts once, with its last value. Claims are parsed where they are read, so only
-    their keys are shuffled.
+    A doubled key counts once, with its last value.
     """
     ledger = open_ledger(spark, source)
-    issues = ledger.issues.where(claims.looks_like_json())
-    members = F.map_entries(from_json_object("claim_data", T.MapType(TEXT, TEXT)))
-    keys = F.transform(
-        F.reverse(members), lambda m: F.struct(m.key, m.value.isNull().alias("is_null"))
+    counts = materialize(_key_counts(ledger.issues.where(claims.looks_like_json())))
+    totals = counts.where("field_name IS NULL").selectExpr(
+        "schema_pda", "present_claims AS json_claims"
     )
-    # Every valid claim also counts once under a null field name, which gives the totals.
-    counts = materialize(
-        distinct_rows(issues, "schema_pda", keys.alias("last_first"))
-        .selectExpr("schema_pda", "last_first.key AS keys", "last_first.is_null AS nulls")
-        .selectExpr("*", "explode(array_append(array_distinct(keys), NULL)) AS field_name")
-        .groupBy("schema_pda", "field_name")
-        .agg(
-            F.count("*").alias("present_claims"),
-            F.expr("count_if(get(nulls, array_position(keys, field_name) - 1)) AS null_claims"),
-        )
-    )
-    totals = counts.where("field_name IS NULL").selectExpr("schema_pda", "present_claims AS json_claims")
+    present = counts.where("field_name IS NOT NULL")
     declared = ledger.first_definitions("field_names").selectExpr(
         "schema_pda", "explode(array_distinct(field_names)) AS field_name", "true AS declared"
     )
-    fields = counts.where("field_name IS NOT NULL").join(declared, ["schema_pda", "field_name"], "full")
-    return salted_join(fields, totals, "schema_pda", spread_by="field_name").selectExpr(
+    fields = present.join(declared, ["schema_pda", "field_name"], "full")
+    return salted_join(fields, totals, "schema_pda", "field_name", sized_like=present).selectExpr(
         "schema_pda",
         "field_name",
         "declared IS TRUE AS declared",
@@ -73,48 +64,29 @@ def claim_binary_fields(spark: SparkSession, source: LedgerSource) -> DataFrame:
     A claim gives no rows unless its fields use up exactly its bytes and all its texts are UTF-8.
     """
     ledger = open_ledger(spark, source)
-    layouts = (
-        ledger.first_definitions("layout_buffer", "field_names")
-        .where(claims.is_hex("layout_buffer", "0-9a-f"))
-        .where("length(layout_buffer) = 2 * size(field_names)")
-        .selectExpr(
-            "schema_pda",
-            "field_names",
-            "transform(field_names, (_, i) -> int(conv(substr(layout_buffer, 2 * i + 1, 2), 16, 10))) AS codes",
-        )
-    )
-    packed = distinct_rows(
-        ledger.issues.where(claims.is_hex("claim_data", "0-9a-f")),
-        "attestation_pda",
-        "slot",
-        "schema_pda",
-        F.unhex("claim_data").alias("data"),
-    )
-    is_readable = f"f -> f.code != {_TEXT_CODE} OR is_valid_utf8(string(substring(f.bytes, 5)))"
-    fields = (
-        salted_join(packed, layouts, "schema_pda", spread_by=FINGERPRINT, sized_like=ledger.issues)
-        .withColumn("bounds", F.expr(wire.field_bounds("data", 0, "codes", LAYOUT_TYPES)))
-        .withColumn(
-            "fields",
-            F.expr(f"""if(element_at(bounds, -1) = length(data), transform(codes, (code, i) ->
-                struct(code, field_names[i] AS name, {wire.field_bytes("data", "bounds", "i")} AS bytes)
-            ), NULL)"""),
-        )
-        .selectExpr(
-            "attestation_pda",
-            "slot",
-            "schema_pda",
-            f"posexplode(if(forall(fields, {is_readable}), fields, NULL)) AS (field_index, field)",
-        )
-    )
+    in_hex = ledger.issues.where(claims.is_hex("claim_data", _LOWER_HEX))
+    packed = distinct_rows(in_hex, *_ISSUE, F.unhex("claim_data").alias("data"))
+    cut_up = f"""transform(codes, (code, i) -> struct(
+        code, field_names[i] AS name, {wire.field_bytes("data", "bounds", "i")} AS bytes))"""
+    readable = f"f -> f.code != {TEXT_CODE} OR is_valid_utf8(string({wire.content('f.bytes')}))"
     values = (
         F.when(F.col("field.code") == code, kind.value("field.bytes").cast("string"))
         for code, kind in LAYOUT_TYPES.items()
     )
-    return fields.select(
-        *fields.columns[:-1],
-        F.col("field.name").alias("field_name"),
-        F.coalesce(*values).alias("field_value"),
+    return (
+        salted_join(packed, _layouts(ledger), "schema_pda", FINGERPRINT, sized_like=ledger.issues)
+        .withColumn("bounds", F.expr(wire.field_bounds("data", 0, "codes", LAYOUT_TYPES)))
+        .withColumn("fields", F.expr(f"if(element_at(bounds, -1) = length(data), {cut_up}, NULL)"))
+        .selectExpr(
+            *_ISSUE,
+            f"posexplode(if(forall(fields, {readable}), fields, NULL)) AS (field_index, field)",
+        )
+        .select(
+            *_ISSUE,
+            "field_index",
+            F.col("field.name").alias("field_name"),
+            F.coalesce(*values).alias("field_value"),
+        )
     )
 
 
@@ -123,17 +95,52 @@ def sample_claims_by_schema(
 ) -> DataFrame:
     """A uniform random sample of each schema's claims, the same for the same seed and rows.
 
-    Issues are drawn in the order of a seeded hash of the whole row. Spark keeps only the first few
-    of each schema on the map side, so a hot schema's issues never meet in one task.
+    Issues are drawn in the order of a seeded hash of the whole row.
     """
     issues = open_ledger(spark, source).issues
-    shown = ("attestation_pda", "slot", claims.claim_sample().alias("claim_sample"))
-    population = distinct_rows(issues, "schema_pda", *shown)
+    population = distinct_rows(issues, *_ISSUE, claims.claim_sample().alias("claim_sample"))
     sizes = population.groupBy("schema_pda").agg(F.count("*").alias("population"))
-    draw = Window.partitionBy("schema_pda").orderBy(F.xxhash64(F.lit(seed), FINGERPRINT), FINGERPRINT)
+    lots = [F.xxhash64(F.lit(seed), FINGERPRINT), FINGERPRINT]
+    drawn = first_per_key(population, "schema_pda", lots, per_schema).join(sizes, "schema_pda")
+    return drawn.selectExpr(
+        "schema_pda",
+        "place AS sample_number",
+        "population",
+        "attestation_pda",
+        "slot",
+        "claim_sample",
+    )
+
+
+def _key_counts(issues: DataFrame) -> DataFrame:
+    """Per schema and key, the valid JSON objects that have the key, and those where it is null.
+
+    Every object also counts once under a null key, which gives the totals. Claims are parsed where
+    they are read, so only their keys are shuffled.
+    """
+    members = F.map_entries(from_json_object("claim_data", T.MapType(TEXT, TEXT)))
+    last_first = F.transform(
+        F.reverse(members), lambda member: F.struct(member.key, member.value.isNull().alias("null"))
+    )
     return (
-        population.withColumn("sample_number", F.row_number().over(draw))
-        .where(F.col("sample_number") <= per_schema)
-        .join(sizes, "schema_pda")
-        .select("schema_pda", "sample_number", "population", "attestation_pda", "slot", "claim_sample")
+        distinct_rows(issues, "schema_pda", last_first.alias("members"))
+        .selectExpr("schema_pda", "members.key AS keys", "members.null AS nulls")
+        .selectExpr("*", "explode(array_append(array_distinct(keys), NULL)) AS field_name")
+        .groupBy("schema_pda", "field_name")
+        .agg(
+            F.count("*").alias("present_claims"),
+            F.expr("count_if(get(nulls, array_position(keys, field_name) - 1)) AS null_claims"),
+        )
+    )
+
+
+def _layouts(ledger: Ledger) -> DataFrame:
+    """The ``field_names`` and type ``codes`` of the schemas whose layout has a byte per field."""
+    code = "int(conv(substring(layout_buffer, 2 * i + 1, 2), 16, 10))"
+    return (
+        ledger.first_definitions("layout_buffer", "field_names")
+        .where(claims.is_hex("layout_buffer", _LOWER_HEX))
+        .where("length(layout_buffer) = 2 * size(field_names)")
+        .withColumn("codes", F.expr(f"transform(field_names, (_, i) -> {code})"))
+        .drop("layout_buffer")
     )

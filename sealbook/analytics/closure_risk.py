@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sealbook.functions import claims
-from sealbook.functions.times import DAY, as_of_seconds, utc_date
+from sealbook.functions.times import DAY, as_of_seconds, seconds_between, utc_date
 from sealbook.functions.words import words
 from sealbook.model import LONG, struct_of
 from sealbook.operators.joins import salted_join
@@ -81,49 +81,61 @@ def held_out_quality(scored: DataFrame) -> tuple[int, float | None, float | None
 
 
 def _examples(ledger: Ledger) -> DataFrame:
-    """Per issued address: its first issue's time, ``age`` and ``traits``, and whether it ``closed``."""
-    validity = "if(expiry = 0, 'none', string(ceil(log2(greatest(validity / 86400, 1)))))"
-    traits = F.expr(f"""array(
+    """Per issued address: ``issued_at``, ``age``, ``traits``, and whether it ``closed`` in time."""
+    issues = materialize(_first_issues(ledger))
+    now = as_of_seconds(None, ledger.attestations)
+    return (
+        salted_join(issues, _schema_traits(ledger), "schema_pda", "attestation_pda", how="left")
+        .join(_closed_in_time(ledger, issues), "attestation_pda", "left")
+        .select(
+            "attestation_pda",
+            "issued_at",
+            (now - F.unix_seconds("issued_at")).alias("age"),
+            F.expr("array_union(traits, coalesce(schema_traits, array('undefined'))) AS traits"),
+            F.expr("closed IS TRUE AS closed"),
+        )
+    )
+
+
+def _first_issues(ledger: Ledger) -> DataFrame:
+    """What was known about each address when it was first issued."""
+    first = F.expr(f"""min(struct(timestamp AS issued_at, slot, schema_pda, array(
         'schema=' || schema_pda,
         'credential=' || credential_pda,
         'signer=' || authority,
         'tokenized=' || is_tokenized,
-        'validity=' || {validity},
-        'size=' || ceil(log2(1 + octet_length(claim_data))))""")
-    issues = ledger.issues.where("attestation_pda != ''")
-    first_issues = materialize(
-        issues.withColumn("validity", claims.validity_seconds())
+        'validity=' || if(expiry = 0, 'none', string(ceil(log2(greatest(validity / {DAY}, 1))))),
+        'size=' || ceil(log2(1 + octet_length(claim_data)))
+    ) AS traits)) AS first""")
+    return (
+        ledger.issues.where("attestation_pda != ''")
+        .withColumn("validity", claims.validity_seconds())
         .groupBy("attestation_pda")
-        .agg(F.min(F.struct("timestamp", "slot", "schema_pda", traits.alias("traits"))).alias("first"))
-        .selectExpr("attestation_pda", "first.timestamp AS issued_at", "first.schema_pda", "first.traits")
+        .agg(first)
+        .select("attestation_pda", "first.*")
     )
-    # Names and fields let a schema without a past borrow from the ones that resemble it.
-    schemas = ledger.first_definitions("name", "field_names").select(
-        "schema_pda",
-        F.concat(
-            F.transform(words("name"), lambda word: F.concat(F.lit("name="), word)),
-            F.transform("field_names", lambda name: F.concat(F.lit("field="), name)),
-        ).alias("schema_traits"),
+
+
+def _schema_traits(ledger: Ledger) -> DataFrame:
+    """Name and fields, by which a schema without a past borrows from those that resemble it."""
+    traits = F.concat(
+        F.transform(words("name"), lambda word: F.concat(F.lit("name="), word)),
+        F.transform("field_names", lambda name: F.concat(F.lit("field="), name)),
     )
+    schemas = ledger.first_definitions("name", "field_names")
+    return schemas.select("schema_pda", traits.alias("schema_traits"))
+
+
+def _closed_in_time(ledger: Ledger, first_issues: DataFrame) -> DataFrame:
+    """The addresses with a close within the horizon after their first issue."""
     # The horizon is longer than a day, so a day's first and last close stand for all of that day.
     closes = ledger.closes.groupBy("attestation_pda", utc_date()).agg(
         F.min("timestamp").alias("first_close"), F.max("timestamp").alias("last_close")
     )
-    in_time = f"unix_seconds(first_close) <= unix_seconds(issued_at) + {HORIZON}"
-    closed = (
+    return (
         first_issues.join(closes, "attestation_pda")
-        .where(f"last_close >= issued_at AND {in_time}")
+        .where("last_close >= issued_at")
+        .where(seconds_between("issued_at", "first_close") <= HORIZON)
         .selectExpr("attestation_pda", "true AS closed")
         .distinct()
     )
-    return (
-        salted_join(first_issues, schemas, "schema_pda", spread_by="attestation_pda", how="left")
-        .join(closed, "attestation_pda", "left")
-        .select(
-            "attestation_pda",
-            "issued_at",
-            (as_of_seconds(None, ledger.attestations) - F.unix_seconds("issued_at")).alias("age"),
-            F.expr("array_union(traits, coalesce(schema_traits, array('undefined'))) AS traits"),
-            F.expr("closed IS TRUE AS closed"),
-        )
-    )

@@ -44,11 +44,12 @@ def authority_segments(
             F.expr("count_if(expiry = 0) / count(*) AS permanent_share"),
         )
     )
-    spreads = profiles.selectExpr(*(f"stddev_pop({axis})" for axis in _BEHAVIOUR)).first()
-    if spreads[0] is None:
+    spread = "if(min({0}) < max({0}), stddev_pop({0}), 1)".format
+    authorities, *spreads = profiles.selectExpr("count(*)", *map(spread, _BEHAVIOUR)).first()
+    if not authorities:
         return profiles.withColumn("segment", F.lit(0))
-    scaled = F.array(*(F.expr(axis) / (spread or 1.0) for axis, spread in zip(_BEHAVIOUR, spreads)))
-    points = profiles.withColumn("features", array_to_vector(scaled))
+    scaled = (F.expr(axis) / unit for axis, unit in zip(_BEHAVIOUR, spreads, strict=True))
+    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     return best_k_means(points, segments, "segment", seed=seed).transform(points).drop("features")
 
 
@@ -109,7 +110,8 @@ def group_by_wording(schemas: DataFrame, groups: int, seed: int = 0) -> DataFram
     clusters = best_k_means(points, groups, "use_case", seed=seed)
     vocabulary = weighting.stages[0].vocabulary
     labels = F.lit([_heaviest_words(vocabulary, center) for center in clusters.clusterCenters()])
-    return clusters.transform(points).drop("features").withColumn("keywords", labels[F.col("use_case")])
+    grouped = clusters.transform(points).drop("features")
+    return grouped.withColumn("keywords", labels[F.col("use_case")])
 
 
 def _heaviest_words(vocabulary: Sequence[str], weights: Sequence[float]) -> str:

@@ -56,8 +56,11 @@ _CREATIONS = {
 
 def rules_of(table: Table) -> list[Rule]:
     """The completeness rules of one table."""
-    common = [Rule("missing_hash", "transaction_hash = ''"), Rule("missing_key", f"{table.key} = ''")]
-    return common + _OWN_RULES.get(table, [])
+    return [
+        Rule("missing_hash", "transaction_hash = ''"),
+        Rule("missing_key", f"{table.key} = ''"),
+        *_OWN_RULES.get(table, []),
+    ]
 
 
 def failing_rows(ledger: Ledger) -> DataFrame:
@@ -105,7 +108,7 @@ def validate_ledger(
 def orphan_references(spark: SparkSession, source: LedgerSource) -> DataFrame:
     """Credentials, schemas and attestations that rows refer to but whose creation is not stored.
 
-    Mentions and creations go through one aggregation, so there is no join for a hot address to skew.
+    Mentions and creations go through one aggregation, so a hot address has no join to skew.
     """
     ledger = open_ledger(spark, source)
 
@@ -134,7 +137,9 @@ def orphan_references(spark: SparkSession, source: LedgerSource) -> DataFrame:
     )
 
 
-def ledger_slot_gaps(spark: SparkSession, source: str, longer_than: int = model.SLOTS_PER_HOUR) -> DataFrame:
+def ledger_slot_gaps(
+    spark: SparkSession, source: str, longer_than: int = model.SLOTS_PER_HOUR
+) -> DataFrame:
     """Stretches of over an hour without any ledger row, and how many waiting blocks lie in each."""
     stored = open_ledger(spark, source).stacked("slot")
     return slot_gaps(stored, read_blocks(spark, source), longer_than)

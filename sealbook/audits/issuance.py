@@ -22,19 +22,21 @@ def unauthorized_issues(spark: SparkSession, source: LedgerSource) -> DataFrame:
     lists = signer_lists(ledger).withColumn("list_slot", F.col("slot"))
     allowed = lists.select("credential_pda", "list_slot", F.explode("signers").alias("authority"))
     issues = _issues_per_slot(ledger, "credential_pda", "authority")
-    # Issues learn only which list was in force. Membership is then checked once per signer and list.
+    totals = (
+        F.sum("issues").alias("issues"),
+        F.min("first_slot").alias("first_slot"),
+        F.max("last_slot").alias("last_slot"),
+    )
+    # Issues learn only which list was in force. Membership is checked once per signer and list.
     return (
         as_of_join(issues, lists, "credential_pda", "list_slot")
+        .withColumns({"first_slot": F.col("slot"), "last_slot": F.col("slot")})
         .groupBy(*allowed.columns)
-        .agg(F.sum("count").alias("issues"), F.min("slot").alias("first"), F.max("slot").alias("last"))
+        .agg(*totals)
         .join(allowed, allowed.columns, "left_anti")
         .withColumn("reason", F.expr("if(list_slot IS NULL, 'no_credential', 'not_a_signer')"))
         .groupBy("credential_pda", "authority", "reason")
-        .agg(
-            F.sum("issues").alias("issues"),
-            F.min("first").alias("first_slot"),
-            F.max("last").alias("last_slot"),
-        )
+        .agg(*totals)
     )
 
 
@@ -58,7 +60,7 @@ def paused_schema_issues(spark: SparkSession, source: LedgerSource) -> DataFrame
         as_of_join(issues, last_switch, "schema_pda", "switch")
         .where("switch.paused AND slot > switch.slot")
         .groupBy("schema_pda", F.col("switch.slot").alias("from_slot"))
-        .agg(F.sum("count").alias("issues"))
+        .agg(F.sum("issues").alias("issues"))
     )
     periods = to_intervals(switches, ["schema_pda"], is_on="paused")
     return periods.join(counts, ["schema_pda", "from_slot"], "left").selectExpr(
@@ -70,4 +72,5 @@ def paused_schema_issues(spark: SparkSession, source: LedgerSource) -> DataFrame
 
 
 def _issues_per_slot(ledger: Ledger, *columns: str) -> DataFrame:
-    return distinct_rows(ledger.issues, *columns, "slot").groupBy(*columns, "slot").count()
+    issues = distinct_rows(ledger.issues, *columns, "slot")
+    return issues.groupBy(*columns, "slot").agg(F.count("*").alias("issues"))

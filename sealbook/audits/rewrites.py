@@ -61,7 +61,7 @@ def differing_tables(left: Ledger, right: Ledger) -> list[str]:
 def json_lines_roundtrip(
     spark: SparkSession, source: LedgerSource, output: str | None = None
 ) -> DataFrame:
-    """Export the ledger as JSON lines, check that it loads unchanged, and return its attestations."""
+    """Export the ledger as JSON lines, check that it loads unchanged; return its attestations."""
     ledger = open_ledger(spark, source)
     folder = output or work_folder(spark, "export")
     write_json_lines(spark, ledger, folder)

@@ -11,7 +11,9 @@ statuses AS (
 pauses AS (
     SELECT *, (SELECT min(later.slot)
                FROM statuses later
-               WHERE later.schema_pda = p.schema_pda AND later.slot > p.slot AND later.is_paused <> 1)
+               WHERE later.schema_pda = p.schema_pda
+                 AND later.slot > p.slot
+                 AND later.is_paused <> 1)
            AS resumed_slot
     FROM statuses p
     WHERE is_paused = 1

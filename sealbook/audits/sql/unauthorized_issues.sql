@@ -7,7 +7,8 @@ verdicts AS (
            CASE WHEN c.slot IS NULL THEN 'no_credential'
                 WHEN NOT list_contains(c.signers, i.authority) THEN 'not_a_signer' END AS reason
     FROM issues i
-    LEFT JOIN credentials_raw c ON c.credential_pda = nullif(i.credential_pda, '') AND c.slot <= i.slot
+    LEFT JOIN credentials_raw c
+        ON c.credential_pda = nullif(i.credential_pda, '') AND c.slot <= i.slot
     QUALIFY row_number() OVER (
         PARTITION BY i ORDER BY c.slot DESC, c.instruction_type = 'createCredential', c DESC) = 1
 )

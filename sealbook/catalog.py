@@ -9,8 +9,8 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from sealbook.analytics import adoption, claims, closure_risk, estimates, networks, segments
-from sealbook.audits import completeness, issuance, rewrites
-from sealbook.history import current, fills, holdings, signers
+from sealbook.audits import completeness, issuance, reconciliation, rewrites
+from sealbook.history import current, fills, holdings, outlook, signers
 from sealbook.ingest import inspection, jobs, lines
 from sealbook.plans import bundles, full_run
 from sealbook.reports import activity, authorities, content, health, schemas, tokens
@@ -77,6 +77,9 @@ _JOBS: tuple[Job, ...] = (
     holdings.token_supply,
     holdings.recipient_holdings,
     holdings.daily_live_attestations,
+    outlook.upcoming_expiries,
+    outlook.signer_exposure,
+    outlook.attestation_survival,
     current.upsert_current_credentials,
     current.upsert_current_schemas,
     current.upsert_attestation_status,
@@ -85,6 +88,7 @@ _JOBS: tuple[Job, ...] = (
     completeness.ledger_slot_gaps,
     issuance.unauthorized_issues,
     issuance.paused_schema_issues,
+    reconciliation.reconcile_with_blocks,
     rewrites.compact_ledger,
     rewrites.json_lines_roundtrip,
     adoption.schema_adoption,

@@ -35,10 +35,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sealbook", description="Attestation ledger jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="sealbook", description="Attestation ledger jobs.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable[[argparse.Namespace], int | None]):
+    def command(name: str, action: Callable[..., int | None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(command=action)
         return added
@@ -74,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         acknowledging.add_argument("--pipe-id", default=PIPE_ID, help="the name of the cursor")
     command("consolidate", _consolidate).add_argument("store")
     for streaming in (follow, stream):
-        streaming.add_argument("--every", help="such as '30 seconds'; without it, stop when caught up")
+        streaming.add_argument("--every", help="such as '30 seconds'; else stop when caught up")
     return parser
 
 
@@ -119,7 +119,8 @@ def _follow(options: argparse.Namespace) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Add the blocks that a store does not have yet."""
-    added = load.ingest(*_store_and_blocks(options), _slots(options), options.pipe_id, options.program_id)
+    store, blocks = _store_and_blocks(options)
+    added = load.ingest(store, blocks, _slots(options), options.pipe_id, options.program_id)
     print(f"{added} new blocks")
 
 
@@ -136,7 +137,8 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Ingest block files as they land in a folder."""
-    blocks, store = stream_blocks(_session(), options.blocks), LedgerStore(_session(), options.store)
+    blocks = stream_blocks(_session(), options.blocks)
+    store = LedgerStore(_session(), options.store)
     settings = (options.every, _slots(options), options.pipe_id, options.program_id)
     with_retries(lambda: start_ingest(blocks, store, *settings).awaitTermination())
 
@@ -168,13 +170,19 @@ def _parameter(job: Job, setting: str) -> tuple[str, object]:
     declared = typing.get_type_hints(job)[name]
     kind = (typing.get_args(declared) or (declared,))[0]
     try:
-        if kind is datetime:
-            return name, datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
-        return name, {"true": True, "false": False}[text.lower()] if kind is bool else kind(text)
+        return name, {bool: _flag, datetime: _moment}.get(kind, kind)(text)
     except (KeyError, ValueError):
         raise SystemExit(f"{name} takes a value of type {kind.__name__}, not {text!r}") from None
 
 
+def _flag(text: str) -> bool:
+    return {"true": True, "false": False}[text.lower()]
+
+
+def _moment(text: str) -> datetime:
+    return datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         rows.write.parquet(options.save)

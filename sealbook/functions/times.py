@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 HOUR = 3_600
 DAY = 86_400
 
+_FURTHEST_SECONDS = (2**63 - 1) // 1_000_000
+
+
+def fits_timestamp(seconds: str) -> str:
+    """SQL for whether a number of Unix seconds is one that a timestamp column can hold."""
+    return f"({seconds} BETWEEN -{_FURTHEST_SECONDS} AND {_FURTHEST_SECONDS})"
+
 
 def period_number(timestamp: str, seconds: int) -> Column:
     """The number of whole periods of this length between 1970 and a timestamp column."""

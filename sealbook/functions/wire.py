@@ -37,7 +37,7 @@ class FieldType:
 def field_bounds(data: str, start: int, codes: str, types: Mapping[int, FieldType]) -> str:
     """SQL for the list of offsets between fields: ``start``, then the end of each field.
 
-    ``codes`` is SQL for a list with one number per field, and ``types`` says what each number means.
+    ``codes`` is SQL for a list with one number per field, and ``types`` says what each one means.
     The last offset is one past the data's length if the data ends early or a number is unknown.
     """
     offset = "element_at(bounds, -1)"
@@ -55,15 +55,15 @@ def field_bytes(data: str, bounds: str, index: int | str) -> str:
     return f"substring({data}, {start} + 1, {end} - {start})"
 
 
-def _advance(data: str, offset: str, size: str) -> str:
-    return f"int(least({offset} + {size}, length({data}) + 1))"
-
-
-def _content(field: str) -> str:
+def content(field: str) -> str:
     """SQL for a field's bytes without their length or count."""
     return f"substring({field}, {PREFIX_BYTES + 1})"
 
 
+def _advance(data: str, offset: str, size: str) -> str:
+    return f"int(least({offset} + {size}, length({data}) + 1))"
+
+
 def _integer(data: str, offset: str, width: int) -> str:
     """SQL for a little-endian integer. Eight bytes are read as signed, fewer as unsigned."""
     octets = ", ".join(f"substring({data}, {offset} + {n}, 1)" for n in range(width, 0, -1))
@@ -117,11 +117,11 @@ def _text_list(field: str) -> Column:
 
 
 def _text(field: str) -> Column:
-    return F.expr(_utf8(_content(field)))
+    return F.expr(_utf8(content(field)))
 
 
 def _hex(field: str) -> Column:
-    return F.expr(f"lower(hex({_content(field)}))")
+    return F.expr(f"lower(hex({content(field)}))")
 
 
 def _claim(field: str) -> Column:
@@ -134,7 +134,7 @@ U64 = _number(8)
 
 BOOL = _fixed(1, lambda field: F.expr(f"{field} != X'00'"))
 ADDRESS = _fixed(ADDRESS_BYTES, lambda field: F.get(to_addresses(field), 0))
-ADDRESS_LIST = FieldType(_address_list_size, lambda field: to_addresses(F.expr(_content(field))))
+ADDRESS_LIST = FieldType(_address_list_size, lambda field: to_addresses(F.expr(content(field))))
 TEXT = FieldType(_prefixed_size, _text)
 """UTF-8, with U+FFFD in place of invalid sequences."""
 

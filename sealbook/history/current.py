@@ -108,11 +108,11 @@ class CurrentAttestations:
             F.max(F.when(of_type(*model.ISSUES), ATTESTATIONS.order("expiry"))).alias("issue"),
         )
         place = "array(-1) AS place"
+        issue = f"struct(issue.slot, {place}, issue.schema_pda, issue.authority, issue.expiry)"
         changes = settled.selectExpr(
             "attestation_pda",
             f"struct(entry.slot, {place}, entry.closed) AS entry",
-            f"""if(issue IS NULL, NULL,
-                struct(issue.slot, {place}, issue.schema_pda, issue.authority, issue.expiry)) AS issue""",
+            f"if(issue IS NULL, NULL, {issue}) AS issue",
         )
         self._table.merge(changes)
 
@@ -131,7 +131,8 @@ class CurrentAttestations:
 
     def read(self, now: Column) -> DataFrame:
         """One row per address, with expiry judged at ``now`` in Unix seconds."""
-        status = F.when(F.col("entry.closed"), "closed").when(expired_by(now, "issue.expiry"), "expired")
+        is_expired = expired_by(now, "issue.expiry")
+        status = F.when(F.col("entry.closed"), "closed").when(is_expired, "expired")
         return self._table.read().select(
             "attestation_pda",
             status.otherwise("active").alias("status"),

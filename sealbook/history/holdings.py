@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from sealbook.functions.measures import count_addresses, unless_empty
 from sealbook.functions.times import DAY, period_number
-from sealbook.model import ATTESTATIONS, CLOSES, ISSUE_TOKEN, of_type
+from sealbook.model import ATTESTATIONS, CLOSES, ISSUE_TOKEN, ISSUES, of_type
 from sealbook.operators.calendar import by_date, with_quiet_days
 from sealbook.operators.distinct import distinct_rows
 from sealbook.sources.ledger import Ledger, LedgerSource, open_ledger
 
 
+def open_attestations(ledger: Ledger, through: str) -> DataFrame:
+    """The issues that nothing has followed at their address, with the columns up to ``through``.
+
+    Expiry does not matter.
+    """
+    last = F.max(ATTESTATIONS.order(through)).alias("last")
+    latest = ledger.lifecycle.groupBy("attestation_pda").agg(last)
+    return latest.select("attestation_pda", "last.*").where(of_type(*ISSUES))
+
+
 def token_supply(spark: SparkSession, source: LedgerSource) -> DataFrame:
     """Minted and live tokens of each tokenized schema, against its latest declared maximum."""
     ledger = open_ledger(spark, source)
@@ -21,15 +31,15 @@ def token_supply(spark: SparkSession, source: LedgerSource) -> DataFrame:
         .groupBy("schema_pda")
         .agg(F.expr("max(struct(slot, max_size)).max_size AS max_size"))
     )
-    minted = _minted_tokens(ledger, "schema_pda").groupBy("schema_pda")
-    live = _live_tokens(ledger).groupBy("schema_pda")
+    minted = _minted_tokens(ledger, "schema_pda").groupBy("schema_pda").count()
+    live = (
+        _live_tokens(ledger)
+        .groupBy("schema_pda")
+        .agg(F.count("*").alias("live_tokens"), count_addresses("recipient").alias("holders"))
+    )
     return (
-        limits.join(minted.agg(F.count("*").alias("minted")), "schema_pda", "left")
-        .join(
-            live.agg(F.count("*").alias("live_tokens"), count_addresses("recipient").alias("holders")),
-            "schema_pda",
-            "left",
-        )
+        limits.join(minted.withColumnRenamed("count", "minted"), "schema_pda", "left")
+        .join(live, "schema_pda", "left")
         .fillna(0)
         .selectExpr(
             "*",
@@ -92,7 +102,7 @@ def daily_live_attestations(spark: SparkSession, source: LedgerSource) -> DataFr
             "day",
             "until",
             "int(NOT state.closed) AS opens",
-            f"greatest(day, if(state.expiry > 0, (state.expiry - 1) div {DAY}, NULL)) AS expiry_day",
+            f"greatest(day, (greatest(state.expiry, 1) - 1) div {DAY}) AS expiry_day",
             "int(opens = 1 AND state.expiry > 0 AND (expiry_day < until) IS NOT FALSE) AS expires",
         )
     )
@@ -119,7 +129,4 @@ def _minted_tokens(ledger: Ledger, *columns: str) -> DataFrame:
 
 
 def _live_tokens(ledger: Ledger) -> DataFrame:
-    """The token issues that nothing has followed at their address. Expiry does not matter."""
-    last = F.max(ATTESTATIONS.order(through="recipient")).alias("last")
-    latest = ledger.lifecycle.groupBy("attestation_pda").agg(last).select("last.*")
-    return latest.where(of_type(ISSUE_TOKEN))
+    return open_attestations(ledger, through="recipient").where(of_type(ISSUE_TOKEN))

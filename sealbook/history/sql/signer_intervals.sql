@@ -3,7 +3,8 @@ WITH lists AS (
     FROM credentials_raw c
     WHERE credential_pda <> ''
     QUALIFY row_number() OVER (
-        PARTITION BY credential_pda, slot ORDER BY instruction_type = 'createCredential', c DESC) = 1
+        PARTITION BY credential_pda, slot
+        ORDER BY instruction_type = 'createCredential', c DESC) = 1
 ),
 listed AS (SELECT credential_pda, slot, unnest(signers) AS signer FROM lists),
 ended AS (

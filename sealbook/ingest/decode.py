@@ -9,148 +9,146 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sealbook import model
 from sealbook.functions import wire
 from sealbook.functions.base58 import from_base58
+from sealbook.functions.times import fits_timestamp
 from sealbook.ingest.layouts import LAYOUTS, Layout, layouts_of
-from sealbook.model import PROGRAM_ID, TABLES, Table
+from sealbook.model import CLOSE_TOKEN, ISSUE_TOKEN, PROGRAM_ID, TABLES, Table, has_type, of_type
 from sealbook.sources.blocks import instructions_of
 
 UNKNOWN = "unknown"
 
+# The columns that locate an instruction on the chain.
+PLACE = ("slot", "transaction_index", "instruction_address")
+
 # SQL for an instruction's call path as text, such as '2.0'.
 DOTTED_ADDRESS = "array_join(CAST(instruction_address AS array<string>), '.')"
 
 
+def decode_blocks(
+    blocks: DataFrame, tables: Sequence[Table] = TABLES, program_id: str = PROGRAM_ID
+) -> DataFrame:
+    """The program's committed instructions, decoded, once each, with their ``transaction_hash``.
+
+    Take the records from the result with ``records_for``, and the rest with ``undecodable``.
+    Instructions that belong to other tables than ``tables`` are left out.
+
+    Blocks are taken apart before anything is shuffled, so a very large block spreads over many
+    tasks and copies of a block cancel on the map side. One range shuffle then does two jobs: it
+    brings each transaction's signature to its instructions, and it leaves every partition with one
+    run of slots, which is how the tables are written.
+    """
+    transaction = ("slot", "transaction_index")
+    signatures = blocks.selectExpr("slot", "inline(transactions)").selectExpr(
+        *transaction, "get(signatures, 0) AS transaction_hash"
+    )
+    signature = F.max("transaction_hash").over(Window.partitionBy(*transaction))
+    other_types = [layout.instruction_type for layout in LAYOUTS if layout.table not in tables]
+    signed = (
+        committed_instructions(blocks, program_id)
+        .where(~of_type(*other_types))
+        .unionByName(signatures, allowMissingColumns=True)
+        .distinct()
+        .repartitionByRange(*transaction)
+        .withColumn("transaction_hash", F.coalesce(signature, F.lit("")))
+        .where("instruction_type IS NOT NULL")
+    )
+    return decode_instructions(signed, layouts_of(tables))
+
+
+def committed_instructions(blocks: DataFrame, program_id: str = PROGRAM_ID) -> DataFrame:
+    """The program's committed instructions in every block row, with their ``instruction_type``.
+
+    ``data`` that is base58 text is made binary; text that is not base58 moves to ``unreadable``.
+    """
+    is_own = (F.col("program_id") == program_id) & F.col("is_committed")
+    rows = instructions_of(blocks).where(is_own).drop("program_id", "is_committed")
+    if rows.schema["data"].dataType == T.BinaryType():
+        rows = rows.selectExpr("*", "binary(NULL) AS unreadable")
+    else:
+        rows = rows.withColumnRenamed("data", "text").withColumn("data", from_base58("text"))
+        rows = rows.selectExpr("*", "if(data IS NULL, binary(text), NULL) AS unreadable")
+    return rows.drop("text").withColumn("instruction_type", instruction_type())
+
+
 def instruction_type() -> Column:
     """The name of the first byte of ``data``; 'unknown' for other bytes and for no data."""
-    names = " ".join(f"WHEN X'{x.first_byte:02X}' THEN '{x.instruction_type}'" for x in LAYOUTS)
-    return F.expr(f"CASE substring(data, 1, 1) {names} ELSE '{UNKNOWN}' END")
+    names = (f"WHEN X'{each.first_byte:02X}' THEN '{each.instruction_type}'" for each in LAYOUTS)
+    return F.expr(f"CASE substring(data, 1, 1) {' '.join(names)} ELSE '{UNKNOWN}' END")
 
 
-def decode_blocks(
-    blocks: DataFrame, tables: Sequence[Table] = TABLES, program_id: str = PROGRAM_ID
-) -> DataFrame:
-    """Decode the program's committed instructions by the layout that each first byte names.
+def decode_instructions(instructions: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """Replace each instruction's ``data`` by one column per field, row by row, without a shuffle.
 
-    No data makes this fail. Where ``reason`` is null the row is a record, to be taken with
-    ``records_for``; ``undecodable`` gives the others. Instructions that belong to other tables than
-    ``tables`` are left out.
+    No data makes this fail. An instruction that does not fit its layout gets a ``reason`` and
+    keeps its data as ``data_hex``; both are null for a record.
     """
-    layouts = layouts_of(tables)
     fields = {name: kind for layout in layouts for name, kind in layout.fields.items()}
-    code_of = {kind: code for code, kind in enumerate(dict.fromkeys(fields.values()))}
+    kinds = list(dict.fromkeys(fields.values()))
     codes = _by_layout(
-        (layout, f"array({', '.join(str(code_of[kind]) for kind in layout.fields.values())})")
+        (layout, f"array({', '.join(str(kinds.index(kind)) for kind in layout.fields.values())})")
         for layout in layouts
     )
-    bounds = wire.field_bounds("data", 1, codes, dict(enumerate(code_of)))
-    complete = "element_at(_bounds, -1) <= length(data)"
+    complete = "element_at(bounds, -1) <= length(data)"
 
     def bytes_of(name: str) -> str:
-        places = ((x, str(list(x.fields).index(name))) for x in layouts if name in x.fields)
-        cut = _by_layout((x, wire.field_bytes("data", "_bounds", n)) for x, n in places)
+        cut = _by_layout(
+            (layout, wire.field_bytes("data", "bounds", list(layout.fields).index(name)))
+            for layout in layouts
+            if name in layout.fields
+        )
         return f"if({complete}, {cut}, NULL) AS {name}"
 
-    overflows = [f"{name} < 0" for name, kind in fields.items() if kind is wire.U64]
+    overflows = "".join(f" OR {name} < 0" for name, kind in fields.items() if kind is wire.U64)
     return (
-        _committed_instructions(blocks, tables, program_id)
-        .withColumn("_bounds", F.expr(bounds))
+        instructions.selectExpr(
+            "*", f"{wire.field_bounds('data', 1, codes, dict(enumerate(kinds)))} AS bounds"
+        )
         .selectExpr("*", *map(bytes_of, fields))
         .withColumns({name: kind.value(name) for name, kind in fields.items()})
         .selectExpr(
-            "slot",
-            "transaction_index",
+            "* EXCEPT (instruction_address, block_time, data, unreadable, bounds)",
             f"{DOTTED_ADDRESS} AS instruction_address",
-            "timestamp_seconds(block_time) AS timestamp",
-            "instruction_type",
-            "transaction_hash",
-            "accounts",
-            *fields,
             "length(data) AS data_bytes",
             f"""CASE
                 WHEN unreadable IS NOT NULL THEN 'not_base58'
                 WHEN data IS NULL OR length(data) = 0 THEN 'empty_data'
                 WHEN instruction_type = '{UNKNOWN}' THEN 'unknown_type'
                 WHEN NOT ({complete}) THEN 'truncated'
-                WHEN {" OR ".join(overflows) or "false"} THEN 'out_of_range'
+                WHEN NOT {fits_timestamp("block_time")}{overflows} THEN 'out_of_range'
             END AS reason""",
+            "if(reason IS NULL, timestamp_seconds(block_time), NULL) AS timestamp",
             "if(reason IS NULL, NULL, lower(hex(coalesce(data, unreadable, X'')))) AS data_hex",
         )
     )
 
 
 def records_for(decoded: DataFrame, table: Table) -> DataFrame:
-    """The table's records among decoded instructions: its columns, then where each came from."""
+    """The table's records among decoded blocks: its columns, then where each record came from."""
     layouts = layouts_of([table])
 
-    def column(target: T.StructField) -> str:
-        name, kind = target.name, target.dataType
-        blank = {T.StringType: "''", T.ArrayType: "array()"}.get(type(kind), "0")
-        accounts = [(x, f"get(accounts, {x.accounts[name]})") for x in layouts if name in x.accounts]
-        if accounts:
-            value = _by_layout(accounts)
-        elif name == "is_tokenized":
-            value = f"instruction_type IN ('{model.ISSUE_TOKEN}', '{model.CLOSE_TOKEN}')"
-        else:
-            value = name if any(name in layout.fields for layout in layouts) else "NULL"
-        return f"coalesce(CAST({value} AS {kind.simpleString()}), {blank}) AS {name}"
-
-    own_types = model.of_type(*(layout.instruction_type for layout in layouts))
-    return decoded.where(own_types & F.col("reason").isNull()).selectExpr(
-        *table.columns[:4],
-        *map(column, table.schema[4:]),
-        "transaction_index",
-        "instruction_address",
-        "data_bytes",
+    def value_of(name: str) -> str:
+        if holders := [layout for layout in layouts if name in layout.accounts]:
+            return _by_layout((each, f"get(accounts, {each.accounts[name]})") for each in holders)
+        if name == "is_tokenized":
+            return has_type(ISSUE_TOKEN, CLOSE_TOKEN)
+        return name if any(name in layout.fields for layout in layouts) else "NULL"
+
+    def never_null(column: T.StructField) -> str:
+        blank = {T.StringType: "''", T.ArrayType: "array()"}.get(type(column.dataType), "0")
+        typed = f"CAST({value_of(column.name)} AS {column.dataType.simpleString()})"
+        return f"coalesce({typed}, {blank}) AS {column.name}"
+
+    own_types = has_type(*(layout.instruction_type for layout in layouts))
+    return decoded.where(f"{own_types} AND reason IS NULL").selectExpr(
+        *table.columns[:4], *map(never_null, table.schema[4:]), *PLACE[1:], "data_bytes"
     )
 
 
 def undecodable(decoded: DataFrame) -> DataFrame:
     """The instructions that are no records, with the reason and their whole data as hex."""
-    place = ("slot", "transaction_index", "instruction_address")
     rejected = decoded.where("reason IS NOT NULL")
-    return rejected.select(*place, "instruction_type", "reason", "data_hex")
-
-
-def _committed_instructions(
-    blocks: DataFrame, tables: Sequence[Table], program_id: str
-) -> DataFrame:
-    """The instructions to decode, once each, with their type and ``transaction_hash``.
-
-    Blocks are taken apart before anything is shuffled, so a very large block spreads over many
-    tasks and copies of a block cancel on the map side. One range shuffle then does two jobs: it
-    brings each transaction's signature to its instructions, and it leaves every partition with one
-    run of slots, which is how the tables are written.
-    """
-    is_own = (F.col("program_id") == program_id) & F.col("is_committed")
-    other_types = [layout.instruction_type for layout in LAYOUTS if layout.table not in tables]
-    instructions = (
-        _with_binary_data(instructions_of(blocks).where(is_own).drop("program_id", "is_committed"))
-        .withColumn("instruction_type", instruction_type())
-        .where(~model.of_type(*other_types))
-    )
-    signatures = blocks.selectExpr("slot", "inline(transactions)").selectExpr(
-        "slot", "transaction_index", "get(signatures, 0) AS transaction_hash"
-    )
-    transaction = ("slot", "transaction_index")
-    signature = F.max("transaction_hash").over(Window.partitionBy(*transaction))
-    return (
-        instructions.unionByName(signatures, allowMissingColumns=True)
-        .distinct()
-        .repartitionByRange(*transaction)
-        .withColumn("transaction_hash", F.coalesce(signature, F.lit("")))
-        .where("instruction_type IS NOT NULL")
-    )
-
-
-def _with_binary_data(instructions: DataFrame) -> DataFrame:
-    """Decode ``data`` if it is base58 text. Text that is not base58 moves to ``unreadable``."""
-    if instructions.schema["data"].dataType == T.BinaryType():
-        return instructions.withColumn("unreadable", F.lit(None).cast("binary"))
-    decoded = instructions.withColumnRenamed("data", "text").withColumn("data", from_base58("text"))
-    unreadable = F.expr("if(data IS NULL, binary(text), NULL)")
-    return decoded.withColumn("unreadable", unreadable).drop("text")
+    return rejected.selectExpr(*PLACE, "instruction_type", "reason", "data_hex")
 
 
 def _by_layout(expressions: Iterable[tuple[Layout, str]]) -> str:
@@ -158,5 +156,5 @@ def _by_layout(expressions: Iterable[tuple[Layout, str]]) -> str:
     types = defaultdict(list)
     for layout, expression in expressions:
         types[expression].append(layout.instruction_type)
-    cases = (f"WHEN {model.has_type(*names)} THEN {sql}" for sql, names in types.items())
+    cases = (f"WHEN {has_type(*names)} THEN {expression}" for expression, names in types.items())
     return f"CASE {' '.join(cases)} END"

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.functions import wire
-from sealbook.ingest.decode import DOTTED_ADDRESS, instruction_type
+from sealbook.ingest.decode import DOTTED_ADDRESS, PLACE, instruction_type
 from sealbook.model import CLOSES, EMIT_EVENT, INDEXED_SLOTS, PROGRAM_ID
 from sealbook.sources.blocks import instructions_of, read_blocks
 
-_PLACE = ("slot", "transaction_index", "instruction_address")
-
 # An event's data: the type byte, 7 tag bytes and a kind byte, then the schema and the claim.
 _EVENT_BOUNDS = wire.field_bounds("data", 9, "array(0, 1)", {0: wire.ADDRESS, 1: wire.BYTES})
 _CLOSED_ACCOUNT = 3
@@ -24,7 +22,7 @@ def instruction_census(spark: SparkSession, source: str, program_id: str = PROGR
     """
     own_type = F.when(F.col("program_id") == program_id, instruction_type()).otherwise("foreign")
     instructions = instructions_of(read_blocks(spark, source)).select(
-        *_PLACE,
+        *PLACE,
         F.expr("coalesce(program_id, '') AS program_id"),
         own_type.alias("instruction_type"),
         F.expr("is_committed IS TRUE AS committed"),
@@ -60,12 +58,12 @@ def decode_close_events(
         f"get(accounts, {_CLOSED_ACCOUNT}) AS attestation_pda",
     )
     payloads = (
-        events.select(*_PLACE, "data")
+        events.select(*PLACE, "data")
         .distinct()
         .withColumn("bounds", F.expr(_EVENT_BOUNDS))
         .withColumn("whole", F.expr("if(element_at(bounds, -1) <= length(data), data, NULL)"))
         .selectExpr(
-            *_PLACE,
+            *PLACE,
             "slice(instruction_address, 1, greatest(size(instruction_address) - 1, 0)) AS caller",
             f"{wire.field_bytes('whole', 'bounds', 0)} AS schema_field",
             f"{wire.field_bytes('whole', 'bounds', 1)} AS claim_field",

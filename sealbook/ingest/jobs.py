@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from sealbook import model
 from sealbook.functions.measures import count_addresses
 from sealbook.functions.times import utc_date
+from sealbook.ingest.decode import PLACE, committed_instructions, decode_instructions, undecodable
 from sealbook.ingest.load import backfill, import_ledger, ingest, resume
 from sealbook.ingest.store import QUARANTINE, LedgerStore
-from sealbook.model import FIRST_SLOT, PROGRAM_ID, SLOTS_PER_HOUR, SlotRange, Table
+from sealbook.model import FIRST_SLOT, INDEXED_SLOTS, PROGRAM_ID, SLOTS_PER_HOUR, SlotRange, Table
+from sealbook.sinks.batches import BatchedTables
 from sealbook.sinks.folders import work_folder
 from sealbook.sources.blocks import read_blocks
 from sealbook.sources.cursors import PIPE_ID, read_cursors
@@ -34,7 +36,7 @@ def ingest_blocks(
     last_slot: int | None = None,
     program_id: str = PROGRAM_ID,
 ) -> DataFrame:
-    """Ingest waiting blocks into the five tables; return the stored records per instruction type."""
+    """Ingest waiting blocks into the five tables; return the stored records per type."""
     store = LedgerStore(spark, output or work_folder(spark, "ledger"))
     ingest(store, read_blocks(spark, source), SlotRange(first_slot, last_slot), PIPE_ID, program_id)
     return (
@@ -53,11 +55,10 @@ def ingest_blocks(
 def sink_table(
     spark: SparkSession, source: str, table: Table, output: str | None = None
 ) -> DataFrame:
-    """Ingest into a store of just one ledger table; return its rows with their place on the chain."""
+    """Ingest into a store of one ledger table; return its rows with their place on the chain."""
     store = LedgerStore(spark, output or work_folder(spark, table.label), [table])
     ingest(store, read_blocks(spark, source))
-    place = ("slot", "transaction_index", "instruction_address")
-    return store.read(table.name).selectExpr(*place, *table.columns[1:])
+    return store.read(table.name).selectExpr(*PLACE, *table.columns[1:])
 
 
 def sink_credentials(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -88,10 +89,16 @@ def sink_events(spark: SparkSession, source: str, output: str | None = None) ->
 def quarantine_instructions(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Ingest waiting blocks; return the instructions that could not be decoded, with the reason."""
-    store = LedgerStore(spark, output or work_folder(spark, "ledger"))
-    ingest(store, read_blocks(spark, source))
-    return store.read(QUARANTINE)
+    """Write a table of the program's instructions that cannot be decoded, with the reason.
+
+    This is what ingest would set aside, found without ingesting: only those rows are shuffled. The
+    reasons are 'empty_data', 'unknown_type', 'truncated' and 'out_of_range'.
+    """
+    instructions = committed_instructions(read_blocks(spark, source).where(INDEXED_SLOTS.covers()))
+    rejected = undecodable(decode_instructions(instructions)).distinct()
+    stored = BatchedTables(spark, output or work_folder(spark, QUARANTINE))
+    stored.replace({QUARANTINE: rejected.sortWithinPartitions(*PLACE)})
+    return stored.read(QUARANTINE)
 
 
 def bring_up_to_date(store: LedgerStore, source: str, pipe_id: str = PIPE_ID) -> int:

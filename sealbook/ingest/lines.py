@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sealbook.ingest.load import ingest
 from sealbook.ingest.store import LedgerStore
-from sealbook.model import ALL_SLOTS, FIRST_SLOT, PROGRAM_ID, SlotRange
+from sealbook.model import FIRST_SLOT, PROGRAM_ID, SlotRange
 from sealbook.sinks.batches import BatchedTables
 from sealbook.sinks.folders import materialize, work_folder
 from sealbook.sources.block_lines import FEED_BLOCK, parse_block_lines, read_block_lines
@@ -39,12 +39,11 @@ def split_block_lines(lines: DataFrame, output: str) -> BatchedTables:
                 "coalesce(repeated, status) AS status",
                 "slot",
                 "timestamp_seconds(block_time) AS timestamp",
-                "if(slot IS NULL, NULL, coalesce(array_size(instructions), 0)) AS instruction_count",
+                "nvl2(slot, coalesce(array_size(instructions), 0), NULL) AS instruction_count",
             ),
         }
         stored = BatchedTables(lines.sparkSession, output)
-        stored.create({name: rows.schema for name, rows in tables.items()})
-        stored.publish("lines", tables, replaces=ALL_SLOTS)
+        stored.replace(tables)
         return stored
     finally:
         parsed.unpersist()

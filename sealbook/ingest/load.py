@@ -25,7 +25,7 @@ def ingest(
     pipe_id: str = PIPE_ID,
     program_id: str = PROGRAM_ID,
 ) -> int:
-    """Store the records of the blocks in range that the store does not have; return how many blocks.
+    """Store the records of the blocks in range that are new to the store; count those blocks.
 
     Blocks may come late, repeatedly and in any order, because the store remembers every slot that
     it holds. The greatest new slot is acknowledged, also if its block has no records.
@@ -117,6 +117,6 @@ def _offered_slots(store: LedgerStore, blocks: DataFrame) -> DataFrame:
 
 
 def _routed(decoded: DataFrame, store: LedgerStore) -> dict[str, DataFrame]:
-    """The rows that decoded instructions give to each of the store's tables and to its quarantine."""
+    """The rows that decoded instructions give to the store's tables and to its quarantine."""
     records = {table.name: records_for(decoded, table) for table in store.tables}
     return {**records, QUARANTINE: undecodable(decoded)}

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from sealbook.session import run_concurrently
 
 
-def best_k_means(points: DataFrame, k: int, name: str, starts: int = 4, seed: int = 0) -> KMeansModel:
+def best_k_means(
+    points: DataFrame, k: int, name: str, starts: int = 4, seed: int = 0
+) -> KMeansModel:
     """The tightest of several clusterings of the ``features`` column, fitted side by side.
 
     The model puts a cluster number into the column ``name``. There must be at least one point.
@@ -16,7 +18,8 @@ def best_k_means(points: DataFrame, k: int, name: str, starts: int = 4, seed: in
 
     def fit(start: int) -> KMeansModel:
         # Unlike the block solver, the row solver copes with fewer than k distinct points.
-        return KMeans(k=k, seed=seed + start, predictionCol=name, tol=1e-2, solver="row").fit(points)
+        k_means = KMeans(k=k, seed=seed + start, predictionCol=name, tol=1e-2, solver="row")
+        return k_means.fit(points)
 
     models = run_concurrently(points.sparkSession, fit, range(starts))
     return min(models, key=lambda model: model.summary.trainingCost)

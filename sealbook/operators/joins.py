@@ -24,7 +24,7 @@ def salted_join(
     the hash of ``spread_by``, and only their lookup rows are copied. The list of hot keys is
     bounded by ``MAX_HOT_KEYS``; a key beyond it is joined like any other, unsalted.
 
-    If ``rows`` are costly to compute twice, name a cheaper table with like counts in ``sized_like``.
+    If ``rows`` are costly to compute twice, ``sized_like`` names a cheaper table to count keys in.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")

@@ -1,7 +1,9 @@
-"""Ranking all rows of a table without sorting them in one task."""
+"""Ranking rows without sorting a whole table, or a whole hot key, in one task."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -11,6 +13,17 @@ from sealbook.operators.joins import salted_join
 _BANDS_PER_E_FOLD = 32
 
 
+def first_per_key(
+    rows: DataFrame, key: str, order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each key, with their ``place`` from 1.
+
+    For counts up to a thousand, Spark drops all other rows of a key before it shuffles them.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("place", place).where(f"place <= {count}")
+
+
 def rank_descending(rows: DataFrame, score: str, identity: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of rows with a greater score. Scores are 0 or more.
 

@@ -98,7 +98,7 @@ class Delivery:
         return f"=== {title} ===\n{explanation}\n{self.row_count} rows in {self.path}"
 
     def display(self) -> Iterator[str]:
-        """The heading and the rows as text, up to the bundle's cap, saying how many more there are."""
+        """The heading, the rows up to the bundle's cap, and how many more there are."""
         yield self.heading()
         if self.rows is None:
             return

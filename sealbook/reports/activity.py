@@ -37,7 +37,7 @@ def recent_activity(
 ) -> DataFrame:
     """Issues and closes on the latest active days of the last month.
 
-    The month is the ``days`` times 24 hours before ``as_of``, by default the newest attestation row.
+    It starts ``days`` times 24 hours before ``as_of``, by default the newest attestation row.
     """
     attestations = open_ledger(spark, source).attestations
     since = F.timestamp_seconds(as_of_seconds(as_of, attestations) - days * DAY)

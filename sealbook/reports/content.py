@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.functions import claims
 from sealbook.functions.measures import count_tokenized, percentage
 from sealbook.functions.times import DAY, as_of_seconds
+from sealbook.operators.ranking import first_per_key
 from sealbook.reports.schemas import FIELD_LIST, named_schemas
 from sealbook.sources.ledger import Ledger, LedgerSource, open_ledger
 
@@ -38,23 +39,19 @@ def attestation_data_inspection(
     """The newest issued claims, with their schema's name, their size and their format."""
     ledger = open_ledger(spark, source)
     created = ledger.created_schemas.selectExpr("schema_pda", "name AS schema_name")
-    # An issue's pairs are listed by name, so no later creation row of a schema can make the list.
-    place = F.row_number().over(Window.partitionBy("schema_pda").orderBy("schema_name"))
-    names = created.withColumn("place", place).where(F.col("place") <= top)
 
     # If ``top`` known schemas each have an issue from some moment on, no older issue can make the
-    # list either. Finding that moment takes two columns and spares all older claims the join.
+    # list. Finding that moment takes two columns, and spares reading all older claims.
     cutoff = (
         ledger.issues.groupBy("schema_pda")
-        .agg(F.max("timestamp").alias("newest"))
-        .join(names, "schema_pda", "left_semi")
+        .agg(F.max("timestamp").alias("newest"), F.min("timestamp").alias("oldest"))
+        .join(created, "schema_pda", "left_semi")
         .orderBy(F.desc("newest"))
         .limit(top)
-        .agg(F.when(F.count("*") == top, F.min("newest")))
+        .agg(F.expr(f"if(count(*) = {top}, min(newest), min(oldest))"))
     )
-    candidates = ledger.issues.where(F.col("timestamp") >= F.coalesce(cutoff.scalar(), "timestamp"))
-    shown = candidates.join(names, "schema_pda").select(
-        "schema_name",
+    recent = ledger.issues.where(F.col("timestamp") >= cutoff.scalar()).select(
+        "schema_pda",
         "attestation_pda",
         "authority",
         claims.claim_sample().alias("claim_sample"),
@@ -64,7 +61,12 @@ def attestation_data_inspection(
         "is_tokenized",
         "timestamp",
     )
-    return shown.orderBy(F.desc("timestamp"), "attestation_pda", *shown.columns).limit(top)
+    # Nor can any but the first ``top`` issues and names of a schema, so only those are paired.
+    newest, shown = (F.desc("timestamp"), "attestation_pda"), recent.columns[1:]
+    issues = first_per_key(recent, "schema_pda", [*newest, *shown], top)
+    names = first_per_key(created, "schema_pda", ["schema_name"], top)
+    pairs = issues.join(names, "schema_pda").select("schema_name", *shown)
+    return pairs.orderBy(*newest, *pairs.columns).limit(top)
 
 
 def content_analysis_by_schema(spark: SparkSession, source: LedgerSource) -> DataFrame:
@@ -181,7 +183,9 @@ def expiry_patterns(
         F.expr("count_if(expiry = 0) AS permanent"),
         F.expr("count_if(expiry > 0) AS limited"),
         F.expr("count_if(is_expired) AS ended"),
-        *(F.expr(f"{how}(validity) / {DAY} AS {how}_validity_days") for how in ("avg", "min", "max")),
+        F.expr(f"avg(validity) / {DAY} AS avg_validity_days"),
+        F.expr(f"min(validity) / {DAY} AS min_validity_days"),
+        F.expr(f"max(validity) / {DAY} AS max_validity_days"),
     )
     return (
         periods.join(named_schemas(ledger), "schema_pda")
@@ -205,12 +209,13 @@ def claim_data_patterns(spark: SparkSession, source: LedgerSource) -> DataFrame:
     A key is mentioned if it stands between double quotes anywhere in the claim's text.
     """
     ledger = open_ledger(spark, source)
+    per_key = (f"""count_if(contains(claim_data, '"{k}"')) AS with_{k}""" for k in COMMON_KEYS)
     mentions = (
         ledger.issues.where(claims.looks_like_json())
         .groupBy("schema_pda")
         .agg(
             F.count("*").alias("issues"),
-            *(F.expr(f"count_if(contains(claim_data, '\"{k}\"')) AS with_{k}") for k in COMMON_KEYS),
+            *map(F.expr, per_key),
             F.max(claims.claim_sample(JSON_SAMPLE_LENGTH)).alias("sample_json_data"),
         )
     )

@@ -15,7 +15,7 @@ LAYOUT_BYTES = "octet_length(layout_buffer) / 2"
 
 
 def named_schemas(ledger: Ledger, *details: str) -> DataFrame:
-    """Each created ``schema_pda`` with its ``schema_name`` and the ``details``, and their ``copies``.
+    """Each created ``schema_pda`` with its ``schema_name``, ``details`` and stored ``copies``.
 
     The reports are defined on all pairs of an issue and a creation row of its schema, so a creation
     that was stored three times triples the counts. The pairs are never built. Issues are reduced to

@@ -42,16 +42,15 @@ def tokenized_recipients(spark: SparkSession, source: LedgerSource) -> DataFrame
     tokens = ledger.token_issues.where("token_name != ''")
     names = named_schemas(ledger)
     group = ["schema_name", *_TOKEN]
+    per_schema = tokens.groupBy("schema_pda", *_TOKEN).agg(
+        F.count("*").alias("issues"),
+        F.sum(claims.claim_size()).alias("bytes"),
+        F.max(claims.claim_sample()).alias("sample"),
+        F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"),
+    )
     volumes = (
-        tokens.groupBy("schema_pda", *_TOKEN)
-        .agg(
-            F.count("*").alias("issues"),
-            F.sum(claims.claim_size()).alias("bytes"),
-            F.max(claims.claim_sample()).alias("sample"),
-            F.min("timestamp").alias("first"),
-            F.max("timestamp").alias("last"),
-        )
-        .join(names, "schema_pda")
+        salted_join(per_schema, names, "schema_pda", F.struct(*_TOKEN), sized_like=tokens)
         .groupBy(*group)
         .agg(
             F.expr("sum(issues * copies) AS tokenized_attestations"),

@@ -131,7 +131,7 @@ class BatchedTables:
         """
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a batch label takes only letters, digits, '_' and '-': {label!r}")
-        staged = f"{STAGING}/{uuid4().hex}"
+        staged, history = f"{STAGING}/{uuid4().hex}", self.history()
 
         def write(entry: tuple[str, DataFrame]) -> None:
             table, rows = entry
@@ -142,9 +142,16 @@ class BatchedTables:
             run_concurrently(self.spark, write, step.items())
         for table in set(self.schemas).difference(*steps):
             self.folder.make(f"{staged}/{table}")
-        number = max((batch.number for batch in self.history()), default=0) + 1
+        if self.history() != history:
+            raise RuntimeError(f"another job wrote to {self.folder.path}; nothing was committed")
+        number = history[-1].number + 1 if history else 1
         self.folder.rename(staged, Batch(number, label, replaces).name)
 
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Make these rows the whole content, creating the tables if they are absent."""
+        self.create({name: rows.schema for name, rows in tables.items()})
+        self.publish("result", tables, replaces=ALL_SLOTS)
+
 
 def _outline(schemas: Mapping[str, StructType]) -> dict[str, str]:
     return {name: schema.simpleString() for name, schema in schemas.items()}

@@ -88,15 +88,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``materialize`` for rows that are needed only inside the block, and removed after it."""
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new working folder that is removed after the block. Nothing else is ever deleted."""
     folder = Folder(spark, work_folder(spark, "scratch"))
     try:
-        yield lambda rows: _write_and_read(rows, folder / uuid4().hex)
+        yield folder
     finally:
         folder._files.delete(folder._to_path(folder.path), True)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for rows that are needed only inside the block."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: _write_and_read(rows, folder / uuid4().hex)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sealbook.functions.strict_json import from_json_object
+from sealbook.functions.times import fits_timestamp
 from sealbook.model import INT, LONG, TEXT, struct_of
 from sealbook.sources.blocks import block_schema
 from sealbook.sources.ledger import table_path
@@ -39,9 +40,6 @@ _HAS_MISTYPED_TEXT = f"""
         exists(array(i.programId, i.data), {_NO_TEXT}) OR exists(i.accounts, {_NO_TEXT}))
 """
 
-# The furthest from 1970, in seconds, that a timestamp column can be.
-_MAX_SECONDS = (2**63 - 1) // 1_000_000
-
 
 def read_block_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``block_lines`` table of a folder: each landed line with its landing number."""
@@ -59,7 +57,7 @@ def parse_block_lines(lines: DataFrame) -> DataFrame:
         rf"""CASE
             WHEN line IS NULL OR line RLIKE r'\A[ \t\r\n]*+\z' THEN 'blank'
             WHEN json.header.number IS NOT NULL
-                AND json.header.timestamp BETWEEN -{_MAX_SECONDS} AND {_MAX_SECONDS}
+                AND {fits_timestamp("json.header.timestamp")}
                 AND ({_HAS_MISTYPED_TEXT}) IS NOT TRUE THEN 'ok'
             ELSE 'invalid'
         END AS status""",

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.model import SlotRange
 from sealbook.session import run_concurrently
-from sealbook.sinks.folders import Folder, work_folder
+from sealbook.sinks.folders import Folder
 
 BATCHES = 3
 _CUT_POINT_SAMPLE = 200
@@ -28,11 +28,14 @@ def slot_batches(rows: DataFrame, count: int = BATCHES) -> list[SlotRange]:
 
 
 class Replay:
-    """Tables as file ``streams`` that get their rows in several deliveries, in stored order."""
+    """Tables as file ``streams`` that get their rows in several deliveries, in stored order.
 
-    def __init__(self, tables: Sequence[DataFrame], deliveries: int = BATCHES) -> None:
+    The files are laid out in ``folder``, which must be empty.
+    """
+
+    def __init__(self, folder: Folder, tables: Sequence[DataFrame], deliveries: int) -> None:
         spark = tables[0].sparkSession
-        self._folder = Folder(spark, work_folder(spark, "replay"))
+        self._folder = folder
         self._tables = range(len(tables))
 
         def prepare(table: int) -> DataFrame:
@@ -47,7 +50,7 @@ class Replay:
         self.runs = (range(1), range(1, deliveries))
 
     def feed(self, query: StreamingQuery, deliveries: Iterable[int]) -> None:
-        """Land each delivery for all tables at once, let the query process it, then stop the query."""
+        """Land each delivery for all tables at once and let the query process it; then stop it."""
         try:
             for delivery in deliveries:
                 if not self._folder.has(f"landed/{delivery}"):

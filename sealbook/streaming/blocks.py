@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.ingest.load import ingest
 from sealbook.ingest.store import LedgerStore
 from sealbook.model import INDEXED_SLOTS, PROGRAM_ID, SlotRange
-from sealbook.sinks.folders import work_folder
+from sealbook.sinks.folders import scratch_folder, work_folder
 from sealbook.sources.blocks import read_blocks
 from sealbook.sources.cursors import PIPE_ID
 from sealbook.sources.replay import BATCHES, Replay
@@ -28,8 +30,12 @@ def start_ingest(
     Every micro-batch is an ordinary batch ingest, which skips the slots that the store already has.
     That one rule covers both a block that the feed sends again and a batch that Spark runs again.
     """
+
+    def ingest_batch(batch: DataFrame, _: int) -> None:
+        ingest(store, batch, slots, pipe_id, program_id)
+
     store.create()
-    return start(blocks, store.root, lambda b, _: ingest(store, b, slots, pipe_id, program_id), every)
+    return start(blocks, store.root, ingest_batch, every)
 
 
 def stream_ingest(
@@ -37,7 +43,12 @@ def stream_ingest(
 ) -> DataFrame:
     """Stream the waiting blocks in, with one stop and restart; return the stored records."""
     store = LedgerStore(spark, output or work_folder(spark, "ledger"))
-    replay = Replay([read_blocks(spark, source)], deliveries)
-    for run in replay.runs:
-        with_retries(lambda run=run: replay.feed(start_ingest(*replay.streams, store, AT_ONCE), run))
+    with scratch_folder(spark) as landing:
+        replay = Replay(landing, [read_blocks(spark, source)], deliveries)
+
+        def start_and_feed(run: range) -> None:
+            replay.feed(start_ingest(*replay.streams, store, AT_ONCE), run)
+
+        for run in replay.runs:
+            with_retries(partial(start_and_feed, run))
     return store.records().drop("data_bytes")

@@ -65,7 +65,7 @@ class FinalizedHours(LedgerStream):
 
     reads = {ATTESTATIONS: ATTESTATIONS.columns}
 
-    _CLOCK = struct_of(newest_issue=LONG, closed_until=LONG)
+    _CLOCK = struct_of(watermark=LONG, closed_until=LONG)
 
     def __init__(
         self, spark: SparkSession, root: str | None = None, allowed_delay: int = 2 * HOUR
@@ -105,7 +105,7 @@ class FinalizedHours(LedgerStream):
         return counts.toDF(*ATTESTATIONS_ISSUED.schema.fieldNames())
 
     def read(self) -> DataFrame:
-        """Counts by ``status`` 'finalized', 'late' or 'open'. Together they hold every issue once."""
+        """Counts by ``status`` 'finalized', 'late' or 'open'. Every issue is in one of them."""
         parts = {
             "finalized": self.finalized_hours(),
             "late": ATTESTATIONS_ISSUED.combine(ATTESTATIONS_ISSUED.changes(self.late_issues())),
@@ -122,11 +122,12 @@ class FinalizedHours(LedgerStream):
             if self._stored.has(batch_label(batch_id)):
                 return
             clock = self._stored.read("clock", self._stored.history()[-1:]).first()
-            newest_before, closed_before = clock or (0, 0)
-            # A batch closes hours by what earlier batches saw, after counting its own rows.
-            clock = (max(newest, newest_before), max(newest_before - self._allowed_delay, 0))
+            watermark, closed_until = clock or (0, 0)
+            # A batch counts its rows, closes the hours up to the watermark that it started with,
+            # and only then moves the watermark.
+            clock = (max(watermark, newest - self._allowed_delay), watermark)
             hours = batch.where("counts IS NOT NULL").select("counts.*")
-            is_late = F.unix_seconds(utc_hour()) + HOUR <= closed_before
+            is_late = F.unix_seconds(utc_hour()) + HOUR <= closed_until
             tables = {
                 "hours": hours.toDF(*ATTESTATIONS_ISSUED.schema.fieldNames()),
                 "late": batch.select("issue.*").where(is_late),
@@ -140,12 +141,12 @@ class FinalizedHours(LedgerStream):
 def stream_hourly_summaries(
     spark: SparkSession, source: LedgerSource, output: str | None = None
 ) -> DataFrame:
-    """Stream the ledger through ``HourlySummaries`` and return the three summaries."""
+    """Keep the three hourly summaries current from streams; late rows count in their own hour."""
     return HourlySummaries(spark, output).replay(source)
 
 
 def stream_hourly_finalized(
     spark: SparkSession, source: LedgerSource, output: str | None = None
 ) -> DataFrame:
-    """Stream the ledger through ``FinalizedHours``; return finalized, late and open counts."""
+    """Emit each hour's issue counts once, after an allowed delay, and set later issues aside."""
     return FinalizedHours(spark, output).replay(source)

@@ -136,5 +136,6 @@ def merge_summary_to_daily(
     attestations = open_ledger(spark, source).attestations
     stored = ATTESTATIONS_ISSUED.stored_in(spark, output or work_folder(spark, "summaries"))
     for n, slots in enumerate(slot_batches(attestations, batches)):
-        stored.merge(ATTESTATIONS_ISSUED.changes(attestations.where(slots.covers())), f"{label}-{n}")
+        batch = attestations.where(slots.covers())
+        stored.merge(ATTESTATIONS_ISSUED.changes(batch), f"{label}-{n}")
     return daily_issues(stored.read())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.functions.measures import unless_empty
@@ -33,10 +33,11 @@ class DailyReach:
 
     def by_month(self) -> DataFrame:
         """Estimates for each ``period``: every month as 'YYYY-MM', and 'all'."""
-        periods = "explode(array(format_string('%04d-%02d', year(date), month(date)), 'all'))"
-        united = _unite(self._table.read().withColumn("period", F.expr(periods)), "period")
+        days = self._table.read()
+        month = F.expr("format_string('%04d-%02d', year(date), month(date)) AS period")
+        periods = _unite(days, month).unionByName(_unite(days).withColumn("period", F.lit("all")))
         estimates = (f"hll_sketch_estimate({name}) AS approx_{name}" for name in _SKETCHES)
-        return united.selectExpr("period", "issues", *estimates)
+        return periods.selectExpr("period", "coalesce(issues, 0) AS issues", *estimates)
 
 
 def approx_monthly_reach(
@@ -48,6 +49,6 @@ def approx_monthly_reach(
     return reach.by_month()
 
 
-def _unite(summaries: DataFrame, key: str) -> DataFrame:
+def _unite(summaries: DataFrame, *keys: Column | str) -> DataFrame:
     unions = (F.hll_union_agg(name).alias(name) for name in _SKETCHES)
-    return summaries.groupBy(key).agg(F.sum("issues").alias("issues"), *unions)
+    return summaries.groupBy(*keys).agg(F.sum("issues").alias("issues"), *unions)

@@ -47,7 +47,9 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Row], expected: DataFrame | Iterable[Row]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Row], expected: DataFrame | Iterable[Row]
+) -> None:
     """Both sides hold the same rows equally often. Doubles may differ in their last digits."""
     left, right = (
         sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=_sort_key)

@@ -224,7 +224,9 @@ def tangled_tables(seed: int) -> dict[str, list[Row]]:
     def data() -> bytes | None:
         first = one(*FORMATS, 0x06, 0x07, 0xE4)
         body = b"".join(field(entry.split(":")[1]) for entry in FORMATS[first][3].split())
-        whole = bytes([first]) + (bytes(8) + field("address") + field("hex") if first == 0xE4 else body)
+        if first == 0xE4:
+            body = bytes(8) + field("address") + field("hex")
+        whole = bytes([first]) + body
         return one(*[whole] * 8, whole + b"rest", whole[:-1], whole[:3], b"\x08" + body, b"", None)
 
     def any_block(second: int) -> Row:
@@ -232,7 +234,7 @@ def tangled_tables(seed: int) -> dict[str, list[Row]]:
             call(
                 data(),
                 path,
-                one(None, *([address("A", 20) for _ in range(count)] for count in (0, 3, 11, 11, 11))),
+                one(None, *([address("A", 20) for _ in range(n)] for n in (0, 3, 11, 11, 11))),
                 transaction_index=index,
                 program_id=one(*[PROGRAM_ID] * 10, PROGRAM_ID.upper(), None),
                 is_committed=one(*[True] * 10, False, None),
@@ -244,7 +246,8 @@ def tangled_tables(seed: int) -> dict[str, list[Row]]:
             {"transaction_index": index, "signatures": one(None, [], [f"T{index}", "second"])}
             for index in (10, 0, 2)
         ]
-        return block(second, one(*[calls] * 10, [], None), transactions=one(*[signed] * 5, [], None))
+        calls, signed = one(*[calls] * 10, [], None), one(*[signed] * 5, [], None)
+        return block(second, calls, transactions=signed)
 
     def with_repeats(rows: list[Row]) -> list[Row]:
         rows = rows + random.choices(rows, k=len(rows) // 4)
@@ -258,9 +261,11 @@ def tangled_tables(seed: int) -> dict[str, list[Row]]:
         *valid,
         *(line.replace('"data": "', '"data": "0', 9) for line in valid[:8]),
         *(valid[0] + tail for tail in (" \n", " x", "," + valid[1], "]")),
-        *(header + tail for tail in ("}", ',"instructions":{}}', ',"instructions":[{"accounts":[1]}]}')),
+        *(f'{header},"instructions":{value}}}' for value in ("null", "{}", '[{"accounts":[1]}]')),
+        header + "}",
         *(header.replace(str(START), time) + "}" for time in ("null", "1.0", '"1"', "true")),
-        *(None, "", " \t\r\n", "\u00a0", "null", f"[{valid[0]}]", valid[0][:-1], '{"error":"busy"}'),
+        *(None, "", " \t\r\n", " "),
+        *("null", f"[{valid[0]}]", valid[0][:-1], '{"error":"busy"}'),
     ]
     cursors = [("attestations", 3_600), ("attestations", 5), ("Attestations", DAY), ("other", DAY)]
     return {

@@ -17,23 +17,48 @@ DIGITS = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
 _ISSUE = "nonce:address claim_data:claim expiry:i64"
 # First byte: type, table, account names by position ('-' is unused), and data fields.
 FORMATS = {
-    0x00: ("createCredential", "credentials", "- credential_pda authority", "name:text signers:addresses"),
+    0x00: (
+        "createCredential",
+        "credentials",
+        "- credential_pda authority",
+        "name:text signers:addresses",
+    ),
     0x01: (
         "createSchema",
         "schemas",
         "- authority credential_pda schema_pda",
         "name:text description:text layout_buffer:hex field_names:texts",
     ),
-    0x02: ("changeSchemaStatus", "schemas", "authority credential_pda schema_pda", "is_paused:flag"),
-    0x03: ("changeAuthorizedSigners", "credentials", "- authority credential_pda", "signers:addresses"),
-    0x04: ("changeSchemaDescription", "schemas", "- authority credential_pda schema_pda", "description:text"),
+    0x02: (
+        "changeSchemaStatus",
+        "schemas",
+        "authority credential_pda schema_pda",
+        "is_paused:flag",
+    ),
+    0x03: (
+        "changeAuthorizedSigners",
+        "credentials",
+        "- authority credential_pda",
+        "signers:addresses",
+    ),
+    0x04: (
+        "changeSchemaDescription",
+        "schemas",
+        "- authority credential_pda schema_pda",
+        "description:text",
+    ),
     0x05: (
         "changeSchemaVersion",
         "schemas",
         "- authority credential_pda existing_schema_pda new_schema_pda",
         "layout_buffer:hex field_names:texts",
     ),
-    0x06: ("createAttestation", "attestations", "- authority credential_pda schema_pda attestation_pda", _ISSUE),
+    0x06: (
+        "createAttestation",
+        "attestations",
+        "- authority credential_pda schema_pda attestation_pda",
+        _ISSUE,
+    ),
     0x07: ("closeAttestation", "attestations", "- authority credential_pda attestation_pda", ""),
     0x09: (
         "tokenizeSchema",
@@ -161,11 +186,12 @@ def place_of(call: Row) -> Row:
 def decode(
     blocks: Iterable[Row], first: int = FIRST_SLOT, last: int = 2**63
 ) -> tuple[list[Row], list[Row]]:
-    """The records, each with its ``table_name``, and the quarantined instructions of a slot range."""
+    """The records of a slot range, each with its ``table_name``, and what is quarantined."""
     outcomes = [
         _decode_one(call)
         for call in instructions(blocks)
-        if call["program_id"] == PROGRAM_ID and call["is_committed"] and first <= call["slot"] <= last
+        if call["program_id"] == PROGRAM_ID and call["is_committed"]
+        if first <= call["slot"] <= last
     ]
     return [o for o in outcomes if "reason" not in o], [o for o in outcomes if "reason" in o]
 
@@ -174,7 +200,7 @@ def _decode_one(call: Row) -> Row:
     data, name = call["data"] or b"", "unknown"
 
     def rejected(reason: str) -> Row:
-        return {**place_of(call), "instruction_type": name, "reason": reason, "data_hex": data.hex()}
+        return place_of(call) | {"instruction_type": name, "reason": reason, "data_hex": data.hex()}
 
     if isinstance(data, str):
         if set(data) - set(DIGITS):

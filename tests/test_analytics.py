@@ -98,7 +98,8 @@ def test_samples_are_drawn_without_replacement(spark, source):
     assert_same_rows(pick(drawn, ["schema_pda", "sample_number", "population"]), numbering)
 
     def bag(rows):
-        return Counter(map(str, pick(rows, ["schema_pda", "attestation_pda", "slot", "claim_sample"])))
+        shown = pick(rows, ["schema_pda", "attestation_pda", "slot", "claim_sample"])
+        return Counter(map(str, shown))
 
     assert bag(drawn) <= bag(issues)
 
@@ -118,7 +119,9 @@ def test_credential_networks(spark, source):
             members, keys = {row["credential_pda"]}, {row["authority"], *row["signers"]} - {""}
             linked = [other for other in found if other[0] & members or other[1] & keys]
             found = [other for other in found if other not in linked]
-            found.append((members.union(*(m for m, _ in linked)), keys.union(*(k for _, k in linked))))
+            for other_members, other_keys in linked:
+                members, keys = members | other_members, keys | other_keys
+            found.append((members, keys))
     expected = [
         {
             "credential_pda": member,
@@ -146,18 +149,19 @@ def test_authority_trust_rank(spark, source):
             following[b] += 0.85 * scores[a] / outgoing[a]
         scores = following
     expected = [
-        {"address": n, "trust_score": scores[n], "in_degree": incoming[n], "out_degree": outgoing[n]}
-        for n in nodes
+        {"address": n, "trust_score": score, "in_degree": incoming[n], "out_degree": outgoing[n]}
+        for n, score in scores.items()
     ]
     assert_same_rows(networks.authority_trust_rank(spark, source), expected)
 
 
 def test_claim_size_quantiles_are_within_half_a_percent_of_ranks(spark, source):
-    estimates = {row["schema_pda"]: row for row in rows_of(approx_claim_size_quantiles(spark, source))}
+    estimates = {r["schema_pda"]: r for r in rows_of(approx_claim_size_quantiles(spark, source))}
     schemas = grouped(issues_in(source), "schema_pda")
     assert len(estimates) == len(schemas)
     for key, rows in schemas:
-        sizes, row = np.array([len(r["claim_data"].encode()) for r in rows]), estimates[key["schema_pda"]]
+        sizes = np.array([len(issue["claim_data"].encode()) for issue in rows])
+        row = estimates[key["schema_pda"]]
         assert (row["issues"], row["max_claim_size"]) == (len(sizes), sizes.max())
         for percent in (50, 90, 99):
             size = row[f"p{percent}"]
@@ -168,7 +172,7 @@ def test_claim_size_quantiles_are_within_half_a_percent_of_ranks(spark, source):
 def assert_reach(estimates, issues):
     periods = [i | {"period": p} for i in issues for p in (f"{i['timestamp']:%Y-%m}", "all")]
     by_period = {row["period"]: row for row in rows_of(estimates)}
-    assert by_period.keys() == {row["period"] for row in periods}
+    assert by_period.keys() == {"all", *(row["period"] for row in periods)}
     counted = {"addresses": "attestation_pda", "issuers": "authority", "recipients": "recipient"}
     for key, rows in grouped(periods, "period"):
         assert by_period[key["period"]]["issues"] == len(rows)
@@ -191,7 +195,7 @@ def test_reach_counts_a_value_once_across_batches(spark, sample, tmp_path):
 def test_a_frequent_recipient_is_found_among_many_rare_ones(spark):
     tokens = spark.range(100_000, numPartitions=7).selectExpr(
         f"'{ISSUE_TOKEN}' AS instruction_type",
-        "CASE WHEN id < 500 THEN 'enough' WHEN id < 999 THEN 'one short' ELSE string(id) END AS recipient",
+        "if(id < 500, 'enough', if(id < 999, 'one short', string(id))) AS recipient",
     )
     found = frequent_recipients(spark, Ledger.of({ATTESTATIONS: tokens}))
     assert [tuple(row) for row in found.collect()] == [("enough", 500, 100_000)]
@@ -233,7 +237,7 @@ def test_closure_risk_predicts_outcomes_that_it_has_not_seen(spark, sample, tmp_
     ]
     schemas = read_table(sample, SCHEMAS.name)
     blind = made_up.write_tables(tmp_path / "blind", attestations_raw=moved, schemas_raw=schemas)
-    risks = {row["attestation_pda"]: row["risk"] for row in rows_of(closure_risk_model(spark, blind))}
+    risks = dict(closure_risk_model(spark, blind).select("attestation_pda", "risk").collect())
     assert risks == pytest.approx({row["attestation_pda"]: row["risk"] for row in scored})
 
 

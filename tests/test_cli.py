@@ -29,12 +29,15 @@ def test_every_job_is_listed_with_a_sentence(run):
 
 def test_settings_are_read_by_the_types_of_the_job(run, sample, tmp_path):
     assert len(run("run", "top_authorities", sample, "top=3")) == 1 + 3
-    assert all("Stale" in line for line in run("run", "data_freshness", sample, "as_of=2100-01-01")[1:])
+    _, *tables = run("run", "data_freshness", sample, "as_of=2100-01-01")
+    assert all("Stale" in line for line in tables)
     run("run", "schema_complexity", sample, "pad_unused=false", "--save", tmp_path / "out.parquet")
     assert min(row["total_attestations"] for row in read_table(str(tmp_path), "out")) == 0
 
 
-@pytest.mark.parametrize(("setting", "message"), [("tops=3", "no parameter"), ("top=few", "type int")])
+@pytest.mark.parametrize(
+    ("setting", "message"), [("tops=3", "no parameter"), ("top=few", "type int")]
+)
 def test_a_wrong_setting_is_explained(run, sample, setting, message):
     with pytest.raises(SystemExit, match=message):
         run("run", "top_authorities", sample, setting)
@@ -42,7 +45,8 @@ def test_a_wrong_setting_is_explained(run, sample, setting, message):
 
 def test_from_landed_blocks_to_reports(spark, run, tmp_path):
     blocks, store = tmp_path / "blocks", tmp_path / "store"
-    made_up.write_table(blocks / "0.parquet", "chain_blocks", list(map(made_up.issue_block, range(5))))
+    landed = [made_up.issue_block(second) for second in range(5)]
+    made_up.write_table(blocks / "0.parquet", "chain_blocks", landed)
 
     def stored_issues():
         return int(run("sql", store, "SELECT count(*) AS n FROM attestations_raw")[1])

@@ -33,6 +33,10 @@ def land(folder, table, number, rows):
     made_up.write_table(folder / f"{table.name}.parquet" / f"{number}.parquet", table.name, rows)
 
 
+def catch_up(job, ledger):
+    with_retries(lambda: job.start(ledger).awaitTermination(), delays=[0])
+
+
 @pytest.fixture
 def crash_after_second_batch(monkeypatch):
     """Makes a job die once, after it stored its second batch and before Spark acknowledged it."""
@@ -70,15 +74,15 @@ def test_newest_first_arrival_and_a_crash_change_nothing(
         third = len(rows) // 3
         for number, part in enumerate((rows[:third], rows[third:-third], rows[-third:])):
             land(tmp_path, table, number, part)
-    ledger = stream_ledger(spark, str(tmp_path), files_per_batch=1)
-    with_retries(lambda: stream.start(ledger).awaitTermination(), delays=[0])
+    catch_up(stream, stream_ledger(spark, str(tmp_path), files_per_batch=1))
     assert_same_rows(stream.read(), pick(defined_rows(job, tangled), stream.read().columns))
 
 
 def test_a_late_issue_joins_two_stored_bursts(spark, tmp_path):
     bursts = IssuanceBursts(spark, str(tmp_path / "result"))
     for number, (seconds, sizes) in enumerate([((0, 3_600, 5_401), [1, 1, 1]), ((1_800,), [3, 1])]):
-        land(tmp_path, ATTESTATIONS, number, [made_up.issue(s, "A", authority="K") for s in seconds])
+        issues = [made_up.issue(second, "A", authority="K") for second in seconds]
+        land(tmp_path, ATTESTATIONS, number, issues)
         bursts.start(stream_ledger(spark, str(tmp_path))).awaitTermination()
         assert [row["issues"] for row in rows_of(bursts.read().orderBy("burst_start"))] == sizes
     with pytest.raises(FileExistsError):
@@ -96,7 +100,7 @@ def test_an_hour_is_emitted_once_and_later_issues_are_set_aside(
     ]
     for number, (seconds, expected) in enumerate(deliveries):
         land(tmp_path, ATTESTATIONS, number, [made_up.issue(second, "A") for second in seconds])
-        with_retries(lambda: hours.start(stream_ledger(spark, str(tmp_path))).awaitTermination(), [0])
+        catch_up(hours, stream_ledger(spark, str(tmp_path)))
         rows = rows_of(hours.read())
         assert {(row["hour"].hour, row["status"]): row["total_issued"] for row in rows} == expected
         assert len(rows) == len(expected)
@@ -105,7 +109,8 @@ def test_an_hour_is_emitted_once_and_later_issues_are_set_aside(
 
 def test_finalized_late_and_open_hours_hold_every_issue_once(spark, source):
     counts = stream_hourly_finalized(spark, source)
-    assert_same_rows(ATTESTATIONS_ISSUED.combine(counts), defined_rows("attestations_hourly_summary", source))
+    expected = defined_rows("attestations_hourly_summary", source)
+    assert_same_rows(ATTESTATIONS_ISSUED.combine(counts), expected)
     emitted = Counter((row["hour"], row["schema_pda"], row["status"]) for row in rows_of(counts))
     assert set(emitted.values()) <= {1}
 
@@ -117,7 +122,8 @@ def test_no_issue_is_lost_when_batches_follow_without_a_pause(spark, tangled, tm
     hours = FinalizedHours(spark, str(tmp_path / "result"))
     hours.start(stream_ledger(spark, str(tmp_path), files_per_batch=1)).awaitTermination()
     assert not hours.late_issues().isEmpty()
-    assert_same_rows(ATTESTATIONS_ISSUED.combine(hours.read()), defined_rows("attestations_hourly_summary", tangled))
+    expected = defined_rows("attestations_hourly_summary", tangled)
+    assert_same_rows(ATTESTATIONS_ISSUED.combine(hours.read()), expected)
 
 
 def test_a_monitor_follows_a_store_while_ingest_fills_it(spark, tangled, tmp_path):

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from sealbook.audits.reconciliation import reconcile_with_blocks
 from sealbook.history.current import upsert_attestation_status
 from sealbook.ingest import jobs, lines
 from sealbook.ingest.inspection import decode_close_events, instruction_census
@@ -13,7 +14,7 @@ from sealbook.ingest.store import QUARANTINE, LedgerStore
 from sealbook.model import ATTESTATIONS, CLOSES, FIRST_SLOT, ISSUES, PROGRAM_ID, TABLES
 from sealbook.sinks.batches import BatchedTables
 from sealbook.streaming.blocks import stream_ingest
-from tests.support import plain_chain
+from tests.support import made_up, plain_chain
 from tests.support.compare import assert_same_rows, grouped, pick, read_table
 from tests.support.stores import assert_store_holds, cursor_in, ledger_rows
 
@@ -31,6 +32,11 @@ def store(spark, tmp_path):
     return LedgerStore(spark, str(tmp_path / "store"))
 
 
+def chain_order(record):
+    call_path = map(int, record["instruction_address"].split("."))
+    return record["slot"], record["transaction_index"], *call_path
+
+
 def slot_bounds(rows):
     return {"first_slot": min(r["slot"] for r in rows), "last_slot": max(r["slot"] for r in rows)}
 
@@ -87,14 +93,17 @@ def test_resume_from_cursor(spark, source, blocks, store):
     new_cursor = max([cursor, *(block["slot"] for block in blocks)])
 
     def figures(name):
-        own = [[r["slot"] for r in rows if r["table_name"] == name] for rows in (before, kept, appended)]
+        old, left, new = (
+            [row["slot"] for row in rows if row["table_name"] == name]
+            for rows in (before, kept, appended)
+        )
         return {
             "table_name": name,
-            "kept_rows": len(own[1]),
-            "removed_rows": len(own[0]) - len(own[1]),
-            "appended_rows": len(own[2]),
-            "total_rows": len(own[1] + own[2]),
-            "latest_slot": max(own[1] + own[2], default=None),
+            "kept_rows": len(left),
+            "removed_rows": len(old) - len(left),
+            "appended_rows": len(new),
+            "total_rows": len(left + new),
+            "latest_slot": max(left + new, default=None),
             "new_cursor": new_cursor,
         }
 
@@ -124,6 +133,41 @@ def test_backfill_slot_range(spark, source, blocks, store):
     assert_same_rows(store.read(QUARANTINE), quarantined)
 
 
+def test_reconcile_with_blocks(spark, source, blocks, tmp_path):
+    # The ledger is given a third of the blocks' records once, and another third twice.
+    records = plain_chain.decode(blocks)[0]
+    stored = ledger_rows(source) + records[::3] + records[1::3] * 2
+    tables = {key["table_name"]: rows for key, rows in grouped(stored, "table_name")}
+    ledger = made_up.write_tables(tmp_path, **tables)
+
+    slots = {block["slot"] for block in blocks if block["slot"] >= FIRST_SLOT}
+    columns = {table.name: table.columns for table in TABLES}
+    sightings = [
+        row | {"date": row["timestamp"].date(), "side": side}
+        for side, rows in enumerate((records, stored))
+        for row in rows
+        if row["slot"] in slots
+    ]
+    expected = []
+    for key, rows in grouped(sightings, "table_name", "date"):
+        chain, held = (
+            Counter(map(str, pick((r for r in rows if r["side"] == n), columns[key["table_name"]])))
+            for n in (0, 1)
+        )
+        surplus = sum(count for row, count in (held - chain).items() if row in chain)
+        counts = {"confirmed": (chain & held).total(), "missing": (chain - held).total()}
+        counts |= {"surplus": surplus, "unconfirmed": (held - chain).total() - surplus}
+        expected.append(key | counts)
+    assert_same_rows(reconcile_with_blocks(spark, source, ledger), expected)
+
+
+def test_a_block_with_an_impossible_time_is_quarantined(spark, tmp_path):
+    block = made_up.issue_block(1) | {"block_time": 2**62}
+    source = made_up.write_tables(tmp_path, chain_blocks=[block])
+    assert jobs.sink_attestations(spark, source).isEmpty()
+    assert jobs.quarantine_instructions(spark, source).first().reason == "out_of_range"
+
+
 def test_validate_block_lines(spark, source, tmp_path):
     landed = read_table(source, "block_lines")
     parsed = plain_chain.parse_lines(landed)
@@ -141,7 +185,8 @@ def test_validate_block_lines(spark, source, tmp_path):
 
     stored = BatchedTables(spark, str(tmp_path))
     invalid = {line_id for line_id, status, _ in parsed if status == "invalid"}
-    assert_same_rows(stored.read(lines.INVALID_LINES), [r for r in landed if r["line_id"] in invalid])
+    set_aside = [row for row in landed if row["line_id"] in invalid]
+    assert_same_rows(stored.read(lines.INVALID_LINES), set_aside)
     typed = stored.read(lines.BLOCKS).drop("block_hash")
     assert_same_rows(typed, pick((b for _, status, b in parsed if status == "ok"), typed.columns))
 
@@ -196,7 +241,8 @@ def test_decode_close_events(spark, source, blocks):
         closed = accounts[3] if len(accounts) > 3 else None
         return plain_chain.place_of(event) | payload | {"attestation_pda": closed}
 
-    events = [(at, call) for at, call in own.items() if call["data"][0] == 0xE4 and call["is_committed"]]
+    committed = ((place, call) for place, call in own.items() if call["is_committed"])
+    events = [(place, call) for place, call in committed if call["data"][0] == 0xE4]
     assert_same_rows(decode_close_events(spark, source), [decoded(*event) for event in events])
 
 
@@ -208,8 +254,8 @@ def test_upsert_attestation_status(spark, source, blocks, tmp_path):
         key=lambda row: (row["slot"], row["instruction_type"] in CLOSES, *row.values()),
     )
     decoded = sorted(
-        (r for r in plain_chain.decode(blocks, cursor + 1)[0] if r["table_name"] == ATTESTATIONS.name),
-        key=lambda r: (r["slot"], r["transaction_index"], *map(int, r["instruction_address"].split("."))),
+        (row for row in plain_chain.decode(blocks, cursor + 1)[0] if "attestation_pda" in row),
+        key=chain_order,
     )
 
     def status(history):
@@ -220,7 +266,8 @@ def test_upsert_attestation_status(spark, source, blocks, tmp_path):
         values = {column: issue.get(column) for column in ("schema_pda", "authority", "expiry")}
         return values | {"status": state, "updated_slot": history[-1]["slot"]}
 
-    histories = grouped((row for row in stored + decoded if row["attestation_pda"]), "attestation_pda")
+    named = (row for row in stored + decoded if row["attestation_pda"])
+    histories = grouped(named, "attestation_pda")
     expected = [key | status(history) for key, history in histories]
     for _ in range(2):
         assert_same_rows(upsert_attestation_status(spark, source, str(tmp_path)), expected)

@@ -48,7 +48,8 @@ def test_look_back_equals_one_window_per_key(spark, span):
     rows = spark.range(3_000).selectExpr(
         "id", "id % 7 AS key", "hash(id) % 400 AS slot", "if(id % 41 = 0, id, NULL) AS rare"
     )
-    earlier = Window.partitionBy("key").orderBy("slot", "id").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("key").orderBy("slot", "id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     values = {"last_rare": F.col("rare"), "last_id": F.col("id")}
     expected = rows.withColumns({n: F.last(v, True).over(earlier) for n, v in values.items()})
     assert_same_rows(look_back(rows, ["key"], F.struct("slot", "id"), values, span=span), expected)
@@ -60,10 +61,12 @@ def test_look_back_splits_a_hot_key(skewed, fixed_partitions):
 
 
 def test_as_of_join_sees_versions_of_the_same_slot_but_no_later_ones(spark):
-    rows = local_frame(spark, [("a", 4), ("a", 5), ("a", 99_999), ("b", 5)], struct_of(key=TEXT, slot=LONG))
+    rows = [("a", 4), ("a", 5), ("a", 99_999), ("b", 5)]
+    rows = local_frame(spark, rows, struct_of(key=TEXT, slot=LONG))
     versions = [("a", 5, "first"), ("a", 100_000, "second")]
     versions = local_frame(spark, versions, struct_of(key=TEXT, slot=LONG, value=TEXT))
-    found = {(key, slot): value for key, slot, value in as_of_join(rows, versions, "key", "value").collect()}
+    joined = as_of_join(rows, versions, "key", "value")
+    found = {(key, slot): value for key, slot, value in joined.collect()}
     assert found == {("a", 4): None, ("a", 5): "first", ("a", 99_999): "first", ("b", 5): None}
 
 
@@ -91,22 +94,24 @@ def test_a_late_row_does_not_widen_the_scan_to_all_slots_since(spark):
     assert near_slots_of(stored.limit(0), stored).isEmpty()
 
 
-def test_components_of_long_paths_and_a_star_that_no_batch_sees_whole(spark, configure, no_broadcast):
+def test_components_that_no_batch_sees_whole(spark, configure, no_broadcast):
     configure("spark.sql.execution.arrow.maxBytesPerBatch", 300)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 8)
     names = Random(1).sample([f"n{n}" for n in range(400)], 400)
     first, second, star = names[:250], names[250:300], names[300:]
     edges = [*zip(first, first[1:]), *zip(second[1:], second), *((star[0], leaf) for leaf in star)]
     found = connected_components(local_frame(spark, edges * 2, struct_of(src=TEXT, dst=TEXT)))
-    members = (sorted(row["node"] for row in rows) for _, rows in grouped(rows_of(found), "component"))
+    members = (sorted(r["node"] for r in rows) for _, rows in grouped(rows_of(found), "component"))
     assert sorted(members) == sorted(map(sorted, (first, second, star)))
 
 
 def test_roots_of_deep_chains_unlisted_parents_and_cycles(spark):
     chain = [("c0", None), *((f"c{n + 1}", f"c{n}") for n in range(70))]
-    others = [("x", "unlisted"), ("y", "x"), ("self", "self"), ("p", "q"), ("q", "p"), ("tail", "q")]
+    cycles = [("self", "self"), ("p", "q"), ("q", "p"), ("tail", "q")]
+    others = [("x", "unlisted"), ("y", "x"), *cycles]
     roots = find_roots(local_frame(spark, chain + others, struct_of(node=TEXT, parent=TEXT)))
-    expected = {f"c{n}": ("c0", n) for n in range(71)} | {"x": ("unlisted", 1), "y": ("unlisted", 2)}
+    expected = {f"c{n}": ("c0", n) for n in range(71)}
+    expected |= {"x": ("unlisted", 1), "y": ("unlisted", 2)}
     expected |= dict.fromkeys(["self", "p", "q", "tail"], (None, None))
     assert {node: (root, depth) for node, root, depth in roots.collect()} == expected
 

@@ -30,7 +30,8 @@ def store(spark, tmp_path):
 @pytest.fixture
 def frame_of(spark, tmp_path_factory):
     def build(blocks):
-        return read_blocks(spark, made_up.write_tables(tmp_path_factory.mktemp("blocks"), chain_blocks=blocks))
+        folder = made_up.write_tables(tmp_path_factory.mktemp("blocks"), chain_blocks=blocks)
+        return read_blocks(spark, folder)
 
     return build
 
@@ -62,7 +63,8 @@ def test_late_and_repeated_blocks_are_stored_once(store, frame_of):
 
 
 def test_ingest_ends_at_the_last_slot(store, frame_of):
-    ingest(store, frame_of(list(map(made_up.issue_block, range(4)))), SlotRange(FIRST_SLOT + 1, FIRST_SLOT + 2))
+    blocks = frame_of([made_up.issue_block(second) for second in range(4)])
+    ingest(store, blocks, SlotRange(FIRST_SLOT + 1, FIRST_SLOT + 2))
     assert sorted(row["record_key"] for row in rows_of(store.records())) == ["A1", "A2"]
     assert store.cursor() == FIRST_SLOT + 2
 
@@ -70,9 +72,10 @@ def test_ingest_ends_at_the_last_slot(store, frame_of):
 def test_a_very_large_block_finds_every_signature(store, frame_of):
     indexes = range(0, 60_000, 2)
     calls = [made_up.call(b"\xe4", [0], [], transaction_index=index) for index in indexes]
-    signed = [{"transaction_index": index, "signatures": [str(index)]} for index in reversed(indexes)]
+    signed = [{"transaction_index": n, "signatures": [str(n)]} for n in reversed(indexes)]
     ingest(store, frame_of([made_up.block(1, calls, transactions=signed)] * 2))
-    assert store.records().where("transaction_hash = string(transaction_index)").count() == len(calls)
+    matching = store.records().where("transaction_hash = string(transaction_index)")
+    assert matching.count() == len(calls)
 
 
 def test_a_crash_before_the_commit_stores_and_acknowledges_nothing(store, frame_of, monkeypatch):
@@ -90,7 +93,7 @@ def test_a_crash_before_the_commit_stores_and_acknowledges_nothing(store, frame_
     assert_store_holds(store, plain_chain.decode(blocks)[0])
 
 
-def test_a_stream_that_dies_after_writing_stores_the_batch_once(spark, store, tmp_path, monkeypatch):
+def test_a_batch_is_stored_once_if_the_stream_dies_after_it(spark, store, tmp_path, monkeypatch):
     blocks = list(map(made_up.issue_block, (9, 3)))
     for n, landed in enumerate((blocks[:1], blocks)):
         made_up.write_table(tmp_path / "landing" / f"{n}.parquet", "chain_blocks", landed)

@@ -53,7 +53,7 @@ def small(tmp_path_factory):
     """One used schema with two issues, and one unused schema that was tokenized."""
     return made_up.write_tables(
         tmp_path_factory.mktemp("small"),
-        schemas_raw=[made_up.schema(0, name, name=name, field_names=["x"]) for name in ("used", "unused")],
+        schemas_raw=[made_up.schema(0, n, name=n, field_names=["x"]) for n in ("used", "unused")],
         attestations_raw=[
             made_up.issue(0, "A", schema_pda="used", expiry=START + 100),
             made_up.issue(DAY, "B", schema_pda="used"),
@@ -72,10 +72,12 @@ def test_reports_are_sorted(spark, sample, report, column):
 
 
 @pytest.mark.parametrize(
-    ("lag", "label"), [(60, health.FRESH), (61, health.BEHIND), (300, health.BEHIND), (301, health.STALE)]
+    ("lag", "label"),
+    [(60, health.FRESH), (61, health.BEHIND), (300, health.BEHIND), (301, health.STALE)],
 )
 def test_freshness_labels(spark, small, lag, label):
-    freshest, *_, never_written = rows_of(health.data_freshness(spark, small, at(START + DAY + lag)))
+    as_of = at(START + DAY + lag)
+    freshest, *_, never_written = rows_of(health.data_freshness(spark, small, as_of))
     assert (freshest["seconds_behind"], freshest["status"]) == (lag, label)
     assert (never_written["latest_timestamp"], never_written["status"]) == (at(0), health.STALE)
 
@@ -83,7 +85,8 @@ def test_freshness_labels(spark, small, lag, label):
 @pytest.mark.parametrize(("second", "expired"), [(99, 0), (100, 1)])
 def test_an_attestation_has_expired_at_its_expiry(spark, small, second, expired):
     (row,) = rows_of(content.expiry_patterns(spark, small, at(START + second).replace(tzinfo=None)))
-    assert (row["never_expires"], row["currently_valid"], row["expired"]) == (1, 1 - expired, expired)
+    assert row["never_expires"] == 1
+    assert (row["currently_valid"], row["expired"]) == (1 - expired, expired)
 
 
 @pytest.mark.parametrize(("second", "active_days"), [(0, 2), (1, 1)])
@@ -94,7 +97,8 @@ def test_recent_activity_reaches_back_exactly_thirty_days(spark, small, second,
 
 def test_unused_schemas_show_zero_without_padding(spark, small):
     usage = rows_of(schemas.schema_complexity(spark, small, pad_unused=False))
-    assert [(row["schema_name"], row["total_attestations"]) for row in usage] == [("used", 2), ("unused", 0)]
+    totals = [(row["schema_name"], row["total_attestations"]) for row in usage]
+    assert totals == [("used", 2), ("unused", 0)]
     (impact,) = rows_of(tokens.tokenization_impact(spark, small, pad_unused=False))
     assert (impact["tokenized_attestations_created"], impact["days_of_activity"]) == (0, None)
 
@@ -131,7 +135,7 @@ def test_a_failing_report_is_named_and_the_others_are_shown(spark, sample, tmp_p
     assert failed.error and failed.row_count is None
 
     contents = (tmp_path / "contents.txt").read_text()
-    assert contents.startswith("=== Broken ===\nA made-up report that cannot run.\nFAILED: broken: ")
+    assert contents.startswith("=== Broken ===\nA made-up report that cannot run.\nFAILED: broken:")
     *shown, rest = contents.splitlines()[-4:]
     days = [str(row["date"]) for row in rows_of(activity.daily_activity(spark, sample))]
     assert [line.split()[0] for line in shown] == days[:3]
@@ -150,4 +154,5 @@ def test_all_reports_run_on_the_updated_ledger(spark, tangled, tmp_path):
     for row in listed:
         expected = run_sql(updated, defining_sql(JOBS[row["report"]])).to_pylist()
         assert row["row_count"] == len(expected)
-        assert_same_rows(spark.read.parquet(str(tmp_path / row["bundle"] / row["report"])), expected)
+        delivered = spark.read.parquet(str(tmp_path / row["bundle"] / row["report"]))
+        assert_same_rows(delivered, expected)

@@ -53,6 +53,17 @@ def test_a_batch_that_fails_leaves_every_table_as_it_was(spark, tables):
     assert not tables.has("second")
 
 
+def test_a_batch_is_not_committed_over_another_writer(spark, tables):
+    class Overtaken(dict):
+        def items(self):
+            BatchedTables(spark, tables.folder.path).publish("faster", {"a": slots(spark, 1)})
+            return super().items()
+
+    with pytest.raises(RuntimeError, match="another job"):
+        tables.publish("slower", Overtaken(a=slots(spark, 5, 6)), replaces=ALL_SLOTS)
+    assert stored(tables, "a") == [0]
+
+
 def test_a_replacement_hides_only_earlier_rows_of_its_range(spark, tables):
     tables.publish("first", {"a": slots(spark, 6), "b": slots(spark, 6)})
     before = tables.current()
@@ -71,7 +82,7 @@ def test_other_tables_and_unsafe_labels_are_refused(spark, tables):
 
 
 @pytest.mark.parametrize(("small_bytes", "parts"), [(1 << 20, [1, 1, 1, 1]), (0, [1, 2, 3, 1])])
-def test_small_tables_are_rewritten_and_large_ones_folded_later(spark, tmp_path, small_bytes, parts):
+def test_small_tables_are_rewritten_and_large_ones_folded(spark, tmp_path, small_bytes, parts):
     def add_up(rows):
         return rows.groupBy("slot").sum("n").toDF("slot", "n")
 
@@ -94,7 +105,8 @@ def test_scratch_removes_its_own_files_and_no_others(spark):
 
 def test_on_a_cluster_working_files_go_to_the_shared_folder_or_nowhere():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
-    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    settings = {"spark.checkpoint.dir": "hdfs:///shared/"}
+    cluster = SimpleNamespace(sparkContext=context, conf=settings)
     assert work_folder(cluster, "step").startswith("hdfs:///shared/sealbook/app/step-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
