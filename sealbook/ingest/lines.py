@@ -9,7 +9,7 @@ from sealbook.ingest.load import ingest
 from sealbook.ingest.store import LedgerStore
 from sealbook.model import FIRST_SLOT, PROGRAM_ID, SlotRange
 from sealbook.sinks.batches import BatchedTables
-from sealbook.sinks.folders import materialize, work_folder
+from sealbook.sinks.folders import scratch, work_folder
 from sealbook.sources.block_lines import FEED_BLOCK, parse_block_lines, read_block_lines
 from sealbook.sources.cursors import PIPE_ID
 
@@ -25,28 +25,24 @@ def split_block_lines(lines: DataFrame, output: str) -> BatchedTables:
     on slots and line numbers alone and taken out by line number, so blocks are never grouped by
     slot. A later run into the same place replaces the result of this one.
     """
-    parsed = parse_block_lines(lines).persist()
-    try:
+    stored = BatchedTables(lines.sparkSession, output)
+    with scratch(lines.sparkSession) as keep:
+        parsed = keep(parse_block_lines(lines))
         valid = parsed.where("status = 'ok'")
         firsts = valid.groupBy("slot").agg(F.min("line_id").alias("line_id"))
-        repeats = materialize(valid.select("line_id").join(firsts, "line_id", "left_anti"))
-        marked = parsed.join(repeats.withColumn("repeated", F.lit("repeat")), "line_id", "left")
-        tables = {
-            BLOCKS: valid.join(repeats, "line_id", "left_anti").select(*FEED_BLOCK.fieldNames()),
-            INVALID_LINES: parsed.where("status = 'invalid'").select("line_id", "line"),
-            LINE_STATUS: marked.selectExpr(
-                "line_id",
-                "coalesce(repeated, status) AS status",
-                "slot",
-                "timestamp_seconds(block_time) AS timestamp",
-                "nvl2(slot, coalesce(array_size(instructions), 0), NULL) AS instruction_count",
-            ),
-        }
-        stored = BatchedTables(lines.sparkSession, output)
-        stored.replace(tables)
-        return stored
-    finally:
-        parsed.unpersist()
+        repeats = keep(valid.select("line_id").join(firsts, "line_id", "left_anti"))
+        statuses = parsed.join(repeats.withColumn("repeated", F.lit("repeat")), "line_id", "left")
+        statuses = statuses.selectExpr(
+            "line_id",
+            "coalesce(repeated, status) AS status",
+            "slot",
+            "timestamp_seconds(block_time) AS timestamp",
+            "if(slot IS NULL, NULL, coalesce(array_size(instructions), 0)) AS instruction_count",
+        )
+        blocks = valid.join(repeats, "line_id", "left_anti").select(*FEED_BLOCK.fieldNames())
+        invalid = parsed.where("status = 'invalid'").select("line_id", "line")
+        stored.replace({BLOCKS: blocks, INVALID_LINES: invalid, LINE_STATUS: statuses})
+    return stored
 
 
 def validate_block_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -14,8 +14,8 @@ from sealbook.session import local_frame
 from sealbook.sinks.batches import BatchedTables
 from sealbook.sinks.merged_table import MergedTable
 from sealbook.sources.ledger import Ledger, LedgerSource
+from sealbook.streaming import runs
 from sealbook.streaming.job import LedgerStream
-from sealbook.streaming.runs import batch_label, checkpoint_of, start, start_merging
 from sealbook.summaries.hourly import ATTESTATIONS_ISSUED, SUMMARIES, HourlySummary
 
 
@@ -43,7 +43,7 @@ class HourlySummaries(LedgerStream):
             )
 
         stacked = reduce(DataFrame.unionByName, map(changes, SUMMARIES))
-        return start_merging(stacked, self._table(), every)
+        return runs.start_merging(stacked, self._table(), every)
 
     def read(self) -> DataFrame:
         return self._table().read()
@@ -60,7 +60,8 @@ class FinalizedHours(LedgerStream):
     """Issues per hour and schema, emitted once and then never changed.
 
     An hour is emitted when an issue has been seen that is ``allowed_delay`` seconds past its end.
-    Issues that come after that are set aside whole. Only the open hours are kept as state.
+    Issues that come after that are set aside whole. Only the open hours are kept as state, in at
+    most ``partitions`` parts.
     """
 
     reads = {ATTESTATIONS: ATTESTATIONS.columns}
@@ -68,10 +69,15 @@ class FinalizedHours(LedgerStream):
     _CLOCK = struct_of(watermark=LONG, closed_until=LONG)
 
     def __init__(
-        self, spark: SparkSession, root: str | None = None, allowed_delay: int = 2 * HOUR
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        allowed_delay: int = 2 * HOUR,
+        partitions: int = 16,
     ) -> None:
         super().__init__(spark, root)
         self._allowed_delay = allowed_delay
+        self._partitions = partitions
         self._stored = BatchedTables(spark, self.root)
 
     def start(self, ledger: Ledger, every: str | None = None) -> StreamingQuery:
@@ -86,7 +92,9 @@ class FinalizedHours(LedgerStream):
         )
         # The watermark drops late rows without a trace, so the issues also travel beside it.
         issues = ledger.issues.selectExpr("struct(*) AS issue")
-        return start(hours.unionByName(issues, True), self.root, self._store_batch, every)
+        both = hours.unionByName(issues, allowMissingColumns=True)
+        with runs.state_partitions(self.spark, self._partitions):
+            return runs.start(both, self.root, self._store_batch, every)
 
     def finalized_hours(self) -> DataFrame:
         """The emitted counts: one row per hour and schema."""
@@ -100,7 +108,7 @@ class FinalizedHours(LedgerStream):
         """The counts so far of the hours that are still waiting, read from the job's state."""
         if not self._stored.history():
             return self.finalized_hours()
-        state = self.spark.read.format("statestore").load(checkpoint_of(self.root))
+        state = self.spark.read.format("statestore").load(runs.checkpoint_of(self.root))
         counts = state.select("key.window.start", "key.schema_pda", "value.count", "value.sum")
         return counts.toDF(*ATTESTATIONS_ISSUED.schema.fieldNames())
 
@@ -119,7 +127,7 @@ class FinalizedHours(LedgerStream):
         try:
             # Spark saves the open hours only if the whole batch is computed, also on a rerun.
             newest = batch.selectExpr("unix_seconds(max(issue.timestamp))").first()[0] or 0
-            if self._stored.has(batch_label(batch_id)):
+            if self._stored.has(runs.batch_label(batch_id)):
                 return
             clock = self._stored.read("clock", self._stored.history()[-1:]).first()
             watermark, closed_until = clock or (0, 0)
@@ -133,7 +141,7 @@ class FinalizedHours(LedgerStream):
                 "late": batch.select("issue.*").where(is_late),
                 "clock": local_frame(self.spark, [clock], self._CLOCK),
             }
-            self._stored.publish(batch_label(batch_id), tables)
+            self._stored.publish(runs.batch_label(batch_id), tables)
         finally:
             batch.unpersist()
 
