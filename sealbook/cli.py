@@ -105,8 +105,11 @@ def _run_bundles(options: argparse.Namespace) -> int:
 
 
 def _run_sql(options: argparse.Namespace) -> None:
-    """Run a Spark SQL statement over the five ledger tables."""
-    register_views(_session(), options.source)
+    """Run a Spark SQL statement over the ledger tables, and a store's summaries and quarantine."""
+    if (store := LedgerStore(_session(), options.source)).exists():
+        store.register_views()
+    else:
+        register_views(_session(), options.source)
     _deliver(_session().sql(options.statement), options)
 
 

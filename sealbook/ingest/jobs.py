@@ -1,6 +1,6 @@
 """Batch ingest jobs.
 
-Each reads the tables of a ``source`` folder, which it never changes, writes a ledger store at
+Each reads the tables of a ``source`` folder, which it never changes, writes its tables to
 ``output`` (by default a new place in the shared folder) and returns what it finds stored there.
 """
 
@@ -17,7 +17,7 @@ from sealbook.functions.times import utc_date
 from sealbook.ingest.decode import PLACE, committed_instructions, decode_instructions, undecodable
 from sealbook.ingest.load import backfill, import_ledger, ingest, resume
 from sealbook.ingest.store import QUARANTINE, LedgerStore
-from sealbook.model import FIRST_SLOT, INDEXED_SLOTS, PROGRAM_ID, SLOTS_PER_HOUR, SlotRange, Table
+from sealbook.model import ALL_SLOTS, FIRST_SLOT, INDEXED_SLOTS, PROGRAM_ID, SlotRange, Table
 from sealbook.sinks.batches import BatchedTables
 from sealbook.sinks.folders import work_folder
 from sealbook.sources.blocks import read_blocks
@@ -25,7 +25,7 @@ from sealbook.sources.cursors import PIPE_ID, read_cursors
 from sealbook.sources.ledger import open_ledger
 
 # A backfill without a last slot covers the first 195 days.
-DEFAULT_BACKFILL_END = FIRST_SLOT + 195 * 24 * SLOTS_PER_HOUR
+DEFAULT_BACKFILL_END = FIRST_SLOT + 195 * 24 * model.SLOTS_PER_HOUR
 
 
 def ingest_blocks(
@@ -97,7 +97,8 @@ def quarantine_instructions(
     instructions = committed_instructions(read_blocks(spark, source).where(INDEXED_SLOTS.covers()))
     rejected = undecodable(decode_instructions(instructions)).distinct()
     stored = BatchedTables(spark, output or work_folder(spark, QUARANTINE))
-    stored.replace({QUARANTINE: rejected.sortWithinPartitions(*PLACE)})
+    stored.create({QUARANTINE: rejected.schema})
+    stored.publish("scan", {QUARANTINE: rejected.sortWithinPartitions(*PLACE)}, replaces=ALL_SLOTS)
     return stored.read(QUARANTINE)
 
 

@@ -7,41 +7,60 @@ from pyspark.sql import functions as F
 
 from sealbook.ingest.load import ingest
 from sealbook.ingest.store import LedgerStore
-from sealbook.model import FIRST_SLOT, PROGRAM_ID, SlotRange
+from sealbook.model import FIRST_SLOT, INT, LONG, PROGRAM_ID, TEXT, TIME, SlotRange, struct_of
 from sealbook.sinks.batches import BatchedTables
 from sealbook.sinks.folders import scratch, work_folder
-from sealbook.sources.block_lines import FEED_BLOCK, parse_block_lines, read_block_lines
+from sealbook.sources.block_lines import FEED_BLOCK, LINE, parse_block_lines, read_block_lines
 from sealbook.sources.cursors import PIPE_ID
 
 BLOCKS = "blocks"
 INVALID_LINES = "invalid_lines"
 LINE_STATUS = "line_status"
 
+_TABLES = {
+    BLOCKS: FEED_BLOCK,
+    INVALID_LINES: LINE,
+    LINE_STATUS: struct_of(
+        line_id=LONG, status=TEXT, slot=LONG, timestamp=TIME, instruction_count=INT
+    ),
+}
+
 
 def split_block_lines(lines: DataFrame, output: str) -> BatchedTables:
-    """Parse the lines once and write typed ``blocks``, ``invalid_lines`` and each ``line_status``.
+    """Parse the lines once, and store typed ``blocks``, ``invalid_lines`` and each ``line_status``.
+
+    A later run into the same place takes only the lines with higher landing numbers.
 
     Of several valid lines for one slot the first counts, and the others are repeats. They are found
-    on slots and line numbers alone and taken out by line number, so blocks are never grouped by
-    slot. A later run into the same place replaces the result of this one.
+    on slots and line numbers alone and taken out by line number, so blocks are never grouped.
     """
     stored = BatchedTables(lines.sparkSession, output)
+    stored.create(_TABLES)
+    judged = stored.read(LINE_STATUS)
+    last_judged = judged.agg(F.max("line_id")).first()[0] if stored.history() else None
+    if last_judged is not None:
+        lines = lines.where(F.col("line_id") > last_judged)
+
     with scratch(lines.sparkSession) as keep:
         parsed = keep(parse_block_lines(lines))
         valid = parsed.where("status = 'ok'")
-        firsts = valid.groupBy("slot").agg(F.min("line_id").alias("line_id"))
+        firsts = (
+            valid.unionByName(judged.where("status = 'ok'"), allowMissingColumns=True)
+            .groupBy("slot")
+            .agg(F.min("line_id").alias("line_id"))
+        )
         repeats = keep(valid.select("line_id").join(firsts, "line_id", "left_anti"))
-        statuses = parsed.join(repeats.withColumn("repeated", F.lit("repeat")), "line_id", "left")
-        statuses = statuses.selectExpr(
+        marked = parsed.join(repeats.withColumn("repeated", F.lit("repeat")), "line_id", "left")
+        statuses = marked.selectExpr(
             "line_id",
             "coalesce(repeated, status) AS status",
             "slot",
             "timestamp_seconds(block_time) AS timestamp",
             "if(slot IS NULL, NULL, coalesce(array_size(instructions), 0)) AS instruction_count",
         )
-        blocks = valid.join(repeats, "line_id", "left_anti").select(*FEED_BLOCK.fieldNames())
-        invalid = parsed.where("status = 'invalid'").select("line_id", "line")
-        stored.replace({BLOCKS: blocks, INVALID_LINES: invalid, LINE_STATUS: statuses})
+        blocks = valid.join(repeats, "line_id", "left_anti")
+        invalid = parsed.where("status = 'invalid'")
+        stored.publish("lines", {BLOCKS: blocks, INVALID_LINES: invalid, LINE_STATUS: statuses})
     return stored
 
 

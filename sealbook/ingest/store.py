@@ -54,6 +54,9 @@ class LedgerStore:
             }
         )
 
+    def exists(self) -> bool:
+        return self._stored.exists()
+
     def is_empty(self) -> bool:
         return not self._stored.history()
 
@@ -91,6 +94,14 @@ class LedgerStore:
     def cursor(self, pipe_id: str = PIPE_ID) -> int:
         return cursor_of(self.cursors(), pipe_id)
 
+    def register_views(self) -> None:
+        """Make the tables, summaries, quarantine and cursors available to ``spark.sql``."""
+        for name in (*(table.name for table in self.tables), QUARANTINE):
+            self.read(name).createOrReplaceTempView(name)
+        for summary in self._summaries:
+            self.summary(summary).createOrReplaceTempView(summary.name)
+        self.cursors().createOrReplaceTempView(CURSOR_TABLE)
+
     def publish(
         self,
         label: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 10_000
+ROWS_PER_SALT = 2_000
 MAX_HOT_KEYS = 10_000
 
 

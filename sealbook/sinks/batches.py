@@ -147,11 +147,6 @@ class BatchedTables:
         number = history[-1].number + 1 if history else 1
         self.folder.rename(staged, Batch(number, label, replaces).name)
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Make these rows the whole content, creating the tables if they are absent."""
-        self.create({name: rows.schema for name, rows in tables.items()})
-        self.publish("result", tables, replaces=ALL_SLOTS)
-
 
 def _outline(schemas: Mapping[str, StructType]) -> dict[str, str]:
     return {name: schema.simpleString() for name, schema in schemas.items()}

@@ -14,7 +14,7 @@ from sealbook.sinks.folders import scratch_folder, work_folder
 from sealbook.sources.blocks import read_blocks
 from sealbook.sources.cursors import PIPE_ID
 from sealbook.sources.replay import BATCHES, Replay
-from sealbook.streaming.runs import AT_ONCE, start, with_retries
+from sealbook.streaming.runs import AT_ONCE, cached, start, with_retries
 
 
 def start_ingest(
@@ -35,7 +35,7 @@ def start_ingest(
         ingest(store, batch, slots, pipe_id, program_id)
 
     store.create()
-    return start(blocks, store.root, ingest_batch, every)
+    return start(blocks, store.root, cached(ingest_batch), every)
 
 
 def stream_ingest(

@@ -94,7 +94,7 @@ class FinalizedHours(LedgerStream):
         issues = ledger.issues.selectExpr("struct(*) AS issue")
         both = hours.unionByName(issues, allowMissingColumns=True)
         with runs.state_partitions(self.spark, self._partitions):
-            return runs.start(both, self.root, self._store_batch, every)
+            return runs.start(both, self.root, runs.cached(self._store_batch), every)
 
     def finalized_hours(self) -> DataFrame:
         """The emitted counts: one row per hour and schema."""
@@ -123,27 +123,24 @@ class FinalizedHours(LedgerStream):
         return reduce(DataFrame.unionByName, marked)
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Spark saves the open hours only if the whole batch is computed, also on a rerun.
-            newest = batch.selectExpr("unix_seconds(max(issue.timestamp))").first()[0] or 0
-            if self._stored.has(runs.batch_label(batch_id)):
-                return
-            clock = self._stored.read("clock", self._stored.history()[-1:]).first()
-            watermark, closed_until = clock or (0, 0)
-            # A batch counts its rows, closes the hours up to the watermark that it started with,
-            # and only then moves the watermark.
-            clock = (max(watermark, newest - self._allowed_delay), watermark)
-            hours = batch.where("counts IS NOT NULL").select("counts.*")
-            is_late = F.unix_seconds(utc_hour()) + HOUR <= closed_until
-            tables = {
-                "hours": hours.toDF(*ATTESTATIONS_ISSUED.schema.fieldNames()),
-                "late": batch.select("issue.*").where(is_late),
-                "clock": local_frame(self.spark, [clock], self._CLOCK),
-            }
-            self._stored.publish(runs.batch_label(batch_id), tables)
-        finally:
-            batch.unpersist()
+        # Spark saves the open hours only if the whole batch is computed, also on a rerun.
+        newest = batch.selectExpr("unix_seconds(max(issue.timestamp))").first()[0] or 0
+        label = runs.batch_label(batch_id)
+        if self._stored.has(label):
+            return
+        clock = self._stored.read("clock", self._stored.history()[-1:]).first()
+        watermark, closed_until = clock or (0, 0)
+        # A batch counts its rows, closes the hours up to the watermark that it started with, and
+        # only then moves the watermark.
+        clock = (max(watermark, newest - self._allowed_delay), watermark)
+        hours = batch.where("counts IS NOT NULL").select("counts.*")
+        is_late = F.unix_seconds(utc_hour()) + HOUR <= closed_until
+        tables = {
+            "hours": hours.toDF(*ATTESTATIONS_ISSUED.schema.fieldNames()),
+            "late": batch.select("issue.*").where(is_late),
+            "clock": local_frame(self.spark, [clock], self._CLOCK),
+        }
+        self._stored.publish(label, tables)
 
 
 def stream_hourly_summaries(

@@ -43,6 +43,11 @@ def test_a_wrong_setting_is_explained(run, sample, setting, message):
         run("run", "top_authorities", sample, setting)
 
 
+def test_sql_over_plain_tables(run, sample):
+    events = len(read_table(sample, "events_raw"))
+    assert run("sql", sample, "SELECT count(*) AS n FROM events_raw") == ["n", str(events)]
+
+
 def test_from_landed_blocks_to_reports(spark, run, tmp_path):
     blocks, store = tmp_path / "blocks", tmp_path / "store"
     landed = [made_up.issue_block(second) for second in range(5)]
@@ -59,6 +64,7 @@ def test_from_landed_blocks_to_reports(spark, run, tmp_path):
     run("stream", blocks, store)
     run("consolidate", store)
     assert stored_issues() == 5
+    assert run("sql", store, "SELECT total_issued FROM attestations_hourly_summary")[1:] == ["5"]
     assert sum(line.startswith("=== ") for line in run("bundle", store, "health_check")) == 8
 
 

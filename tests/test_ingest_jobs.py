@@ -200,6 +200,20 @@ def test_ingest_block_lines(spark, source, store):
     assert_same_rows(store.read(QUARANTINE), quarantined)
 
 
+def test_a_growing_table_of_lines_is_ingested_in_steps(spark, tangled, store, tmp_path):
+    landed = read_table(tangled, "block_lines")
+    earlier = made_up.write_tables(tmp_path / "earlier", block_lines=landed[: len(landed) // 2])
+    lines.ingest_block_lines(spark, earlier, store.root)
+    stored = lines.ingest_block_lines(spark, tangled, store.root)
+
+    parsed = plain_chain.parse_lines(landed)
+    records, _ = plain_chain.decode(block for _, status, block in parsed if status == "ok")
+    assert_same_rows(stored, pick(records, stored.columns))
+    statuses = BatchedTables(spark, f"{store.root}/feed").read(lines.LINE_STATUS)
+    expected = [{"line_id": line_id, "status": status} for line_id, status, _ in parsed]
+    assert_same_rows(statuses.select("line_id", "status"), expected)
+
+
 def test_instruction_census(spark, source, blocks):
     def classified(call):
         own_type = plain_chain.FORMATS.get((call["data"] or [None])[0], ["unknown"])[0]
