@@ -57,9 +57,10 @@ def _parser() -> argparse.ArgumentParser:
     bundle.add_argument("--output", help="a new folder for the reports' rows")
     follow.add_argument("output", help="the folder for the job's result and position")
     sql.add_argument("statement")
-    for printer in (run, sql):
-        printer.add_argument("--rows", type=int, default=20, help="how many rows to print")
-        printer.add_argument("--save", help="write all rows to this new folder instead of printing")
+    for printer in (run, bundle, sql):
+        printer.add_argument("--rows", type=int, default=10, help="how many rows to print")
+    for saver in (run, sql):
+        saver.add_argument("--save", help="write all rows to this new folder instead of printing")
 
     ingest, resume = command("ingest", _ingest), command("resume", _resume)
     backfill, stream = command("backfill", _backfill), command("stream", _stream)
@@ -98,8 +99,7 @@ def _run_bundles(options: argparse.Namespace) -> int:
     for name in options.bundles:
         output = options.output and f"{options.output}/{name}"
         for delivery in run_bundle(spark, _BUNDLES[name], ledger, output):
-            _print(delivery.display())
-            print()
+            print(delivery.display(options.rows), end="\n\n")
             status = 1 if delivery.error else status
     return status
 

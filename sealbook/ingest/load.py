@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealbook.ingest.decode import decode_blocks, records_for, undecodable
+from sealbook.ingest.decode import PLACE, decode_blocks, records_for, undecodable
 from sealbook.ingest.store import ORIGIN, QUARANTINE, STORED_SLOTS, LedgerStore
 from sealbook.model import ALL_SLOTS, INDEXED_SLOTS, PROGRAM_ID, SlotRange
 from sealbook.operators.pruning import near_slots_of
@@ -81,17 +81,22 @@ def backfill(
 ) -> None:
     """For each slot in range that has a block, replace the stored rows by the block's records.
 
-    Only the range is rewritten. The cursor stays where it is.
+    Only the stretch from the first to the last such slot that has stored rows is rewritten, so
+    filling an outage rewrites nothing. The cursor stays where it is.
     """
     store.create()
     blocks = blocks.where(slots.covers())
     with scratch(store.spark) as keep:
         tables = _routed(keep(decode_blocks(blocks, store.tables, program_id)), store)
         tables[STORED_SLOTS] = block_slots = keep(blocks.select("slot").distinct())
-        for name, fresh in tables.items():
-            kept = store.read(name).where(slots.covers()).join(block_slots, "slot", "left_anti")
-            tables[name] = kept.unionByName(fresh)
-        store.publish("backfill", tables, replaces=slots)
+        taken = store.read(STORED_SLOTS).where(slots.covers()).join(block_slots, "slot")
+        first, last = taken.agg(F.min("slot"), F.max("slot")).first()
+        rewritten = None if first is None else SlotRange(first, last)
+        if rewritten:
+            for name, fresh in tables.items():
+                stored = store.read(name).where(rewritten.covers())
+                tables[name] = stored.join(block_slots, "slot", "left_anti").unionByName(fresh)
+        store.publish("backfill", tables, replaces=rewritten)
 
 
 def consolidate(store: LedgerStore) -> None:
@@ -99,10 +104,9 @@ def consolidate(store: LedgerStore) -> None:
 
     Readers open a folder per batch, so a store that a stream feeds needs this from time to time.
     """
-    names = (*(table.name for table in store.tables), QUARANTINE, STORED_SLOTS)
-    # The second key lets a slot with very many rows span several files.
-    spread = ("slot", F.monotonically_increasing_id())
-    tables = {name: store.read(name).repartitionByRange(*spread) for name in names}
+    order = {table.name: ("slot", table.key, "transaction_hash") for table in store.tables}
+    order |= {QUARANTINE: PLACE, STORED_SLOTS: ("slot",)}
+    tables = {name: store.read(name).repartitionByRange(*keys) for name, keys in order.items()}
     store.publish("consolidate", tables, replaces=ALL_SLOTS)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,15 +97,14 @@ class Delivery:
             return f"=== {title} ===\n{explanation}\nFAILED: {self.name}: {self.error}"
         return f"=== {title} ===\n{explanation}\n{self.row_count} rows in {self.path}"
 
-    def display(self) -> Iterator[str]:
-        """The heading, the rows up to the bundle's cap, and how many more there are."""
-        yield self.heading()
-        if self.rows is None:
-            return
-        cap = self.bundle.shown_rows
-        yield from as_text_table(self.rows, cap)
-        if cap is not None and self.row_count > cap:
-            yield f"... and {self.row_count - cap} more rows"
+    def display(self, shown_rows: int | None) -> str:
+        """The heading, then the first ``shown_rows`` rows and how many more there are."""
+        lines = [self.heading()]
+        if self.rows is not None and shown_rows:
+            lines += as_text_table(self.rows, shown_rows)
+            if self.row_count > shown_rows:
+                lines.append(f"... and {self.row_count - shown_rows} more rows")
+        return "\n".join(lines)
 
 
 def run_bundle(
@@ -130,7 +129,7 @@ def run_bundle(
         except Exception as error:
             log.exception("report %s failed", report.__name__)
             delivery = Delivery(bundle, report, path, error=error)
-        return delivery, "\n".join(delivery.display()) if bundle.shown_rows else delivery.heading()
+        return delivery, delivery.display(bundle.shown_rows)
 
     deliveries, texts = zip(*run_concurrently(spark, deliver, bundle.reports), strict=True)
     contents = "\n\n".join(texts)

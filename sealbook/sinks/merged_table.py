@@ -25,7 +25,7 @@ class MergedTable:
 
     A small table is rewritten with every batch. Rewriting a large one for each batch would cost
     far more than the batch, so there the combined changes are stored beside it, applied on reading,
-    and folded in once ``max_pending`` of them wait.
+    and folded in once they have grown as large as the table, or ``max_pending`` of them wait.
     """
 
     def __init__(
@@ -34,7 +34,7 @@ class MergedTable:
         root: str,
         combine: Combine,
         small_bytes: int = 128 << 20,
-        max_pending: int = 16,
+        max_pending: int = 256,
     ) -> None:
         self._stored = BatchedTables(spark, root)
         self._combine = combine
@@ -74,7 +74,8 @@ class MergedTable:
     def _rewrite_is_due(self, batches: Sequence[Batch]) -> bool:
         if len(batches) > self._max_pending:
             return True
-        return sum(self._stored.folder.size(batch.name) for batch in batches) <= self._small_bytes
+        sizes = [self._stored.folder.size(batch.name) for batch in batches]
+        return sum(sizes) <= self._small_bytes or sum(sizes[1:]) >= sizes[0]
 
 
 def greatest_per(*keys: str) -> Combine:

@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import DataFrame
 
-_PAGE_ROWS = 1_000
-
-
-def as_text_table(rows: DataFrame, limit: int | None = None) -> Iterator[str]:
-    """The lines of a table of all rows or the first ``limit``, with whole values.
 
-    Rows are fetched a partition at a time and aligned a page at a time, each under its own header.
-    """
-    cells = rows.selectExpr(*(f"coalesce(string(`{name}`), 'NULL')" for name in rows.columns))
-    fetched = cells.toLocalIterator() if limit is None else iter(cells.take(limit))
-    while page := list(islice(fetched, _PAGE_ROWS)):
-        table = [rows.columns, *([cell.replace("\n", "\\n") for cell in row] for row in page)]
-        widths = [max(map(len, column)) for column in zip(*table, strict=True)]
-        for line in table:
-            yield "  ".join(map(str.ljust, line, widths)).rstrip()
+def as_text_table(rows: DataFrame, limit: int) -> list[str]:
+    """The lines of a table with the column names and the first ``limit`` rows, values uncut."""
+    numbered = rows.toDF(*(f"c{n}" for n in range(len(rows.columns))))
+    texts = numbered.selectExpr(*(f"coalesce(string({c}), 'NULL')" for c in numbered.columns))
+    body = ([cell.replace("\n", "\\n") for cell in row] for row in texts.take(limit))
+    table = [rows.columns, *body]
+    widths = [max(map(len, column)) for column in zip(*table, strict=True)]
+    return ["  ".join(map(str.ljust, line, widths)).rstrip() for line in table]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -81,16 +82,25 @@ def test_other_tables_and_unsafe_labels_are_refused(spark, tables):
         tables.publish("../elsewhere", {})
 
 
-@pytest.mark.parametrize(("small_bytes", "parts"), [(1 << 20, [1, 1, 1, 1]), (0, [1, 2, 3, 1])])
-def test_small_tables_are_rewritten_and_large_ones_folded(spark, tmp_path, small_bytes, parts):
+@pytest.mark.parametrize(
+    ("small_bytes", "sizes", "parts"),
+    [
+        (1 << 20, [50_000, 1, 2, 3], [1, 1, 1, 1]),
+        (0, [50_000, 1, 2, 3], [1, 2, 3, 1]),
+        (0, [1, 50_000, 2, 3], [1, 2, 1, 2]),
+    ],
+    ids=["small table", "too many pending", "pending outgrows the table"],
+)
+def test_merged_changes_are_folded_in_when_due(spark, tmp_path, small_bytes, sizes, parts):
     def add_up(rows):
         return rows.groupBy("slot").sum("n").toDF("slot", "n")
 
-    table = MergedTable(spark, str(tmp_path), add_up, small_bytes, max_pending=2)
-    for size, expected_parts in enumerate(parts, start=1):
+    table, counts = MergedTable(spark, str(tmp_path), add_up, small_bytes, max_pending=2), Counter()
+    for size, expected_parts in zip(sizes, parts, strict=True):
         for _ in range(2):
             table.merge(slots(spark, size).selectExpr("slot", "1L AS n"), f"first-{size}")
-        assert dict(table.read().collect()) == {slot: size - slot for slot in range(size)}
+        counts.update(range(size))
+        assert dict(table.read().collect()) == counts
         assert len(BatchedTables(spark, str(tmp_path)).current()) == expected_parts
 
 
