@@ -13,12 +13,9 @@ def claim_size() -> Column:
     return F.octet_length("claim_data")
 
 
-def claim_sample(length: int = SAMPLE_LENGTH) -> Column:
-    """The claim's first code points, for display.
-
-    Cutting keeps byte order, so the greatest sample is the sample of the greatest claim.
-    """
-    return F.substring("claim_data", 1, length)
+def claim_sample() -> Column:
+    """The claim's first code points, for display."""
+    return F.substring("claim_data", 1, SAMPLE_LENGTH)
 
 
 def looks_like_json() -> Column:

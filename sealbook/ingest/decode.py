@@ -89,6 +89,8 @@ def decode_instructions(instructions: DataFrame, layouts: Sequence[Layout] = LAY
         (layout, f"array({', '.join(str(kinds.index(kind)) for kind in layout.fields.values())})")
         for layout in layouts
     )
+    # The bounds are made by a generator, or a later filter would compute them anew for each use.
+    bounds = wire.field_bounds("data", 1, codes, dict(enumerate(kinds)))
     complete = "element_at(bounds, -1) <= length(data)"
 
     def bytes_of(name: str) -> str:
@@ -101,9 +103,7 @@ def decode_instructions(instructions: DataFrame, layouts: Sequence[Layout] = LAY
 
     overflows = "".join(f" OR {name} < 0" for name, kind in fields.items() if kind is wire.U64)
     return (
-        instructions.selectExpr(
-            "*", f"{wire.field_bounds('data', 1, codes, dict(enumerate(kinds)))} AS bounds"
-        )
+        instructions.selectExpr("*", f"explode(array({bounds})) AS bounds")
         .selectExpr("*", *map(bytes_of, fields))
         .withColumns({name: kind.value(name) for name, kind in fields.items()})
         .selectExpr(

@@ -50,6 +50,7 @@ def look_back(
         marked.groupBy(*spans)
         .agg(*map(last_in_span, own.values()))
         .select(*spans, *(before(column, keys, "_span").alias(column) for column in own.values()))
+        .dropna(how="all", subset=list(own.values()))
     )
     return (
         marked.unionByName(carried, allowMissingColumns=True)

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sealbook.model import INT, LONG, TEXT, struct_of
 from sealbook.reports import activity, authorities, content, health, schemas, tokens
+from sealbook.reports.claim_figures import SummedClaims
 from sealbook.session import local_frame, run_concurrently
 from sealbook.sinks.folders import Folder, work_folder
 from sealbook.sinks.text import as_text_table
-from sealbook.sources.ledger import LedgerSource, open_ledger
+from sealbook.sources.ledger import Ledger, LedgerSource, open_ledger
 
 log = logging.getLogger(__name__)
 
@@ -23,11 +24,15 @@ Report = Callable[[SparkSession, LedgerSource], DataFrame]
 
 @dataclass(frozen=True)
 class Bundle:
-    """Reports that are run together. ``shown_rows`` caps only the display, never what is stored."""
+    """Reports that are run together."""
 
     name: str
     reports: Sequence[Report]
     shown_rows: int | None = None
+    """How many rows of each report are displayed. What is stored is never capped."""
+
+    prepare: Callable[[Ledger], Ledger] | None = None
+    """Work that is done once for several of the reports. It changes no result."""
 
 
 HEALTH_CHECK = Bundle(
@@ -68,6 +73,7 @@ CONTENT = Bundle(
         content.claim_data_patterns,
         tokens.tokenized_recipients,
     ),
+    prepare=SummedClaims,
 )
 BUNDLES = (HEALTH_CHECK, ECOSYSTEM, CONTENT)
 
@@ -116,7 +122,7 @@ def run_bundle(
     title and explanation, and the first rows if the bundle has a display cap. Reports start and are
     delivered in order but share the cluster. One that fails is named, and the others still run.
     """
-    ledger = open_ledger(spark, source)
+    ledger = _prepared(bundle, open_ledger(spark, source))
     folder = Folder(spark, output or work_folder(spark, bundle.name))
 
     def deliver(report: Report) -> tuple[Delivery, str]:
@@ -172,6 +178,14 @@ def content_bundle(
     return overview(spark, run_bundle(spark, CONTENT, source, output)).drop("bundle")
 
 
+def _prepared(bundle: Bundle, ledger: Ledger) -> Ledger:
+    try:
+        return bundle.prepare(ledger) if bundle.prepare else ledger
+    except Exception:
+        log.exception("the shared work of %s failed, so each report runs on its own", bundle.name)
+        return ledger
+
+
 def _in_written_order(stored: DataFrame) -> DataFrame:
     """Part files are numbered in the order of a sorted result, but are not read in that order."""
     return stored.orderBy("_metadata.file_name", "_metadata.row_index")

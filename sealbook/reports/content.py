@@ -12,6 +12,7 @@ from sealbook.functions import claims
 from sealbook.functions.measures import count_tokenized, percentage
 from sealbook.functions.times import DAY, as_of_seconds
 from sealbook.operators.ranking import first_per_key
+from sealbook.reports.claim_figures import COMMON_KEYS, claim_figures
 from sealbook.reports.schemas import FIELD_LIST, named_schemas
 from sealbook.sources.ledger import Ledger, LedgerSource, open_ledger
 
@@ -19,19 +20,6 @@ from sealbook.sources.ledger import Ledger, LedgerSource, open_ledger
 IDENTITY_WORDS = ("name", "id", "document", "birth", "nationality", "gender")
 PROFESSIONAL_WORDS = ("company", "position", "job", "career", "work", "employment")
 
-# Keys that are looked for in JSON claims.
-COMMON_KEYS = ("address", "name", "date", "id", "company", "verification")
-
-# Claim size classes, each with the least number of bytes that belongs to it.
-SIZE_CLASSES = (
-    (0, "Small (< 100 chars)"),
-    (100, "Medium (100-500 chars)"),
-    (500, "Large (500-1000 chars)"),
-    (1000, "Very Large (1000+ chars)"),
-)
-
-JSON_SAMPLE_LENGTH = 300
-
 
 def attestation_data_inspection(
     spark: SparkSession, source: LedgerSource, top: int = 15
@@ -72,23 +60,17 @@ def attestation_data_inspection(
 def content_analysis_by_schema(spark: SparkSession, source: LedgerSource) -> DataFrame:
     """Claim sizes, and how many claims are JSON or hex, per schema."""
     ledger = open_ledger(spark, source)
-    contents = ledger.issues.groupBy("schema_pda").agg(
-        F.count("*").alias("issues"),
-        F.avg(claims.claim_size()).alias("avg_claim_size"),
-        F.min(claims.claim_size()).alias("min_claim_size"),
-        F.max(claims.claim_size()).alias("max_claim_size"),
-        F.count_if(claims.looks_like_json()).alias("json_claims"),
-        F.count_if(claims.is_hex("claim_data")).alias("hex_claims"),
-    )
+    figures = ("issues", "bytes", "min_size", "max_size", "json_claims", "hex_claims")
+    contents = claim_figures(ledger, ["schema_pda"], figures)
     return (
         contents.join(named_schemas(ledger, f"{FIELD_LIST} AS expected_fields"), "schema_pda")
         .withColumn("json_percentage", percentage("json_claims", "issues"))
         .selectExpr(
             "schema_name",
             "issues * copies AS total_attestations",
-            "avg_claim_size",
-            "min_claim_size",
-            "max_claim_size",
+            "bytes / issues AS avg_claim_size",
+            "min_size AS min_claim_size",
+            "max_size AS max_claim_size",
             "json_claims * copies AS json_format_count",
             "hex_claims * copies AS hex_format_count",
             "json_percentage",
@@ -101,13 +83,7 @@ def content_analysis_by_schema(spark: SparkSession, source: LedgerSource) -> Dat
 def identity_attestations(spark: SparkSession, source: LedgerSource) -> DataFrame:
     """Use of the schemas whose field names suggest identity checks."""
     ledger = open_ledger(spark, source)
-    usage = ledger.issues.groupBy("schema_pda").agg(
-        F.count("*").alias("issues"),
-        count_tokenized().alias("tokenized"),
-        F.avg(claims.claim_size()).alias("avg_identity_data_size"),
-        F.min("timestamp").alias("first_identity_attestation"),
-        F.max("timestamp").alias("latest_identity_attestation"),
-    )
+    usage = claim_figures(ledger, ["schema_pda"], ("issues", "tokenized", "bytes", "first", "last"))
     return (
         usage.join(_schemas_about(ledger, IDENTITY_WORDS), "schema_pda")
         .selectExpr(
@@ -115,9 +91,9 @@ def identity_attestations(spark: SparkSession, source: LedgerSource) -> DataFram
             "issues * copies AS identity_attestations",
             "fields AS identity_fields",
             "tokenized * copies AS tokenized_identities",
-            "avg_identity_data_size",
-            "first_identity_attestation",
-            "latest_identity_attestation",
+            "bytes / issues AS avg_identity_data_size",
+            "first AS first_identity_attestation",
+            "last AS latest_identity_attestation",
         )
         .orderBy(F.desc("identity_attestations"))
     )
@@ -148,16 +124,15 @@ def professional_attestations(spark: SparkSession, source: LedgerSource) -> Data
 
 def data_size_complexity(spark: SparkSession, source: LedgerSource) -> DataFrame:
     """Issues in four classes of claim size, with their tokenized share."""
-    classes = (f"WHEN size >= {least} THEN '{label}'" for least, label in reversed(SIZE_CLASSES))
+    ledger = open_ledger(spark, source)
     return (
-        open_ledger(spark, source)
-        .issues.withColumn("size", claims.claim_size())
-        .groupBy(F.expr(f"CASE {' '.join(classes)} END AS data_size_category"))
+        claim_figures(ledger, ["size_class", "schema_pda"], ("issues", "bytes", "tokenized"))
+        .groupBy(F.col("size_class").alias("data_size_category"))
         .agg(
-            F.count("*").alias("attestation_count"),
-            F.avg("size").alias("avg_size"),
-            count_tokenized().alias("tokenized_count"),
-            F.count_distinct("schema_pda").alias("unique_schemas"),
+            F.sum("issues").alias("attestation_count"),
+            F.expr("sum(bytes) / sum(issues) AS avg_size"),
+            F.sum("tokenized").alias("tokenized_count"),
+            F.count("*").alias("unique_schemas"),
         )
         .withColumn("tokenization_rate", percentage("tokenized_count", "attestation_count"))
         .orderBy("avg_size")
@@ -209,23 +184,15 @@ def claim_data_patterns(spark: SparkSession, source: LedgerSource) -> DataFrame:
     A key is mentioned if it stands between double quotes anywhere in the claim's text.
     """
     ledger = open_ledger(spark, source)
-    per_key = (f"""count_if(contains(claim_data, '"{k}"')) AS with_{k}""" for k in COMMON_KEYS)
-    mentions = (
-        ledger.issues.where(claims.looks_like_json())
-        .groupBy("schema_pda")
-        .agg(
-            F.count("*").alias("issues"),
-            *map(F.expr, per_key),
-            F.max(claims.claim_sample(JSON_SAMPLE_LENGTH)).alias("sample_json_data"),
-        )
-    )
+    figures = ("json_claims", "json_sample", *(f"with_{key}" for key in COMMON_KEYS))
     return (
-        mentions.join(named_schemas(ledger), "schema_pda")
+        claim_figures(ledger, ["schema_pda"], figures, where="json_claims > 0")
+        .join(named_schemas(ledger), "schema_pda")
         .selectExpr(
             "schema_name",
-            "issues * copies AS json_attestations",
+            "json_claims * copies AS json_attestations",
             *(f"with_{key} * copies AS contains_{key}" for key in COMMON_KEYS),
-            "sample_json_data",
+            "json_sample AS sample_json_data",
         )
         .orderBy(F.desc("json_attestations"))
     )

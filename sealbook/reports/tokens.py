@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealbook.functions import claims
 from sealbook.functions.times import or_epoch, utc_date
+from sealbook.model import ISSUE_TOKEN, has_type
 from sealbook.operators.joins import salted_join
+from sealbook.reports.claim_figures import claim_figures
 from sealbook.reports.schemas import named_schemas
 from sealbook.sources.ledger import LedgerSource, open_ledger
 
 _TOKEN = ("token_name", "token_symbol")
+_IS_NAMED_TOKEN = f"{has_type(ISSUE_TOKEN)} AND token_name != ''"
 
 
 def tokenized_analysis(spark: SparkSession, source: LedgerSource) -> DataFrame:
     """Volume, recipients, schemas and mint space of each token name and symbol."""
     return (
         open_ledger(spark, source)
-        .token_issues.where("token_name != ''")
+        .attestations.where(_IS_NAMED_TOKEN)
         .groupBy(*_TOKEN)
         .agg(
             F.count("*").alias("attestation_count"),
@@ -39,23 +41,18 @@ def tokenized_recipients(spark: SparkSession, source: LedgerSource) -> DataFrame
     add up across schemas, so only their columns are joined row by row, with hot schemas salted.
     """
     ledger = open_ledger(spark, source)
-    tokens = ledger.token_issues.where("token_name != ''")
+    tokens = ledger.attestations.where(_IS_NAMED_TOKEN)
     names = named_schemas(ledger)
     group = ["schema_name", *_TOKEN]
-    per_schema = tokens.groupBy("schema_pda", *_TOKEN).agg(
-        F.count("*").alias("issues"),
-        F.sum(claims.claim_size()).alias("bytes"),
-        F.max(claims.claim_sample()).alias("sample"),
-        F.min("timestamp").alias("first"),
-        F.max("timestamp").alias("last"),
-    )
+    figures = ("issues", "bytes", "token_sample", "first", "last")
+    per_schema = claim_figures(ledger, ["schema_pda", *_TOKEN], figures, where=_IS_NAMED_TOKEN)
     volumes = (
         salted_join(per_schema, names, "schema_pda", F.struct(*_TOKEN), sized_like=tokens)
         .groupBy(*group)
         .agg(
             F.expr("sum(issues * copies) AS tokenized_attestations"),
             F.expr("sum(double(bytes) * copies) / sum(issues * copies) AS avg_claim_size"),
-            F.max("sample").alias("sample_claim_data"),
+            F.max("token_sample").alias("sample_claim_data"),
             F.min("first").alias("first_issued"),
             F.max("last").alias("last_issued"),
         )

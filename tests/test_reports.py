@@ -142,6 +142,11 @@ def test_a_failing_report_is_named_and_the_others_are_shown(spark, sample, tmp_p
     assert rest == f"... and {delivered.row_count - 3} more rows"
 
 
+def test_a_missing_table_fails_reports_not_the_bundle(spark, tmp_path):
+    deliveries = bundles.run_bundle(spark, bundles.CONTENT, str(tmp_path))
+    assert [bool(delivery.error) for delivery in deliveries] == [True] * 8
+
+
 def test_all_reports_run_on_the_updated_ledger(spark, tangled, tmp_path):
     cursor = cursor_in(tangled)
     rows = [row for row in ledger_rows(tangled) if row["slot"] <= cursor]
