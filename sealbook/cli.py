@@ -31,11 +31,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     options = _parser().parse_args(arguments)
+    logging.getLogger("sealbook").setLevel(logging.INFO if options.verbose else logging.WARNING)
     return options.command(options) or 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sealbook", description="Attestation ledger jobs.")
+    parser.add_argument("--verbose", action="store_true", help="log progress")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable[..., int | None]) -> argparse.ArgumentParser:

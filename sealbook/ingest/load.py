@@ -6,6 +6,8 @@ after a crash at any point.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from sealbook.sinks.folders import scratch
 from sealbook.sources.cursors import PIPE_ID, acknowledgement
 from sealbook.sources.ledger import Ledger
 
+log = logging.getLogger(__name__)
+
 
 def ingest(
     store: LedgerStore,
@@ -43,6 +47,7 @@ def ingest(
             tables = _routed(keep(decode_blocks(blocks, store.tables, program_id)), store)
             tables[STORED_SLOTS] = offered.where("NOT is_known")
             store.publish("ingest", tables, acknowledgement(store.spark, pipe_id, newest))
+    log.info("%s: %d new blocks up to slot %s, %d known ones", store.root, new, newest, known)
     return new
 
 
@@ -71,6 +76,7 @@ def resume(
     cursor = store.cursor(pipe_id)
     unacknowledged = SlotRange(cursor + 1)
     if not store.read(STORED_SLOTS).where(unacknowledged.covers()).isEmpty():
+        log.warning("%s: dropping the rows above slot %d, never acknowledged", store.root, cursor)
         store.publish("rollback", {}, replaces=unacknowledged)
     ingest(store, blocks, unacknowledged, pipe_id, program_id)
     return cursor

@@ -70,4 +70,4 @@ def _close(got: Any, wanted: Any) -> bool:
 def _sort_key(row: Row) -> tuple[list[str], list[float]]:
     values = [row[column] for column in sorted(row)]
     exact = ["" if isinstance(value, float) else str(value) for value in values]
-    return exact, [float(f"{value:.6e}") for value in values if isinstance(value, float)]
+    return exact, [float(f"{value:.10e}") for value in values if isinstance(value, float)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from sealbook.catalog import JOBS
@@ -27,6 +29,11 @@ def test_every_job_is_listed_with_a_sentence(run):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_settings_are_read_by_the_types_of_the_job(run, sample, tmp_path):
     assert len(run("run", "top_authorities", sample, "top=3")) == 1 + 3
     _, *tables = run("run", "data_freshness", sample, "as_of=2100-01-01")
