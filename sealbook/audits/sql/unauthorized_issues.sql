@@ -2,7 +2,7 @@ WITH issues AS (
     SELECT DISTINCT * FROM attestations_raw
     WHERE instruction_type IN ('createAttestation', 'createTokenizedAttestation')
 ),
-verdicts AS (
+audited AS (
     SELECT i.credential_pda, i.authority, i.slot,
            CASE WHEN c.slot IS NULL THEN 'no_credential'
                 WHEN NOT list_contains(c.signers, i.authority) THEN 'not_a_signer' END AS reason
@@ -14,6 +14,6 @@ verdicts AS (
 )
 SELECT credential_pda, authority, reason,
        count(*) AS issues, min(slot) AS first_slot, max(slot) AS last_slot
-FROM verdicts
+FROM audited
 WHERE reason IS NOT NULL
 GROUP BY ALL

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sealbook.catalog import FOLLOWERS, JOBS, Job, describe
 from sealbook.ingest import load
+from sealbook.ingest.lines import blocks_in_text
 from sealbook.ingest.store import LedgerStore
 from sealbook.model import FIRST_SLOT, PROGRAM_ID, SlotRange
 from sealbook.plans.bundles import BUNDLES, run_bundle
 from sealbook.session import build_session
 from sealbook.sinks.text import as_text_table
+from sealbook.sources.block_lines import stream_text
 from sealbook.sources.blocks import BLOCK, stream_blocks
 from sealbook.sources.cursors import PIPE_ID
 from sealbook.sources.ledger import open_ledger, register_views, stream_ledger
@@ -67,8 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest, resume = command("ingest", _ingest), command("resume", _resume)
     backfill, stream = command("backfill", _backfill), command("stream", _stream)
     for loader in (ingest, resume, backfill, stream):
-        loader.add_argument("blocks", help="Parquet files of blocks")
+        loader.add_argument("blocks", help="files of blocks, as Parquet unless --lines is given")
         loader.add_argument("store", help="the ledger store, which is created if absent")
+        loader.add_argument("--lines", action="store_true", help="read the feed's JSON lines")
         loader.add_argument("--program-id", default=PROGRAM_ID)
     for ranged in (ingest, backfill, stream):
         ranged.add_argument("--first-slot", type=int, default=FIRST_SLOT)
@@ -142,9 +145,9 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Ingest block files as they land in a folder."""
-    blocks = stream_blocks(_session(), options.blocks)
+    blocks = (stream_text if options.lines else stream_blocks)(_session(), options.blocks)
     store = LedgerStore(_session(), options.store)
-    settings = (options.every, _slots(options), options.pipe_id, options.program_id)
+    settings = (options.every, _slots(options), options.pipe_id, options.program_id, options.lines)
     with_retries(lambda: start_ingest(blocks, store, *settings).awaitTermination())
 
 
@@ -158,8 +161,10 @@ def _session() -> SparkSession:
 
 
 def _store_and_blocks(options: argparse.Namespace) -> tuple[LedgerStore, DataFrame]:
-    spark = _session()
-    return LedgerStore(spark, options.store), spark.read.schema(BLOCK).parquet(options.blocks)
+    store = LedgerStore(_session(), options.store)
+    if options.lines:
+        return store, blocks_in_text(_session().read.text(options.blocks), store)
+    return store, _session().read.schema(BLOCK).parquet(options.blocks)
 
 
 def _slots(options: argparse.Namespace) -> SlotRange:

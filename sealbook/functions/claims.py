@@ -29,7 +29,7 @@ def is_hex(column: str, digits: str = "0-9a-fA-F") -> Column:
 
 
 def claim_format() -> Column:
-    """'JSON', 'HEX' or 'TEXT', judged by appearance."""
+    """'JSON', 'HEX' or 'TEXT', going by appearance."""
     return F.when(looks_like_json(), "JSON").when(is_hex("claim_data"), "HEX").otherwise("TEXT")
 
 

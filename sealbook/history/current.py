@@ -130,7 +130,7 @@ class CurrentAttestations:
         self._table.merge(changes)
 
     def read(self, now: Column) -> DataFrame:
-        """One row per address, with expiry judged at ``now`` in Unix seconds."""
+        """One row per address, with expiry evaluated at ``now`` in Unix seconds."""
         is_expired = expired_by(now, "issue.expiry")
         status = F.when(F.col("entry.closed"), "closed").when(is_expired, "expired")
         return self._table.read().select(
@@ -172,7 +172,7 @@ def upsert_attestation_status(
 ) -> DataFrame:
     """Build every attestation's status from the acknowledged ledger, then merge in newer blocks.
 
-    Expiry is judged at ``as_of``, by default the time of the newest block.
+    Expiry is evaluated at ``as_of``, by default the time of the newest block.
     """
     cursor = cursor_of(read_cursors(spark, source))
     blocks = read_blocks(spark, source)

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from sealbook.ingest.load import ingest
 from sealbook.ingest.store import LedgerStore
 from sealbook.model import FIRST_SLOT, INT, LONG, PROGRAM_ID, TEXT, TIME, SlotRange, struct_of
+from sealbook.operators.pruning import near_slots_of
 from sealbook.sinks.batches import BatchedTables
 from sealbook.sinks.folders import scratch, work_folder
 from sealbook.sources.block_lines import FEED_BLOCK, LINE, parse_block_lines, read_block_lines
 from sealbook.sources.cursors import PIPE_ID
 
+FEED = "feed"
 BLOCKS = "blocks"
 INVALID_LINES = "invalid_lines"
 LINE_STATUS = "line_status"
@@ -29,23 +31,26 @@ _TABLES = {
 def split_block_lines(lines: DataFrame, output: str) -> BatchedTables:
     """Parse the lines once, and store typed ``blocks``, ``invalid_lines`` and each ``line_status``.
 
-    A later run into the same place takes only the lines with higher landing numbers.
+    A later run into the same place takes only the lines with higher landing numbers. Lines that
+    come without a ``line_id`` are numbered here, after all earlier ones.
 
     Of several valid lines for one slot the first counts, and the others are repeats. They are found
     on slots and line numbers alone and taken out by line number, so blocks are never grouped.
     """
     stored = BatchedTables(lines.sparkSession, output)
     stored.create(_TABLES)
-    judged = stored.read(LINE_STATUS)
-    last_judged = judged.agg(F.max("line_id")).first()[0] if stored.history() else None
-    if last_judged is not None:
-        lines = lines.where(F.col("line_id") > last_judged)
+    checked = stored.read(LINE_STATUS)
+    last_id = checked.agg(F.max("line_id")).first()[0] if stored.history() else None
+    if "line_id" not in lines.columns:
+        lines = lines.withColumn("line_id", F.monotonically_increasing_id() + (last_id or 0) + 1)
+    elif last_id is not None:
+        lines = lines.where(F.col("line_id") > last_id)
 
     with scratch(lines.sparkSession) as keep:
         parsed = keep(parse_block_lines(lines))
         valid = parsed.where("status = 'ok'")
         firsts = (
-            valid.unionByName(judged.where("status = 'ok'"), allowMissingColumns=True)
+            valid.unionByName(checked.where("status = 'ok'"), allowMissingColumns=True)
             .groupBy("slot")
             .agg(F.min("line_id").alias("line_id"))
         )
@@ -64,6 +69,17 @@ def split_block_lines(lines: DataFrame, output: str) -> BatchedTables:
     return stored
 
 
+def blocks_in_text(text: DataFrame, store: LedgerStore) -> DataFrame:
+    """The blocks to ingest from feed lines that were read as text, with ``spark.read.text``.
+
+    The lines are recorded in the store's ``feed``. Each slot gives the first block ever seen for
+    it, also if these lines only repeat it, so a run that died before ingesting can be made again.
+    """
+    feed = split_block_lines(text.toDF("line"), f"{store.root}/{FEED}")
+    these = feed.read(LINE_STATUS, feed.history()[-1:]).select("slot").dropna()
+    return near_slots_of(these, feed.read(BLOCKS)).join(these.distinct(), "slot", "left_semi")
+
+
 def validate_block_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Split landed lines into typed blocks and a quarantine; return the status of every line.
 
@@ -86,6 +102,6 @@ def ingest_block_lines(
     The typed blocks and the invalid lines are kept in ``feed`` under the store's root.
     """
     store = LedgerStore(spark, output or work_folder(spark, "ledger"))
-    feed = split_block_lines(read_block_lines(spark, source), f"{store.root}/feed")
+    feed = split_block_lines(read_block_lines(spark, source), f"{store.root}/{FEED}")
     ingest(store, feed.read(BLOCKS), SlotRange(first_slot, last_slot), PIPE_ID, program_id)
     return store.records()

@@ -144,7 +144,7 @@ def expiry_patterns(
 ) -> DataFrame:
     """Never-expiring, valid and expired attestations and their validity periods, per schema.
 
-    Validity is judged at ``as_of``, by default the newest attestation row. Closes have no effect.
+    Validity is that at ``as_of``, by default the newest attestation row. Closes have no effect.
     """
     ledger = open_ledger(spark, source)
     issues = ledger.issues.select(

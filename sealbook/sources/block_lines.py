@@ -46,13 +46,18 @@ def read_block_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LINE).parquet(table_path(folder, "block_lines"))
 
 
+def stream_text(spark: SparkSession, landing: str, files_per_batch: int = 1_000) -> DataFrame:
+    """The lines of the text files that are put into a landing folder, as a stream."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(landing)
+
+
 def parse_block_lines(lines: DataFrame) -> DataFrame:
     """Parse every line on its own, without a shuffle.
 
     Gives ``line_id``, a ``status`` of 'blank', 'invalid' or 'ok', the ``line`` if it is invalid,
     and the columns of ``FEED_BLOCK``, which are null unless the line is ok.
     """
-    judged = lines.withColumn("json", from_json_object("line", _FEED_JSON)).selectExpr(
+    checked = lines.withColumn("json", from_json_object("line", _FEED_JSON)).selectExpr(
         "*",
         rf"""CASE
             WHEN line IS NULL OR line RLIKE r'\A[ \t\r\n]*+\z' THEN 'blank'
@@ -64,7 +69,7 @@ def parse_block_lines(lines: DataFrame) -> DataFrame:
     )
     paths = ("header.number", "header.hash", "header.timestamp", "transactions", "instructions")
     is_ok = F.col("status") == "ok"
-    return judged.select(
+    return checked.select(
         "line_id",
         "status",
         F.when(F.col("status") == "invalid", F.col("line")).alias("line"),

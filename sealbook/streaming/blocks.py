@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sealbook.ingest.lines import blocks_in_text
 from sealbook.ingest.load import ingest
 from sealbook.ingest.store import LedgerStore
 from sealbook.model import INDEXED_SLOTS, PROGRAM_ID, SlotRange
@@ -24,15 +25,18 @@ def start_ingest(
     slots: SlotRange = INDEXED_SLOTS,
     pipe_id: str = PIPE_ID,
     program_id: str = PROGRAM_ID,
+    as_text: bool = False,
 ) -> StreamingQuery:
     """Ingest a stream of blocks: five tables, three summaries, quarantine and cursor per batch.
 
     Every micro-batch is an ordinary batch ingest, which skips the slots that the store already has.
     That one rule covers both a block that the feed sends again and a batch that Spark runs again.
+    With ``as_text`` the stream holds the feed's JSON lines instead of typed blocks.
     """
 
     def ingest_batch(batch: DataFrame, _: int) -> None:
-        ingest(store, batch, slots, pipe_id, program_id)
+        typed = blocks_in_text(batch, store) if as_text else batch
+        ingest(store, typed, slots, pipe_id, program_id)
 
     store.create()
     return start(blocks, store.root, cached(ingest_batch), every)

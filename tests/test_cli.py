@@ -8,10 +8,14 @@ import pytest
 
 from sealbook.catalog import JOBS
 from sealbook.cli import main
+from sealbook.ingest.lines import FEED, INVALID_LINES
+from sealbook.ingest.store import LedgerStore
 from sealbook.model import FIRST_SLOT
+from sealbook.sinks.batches import BatchedTables
 from sealbook.streaming.monitors import SchemaVolumes
-from tests.support import made_up
+from tests.support import made_up, plain_chain
 from tests.support.compare import read_table
+from tests.support.stores import assert_store_holds
 
 
 @pytest.fixture
@@ -75,6 +79,22 @@ def test_from_landed_blocks_to_reports(spark, run, tmp_path):
     assert sum(line.startswith("=== ") for line in run("bundle", store, "health_check")) == 8
 
 
+def test_text_files_from_the_feed_are_ingested_and_streamed(spark, run, tmp_path):
+    landing, store = tmp_path / "landing", LedgerStore(spark, str(tmp_path / "store"))
+    landing.mkdir()
+    first, second, third = map(made_up.issue_block, (1, 2, 3))
+    # A made-up error message, and later a line that contradicts the first block.
+    (landing / "0.jsonl").write_text(f"{made_up.as_line(first)}\ngateway busy\n")
+    assert run("ingest", landing, store.root, "--lines") == ["1 new blocks"]
+    invalid = BatchedTables(spark, f"{store.root}/{FEED}").read(INVALID_LINES)
+    assert [row.line for row in invalid.collect()] == ["gateway busy"]
+
+    later = (third, first | {"instructions": []}, second, second)
+    (landing / "1.jsonl").write_text("\n".join(map(made_up.as_line, later)))
+    run("stream", landing, store.root, "--lines")
+    assert_store_holds(store, plain_chain.decode([first, second, third])[0])
+
+
 def test_following_a_store(spark, run, tmp_path):
     made_up.write_table(tmp_path / "blocks" / "0.parquet", "chain_blocks", [made_up.issue_block(1)])
     run("ingest", tmp_path / "blocks", tmp_path / "store")

@@ -52,8 +52,8 @@ def test_base58_known_and_broken_texts():
 
 def test_only_standard_json_is_json(spark):
     valid = [*JSON_CLAIMS, "9" * 5_000, "[" * 1_500 + "]" * 1_500]
-    verdicts = evaluate(spark, is_json(F.col("text")), [*valid, *BROKEN_CLAIMS, None], text=TEXT)
-    assert verdicts == [True] * len(valid) + [False] * (len(BROKEN_CLAIMS) + 1)
+    findings = evaluate(spark, is_json(F.col("text")), [*valid, *BROKEN_CLAIMS, None], text=TEXT)
+    assert findings == [True] * len(valid) + [False] * (len(BROKEN_CLAIMS) + 1)
 
 
 def test_a_text_cannot_escape_the_list_that_it_is_parsed_in(spark):
