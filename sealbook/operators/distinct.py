@@ -8,24 +8,23 @@ from pyspark.sql import types as T
 
 FINGERPRINT = "fingerprint"
 
+# UTF-8 text never holds these two bytes, so no two different rows are spelled alike.
+_SEPARATOR, _NULL = "string(X'FF')", "string(X'FE')"
 
-def fingerprint(schema: T.StructType) -> Column:
-    """The SHA-256 of these columns, which stands in for the whole row when looking for copies.
 
-    Every value is written with its length, so no two different rows have the same spelling.
-    """
+def fingerprint(schema: T.StructType) -> Column:
+    """The SHA-256 of these columns, which stands in for the whole row when looking for copies."""
 
-    def spelled(column: T.StructField) -> str:
+    def as_text(column: T.StructField) -> str:
         name = f"`{column.name}`"
-        if isinstance(column.dataType, T.StringType):
-            return f"coalesce(string(octet_length({name})), 'null'), {name}"
+        if isinstance(column.dataType, T.StringType | T.IntegralType):
+            return f"string({name})"
         if isinstance(column.dataType, T.TimestampType):
-            return f"coalesce(string(unix_micros({name})), 'null')"
-        if isinstance(column.dataType, T.IntegralType):
-            return f"coalesce(string({name}), 'null')"
+            return f"string(unix_micros({name}))"
         return f"to_json(array({name}))"
 
-    return F.expr(f"unhex(sha2(concat_ws(',', {', '.join(map(spelled, schema))}), 256))")
+    values = ", ".join(f"coalesce({as_text(column)}, {_NULL})" for column in schema)
+    return F.expr(f"unhex(sha2(concat_ws({_SEPARATOR}, {values}), 256))")
 
 
 def distinct_rows(rows: DataFrame, *columns: Column | str) -> DataFrame:
