@@ -32,13 +32,6 @@ _FEED_JSON = struct_of(
         )
     ),
 )
-_NO_TEXT = "value -> schema_of_variant(value) NOT IN ('STRING', 'VOID')"
-_HAS_MISTYPED_TEXT = f"""
-    exists(array(json.header.hash), {_NO_TEXT})
-    OR exists(json.transactions, t -> exists(t.signatures, {_NO_TEXT}))
-    OR exists(json.instructions, i ->
-        exists(array(i.programId, i.data), {_NO_TEXT}) OR exists(i.accounts, {_NO_TEXT}))
-"""
 
 
 def read_block_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,26 +48,35 @@ def parse_block_lines(lines: DataFrame) -> DataFrame:
     """Parse every line on its own, without a shuffle.
 
     Gives ``line_id``, a ``status`` of 'blank', 'invalid' or 'ok', the ``line`` if it is invalid,
-    and the columns of ``FEED_BLOCK``, which are null unless the line is ok.
+    and the columns of ``FEED_BLOCK``, which are null unless the line is ok. Instruction data never
+    makes a line invalid: a value that is no text is passed on as 'json:' and its JSON, so that
+    ingest sets aside just that instruction.
     """
-    checked = lines.withColumn("json", from_json_object("line", _FEED_JSON)).selectExpr(
-        "*",
-        rf"""CASE
-            WHEN line IS NULL OR line RLIKE r'\A[ \t\r\n]*+\z' THEN 'blank'
-            WHEN json.header.number IS NOT NULL
-                AND {fits_timestamp("json.header.timestamp")}
-                AND ({_HAS_MISTYPED_TEXT}) IS NOT TRUE THEN 'ok'
-            ELSE 'invalid'
-        END AS status""",
+    has_mistyped_text = f"""{_is_no_text("json.header.hash")}
+        OR exists(json.transactions, t -> exists(t.signatures, s -> {_is_no_text("s")}))
+        OR exists(json.instructions, i ->
+            {_is_no_text("i.programId")} OR exists(i.accounts, a -> {_is_no_text("a")}))"""
+    status = F.expr(rf"""CASE
+        WHEN line IS NULL OR line RLIKE r'\A[ \t\r\n]*+\z' THEN 'blank'
+        WHEN json.header.number IS NOT NULL
+            AND {fits_timestamp("json.header.timestamp")}
+            AND ({has_mistyped_text}) IS NOT TRUE THEN 'ok'
+        ELSE 'invalid'
+    END""")
+    instructions = f"""transform(json.instructions, i -> struct(
+        i.transactionIndex, i.instructionAddress, i.programId, i.accounts,
+        if({_is_no_text("i.data")}, 'json:' || to_json(i.data), string(i.data)), i.isCommitted))"""
+    header = (f"json.header.{key}" for key in ("number", "hash", "timestamp"))
+    block = (
+        F.when(F.expr("status = 'ok'"), F.expr(value).cast(column.dataType)).alias(column.name)
+        for value, column in zip((*header, "json.transactions", instructions), FEED_BLOCK)
     )
-    paths = ("header.number", "header.hash", "header.timestamp", "transactions", "instructions")
-    is_ok = F.col("status") == "ok"
-    return checked.select(
-        "line_id",
-        "status",
-        F.when(F.col("status") == "invalid", F.col("line")).alias("line"),
-        *(
-            F.when(is_ok, F.col(f"json.{path}").cast(column.dataType)).alias(column.name)
-            for path, column in zip(paths, FEED_BLOCK, strict=True)
-        ),
+    return (
+        lines.withColumn("json", from_json_object("line", _FEED_JSON))
+        .withColumn("status", status)
+        .select("line_id", "status", F.expr("if(status = 'invalid', line, NULL) AS line"), *block)
     )
+
+
+def _is_no_text(variant: str) -> str:
+    return f"schema_of_variant({variant}) NOT IN ('STRING', 'VOID')"

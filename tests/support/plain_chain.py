@@ -241,7 +241,7 @@ _LINE_SHAPE = {
             "transactionIndex": int,
             "instructionAddress": [int],
             "accounts": [str],
-            "data": str,
+            "data": "anything",
             "isCommitted": bool,
         }
     ],
@@ -252,6 +252,8 @@ def _shaped(value: Any, shape: Any) -> Any:
     """The value with exactly the shape's keys, in snake case; raises ValueError on a wrong type."""
     if value is None:
         return None
+    if shape == "anything":
+        return value if isinstance(value, str) else f"json:{json.dumps(value)}"
     if type(value) is not (shape if isinstance(shape, type) else type(shape)):
         raise ValueError(value)
     if isinstance(shape, list):

@@ -16,6 +16,7 @@ from sealbook.sinks.batches import BatchedTables
 from sealbook.streaming.blocks import stream_ingest
 from tests.support import made_up, plain_chain
 from tests.support.compare import assert_same_rows, grouped, pick, read_table
+from tests.support.made_up import as_line
 from tests.support.stores import assert_store_holds, cursor_in, ledger_rows
 
 PLACE = ["slot", "transaction_index", "instruction_address"]
@@ -200,6 +201,15 @@ def test_ingest_block_lines(spark, source, store):
     assert_same_rows(store.read(QUARANTINE), quarantined)
 
 
+def test_data_that_is_no_text_costs_one_instruction_not_the_line(spark, store, tmp_path):
+    # Made-up damage: as base58 text, the number 8 would read as a close.
+    block = made_up.block(1, [made_up.call(b"\x07", [0], []), made_up.call(8, [1], [])])
+    source = made_up.write_tables(tmp_path, block_lines=[{"line_id": 1, "line": as_line(block)}])
+    assert lines.ingest_block_lines(spark, source, store.root).count() == 1
+    (rejected,) = store.read(QUARANTINE).collect()
+    assert (rejected.reason, bytes.fromhex(rejected.data_hex)) == ("not_base58", b"json:8")
+
+
 def test_a_growing_table_of_lines_is_ingested_in_steps(spark, tangled, store, tmp_path):
     landed = read_table(tangled, "block_lines")
     earlier = made_up.write_tables(tmp_path / "earlier", block_lines=landed[: len(landed) // 2])
