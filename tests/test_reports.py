@@ -147,14 +147,14 @@ def test_a_missing_table_fails_reports_not_the_bundle(spark, tmp_path):
     assert [bool(delivery.error) for delivery in deliveries] == [True] * 8
 
 
-def test_all_reports_run_on_the_updated_ledger(spark, tangled, tmp_path):
-    cursor = cursor_in(tangled)
-    rows = [row for row in ledger_rows(tangled) if row["slot"] <= cursor]
-    rows += plain_chain.decode(read_table(tangled, "chain_blocks"), first=cursor + 1)[0]
+def test_all_reports_run_on_the_updated_ledger(spark, source, tmp_path):
+    cursor = cursor_in(source)
+    rows = [row for row in ledger_rows(source) if row["slot"] <= cursor]
+    rows += plain_chain.decode(read_table(source, "chain_blocks"), first=cursor + 1)[0]
     tables = {key["table_name"]: own for key, own in grouped(rows, "table_name")}
     updated = made_up.write_tables(tmp_path / "updated", **tables)
 
-    listed = rows_of(ingest_then_full_analytics(spark, tangled, reports=str(tmp_path)))
+    listed = rows_of(ingest_then_full_analytics(spark, source, reports=str(tmp_path)))
     assert len({row["report"] for row in listed}) == 23
     for row in listed:
         expected = run_sql(updated, defining_sql(JOBS[row["report"]])).to_pylist()
