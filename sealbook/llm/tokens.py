@@ -9,6 +9,7 @@ import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from sealbook.llm.corpus import text_or_empty
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 24 << 20
+_BLOCK_BYTES = 8 << 20
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 64
 _SPACE = 0x20
 
@@ -33,9 +35,9 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 class Encoder:
     """Gives the ids that the tokenizer gives, but runs it only once for each distinct word.
 
-    Byte-level BPE never merges across a single space that stands before a word. Texts are cut
-    there, and the ids of the parts are remembered, in bounded memory. Texts for any other kind
-    of tokenizer are left whole.
+    Byte-level BPE never merges across a single space before a word, nor a letter with the comma or
+    full stop after it. Texts are cut there, and the ids of the parts are remembered, in bounded
+    memory. Texts for any other kind of tokenizer are left whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -49,7 +51,9 @@ class Encoder:
         for token, number in self._tokenizer.get_vocab().items():
             self._token_bytes[number] = len(token.encode() if number in added else token)
 
-        self._opens_word = (np.arange(256) > _SPACE) & _keeps_words_apart(self._tokenizer)
+        cuts_are_safe = _keeps_words_apart(self._tokenizer)
+        self._closes_word = np.isin(np.arange(256), list(ascii_letters.encode())) & cuts_are_safe
+        self._opens_word = (np.arange(256) > _SPACE) & cuts_are_safe
         added_leads = [token.content.encode()[0] for token in added.values()]
         self._opens_word[[*_WIDE_SPACE_LEADS, *added_leads]] = False
 
@@ -77,7 +81,9 @@ class Encoder:
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, bounds = from_binary(texts, np.uint8), offsets(byte_lengths(texts))
         spaces = np.flatnonzero(data[1:-1] == _SPACE) + 1
+        stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[stops] = self._closes_word[data[stops - 1]]
         is_cut[spaces] = (data[spaces - 1] > _SPACE) & self._opens_word[data[spaces + 1]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
@@ -114,7 +120,8 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(t.lstrip or t.rstrip or t.single_word or " " in t.content for t in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(set(token.content) & set(" ,.") for token in added)
     )
 
 
@@ -145,7 +152,7 @@ def encoded_blocks(
     """``doc_id`` and ``ids`` for batches of valid texts."""
     # Spark runs one task per core, so the tokenizer's own threads would only compete.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, _BLOCK_BYTES):
         ids = to_binary(*encoder.get().encode(block["text"], end_id))
         yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
 
