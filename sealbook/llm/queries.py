@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealbook.llm.corpus import text_or_empty
+from sealbook.llm.decontamination import contamination_report
+from sealbook.llm.jaccard import ShingleJoin, jaccard_components
+from sealbook.llm.lines import drop_duplicate_lines
 from sealbook.llm.packing import pack_documents
 from sealbook.llm.sharding import ShardDirectory, shard_manifest
 from sealbook.llm.substrings import remove_repeated_passages
@@ -28,6 +31,11 @@ def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
+def line_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's text without its copied and nearly copied lines, and how many those were."""
+    return drop_duplicate_lines(read_table(spark, source, "documents").select("doc_id", "text"))
+
+
 def sequence_packing(spark: SparkSession, source: str) -> DataFrame:
     """Each piece of a document with its checksum and its place in a sequence of 2,048 tokens."""
     pieces = pack_documents(read_table(spark, source, "documents"), end_id=1, capacity=2048)
@@ -35,6 +43,12 @@ def sequence_packing(spark: SparkSession, source: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def jaccard_join(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's component under links of 85% Jaccard similarity of 4-word shingles."""
+    docs = read_table(spark, source, "documents")
+    return jaccard_components(docs, ShingleJoin(words=4, threshold=0.85))
+
+
 def token_shards(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the token store; return each document's place and checksum as read from the files."""
     store = TokenStore(spark, output or work_folder(spark, "tokens"))
@@ -56,3 +70,9 @@ def slot_sharding(spark: SparkSession, source: str, output: str | None = None) -
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
     )
+
+
+def benchmark_decontamination(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document shares 13 tokens, but for two substitutions, with a benchmark item."""
+    tables = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return contamination_report(*tables)
