@@ -13,6 +13,9 @@ from xxhash import xxh3_64_intdigest
 
 BLOCK_BYTES = 4 << 20
 
+# What a row is taken to cost beyond its text, so that a run of empty texts is bounded too.
+ROW_BYTES = 64
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -21,7 +24,7 @@ _MIX_2 = np.uint64(0x94D049BB133111EB)
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     """Runs of whole texts of about ``block_bytes``, which bounds the memory that a step needs."""
-    starts = offsets(byte_lengths(texts))[:-1]
+    starts = offsets(byte_lengths(texts) + ROW_BYTES)[:-1]
     cuts = np.flatnonzero(np.diff(starts // block_bytes, prepend=-1))
     return [slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(texts)])]
 

@@ -66,31 +66,40 @@ class LineMatching:
         return (by_pieces <= allowed) | (F.levenshtein(left, right) <= allowed)
 
 
-def drop_duplicate_lines(
-    docs: DataFrame, matching: LineMatching = LineMatching(), counts: bool = True
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """The documents without the lines that copy, or nearly copy, an earlier line of the corpus.
 
     Lines end at ``\\n``. Earlier means by ``doc_id``, then by place in the text. Kept lines are
-    unchanged, and lines without a letter or digit always stay. With ``counts``, ``n_lines`` and
-    ``n_removed`` are added, and replace columns of those names; all other columns stay.
+    unchanged, and lines without a letter or digit always stay. ``n_lines`` and ``n_removed`` are
+    added, and replace columns of those names; all other columns stay.
 
     Every row is returned; a text that loses all its lines becomes empty. A null text stays null
     and has no lines. A row without an id ranks by its text's CRC-32, and rows of one id by a hash
     of their texts. Rows that repeat both id and text are one document and get the same result.
     Texts and lines of any length are read whole.
     """
-    rows = wrapped(docs, *identity()).join(_first_lines(docs, matching), IDENTITY, "left")
-    rows = rows.withColumn("lines", F.split("row.text", "\n"))
+    lines, kept = (F.coalesce(F.array_size(name), F.lit(0)).cast("long") for name in ("lines", "kept"))
+    rows = _rewritten(docs, matching)
+    return unwrapped(rows, text=F.col("text"), n_lines=lines, n_removed=lines - kept)
+
+
+def drop_duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
+    """``dedup_lines`` as a filter: no columns are added, and rows that lose all their words go."""
+    emptied = F.col("firsts").isNull() & (F.array_size("kept") < F.array_size("lines"))
+    rows = _rewritten(docs, matching).where(~emptied.eqNullSafe(True))
+    return unwrapped(rows, text=F.col("text"))
+
+
+def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     wordless = F.transform("lines", lambda line, n: F.when(~line.rlike(_HAS_WORD), n))
     firsts = F.coalesce("firsts", F.array().cast("array<int>"))
-    rows = rows.withColumn("kept", F.sort_array(F.concat(firsts, F.array_compact(wordless))))
-
-    results = {"text": F.array_join(F.transform("kept", lambda n: F.col("lines")[n]), "\n")}
-    if counts:
-        lines, kept = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("lines", "kept"))
-        results |= {"n_lines": lines.cast("long"), "n_removed": (lines - kept).cast("long")}
-    return unwrapped(rows, **results)
+    return (
+        wrapped(docs, *identity())
+        .join(_first_lines(docs, matching), IDENTITY, "left")
+        .withColumn("lines", F.split("row.text", "\n"))
+        .withColumn("kept", F.sort_array(F.concat(firsts, F.array_compact(wordless))))
+        .withColumn("text", F.array_join(F.transform("kept", lambda n: F.col("lines")[n]), "\n"))
+    )
 
 
 def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:

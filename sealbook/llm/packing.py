@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealbook.llm.arrays import byte_lengths, from_binary, owners, ranges, to_binary
+from sealbook.llm.arrays import ROW_BYTES, byte_lengths, from_binary, owners, ranges, to_binary
 from sealbook.llm.tokens import ID_TYPE, tokenize
 
 _PIECES = (
@@ -23,9 +23,6 @@ _PIECES = (
     "ids binary"
 )
 
-# What a document costs its group beyond its text, so that groups of empty texts are bounded too.
-_ROW_BYTES = 64
-
 
 def pack_documents(
     docs: DataFrame,
@@ -47,7 +44,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
-    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)
     groups = (docs.agg(size).first()[0] or 0) // group_bytes + 1
 
     def pack(group: pa.Table) -> pa.Table:

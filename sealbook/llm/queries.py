@@ -10,14 +10,21 @@ from pyspark.sql import functions as F
 
 from sealbook.llm.corpus import text_or_empty
 from sealbook.llm.decontamination import contamination_report
+from sealbook.llm.extraction import extract_main_text
 from sealbook.llm.jaccard import ShingleJoin, jaccard_components
-from sealbook.llm.lines import drop_duplicate_lines
+from sealbook.llm.lines import dedup_lines
 from sealbook.llm.packing import pack_documents
+from sealbook.llm.quality import judge_quality
 from sealbook.llm.sharding import ShardDirectory, shard_manifest
 from sealbook.llm.substrings import remove_repeated_passages
 from sealbook.llm.token_store import TokenStore
+from sealbook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from sealbook.sinks.folders import work_folder
 
+TOXIC_FROM = 0.3
+
+_HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
@@ -31,9 +38,14 @@ def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
+def html_extraction(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every page, along the container paths that its host's pages agree on."""
+    return extract_main_text(read_table(spark, source, "pages"))
+
+
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Each document's text without its copied and nearly copied lines, and how many those were."""
-    return drop_duplicate_lines(read_table(spark, source, "documents").select("doc_id", "text"))
+    return dedup_lines(read_table(spark, source, "documents").select("doc_id", "text"))
 
 
 def sequence_packing(spark: SparkSession, source: str) -> DataFrame:
@@ -43,6 +55,19 @@ def sequence_packing(spark: SparkSession, source: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
+    """A model of the labels, but for the quarter of the ids that is held out to check it."""
+    labels = read_table(spark, source, "labels").where(f"NOT {_HELD_OUT}")
+    return train_toxicity(read_table(spark, source, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    scored = score_toxicity(read_table(spark, source, "documents"), toxicity_model(spark, source))
+    verdict = f"int(score >= {TOXIC_FROM}D) AS predicted"
+    return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", verdict)
+
+
 def jaccard_join(spark: SparkSession, source: str) -> DataFrame:
     """Each document's component under links of 85% Jaccard similarity of 4-word shingles."""
     docs = read_table(spark, source, "documents")
@@ -56,6 +81,11 @@ def token_shards(spark: SparkSession, source: str, output: str | None = None) ->
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_rules(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's word counts and perplexity, and whether it passes the rules on them."""
+    return judge_quality(read_table(spark, source, "documents"))
+
+
 def slot_sharding(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Each document's place in 24 shards of near-equal bytes; ``slot`` is its position there."""
     docs = read_table(spark, source, "documents")

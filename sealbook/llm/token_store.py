@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sealbook.llm.arrays import byte_lengths, from_binary, offsets, to_binary
-from sealbook.llm.corpus import bucket_count
-from sealbook.llm.tokens import ID_TYPE, SharedEncoder, encoded_blocks, valid_texts
+from sealbook.llm.corpus import bucket_count, valid_texts
+from sealbook.llm.tokens import ID_TYPE, SharedEncoder, encoded_blocks
 from sealbook.llm.wavelet import BitPlane, WaveletMatrix
 
 # A run is a range of ids that one task writes. Its start is known only once all are written.

@@ -14,11 +14,10 @@ from string import ascii_letters
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from sealbook.llm.arrays import byte_lengths, from_binary, offsets, ranges, text_blocks, to_binary
-from sealbook.llm.corpus import text_or_empty
+from sealbook.llm.corpus import valid_texts
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -140,12 +139,6 @@ class SharedEncoder:
         return local["encoder"]
 
 
-def valid_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text``, with null as the empty text and U+FFFD for broken UTF-8."""
-    text = F.make_valid_utf8(text_or_empty()).alias("text")
-    return docs.select(F.col("doc_id").cast("long"), text)
-
-
 def encoded_blocks(
     batches: Iterator[pa.RecordBatch], encoder: SharedEncoder, end_id: int
 ) -> Iterator[pa.RecordBatch]:
