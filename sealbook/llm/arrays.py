@@ -71,7 +71,7 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype: np.dtype | str) -> np
         _, bounds, data = chunk.buffers()
         start, stop = np.frombuffer(bounds, np.int64)[[chunk.offset, chunk.offset + len(chunk)]]
         parts.append(np.frombuffer(data or b"", np.uint8)[start:stop])
-    return np.concatenate(parts).view(dtype)
+    return (parts[1] if len(parts) == 2 else np.concatenate(parts)).view(dtype)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -83,12 +83,16 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), np.bincount(parents[real], minlength=len(texts))
 
 
+def hash_each(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, values), np.uint64, len(values))
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string; each distinct one is hashed once."""
+    """``hash_each`` for strings that repeat a lot: each distinct one is hashed once."""
     coded = strings.dictionary_encode()
-    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[coded.indices.to_numpy()]
+    return hash_each(coded.dictionary)[coded.indices.to_numpy()]
 
 
 def combine(*parts: np.ndarray | int) -> np.ndarray:

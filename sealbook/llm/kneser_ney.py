@@ -19,17 +19,11 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sealbook.llm.arrays import (
-    byte_lengths,
-    combine,
-    from_binary,
-    offsets,
-    ranges,
-    text_blocks,
-)
+from sealbook.llm.arrays import byte_lengths, combine, from_binary, offsets, text_blocks
 from sealbook.llm.corpus import bucket_count, text_or_empty, workspace
 from sealbook.llm.parcels import Entries, Parcels, select
 
@@ -142,17 +136,17 @@ class KneserNeyModel:
 
 def _distinct_ngrams(block: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each byte and each text's end, which n-gram ends there; and their languages and bytes."""
-    sizes = byte_lengths(block["text"])
-    ends = offsets(sizes + order)
-    stream = np.full(ends[-1] + 8, _START, np.uint8)
-    stream[ranges(ends[:-1] + order - 1, sizes)] = from_binary(block["text"], np.uint8)
-    stream[ends[1:] - 1] = _END
+    start, end = bytes([_START] * (order - 1)), bytes([_END])
+    marked = pc.binary_join_element_wise(start, block["text"].cast(pa.binary()), end, b"")
+    stream = np.append(from_binary(marked, np.uint8), np.zeros(8, np.uint8))
+    symbols = byte_lengths(marked) - len(start)
+    runs = np.stack([symbols, np.full_like(symbols, len(start))], axis=1).ravel()
+    fits = np.repeat(np.arange(len(runs)) % 2 == 0, runs)
 
     # Overlapping big-endian numbers, one starting at every byte.
-    grams = np.ndarray(ends[-1], ">u8", stream, strides=1)[ranges(ends[:-1], sizes + 1)]
+    tagged = np.ndarray(len(fits), ">u8", stream, strides=1)[fits] >> 64 - 8 * order
     spoken, languages = pd.factorize(block["language"].to_numpy())
-    tagged = np.repeat(spoken.astype(np.uint64) << 8 * order, sizes + 1)
-    tagged |= grams >> 64 - 8 * order
+    tagged |= np.repeat(spoken.astype(np.uint64) << 8 * order, symbols)
     which, distinct = pd.factorize(tagged, size_hint=1 << 18)
     return which, languages[distinct >> 8 * order], (distinct % (1 << 8 * order)).astype(np.int64)
 

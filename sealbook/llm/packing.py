@@ -29,7 +29,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 2048,
     vocabulary: str | None = None,
-    group_bytes: int = 32 << 20,
+    group_bytes: int = 16 << 20,
 ) -> DataFrame:
     """One row for each piece of a document, with its ``ids`` and its place in a sequence.
 

@@ -6,25 +6,34 @@ Ids travel as binary values of little-endian unsigned 32-bit integers, as traine
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from sealbook.llm.arrays import byte_lengths, from_binary, offsets, ranges, text_blocks, to_binary
+from sealbook.llm.arrays import (
+    block_slices,
+    byte_lengths,
+    from_binary,
+    hash_each,
+    offsets,
+    text_blocks,
+    to_binary,
+)
 from sealbook.llm.corpus import valid_texts
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_BLOCK_BYTES = 8 << 20
-_REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 64
+_SLOTS = 1 << 22
+_WORDS_PER_TEXT = 64
+_BYTES_PER_CALL = 16 << 10
 _SPACE = 0x20
 
 # The first bytes of the white space characters beyond ASCII, in UTF-8.
@@ -39,7 +48,8 @@ class Encoder:
     memory. Texts for any other kind of tokenizer are left whole.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered_bytes: int = 32 << 20) -> None:
+        self._remembered_bytes = remembered_bytes
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -56,26 +66,32 @@ class Encoder:
         added_leads = [token.content.encode()[0] for token in added.values()]
         self._opens_word[[*_WIDE_SPACE_LEADS, *added_leads]] = False
 
-        self._words = pa.array([], pa.binary())
+        # A slot, picked by a word's hash, points to the word that last had it. Word 0 is empty.
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._words = pa.array([b""], pa.binary())
         self._ids = np.empty(0, ID_TYPE)
-        self._sizes = np.empty(0, np.int32)
+        self._bounds = np.zeros(2, np.int32)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each text has."""
         words, words_before = self._split(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids, new_sizes = self._encode_words(coded.dictionary[known:])
-        self._words = coded.dictionary
-        self._ids = np.concatenate([self._ids, new_ids])
-        self._sizes = np.concatenate([self._sizes, new_sizes], dtype=np.int32)
-
-        codes = coded.indices[known:].to_numpy()
-        sizes = self._sizes[codes]
-        ids = self._ids[ranges(offsets(self._sizes)[codes], sizes)]
-        bounds = offsets(sizes)[words_before]
+        coded = words.dictionary_encode()
+        spelled = self._recall(coded.dictionary).take(coded.indices)
+        bounds = spelled.offsets.to_numpy()[words_before].astype(np.int64)
         self._forget_late_words()
-        return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+        return np.insert(spelled.values.to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Those that are not remembered are encoded and added."""
+        slots = hash_each(words) % np.uint64(_SLOTS)
+        places = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        ids, sizes = self._encode_words(new_words := words.take(new))
+        self._slots[slots[new]] = places[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + sizes.cumsum()], dtype=np.int32)
+        self._ids = np.concatenate([self._ids, ids])
+        return pa.ListArray.from_arrays(self._bounds, self._ids).take(places)
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, bounds = from_binary(texts, np.uint8), offsets(byte_lengths(texts))
@@ -94,21 +110,26 @@ class Encoder:
         starts = bounds[:-1]
         follows = (data[starts] == _SPACE) & (data[starts - 1] > _SPACE) & (np.diff(bounds) > 1)
         follows &= self._opens_word[data.take(starts + 1, mode="clip")]
-        follows[::_WORDS_PER_CALL] = False
+        follows[::_WORDS_PER_TEXT] = False
         texts = to_binary(data, np.diff(starts[~follows], append=len(data))).view(pa.string())
-        encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        lists = [encoding.ids for encoding in encoded]
-        ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
+        ids, counts = array("I"), []
+        for part in block_slices(texts, _BYTES_PER_CALL):
+            batch = texts[part].to_pylist()
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                counts.append(len(encoding))
+        ids = np.array(ids, ID_TYPE)
         if not follows.any():
-            return ids, np.fromiter(map(len, lists), np.int64)
+            return ids, np.array(counts, np.int64)
         return ids, np.diff(np.searchsorted(offsets(self._token_bytes[ids]), bounds))
 
     def _forget_late_words(self) -> None:
         """Frequent words are met early, so those are the ones to keep."""
-        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+        while self._words.nbytes + self._ids.nbytes > self._remembered_bytes and len(self._words) > 1:
             kept = len(self._words) * 3 // 4
-            self._words, self._sizes = self._words[:kept], self._sizes[:kept]
-            self._ids = self._ids[: self._sizes.sum()]
+            self._words, self._bounds = self._words[:kept], self._bounds[: kept + 1]
+            self._ids = self._ids[: self._bounds[-1]]
+            self._slots[self._slots >= kept] = 0
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
@@ -145,7 +166,7 @@ def encoded_blocks(
     """``doc_id`` and ``ids`` for batches of valid texts."""
     # Spark runs one task per core, so the tokenizer's own threads would only compete.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    for block in text_blocks(batches, _BLOCK_BYTES):
+    for block in text_blocks(batches):
         ids = to_binary(*encoder.get().encode(block["text"], end_id))
         yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
 
