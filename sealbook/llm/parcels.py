@@ -39,17 +39,19 @@ class Parcels:
     def pack_for_matching(self, entries: Entries, buckets: int) -> pa.Table:
         """Deal entries out so that one finds its ``key`` twice in a bucket just if the key repeats.
 
-        A key's own bucket gets at most one entry from each call, so no key can be hot. Keys that
-        repeat among these entries are their own proof, and also go together to a salted bucket.
+        A key's own bucket gets at most three entries from each call, so no key can be hot. Of more,
+        two go there. The others are proof enough of each other, and meet in a salted bucket.
         """
         keys = entries["key"]
-        repeats, firsts = np.flatnonzero(is_repeated(keys)), np.flatnonzero(is_first(keys))
-        salted = keys[repeats] ^ keys.sum()
-        bucket = np.concatenate([keys[firsts], salted]) % np.uint64(buckets)
-        return self.pack(select(entries, np.concatenate([firsts, repeats])), bucket)
+        surplus = np.flatnonzero(~is_first(keys))
+        surplus = surplus[~is_first(keys[surplus])]
+        surplus = surplus[is_repeated(keys[surplus])]
+        salted = keys.copy()
+        salted[surplus] ^= keys.sum()
+        return self.pack(entries, salted % np.uint64(buckets))
 
     def unpack_matches(self, parcels: pa.Table) -> Entries:
-        """The entries of one such bucket whose key repeats. An entry may come twice."""
+        """The entries of one such bucket whose key repeats."""
         found = np.flatnonzero(is_repeated(from_binary(parcels["key"], self.fields["key"])))
         return {
             name: from_binary(parcels[name], dtype).take(found)

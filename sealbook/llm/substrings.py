@@ -141,14 +141,14 @@ def _extended(survivors: DataFrame, shift: int, buckets: int) -> DataFrame:
 
 
 def _in_reading_order(parcels: pa.Table) -> tuple[Entries, np.ndarray]:
-    """The distinct windows and their positions: a document's number times 2^32, plus the start."""
+    """The sorted windows and their positions: a document's number times 2^32, plus the start."""
     windows = _WINDOWS.unpack(parcels)
     both = np.stack([windows["doc"], windows["variant"]], axis=1)
     identities = pa.Array.from_buffers(pa.binary(16), len(both), [None, pa.py_buffer(both)])
     number = identities.dictionary_encode().indices.to_numpy().astype(np.int64)
     start = windows["page"].astype(np.int64) << 16 | windows["word"]
-    position, places = np.unique(number << 32 | start, return_index=True)
-    return select(windows, places), position
+    order = np.argsort(position := number << 32 | start, kind="stable")
+    return select(windows, order), position[order]
 
 
 def _covered(parcels: pa.Table, window: int) -> pa.Table:
