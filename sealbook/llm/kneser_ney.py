@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sealbook.llm.arrays import byte_lengths, combine, from_binary, offsets, text_blocks
-from sealbook.llm.corpus import bucket_count, text_or_empty, workspace
+from sealbook.llm.corpus import bucket_count, workspace
 from sealbook.llm.parcels import Entries, Parcels, select
 
 _TABLE = Parcels(key="u8", weight="f4")
@@ -40,9 +40,9 @@ _START, _END = 0xFF, 0xFE
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-def language() -> Column:
-    """A number for each value of ``lang``. Null is a language of its own."""
-    return F.xxhash64("lang").alias("language")
+def language(*parts: Column) -> Column:
+    """A number for each value of ``lang``, null included, and of ``parts`` that divide it."""
+    return F.xxhash64("lang", *parts).alias("language")
 
 
 @dataclass(frozen=True)
@@ -56,20 +56,20 @@ class KneserNeyModel:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, path: str, order: int = 5, shard_entries: int = 1 << 18
+        cls, texts: DataFrame, path: str, order: int = 5, shard_entries: int = 1 << 18
     ) -> KneserNeyModel:
-        """Estimate a model from every ``text`` under its ``lang``, and store it in a new place."""
+        """Estimate a model from every ``text`` under its ``language``; store it in a new place."""
         if not 1 <= order <= _MAX_ORDER:
             raise ValueError(f"the order must be from 1 to {_MAX_ORDER}")
-        with workspace(docs.sparkSession) as keep:
-            counts = keep(_adjusted_counts(keep(_count_ngrams(docs, order)), order))
+        with workspace(texts.sparkSession) as keep:
+            counts = keep(_adjusted_counts(keep(_count_ngrams(texts, order)), order))
             discounted = keep(_discounted(counts, keep(_discounts(counts))))
             shards = discounted.count() // shard_entries + 1
             arrays = _sorted_arrays(_weights(discounted, order), shards)
             entries = F.expr("length(key) div 8")
             facts = {"order": F.lit(order), "shards": F.lit(shards), "entries": entries}
             arrays.withColumns(facts).write.option("maxRecordsPerFile", 1).parquet(path)
-        return cls.open(docs.sparkSession, path)
+        return cls.open(texts.sparkSession, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KneserNeyModel:
@@ -84,7 +84,7 @@ class KneserNeyModel:
         schema: str,
         broadcast_bytes: int = 64 << 20,
     ) -> DataFrame:
-        """``finish`` applied to blocks of rows and their log-perplexities, in nats per byte.
+        """``finish`` applied to blocks of rows and their surprise: minus the log of their probability.
 
         ``texts`` has ``language`` and a ``text`` that is not null. A model of up to
         ``broadcast_bytes`` is broadcast. Of a larger one, each bucket of texts fetches just the
@@ -94,7 +94,7 @@ class KneserNeyModel:
 
         def score(batches: Iterator[pa.RecordBatch], table: Entries) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches):
-                yield finish(block, _log_perplexities(block, table, order))
+                yield finish(block, _surprise(block, table, order))
 
         model = spark.read.schema(_TABLE.schema).parquet(self.path)
         if self.entries * _ENTRY_BYTES <= broadcast_bytes:
@@ -151,13 +151,12 @@ def _distinct_ngrams(block: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.
     return which, languages[distinct >> 8 * order], (distinct % (1 << 8 * order)).astype(np.int64)
 
 
-def _count_ngrams(docs: DataFrame, order: int) -> DataFrame:
+def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             which, spoken, gram = _distinct_ngrams(block, order)
             yield pa.record_batch({"language": spoken, "gram": gram, "count": np.bincount(which)})
 
-    texts = docs.select(language(), text_or_empty())
     partial = texts.mapInArrow(count, "language long, gram long, count long")
     return partial.groupBy("language", "gram").agg(F.sum("count").alias("count"))
 
@@ -255,10 +254,9 @@ def _keys_of(
         yield pd.factorize(combine(spoken, -n, suffix >> 8), size_hint=1 << 12)
 
 
-def _log_perplexities(block: pa.RecordBatch, table: Entries, order: int) -> np.ndarray:
+def _surprise(block: pa.RecordBatch, table: Entries, order: int) -> np.ndarray:
     which, spoken, grams = _distinct_ngrams(block, order)
     surprise = np.full(len(grams), np.log(256))
     for place, keys in _keys_of(spoken, grams, order):
         surprise -= _look_up(table, keys)[place]
-    symbols = byte_lengths(block["text"]) + 1
-    return np.add.reduceat(surprise[which], offsets(symbols)[:-1]) / symbols
+    return np.add.reduceat(surprise[which], offsets(byte_lengths(block["text"]) + 1)[:-1])

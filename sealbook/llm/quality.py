@@ -1,6 +1,6 @@
 """Judging documents by simple rules on their words, and by their perplexity.
 
-Garbage surprises a language model far more than usual, and lists, spam and filler far less. What
+Garbage and keyword lists surprise a language model far more than usual, and filler far less. What
 is usual differs by language, so each has its own band of acceptable perplexities. The band is drawn
 from the quartiles of the corpus itself, and so rejects only outliers, not a fixed share.
 """
@@ -36,6 +36,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
+_MOST_SURPRISE = 700
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,9 @@ class QualityRules:
 
     least_words: int = 50
     repeated_percent: int = 50
-    below: float = 2.0
-    above: float = 3.0
-    least_spread: float = 0.05
+    below: float = 3.0
+    above: float = 2.5
+    least_spread: float = 0.25
 
 
 def judge_quality(
@@ -64,23 +65,32 @@ def judge_quality(
     windows that the text has more than once. A row is kept if it passes the rules on these counts
     and lies inside the band, bounds included, which the passing rows of its ``lang`` set.
 
-    ``model`` is by default trained on these documents, all of them and whole. A null text counts as
-    empty and so fails. A null ``lang`` is a language of its own. Every row is returned and counted,
-    whatever its id and however often it repeats. Other columns are ignored.
+    Perplexity is per word with a letter or digit, so stray symbols add surprise but no length.
+    Without a ``model`` of trusted texts, one is trained on these documents, all of them and whole.
+    It would know their garbage by heart, so the texts are split into two halves by their hashes,
+    and each half is scored by the counts of the other.
+
+    A null text counts as empty and so fails. A null ``lang`` is a language of its own. Every row is
+    returned and counted, whatever its id and however often it repeats. Other columns are ignored.
     """
-    model = model or KneserNeyModel.train(docs, work_folder(docs.sparkSession, "language-model"))
+    text, scored_as = F.make_valid_utf8(text_or_empty()).alias("text"), language()
+    if model is None:
+        half, path = F.hash(text_or_empty()) < 0, work_folder(docs.sparkSession, "language-model")
+        model = KneserNeyModel.train(docs.select(language(half), text), path)
+        scored_as = language(~half)
 
     def measure(block: pa.RecordBatch, surprise: np.ndarray) -> pa.RecordBatch:
-        keys = {"doc_id": block["doc_id"], "language": block["language"]}
-        return pa.record_batch({**keys, **_count(block["text"]), "surprise": surprise})
+        counts, spoken_words = _count(block["text"])
+        keys = {"doc_id": block["doc_id"], "band": block["band"]}
+        return pa.record_batch({**keys, **counts, "surprise": surprise / spoken_words.clip(min=1)})
 
-    texts = docs.select(F.col("doc_id").cast("long"), language(), text_or_empty())
-    columns = ", ".join(f"{name} long" for name in ("doc_id", "language", *COUNTS))
+    texts = docs.select(F.col("doc_id").cast("long"), language().alias("band"), scored_as, text)
+    columns = ", ".join(f"{name} long" for name in ("doc_id", "band", *COUNTS))
     failed = f"n_words < {rules.least_words} OR 100 * n_repeat_words > {rules.repeated_percent} * n_words"
     measured = model.map_scored(texts, measure, f"{columns}, surprise double")
     measured = materialize(measured.withColumn("base_failed", F.expr(failed)))
 
-    judged = salted_join(measured, materialize(_bands(measured, rules)), "language", "doc_id", "left")
+    judged = salted_join(measured, materialize(_bands(measured, rules)), "band", "doc_id", "left")
     return judged.selectExpr(
         "doc_id",
         *COUNTS,
@@ -97,17 +107,19 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     spread = f"greatest(quartiles[1] - quartiles[0], {rules.least_spread}D)"
     return (
         measured.where("NOT base_failed")
-        .groupBy("language")
-        .agg(F.percentile(F.round("surprise", 3), [0.25, 0.75]).alias("quartiles"))
+        .groupBy("band")
+        .agg(F.percentile(F.round(F.least("surprise", F.lit(_MOST_SURPRISE)), 2), [0.25, 0.75]).alias("quartiles"))
         .selectExpr(
-            "language",
+            "band",
             f"quartiles[0] - {rules.below}D * {spread} AS low",
             f"quartiles[1] + {rules.above}D * {spread} AS high",
         )
     )
 
 
-def _count(texts: pa.Array) -> dict[str, np.ndarray]:
+def _count(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The five counts of each text, and how many of its words have a letter or digit."""
+
     def per_text(flags: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(flags), offsets(sizes)))
 
@@ -116,6 +128,8 @@ def _count(texts: pa.Array) -> dict[str, np.ndarray]:
 
     words, n_words = split_words(texts)
     word_chars = np.diff(offsets(pc.utf8_length(words).to_numpy())[offsets(n_words)])
+    words = words.dictionary_encode()
+    is_spoken = pc.match_substring_regex(words.dictionary, r"[\pL\pN]").take(words.indices)
 
     is_symbol = np.isin(np.arange(256), list(_SYMBOLS))
     n_symbols = per_text(is_symbol[from_binary(texts, np.uint8)], byte_lengths(texts))
@@ -131,4 +145,4 @@ def _count(texts: pa.Array) -> dict[str, np.ndarray]:
     covered[starts[is_repeated(windows[starts]), None] + np.arange(_REPEAT_WINDOW)] = True
 
     counts = n_words, word_chars, n_symbols, n_dup_lines, per_text(covered, n_words)
-    return dict(zip(COUNTS, counts, strict=True))
+    return dict(zip(COUNTS, counts, strict=True)), per_text(is_spoken, n_words)
