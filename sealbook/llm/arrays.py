@@ -61,7 +61,8 @@ def to_binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """One binary value for each part of a ragged list."""
     bounds = (offsets(sizes) * values.itemsize).astype(np.int32)
     data = np.ascontiguousarray(values).view(np.uint8)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, *map(pa.py_buffer, (bounds, data))])
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
 
 
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:

@@ -71,7 +71,8 @@ def benchmark_overlaps(
     """
     with workspace(docs.sparkSession) as keep:
         items = benchmark.select("item_id", "text").distinct()
-        items = keep(items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", _tokens()))
+        item = F.xxhash64("item_id", "text").alias("item")
+        items = keep(items.select(item, "item_id", _tokens()))
         items = items.where(F.size("tokens") > 0)
         is_small = (items.agg(F.sum(F.size("tokens"))).first()[0] or 0) <= seeds.broadcast_tokens
         share = F.broadcast if is_small else lambda rows: rows

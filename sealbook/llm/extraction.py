@@ -98,7 +98,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             texts, chosen = [], []
-            for html, winners in zip(*(block[n].to_pylist() for n in ("text", "paths")), strict=True):
+            for html, winners in zip(block["text"].tolist(), block["paths"].tolist(), strict=True):
                 page = ScoredPage(html)
                 texts.append(page.text_of(container := page.best(winners or ())))
                 chosen.append(container.describe())
@@ -150,4 +150,5 @@ def winning_paths(pages: DataFrame, least_votes: int = 2, paths_per_host: int =
 def _with_hosts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
     html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
-    return pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), html.alias("text"))
+    page_id = F.col("page_id").cast("long")
+    return pages.select(page_id, "url", host.alias("host"), html.alias("text"))

@@ -48,7 +48,7 @@ _EXTRA_BLOCKS = 8
 _DENSE_WORDS = 8
 _TEXT_BYTES_PER_BUCKET = 16 << 20
 
-# ``node`` is the digest of a text. ``spare`` is how many of its blocks in the band it can hold back.
+# ``node`` is a text's digest, and ``spare`` how many of its blocks in the band it can hold back.
 _BLOCKS = Parcels(key="u8", node="V16", band="i2", spare="i4")
 
 
@@ -79,7 +79,7 @@ class ShingleJoin:
         return shingles[distinct], np.bincount(row[distinct], minlength=len(texts))
 
     def blocks(self, shingles: np.ndarray, sizes: np.ndarray) -> Entries:
-        """The sketch blocks of each set (``row``) in each band that it or a smaller partner is in."""
+        """The blocks of each set (``row``) in each band that it or a smaller partner can be in."""
         shared, whole = self.ratio
         edges = np.unique(np.ceil(_BAND_GROWTH ** np.arange(56)).astype(np.int64))
         lowest, own = np.searchsorted(edges, [-(-sizes * shared // whole), sizes], side="right")
@@ -105,7 +105,8 @@ class ShingleJoin:
 
     def sketches_are_near(self, left: Column, right: Column) -> Column:
         shared, whole = self.ratio
-        hamming = sum(F.bit_count(left.bits[n].bitwiseXOR(right.bits[n])) for n in range(_DENSE_WORDS))
+        flipped = (left.bits[n].bitwiseXOR(right.bits[n]) for n in range(_DENSE_WORDS))
+        hamming = sum(map(F.bit_count, flipped))
         difference = F.greatest(hamming, F.abs(left.size - right.size))
         return difference * (whole + shared) <= (left.size + right.size) * (whole - shared)
 
@@ -148,7 +149,7 @@ def _digest() -> Column:
 
 
 def _classes(docs: DataFrame, join: ShingleJoin) -> DataFrame:
-    """Per distinct text (``node``): ``n_shingles``, and the id and node of its component's first."""
+    """Per distinct text (``node``): ``n_shingles``, and id and node of its component's first."""
     texts = docs.groupBy(_digest()).agg(
         F.min("doc_id").cast("long").alias("doc_id"), F.first(text_or_empty()).alias("text")
     )

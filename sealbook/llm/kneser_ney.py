@@ -1,7 +1,7 @@
 """An interpolated, modified Kneser-Ney language model (Chen and Goodman, 1998) for each language.
 
 The symbols are the bytes of the text. That needs no word segmentation in any script, has no unknown
-words, and gives a context at most 256 successors, so no key is ever hot. Spark counts the n-grams of
+words, and gives a context at most 256 successors, so no key is hot. Spark counts the n-grams of
 all documents and estimates the model from all of them; nothing is pruned or sampled.
 
 The model is stored in shards, each a sorted array of 64-bit hashes beside an array of weights. A
@@ -84,7 +84,7 @@ class KneserNeyModel:
         schema: str,
         broadcast_bytes: int = 64 << 20,
     ) -> DataFrame:
-        """``finish`` applied to blocks of rows and their surprise: minus the log of their probability.
+        """``finish`` applied to blocks of rows and their surprise: minus their log-probability.
 
         ``texts`` has ``language`` and a ``text`` that is not null. A model of up to
         ``broadcast_bytes`` is broadcast. Of a larger one, each bucket of texts fetches just the
@@ -111,17 +111,19 @@ class KneserNeyModel:
         return dealt.groupBy("asker").cogroup(answers).applyInArrow(score_bucket, schema)
 
     def _fetch(self, dealt: DataFrame, model: DataFrame, askers: int) -> DataFrame:
-        """Each asker's entries. A shard is copied into lanes, so that none gets too many requests."""
+        """Each asker's entries. A shard is copied into lanes, so none gets too many requests."""
         order, shards, lanes = self.order, self.shards, askers // self.shards + 1
 
         def ask(rows: pa.Table) -> pa.Table:
             keys = np.empty(0, np.uint64)
             for block in text_blocks(rows.to_batches()):
-                needed = (found for _, found in _keys_of(*_distinct_ngrams(block, order)[1:], order))
+                _, spoken, grams = _distinct_ngrams(block, order)
+                needed = (found for _, found in _keys_of(spoken, grams, order))
                 keys = pd.unique(np.concatenate([keys, *needed]))
             asker = np.full(len(keys), rows["asker"][0].as_py())
             parcels = _REQUESTS.pack({"key": keys, "asker": asker}, keys % np.uint64(shards))
-            return parcels.append_column("lane", [np.full(len(parcels), asker[0] % lanes, np.int32)])
+            lane = np.full(len(parcels), asker[0] % lanes, np.int32)
+            return parcels.append_column("lane", [lane])
 
         def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
             asked = _REQUESTS.unpack(requests)
@@ -134,7 +136,9 @@ class KneserNeyModel:
         return met.applyInArrow(answer, _TABLE.schema)
 
 
-def _distinct_ngrams(block: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _distinct_ngrams(
+    block: pa.RecordBatch, order: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each byte and each text's end, which n-gram ends there; and their languages and bytes."""
     start, end = bytes([_START] * (order - 1)), bytes([_END])
     marked = pc.binary_join_element_wise(start, block["text"].cast(pa.binary()), end, b"")
@@ -162,7 +166,7 @@ def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
 
 
 def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
-    """Below the top order, an n-gram counts the different bytes before it, unless it opens a text."""
+    """A shorter n-gram counts the different bytes before it, unless it opens a text."""
     levels = [longest.withColumn("n", F.lit(order))]
     for n in reversed(range(1, order)):
         opens_text = f"shiftright(gram, {8 * n - 8}) & 255 = {_START}"
@@ -175,7 +179,10 @@ def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
 def _discounts(counts: DataFrame) -> DataFrame:
     """The three discounts of each language and order, from how many n-grams have counts 1 to 4."""
     rare = (F.expr(f"double(count_if(count = {k})) AS n{k}") for k in (1, 2, 3, 4))
-    estimates = (f"{k} - try_divide({k + 1} * n1 * n{k + 1}, (n1 + 2 * n2) * n{k})" for k in (1, 2, 3))
+    estimates = (
+        f"{k} - try_divide({k + 1} * n1 * n{k + 1}, (n1 + 2 * n2) * n{k})" for k in (1, 2, 3)
+    )
+    fallback = F.lit(list(_FALLBACK_DISCOUNTS))
     usable = F.expr("least(n1, n2, n3, n4) > 0 AND array_min(estimates) > 0")
     return (
         counts.groupBy("language", "n")
@@ -184,7 +191,7 @@ def _discounts(counts: DataFrame) -> DataFrame:
         .select(
             "language",
             "n",
-            F.when(usable, F.col("estimates")).otherwise(F.lit(list(_FALLBACK_DISCOUNTS))).alias("discounts"),
+            F.when(usable, F.col("estimates")).otherwise(fallback).alias("discounts"),
         )
     )
 
@@ -207,7 +214,8 @@ def _weights(discounted: DataFrame, order: int) -> DataFrame:
     """Interpolate from the shortest n-grams up. Contexts are told from n-grams by a negative n."""
     levels = [discounted.where("n = 1").withColumn("lower", F.lit(1 / 256))]
     for n in range(2, order + 1):
-        lower = levels[-1].selectExpr("language", "gram AS suffix", "own + back_off * lower AS lower")
+        probability = "own + back_off * lower AS lower"
+        lower = levels[-1].selectExpr("language", "gram AS suffix", probability)
         grams = discounted.where(f"n = {n}").withColumn("suffix", F.col("gram") % 256 ** (n - 1))
         levels.append(grams.join(lower, ["language", "suffix"]).drop("suffix"))
     gain = "n, gram, log1p(own / (back_off * lower))"
@@ -247,7 +255,7 @@ def _look_up(table: Entries, keys: np.ndarray) -> np.ndarray:
 def _keys_of(
     spoken: np.ndarray, grams: np.ndarray, order: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For the suffixes of each length, and for their contexts: each n-gram's place among the keys."""
+    """For the suffixes of each length, then their contexts: each n-gram's place, and the keys."""
     for n in range(1, order + 1):
         suffix = grams & (1 << 8 * n) - 1
         yield pd.factorize(combine(spoken, n, suffix), size_hint=1 << 12)

@@ -115,7 +115,8 @@ def merge_groups(groups: DataFrame, edges: DataFrame, keep: Keep) -> DataFrame:
     """
     edges = edges.toDF("a", "b")
     while not edges.isEmpty():
-        best = "least(struct(xxhash64(a) AS hash, a AS name), struct(xxhash64(b) AS hash, b AS name))"
+        ends = (f"struct(xxhash64({end}) AS hash, {end} AS name)" for end in "ab")
+        best = f"least({', '.join(ends)})"
         seen = edges.selectExpr("explode(array(a, b)) AS group", f"{best} AS best")
         moves = keep(seen.groupBy("group").agg(F.expr("min(best).name AS name")))
         groups = groups.join(moves, "group", "left")

@@ -1,4 +1,4 @@
-"""Reading one page, as tolerantly as a browser, into blocks of text and the elements around them."""
+"""Reading one page, however broken, into blocks of text and the elements around them."""
 
 from __future__ import annotations
 
@@ -129,7 +129,7 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
 
 
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
-    """Each piece of markup as the text before it, whether it ends an element, tag and attributes."""
+    """For each piece of markup: the text before it, whether it closes, its tag and attributes."""
     at = 0
     while found := _MARKUP.search(html, at):
         is_end, tag, attributes = found.groups("")
@@ -143,7 +143,8 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
 def _element(tag: str, attributes: str, parent: Element) -> Element:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes, name = values.get("class", ""), values.get("id", "")
-    words = set(map(str.lower, _NAME_WORD.findall(f"{tag} {classes} {name} {values.get('role', '')}")))
+    naming = f"{tag} {classes} {name} {values.get('role', '')}"
+    words = set(map(str.lower, _NAME_WORD.findall(naming)))
     label = ".".join([tag, *sorted(_SERIAL_NUMBER.sub("", classes or name).split())])
     is_furniture = (
         tag in _FURNITURE_TAGS

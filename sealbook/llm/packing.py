@@ -117,7 +117,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
         .agg(parts.alias("parts"), F.sum("length").alias("length"))
         .select(
             "sequence_id",
-            F.call_function("rpad", filled, F.lit(capacity * ID_TYPE.itemsize), padding).alias("ids"),
+            F.rpad(filled, capacity * ID_TYPE.itemsize, padding).alias("ids"),
             "length",
             F.col("parts.offset").alias("offsets"),
         )

@@ -86,7 +86,8 @@ def judge_quality(
 
     texts = docs.select(F.col("doc_id").cast("long"), language().alias("band"), scored_as, text)
     columns = ", ".join(f"{name} long" for name in ("doc_id", "band", *COUNTS))
-    failed = f"n_words < {rules.least_words} OR 100 * n_repeat_words > {rules.repeated_percent} * n_words"
+    repetitive = f"100 * n_repeat_words > {rules.repeated_percent} * n_words"
+    failed = f"n_words < {rules.least_words} OR {repetitive}"
     measured = model.map_scored(texts, measure, f"{columns}, surprise double")
     measured = materialize(measured.withColumn("base_failed", F.expr(failed)))
 
@@ -104,11 +105,12 @@ def judge_quality(
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Rounding bounds the distinct values, so the exact quartiles need only a small histogram."""
+    rounded = F.round(F.least("surprise", F.lit(_MOST_SURPRISE)), 2)
     spread = f"greatest(quartiles[1] - quartiles[0], {rules.least_spread}D)"
     return (
         measured.where("NOT base_failed")
         .groupBy("band")
-        .agg(F.percentile(F.round(F.least("surprise", F.lit(_MOST_SURPRISE)), 2), [0.25, 0.75]).alias("quartiles"))
+        .agg(F.percentile(rounded, [0.25, 0.75]).alias("quartiles"))
         .selectExpr(
             "band",
             f"quartiles[0] - {rules.below}D * {spread} AS low",

@@ -35,7 +35,8 @@ def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     docs = read_table(spark, source, "documents").select("doc_id", "text")
     spaced = F.trim(F.regexp_replace(text_or_empty(), r"[\x09-\x0D]\s*+| \s++", " "))
     cleaned = remove_repeated_passages(docs, window=35)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def html_extraction(spark: SparkSession, source: str) -> DataFrame:
@@ -52,7 +53,8 @@ def sequence_packing(spark: SparkSession, source: str) -> DataFrame:
     """Each piece of a document with its checksum and its place in a sequence of 2,048 tokens."""
     pieces = pack_documents(read_table(spark, source, "documents"), end_id=1, capacity=2048)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ("sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:

@@ -89,7 +89,8 @@ class Encoder:
         ids, sizes = self._encode_words(new_words := words.take(new))
         self._slots[slots[new]] = places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new_words])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + sizes.cumsum()], dtype=np.int32)
+        ends = len(self._ids) + sizes.cumsum()
+        self._bounds = np.concatenate([self._bounds, ends], dtype=np.int32)
         self._ids = np.concatenate([self._ids, ids])
         return pa.ListArray.from_arrays(self._bounds, self._ids).take(places)
 
@@ -125,7 +126,7 @@ class Encoder:
 
     def _forget_late_words(self) -> None:
         """Frequent words are met early, so those are the ones to keep."""
-        while self._words.nbytes + self._ids.nbytes > self._remembered_bytes and len(self._words) > 1:
+        while len(self._ids) and self._words.nbytes + self._ids.nbytes > self._remembered_bytes:
             kept = len(self._words) * 3 // 4
             self._words, self._bounds = self._words[:kept], self._bounds[: kept + 1]
             self._ids = self._ids[: self._bounds[-1]]

@@ -69,7 +69,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, spark: SparkSession, text: Column) -> Column:
-        """The probability that the whole text is toxic. Null and empty texts get the intercept's."""
+        """The probability that the whole text is toxic. A null text counts as empty."""
         shared, bias = spark.sparkContext.broadcast((self.features, self.weights)), self.bias
 
         def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -223,7 +223,8 @@ def _fit(
     def fit(shard: pa.Table) -> pa.Table:
         features, inputs = shared.value
         shard, intercept = shard.sort_by("doc_id"), np.int32(len(features))
-        rows = [np.append(np.frombuffer(row.as_buffer(), np.int32), intercept) for row in shard["places"]]
+        stored = (np.frombuffer(places.as_buffer(), np.int32) for places in shard["places"])
+        rows = [np.append(places, intercept) for places in stored]
         weights = ftrl_proximal(rows, shard["toxic"].to_numpy(), inputs, training) * inputs
         used = np.flatnonzero(weights)
         feature = pa.array(features.take(used, mode="clip"), mask=used == intercept)

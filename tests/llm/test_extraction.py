@@ -57,7 +57,7 @@ def test_furniture_and_markup_go_and_blocks_become_lines():
         ("<nav>Menu</nav><footer>Imprint</footer>", ""),
         ("just  text", "just text"),
         ("<div><h1>Head</h1><div class='content'><p>Body</div></div>", "Head\nBody"),
-        ("<div><section>One part</section><section>Next part</section></div>", "One part\nNext part"),
+        ("<div><section>Part one</section><section>Part two</section></div>", "Part one\nPart two"),
         ("<p>cut <script>never ends", "cut"),
         ("<p>cut <a href='", "cut"),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, "deep"),
@@ -69,7 +69,7 @@ def test_unusual_pages(html, text):
     assert main_text(html) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' &#;!-ab", "<p>", "</p>", "<div", "<svg>", "<li>", "<!--"])))
+@given(st.lists(st.sampled_from([*"<>/=\"' &#;!-ab", *"<p> </p> <div <svg> <li> <!--".split()])))
 @settings(deadline=None, database=None)
 def test_any_text_is_a_page(pieces):
     assert all(line == " ".join(line.split()) for line in main_text("".join(pieces)).split("\n"))
@@ -79,11 +79,15 @@ def test_a_hosts_pages_outvote_a_page_that_misleads(spark, no_broadcast):
     def page(number, box, story, remark):
         return f"<div class='{box} n-{number}'><p>{story}</div><div class='zz'><p>{remark}</div>"
 
-    stories, rant = [" ".join(prose(n, 60)) for n in range(8)], " ".join(prose(9, 400))
+    def ordinary(number, url, box):
+        story = " ".join(prose(number, 60))
+        return number, url, page(number, box, story, "Ok"), story
+
+    rant = " ".join(prose(9, 400))
     misleading = page(20, "aa", "Short news.", rant)
     cases = [
-        *((n, f"https://one.example/{n}", page(n, "aa", stories[n], "Ok"), stories[n]) for n in range(5)),
-        *((n, "http://one.example:80", page(n, "bb", stories[n], "Ok"), stories[n]) for n in (5, 6)),
+        *(ordinary(n, f"https://one.example/{n}", "aa") for n in range(5)),
+        *(ordinary(n, "http://one.example:80", "bb") for n in (5, 6)),
         *[(20, "https://ONE.example/a?b", misleading, "Short news.")] * 2,
         (21, "//one.example", page(21, "bb", "Other layout.", rant), "Other layout."),
         (22, "https://one.example/new", "<article>Unknown layout.</article>", "Unknown layout."),

@@ -31,7 +31,8 @@ class TextbookModel:
         for length in range(order, 0, -1):
             n, self.discounts[length] = Counter(counts.values()), [0, 0.5, 1, 1.5]
             if all(n[k] for k in (1, 2, 3, 4)):
-                found = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
+                scale = n[1] / (n[1] + 2 * n[2])
+                found = [k - (k + 1) * scale * n[k + 1] / n[k] for k in (1, 2, 3)]
                 self.discounts[length] = [0, *found] if min(found) > 0 else self.discounts[length]
             shorter = Counter()
             for gram, count in counts.items():
@@ -51,7 +52,7 @@ class TextbookModel:
 
 
 def in_languages(frame):
-    return frame.withColumn("lang", F.expr("CASE pmod(doc_id, 3) WHEN 0 THEN 'a' WHEN 1 THEN 'b' END"))
+    return frame.withColumn("lang", F.expr("get(array('a', 'b'), int(pmod(doc_id, 3)))"))
 
 
 def speech(number, length=80):
@@ -82,7 +83,7 @@ def test_broadcast_and_fetched_scores_equal_the_textbook_formula(spark, tmp_path
     expected = {(doc[0], doc[1] or ""): plain[tongue(doc)].surprise(doc[1]) for doc in docs}
     for limit in (1 << 20, 0):
         schema = "doc_id long, text string, surprise double"
-        scored = model.map_scored(texts_of(docs), with_surprise, schema, broadcast_bytes=limit).collect()
+        scored = model.map_scored(texts_of(docs), with_surprise, schema, limit).collect()
         assert len(scored) == len(docs)
         assert {row[:2]: row.surprise for row in scored} == pytest.approx(expected, rel=1e-5)
 
@@ -91,7 +92,7 @@ def plain_counts(doc_id, text):
     words, lines = words_of(text), (text or "").split("\n")
     windows = list(zip(words, words[1:], words[2:], strict=False))
     seen = Counter(windows)
-    repeats = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeats = {n + step for n, words in enumerate(windows) if seen[words] > 1 for step in range(3)}
     worded = [line for line in lines if words_of(line)]
     return {
         "doc_id": doc_id,

@@ -63,9 +63,10 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
 
     *filters, (_, pack) = corpus_pipeline.STAGES
     for (_, stage), planted in zip(filters, (toxic, [301], [302], [303]), strict=True):
-        frame, left = materialize(stage(spark, frame, source)), [n for n in left if n not in planted]
+        frame = materialize(stage(spark, frame, source))
+        left = [doc_id for doc_id in left if doc_id not in planted]
         assert frame.schema == schema
-        assert_same_rows(frame.select("doc_id", "score"), [{"doc_id": n, "score": "mine"} for n in left])
+        assert_same_rows(frame["doc_id", "score"], [{"doc_id": n, "score": "mine"} for n in left])
     assert frame.where("doc_id = 304").select("text", "n_chars").first() == ("Its own line", 12)
     assert_same_rows(pack(spark, frame, source).select("doc_id"), [{"doc_id": n} for n in left])
 

@@ -70,7 +70,7 @@ def test_exactly_the_words_of_repeated_windows_go(spark):
 def test_spacing_outside_the_spans_stays_and_a_clashing_result_column_is_replaced(spark):
     docs = documents(spark, [(1, " Keep\n\nthis  a b c and\tthat"), (2, "a\nb\nc")])
     rows = remove_repeated_passages(docs.withColumnRenamed("row", "N_WORDS"), window=3)
-    assert [tuple(row) for row in rows.orderBy("doc_id")["text", "n_words", "removed"].collect()] == [
+    assert rows.orderBy("doc_id").select("text", "n_words", "removed").collect() == [
         (" Keep\n\nthis  and\tthat", 7, [(2, 5)]),
         ("", 3, [(0, 3)]),
     ]

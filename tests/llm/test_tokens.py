@@ -96,7 +96,8 @@ def test_packed_sequences_hold_every_id_once_with_little_padding(spark, docs):
         for doc_id, ids in whole
         for start in range(0, len(ids), 128)
     )
-    assert Counter((p["doc_id"], p["doc_tokens"], p["start"], *unpacked(p)) for p in pieces) == expected
+    found = Counter((p["doc_id"], p["doc_tokens"], p["start"], *unpacked(p)) for p in pieces)
+    assert found == expected
     for key, parts in grouped(sorted(pieces, key=lambda piece: piece["offset"]), "sequence_id"):
         sequence = sequences[key["sequence_id"]]
         *offsets, length = accumulate((part["length"] for part in parts), initial=0)

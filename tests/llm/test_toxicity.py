@@ -25,7 +25,7 @@ from tests.llm.corpora import ODD_DOCS, as_rows, documents
 from tests.support.compare import assert_same_rows, rows_of
 
 # A single word, a word pair and a skip-gram, each with a harmless counterpart.
-PHRASES = [("Grobnik!", "friend"), ("rotten turnip", "turnip rotten"), ("get {} lost", "lost {} get")]
+PHRASES = [("Grobnik!", "pal"), ("rotten turnip", "turnip rotten"), ("get {} lost", "lost {} get")]
 
 
 def labels_of(spark, rows):
@@ -46,7 +46,8 @@ def test_the_update_is_that_of_ftrl_proximal():
 
     def weight(n):
         rate = training.alpha / (training.beta + math.sqrt(squares[n]))
-        return -math.copysign(max(abs(pull[n]) - training.l1, 0), pull[n]) / (1 / rate + training.l2)
+        excess = math.copysign(max(abs(pull[n]) - training.l1, 0), pull[n])
+        return -excess / (1 / rate + training.l2)
 
     for _ in range(training.epochs):
         error = 1 / (1 + math.exp(-weight(0) * inputs[0] - weight(1) * inputs[1])) - 1
@@ -60,13 +61,14 @@ def test_the_update_is_that_of_ftrl_proximal():
 
 def test_words_pairs_and_skip_grams_are_learned_across_shards(spark, tmp_path):
     seen = [example(n) for n in range(1_600)]
-    marks = [(n, int(n % 4 == 0)) for n, _ in seen] + [(0, 0), (None, 1), (1, None), (-5, 1), (-4, 0)]
+    odd_marks = [(0, 0), (None, 1), (1, None), (-5, 1), (-4, 0)]
+    marks = [(n, int(n % 4 == 0)) for n, _ in seen] + odd_marks
     frames = documents(spark, seen + ODD_DOCS), labels_of(spark, marks)
     train_toxicity(*frames, Training(shard_entries=60_000)).save(spark, str(tmp_path / "model"))
     model = ToxicityModel.load(spark, str(tmp_path / "model"))
     assert 3 <= len(model.features) < 100
 
-    unseen = [example(n) for n in range(2_000, 2_200)] + [example(n, 50_000) for n in (4_000, 4_001)]
+    unseen = [*map(example, range(2_000, 2_200)), example(4_000, 50_000), example(4_001, 50_000)]
     clean = [doc for doc in unseen if doc[0] % 4] + ODD_DOCS
     assert_same_rows(drop_toxic(documents(spark, unseen + ODD_DOCS), model, 0.3), as_rows(clean))
 
@@ -81,4 +83,5 @@ def test_words_pairs_and_skip_grams_are_learned_across_shards(spark, tmp_path):
 def test_with_nothing_to_learn_every_text_scores_the_toxic_share(spark, marks, share):
     docs = documents(spark, ODD_DOCS)
     scored = score_toxicity(docs, train_toxicity(docs, labels_of(spark, marks)))
-    assert [row["score"] for row in rows_of(scored)] == [pytest.approx(share, abs=1e-6)] * len(ODD_DOCS)
+    expected = pytest.approx([share] * len(ODD_DOCS), abs=1e-6)
+    assert [row["score"] for row in rows_of(scored)] == expected
