@@ -1,12 +1,17 @@
-"""Counting fully identical rows once without shuffling their full width."""
+"""Counting fully identical rows once with as little shuffling of their width as can be."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FINGERPRINT = "fingerprint"
+COPIES = "copies"
+
+_MAX_CROWDED_SLOTS = 1_000
 
 # UTF-8 text never holds these two bytes, so no two different rows are spelled alike.
 _SEPARATOR, _NULL = "string(X'FF')", "string(X'FE')"
@@ -34,3 +39,31 @@ def distinct_rows(rows: DataFrame, *columns: Column | str) -> DataFrame:
     are dropped on the map side first, and no key is hot, because the fingerprint is part of it.
     """
     return rows.select(*columns, fingerprint(rows.schema).alias(FINGERPRINT)).distinct()
+
+
+def contents_of(rows: DataFrame) -> str:
+    """A short text that tells one bag of rows from another, whatever their order."""
+    hashes = F.xxhash64(*rows.columns).cast("decimal(38, 0)")
+    count, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
+def crowded_slots(rows: DataFrame, most_rows: int = 100_000) -> list[int]:
+    """The slots with more than ``most_rows`` rows; of very many such slots, the fullest."""
+    crowded = rows.groupBy("slot").count().where(f"count > {most_rows}")
+    return [row.slot for row in crowded.orderBy(F.desc("count"), "slot").take(_MAX_CROWDED_SLOTS)]
+
+
+def distinct_in_ranges(rows: DataFrame, order: Sequence[str], crowded: list[int]) -> DataFrame:
+    """Each distinct row and its number of ``copies``, in one shuffle into ranges of ``order``.
+
+    A range shuffle cannot drop copies on the map side. So the rows of the ``crowded`` slots, which
+    could swamp a task with them, are first counted by an aggregation of their own.
+    """
+    weighted = rows.withColumn(COPIES, F.lit(1))
+    if crowded:
+        is_crowded = F.col("slot").isin(crowded)
+        counted = rows.where(is_crowded).groupBy(*rows.columns).count()
+        weighted = weighted.where(~is_crowded).union(counted)
+    dealt = weighted.repartitionByRange(*order)
+    return dealt.groupBy(*rows.columns).agg(F.sum(COPIES).alias(COPIES))

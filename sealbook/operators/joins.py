@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sealbook.sinks.folders import materialize
+
 ROWS_PER_SALT = 2_000
 MAX_HOT_KEYS = 10_000
 
@@ -21,8 +25,7 @@ def salted_join(
 
     A side that is known to be under the session's broadcast threshold is left to Spark to
     broadcast. Otherwise a pass over the key column finds the hot keys. Their rows are dealt out by
-    the hash of ``spread_by``, and only their lookup rows are copied. The list of hot keys is
-    bounded by ``MAX_HOT_KEYS``; a key beyond it is joined like any other, unsalted.
+    the hash of ``spread_by``, and only their lookup rows are copied.
 
     If ``rows`` are costly to compute twice, ``sized_like`` names a cheaper table to count keys in.
     """
@@ -30,17 +33,40 @@ def salted_join(
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     if (how == "inner" and _fits_broadcast(rows)) or _fits_broadcast(lookup):
         return rows.join(lookup, key, how)
+    hot = hot_keys(rows if sized_like is None else sized_like, key)
+    return _join_with_salts(rows, lookup, key, spread_by, how, hot)
+
+
+def shared_lookup(
+    lookup: DataFrame, key: str, sized_like: DataFrame
+) -> Callable[[DataFrame, Column | str], DataFrame]:
+    """An inner ``salted_join`` of rows and ``spread_by``, for several tables with the same skew.
+
+    The hot keys of ``sized_like`` are found once and stored.
+    """
+    if _fits_broadcast(lookup):
+        return lambda rows, _: rows.join(lookup, key)
+    hot = materialize(hot_keys(sized_like, key))
+    return lambda rows, spread_by: _join_with_salts(rows, lookup, key, spread_by, "inner", hot)
+
 
+def hot_keys(rows: DataFrame, key: str, most: int = MAX_HOT_KEYS) -> DataFrame:
+    """The ``most`` keys with most rows that need several ``_salts``. Others are joined unsalted."""
     most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(
-        (rows if sized_like is None else sized_like)
-        .groupBy(key)
-        .agg(F.expr(f"least(ceil(count(*) / {ROWS_PER_SALT}), {most_salts}) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), key)
-        .limit(MAX_HOT_KEYS)
+    return (
+        rows.groupBy(key)
+        .agg(F.count("*").alias("_rows"))
+        .where(f"_rows > {ROWS_PER_SALT}")
+        .orderBy(F.desc("_rows"), key)
+        .limit(most)
+        .select(key, F.expr(f"least(ceil(_rows / {ROWS_PER_SALT}), {most_salts}) AS _salts"))
     )
-    salts = F.expr("coalesce(_salts, 1)")
+
+
+def _join_with_salts(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str, hot: DataFrame
+) -> DataFrame:
+    hot, salts = F.broadcast(hot), F.expr("coalesce(_salts, 1)")
     one_salt = F.pmod(F.xxhash64(spread_by), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     left = rows.join(hot, key, "left").withColumn("_salt", one_salt).drop("_salts")

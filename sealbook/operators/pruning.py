@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sealbook.model import SLOTS_PER_HOUR
 
 _MAX_RANGES = 256
+_MAX_PERIODS = 16_384
 
 
 def near_slots_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored rows of the batch's slots, and as few others as a scan filter can manage.
 
     The filter has one slot range for each day that the batch touches, so one late row costs a day
-    at most, not all the time since. A batch that touches very many days gets all stored rows.
+    at most, not all the time since. Of too many ranges, those that lie closest are merged.
     """
-    days = batch.groupBy(F.expr(f"slot div {24 * SLOTS_PER_HOUR}"))
-    ranges = days.agg(F.min("slot"), F.max("slot")).take(_MAX_RANGES + 1)
-    if len(ranges) > _MAX_RANGES:
-        return stored
-    tests = (f"slot BETWEEN {first} AND {last}" for _, first, last in ranges)
+    touched = _touched_ranges(batch, 24 * SLOTS_PER_HOUR)
+    by_gap = sorted(range(1, len(touched)), key=lambda n: touched[n - 1][1] - touched[n][0])
+    cuts = sorted({0, *by_gap[: _MAX_RANGES - 1], len(touched)})
+    tests = (f"slot BETWEEN {touched[a][0]} AND {touched[b - 1][1]}" for a, b in pairwise(cuts))
     return stored.where(" OR ".join(tests) or "false")
+
+
+def _touched_ranges(batch: DataFrame, period: int) -> list[tuple[int, int]]:
+    """The first and last slot in each period, with longer periods if there would be too many."""
+    ends = batch.groupBy(F.expr(f"slot div {period}")).agg(F.min("slot"), F.max("slot"))
+    ranges = sorted((first, last) for _, first, last in ends.take(_MAX_PERIODS + 1))
+    return ranges if len(ranges) <= _MAX_PERIODS else _touched_ranges(batch, period * 64)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sealbook.functions.times import HOUR
 from sealbook.operators.joins import salted_join
 
 # A double stays below e^710, so there are at most 710 times this many bands.
@@ -48,3 +49,25 @@ def rank_descending(rows: DataFrame, score: str, identity: str, name: str) -> Da
         .select(score, F.expr("_above + _within + 1").alias(name))
     )
     return salted_join(rows, ranks, score, spread_by=identity).select(*rows.columns, name)
+
+
+def median_seconds(rows: DataFrame, key: str, seconds: str) -> DataFrame:
+    """The exact ``median`` of a duration per key: for an even count, the mean of the middle two.
+
+    The hours in which the middle falls are found first, so a window sees one row for each hour of
+    duration, or for each second of one hour.
+    """
+    counts = rows.groupBy(key, F.floor(F.col(seconds) / HOUR).alias("hour"), seconds).count()
+    # The rows after ``upto - count`` and up to ``upto`` include one of the two middle ones.
+    holds_middle = "upto >= (total + 1) div 2 AND upto - count <= total div 2"
+    hours = (
+        counts.groupBy(key, "hour")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("total", F.sum("count").over(Window.partitionBy(key)))
+        .withColumn("upto", F.sum("count").over(Window.partitionBy(key).orderBy("hour")))
+        .where(holds_middle)
+        .selectExpr(key, "hour", "total", "upto - count AS before")
+    )
+    within = F.sum("count").over(Window.partitionBy(key, "hour").orderBy(seconds))
+    middle = counts.join(hours, [key, "hour"]).withColumn("upto", F.col("before") + within)
+    return middle.where(holds_middle).groupBy(key).agg(F.avg(seconds).alias("median"))

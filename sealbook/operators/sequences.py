@@ -2,7 +2,8 @@
 
 A window partitioned by key alone hands a hot key to a single task. Here each key's history is cut
 into spans of slots. Windows run inside a span, and one pre-aggregated row per span carries the
-state over to the next, so a task sees at most one span of a key or one row per span.
+state over to the next, so a task sees at most one span of a key or one row per span. A span is
+a minute, which splits even a short burst and still leaves only half a million spans in a year.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def look_back(
     order: Column,
     values: dict[str, Column],
     position: Column | str = "slot",
-    span: int = SLOTS_PER_HOUR,
+    span: int = SLOTS_PER_HOUR // 60,
 ) -> DataFrame:
     """Add, for each entry of ``values``, its last non-null value on an earlier row of the key.
 
@@ -60,16 +61,16 @@ def look_back(
     )
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, key: str, value: str) -> DataFrame:
-    """Give each row the ``value`` of its key's last version at or before the row's slot.
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, *values: str) -> DataFrame:
+    """Give each row the ``values`` that its key's versions last set at or before the row's slot.
 
-    ``versions`` holds one row per key and slot. The value is null where there is no such version.
-    Rows and versions are walked as one sequence, so they are never paired with each other.
+    ``versions`` holds one row per key and slot, with null for a value that it does not set. Rows
+    and versions are walked as one sequence, so they are never paired with each other.
     """
-    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        versions.select(key, "slot", value, F.lit(False).alias("_is_row")), allowMissingColumns=True
-    )
-    filled = look_back(timeline, [key], F.struct("slot", "_is_row"), {value: F.col(value)})
+    versions = versions.select(key, "slot", *values, F.lit(False).alias("_is_row"))
+    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(versions, True)
+    latest = {value: F.col(value) for value in values}
+    filled = look_back(timeline, [key], F.struct("slot", "_is_row"), latest)
     return filled.where("_is_row").drop("_is_row")
 
 

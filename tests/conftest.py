@@ -12,6 +12,9 @@ from tests.support import made_up
 
 pytest.register_assert_rewrite("tests.support.compare")
 
+# Tests run thousands of tiny jobs, for which the optimising compiler costs more than it gains.
+JVM_OPTIONS = ("-XX:+UseParallelGC", "-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=400m")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -20,7 +23,7 @@ def spark() -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
@@ -54,7 +57,9 @@ def no_broadcast(configure: Callable[[str, object], None]) -> None:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder with the sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return str(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

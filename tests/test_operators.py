@@ -9,11 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sealbook.model import LONG, TEXT, TEXTS, struct_of
-from sealbook.operators.distinct import distinct_rows
+from sealbook.operators.distinct import crowded_slots, distinct_in_ranges, distinct_rows
 from sealbook.operators.graphs import connected_components, find_roots, page_rank
-from sealbook.operators.joins import salted_join
+from sealbook.operators.joins import hot_keys, salted_join
 from sealbook.operators.pruning import near_slots_of
-from sealbook.operators.ranking import rank_descending
+from sealbook.operators.ranking import median_seconds, rank_descending
 from sealbook.operators.sequences import as_of_join, look_back
 from sealbook.session import local_frame
 from tests.support.compare import assert_same_rows, grouped, rows_of
@@ -60,6 +60,31 @@ def test_look_back_splits_a_hot_key(skewed, fixed_partitions):
     assert largest_share(filled, "before") < 0.15
 
 
+def test_look_back_splits_a_burst_within_one_hour(spark, fixed_partitions):
+    burst = spark.range(50_000).selectExpr("id", "0 AS key", "id % 9000 AS slot")
+    filled = look_back(burst, ["key"], F.struct("slot", "id"), {"before": F.col("id")})
+    assert largest_share(filled, "before") < 0.2
+
+
+def test_copies_are_counted_alike_inside_and_outside_crowded_slots(skewed):
+    rows = skewed.selectExpr("key AS slot", "slot % 3 AS value")
+    assert (crowded_slots(rows, 60_000), crowded_slots(rows, 59_999)) == ([], [0])
+    expected = rows.groupBy("slot", "value").count().toDF("slot", "value", "copies")
+    for crowded in ([], [0]):
+        assert_same_rows(distinct_in_ranges(rows, ["slot"], crowded), expected)
+
+
+def test_the_hottest_key_stays_on_a_full_list(spark):
+    rows = spark.range(130_000).selectExpr("least(id div 40000, 2) AS key")
+    assert hot_keys(rows, "key", most=1).first().key == 2
+
+
+def test_medians_are_exact_also_between_two_hours(spark):
+    rows = spark.range(46).selectExpr("int(sqrt(id)) AS key", "abs(hash(id div 2)) % 20000 AS wait")
+    expected = rows.groupBy("key").agg(F.median("wait").alias("median"))
+    assert_same_rows(median_seconds(rows, "key", "wait"), expected)
+
+
 def test_as_of_join_sees_versions_of_the_same_slot_but_no_later_ones(spark):
     rows = [("a", 4), ("a", 5), ("a", 99_999), ("b", 5)]
     rows = local_frame(spark, rows, struct_of(key=TEXT, slot=LONG))
@@ -91,6 +116,10 @@ def test_a_late_row_does_not_widen_the_scan_to_all_slots_since(spark):
     assert_same_rows(near_slots_of(batch, stored), batch)
     assert near_slots_of(stored.where("slot < 50000000"), stored).count() == 5_000
     assert near_slots_of(stored, stored).count() == stored.count()
+    many_days = stored.where("slot NOT BETWEEN 40000000 AND 50000000")
+    assert near_slots_of(many_days, stored).count() == many_days.count()
+    far_apart = spark.range(20_000).selectExpr("id * 1000000 AS slot")
+    assert near_slots_of(far_apart.where("slot > 0"), far_apart).count() == 19_999
     assert near_slots_of(stored.limit(0), stored).isEmpty()
 
 
