@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sealbook.functions import claims, wire
-from sealbook.functions.strict_json import from_json_object
+from sealbook.functions.strict_json import with_json_object
 from sealbook.model import TEXT
-from sealbook.operators.distinct import FINGERPRINT, distinct_rows
+from sealbook.operators.distinct import FINGERPRINT, distinct_rows, fingerprint
 from sealbook.operators.joins import salted_join
 from sealbook.operators.ranking import first_per_key
 from sealbook.sinks.folders import materialize
@@ -36,7 +36,7 @@ _ISSUE = ("attestation_pda", "slot", "schema_pda")
 def claim_json_fields(spark: SparkSession, source: LedgerSource) -> DataFrame:
     """The top-level keys that each schema's JSON claims hold, against the fields it declares.
 
-    A doubled key counts once, with its last value.
+    A doubled key counts once, with its last value. Half a surrogate pair is shown as its escape.
     """
     ledger = open_ledger(spark, source)
     counts = materialize(_key_counts(ledger.issues.where(claims.looks_like_json())))
@@ -118,12 +118,15 @@ def _key_counts(issues: DataFrame) -> DataFrame:
     Every object also counts once under a null key, which gives the totals. Claims are parsed where
     they are read, so only their keys are shuffled.
     """
-    members = F.map_entries(from_json_object("claim_data", T.MapType(TEXT, TEXT)))
+    marked = issues.select("schema_pda", "claim_data", fingerprint(issues.schema).alias("row"))
+    members = F.map_entries("json")
     last_first = F.transform(
         F.reverse(members), lambda member: F.struct(member.key, member.value.isNull().alias("null"))
     )
     return (
-        distinct_rows(issues, "schema_pda", last_first.alias("members"))
+        with_json_object(marked, "claim_data", T.MapType(TEXT, TEXT))
+        .select("schema_pda", "row", last_first.alias("members"))
+        .distinct()
         .selectExpr("schema_pda", "members.key AS keys", "members.null AS nulls")
         .selectExpr("*", "explode(array_append(array_distinct(keys), NULL)) AS field_name")
         .groupBy("schema_pda", "field_name")

@@ -22,7 +22,7 @@ from sealbook.sinks.text import as_text_table
 from sealbook.sources.block_lines import stream_text
 from sealbook.sources.blocks import BLOCK, stream_blocks
 from sealbook.sources.cursors import PIPE_ID
-from sealbook.sources.ledger import open_ledger, register_views, stream_ledger
+from sealbook.sources.ledger import BYTES_PER_BATCH, open_ledger, register_views
 from sealbook.streaming.blocks import start_ingest
 from sealbook.streaming.runs import with_retries
 
@@ -81,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     command("consolidate", _consolidate).add_argument("store")
     for streaming in (follow, stream):
         streaming.add_argument("--every", help="such as '30 seconds'; else stop when caught up")
+        streaming.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
     return parser
 
 
@@ -121,8 +122,8 @@ def _run_sql(options: argparse.Namespace) -> None:
 def _follow(options: argparse.Namespace) -> None:
     """Keep a live figure up to date while the ledger grows."""
     job = FOLLOWERS[options.job](_session(), options.output)
-    ledger = stream_ledger(_session(), options.source)
-    with_retries(lambda: job.start(ledger, options.every).awaitTermination())
+    settings = (options.source, options.every, options.bytes_per_batch)
+    with_retries(lambda: job.follow(*settings).awaitTermination())
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -145,7 +146,8 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Ingest block files as they land in a folder."""
-    blocks = (stream_text if options.lines else stream_blocks)(_session(), options.blocks)
+    reader = stream_text if options.lines else stream_blocks
+    blocks = reader(_session(), options.blocks, options.bytes_per_batch)
     store = LedgerStore(_session(), options.store)
     settings = (options.every, _slots(options), options.pipe_id, options.program_id, options.lines)
     with_retries(lambda: start_ingest(blocks, store, *settings).awaitTermination())

@@ -1,12 +1,13 @@
 """JSON by the standard's rules. Left alone, Spark also accepts NaN, single quotes and leftovers."""
 
 import json
+import re
 import sys
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +22,56 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# Spark's parser refuses JSON that is nested deeper, or has a longer number, than this.
+_PARSER_LIMIT = 1_000
+_KEPT_DEPTH = 64
+_SURROGATE = r"\\u[dD][89a-fA-F]"
+_ESCAPE = re.compile(rf"\\u[dD][89abAB]..\\u[dD][c-fC-F]|({_SURROGATE})|\\.")
+_TOKEN = re.compile(
+    r"""[ \t\r\n]*+(
+        (?P<mark>[][{}:,])
+        | (?P<text>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")
+        | -?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)? | true | false | null
+    )""",
+    re.VERBOSE,
+)
+_VALUE = ("value", "[", "{")
+
+
+def tamed(text: str) -> str | None:
+    """The JSON text in a form that Spark's parser can read; None if it is not exactly one value.
+
+    All of it is checked, at any depth, but very deep values come out empty and very long numbers
+    as 1e99. Half a surrogate pair in a key, which UTF-8 cannot hold, becomes its escape's text.
+    """
+    kept, closers, allowed, at = [], [], _VALUE, 0
+    while found := _TOKEN.match(text, at):
+        token, at = found[1], found.end()
+        kind = found["mark"] or ("key" if found["text"] and "key" in allowed else "value")
+        if kind not in allowed:
+            return None
+        if kind in ("]", "}"):
+            closers.pop()
+        elif kind == "key":
+            token = _ESCAPE.sub(lambda escape: "\\" * bool(escape[1]) + escape[0], token)
+        if len(closers) <= _KEPT_DEPTH:
+            kept.append(token if found["text"] or len(token) < _PARSER_LIMIT else "1e99")
+
+        if kind in ("[", "{"):
+            closers.append("]" if kind == "[" else "}")
+            allowed = (*_VALUE, "]") if kind == "[" else ("key", "}")
+        elif kind in (",", ":"):
+            allowed = ("key",) if (kind, closers[-1]) == (",", "}") else _VALUE
+        elif kind == "key":
+            allowed = (":",)
+        else:
+            allowed = (",", closers[-1]) if closers else ()
+    return None if allowed or text[at:].strip(" \t\r\n") else "".join(kept)
+
+
+def _tame_all(texts: pa.Array) -> pa.Array:
+    return pa.array([text and tamed(text) for text in texts.to_pylist()], pa.string())
+
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
@@ -32,8 +83,10 @@ def _are_json(texts: pa.Array) -> pa.Array:
     def parses(text: str) -> bool:
         try:
             decode(text)
-        except (ValueError, RecursionError):
+        except ValueError:
             return False
+        except RecursionError:
+            return tamed(text) is not None
         return True
 
     return pa.array([text is not None and parses(text) for text in texts.to_pylist()], pa.bool_())
@@ -47,6 +100,21 @@ def is_json(text: Column) -> Column:
     return F.arrow_udf(_are_json, T.BooleanType())(F.when(text.rlike(_VALUE_START), text))
 
 
+def with_json_object(rows: DataFrame, text: str, shape: T.StructType | T.MapType) -> DataFrame:
+    """Add ``json``, which is ``from_json_object`` of the column without the parser's limits.
+
+    Only the texts that may have run into one leave the JVM, to be checked and ``tamed``.
+    """
+    has_surrogate = F.col(text).contains("\\u") & F.col(text).rlike(_SURROGATE)
+    is_hard = F.col("json").isNull() & (has_surrogate | (F.octet_length(text) > _PARSER_LIMIT))
+    return (
+        rows.withColumn("json", F.when(~has_surrogate, from_json_object(text, shape)))
+        .withColumn("_tamed", F.arrow_udf(_tame_all, T.StringType())(F.when(is_hard, F.col(text))))
+        .withColumn("json", F.coalesce("json", from_json_object("_tamed", shape)))
+        .drop("_tamed")
+    )
+
+
 def from_json_object(text: str, shape: T.StructType | T.MapType) -> Column:
     """The parsed column if it is exactly one JSON object that fits ``shape``, else null.
 

@@ -14,10 +14,13 @@ from sealbook.functions.base58 import from_base58
 from sealbook.functions.times import fits_timestamp
 from sealbook.ingest.layouts import LAYOUTS, Layout, layouts_of
 from sealbook.model import CLOSE_TOKEN, ISSUE_TOKEN, PROGRAM_ID, TABLES, Table, has_type, of_type
+from sealbook.operators.distinct import crowded_slots, distinct_in_ranges
 from sealbook.sources.blocks import instructions_of
 
 UNKNOWN = "unknown"
 
+_USUAL_COPIES = 16
+
 # The columns that locate an instruction on the chain.
 PLACE = ("slot", "transaction_index", "instruction_address")
 
@@ -34,35 +37,59 @@ def decode_blocks(
     Instructions that belong to other tables than ``tables`` are left out.
 
     Blocks are taken apart before anything is shuffled, so a very large block spreads over many
-    tasks and copies of a block cancel on the map side. One range shuffle then does two jobs: it
-    brings each transaction's signature to its instructions, and it leaves every partition with one
-    run of slots, which is how the tables are written.
+    tasks. One range shuffle then does three jobs: it drops the copies of repeated blocks, brings
+    each transaction's signature to its instructions, and leaves every partition with one run of
+    slots, which is how the tables are written.
     """
+    others = [layout for layout in LAYOUTS if layout.table not in tables]
+    call_type = blocks.schema["instructions"].dataType.elementType
+    is_binary = call_type["data"].dataType == T.BinaryType()
+    other_bytes = [bytes([layout.first_byte]) for layout in others if is_binary]
+
+    def is_wanted(call: Column) -> Column:
+        is_other = F.substring(call.data, 1, 1).isin(other_bytes).eqNullSafe(True)
+        return (call.program_id == program_id) & call.is_committed & ~is_other
+
+    parts = _calls_and_signatures(blocks.withColumn("calls", F.filter("instructions", is_wanted)))
     transaction = ("slot", "transaction_index")
-    signatures = blocks.selectExpr("slot", "inline(transactions)").selectExpr(
-        *transaction, "get(signatures, 0) AS transaction_hash"
-    )
     signature = F.max("transaction_hash").over(Window.partitionBy(*transaction))
-    other_types = [layout.instruction_type for layout in LAYOUTS if layout.table not in tables]
     signed = (
-        committed_instructions(blocks, program_id)
-        .where(~of_type(*other_types))
-        .unionByName(signatures, allowMissingColumns=True)
-        .distinct()
-        .repartitionByRange(*transaction)
+        distinct_in_ranges(parts, transaction, crowded_slots(blocks, _USUAL_COPIES))
         .withColumn("transaction_hash", F.coalesce(signature, F.lit("")))
-        .where("instruction_type IS NOT NULL")
+        .where("call IS NOT NULL")
+        .select("slot", "block_time", "call.*", "transaction_hash")
     )
-    return decode_instructions(signed, layouts_of(tables))
+    own = _typed(signed).where(~of_type(*(layout.instruction_type for layout in others)))
+    return decode_instructions(own, layouts_of(tables))
 
 
-def committed_instructions(blocks: DataFrame, program_id: str = PROGRAM_ID) -> DataFrame:
-    """The program's committed instructions in every block row, with their ``instruction_type``.
+def _calls_and_signatures(blocks: DataFrame) -> DataFrame:
+    """One row for each of a block's ``calls``, and one for each signature that any of them needs.
 
-    ``data`` that is base58 text is made binary; text that is not base58 moves to ``unreadable``.
+    Sorted together by transaction, a needed signature comes right after one of its calls.
     """
+    entries = """sort_array(concat(
+        transform(calls, c -> struct(c.transaction_index, string(NULL) AS transaction_hash)),
+        transform(coalesce(transactions, array()),
+            t -> struct(t.transaction_index, get(t.signatures, 0) AS transaction_hash))))"""
+    needed = """filter(entries, (entry, n) -> entry.transaction_hash IS NOT NULL
+        AND entry.transaction_index = get(entries, n - 1).transaction_index)"""
+    parts = f"""concat(
+        transform(calls, c -> struct(c.transaction_index, NULL AS transaction_hash, c AS call)),
+        transform({needed}, s -> struct(s.transaction_index, s.transaction_hash, NULL AS call)))"""
+    marked = blocks.withColumn("entries", F.expr(entries))
+    return marked.selectExpr("slot", "block_time", f"inline({parts})")
+
+
+def committed_instructions(blocks: DataFrame, program_id: str = PROGRAM_ID) -> DataFrame:
+    """The program's committed instructions in every block row, with their ``instruction_type``."""
     is_own = (F.col("program_id") == program_id) & F.col("is_committed")
-    rows = instructions_of(blocks).where(is_own).drop("program_id", "is_committed")
+    return _typed(instructions_of(blocks).where(is_own))
+
+
+def _typed(instructions: DataFrame) -> DataFrame:
+    """Name each type. Base58 ``data`` is made binary; other text moves to ``unreadable``."""
+    rows = instructions.drop("program_id", "is_committed")
     if rows.schema["data"].dataType == T.BinaryType():
         rows = rows.selectExpr("*", "binary(NULL) AS unreadable")
     else:

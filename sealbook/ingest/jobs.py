@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sealbook import model
@@ -55,9 +55,12 @@ def ingest_blocks(
 def sink_table(
     spark: SparkSession, source: str, table: Table, output: str | None = None
 ) -> DataFrame:
-    """Ingest into a store of one ledger table; return its rows with their place on the chain."""
+    """Ingest into one table of a store; return its rows with their place on the chain.
+
+    The job has a cursor of its own, under the table's name, and leaves other tables as they are.
+    """
     store = LedgerStore(spark, output or work_folder(spark, table.label), [table])
-    ingest(store, read_blocks(spark, source))
+    ingest(store, read_blocks(spark, source), pipe_id=table.name)
     return store.read(table.name).selectExpr(*PLACE, *table.columns[1:])
 
 
@@ -86,6 +89,42 @@ def sink_events(spark: SparkSession, source: str, output: str | None = None) ->
     return sink_table(spark, source, model.EVENTS, output)
 
 
+def catch_up_shared_store(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    head_start: int = DEFAULT_BACKFILL_END,
+) -> DataFrame:
+    """Build one store table by table, each from where it stands; return its size at each stage.
+
+    Credentials and attestations go first, up to slot ``head_start``. Schemas follow, then a full
+    ingest brings all five tables up to date, and last each table's own job confirms that.
+    """
+    root, blocks = output or work_folder(spark, "ledger"), read_blocks(spark, source)
+    stages = (
+        (SlotRange(FIRST_SLOT, head_start), [[model.CREDENTIALS], [model.ATTESTATIONS]]),
+        (INDEXED_SLOTS, [[model.SCHEMAS]]),
+        (INDEXED_SLOTS, [model.TABLES]),
+        (INDEXED_SLOTS, [[table] for table in model.TABLES]),
+    )
+    sizes = []
+    for stage, (slots, views) in enumerate(stages, start=1):
+        for tables in views:
+            pipe_id = tables[0].name if len(tables) == 1 else PIPE_ID
+            ingest(LedgerStore(spark, root, tables), blocks, slots, pipe_id)
+        ledger = open_ledger(spark, root)
+        for table in model.TABLES:
+            place = f"{stage} AS stage", f"'{table.name}' AS table_name"
+            sizes.append(ledger[table].selectExpr(*place, "count(*) AS n", "max(slot) AS last"))
+
+    before = F.lag("n", default=0).over(Window.partitionBy("table_name").orderBy("stage"))
+    return (
+        reduce(DataFrame.unionByName, sizes)
+        .select("stage", "table_name", "n", F.col("n") - before, "last")
+        .toDF("stage", "table_name", "total_rows", "added_rows", "latest_slot")
+    )
+
+
 def quarantine_instructions(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sealbook.ingest.load import ingest
+from sealbook.functions.times import fits_timestamp
+from sealbook.ingest.load import backfill, ingest
 from sealbook.ingest.store import LedgerStore
 from sealbook.model import FIRST_SLOT, INT, LONG, PROGRAM_ID, TEXT, TIME, SlotRange, struct_of
 from sealbook.operators.pruning import near_slots_of
@@ -18,9 +22,11 @@ FEED = "feed"
 BLOCKS = "blocks"
 INVALID_LINES = "invalid_lines"
 LINE_STATUS = "line_status"
+DISPLACED_LINES = "displaced_lines"
 
 _TABLES = {
-    BLOCKS: FEED_BLOCK,
+    BLOCKS: StructType([*FEED_BLOCK, LINE["line_id"]]),
+    DISPLACED_LINES: struct_of(line_id=LONG, slot=LONG),
     INVALID_LINES: LINE,
     LINE_STATUS: struct_of(
         line_id=LONG, status=TEXT, slot=LONG, timestamp=TIME, instruction_count=INT
@@ -31,44 +37,72 @@ _TABLES = {
 def split_block_lines(lines: DataFrame, output: str) -> BatchedTables:
     """Parse the lines once, and store typed ``blocks``, ``invalid_lines`` and each ``line_status``.
 
-    A later run into the same place takes only the lines with higher landing numbers. Lines that
-    come without a ``line_id`` are numbered here, after all earlier ones.
+    A later run into the same place takes the lines that it has not seen, whatever their numbers.
+    Lines that come without a ``line_id`` are numbered here, after all earlier ones.
 
-    Of several valid lines for one slot the first counts, and the others are repeats. They are found
-    on slots and line numbers alone and taken out by line number, so blocks are never grouped.
+    Of several valid lines for one slot the one with the lowest number counts, even if it comes in a
+    later run, and the others are repeats. They are found on slots and line numbers alone and taken
+    out by line number, so blocks are never grouped. Read the result with ``line_statuses`` and
+    ``counted_blocks``.
     """
     stored = BatchedTables(lines.sparkSession, output)
     stored.create(_TABLES)
-    checked = stored.read(LINE_STATUS)
-    last_id = checked.agg(F.max("line_id")).first()[0] if stored.history() else None
-    if "line_id" not in lines.columns:
-        lines = lines.withColumn("line_id", F.monotonically_increasing_id() + (last_id or 0) + 1)
-    elif last_id is not None:
-        lines = lines.where(F.col("line_id") > last_id)
-
     with scratch(lines.sparkSession) as keep:
-        parsed = keep(parse_block_lines(lines))
+        parsed = keep(parse_block_lines(_unseen(lines, stored, keep)))
         valid = parsed.where("status = 'ok'")
-        firsts = (
-            valid.unionByName(checked.where("status = 'ok'"), allowMissingColumns=True)
-            .groupBy("slot")
-            .agg(F.min("line_id").alias("line_id"))
-        )
-        repeats = keep(valid.select("line_id").join(firsts, "line_id", "left_anti"))
-        marked = parsed.join(repeats.withColumn("repeated", F.lit("repeat")), "line_id", "left")
+        rivals = valid.selectExpr("line_id", "slot", "true AS is_new")
+        if stored.history():
+            counted = near_slots_of(valid, counted_blocks(stored))
+            rivals = rivals.union(counted.selectExpr("line_id", "slot", "false"))
+        firsts = rivals.groupBy("slot").agg(F.min("line_id").alias("line_id"))
+        repeats = keep(rivals.join(firsts, "line_id", "left_anti"))
+
+        marked = parsed.join(repeats.selectExpr("line_id", "'repeat' AS lost"), "line_id", "left")
         statuses = marked.selectExpr(
             "line_id",
-            "coalesce(repeated, status) AS status",
+            "coalesce(lost, status) AS status",
             "slot",
-            "timestamp_seconds(block_time) AS timestamp",
+            f"if({fits_timestamp('block_time')}, timestamp_seconds(block_time), NULL) AS timestamp",
             "if(slot IS NULL, NULL, coalesce(array_size(instructions), 0)) AS instruction_count",
         )
-        blocks = valid.join(repeats, "line_id", "left_anti")
-        invalid = parsed.where("status = 'invalid'")
-        stored.publish("lines", {BLOCKS: blocks, INVALID_LINES: invalid, LINE_STATUS: statuses})
+        tables = {
+            BLOCKS: valid.join(repeats, "line_id", "left_anti"),
+            DISPLACED_LINES: repeats.where("NOT is_new"),
+            INVALID_LINES: parsed.where("status = 'invalid'"),
+            LINE_STATUS: statuses,
+        }
+        stored.publish("lines", tables)
     return stored
 
 
+def line_statuses(feed: BatchedTables) -> DataFrame:
+    """The status of every line as it stands now."""
+    statuses, displaced = feed.read(LINE_STATUS), feed.read(DISPLACED_LINES)
+    marked = statuses.join(displaced.selectExpr("line_id", "'repeat' AS lost"), "line_id", "left")
+    return marked.withColumn("status", F.coalesce("lost", "status")).drop("lost")
+
+
+def counted_blocks(feed: BatchedTables) -> DataFrame:
+    """The block and ``line_id`` of each slot's 'ok' line."""
+    blocks, displaced = feed.read(BLOCKS), feed.read(DISPLACED_LINES)
+    return blocks if displaced.isEmpty() else blocks.join(displaced, "line_id", "left_anti")
+
+
+def _unseen(
+    lines: DataFrame, feed: BatchedTables, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The lines without a status yet. Late ones are found by number, so no known text is moved."""
+    seen = feed.read(LINE_STATUS).select("line_id")
+    last_id = seen.agg(F.max("line_id")).first()[0] if feed.history() else None
+    if "line_id" not in lines.columns:
+        return lines.withColumn("line_id", F.monotonically_increasing_id() + (last_id or 0) + 1)
+    if last_id is None:
+        return lines
+    newer, older = lines.where(f"line_id > {last_id}"), lines.where(f"line_id <= {last_id}")
+    late = keep(older.select("line_id").join(seen, "line_id", "left_anti"))
+    return newer if late.isEmpty() else newer.unionByName(older.join(late, "line_id", "left_semi"))
+
+
 def blocks_in_text(text: DataFrame, store: LedgerStore) -> DataFrame:
     """The blocks to ingest from feed lines that were read as text, with ``spark.read.text``.
 
@@ -77,16 +111,16 @@ def blocks_in_text(text: DataFrame, store: LedgerStore) -> DataFrame:
     """
     feed = split_block_lines(text.toDF("line"), f"{store.root}/{FEED}")
     these = feed.read(LINE_STATUS, feed.history()[-1:]).select("slot").dropna()
-    return near_slots_of(these, feed.read(BLOCKS)).join(these.distinct(), "slot", "left_semi")
+    return near_slots_of(these, counted_blocks(feed)).join(these.distinct(), "slot", "left_semi")
 
 
 def validate_block_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Split landed lines into typed blocks and a quarantine; return the status of every line.
 
-    The status is 'blank', 'invalid', 'repeat' or 'ok'.
+    The status is 'blank', 'invalid', 'repeat' or 'ok'. A time that no timestamp can hold is null.
     """
     lines = read_block_lines(spark, source)
-    return split_block_lines(lines, output or work_folder(spark, "feed")).read(LINE_STATUS)
+    return line_statuses(split_block_lines(lines, output or work_folder(spark, "feed")))
 
 
 def ingest_block_lines(
@@ -99,9 +133,15 @@ def ingest_block_lines(
 ) -> DataFrame:
     """Ingest the blocks of landed lines into the five tables; return one row per stored record.
 
-    The typed blocks and the invalid lines are kept in ``feed`` under the store's root.
+    The typed blocks and the invalid lines are kept in ``feed`` under the store's root. If a late
+    line takes over a slot, its records replace those that the slot had.
     """
     store = LedgerStore(spark, output or work_folder(spark, "ledger"))
     feed = split_block_lines(read_block_lines(spark, source), f"{store.root}/{FEED}")
-    ingest(store, feed.read(BLOCKS), SlotRange(first_slot, last_slot), PIPE_ID, program_id)
+    blocks, slots = counted_blocks(feed), SlotRange(first_slot, last_slot)
+    ingest(store, blocks, slots, PIPE_ID, program_id)
+
+    displaced = feed.read(DISPLACED_LINES)
+    if (count := displaced.count()) and not store.has_batch(label := f"displaced-{count}"):
+        backfill(store, blocks.join(displaced, "slot", "left_semi"), slots, program_id, label)
     return store.records()

@@ -7,13 +7,15 @@ after a crash at any point.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealbook.ingest.decode import PLACE, decode_blocks, records_for, undecodable
-from sealbook.ingest.store import ORIGIN, QUARANTINE, STORED_SLOTS, LedgerStore
-from sealbook.model import ALL_SLOTS, INDEXED_SLOTS, PROGRAM_ID, SlotRange
+from sealbook.ingest.decode import PLACE, UNKNOWN, decode_blocks, records_for, undecodable
+from sealbook.ingest.store import ORIGIN, QUARANTINE, STORED_SLOTS, LedgerStore, Rows, table_mask
+from sealbook.model import INDEXED_SLOTS, PROGRAM_ID, SlotRange, of_type
 from sealbook.operators.pruning import near_slots_of
 from sealbook.sinks.folders import scratch
 from sealbook.sources.cursors import PIPE_ID, acknowledgement
@@ -32,22 +34,32 @@ def ingest(
     """Store the records of the blocks in range that are new to the store; count those blocks.
 
     Blocks may come late, repeatedly and in any order, because the store remembers every slot that
-    it holds. The greatest new slot is acknowledged, also if its block has no records.
+    each table holds. The greatest new slot is acknowledged, also if its block has no records.
     """
     store.create()
-    blocks = blocks.where(slots.covers())
+    blocks, wanted = blocks.where(slots.covers()), table_mask(store.tables)
     with scratch(store.spark) as keep:
         offered = keep(_offered_slots(store, blocks))
-        known, new, newest = offered.selectExpr(
-            "count_if(is_known)", "count_if(NOT is_known)", "max(if(is_known, NULL, slot))"
-        ).first()
-        if known:
-            blocks = blocks.join(offered.where("is_known"), "slot", "left_anti")
-        if new:
-            tables = _routed(keep(decode_blocks(blocks, store.tables, program_id)), store)
-            tables[STORED_SLOTS] = offered.where("NOT is_known")
-            store.publish("ingest", tables, acknowledgement(store.spark, pipe_id, newest))
-    log.info("%s: %d new blocks up to slot %s, %d known ones", store.root, new, newest, known)
+        # There is at most one kind of slot for each set of tables.
+        figures = F.count("*").alias("size"), F.max("slot").alias("newest")
+        kinds = offered.groupBy("held_by").agg(*figures).collect()
+        new_kinds = [kind for kind in kinds if wanted & ~kind.held_by]
+
+        def decode_lacking(held_by: int) -> DataFrame:
+            others = offered.where(f"held_by != {held_by}")
+            these = blocks.join(others, "slot", "left_anti") if len(kinds) > 1 else blocks
+            lacking = [table for table in store.tables if not table_mask([table]) & held_by]
+            decoded = decode_blocks(these, lacking, program_id)
+            # What belongs to no table was quarantined by the first job that took the slot.
+            return decoded.where(~of_type(UNKNOWN)) if held_by else decoded
+
+        newest = max((kind.newest for kind in new_kinds), default=None)
+        if new_kinds:
+            parts = {kind.held_by: keep(decode_lacking(kind.held_by)) for kind in new_kinds}
+            rows = _routed(parts, offered.where(f"{wanted} & ~held_by != 0"), store)
+            store.append("ingest", rows, acknowledgement(store.spark, pipe_id, newest))
+    new = sum(kind.size for kind in new_kinds)
+    log.info("%s: %d new blocks up to slot %s", store.root, new, newest)
     return new
 
 
@@ -60,9 +72,8 @@ def import_ledger(store: LedgerStore, ledger: Ledger, cursors: DataFrame | None
         raise ValueError(f"cannot import into {store.root}: it already holds a ledger")
     no_origin = {column.name: F.lit(None).cast(column.dataType) for column in ORIGIN}
     tables = {table.name: ledger[table].withColumns(no_origin) for table in store.tables}
-    slots = ledger.stacked("slot", tables=store.tables).select("slot")
-    tables[STORED_SLOTS] = slots.distinct()
-    store.publish("import", tables, cursors)
+    slots = ledger.stacked("slot", tables=store.tables).select("slot").distinct()
+    store.append("import", {**tables, STORED_SLOTS: _held(slots, store)}, cursors)
 
 
 def resume(
@@ -77,32 +88,42 @@ def resume(
     unacknowledged = SlotRange(cursor + 1)
     if not store.read(STORED_SLOTS).where(unacknowledged.covers()).isEmpty():
         log.warning("%s: dropping the rows above slot %d, never acknowledged", store.root, cursor)
-        store.publish("rollback", {}, replaces=unacknowledged)
+        store.replace("rollback", unacknowledged, {})
     ingest(store, blocks, unacknowledged, pipe_id, program_id)
     return cursor
 
 
 def backfill(
-    store: LedgerStore, blocks: DataFrame, slots: SlotRange, program_id: str = PROGRAM_ID
+    store: LedgerStore,
+    blocks: DataFrame,
+    slots: SlotRange,
+    program_id: str = PROGRAM_ID,
+    label: str = "backfill",
 ) -> None:
     """For each slot in range that has a block, replace the stored rows by the block's records.
 
-    Only the stretch from the first to the last such slot that has stored rows is rewritten, so
-    filling an outage rewrites nothing. The cursor stays where it is.
+    The cursor stays where it is.
     """
     store.create()
     blocks = blocks.where(slots.covers())
     with scratch(store.spark) as keep:
-        tables = _routed(keep(decode_blocks(blocks, store.tables, program_id)), store)
-        tables[STORED_SLOTS] = block_slots = keep(blocks.select("slot").distinct())
-        taken = store.read(STORED_SLOTS).where(slots.covers()).join(block_slots, "slot")
-        first, last = taken.agg(F.min("slot"), F.max("slot")).first()
-        rewritten = None if first is None else SlotRange(first, last)
-        if rewritten:
-            for name, fresh in tables.items():
-                stored = store.read(name).where(rewritten.covers())
-                tables[name] = stored.join(block_slots, "slot", "left_anti").unionByName(fresh)
-        store.publish("backfill", tables, replaces=rewritten)
+        decoded = keep(decode_blocks(blocks, store.tables, program_id))
+        replace_slots(store, decoded, keep(blocks.select("slot").distinct()), label)
+
+
+def replace_slots(store: LedgerStore, decoded: DataFrame, slots: DataFrame, label: str) -> None:
+    """Make these slots hold just their decoded instructions.
+
+    Only the stretch from the first to the last of them that has stored rows is rewritten, so
+    filling an outage rewrites nothing.
+    """
+    rows = _routed({0: decoded}, slots, store)
+    taken = near_slots_of(slots, store.read(STORED_SLOTS)).join(slots, "slot")
+    first, last = taken.agg(F.min("slot"), F.max("slot")).first()
+    if first is None:
+        store.append(label, rows)
+    else:
+        store.replace(label, SlotRange(first, last), rows, slots)
 
 
 def consolidate(store: LedgerStore) -> None:
@@ -113,20 +134,27 @@ def consolidate(store: LedgerStore) -> None:
     order = {table.name: ("slot", table.key, "transaction_hash") for table in store.tables}
     order |= {QUARANTINE: PLACE, STORED_SLOTS: ("slot",)}
     tables = {name: store.read(name).repartitionByRange(*keys) for name, keys in order.items()}
-    store.publish("consolidate", tables, replaces=ALL_SLOTS)
+    store.rewrite("consolidate", tables)
 
 
 def _offered_slots(store: LedgerStore, blocks: DataFrame) -> DataFrame:
-    """The blocks' distinct slots, and whether the store already holds each."""
-    offered = blocks.select("slot").distinct()
-    if store.is_empty():
-        return offered.withColumn("is_known", F.lit(False))
-    stored = near_slots_of(blocks, store.read(STORED_SLOTS))
-    marked = offered.join(stored.withColumn("is_known", F.lit(True)), "slot", "left")
-    return marked.fillna({"is_known": False})
-
-
-def _routed(decoded: DataFrame, store: LedgerStore) -> dict[str, DataFrame]:
-    """The rows that decoded instructions give to the store's tables and to its quarantine."""
-    records = {table.name: records_for(decoded, table) for table in store.tables}
-    return {**records, QUARANTINE: undecodable(decoded)}
+    """The blocks' distinct slots, and the tables that each is already ``held_by``."""
+    offered = blocks.selectExpr("slot", "0 AS held_by")
+    if not store.is_empty():
+        offered = offered.unionByName(near_slots_of(blocks, store.read(STORED_SLOTS)))
+    merged = offered.groupBy("slot").agg(F.bit_or("held_by"), F.min("held_by") == 0)
+    return merged.toDF("slot", "held_by", "is_offered").where("is_offered").drop("is_offered")
+
+
+def _held(slots: DataFrame, store: LedgerStore) -> DataFrame:
+    return slots.selectExpr("slot", f"{table_mask(store.tables)} AS held_by")
+
+
+def _routed(parts: Mapping[int, DataFrame], slots: DataFrame, store: LedgerStore) -> Rows:
+    """The rows for a store. ``parts`` were decoded for the tables outside the mask in their key."""
+    rows = {QUARANTINE: list(map(undecodable, parts.values())), STORED_SLOTS: [_held(slots, store)]}
+    for table in store.tables:
+        own = (decoded for held_by, decoded in parts.items() if not table_mask([table]) & held_by)
+        records = [records_for(decoded, table) for decoded in own]
+        rows[table.name] = records or [store.read(table.name).limit(0)]
+    return {name: reduce(DataFrame.unionByName, frames) for name, frames in rows.items()}

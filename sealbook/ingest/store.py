@@ -6,16 +6,20 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sealbook.model import ALL_SLOTS, INT, LONG, TABLES, TEXT, SlotRange, Table, struct_of
 from sealbook.sinks.batches import BatchedTables
 from sealbook.sources.cursors import CURSOR, CURSOR_TABLE, PIPE_ID, cursor_of
+from sealbook.sources.ledger import WEIGHT, change_schema
 from sealbook.summaries.hourly import SUMMARIES, HourlySummary
 
 QUARANTINE = "quarantine"
 STORED_SLOTS = "stored_slots"
 
+Rows = Mapping[str, DataFrame]
+
 # Where a record came from. These follow a table's own columns, and are null on imported rows.
 ORIGIN = struct_of(transaction_index=INT, instruction_address=TEXT, data_bytes=INT)
 
@@ -29,10 +33,16 @@ _QUARANTINED = struct_of(
 )
 
 
+def table_mask(tables: Sequence[Table]) -> int:
+    """A set of ledger tables as a number with one bit for each."""
+    return sum(1 << TABLES.index(table) for table in tables)
+
+
 class LedgerStore:
     """A ledger under one root folder. Every change reaches all of its tables at once.
 
-    ``tables`` can narrow a store to some of the five ledger tables.
+    ``tables`` can narrow a job's view to some of the five ledger tables. Jobs with different views
+    can share a root, since the store remembers for each slot which tables have taken it.
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: Sequence[Table] = TABLES) -> None:
@@ -44,12 +54,13 @@ class LedgerStore:
 
     def create(self) -> None:
         """Create the ledger tables, their summaries and the bookkeeping tables, if absent."""
-        self._stored.create(
+        self._stored.extend(
             {
                 **{table.name: StructType([*table.schema, *ORIGIN]) for table in self.tables},
+                **{table.change_log: change_schema(table) for table in self.tables},
                 **{summary.name: summary.schema for summary in self._summaries},
                 QUARANTINE: _QUARANTINED,
-                STORED_SLOTS: struct_of(slot=LONG),
+                STORED_SLOTS: struct_of(slot=LONG, held_by=INT),
                 CURSOR_TABLE: CURSOR,
             }
         )
@@ -57,8 +68,17 @@ class LedgerStore:
     def exists(self) -> bool:
         return self._stored.exists()
 
+    def present_tables(self) -> list[Table]:
+        """The ledger tables that any job has created under the root."""
+        declared = self._stored.schemas
+        return [table for table in TABLES if table.name in declared]
+
+    def version(self) -> int:
+        """How many batches have been published."""
+        return len(self._stored.history())
+
     def is_empty(self) -> bool:
-        return not self._stored.history()
+        return not self.version()
 
     def has_batch(self, label: str) -> bool:
         return self._stored.has(label)
@@ -96,36 +116,58 @@ class LedgerStore:
 
     def register_views(self) -> None:
         """Make the tables, summaries, quarantine and cursors available to ``spark.sql``."""
-        for name in (*(table.name for table in self.tables), QUARANTINE):
+        present = self.present_tables()
+        for name in (*(table.name for table in present), QUARANTINE):
             self.read(name).createOrReplaceTempView(name)
-        for summary in self._summaries:
+        for summary in (summary for summary in SUMMARIES if summary.table in present):
             self.summary(summary).createOrReplaceTempView(summary.name)
         self.cursors().createOrReplaceTempView(CURSOR_TABLE)
 
-    def publish(
-        self,
-        label: str,
-        rows: Mapping[str, DataFrame],
-        cursors: DataFrame | None = None,
-        replaces: SlotRange | None = None,
+    def append(self, label: str, rows: Rows, cursors: DataFrame | None = None) -> None:
+        """Add rows. The summaries follow, and ``cursors`` are written after everything else."""
+        counts = {s.name: s.combine(s.changes(rows[s.table.name])) for s in self._summaries}
+        last = {} if cursors is None else {CURSOR_TABLE: cursors}
+        self._stored.publish(label, self._in_order(rows) | counts, last)
+
+    def replace(
+        self, label: str, span: SlotRange, rows: Rows, slots: DataFrame | None = None
     ) -> None:
-        """Add rows by table name, or with ``replaces`` put them in place of a slot range.
+        """Put rows in place of all stored ones in ``span``, or of just those in ``slots``.
 
-        Each file is ordered by slot and key column. The summaries follow by themselves, and
-        ``cursors`` are written only after everything else.
+        The summaries follow, and what really changed is logged for the streams that follow.
         """
-        tables = dict(rows)
-        for table in self.tables:
-            if table.name in rows:
-                tables[table.name] = rows[table.name].sortWithinPartitions("slot", table.key)
-        for summary in self._summaries:
-            name = summary.table.name
-            changes = [summary.changes(rows[name])] if name in rows else []
-            if replaces not in (None, ALL_SLOTS):
-                changes.append(summary.changes(self.read(name).where(replaces.covers()), -1))
-            if changes:
-                tables[summary.name] = summary.combine(reduce(DataFrame.unionByName, changes))
-        if replaces == ALL_SLOTS:
-            cursors = self.cursors() if cursors is None else self.cursors().unionByName(cursors)
-        last = {} if cursors is None else {CURSOR_TABLE: cursors}
-        self._stored.publish(label, tables, last, replaces=replaces)
+        self._require_all_tables()
+        tables, signed = {}, {}
+        for name in (*(table.name for table in self.tables), QUARANTINE, STORED_SLOTS):
+            old = self.read(name).where(span.covers())
+            tables[name] = new = rows.get(name, old.limit(0))
+            if slots is not None:
+                tables[name] = old.join(slots, "slot", "left_anti").unionByName(new)
+                old = old.join(slots, "slot", "left_semi")
+            added = new.withColumn(WEIGHT, F.lit(1))
+            signed[name] = old.withColumn(WEIGHT, F.lit(-1)).unionByName(added)
+        logs = {table.change_log: _net(signed[table.name], table) for table in self.tables}
+        counts = {s.name: s.combine(s.changes(signed[s.table.name])) for s in self._summaries}
+        self._stored.publish(label, self._in_order(tables) | logs | counts, replaces=span)
+
+    def rewrite(self, label: str, rows: Rows) -> None:
+        """Store all present rows again, laid out as given, in one batch that stands for all."""
+        self._require_all_tables()
+        counts = {summary.name: self.summary(summary) for summary in self._summaries}
+        tables = self._in_order(rows) | counts | {CURSOR_TABLE: self.cursors()}
+        self._stored.publish(label, tables, replaces=ALL_SLOTS)
+
+    def _in_order(self, rows: Rows) -> dict[str, DataFrame]:
+        """Each file of a ledger table is ordered by slot and key column."""
+        ordered = {t.name: rows[t.name].sortWithinPartitions("slot", t.key) for t in self.tables}
+        return {**rows, **ordered}
+
+    def _require_all_tables(self) -> None:
+        if others := [table.name for table in self.present_tables() if table not in self.tables]:
+            raise ValueError(f"replacing rows in {self.root} must include its tables {others}")
+
+
+def _net(signed: DataFrame, table: Table) -> DataFrame:
+    """Weighted rows, without those that were removed and added again unchanged."""
+    net = signed.groupBy(*table.columns).agg(F.sum(WEIGHT).cast("int").alias("net"))
+    return net.withColumn(WEIGHT, F.expr("explode(array_repeat(int(sign(net)), abs(net)))"))

@@ -62,6 +62,11 @@ class Table:
     def name(self) -> str:
         return f"{self.label}_raw"
 
+    @property
+    def change_log(self) -> str:
+        """Where a store lists the rows that replacements added to this table or removed from it."""
+        return f"{self.label}_changes"
+
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()

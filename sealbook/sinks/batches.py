@@ -3,12 +3,13 @@
 A batch is written into a staging folder and then renamed into place::
 
     <root>/_tables.json                                  the declared schemas
+    <root>/_tables.2.<table>.json                        those of tables added from batch 2 on
     <root>/00000001.history.add/<table>/part-*.parquet
     <root>/00000002.backfill.replace_100_200/<table>/...
 
 That one rename is the commit: readers see all tables of a batch or none, and a run that dies
-leaves only a staging folder that nobody reads. A batch either adds rows or replaces a slot range
-of everything before it. Stored files are never changed or deleted.
+leaves only a staging folder that nobody reads. A batch adds rows, replaces a slot range of
+everything before it, or stands in for the latest batches. No stored file is changed or deleted.
 
 Each root takes one writer at a time and needs a file system that renames folders atomically.
 """
@@ -19,7 +20,7 @@ import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,8 @@ SCHEMA_FILE = "_tables.json"
 STAGING = "_staging"
 
 _LABEL = r"[\w-]+"
-_BATCH_NAME = re.compile(rf"(\d+)\.({_LABEL})\.(add|replace_(-?\d*)_(-?\d*))")
+_BATCH_NAME = re.compile(rf"(\d+)\.({_LABEL})\.(?:add|fold_(\d+)|replace_(-?\d*)_(-?\d*))")
+_SCHEMA_NAME = re.compile(r"_tables(?:\.(\d+)\.\w+)?\.json")
 
 
 @dataclass(frozen=True)
@@ -43,10 +45,11 @@ class Batch:
     number: int
     label: str
     replaces: SlotRange | None
+    folds_from: int | None = None
 
     @property
     def name(self) -> str:
-        effect = "add"
+        effect = f"fold_{self.folds_from}" if self.folds_from else "add"
         if self.replaces:
             ends = (self.replaces.first, self.replaces.last)
             effect = "replace_" + "_".join("" if end is None else str(end) for end in ends)
@@ -56,9 +59,9 @@ class Batch:
     def named(name: str) -> Batch | None:
         if not (match := _BATCH_NAME.fullmatch(name)):
             return None
-        number, label, effect, *ends = match.groups()
-        replaces = None if effect == "add" else SlotRange(*(int(e) if e else None for e in ends))
-        return Batch(int(number), label, replaces)
+        folds_from, *ends = (int(digits) if digits else None for digits in match.groups()[2:])
+        replaces = None if match[4] is None else SlotRange(*ends)
+        return Batch(int(match[1]), match[2], replaces, folds_from)
 
 
 class BatchedTables:
@@ -67,6 +70,7 @@ class BatchedTables:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._schemas_in = cache(self._read_schemas)
 
     def exists(self) -> bool:
         return self.folder.has(SCHEMA_FILE)
@@ -74,27 +78,37 @@ class BatchedTables:
     def create(self, schemas: Mapping[str, StructType]) -> None:
         """Create the tables if they are absent, and refuse a root that holds other ones."""
         if not self.exists():
-            staged = f"{STAGING}/{uuid4().hex}"
-            declared = {name: schema.toNullable().jsonValue() for name, schema in schemas.items()}
-            self.folder.write_text(staged, json.dumps(declared))
-            self.folder.rename(staged, SCHEMA_FILE)
+            self._declare(schemas, SCHEMA_FILE)
         if _outline(self.schemas) != _outline(schemas):
             raise ValueError(f"{self.folder.path} holds other tables: {_outline(self.schemas)}")
 
-    @cached_property
+    def extend(self, schemas: Mapping[str, StructType]) -> None:
+        """Create the absent ones of these tables, in a new root or beside some others of them."""
+        if not self.exists():
+            return self.create(schemas)
+        held, wanted = _outline(self.schemas), _outline(schemas)
+        shared = held.keys() & wanted.keys()
+        if not shared or any(held[name] != wanted[name] for name in shared):
+            raise ValueError(f"{self.folder.path} holds other tables: {held}")
+        if absent := {name: schema for name, schema in schemas.items() if name not in held}:
+            self._declare(absent, f"_tables.{_next_number(self.history())}.{min(absent)}.json")
+
+    @property
     def schemas(self) -> dict[str, StructType]:
-        declared = json.loads(self.folder.read_text(SCHEMA_FILE))
-        return {name: StructType.fromJson(schema) for name, schema in declared.items()}
+        return {name: schema for name, (schema, _) in self._declared().items()}
 
     def history(self) -> list[Batch]:
         """Every published batch, oldest first."""
         return [batch for batch in map(Batch.named, self.folder.names()) if batch]
 
     def current(self) -> list[Batch]:
-        """The batches that make up the tables: those from the last full replacement on."""
-        history = self.history()
-        start = max((n for n, b in enumerate(history) if b.replaces == ALL_SLOTS), default=0)
-        return history[start:]
+        """The batches that make up the tables: all that no later one has made unnecessary."""
+        batches: list[Batch] = []
+        for batch in self.history():
+            if first_unneeded := 1 if batch.replaces == ALL_SLOTS else batch.folds_from:
+                batches = [earlier for earlier in batches if earlier.number < first_unneeded]
+            batches.append(batch)
+        return batches
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label was ever published."""
@@ -104,8 +118,7 @@ class BatchedTables:
         """A table's rows now, or as of an earlier result of ``current``."""
         batches = self.current() if batches is None else batches
         start = max((n for n, batch in enumerate(batches) if batch.replaces), default=0)
-        paths = [self.folder / f"{batch.name}/{table}" for batch in batches[start:]]
-        rows = self.spark.read.schema(self.schemas[table]).parquet(*paths)
+        rows = self._files_of(table, batches[start:])
         if start == 0:
             return rows
         earlier = self.read(table, batches[:start]).where(~batches[start].replaces.covers())
@@ -113,39 +126,67 @@ class BatchedTables:
 
     def read_log(self, table: str) -> DataFrame:
         """A table from which replacing a part of the slots takes nothing away."""
-        paths = [self.folder / f"{batch.name}/{table}" for batch in self.current()]
-        return self.spark.read.schema(self.schemas[table]).parquet(*paths)
+        return self._files_of(table, self.current())
 
-    def read_stream(self, table: str, **options: object) -> DataFrame:
-        """The rows of adding batches as they are published. Replacements are not passed on."""
-        reader = self.spark.readStream.schema(self.schemas[table]).options(**options)
-        return reader.parquet(self.folder / f"*.add/{table}")
+    def pattern(self, added: str, replacing: str) -> str:
+        """The path of one table in all adding batches and another in all replacing ones."""
+        return self.folder / f"{{*.add/{added},*.replace_*/{replacing}}}"
 
     def publish(
-        self, label: str, *steps: Mapping[str, DataFrame], replaces: SlotRange | None = None
+        self,
+        label: str,
+        *steps: Mapping[str, DataFrame],
+        replaces: SlotRange | None = None,
+        folds_from: int | None = None,
     ) -> None:
         """Write one batch and commit it.
 
         Each step maps table names to rows. Steps are written one after another, the tables of a
-        step side by side. Tables that no step names get no rows.
+        step side by side. Tables that no step names get no rows. With ``folds_from``, the rows
+        stand in for the batch of that number and all later ones.
         """
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a batch label takes only letters, digits, '_' and '-': {label!r}")
-        staged, history = f"{STAGING}/{uuid4().hex}", self.history()
+        staged, history, schemas = f"{STAGING}/{uuid4().hex}", self.history(), self.schemas
 
         def write(entry: tuple[str, DataFrame]) -> None:
             table, rows = entry
-            columns = self.schemas[table].fieldNames()
+            columns = schemas[table].fieldNames()
             rows.selectExpr(*columns).write.parquet(self.folder / f"{staged}/{table}")
 
         for step in steps:
             run_concurrently(self.spark, write, step.items())
-        for table in set(self.schemas).difference(*steps):
+        for table in set(schemas).difference(*steps):
             self.folder.make(f"{staged}/{table}")
         if self.history() != history:
             raise RuntimeError(f"another job wrote to {self.folder.path}; nothing was committed")
-        number = history[-1].number + 1 if history else 1
-        self.folder.rename(staged, Batch(number, label, replaces).name)
+        self.folder.rename(staged, Batch(_next_number(history), label, replaces, folds_from).name)
+
+    def _declare(self, schemas: Mapping[str, StructType], file: str) -> None:
+        declared = {name: schema.toNullable().jsonValue() for name, schema in schemas.items()}
+        self.folder.write_text(staged := f"{STAGING}/{uuid4().hex}", json.dumps(declared))
+        self.folder.rename(staged, file)
+
+    def _read_schemas(self, file: str) -> dict[str, StructType]:
+        declared = json.loads(self.folder.read_text(file))
+        return {name: StructType.fromJson(schema) for name, schema in declared.items()}
+
+    def _declared(self) -> dict[str, tuple[StructType, int]]:
+        """Each table's schema, and the number of the first batch that has the table."""
+        return {
+            name: (schema, int(file[1] or 1))
+            for file in filter(None, map(_SCHEMA_NAME.fullmatch, self.folder.names()))
+            for name, schema in self._schemas_in(file[0]).items()
+        }
+
+    def _files_of(self, table: str, batches: Sequence[Batch]) -> DataFrame:
+        schema, since = self._declared()[table]
+        paths = (self.folder / f"{each.name}/{table}" for each in batches if each.number >= since)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+def _next_number(history: Sequence[Batch]) -> int:
+    return history[-1].number + 1 if history else 1
 
 
 def _outline(schemas: Mapping[str, StructType]) -> dict[str, str]:

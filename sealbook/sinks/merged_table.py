@@ -14,6 +14,7 @@ from sealbook.sinks.batches import Batch, BatchedTables
 Combine = Callable[[DataFrame], DataFrame]
 
 _ROWS = "rows"
+_HOLDING = "__holding_"
 
 
 class MergedTable:
@@ -25,7 +26,8 @@ class MergedTable:
 
     A small table is rewritten with every batch. Rewriting a large one for each batch would cost
     far more than the batch, so there the combined changes are stored beside it, applied on reading,
-    and folded in once they have grown as large as the table, or ``max_pending`` of them wait.
+    and folded in once they have grown as large as the table. Until then, whenever ``max_pending``
+    of them wait, the smaller ones are folded with each other.
     """
 
     def __init__(
@@ -49,33 +51,46 @@ class MergedTable:
         """Create the table if it is absent."""
         self._stored.create({_ROWS: schema})
 
-    def merge(self, changes: DataFrame, label: str | None = None) -> None:
+    def merge(self, changes: DataFrame, label: str | None = None, contents: str = "") -> None:
         """Insert new keys and update known ones.
 
         Changes that must not be applied twice, such as counts, need a ``label``: one that was
-        merged before changes nothing.
+        merged before changes nothing. ``contents`` can describe the rows behind the label, so that
+        other rows under a used label are refused instead of lost.
         """
         self.create(changes.schema)
-        if label and self._stored.has(label):
-            return
-        label = label or "merge"
+        name = _HOLDING.join(filter(None, (label or "merge", contents)))
+        for batch in self._stored.history():
+            if batch.label.partition(_HOLDING)[0] == label:
+                if batch.label == name:
+                    return
+                raise ValueError(
+                    f"{self.root} already took other rows as {label!r}; "
+                    "pass only new rows, with a new label"
+                )
+
         batches = self._stored.current()
-        if self._rewrite_is_due(batches):
-            merged = self._combine(changes.unionByName(self._stored.read(_ROWS, batches)))
-            self._stored.publish(label, {_ROWS: merged}, replaces=ALL_SLOTS)
+        folded = batches[self._first_to_fold(batches) :]
+        rows = {_ROWS: self._combine(changes.unionByName(self._stored.read(_ROWS, folded)))}
+        if folded == batches:
+            self._stored.publish(name, rows, replaces=ALL_SLOTS)
         else:
-            self._stored.publish(label, {_ROWS: self._combine(changes)})
+            self._stored.publish(name, rows, folds_from=folded[0].number if folded else None)
 
     def read(self) -> DataFrame:
         batches = self._stored.current()
         rows = self._stored.read(_ROWS, batches)
         return self._combine(rows) if len(batches) > 1 else rows
 
-    def _rewrite_is_due(self, batches: Sequence[Batch]) -> bool:
-        if len(batches) > self._max_pending:
-            return True
+    def _first_to_fold(self, batches: Sequence[Batch]) -> int:
+        """How many of the stored batches the next one leaves as they are."""
         sizes = [self._stored.folder.size(batch.name) for batch in batches]
-        return sum(sizes) <= self._small_bytes or sum(sizes[1:]) >= sizes[0]
+        if sum(sizes) <= self._small_bytes or sum(sizes[1:]) >= sizes[0]:
+            return 0
+        if len(sizes) <= self._max_pending:
+            return len(sizes)
+        outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        return next(outgrown, len(sizes) - 1)
 
 
 def greatest_per(*keys: str) -> Combine:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sealbook.functions.strict_json import from_json_object
-from sealbook.functions.times import fits_timestamp
+from sealbook.functions.strict_json import with_json_object
 from sealbook.model import INT, LONG, TEXT, struct_of
 from sealbook.sources.blocks import block_schema
-from sealbook.sources.ledger import table_path
+from sealbook.sources.ledger import BYTES_PER_BATCH, file_stream, table_path
 
 LINE = struct_of(line_id=LONG, line=TEXT)
 FEED_BLOCK = block_schema(data_type=TEXT)
@@ -39,9 +38,11 @@ def read_block_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LINE).parquet(table_path(folder, "block_lines"))
 
 
-def stream_text(spark: SparkSession, landing: str, files_per_batch: int = 1_000) -> DataFrame:
+def stream_text(
+    spark: SparkSession, landing: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """The lines of the text files that are put into a landing folder, as a stream."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(landing)
+    return file_stream(spark, bytes_per_batch).text(landing)
 
 
 def parse_block_lines(lines: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def parse_block_lines(lines: DataFrame) -> DataFrame:
     status = F.expr(rf"""CASE
         WHEN line IS NULL OR line RLIKE r'\A[ \t\r\n]*+\z' THEN 'blank'
         WHEN json.header.number IS NOT NULL
-            AND {fits_timestamp("json.header.timestamp")}
+            AND json.header.timestamp IS NOT NULL
             AND ({has_mistyped_text}) IS NOT TRUE THEN 'ok'
         ELSE 'invalid'
     END""")
@@ -72,7 +73,7 @@ def parse_block_lines(lines: DataFrame) -> DataFrame:
         for value, column in zip((*header, "json.transactions", instructions), FEED_BLOCK)
     )
     return (
-        lines.withColumn("json", from_json_object("line", _FEED_JSON))
+        with_json_object(lines, "line", _FEED_JSON)
         .withColumn("status", status)
         .select("line_id", "status", F.expr("if(status = 'invalid', line, NULL) AS line"), *block)
     )

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sealbook.model import INT, LONG, TEXT, TEXTS, struct_of
-from sealbook.sources.ledger import table_path
+from sealbook.sources.ledger import BYTES_PER_BATCH, file_stream, table_path
+
+# The blocks that wait for ingest, and those that were fetched again to check the ledger against.
+WAITING_BLOCKS = "chain_blocks"
+ARCHIVE_BLOCKS = "archive_blocks"
 
 
 def block_schema(data_type: T.DataType) -> T.StructType:
@@ -33,15 +37,16 @@ def block_schema(data_type: T.DataType) -> T.StructType:
 BLOCK = block_schema(T.BinaryType())
 
 
-def read_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``chain_blocks`` table of a folder. A block can be there several times."""
-    return spark.read.schema(BLOCK).parquet(table_path(folder, "chain_blocks"))
+def read_blocks(spark: SparkSession, folder: str, table: str = WAITING_BLOCKS) -> DataFrame:
+    """A folder's table of blocks. A block can be there several times."""
+    return spark.read.schema(BLOCK).parquet(table_path(folder, table))
 
 
-def stream_blocks(spark: SparkSession, landing: str, files_per_batch: int = 1_000) -> DataFrame:
+def stream_blocks(
+    spark: SparkSession, landing: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """The blocks in the Parquet files that are put into a landing folder, as a stream."""
-    reader = spark.readStream.schema(BLOCK).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    return file_stream(spark, bytes_per_batch).schema(BLOCK).parquet(landing)
 
 
 def instructions_of(blocks: DataFrame) -> DataFrame:

@@ -4,13 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import cache, reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from sealbook import model
 from sealbook.model import Table, of_type
+from sealbook.session import local_frame
 from sealbook.sinks.batches import BatchedTables
+from sealbook.sinks.folders import Folder
+
+BYTES_PER_BATCH = 16 << 30
+
+# In a store's log of changes, 1 marks a row that was added and -1 one that was removed.
+WEIGHT = "weight"
 
 
 class Ledger:
@@ -99,30 +109,77 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def source_label(source: LedgerSource) -> str:
+    """A batch label for all rows of a source. A folder has its own; DataFrames share one."""
+    if isinstance(source, Ledger):
+        return "ledger"
+    return f"folder-{sha256(str(source).rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def open_ledger(spark: SparkSession, source: LedgerSource) -> Ledger:
     """The ledger in a folder of plain Parquet tables, or in a store that ingest writes.
 
-    A store is read as of this call: batches published later are seen in none of the tables.
+    A store is read as of this call: batches published later are seen in none of the tables. A table
+    that it does not have yet is empty.
     """
     if isinstance(source, Ledger):
         return source
     store = BatchedTables(spark, source)
-    if store.exists():
-        batches = store.current()
-        return Ledger(lambda table: store.read(table.name, batches).selectExpr(*table.columns))
-    return Ledger(lambda t: spark.read.schema(t.schema).parquet(table_path(source, t.name)))
+    if not store.exists():
+        return Ledger(lambda t: spark.read.schema(t.schema).parquet(table_path(source, t.name)))
+    batches, present = store.current(), store.schemas
+
+    def read(table: Table) -> DataFrame:
+        if table.name not in present:
+            return local_frame(spark, [], table.schema)
+        return store.read(table.name, batches).selectExpr(*table.columns)
+
+    return Ledger(read)
+
 
+def change_schema(table: Table) -> StructType:
+    return StructType([*table.schema, StructField(WEIGHT, model.INT)])
 
-def stream_ledger(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> Ledger:
-    """The ledger as streams that follow a store, or table folders into which files are put."""
-    options = {"maxFilesPerTrigger": files_per_batch}
+
+def file_stream(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes files in place, oldest first, at least one and else up to this size."""
+    # By default Spark would skip a file that lands with a time over a week old.
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, schema: StructType, bytes_per_batch: int
+) -> DataFrame:
+    """A plain Parquet table as a stream of its files, those that are put there later included."""
+    if not Folder(spark, table_path(folder, name)).has("."):
+        raise FileNotFoundError(table_path(folder, name))
+    # Spark streams a table that is a single file only if its path is a pattern.
+    pattern = table_path(folder, f"{{{name}}}")
+    return file_stream(spark, bytes_per_batch).schema(schema).parquet(pattern)
+
+
+def stream_ledger(
+    spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH, weighted: bool = False
+) -> Ledger:
+    """The ledger as streams that follow a store, or plain tables to which files are added.
+
+    A store's streams also carry what backfills add. What backfills and rollbacks remove comes with
+    a ``weight`` of -1 if the streams are ``weighted``, and otherwise stops them with an error.
+    """
     store = BatchedTables(spark, folder)
-    if store.exists():
-        return Ledger(lambda t: store.read_stream(t.name, **options).selectExpr(*t.columns))
 
     def follow(table: Table) -> DataFrame:
-        reader = spark.readStream.schema(table.schema).options(**options)
-        return reader.parquet(table_path(folder, table.name))
+        if not store.exists():
+            rows = stream_table(spark, folder, table.name, table.schema, bytes_per_batch)
+            return rows.withColumn(WEIGHT, F.lit(1)) if weighted else rows
+        reader = file_stream(spark, bytes_per_batch).schema(change_schema(table))
+        rows = reader.parquet(store.pattern(table.name, table.change_log)).fillna({WEIGHT: 1})
+        refusal = F.raise_error(
+            f"rows were removed from {table.name} in {folder}, and this job cannot take rows back: "
+            "build it anew from a compacted copy of the ledger"
+        )
+        checked = F.when(F.col(WEIGHT) > 0, True).otherwise(refusal)
+        return rows if weighted else rows.where(checked).drop(WEIGHT)
 
     return Ledger(follow)
 

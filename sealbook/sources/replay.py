@@ -6,18 +6,11 @@ is passed on unchanged and exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sealbook.model import SlotRange
-from sealbook.session import run_concurrently
-from sealbook.sinks.folders import Folder
 
 BATCHES = 3
-_CUT_POINT_SAMPLE = 200
 
 
 def slot_batches(rows: DataFrame, count: int = BATCHES) -> list[SlotRange]:
@@ -25,57 +18,3 @@ def slot_batches(rows: DataFrame, count: int = BATCHES) -> list[SlotRange]:
     lowest, highest = rows.selectExpr("ifnull(min(slot), 0)", "ifnull(max(slot), 0)").first()
     length = (highest - lowest) // count + 1
     return [SlotRange(lowest + n * length, lowest + (n + 1) * length - 1) for n in range(count)]
-
-
-class Replay:
-    """Tables as file ``streams`` that get their rows in several deliveries, in stored order.
-
-    The files are laid out in ``folder``, which must be empty.
-    """
-
-    def __init__(self, folder: Folder, tables: Sequence[DataFrame], deliveries: int) -> None:
-        spark = tables[0].sparkSession
-        self._folder = folder
-        self._tables = range(len(tables))
-
-        def prepare(table: int) -> DataFrame:
-            rows = _with_delivery(tables[table], deliveries)
-            rows.write.partitionBy("delivery").parquet(self._folder / f"waiting/{table}")
-            self._folder.make(f"landed/start/{table}")
-            reader = spark.readStream.schema(tables[table].schema)
-            return reader.parquet(self._folder / f"landed/*/{table}")
-
-        self.streams = run_concurrently(spark, prepare, self._tables)
-        # The deliveries before and after the job's one restart.
-        self.runs = (range(1), range(1, deliveries))
-
-    def feed(self, query: StreamingQuery, deliveries: Iterable[int]) -> None:
-        """Land each delivery for all tables at once and let the query process it; then stop it."""
-        try:
-            for delivery in deliveries:
-                if not self._folder.has(f"landed/{delivery}"):
-                    self._land(delivery)
-                query.processAllAvailable()
-        finally:
-            query.stop()
-
-    def _land(self, delivery: int) -> None:
-        self._folder.make("next")
-        for table in self._tables:
-            if self._folder.has(waiting := f"waiting/{table}/delivery={delivery}"):
-                self._folder.rename(waiting, f"next/{table}")
-        self._folder.rename("next", f"landed/{delivery}")
-
-
-def _with_delivery(rows: DataFrame, deliveries: int) -> DataFrame:
-    """Number runs of about equally many stored rows from 0. A bounded sample places the cuts."""
-    place = F.expr("struct(input_file_name() AS file, monotonically_increasing_id() AS row)")
-    placed = rows.withColumn("_place", place)
-    sample = placed.select("_place.*").orderBy(F.xxhash64("row")).limit(_CUT_POINT_SAMPLE)
-    places = sorted(sample.collect())
-    delivery = F.lit(0)
-    for n in range(1, deliveries if places else 0):
-        cut = places[n * len(places) // deliveries]
-        start = F.struct(F.lit(cut.file).alias("file"), F.lit(cut.row).cast("long").alias("row"))
-        delivery += (F.col("_place") >= start).cast("int")
-    return placed.withColumn("delivery", delivery).drop("_place")

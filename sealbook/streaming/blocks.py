@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,11 +9,11 @@ from sealbook.ingest.lines import blocks_in_text
 from sealbook.ingest.load import ingest
 from sealbook.ingest.store import LedgerStore
 from sealbook.model import INDEXED_SLOTS, PROGRAM_ID, SlotRange
-from sealbook.sinks.folders import scratch_folder, work_folder
-from sealbook.sources.blocks import read_blocks
+from sealbook.sinks.folders import work_folder
+from sealbook.sources.blocks import BLOCK, WAITING_BLOCKS
 from sealbook.sources.cursors import PIPE_ID
-from sealbook.sources.replay import BATCHES, Replay
-from sealbook.streaming.runs import AT_ONCE, cached, start, with_retries
+from sealbook.sources.ledger import BYTES_PER_BATCH, stream_table
+from sealbook.streaming.runs import cached, start, with_retries
 
 
 def start_ingest(
@@ -43,16 +41,13 @@ def start_ingest(
 
 
 def stream_ingest(
-    spark: SparkSession, source: str, output: str | None = None, deliveries: int = BATCHES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Stream the waiting blocks in, with one stop and restart; return the stored records."""
+    """Stream in the block files that a store has not acknowledged; return the stored records."""
     store = LedgerStore(spark, output or work_folder(spark, "ledger"))
-    with scratch_folder(spark) as landing:
-        replay = Replay(landing, [read_blocks(spark, source)], deliveries)
-
-        def start_and_feed(run: range) -> None:
-            replay.feed(start_ingest(*replay.streams, store, AT_ONCE), run)
-
-        for run in replay.runs:
-            with_retries(partial(start_and_feed, run))
+    blocks = stream_table(spark, source, WAITING_BLOCKS, BLOCK, bytes_per_batch)
+    with_retries(lambda: start_ingest(blocks, store).awaitTermination())
     return store.records().drop("data_bytes")

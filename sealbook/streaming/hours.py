@@ -13,23 +13,24 @@ from sealbook.model import ATTESTATIONS, CREDENTIALS, LONG, SCHEMAS, struct_of
 from sealbook.session import local_frame
 from sealbook.sinks.batches import BatchedTables
 from sealbook.sinks.merged_table import MergedTable
-from sealbook.sources.ledger import Ledger, LedgerSource
+from sealbook.sources.ledger import BYTES_PER_BATCH, Ledger
 from sealbook.streaming import runs
 from sealbook.streaming.job import LedgerStream
 from sealbook.summaries.hourly import ATTESTATIONS_ISSUED, SUMMARIES, HourlySummary
 
+ALLOWED_DELAY = 2 * HOUR
+STATE_PARTITIONS = 16
+
 
 class HourlySummaries(LedgerStream):
     """The three hourly summaries in one table. A late row counts in its own hour, however late.
 
-    ``flagged`` counts unpaused schemas and tokenized attestations, and is null for credentials.
+    ``flagged`` counts unpaused schemas and tokenized issues, and is null for credentials. A row
+    that a backfill or rollback removes is taken back, and a group without rows disappears.
     """
 
-    reads = {
-        CREDENTIALS: ("timestamp", "instruction_type", "authority"),
-        SCHEMAS: ("timestamp", "instruction_type", "credential_pda", "is_paused"),
-        ATTESTATIONS: ("timestamp", "instruction_type", "schema_pda", "is_tokenized"),
-    }
+    reads = (CREDENTIALS, SCHEMAS, ATTESTATIONS)
+    takes_back = True
 
     def start(self, ledger: Ledger, every: str | None = None) -> StreamingQuery:
         def changes(summary: HourlySummary) -> DataFrame:
@@ -51,7 +52,7 @@ class HourlySummaries(LedgerStream):
     def _table(self) -> MergedTable:
         def add_up(counts: DataFrame) -> DataFrame:
             sums = counts.groupBy("summary", "hour", "group_key").sum("total", "flagged")
-            return sums.toDF(*counts.columns)
+            return sums.toDF(*counts.columns).where("total != 0 OR flagged != 0")
 
         return MergedTable(self.spark, self.root, add_up)
 
@@ -61,10 +62,10 @@ class FinalizedHours(LedgerStream):
 
     An hour is emitted when an issue has been seen that is ``allowed_delay`` seconds past its end.
     Issues that come after that are set aside whole. Only the open hours are kept as state, in at
-    most ``partitions`` parts.
+    most ``state_partitions`` parts.
     """
 
-    reads = {ATTESTATIONS: ATTESTATIONS.columns}
+    reads = (ATTESTATIONS,)
 
     _CLOCK = struct_of(watermark=LONG, closed_until=LONG)
 
@@ -72,12 +73,12 @@ class FinalizedHours(LedgerStream):
         self,
         spark: SparkSession,
         root: str | None = None,
-        allowed_delay: int = 2 * HOUR,
-        partitions: int = 16,
+        allowed_delay: int = ALLOWED_DELAY,
+        state_partitions: int = STATE_PARTITIONS,
     ) -> None:
         super().__init__(spark, root)
         self._allowed_delay = allowed_delay
-        self._partitions = partitions
+        self.state_partitions = state_partitions
         self._stored = BatchedTables(spark, self.root)
 
     def start(self, ledger: Ledger, every: str | None = None) -> StreamingQuery:
@@ -93,8 +94,7 @@ class FinalizedHours(LedgerStream):
         # The watermark drops late rows without a trace, so the issues also travel beside it.
         issues = ledger.issues.selectExpr("struct(*) AS issue")
         both = hours.unionByName(issues, allowMissingColumns=True)
-        with runs.state_partitions(self.spark, self._partitions):
-            return runs.start(both, self.root, runs.cached(self._store_batch), every)
+        return runs.start(both, self.root, runs.cached(self._store_batch), every)
 
     def finalized_hours(self) -> DataFrame:
         """The emitted counts: one row per hour and schema."""
@@ -144,14 +144,23 @@ class FinalizedHours(LedgerStream):
 
 
 def stream_hourly_summaries(
-    spark: SparkSession, source: LedgerSource, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep the three hourly summaries current from streams; late rows count in their own hour."""
-    return HourlySummaries(spark, output).replay(source)
+    return HourlySummaries(spark, output).catch_up(source, bytes_per_batch)
 
 
 def stream_hourly_finalized(
-    spark: SparkSession, source: LedgerSource, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    allowed_delay: int = ALLOWED_DELAY,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Emit each hour's issue counts once, after an allowed delay, and set later issues aside."""
-    return FinalizedHours(spark, output).replay(source)
+    hours = FinalizedHours(spark, output, allowed_delay, state_partitions)
+    return hours.catch_up(source, bytes_per_batch)

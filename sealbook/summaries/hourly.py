@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 from sealbook import model
 from sealbook.functions.times import utc_date, utc_hour
 from sealbook.model import LONG, TEXT, TIME, Table, of_type, struct_of
+from sealbook.operators.distinct import contents_of
 from sealbook.sinks.folders import work_folder
 from sealbook.sinks.merged_table import MergedTable
-from sealbook.sources.ledger import LedgerSource, open_ledger
+from sealbook.sources.ledger import WEIGHT, LedgerSource, open_ledger, source_label
 from sealbook.sources.replay import BATCHES, slot_batches
 
 
@@ -37,9 +38,10 @@ class HourlySummary:
     def schema(self) -> StructType:
         return struct_of(hour=TIME, **{self.key: TEXT}, **dict.fromkeys(self.counts, LONG))
 
-    def changes(self, rows: DataFrame, weight: int = 1) -> DataFrame:
+    def changes(self, rows: DataFrame) -> DataFrame:
         """What each ledger row adds to the summary; a ``weight`` of -1 takes it out again."""
-        counts = (f"if({test}, {weight}L, 0L) AS {name}" for name, test in self.counts.items())
+        weight = f"bigint({WEIGHT})" if WEIGHT in rows.columns else "1L"
+        counts = (f"if({test}, {weight}, 0L) AS {name}" for name, test in self.counts.items())
         counted = rows.where(of_type(*self.instruction_types))
         return counted.select(utc_hour().alias("hour"), self.key, *map(F.expr, counts))
 
@@ -83,33 +85,35 @@ def add_to_summary(
     summary: HourlySummary,
     source: LedgerSource,
     output: str | None,
-    label: str,
+    label: str | None,
 ) -> DataFrame:
     """Add the source's rows to the summary stored under ``output``, and return the whole summary.
 
-    Each batch of rows needs a ``label`` of its own; a label that was added before adds nothing.
+    A batch of rows is known by its ``label``, by default that of its folder. The same rows under a
+    used label add nothing, and other rows under it are refused: they may be partly counted already.
     """
     stored = summary.stored_in(spark, output or work_folder(spark, "summaries"))
-    stored.merge(summary.changes(open_ledger(spark, source)[summary.table]), label)
+    changes = summary.changes(open_ledger(spark, source)[summary.table])
+    stored.merge(changes, label or source_label(source), contents_of(changes))
     return stored.read()
 
 
 def credentials_summary(
-    spark: SparkSession, source: LedgerSource, output: str | None = None, label: str = "ledger"
+    spark: SparkSession, source: LedgerSource, output: str | None = None, label: str | None = None
 ) -> DataFrame:
     """Credentials created per hour and authority."""
     return add_to_summary(spark, CREDENTIALS_CREATED, source, output, label)
 
 
 def schemas_summary(
-    spark: SparkSession, source: LedgerSource, output: str | None = None, label: str = "ledger"
+    spark: SparkSession, source: LedgerSource, output: str | None = None, label: str | None = None
 ) -> DataFrame:
     """Schemas created per hour and credential, with those that started unpaused."""
     return add_to_summary(spark, SCHEMAS_CREATED, source, output, label)
 
 
 def attestations_hourly_summary(
-    spark: SparkSession, source: LedgerSource, output: str | None = None, label: str = "ledger"
+    spark: SparkSession, source: LedgerSource, output: str | None = None, label: str | None = None
 ) -> DataFrame:
     """Attestations issued per hour and schema, with the tokenized ones."""
     return add_to_summary(spark, ATTESTATIONS_ISSUED, source, output, label)
@@ -129,13 +133,16 @@ def merge_summary_to_daily(
     spark: SparkSession,
     source: LedgerSource,
     output: str | None = None,
-    label: str = "ledger",
+    label: str | None = None,
     batches: int = BATCHES,
 ) -> DataFrame:
     """Build the hourly issue summary batch by batch, then answer daily figures from it alone."""
-    attestations = open_ledger(spark, source).attestations
+    issues = open_ledger(spark, source).issues
     stored = ATTESTATIONS_ISSUED.stored_in(spark, output or work_folder(spark, "summaries"))
-    for n, slots in enumerate(slot_batches(attestations, batches)):
-        batch = attestations.where(slots.covers())
-        stored.merge(ATTESTATIONS_ISSUED.changes(batch), f"{label}-{n}")
+    # The batches' borders follow from all rows, so a retry must find all of them unchanged.
+    counted = issues.select("slot", "timestamp", "schema_pda", "is_tokenized")
+    label, contents = label or source_label(source), f"{batches}-{contents_of(counted)}"
+    for n, slots in enumerate(slot_batches(issues, batches)):
+        changes = ATTESTATIONS_ISSUED.changes(issues.where(slots.covers()))
+        stored.merge(changes, f"{label}-{n}" if n else label, contents)
     return daily_issues(stored.read())

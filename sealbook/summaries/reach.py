@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from sealbook.functions.measures import unless_empty
 from sealbook.functions.times import utc_date
+from sealbook.operators.distinct import contents_of
 from sealbook.sinks.folders import work_folder
 from sealbook.sinks.merged_table import MergedTable
-from sealbook.sources.ledger import LedgerSource, open_ledger
+from sealbook.sources.ledger import LedgerSource, open_ledger, source_label
 
 # HyperLogLog with 2^14 registers: at most 16 kB per sketch, and a standard error of 0.8 percent.
 _LOG2_REGISTERS = 14
@@ -23,13 +24,14 @@ class DailyReach:
         self._table = MergedTable(spark, root, lambda days: _unite(days, "date"))
 
     def add(self, issues: DataFrame, label: str) -> None:
-        """Add a batch of issues. A label that was added before adds nothing."""
+        """Add a batch of issues. Under a used label the same ones add nothing; others fail."""
         sketches = (
             F.hll_sketch_agg(unless_empty(column), _LOG2_REGISTERS).alias(name)
             for name, column in _SKETCHES.items()
         )
         days = issues.groupBy(utc_date().alias("date"))
-        self._table.merge(days.agg(F.count("*").alias("issues"), *sketches), label)
+        contents = contents_of(issues.select("timestamp", *_SKETCHES.values()))
+        self._table.merge(days.agg(F.count("*").alias("issues"), *sketches), label, contents)
 
     def by_month(self) -> DataFrame:
         """Estimates for each ``period``: every month as 'YYYY-MM', and 'all'."""
@@ -41,11 +43,11 @@ class DailyReach:
 
 
 def approx_monthly_reach(
-    spark: SparkSession, source: LedgerSource, output: str | None = None, label: str = "ledger"
+    spark: SparkSession, source: LedgerSource, output: str | None = None, label: str | None = None
 ) -> DataFrame:
     """Approximate distinct attestations, issuers and recipients per month and overall."""
     reach = DailyReach(spark, output or work_folder(spark, "daily-reach"))
-    reach.add(open_ledger(spark, source).issues, label)
+    reach.add(open_ledger(spark, source).issues, label or source_label(source))
     return reach.by_month()
 
 

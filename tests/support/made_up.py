@@ -26,6 +26,7 @@ DAY = 86_400
 SCHEMAS = {
     **{table.name: table.schema for table in TABLES},
     "chain_blocks": BLOCK,
+    "archive_blocks": BLOCK,
     "block_lines": LINE,
     "sync_cursor": CURSOR,
 }
@@ -280,4 +281,5 @@ def tangled_tables(seed: int) -> dict[str, list[Row]]:
             {"pipe_id": pipe, "slot": FIRST_SLOT + second, "acked_at": at(START + second)}
             for pipe, second in cursors
         ],
+        "archive_blocks": with_repeats([any_block(second) for second in (-2, 9, *_MOMENTS[1::2])]),
     }

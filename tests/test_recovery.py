@@ -78,6 +78,18 @@ def test_a_very_large_block_finds_every_signature(store, frame_of):
     assert matching.count() == len(calls)
 
 
+def test_a_block_with_very_many_copies_is_stored_once(store, frame_of):
+    blocks = [made_up.issue_block(1), *[made_up.issue_block(2)] * 500, made_up.issue_block(1)]
+    assert ingest(store, frame_of(blocks)) == 2
+    assert_store_holds(store, plain_chain.decode(blocks)[0])
+
+
+def test_a_job_with_one_table_cannot_replace_slots_that_others_hold(spark, store, frame_of):
+    ingest(store, blocks := frame_of([made_up.issue_block(1)]))
+    with pytest.raises(ValueError, match="must include its tables"):
+        backfill(LedgerStore(spark, store.root, TABLES[:1]), blocks, SlotRange())
+
+
 def test_a_crash_before_the_commit_stores_and_acknowledges_nothing(store, frame_of, monkeypatch):
     blocks = [made_up.issue_block(1)]
     store.create()
@@ -105,7 +117,7 @@ def test_a_batch_is_stored_once_if_the_stream_dies_after_it(spark, store, tmp_pa
             raise OSError("made-up crash before the acknowledgement")
 
     monkeypatch.setattr(streaming, "ingest", ingest_and_die_once)
-    stream = stream_blocks(spark, str(tmp_path / "landing"), files_per_batch=1)
+    stream = stream_blocks(spark, str(tmp_path / "landing"), bytes_per_batch=1)
     with_retries(lambda: streaming.start_ingest(stream, store).awaitTermination(), delays=[0])
     assert (len(calls), calls[1], sum(calls)) == (3, 0, 2)
     assert_store_holds(store, plain_chain.decode(blocks)[0])

@@ -38,6 +38,7 @@ def stored(tables, name, batches=None):
 def test_a_batch_is_recovered_from_its_name(replaces):
     batch = Batch(12, "some_label-3", replaces)
     assert Batch.named(batch.name) == batch
+    assert Batch.named("00000012.merge.fold_3") == Batch(12, "merge", None, folds_from=3)
 
 
 def test_a_range_cannot_end_before_it_starts():
@@ -75,6 +76,15 @@ def test_a_replacement_hides_only_earlier_rows_of_its_range(spark, tables):
     assert stored(tables, "a", before) == list(range(6))
 
 
+def test_a_table_can_be_added_beside_stored_ones(spark, tables):
+    tables.publish("first", {"a": slots(spark, 2)})
+    BatchedTables(spark, tables.folder.path).extend({"a": SLOT, "c": SLOT})
+    tables.publish("second", {"c": slots(spark, 1)})
+    assert [stored(tables, name) for name in "abc"] == [[0, 1], [], [0]]
+    with pytest.raises(ValueError, match="holds other tables"):
+        tables.extend({"unrelated": SLOT})
+
+
 def test_other_tables_and_unsafe_labels_are_refused(spark, tables):
     with pytest.raises(ValueError, match="holds other tables"):
         BatchedTables(spark, tables.folder.path).create({"a": struct_of(slot=TEXT), "b": SLOT})
@@ -86,7 +96,7 @@ def test_other_tables_and_unsafe_labels_are_refused(spark, tables):
     ("small_bytes", "sizes", "parts"),
     [
         (1 << 20, [50_000, 1, 2, 3], [1, 1, 1, 1]),
-        (0, [50_000, 1, 2, 3], [1, 2, 3, 1]),
+        (0, [50_000, 1, 2, 3, 4], [1, 2, 3, 2, 3]),
         (0, [1, 50_000, 2, 3], [1, 2, 1, 2]),
     ],
     ids=["small table", "too many pending", "pending outgrows the table"],
