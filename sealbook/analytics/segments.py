@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from heapq import nlargest
-
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sealbook.functions.measures import count_tokenized
 from sealbook.functions.words import words
 from sealbook.operators.clustering import best_k_means
 from sealbook.operators.distinct import distinct_rows
+from sealbook.operators.ranking import first_per_key
 from sealbook.sinks.folders import materialize
 from sealbook.sources.ledger import LedgerSource, open_ledger
 
 # SQL for the axes along which issuers are compared.
 _BEHAVIOUR = ("ln(1 + issues)", "ln(1 + schemas)", "tokenized_share", "permanent_share")
 
-_VOCABULARY = 1 << 14
+_HASHED_WORDS = 1 << 15
 _LABEL_WORDS = 5
 _NAMING_WEIGHT = 5
 
@@ -89,6 +87,7 @@ def group_by_wording(schemas: DataFrame, groups: int, seed: int = 0) -> DataFram
 
     Name and field names say more about a schema than its description, however long that is. So
     their words are repeated until their part of the vector is several times the description's.
+    Every word counts, however many there are: words are hashed into the vector, not listed.
     """
     naming = F.array_union(words("name"), words(F.array_join("field_names", " ")))
     repeats = f"int(ceil({_NAMING_WEIGHT} * sqrt((size(prose) + 1) / (size(naming) + 1))))"
@@ -100,20 +99,28 @@ def group_by_wording(schemas: DataFrame, groups: int, seed: int = 0) -> DataFram
     if bags.where("size(words) > 0").isEmpty():
         return bags.selectExpr("schema_pda", "name", "0 AS use_case", "'' AS keywords")
     steps = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_WORDS),
         IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
         Normalizer(inputCol="weights", outputCol="features"),
     ]
     weighting = Pipeline(stages=steps).fit(bags)
-    points = materialize(weighting.transform(bags).select("schema_pda", "name", "features"))
+    points = materialize(weighting.transform(bags).drop("counts", "weights"))
 
-    clusters = best_k_means(points, groups, "use_case", seed=seed)
-    vocabulary = weighting.stages[0].vocabulary
-    labels = F.lit([_heaviest_words(vocabulary, center) for center in clusters.clusterCenters()])
-    grouped = clusters.transform(points).drop("features")
-    return grouped.withColumn("keywords", labels[F.col("use_case")])
+    grouped = best_k_means(points, groups, "use_case", seed=seed).transform(points)
+    # There is one row of keywords for each of the groups.
+    labelled = grouped.join(F.broadcast(_keywords(grouped, bags.count())), "use_case", "left")
+    return labelled.selectExpr("schema_pda", "name", "use_case", "ifnull(keywords, '') AS keywords")
 
 
-def _heaviest_words(vocabulary: Sequence[str], weights: Sequence[float]) -> str:
-    heaviest = nlargest(_LABEL_WORDS, zip(weights, vocabulary, strict=False))
-    return ", ".join(word for weight, word in heaviest if weight > 0)
+def _keywords(grouped: DataFrame, schemas: int) -> DataFrame:
+    """Each group's words with the greatest sum of TF-IDF weights, counted without hashing."""
+    uses = (
+        grouped.selectExpr("*", "size(words) AS size", "explode(words) AS word")
+        .groupBy("use_case", "word")
+        .agg(F.expr("sum(1 / size) AS share"), F.count_distinct("schema_pda").alias("users"))
+    )
+    users = F.sum("users").over(Window.partitionBy("word"))
+    weighted = uses.withColumn("weight", F.round(F.col("share") * F.log((schemas + 1) / users), 6))
+    best = first_per_key(weighted, "use_case", [F.desc("weight"), "word"], _LABEL_WORDS)
+    in_order = F.array_sort(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("use_case").agg(F.array_join(in_order, ", ").alias("keywords"))

@@ -138,10 +138,16 @@ def orphan_references(spark: SparkSession, source: LedgerSource) -> DataFrame:
 
 
 def ledger_slot_gaps(
-    spark: SparkSession, source: str, longer_than: int = model.SLOTS_PER_HOUR
+    spark: SparkSession,
+    source: str,
+    longer_than: int = model.SLOTS_PER_HOUR,
+    ledger: LedgerSource | None = None,
 ) -> DataFrame:
-    """Stretches of over an hour without any ledger row, and how many waiting blocks lie in each."""
-    stored = open_ledger(spark, source).stacked("slot")
+    """Stretches of over an hour without any ledger row, and how many waiting blocks lie in each.
+
+    ``ledger`` can name a store or folder to check instead of the source's own tables.
+    """
+    stored = open_ledger(spark, ledger or source).stacked("slot")
     return slot_gaps(stored, read_blocks(spark, source), longer_than)
 
 

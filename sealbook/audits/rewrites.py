@@ -7,39 +7,41 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealbook.model import TABLES, Table
-from sealbook.operators.distinct import fingerprint
-from sealbook.session import run_concurrently
-from sealbook.sinks.folders import work_folder
+from sealbook.model import LONG, TABLES, TEXT, Table, struct_of
+from sealbook.operators.distinct import COPIES, crowded_slots, distinct_in_ranges, fingerprint
+from sealbook.session import local_frame, run_concurrently
+from sealbook.sinks.folders import scratch, work_folder
 from sealbook.sources.json_lines import read_json_lines, write_json_lines
 from sealbook.sources.ledger import Ledger, LedgerSource, open_ledger, table_path
 
+_COMPACTED = struct_of(
+    table_name=TEXT, rows_before=LONG, rows_after=LONG, repeated_rows=LONG, max_copies=LONG
+)
+
 
 def compact_ledger(
     spark: SparkSession, source: LedgerSource, output: str | None = None
 ) -> DataFrame:
     """Write the five tables to a new folder with one of each set of identical rows.
 
-    Every file holds one run of slots, ordered by slot and key column, so that scans of a slot range
-    skip the other files. Returns per table how many rows were read and written.
+    One shuffle drops and counts the copies and deals the rows into runs of slots. Files are ordered
+    by slot and key column, so that scans of a slot range skip the rest. Returns per table how many
+    rows were read and written.
     """
     ledger = open_ledger(spark, source)
     folder = output or work_folder(spark, "compacted")
 
-    def rewrite(table: Table) -> DataFrame:
-        path = table_path(folder, table.name)
-        ledger[table].distinct().orderBy("slot", table.key).write.parquet(path)
-        written = spark.read.schema(table.schema).parquet(path).selectExpr("count(*)")
-        copies = ledger[table].groupBy(fingerprint(table.schema)).count()
-        return copies.selectExpr(
-            f"'{table.name}' AS table_name",
-            "coalesce(sum(count), 0) AS rows_before",
-            "count_if(count > 1) AS repeated_rows",
-            "coalesce(max(count), 0) AS max_copies",
-        ).withColumn("rows_after", written.scalar())
+    def rewrite(table: Table) -> tuple[str, int, int, int, int]:
+        path, order = table_path(folder, table.name), ("slot", table.key)
+        with scratch(spark) as keep:
+            counted = keep(distinct_in_ranges(ledger[table], order, crowded_slots(ledger[table])))
+            counted.drop(COPIES).sortWithinPartitions(*order).write.parquet(path)
+            copies = F.sum(COPIES), F.count_if(F.col(COPIES) > 1), F.max(COPIES)
+            before, repeated, most = counted.agg(*copies).first()
+        written = spark.read.schema(table.schema).parquet(path).count()
+        return table.name, before or 0, written, repeated, most or 0
 
-    figures = reduce(DataFrame.unionByName, run_concurrently(spark, rewrite, TABLES))
-    return figures.select("table_name", "rows_before", "rows_after", "repeated_rows", "max_copies")
+    return local_frame(spark, run_concurrently(spark, rewrite, TABLES), _COMPACTED)
 
 
 def differing_tables(left: Ledger, right: Ledger) -> list[str]:

@@ -53,3 +53,10 @@ def as_of_seconds(as_of: datetime | None, rows: DataFrame) -> Column:
     if as_of is not None:
         return F.lit(unix_time(as_of)).cast("long")
     return rows.agg(F.unix_seconds(F.max("timestamp"))).scalar()
+
+
+def days_before(as_of: datetime | None, rows: DataFrame, days: int) -> Column:
+    """The time ``days`` before ``as_of_seconds``, as one value that a scan can filter on."""
+    if as_of is not None:
+        return F.timestamp_seconds(F.lit(unix_time(as_of) - days * DAY))
+    return rows.agg(F.timestamp_seconds(F.unix_seconds(F.max("timestamp")) - days * DAY)).scalar()

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from sealbook import model
 from sealbook.functions.claims import expired_by
-from sealbook.functions.times import as_of_seconds
+from sealbook.functions.times import unix_time
 from sealbook.ingest.decode import decode_blocks, records_for
+from sealbook.ingest.store import LedgerStore
 from sealbook.model import ATTESTATIONS, CREDENTIALS, DEFINITIONS, SCHEMAS, TOKENIZATION, of_type
+from sealbook.operators.ledger_order import last_rows
 from sealbook.sinks.folders import work_folder
 from sealbook.sinks.merged_table import MergedTable, greatest_per
 from sealbook.sources.blocks import read_blocks
@@ -103,18 +105,14 @@ class CurrentAttestations:
         They have no place within their slot, so ledger order is settled here and a blank place is
         stored. That keeps claims, which can break a tie, out of the table.
         """
-        settled = lifecycle.groupBy("attestation_pda").agg(
-            F.max(F.struct("slot", of_type(*model.CLOSES).alias("closed"))).alias("entry"),
-            F.max(F.when(of_type(*model.ISSUES), ATTESTATIONS.order("expiry"))).alias("issue"),
+        place, details = F.expr("array(-1) AS place"), ("schema_pda", "authority", "expiry")
+        entry = F.struct("slot", place, of_type(*model.CLOSES).alias("closed"))
+        issues = lifecycle.where(of_type(*model.ISSUES))
+        issues = last_rows(issues, ["attestation_pda", "slot"], details).select(
+            "attestation_pda", F.struct("slot", place, *details).alias("issue")
         )
-        place = "array(-1) AS place"
-        issue = f"struct(issue.slot, {place}, issue.schema_pda, issue.authority, issue.expiry)"
-        changes = settled.selectExpr(
-            "attestation_pda",
-            f"struct(entry.slot, {place}, entry.closed) AS entry",
-            f"if(issue IS NULL, NULL, {issue}) AS issue",
-        )
-        self._table.merge(changes)
+        entries = lifecycle.select("attestation_pda", entry.alias("entry"))
+        self._table.merge(entries.unionByName(issues, allowMissingColumns=True))
 
     def merge_blocks(self, blocks: DataFrame) -> None:
         """Merge in the issues and closes of blocks, in the order in which the chain ran them."""
@@ -168,16 +166,22 @@ def upsert_current_schemas(
 
 
 def upsert_attestation_status(
-    spark: SparkSession, source: str, output: str | None = None, as_of: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: datetime | None = None,
+    ledger: str | None = None,
 ) -> DataFrame:
     """Build every attestation's status from the acknowledged ledger, then merge in newer blocks.
 
-    Expiry is evaluated at ``as_of``, by default the time of the newest block.
+    Expiry is evaluated at ``as_of``, by default the time of the newest block. ``ledger`` can name a
+    store or folder whose tables and cursor are used instead of the source's own.
     """
-    cursor = cursor_of(read_cursors(spark, source))
+    store = LedgerStore(spark, ledger or source)
+    cursor = store.cursor() if store.exists() else cursor_of(read_cursors(spark, store.root))
     blocks = read_blocks(spark, source)
     current = CurrentAttestations(spark, output or work_folder(spark, "current-attestations"))
-    current.merge_ledger(open_ledger(spark, source).lifecycle.where(f"slot <= {cursor}"))
+    current.merge_ledger(open_ledger(spark, store.root).lifecycle.where(f"slot <= {cursor}"))
     current.merge_blocks(blocks.where(f"slot > {cursor}"))
-    block_times = blocks.selectExpr("timestamp_seconds(block_time) AS timestamp")
-    return current.read(as_of_seconds(as_of, block_times))
+    newest = blocks.agg(F.max("block_time")).scalar()
+    return current.read(F.lit(unix_time(as_of)).cast("long") if as_of else newest)

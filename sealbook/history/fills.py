@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from sealbook import model
 from sealbook.functions.claims import expired_by
 from sealbook.functions.times import seconds_between
-from sealbook.model import ATTESTATIONS, CREDENTIALS, DEFINITIONS, SCHEMAS, of_type
+from sealbook.model import CREDENTIALS, DEFINITIONS, SCHEMAS, of_type
 from sealbook.operators.distinct import distinct_rows
+from sealbook.operators.ledger_order import last_rows
 from sealbook.operators.sequences import as_of_join, look_back
+from sealbook.sinks.folders import materialize
 from sealbook.sources.ledger import LedgerSource, open_ledger
 
 
@@ -65,15 +67,11 @@ def fill_close_schema(spark: SparkSession, source: LedgerSource) -> DataFrame:
     That attestation is the last one issued at the address in or before the close's slot.
     """
     ledger = open_ledger(spark, source)
-    closes = distinct_rows(
-        ledger.closes, "slot", "transaction_hash", "attestation_pda", "timestamp"
-    )
-    issues = (
-        ledger.issues.where("attestation_pda != ''")
-        .groupBy("attestation_pda", "slot")
-        .agg(F.max(ATTESTATIONS.order(through="expiry")).alias("last"))
-        .withColumn("issue", F.struct("last.schema_pda", "last.timestamp", "last.expiry"))
-    )
+    shown = ("slot", "transaction_hash", "attestation_pda", "timestamp")
+    closes = materialize(distinct_rows(ledger.closes, *shown).select(*shown))
+    place, details = ("attestation_pda", "slot"), ("schema_pda", "timestamp", "expiry")
+    issues = last_rows(ledger.issues.where("attestation_pda != ''"), place, details)
+    issues = materialize(issues.select(*place, F.struct(*details).alias("issue")))
     return as_of_join(closes, issues, "attestation_pda", "issue").select(
         "slot",
         "transaction_hash",

@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from sealbook.functions.measures import count_addresses, unless_empty
 from sealbook.functions.times import DAY, period_number
-from sealbook.model import ATTESTATIONS, CLOSES, ISSUE_TOKEN, ISSUES, of_type
+from sealbook.model import CLOSES, ISSUE_TOKEN, ISSUES, of_type
 from sealbook.operators.calendar import by_date, with_quiet_days
 from sealbook.operators.distinct import distinct_rows
+from sealbook.operators.ledger_order import last_rows
 from sealbook.sources.ledger import Ledger, LedgerSource, open_ledger
 
 
-def open_attestations(ledger: Ledger, through: str) -> DataFrame:
-    """The issues that nothing has followed at their address, with the columns up to ``through``.
+def open_attestations(ledger: Ledger, *columns: str) -> DataFrame:
+    """Address, type and these columns of the issues that nothing has followed at their address.
 
     Expiry does not matter.
     """
-    last = F.max(ATTESTATIONS.order(through)).alias("last")
-    latest = ledger.lifecycle.groupBy("attestation_pda").agg(last)
-    return latest.select("attestation_pda", "last.*").where(of_type(*ISSUES))
+    latest = last_rows(ledger.lifecycle, ["attestation_pda"], ["instruction_type", *columns])
+    return latest.where(of_type(*ISSUES))
 
 
 def token_supply(spark: SparkSession, source: LedgerSource) -> DataFrame:
@@ -129,4 +129,5 @@ def _minted_tokens(ledger: Ledger, *columns: str) -> DataFrame:
 
 
 def _live_tokens(ledger: Ledger) -> DataFrame:
-    return open_attestations(ledger, through="recipient").where(of_type(ISSUE_TOKEN))
+    still_open = open_attestations(ledger, "schema_pda", "token_symbol", "recipient")
+    return still_open.where(of_type(ISSUE_TOKEN))

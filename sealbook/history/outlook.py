@@ -24,7 +24,7 @@ def upcoming_expiries(
     """
     ledger = open_ledger(spark, source)
     return (
-        open_attestations(ledger, through="is_tokenized")
+        open_attestations(ledger, "schema_pda", "authority", "expiry", "is_tokenized")
         .withColumn("now", as_of_seconds(as_of, ledger.attestations))
         .where(f"expiry > greatest(now, 0) AND expiry <= now + {days * DAY}")
         .groupBy(utc_date("timestamp_seconds(expiry)").alias("expiry_date"), "schema_pda")
@@ -51,7 +51,7 @@ def signer_exposure(spark: SparkSession, source: LedgerSource) -> DataFrame:
         .withColumn("is_listed", F.lit(True))
     )
     signed = (
-        open_attestations(ledger, through="authority")
+        open_attestations(ledger, "credential_pda", "authority")
         .groupBy("credential_pda", F.col("authority").alias("signer"))
         .agg(F.count("*").alias("signed"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sealbook import model
 from sealbook.functions.measures import percentage
-from sealbook.functions.times import DAY, as_of_seconds, utc_date
+from sealbook.functions.times import days_before, utc_date
 from sealbook.sources.ledger import LedgerSource, open_ledger
 
 
@@ -40,7 +40,7 @@ def recent_activity(
     It starts ``days`` times 24 hours before ``as_of``, by default the newest attestation row.
     """
     attestations = open_ledger(spark, source).attestations
-    since = F.timestamp_seconds(as_of_seconds(as_of, attestations) - days * DAY)
+    since = days_before(as_of, attestations, days)
     counts = _counts_like(
         regular_attestations=model.ISSUE_PLAIN,
         tokenized_attestations=model.ISSUE_TOKEN,

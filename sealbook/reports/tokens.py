@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sealbook.functions.times import or_epoch, utc_date
 from sealbook.model import ISSUE_TOKEN, has_type
-from sealbook.operators.joins import salted_join
+from sealbook.operators.joins import shared_lookup
 from sealbook.reports.claim_figures import claim_figures
 from sealbook.reports.schemas import named_schemas
 from sealbook.sources.ledger import LedgerSource, open_ledger
@@ -42,12 +42,12 @@ def tokenized_recipients(spark: SparkSession, source: LedgerSource) -> DataFrame
     """
     ledger = open_ledger(spark, source)
     tokens = ledger.attestations.where(_IS_NAMED_TOKEN)
-    names = named_schemas(ledger)
+    with_names = shared_lookup(named_schemas(ledger), "schema_pda", sized_like=tokens)
     group = ["schema_name", *_TOKEN]
     figures = ("issues", "bytes", "token_sample", "first", "last")
     per_schema = claim_figures(ledger, ["schema_pda", *_TOKEN], figures, where=_IS_NAMED_TOKEN)
     volumes = (
-        salted_join(per_schema, names, "schema_pda", F.struct(*_TOKEN), sized_like=tokens)
+        with_names(per_schema, F.struct(*_TOKEN))
         .groupBy(*group)
         .agg(
             F.expr("sum(issues * copies) AS tokenized_attestations"),
@@ -58,9 +58,8 @@ def tokenized_recipients(spark: SparkSession, source: LedgerSource) -> DataFrame
         )
     )
     holders = tokens.select("schema_pda", *_TOKEN, "slot", "recipient", "attestation_mint")
-    spread = F.struct("slot", "attestation_mint")
     reach = (
-        salted_join(holders, names, "schema_pda", spread_by=spread)
+        with_names(holders, F.struct("slot", "attestation_mint"))
         .groupBy(*group)
         .agg(
             F.count_distinct("recipient").alias("unique_recipients"),

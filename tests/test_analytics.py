@@ -6,6 +6,8 @@ import json
 import re
 from collections import Counter
 from datetime import timedelta
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -14,7 +16,18 @@ from sealbook.analytics import claims, networks
 from sealbook.analytics.closure_risk import closure_risk_model
 from sealbook.analytics.estimates import approx_claim_size_quantiles, frequent_recipients
 from sealbook.analytics.segments import authority_segments, group_by_wording, schema_use_cases
-from sealbook.model import ATTESTATIONS, CLOSES, DEFINITIONS, ISSUE_TOKEN, ISSUES, SCHEMAS
+from sealbook.model import (
+    ATTESTATIONS,
+    CLOSES,
+    DEFINITIONS,
+    ISSUE_TOKEN,
+    ISSUES,
+    SCHEMAS,
+    TEXT,
+    TEXTS,
+    struct_of,
+)
+from sealbook.session import local_frame
 from sealbook.sources.ledger import Ledger, open_ledger
 from sealbook.summaries.reach import DailyReach, approx_monthly_reach
 from tests.support import made_up, plain_chain
@@ -290,3 +303,12 @@ def test_use_cases_recover_topics_that_they_were_not_told(spark, sample):
     majorities = (Counter(r["topic"] for r in rows) for _, rows in grouped(labelled, "use_case"))
     assert len(common) >= 4
     assert sum(max(counts.values()) for counts in majorities) >= 0.8 * len(labelled)
+
+
+def test_the_rarest_words_of_a_very_large_vocabulary_still_make_a_group(spark):
+    common = " ".join(map("".join, product(ascii_lowercase, repeat=3)))
+    rows = [(name, "", common, []) for name in "ABC"] + [(name, "rarity", "", []) for name in "XY"]
+    columns = struct_of(schema_pda=TEXT, name=TEXT, description=TEXT, field_names=TEXTS)
+    schemas = local_frame(spark, rows, columns)
+    found = group_by_wording(schemas, groups=2).where("keywords = 'rarity'")
+    assert {row.schema_pda for row in found.collect()} == {"X", "Y"}
