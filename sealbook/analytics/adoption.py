@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sealbook.functions.measures import count_addresses, count_tokenized
+from sealbook import model
+from sealbook.functions.measures import count_addresses
 from sealbook.functions.times import seconds_between, utc_date
+from sealbook.model import has_type, struct_of
 from sealbook.operators.calendar import by_date, with_quiet_days
 from sealbook.operators.distinct import distinct_rows
+from sealbook.operators.joins import salted_join
+from sealbook.operators.ranking import median_seconds
+from sealbook.session import local_frame
+from sealbook.sinks.folders import materialize
 from sealbook.sources.ledger import LedgerSource, open_ledger
 
+_FUNNEL = (
+    (model.CREDENTIALS, model.CREATE_CREDENTIAL),
+    (model.SCHEMAS, model.CREATE_SCHEMA),
+    (model.TOKENIZATION, model.TOKENIZE_SCHEMA),
+    (model.ATTESTATIONS, model.ISSUE_TOKEN),
+)
+
 
 def schema_adoption(spark: SparkSession, source: LedgerSource) -> DataFrame:
     """Whether, how soon and how widely every schema and version was used."""
@@ -64,27 +79,102 @@ def growth_trend(spark: SparkSession, source: LedgerSource) -> DataFrame:
 
 
 def hierarchy_rollup(spark: SparkSession, source: LedgerSource) -> DataFrame:
-    """Issue totals and exact distinct counts at the levels 'schema', 'credential' and 'total'."""
-    counted = ("is_tokenized", "attestation_pda", "authority", "recipient")
+    """Issue totals and exact distinct counts at the levels 'schema', 'credential' and 'total'.
+
+    Every measure is first reduced to its values per schema, and each level is made from those.
+    """
     issues = open_ledger(spark, source).issues
-    levels = distinct_rows(issues, "credential_pda", "schema_pda", *counted).selectExpr(
-        """stack(3,
-            'schema', credential_pda, schema_pda,
-            'credential', credential_pda, '',
-            'total', '', '') AS (level, credential_pda, schema_pda)""",
-        *counted,
+    counted = ("is_tokenized", "attestation_pda", "authority", "recipient")
+    measures = """stack(4,
+        'issues', string(is_tokenized), 'addresses', attestation_pda,
+        'issuers', authority, 'recipients', recipient) AS (measure, value)"""
+    per_schema = materialize(
+        distinct_rows(issues, "credential_pda", "schema_pda", *counted)
+        .selectExpr("credential_pda", "schema_pda", measures)
+        .where("value != ''")
+        .groupBy("credential_pda", "schema_pda", "measure", "value")
+        .agg(F.count("*").alias("rows"))
     )
+
+    def without(values: DataFrame, column: str) -> DataFrame:
+        blanked = values.withColumn(column, F.lit("")).groupBy(*values.columns[:-1])
+        return blanked.agg(F.sum("rows").alias("rows"))
+
+    per_credential = without(per_schema, "schema_pda")
     # This row counts for nothing, but gives a ledger without issues its total too.
-    seed = spark.sql("SELECT 'total' AS level, '' AS credential_pda, '' AS schema_pda")
+    overall = without(per_credential, "credential_pda").union(spark.sql("SELECT '', '', '', '', 0"))
+    levels = {"schema": per_schema, "credential": per_credential, "total": overall}
+    named = (values.withColumn("level", F.lit(level)) for level, values in levels.items())
+    distinct = ("addresses", "issuers", "recipients")
     return (
-        levels.unionByName(seed, allowMissingColumns=True)
-        .groupBy(*seed.columns)
+        reduce(DataFrame.unionByName, named)
+        .groupBy("level", "credential_pda", "schema_pda")
         .agg(
-            F.count("is_tokenized").alias("issues"),
-            count_tokenized().alias("tokenized_issues"),
-            count_addresses("attestation_pda").alias("addresses"),
-            count_addresses("authority").alias("issuers"),
-            count_addresses("recipient").alias("recipients"),
+            F.expr("sum(if(measure = 'issues', rows, 0)) AS issues"),
+            F.expr("sum(if(measure = 'issues' AND value = '1', rows, 0)) AS tokenized_issues"),
+            *(F.expr(f"count_if(measure = '{name}') AS {name}") for name in distinct),
+        )
+    )
+
+
+def issuer_retention(spark: SparkSession, source: LedgerSource) -> DataFrame:
+    """The share of each month's new issuers that issues again in each later month.
+
+    Months are those of UTC, and run to the last one in which anyone issued, quiet ones included.
+    """
+    issues = open_ledger(spark, source).issues.where("authority != ''")
+    month = (F.year(utc_date()) * 12 + F.month(utc_date()) - 1).alias("month")
+    # The windows see one row per month of an issuer, and then one per cohort.
+    cohorts = (
+        issues.select("authority", month)
+        .distinct()
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("authority")))
+        .groupBy("cohort", "month")
+        .count()
+        .groupBy("cohort")
+        .agg(F.expr("map_from_entries(collect_list(struct(month, count))) AS active"))
+        .withColumn("last", F.max(F.array_max(F.map_keys("active"))).over(Window.partitionBy()))
+    )
+    return cohorts.withColumn("month", F.explode(F.sequence("cohort", "last"))).selectExpr(
+        "make_date(int(floor(cohort / 12)), pmod(cohort, 12) + 1, 1) AS cohort_month",
+        "month - cohort AS months_since",
+        "active[cohort] AS cohort_issuers",
+        "coalesce(active[month], 0) AS active_issuers",
+        "active_issuers / cohort_issuers AS retention",
+    )
+
+
+def tokenization_funnel(spark: SparkSession, source: LedgerSource) -> DataFrame:
+    """How many credentials go on to a schema, a token group and a first token, and how fast.
+
+    A credential reaches a stage with its first such row at or after it reached the stage before.
+    """
+    ledger = open_ledger(spark, source)
+    arrivals: list[DataFrame] = []
+    for stage, (table, kind) in enumerate(_FUNNEL, start=1):
+        rows = ledger[table].where(f"{has_type(kind)} AND credential_pda != ''")
+        times = rows.selectExpr("credential_pda", "unix_seconds(timestamp) AS time")
+        if arrivals:
+            before = arrivals[-1].selectExpr("credential_pda", "time AS since")
+            times = salted_join(times, before, "credential_pda", "time").where("time >= since")
+        else:
+            times = times.withColumn("since", F.lit(None).cast("long"))
+        firsts = times.groupBy("credential_pda", "since").agg(F.min("time").alias("time"))
+        arrivals.append(materialize(firsts.withColumn("stage", F.lit(stage))))
+
+    waits = reduce(DataFrame.unionByName, arrivals).selectExpr("stage", "time - since AS wait")
+    names = [(stage, kind) for stage, (_, kind) in enumerate(_FUNNEL, start=1)]
+    return (
+        local_frame(spark, names, struct_of(stage=model.INT, instruction_type=model.TEXT))
+        .join(waits.groupBy("stage").agg(F.count("*").alias("credentials")), "stage", "left")
+        .fillna(0)
+        .join(median_seconds(waits.dropna(), "stage", "wait"), "stage", "left")
+        .selectExpr(
+            "stage",
+            "instruction_type",
+            "credentials",
+            "try_divide(credentials, lag(credentials) OVER (ORDER BY stage)) AS conversion",
+            "median AS median_wait_seconds",
         )
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from sealbook.analytics import adoption, claims, closure_risk, estimates, networks, segments
 from sealbook.audits import completeness, issuance, reconciliation, rewrites
-from sealbook.history import current, fills, holdings, outlook, signers
+from sealbook.history import current, facts, fills, holdings, outlook, signers, versions
 from sealbook.ingest import inspection, jobs, lines
 from sealbook.plans import bundles, full_run
 from sealbook.reports import activity, authorities, content, health, schemas, tokens
@@ -30,6 +30,7 @@ _JOBS: tuple[Job, ...] = (
     jobs.quarantine_instructions,
     jobs.resume_from_cursor,
     jobs.backfill_slot_range,
+    jobs.catch_up_shared_store,
     lines.validate_block_lines,
     lines.ingest_block_lines,
     inspection.instruction_census,
@@ -70,6 +71,8 @@ _JOBS: tuple[Job, ...] = (
     bundles.ecosystem_bundle,
     bundles.content_bundle,
     full_run.ingest_then_full_analytics,
+    full_run.ingest_then_audit,
+    full_run.stream_follow_backfills,
     fills.fill_credential_history,
     fills.fill_schema_history,
     fills.fill_close_schema,
@@ -83,17 +86,22 @@ _JOBS: tuple[Job, ...] = (
     current.upsert_current_credentials,
     current.upsert_current_schemas,
     current.upsert_attestation_status,
+    versions.schema_field_changes,
+    facts.publish_issue_facts,
     completeness.validate_ledger,
     completeness.orphan_references,
     completeness.ledger_slot_gaps,
     issuance.unauthorized_issues,
     issuance.paused_schema_issues,
     reconciliation.reconcile_with_blocks,
+    reconciliation.repair_ledger,
     rewrites.compact_ledger,
     rewrites.json_lines_roundtrip,
     adoption.schema_adoption,
     adoption.growth_trend,
     adoption.hierarchy_rollup,
+    adoption.issuer_retention,
+    adoption.tokenization_funnel,
     adoption.complexity_usage_fit,
     claims.claim_json_fields,
     claims.claim_binary_fields,
@@ -139,6 +147,7 @@ def describe(job: Job) -> str:
 
 def defining_sql(job: Job) -> str | None:
     """A plain DuckDB query for the same rows, which the tests hold the job to; None without one."""
-    package = job.__module__.rpartition(".")[0]
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

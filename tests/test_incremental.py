@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sealbook.catalog import FOLLOWERS, JOBS, defining_sql
 from sealbook.history.current import CurrentCredentials, CurrentSchemas
-from sealbook.ingest.load import ingest
+from sealbook.ingest.load import backfill, ingest
 from sealbook.ingest.store import LedgerStore
-from sealbook.model import ATTESTATIONS, FIRST_SLOT, SlotRange
+from sealbook.model import ATTESTATIONS, FIRST_SLOT, SCHEMAS, TABLES, SlotRange
 from sealbook.sinks.batches import BatchedTables
 from sealbook.sources.blocks import read_blocks
 from sealbook.sources.ledger import open_ledger, stream_ledger
+from sealbook.streaming.attestations import AttestationStatus
 from sealbook.streaming.hours import FinalizedHours, stream_hourly_finalized
 from sealbook.streaming.monitors import IssuanceBursts, TableMonitor
 from sealbook.streaming.runs import with_retries
 from sealbook.summaries.hourly import ATTESTATIONS_ISSUED
-from tests.support import made_up
-from tests.support.compare import assert_same_rows, pick, read_table, rows_of, run_sql
+from tests.support import made_up, plain_chain
+from tests.support.compare import assert_same_rows, grouped, read_table, rows_of, run_sql
+from tests.support.made_up import START
+from tests.support.stores import ledger_rows
 
 HOUR = 3_600
 
@@ -68,14 +74,39 @@ def crash_after_second_batch(monkeypatch):
 def test_newest_first_arrival_and_a_crash_change_nothing(
     spark, tangled, tmp_path, crash_after_second_batch, follower, job
 ):
-    stream = FOLLOWERS[follower](spark, str(tmp_path / "result"))
-    for table in stream.reads:
+    for table in FOLLOWERS[follower].reads:
         rows = sorted(read_table(tangled, table.name), key=lambda row: -row["slot"])
         third = len(rows) // 3
         for number, part in enumerate((rows[:third], rows[third:-third], rows[-third:])):
             land(tmp_path, table, number, part)
-    catch_up(stream, stream_ledger(spark, str(tmp_path), files_per_batch=1))
-    assert_same_rows(stream.read(), pick(defined_rows(job, tangled), stream.read().columns))
+    if SCHEMAS not in FOLLOWERS[follower].reads:
+        land(tmp_path, SCHEMAS, 0, read_table(tangled, SCHEMAS.name))
+
+    run = partial(JOBS[job], spark, str(tmp_path), str(tmp_path / "result"), bytes_per_batch=1)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        run()
+    assert_same_rows(run(), defined_rows(job, tangled))
+
+
+def test_a_claim_decides_a_tie_also_across_batches(spark, tmp_path):
+    # In ledger order the claim comes before expiry and recipient, so the claim "b" is last.
+    tied = [("b", 5, "K1"), ("a", 9, "K2"), ("a", 7, "K3")]
+    issues = [
+        made_up.token(0, "A", claim_data=claim, expiry=START + ends, recipient=wallet)
+        for claim, ends, wallet in tied
+    ]
+    for number, issue in enumerate(issues):
+        land(tmp_path / "landed", ATTESTATIONS, number, [issue])
+    status = AttestationStatus(spark, str(tmp_path / "status"))
+    (row,) = status.catch_up(str(tmp_path / "landed"), bytes_per_batch=1).collect()
+    assert (row.status, row.recipient, row.expiry) == ("open", "K1", START + 5)
+    assert "claim_data" not in str(BatchedTables(spark, status.root).schemas)
+
+    closed = [issue | {"attestation_pda": "B"} for issue in issues] + [made_up.close(6, "B")]
+    source = made_up.write_tables(tmp_path / "at rest", attestations_raw=issues + closed)
+    held = JOBS["recipient_holdings"](spark, source).select("recipient", "tokens_held")
+    assert dict(held.collect()) == {"K1": 1, "K2": 0, "K3": 0}
+    assert JOBS["fill_close_schema"](spark, source).first().was_expired
 
 
 def test_a_late_issue_joins_two_stored_bursts(spark, tmp_path):
@@ -85,8 +116,22 @@ def test_a_late_issue_joins_two_stored_bursts(spark, tmp_path):
         land(tmp_path, ATTESTATIONS, number, issues)
         bursts.start(stream_ledger(spark, str(tmp_path))).awaitTermination()
         assert [row["issues"] for row in rows_of(bursts.read().orderBy("burst_start"))] == sizes
-    with pytest.raises(FileExistsError):
-        bursts.replay(str(tmp_path))
+    assert bursts.catch_up(str(tmp_path)).groupBy().sum("issues").first()[0] == 4
+
+
+def test_a_file_that_lands_with_an_old_time_is_read(spark, tmp_path):
+    monitor, partitions = TableMonitor(spark), spark.conf.get("spark.sql.shuffle.partitions")
+    for number in range(2):
+        land(tmp_path, ATTESTATIONS, number, [made_up.issue(number, "A")])
+        for table in TABLES:
+            (tmp_path / f"{table.name}.parquet").mkdir(exist_ok=True)
+        if number:
+            os.utime(tmp_path / f"{ATTESTATIONS.name}.parquet" / "1.parquet", (START, START))
+        query = monitor.follow(str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert monitor.read().first().total_records == 2
 
 
 def test_an_hour_is_emitted_once_and_later_issues_are_set_aside(
@@ -115,15 +160,20 @@ def test_finalized_late_and_open_hours_hold_every_issue_once(spark, source):
     assert set(emitted.values()) <= {1}
 
 
-def test_no_issue_is_lost_when_batches_follow_without_a_pause(spark, tangled, tmp_path):
+def test_no_issue_is_lost_when_batches_follow_without_a_pause(spark, tangled, tmp_path, configure):
     rows = read_table(tangled, ATTESTATIONS.name)
     for number in range(4):
         land(tmp_path, ATTESTATIONS, number, rows[number::4])
-    hours = FinalizedHours(spark, str(tmp_path / "result"))
-    hours.start(stream_ledger(spark, str(tmp_path), files_per_batch=1)).awaitTermination()
-    assert not hours.late_issues().isEmpty()
+    run = partial(stream_hourly_finalized, spark, str(tmp_path), bytes_per_batch=1)
+    counts = run(state_partitions=2)
+    assert not counts.where("status = 'late'").isEmpty()
     expected = defined_rows("attestations_hourly_summary", tangled)
-    assert_same_rows(ATTESTATIONS_ISSUED.combine(hours.read()), expected)
+    assert_same_rows(ATTESTATIONS_ISSUED.combine(counts), expected)
+
+    configure("spark.sql.files.maxPartitionBytes", 8_000)
+    assert_same_rows(run(state_partitions=1), counts)
+    patient = stream_hourly_finalized(spark, tangled, allowed_delay=1_000 * made_up.DAY)
+    assert patient.where("status != 'open'").isEmpty()
 
 
 def test_a_monitor_follows_a_store_while_ingest_fills_it(spark, tangled, tmp_path):
@@ -135,6 +185,46 @@ def test_a_monitor_follows_a_store_while_ingest_fills_it(spark, tangled, tmp_pat
         assert_same_rows(monitor.read().select(*status.columns), status)
 
 
+def test_a_follower_sees_what_a_backfill_adds_and_stops_at_what_it_removes(spark, tmp_path):
+    def blocks_of(name, *blocks):
+        return read_blocks(spark, made_up.write_tables(tmp_path / name, chain_blocks=list(blocks)))
+
+    store, monitor = LedgerStore(spark, str(tmp_path / "store")), TableMonitor(spark)
+    ingest(store, blocks_of("one", made_up.issue_block(5)))
+    backfill(store, blocks_of("ten", *map(made_up.issue_block, range(10))), SlotRange())
+    assert monitor.catch_up(store.root).first().total_records == 10
+
+    backfill(store, blocks_of("emptied", made_up.block(5, [])), SlotRange())
+    with pytest.raises(StreamingQueryException, match="cannot take rows back"):
+        monitor.catch_up(store.root)
+
+
+def test_followed_summaries_equal_those_of_the_backfilled_ledger(spark, source, tmp_path):
+    last = 387_755_788
+    blocks = read_table(source, "chain_blocks") + read_table(source, "archive_blocks")
+    replaced = {block["slot"] for block in blocks if FIRST_SLOT <= block["slot"] <= last}
+    kept = [row for row in ledger_rows(source) if row["slot"] not in replaced]
+    tables = grouped(kept + plain_chain.decode(blocks, last=last)[0], "table_name")
+    after = made_up.write_tables(tmp_path, **{key["table_name"]: rows for key, rows in tables})
+    followed = JOBS["stream_follow_backfills"](spark, source)
+    assert_same_rows(followed, defined_rows("stream_hourly_summaries", after))
+
+
+@pytest.mark.parametrize("job", ["attestations_hourly_summary", "merge_summary_to_daily"])
+def test_a_second_batch_is_added_and_a_changed_one_is_refused(spark, tangled, tmp_path, job):
+    rows, output = read_table(tangled, ATTESTATIONS.name), str(tmp_path / "summary")
+
+    def add(name, part):
+        folder = made_up.write_tables(tmp_path / name, attestations_raw=part)
+        return JOBS[job](spark, folder, output)
+
+    add("first", rows[::2])
+    add("second", rows[1::2])
+    assert_same_rows(add("first", rows[::2][::-1]), defined_rows(job, tangled))
+    with pytest.raises(ValueError, match="already took other rows"):
+        add("first", rows)
+
+
 def test_late_and_retried_batches_never_undo_newer_values(spark, tangled, tmp_path):
     ledger = open_ledger(spark, tangled)
     credentials = CurrentCredentials(spark, str(tmp_path / "credentials"))

@@ -6,7 +6,8 @@ from collections import Counter
 
 import pytest
 
-from sealbook.audits.reconciliation import reconcile_with_blocks
+from sealbook.analytics.claims import claim_json_fields
+from sealbook.audits.reconciliation import REPAIRS, reconcile_with_blocks, repair_ledger
 from sealbook.history.current import upsert_attestation_status
 from sealbook.ingest import jobs, lines
 from sealbook.ingest.inspection import decode_close_events, instruction_census
@@ -38,6 +39,10 @@ def chain_order(record):
     return record["slot"], record["transaction_index"], *call_path
 
 
+def repr_of(row, table):
+    return tuple(str(row[column]) for column in table.columns)
+
+
 def slot_bounds(rows):
     return {"first_slot": min(r["slot"] for r in rows), "last_slot": max(r["slot"] for r in rows)}
 
@@ -69,6 +74,59 @@ def test_single_table_sinks(spark, source, blocks, table):
     assert_same_rows(stored, pick(records, stored.columns))
 
 
+def test_the_five_sinks_share_one_store(spark, tangled, store):
+    for table in TABLES[::-1]:
+        jobs.sink_table(spark, tangled, table, store.root)
+    records, quarantined = plain_chain.decode(read_table(tangled, "chain_blocks"))
+    jobs.ingest_blocks(spark, tangled, store.root)
+    assert store.version() == len(TABLES)
+    assert_store_holds(store, records)
+    assert_same_rows(store.read(QUARANTINE), quarantined)
+
+
+def test_catch_up_shared_store(spark, source, blocks, store):
+    records, quarantined = plain_chain.decode(blocks)
+    early = [row for row in records if row["slot"] <= 387_755_788]
+    first = [row for row in early if row["table_name"] in ("credentials_raw", "attestations_raw")]
+    second = first + [row for row in records if row["table_name"] == "schemas_raw"]
+
+    def figures(stage, name):
+        stages = ([], first, second, records, records)[stage - 1 : stage + 1]
+        before, after = ([r["slot"] for r in rows if r["table_name"] == name] for rows in stages)
+        sizes = {"total_rows": len(after), "added_rows": len(after) - len(before)}
+        return sizes | {"stage": stage, "table_name": name, "latest_slot": max(after, default=None)}
+
+    expected = [figures(stage, table.name) for stage in (1, 2, 3, 4) for table in TABLES]
+    assert_same_rows(jobs.catch_up_shared_store(spark, source, store.root), expected)
+    assert_store_holds(store, records)
+    assert_same_rows(store.read(QUARANTINE), quarantined)
+
+
+def test_repair_ledger(spark, source, store):
+    archive, before = read_table(source, "archive_blocks"), ledger_rows(source)
+    records, quarantined = plain_chain.decode(archive)
+    checked = {block["slot"] for block in archive if block["slot"] >= FIRST_SLOT}
+    after = [row for row in before if row["slot"] not in checked] + records
+
+    def changes(table):
+        sides = [[r for r in rows if r["table_name"] == table.name] for rows in (before, after)]
+        old, new = (Counter(repr_of(row, table) for row in rows) for rows in sides)
+        for text, row in {repr_of(row, table): row for row in sides[0] + sides[1]}.items():
+            if old[text] != new[text]:
+                fewer = "deduplicated" if new[text] else "removed"
+                action = "restored" if new[text] > old[text] else fewer
+                copies = {"copies_before": old[text], "copies_after": new[text], "action": action}
+                yield row | copies | {"record_key": row[table.key]}
+
+    found = repair_ledger(spark, source, store.root)
+    assert_same_rows(found, pick((row for t in TABLES for row in changes(t)), found.columns))
+    assert_store_holds(store, after)
+    assert_same_rows(store.read(QUARANTINE), quarantined)
+    assert repair_ledger(spark, source, store.root).isEmpty()
+    logged = BatchedTables(spark, f"{store.root}/{REPAIRS}").read(ATTESTATIONS.name)
+    assert_same_rows(logged, pick(changes(ATTESTATIONS), logged.columns))
+
+
 def test_quarantine_instructions(spark, source, blocks):
     assert_same_rows(jobs.quarantine_instructions(spark, source), plain_chain.decode(blocks)[1])
 
@@ -159,14 +217,50 @@ def test_reconcile_with_blocks(spark, source, blocks, tmp_path):
         counts = {"confirmed": (chain & held).total(), "missing": (chain - held).total()}
         counts |= {"surplus": surplus, "unconfirmed": (held - chain).total() - surplus}
         expected.append(key | counts)
-    assert_same_rows(reconcile_with_blocks(spark, source, ledger), expected)
+    assert_same_rows(reconcile_with_blocks(spark, source, ledger, "chain_blocks"), expected)
 
 
 def test_a_block_with_an_impossible_time_is_quarantined(spark, tmp_path):
     block = made_up.issue_block(1) | {"block_time": 2**62}
-    source = made_up.write_tables(tmp_path, chain_blocks=[block])
+    source = made_up.write_tables(
+        tmp_path,
+        chain_blocks=[block],
+        block_lines=[{"line_id": 1, "line": as_line(block)}],
+        attestations_raw=[made_up.issue(-1, "A", expiry=2**61)],
+    )
     assert jobs.sink_attestations(spark, source).isEmpty()
     assert jobs.quarantine_instructions(spark, source).first().reason == "out_of_range"
+    assert upsert_attestation_status(spark, source).first().status == "expired"
+    (line,) = lines.validate_block_lines(spark, source).collect()
+    assert (line.status, line.slot, line.timestamp) == ("ok", block["slot"], None)
+
+
+def test_valid_json_of_any_depth_and_any_length_of_number_is_valid(spark, tmp_path):
+    # Made-up extremes, each past a limit of Spark's or Python's parser.
+    values = ["9" * 1_200, "[" * 1_200 + "]" * 1_200, '{"a":' * 20_000 + "0" + "}" * 20_000]
+    claims = [f'{{"key":{value},"none":null}}' for value in values]
+    claims += [r'{"\ud800":1,"\ud801":2,"\ud83c\udf3f":3}']
+    accounts = ["payer", "signer", "C", "S", "A"]
+    blocks = [
+        made_up.block(n, [made_up.call(made_up.issue_data(claim.encode()), [0], accounts)])
+        for n, claim in enumerate([*claims, claims[2][:-1]])
+    ]
+    texts = [as_line(made_up.issue_block(n)).replace("[{}]", v) for n, v in enumerate(values)]
+    texts += [texts[1].replace("[]", "[,]")]
+    source = made_up.write_tables(
+        tmp_path,
+        chain_blocks=blocks,
+        block_lines=[{"line_id": n, "line": text} for n, text in enumerate(texts)],
+        attestations_raw=[made_up.issue(0, "A", claim_data=claim) for claim in claims],
+    )
+    stored = jobs.sink_attestations(spark, source).orderBy("slot").collect()
+    assert [row.claim_data for row in stored] == [*claims, claims[2][:-1].encode().hex()]
+    statuses = lines.validate_block_lines(spark, source).orderBy("line_id").collect()
+    assert [row.status for row in statuses] == ["ok", "ok", "ok", "invalid"]
+    assert lines.ingest_block_lines(spark, source).count() == 3
+    keys = {row.field_name: row[-2:] for row in claim_json_fields(spark, source).collect()}
+    escaped = dict.fromkeys([r"\ud800", r"\ud801", "🌿"], (1, 0))
+    assert keys == {"key": (3, 0), "none": (3, 3), **escaped}
 
 
 def test_validate_block_lines(spark, source, tmp_path):
@@ -188,7 +282,7 @@ def test_validate_block_lines(spark, source, tmp_path):
     invalid = {line_id for line_id, status, _ in parsed if status == "invalid"}
     set_aside = [row for row in landed if row["line_id"] in invalid]
     assert_same_rows(stored.read(lines.INVALID_LINES), set_aside)
-    typed = stored.read(lines.BLOCKS).drop("block_hash")
+    typed = lines.counted_blocks(stored).drop("block_hash", "line_id")
     assert_same_rows(typed, pick((b for _, status, b in parsed if status == "ok"), typed.columns))
 
 
@@ -210,16 +304,17 @@ def test_data_that_is_no_text_costs_one_instruction_not_the_line(spark, store, t
     assert (rejected.reason, bytes.fromhex(rejected.data_hex)) == ("not_base58", b"json:8")
 
 
-def test_a_growing_table_of_lines_is_ingested_in_steps(spark, tangled, store, tmp_path):
+@pytest.mark.parametrize("early", [slice(55), slice(55, None)], ids=["low first", "high first"])
+def test_a_growing_table_of_lines_is_ingested_in_steps(spark, tangled, store, tmp_path, early):
     landed = read_table(tangled, "block_lines")
-    earlier = made_up.write_tables(tmp_path / "earlier", block_lines=landed[: len(landed) // 2])
+    earlier = made_up.write_tables(tmp_path / "earlier", block_lines=landed[early])
     lines.ingest_block_lines(spark, earlier, store.root)
     stored = lines.ingest_block_lines(spark, tangled, store.root)
 
     parsed = plain_chain.parse_lines(landed)
     records, _ = plain_chain.decode(block for _, status, block in parsed if status == "ok")
     assert_same_rows(stored, pick(records, stored.columns))
-    statuses = BatchedTables(spark, f"{store.root}/feed").read(lines.LINE_STATUS)
+    statuses = lines.line_statuses(BatchedTables(spark, f"{store.root}/feed"))
     expected = [{"line_id": line_id, "status": status} for line_id, status, _ in parsed]
     assert_same_rows(statuses.select("line_id", "status"), expected)
 

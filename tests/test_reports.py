@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 
@@ -12,7 +13,7 @@ from sealbook.audits.completeness import validate_ledger
 from sealbook.catalog import JOBS, defining_sql
 from sealbook.model import TOKENIZATION, TOKENIZE_SCHEMA
 from sealbook.plans import bundles
-from sealbook.plans.full_run import ingest_then_full_analytics
+from sealbook.plans.full_run import ingest_then_audit, ingest_then_full_analytics
 from sealbook.reports import activity, content, health, schemas, tokens
 from tests.support import made_up, plain_chain
 from tests.support.compare import assert_same_rows, grouped, read_table, rows_of, run_sql
@@ -46,6 +47,15 @@ DESCENDING = {
     "tokenized_recipients": "tokenized_attestations",
 }
 ASCENDING = {"data_freshness": "seconds_behind", "data_size_complexity": "avg_size"}
+BUNDLE_ORDER = {
+    "health_check_bundle": """table_status data_summary instruction_distribution top_authorities
+        complex_schemas recent_activity authority_overview data_freshness""",
+    "ecosystem_bundle": """schema_performance tokenized_analysis authority_influence
+        schema_complexity daily_activity closure_patterns tokenization_impact""",
+    "content_bundle": """attestation_data_inspection content_analysis_by_schema
+        identity_attestations professional_attestations data_size_complexity expiry_patterns
+        claim_data_patterns tokenized_recipients""",
+}
 
 
 @pytest.fixture(scope="module")
@@ -115,7 +125,8 @@ def test_failing_rows_are_written_whole_with_their_rule(spark, tangled, tmp_path
 @pytest.mark.parametrize("bundle", bundles.BUNDLES, ids=lambda bundle: bundle.name)
 def test_a_bundle_delivers_each_report_in_full(spark, source, tmp_path, bundle):
     listed = rows_of(JOBS[bundle.name](spark, source, str(tmp_path)))
-    for number, (report, row) in enumerate(zip(bundle.reports, listed, strict=True), start=1):
+    reports = [JOBS[name] for name in BUNDLE_ORDER[bundle.name].split()]
+    for number, (report, row) in enumerate(zip(reports, listed, strict=True), start=1):
         expected = run_sql(source, defining_sql(report)).to_pylist()
         assert_same_rows(spark.read.parquet(str(tmp_path / report.__name__)), expected)
         figures = {"report": report.__name__, "report_number": number, "row_count": len(expected)}
@@ -161,3 +172,29 @@ def test_all_reports_run_on_the_updated_ledger(spark, source, tmp_path):
         assert row["row_count"] == len(expected)
         delivered = spark.read.parquet(str(tmp_path / row["bundle"] / row["report"]))
         assert_same_rows(delivered, expected)
+
+
+def test_audits_see_the_ledger_that_ingest_wrote(spark, source, tmp_path):
+    cursor, blocks = cursor_in(source), read_table(source, "chain_blocks")
+    rows = [row for row in ledger_rows(source) if row["slot"] <= cursor]
+    tables = grouped(rows + plain_chain.decode(blocks, cursor + 1)[0], "table_name")
+    tables = {key["table_name"]: members for key, members in tables}
+    updated = made_up.write_tables(tmp_path, chain_blocks=blocks, **tables)
+    now = max((block["block_time"] for block in blocks), default=0)
+
+    def expected(audit, findings_in, like=None):
+        found = run_sql(updated, defining_sql(JOBS[like or audit])).to_pylist()
+        return {"audit": audit, "row_count": len(found), "findings": sum(map(findings_in, found))}
+
+    def is_expired(row):
+        return row["status"] == "open" and 0 < row["expiry"] <= now
+
+    audits = [
+        expected("validate_ledger", itemgetter("failing_rows")),
+        expected("orphan_references", itemgetter("referring_rows")),
+        expected("ledger_slot_gaps", itemgetter("waiting_blocks")),
+        expected("unauthorized_issues", itemgetter("issues")),
+        expected("paused_schema_issues", itemgetter("issues")),
+        expected("upsert_attestation_status", is_expired, like="stream_attestation_status"),
+    ]
+    assert_same_rows(ingest_then_audit(spark, source), audits)
