@@ -136,10 +136,13 @@ def drop_near_duplicates(docs: DataFrame, join: ShingleJoin = ShingleJoin()) ->
     Of several texts under that id, the one with the least digest stays, and of rows that repeat
     id and text, any one. Rows without words link with nothing, so all of them stay.
     """
-    rows = wrapped(docs, F.col("doc_id"), _digest()).join(_classes(docs, join), "node")
-    firsts = rows.where("n_shingles > 0 AND node = first_node AND doc_id <=> component_id")
-    wordless = docs.where(~text_or_empty().rlike(r"\S"))
-    return firsts.select("node", "row").dropDuplicates(["node"]).select("row.*").union(wordless)
+    # The id is part of the key, so a group of copies does not meet in one task. Inside a struct,
+    # null equals null.
+    key, own_id = ["node", "id"], F.expr("struct(bigint(doc_id) AS component_id) AS id")
+    firsts = _classes(docs, join).where("n_shingles > 0 AND node = first_node")
+    rows = wrapped(docs, _digest(), own_id).dropDuplicates(key)
+    kept = rows.join(firsts.select("node", F.struct("component_id").alias("id")), key, "semi")
+    return kept.select("row.*").union(docs.where(~text_or_empty().rlike(r"\S")))
 
 
 def _digest() -> Column:
