@@ -127,7 +127,7 @@ def train_toxicity(
     """
     spark = docs.sparkSession
     with workspace(spark) as keep:
-        sample = keep(_sample(docs, labels, training.max_examples))
+        sample = keep(_sample(keep(_usable(labels, docs)), training.max_examples))
         examples = valid_texts(docs).join(F.broadcast(sample), "doc_id")
         count, toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
         candidates = _candidates(examples.where("toxic"), training.max_features)
@@ -143,12 +143,17 @@ def train_toxicity(
         return ToxicityModel.of(_fit(encoded, candidates, values, shards, training))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+def _usable(labels: DataFrame, docs: DataFrame) -> DataFrame:
     text = F.xxhash64(text_or_empty())
     clear = docs.groupBy("doc_id").agg((F.min(text) == F.max(text)).alias("clear")).where("clear")
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    known = marks.dropna().join(clear, "doc_id", "semi")
-    return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    return marks.dropna().join(clear, "doc_id", "semi")
+
+
+def _sample(labels: DataFrame, size: int) -> DataFrame:
+    """The labels with the least lots. Hopeless ones go first, so that few meet to be ranked."""
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(labels.count() + 1))
+    return labels.where(lot < 2 * size + 100).orderBy(lot, "doc_id").limit(size)
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
