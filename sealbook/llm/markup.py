@@ -46,6 +46,7 @@ _RAW_ENDS = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for name
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
+_ABOUT_SOMETHING_ELSE = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
 _PADDED_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 
@@ -142,7 +143,7 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
 
 def _element(tag: str, attributes: str, parent: Element) -> Element:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    classes, name = values.get("class", ""), values.get("id", "")
+    classes, name = _ABOUT_SOMETHING_ELSE.sub("", values.get("class", "")), values.get("id", "")
     naming = f"{tag} {classes} {name} {values.get('role', '')}"
     words = set(map(str.lower, _NAME_WORD.findall(naming)))
     label = ".".join([tag, *sorted(_SERIAL_NUMBER.sub("", classes or name).split())])

@@ -14,10 +14,10 @@ from tests.llm.corpora import prose
 from tests.support.compare import assert_same_rows
 
 FURNISHED = """<!DOCTYPE html><html><head><title>Site</title><style>p { margin: 0 }</style>
-<script>var end = "</p>";</script></head><body class="no-comments"><form><div class="has-sidebar">
+<script>var end = "</p>";</script></head><body class="no-comments"><form><div class="sidebar-left">
 <header><h1>The site</h1></header><div id="cookieNotice">We use many kinds of cookies.</div>
 <div><a href="/a">Home</a> | <a href="/b>">World news</a> | <a href=/c>Sports results</a></div>
-<main><article class="post-123"><header><h1>Tea &amp;  cake</h1></header>
+<main><article class="post-123 tag-social"><header><h1>Tea &amp;  cake</h1></header>
 <p>One <b>bo</b>ld <a href="/x">word</a>,<span hidden>secret</span>
    caf&eacute;&nbsp;&#x1F33F; &lt;p&gt;<!-- <p>old -->
 <div class="ad-slot"><p>Buy now!</div>
