@@ -24,6 +24,7 @@ from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from sealbook.model import ALL_SLOTS, SlotRange
@@ -128,9 +129,19 @@ class BatchedTables:
         """A table from which replacing a part of the slots takes nothing away."""
         return self._files_of(table, self.current())
 
-    def pattern(self, added: str, replacing: str) -> str:
-        """The path of one table in all adding batches and another in all replacing ones."""
-        return self.folder / f"{{*.add/{added},*.replace_*/{replacing}}}"
+    def last_rewrite(self) -> int:
+        """The number of the last batch that replaced everything; 0 if none did."""
+        return max((b.number for b in self.history() if b.replaces == ALL_SLOTS), default=0)
+
+    def follow(self, reader: DataStreamReader, table: str, log: str, since: int) -> DataFrame:
+        """A stream of a table as the rewrite ``since`` left it, and of what later batches did.
+
+        Adding batches give their rows of the table, and replacing ones their rows of its ``log``.
+        """
+        parts = f"{since:08d}.*/{table}", f"*.add/{table}", f"*.replace_*/{log}"
+        rows = reader.parquet(self.folder / f"{{{','.join(parts)}}}")
+        batch = "element_at(split(_metadata.file_path, '/'), -3)"
+        return rows.where(f"{batch} >= '{since:08d}'") if since else rows
 
     def publish(
         self,

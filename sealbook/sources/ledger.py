@@ -159,12 +159,17 @@ def stream_table(
 
 
 def stream_ledger(
-    spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH, weighted: bool = False
+    spark: SparkSession,
+    folder: str,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    weighted: bool = False,
+    since: int = 0,
 ) -> Ledger:
     """The ledger as streams that follow a store, or plain tables to which files are added.
 
     A store's streams also carry what backfills add. What backfills and rollbacks remove comes with
     a ``weight`` of -1 if the streams are ``weighted``, and otherwise stops them with an error.
+    ``since`` can be the batch number of a consolidation to start from.
     """
     store = BatchedTables(spark, folder)
 
@@ -173,10 +178,10 @@ def stream_ledger(
             rows = stream_table(spark, folder, table.name, table.schema, bytes_per_batch)
             return rows.withColumn(WEIGHT, F.lit(1)) if weighted else rows
         reader = file_stream(spark, bytes_per_batch).schema(change_schema(table))
-        rows = reader.parquet(store.pattern(table.name, table.change_log)).fillna({WEIGHT: 1})
+        rows = store.follow(reader, table.name, table.change_log, since).fillna({WEIGHT: 1})
         refusal = F.raise_error(
             f"rows were removed from {table.name} in {folder}, and this job cannot take rows back: "
-            "build it anew from a compacted copy of the ledger"
+            "consolidate the store, and start the job again with a new output folder"
         )
         checked = F.when(F.col(WEIGHT) > 0, True).otherwise(refusal)
         return rows if weighted else rows.where(checked).drop(WEIGHT)

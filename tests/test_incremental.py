@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sealbook.catalog import FOLLOWERS, JOBS, defining_sql
 from sealbook.history.current import CurrentCredentials, CurrentSchemas
-from sealbook.ingest.load import backfill, ingest
+from sealbook.ingest.load import backfill, consolidate, ingest
 from sealbook.ingest.store import LedgerStore
 from sealbook.model import ATTESTATIONS, FIRST_SLOT, SCHEMAS, TABLES, SlotRange
 from sealbook.sinks.batches import BatchedTables
@@ -198,6 +198,12 @@ def test_a_follower_sees_what_a_backfill_adds_and_stops_at_what_it_removes(spark
     with pytest.raises(StreamingQueryException, match="cannot take rows back"):
         monitor.catch_up(store.root)
 
+    rebuilt = TableMonitor(spark)
+    for second in (10, 11):
+        consolidate(store)
+        ingest(store, blocks_of(f"later{second}", made_up.issue_block(second)))
+        assert rebuilt.catch_up(store.root).first().total_records == second
+
 
 def test_followed_summaries_equal_those_of_the_backfilled_ledger(spark, source, tmp_path):
     last = 387_755_788
