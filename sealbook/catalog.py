@@ -9,7 +9,7 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from sealbook.analytics import adoption, claims, closure_risk, estimates, networks, segments
-from sealbook.audits import completeness, issuance, reconciliation, rewrites
+from sealbook.audits import completeness, issuance, lateness, reconciliation, rewrites
 from sealbook.history import current, facts, fills, holdings, outlook, signers, versions
 from sealbook.ingest import inspection, jobs, lines
 from sealbook.plans import bundles, full_run
@@ -93,6 +93,7 @@ _JOBS: tuple[Job, ...] = (
     completeness.ledger_slot_gaps,
     issuance.unauthorized_issues,
     issuance.paused_schema_issues,
+    lateness.allowed_delay_tradeoff,
     reconciliation.reconcile_with_blocks,
     reconciliation.repair_ledger,
     rewrites.compact_ledger,

@@ -42,7 +42,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of a DuckDB query over the tables of a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in (*(table.name for table in TABLES), "chain_blocks"):
+        for name in (*(table.name for table in TABLES), "chain_blocks", "attestation_feed"):
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return database.sql(sql).to_arrow_table()
 

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sealbook import model
+from sealbook.audits.lateness import RECEIVED
 from sealbook.model import FIRST_SLOT, PROGRAM_ID, TABLES, Table
 from sealbook.sources.block_lines import LINE
 from sealbook.sources.blocks import BLOCK
@@ -27,6 +28,7 @@ SCHEMAS = {
     **{table.name: table.schema for table in TABLES},
     "chain_blocks": BLOCK,
     "archive_blocks": BLOCK,
+    "attestation_feed": RECEIVED,
     "block_lines": LINE,
     "sync_cursor": CURSOR,
 }
@@ -282,4 +284,5 @@ def tangled_tables(seed: int) -> dict[str, list[Row]]:
             for pipe, second in cursors
         ],
         "archive_blocks": with_repeats([any_block(second) for second in (-2, 9, *_MOMENTS[1::2])]),
+        "attestation_feed": [attestation() | {"feed_id": n, "delivery": n // 3} for n in range(60)],
     }
