@@ -68,7 +68,7 @@ def test_look_back_splits_a_burst_within_one_hour(spark, fixed_partitions):
 
 def test_copies_are_counted_alike_inside_and_outside_crowded_slots(skewed):
     rows = skewed.selectExpr("key AS slot", "slot % 3 AS value")
-    assert (crowded_slots(rows, 60_000), crowded_slots(rows, 59_999)) == ([], [0])
+    assert (crowded_slots(rows, 60_060), crowded_slots(rows, 60_059)) == ([], [0])
     expected = rows.groupBy("slot", "value").count().toDF("slot", "value", "copies")
     for crowded in ([], [0]):
         assert_same_rows(distinct_in_ranges(rows, ["slot"], crowded), expected)
