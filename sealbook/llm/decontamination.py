@@ -142,7 +142,7 @@ def contamination_report(
 
     Texts of any length are searched whole; null and empty ones are clean, as is everything under
     an empty benchmark. Ids may be null or repeat, and each row is judged by its own text. An item
-    without an id counts, but is not listed. Other columns are ignored.
+    without an id counts, but is not listed. Other columns are ignored, and no rows give no rows.
     """
     found = (
         benchmark_overlaps(docs, benchmark, seeds)

@@ -91,7 +91,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     ``paths`` are those of ``winning_paths``, by default voted by these very pages. A page that has
     none of its host's paths, or no host (a null url too), is read by its own scores. Null or empty
     html gives the empty text, and broken or very long html is read to its end. Every row is
-    returned, whatever its id and however often it repeats. Other columns are ignored.
+    returned, whatever its id and however often it repeats. Other columns are ignored, and an empty
+    table gives no rows.
     """
     paths = materialize(winning_paths(pages) if paths is None else paths)
 

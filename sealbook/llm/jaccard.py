@@ -123,7 +123,8 @@ def jaccard_components(docs: DataFrame, join: ShingleJoin = ShingleJoin()) -> Da
     hashes, and no link is missed. A text with fewer words than a shingle has them all as one. A
     null text, or one without words, has an empty set and links with nothing. Texts of any length
     are read whole. Rows of one id are judged apart, each by its own text. Rows without an id link
-    as usual, and a component of only those has a null id. Other columns are ignored.
+    as usual, and a component of only those has a null id. Other columns are ignored, and an empty
+    table gives no rows.
     """
     rows = docs.select("doc_id", _digest()).join(_classes(docs, join), "node")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))

@@ -71,7 +71,8 @@ def judge_quality(
     and each half is scored by the counts of the other.
 
     A null text counts as empty and so fails. A null ``lang`` is a language of its own. Every row is
-    returned and counted, whatever its id and however often it repeats. Other columns are ignored.
+    returned and counted, whatever its id and however often it repeats. Other columns are ignored,
+    and an empty table gives no rows.
     """
     text, scored_as = F.make_valid_utf8(text_or_empty()).alias("text"), language()
     if model is None:

@@ -105,7 +105,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with its ``score`` from 0 to 1, which replaces a column of that name.
 
     The score depends on the text alone, all of it. So ids may be null or repeat, and a null or
-    empty text gets the score of a text without known features.
+    empty text gets the score of a text without known features. Other columns stay, and an empty
+    table stays empty.
     """
     return docs.withColumn("score", model.score(docs.sparkSession, F.col("text")))
 

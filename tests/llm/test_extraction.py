@@ -100,7 +100,3 @@ def test_a_hosts_pages_outvote_a_page_that_misleads(spark, no_broadcast):
     found = extract_main_text(pages_of(spark, [case[:3] for case in cases]))
     expected = ({"page_id": n, "url": u, "text": t, "n_chars": len(t)} for n, u, _, t in cases)
     assert_same_rows(found.drop("path"), expected)
-
-
-def test_no_pages_give_no_rows(spark):
-    assert extract_main_text(pages_of(spark, [])).isEmpty()

@@ -128,7 +128,3 @@ def test_counts_are_exact_and_only_outliers_of_their_language_are_rejected(spark
     assert not any(verdicts[n]["kept"] or verdicts[n]["base_failed"] for n, _ in outliers)
     assert verdicts[401]["perplexity"] < verdicts[401]["least_perplexity"]
     assert verdicts[402]["perplexity"] > verdicts[402]["most_perplexity"]
-
-
-def test_an_empty_table_gives_no_rows(spark):
-    assert judge_quality(in_languages(documents(spark, []))).isEmpty()

@@ -16,6 +16,23 @@ from tests.support.compare import assert_same_rows, read_table, rows_of
 
 QUESTION = prose(1, 30)
 
+# Each job with the columns that its result starts with.
+JOBS = {
+    queries.substring_dedup: "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
+    queries.html_extraction: "page_id:bigint,url:string,text:string,n_chars:bigint",
+    queries.line_dedup: "doc_id:bigint,text:string,n_lines:bigint,n_removed:bigint",
+    queries.sequence_packing: "doc_id:bigint,start:bigint,length:bigint,ids_crc32:bigint,"
+    "doc_tokens:bigint,sequence_id:bigint,offset:bigint",
+    queries.toxicity_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
+    queries.jaccard_join: "doc_id:bigint,n_shingles:bigint,component_id:bigint",
+    queries.token_shards: "doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint",
+    queries.quality_rules: "doc_id:bigint,n_words:bigint,word_chars:bigint,n_symbols:bigint,"
+    "n_dup_lines:bigint,n_repeat_words:bigint,base_failed:boolean,kept:boolean",
+    queries.slot_sharding: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,"
+    "slot:bigint,grown_shard:int",
+    queries.benchmark_decontamination: "doc_id:bigint,contaminated:boolean,item_ids:array<bigint>",
+}
+
 
 def write_folder(folder, docs, toxic):
     rows = [row | {"n_chars": len(row["text"] or ""), "score": "mine"} for row in as_rows(docs)]
@@ -71,7 +88,10 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert_same_rows(pack(spark, frame, source).select("doc_id"), [{"doc_id": n} for n in left])
 
 
-def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
-    source, path = write_folder(tmp_path, [(1, "text")], []), tmp_path / "documents.parquet"
-    pq.write_table(pq.read_table(path)[:0], path)
-    assert corpus_pipeline.run(spark, source).isEmpty()
+@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
+def test_empty_tables_give_no_rows(spark, sample, tmp_path, job):
+    for name in ("documents", "pages", "labels", "benchmark"):
+        pq.write_table(pq.read_table(f"{sample}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+    result = job(spark, str(tmp_path))
+    assert result.isEmpty()
+    assert result.schema.simpleString().startswith(f"struct<{JOBS.get(job, 'doc_id')}")

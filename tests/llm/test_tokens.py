@@ -141,7 +141,3 @@ def test_a_store_gives_back_and_searches_all_ids_in_order(spark, docs, tmp_path)
     places = [flat[n][:3] for n in range(len(ids)) if ids[n : n + 2] == phrase]
     assert places and sorted(map(tuple, store.find(phrase).collect())) == places
     assert store.find([2, 2]).isEmpty()
-
-
-def test_an_empty_table_makes_an_empty_store(spark, tmp_path):
-    assert TokenStore(spark, str(tmp_path)).write(documents(spark, []), 2).documents().isEmpty()
