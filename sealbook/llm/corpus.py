@@ -52,7 +52,8 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
 
 def terms(text: Column | str) -> Column:
     """The runs of letters, marks and digits of a text, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
+    # Naming a-z first spares most characters the slower test of their category.
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z[\p{L}\p{M}\p{N}]]++"), 0)
 
 
 def text_bytes(docs: DataFrame) -> int:

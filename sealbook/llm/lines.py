@@ -1,6 +1,6 @@
 """Keeping one occurrence of each line and its near copies, with DataFrame functions only.
 
-A line is normalised to its words in lower case. Each distinct line gets a SimHash (Charikar, 2002)
+Each distinct line is normalised to its lower-case words, which give it a SimHash (Charikar, 2002)
 of several blocks. Two hashes that differ in fewer bits than there are blocks must agree in a whole
 block, so lines are joined on blocks (Manku, Jain and Das Sarma, 2007). Lines that meet are linked
 if their edit similarity is high enough, and each connected group keeps its first occurrence.
@@ -20,10 +20,11 @@ from sealbook.sinks.folders import materialize
 _HAS_WORD = r"[\p{L}\p{M}\p{N}]"
 _PLACE = [*IDENTITY, "line"]
 
-# One sum counts the votes for three bits, in lanes of 21 bits. Words are hashed into fewer than
-# 2^21 features, so no lane can overflow.
-_LANE_BITS = 21
-_LANES = 1 | 1 << _LANE_BITS | 1 << 2 * _LANE_BITS
+# One sum counts the votes for several bits at once: nine in lanes of 7 bits for up to 127 words,
+# then three in lanes of 21 bits for a whole line. Words are hashed into fewer than 2^21 features,
+# so no lane can overflow.
+_NARROW, _WIDE = 7, 21
+_NARROW_LANES, _WIDE_LANES = (sum(1 << n for n in range(0, 63, bits)) for bits in (_NARROW, _WIDE))
 
 _WORDS_PER_PIECE = 128
 
@@ -36,7 +37,7 @@ class LineMatching:
       to 63). More or shorter blocks find more distant lines, and let more unrelated ones meet:
       keep 2 ** ``block_bits`` above the number of lines.
     - At most the share ``differing_bits`` of all their bits differ.
-    - One minus their edit distance, in words, over the longer one's words is ``similarity`` or more.
+    - Their edit distance in words is at most 1 - ``similarity`` times the longer one's words.
     """
 
     similarity: float = 0.8
@@ -76,9 +77,9 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     Every row is returned; a text that loses all its lines becomes empty. A null text stays null
     and has no lines. A row without an id ranks by its text's CRC-32, and rows of one id by a hash
     of their texts. Rows that repeat both id and text are one document and get the same result.
-    Texts and lines of any length are read whole.
+    Texts and lines of any length are read whole, and an empty table stays empty.
     """
-    lines, kept = (F.coalesce(F.array_size(name), F.lit(0)).cast("long") for name in ("lines", "kept"))
+    lines, kept = (F.expr(f"coalesce(array_size({name}), 0L)") for name in ("lines", "kept"))
     rows = _rewritten(docs, matching)
     return unwrapped(rows, text=F.col("text"), n_lines=lines, n_removed=lines - kept)
 
@@ -125,46 +126,56 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def simhash_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each distinct normalised line's first place, its ``copies`` and its blocks as ``sketch``."""
-    key = ["high", "low"]
-    forms = (
+    """The first place, ``copies`` and SimHash ``sketch`` of each distinct line with words."""
+    form = ["high", "low", *_PLACE, "copies"]
+    # Each distinct word votes once. Else the commonest words would decide every long line's hash.
+    features = F.transform(terms("raw"), lambda word: F.pmod(F.hash(word), 2**_WIDE - 1))
+    voters = (
         docs.select(*identity(), "text")
         .select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-        .where(F.col("raw").rlike(_HAS_WORD))
-        .select(F.struct(*_PLACE).alias("place"), F.concat_ws(" ", terms("raw")).alias("words"))
-        .groupBy(F.xxhash64("words").alias("high"), F.xxhash64(F.lit(1), "words").alias("low"))
-        .agg(F.min("place"), F.count("*"), F.first("words"))
-        .toDF(*key, "place", "copies", "words")
-    )
-    # Each distinct word votes once. Else the commonest words would decide every long line's hash.
-    features = F.transform(F.split("words", " "), lambda w: F.pmod(F.hash(w), 2**_LANE_BITS - 1))
-    blocks, shifts = range(matching.blocks), range(matching.block_bits // 3)
-    votes = (
-        forms.select(*key, "place.*", "copies", F.array_distinct(features).alias("features"))
-        .withColumn("feature", F.explode_outer("features"))
-        .withColumns({f"hash{block}": F.xxhash64(F.lit(block), "feature") for block in blocks})
-        .groupBy(*key, *_PLACE, "copies")
-        .agg(
-            F.count("*").alias("voters"),
-            *(
-                F.expr(f"sum(shiftright(hash{block}, {shift}) & {_LANES}) AS ones{block}_{shift}")
-                for block in blocks
-                for shift in shifts
-            ),
-        )
+        .groupBy(F.xxhash64("raw").alias("high"), F.xxhash64(F.lit(1), "raw").alias("low"))
+        .agg(F.min(F.struct(*_PLACE)), F.count("*"), F.first("raw"))
+        .toDF("high", "low", "place", "copies", "raw")
+        .select("high", "low", "place.*", "copies", F.array_distinct(features).alias("features"))
+        .select(*form, F.posexplode_outer("features").alias("voter", "feature"))
+        .where("feature IS NOT NULL")
     )
+    return _majorities(voters, form, matching).select(*_PLACE, "copies", "sketch")
+
+
+def _majorities(voters: DataFrame, form: list[str], matching: LineMatching) -> DataFrame:
+    """Per ``form`` the ``sketch``, whose bits are those that most of its features' hashes have.
+
+    The voters are already partitioned by form, so none of these aggregations shuffles.
+    """
+    # A block's bits lie at these shifts in each of the three wide lanes.
+    shifts = [n // 3 + n % 3 * _NARROW for n in range(matching.block_bits // 3)]
+    blocks, steps = range(matching.blocks), range((len(shifts) + 2) // 3)
+
+    def count_narrow(block: int) -> Column:
+        sums = (f"sum(shiftright(hash{block}, {step}) & {_NARROW_LANES})" for step in steps)
+        return F.array(*map(F.expr, sums))
+
+    def count_wide(shift: int) -> str:
+        lane, step = divmod(shift, _NARROW)
+        return f"sum(shiftright(votes[{step}], {lane * _NARROW}) & {127 * _WIDE_LANES})"
 
     # With this added, a lane's top bit tells whether more than half of the votes were ones.
-    top = _LANE_BITS - 1
-    bias = f"({2**top - 1} - voters div 2) * {_LANES}"
-    sketch = (
-        " | ".join(
-            f"shiftleft(shiftright(ones{block}_{shift} + {bias}, {top}) & {_LANES}, {shift})"
-            for shift in shifts
-        )
-        for block in blocks
+    bias = f"({2 ** (_WIDE - 1) - 1} - shiftright(sum(voters), 1)) * {_WIDE_LANES}"
+    bits = " | ".join(
+        f"shiftleft(shiftright({count_wide(shift)} + {bias}, {_WIDE - 1}) & {_WIDE_LANES}, {shift})"
+        for shift in shifts
+    )
+    return (
+        voters.withColumns({f"hash{n}": F.xxhash64("feature", F.lit(n)) for n in blocks})
+        .groupBy(*form, F.expr("voter div 127"))
+        .agg(F.count("*").alias("voters"), F.array(*map(count_narrow, blocks)).alias("counts"))
+        .select(*form, "voters", F.posexplode_outer("counts").alias("block", "votes"))
+        .groupBy(*form, "block")
+        .agg(F.expr(bits).alias("bits"))
+        .groupBy(*form)
+        .agg(F.array(*(F.expr(f"max(if(block = {n}, bits, 0))") for n in blocks)).alias("sketch"))
     )
-    return votes.select(*_PLACE, "copies", F.array(*map(F.expr, sketch)).alias("sketch"))
 
 
 def _spelled_lines(docs: DataFrame, forms: DataFrame) -> DataFrame:
