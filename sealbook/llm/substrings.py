@@ -13,12 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sealbook.llm.arrays import (
     block_slices,
     combine,
+    from_binary,
     hash_strings,
     offsets,
     owners,
@@ -43,8 +45,13 @@ SHORTEST_LEVEL = 8
 
 _TEXT_BYTES_PER_BUCKET = 16 << 20
 
-# A window starts at word 65,536 * page + word. The page is nearly always 0, and compresses away.
-_WINDOWS = Parcels(key="u8", doc="i8", variant="i8", page="u2", word="u2")
+# A window is named by its block of documents and its place there, 65,536 * page + word. Within a
+# parcel only ``key`` and ``word`` vary, so the other fields compress away.
+_WINDOWS = Parcels(key="u8", block="i8", page="u2", word="u2")
+
+# Each block also sends off one row that lists its documents, with the place of their first words.
+_LISTED = np.dtype([("block", "i8"), ("place", "i8"), ("doc", "i8"), ("variant", "i8")])
+
 _SPANS = "array<struct<start: long, end: long>>"
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
@@ -58,7 +65,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     added, and replace columns of those names; all other columns stay.
 
     Every row is returned. Null and empty texts have no words and stay as they are. Ids may be null
-    or repeat; a repeated row is a copy like any other. A text of any length is read whole.
+    or repeat; a repeated row is a copy like any other. A text of any length is read whole, and an
+    empty table stays empty.
     """
     spans = repeated_spans(docs, window)
     rows = wrapped(docs, *identity()).join(spans, IDENTITY, "left")
@@ -86,79 +94,98 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     length, *longer = level_lengths(window)
     buckets = bucket_count(docs, _TEXT_BYTES_PER_BUCKET)
     with workspace(docs.sparkSession) as keep:
-        survivors = keep(_repeated(_all_windows(docs, length, window, buckets), buckets))
+        matched = keep(_repeated(_all_windows(docs, length, window, buckets), buckets))
+        survivors = matched.where("listing IS NULL").drop("listing")
         for doubled in longer:
             if survivors.isEmpty():
                 break
             survivors = keep(_repeated(_extended(survivors, doubled - length, buckets), buckets))
             length = doubled
-        spans = survivors.groupBy("bucket").applyInArrow(
-            lambda parcels: _covered(parcels, window), f"doc long, variant long, removed {_SPANS}"
+
+        listings = matched.select("bucket", "listing").dropna().groupBy("bucket")
+        spans = survivors.groupBy("bucket").cogroup(listings)
+        spans = spans.applyInArrow(
+            lambda parcels, listed: _covered(parcels, listed, window),
+            f"doc long, variant long, removed {_SPANS}",
         )
-        return materialize(spans)
+        return materialize(spans.dropDuplicates(IDENTITY))
 
 
 def _all_windows(docs: DataFrame, length: int, least_words: int, buckets: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            doc, variant = (block[name].to_numpy() for name in IDENTITY)
+        for number, block in enumerate(text_blocks(batches), TaskContext.get().partitionId() << 32):
             words, sizes = split_words(block["text"])
-            windows = np.where(sizes >= least_words, sizes - length + 1, 0)
-            # Two of a run of identical rows prove all that more of them could.
-            windows[2:][(doc[2:] == doc[:-2]) & (variant[2:] == variant[:-2])] = 0
-            row, start = owners(windows), ranges(0, windows)
-            keys = window_hashes(hash_strings(words), range(length))[offsets(sizes)[row] + start]
-            places = {"doc": doc[row], "variant": variant[row], "page": start >> 16, "word": start}
-            yield from _WINDOWS.pack_for_matching({"key": keys, **places}, buckets).to_batches()
+            counts = np.where(sizes >= least_words, sizes - length + 1, 0)
+            starts = ranges(offsets(sizes)[:-1], counts)
+            keys = window_hashes(hash_strings(words), range(length))[starts]
+            # One unused place after each document keeps windows from growing into the next.
+            place = starts + owners(counts)
+            windows = {"block": np.full_like(place, number), "page": place >> 16, "word": place}
+            parcels = _WINDOWS.pack_for_matching({"key": keys, **windows}, buckets)
+
+            identities = block.select(IDENTITY).columns
+            columns = np.full_like(sizes, number), offsets(sizes + 1)[:-1], *identities
+            listing = np.rec.fromarrays(columns, dtype=_LISTED).tobytes()
+            listed = pa.table({"bucket": _home(number, buckets), "listing": [listing]})
+            yield from pa.concat_tables([parcels, listed], promote_options="default").to_batches()
 
     # Sorted rows make the same blocks, and so the same parcels, when a lost task is run again.
     texts = docs.select(*identity(), text_or_empty()).sortWithinPartitions(*IDENTITY)
-    return texts.mapInArrow(deal, _WINDOWS.schema)
+    return texts.mapInArrow(deal, f"{_WINDOWS.schema}, listing binary")
+
+
+def _home(block: np.ndarray | int, buckets: int) -> np.ndarray:
+    return (combine(block) % np.uint64(buckets)).astype(np.int32)
 
 
 def _repeated(windows: DataFrame, buckets: int) -> DataFrame:
-    """Of windows in buckets by fingerprint, those that repeat, now in buckets by document."""
+    """Of windows in buckets by fingerprint, those that repeat, now in buckets by block."""
 
     def match(parcels: pa.Table) -> pa.Table:
-        found = _WINDOWS.unpack_matches(parcels)
-        return _WINDOWS.pack(found, combine(found["doc"], found["variant"]) % np.uint64(buckets))
+        found, listings = _WINDOWS.unpack_matches(parcels), parcels.filter(parcels["key"].is_null())
+        repeated = _WINDOWS.pack(found, _home(found["block"], buckets))
+        return pa.concat_tables([repeated, listings], promote_options="default")
 
-    return windows.groupBy("bucket").applyInArrow(match, _WINDOWS.schema)
+    return windows.groupBy("bucket").applyInArrow(match, windows.schema)
 
 
 def _extended(survivors: DataFrame, shift: int, buckets: int) -> DataFrame:
     """The windows made of one survivor and another that starts ``shift`` words later."""
 
     def extend(parcels: pa.Table) -> pa.Table:
-        windows, position = _in_reading_order(parcels)
+        windows = _WINDOWS.unpack(parcels)
+        position = _positions(windows, np.unique(windows["block"]))
+        position = position[order := np.argsort(position)]
         second = np.searchsorted(position, position + shift).clip(max=len(position) - 1)
         first = np.flatnonzero(position[second] == position + shift)
-        joined = select(windows, first)
-        joined["key"] = combine(joined["key"], windows["key"][second[first]])
+        joined = select(windows, order[first])
+        joined["key"] = combine(joined["key"], windows["key"][order[second[first]]])
         return _WINDOWS.pack_for_matching(joined, buckets)
 
     return survivors.groupBy("bucket").applyInArrow(extend, _WINDOWS.schema)
 
 
-def _in_reading_order(parcels: pa.Table) -> tuple[Entries, np.ndarray]:
-    """The sorted windows and their positions: a document's number times 2^32, plus the start."""
-    windows = _WINDOWS.unpack(parcels)
-    both = np.stack([windows["doc"], windows["variant"]], axis=1)
-    identities = pa.Array.from_buffers(pa.binary(16), len(both), [None, pa.py_buffer(both)])
-    number = identities.dictionary_encode().indices.to_numpy().astype(np.int64)
-    start = windows["page"].astype(np.int64) << 16 | windows["word"]
-    order = np.argsort(position := number << 32 | start, kind="stable")
-    return select(windows, order), position[order]
-
-
-def _covered(parcels: pa.Table, window: int) -> pa.Table:
-    windows, position = _in_reading_order(parcels)
-    opens = np.flatnonzero(np.diff(position, prepend=-window - 1) > window)
-    first, last = position[opens], position[np.append(opens[1:], len(position)) - 1]
-    spans = pa.StructArray.from_arrays([first % 2**32, last % 2**32 + window], ["start", "end"])
-    docs = np.flatnonzero(np.diff(first >> 32, prepend=-1))
-    removed = pa.ListArray.from_arrays(np.append(docs, len(spans)), spans)
-    return pa.table({**{name: windows[name][opens[docs]] for name in IDENTITY}, "removed": removed})
+def _positions(windows: Entries, blocks: np.ndarray) -> np.ndarray:
+    """For each window, its block's index in ``blocks`` times 2^32, plus its place."""
+    place = windows["page"].astype(np.int64) << 16 | windows["word"]
+    return np.searchsorted(blocks, windows["block"]) << 32 | place
+
+
+def _covered(parcels: pa.Table, listings: pa.Table, window: int) -> pa.Table:
+    """Merge overlapping windows into spans, and give these to their documents."""
+    docs = np.sort(from_binary(listings["listing"], _LISTED))
+    blocks, index = np.unique(docs["block"], return_inverse=True)
+    origins = index << 32 | docs["place"]
+
+    position = np.sort(_positions(_WINDOWS.unpack(parcels), blocks))
+    opens = np.diff(position, prepend=-window - 1) > window
+    starts, ends = position[opens], position[np.roll(opens, -1)] + window
+    doc = np.searchsorted(origins, starts, side="right") - 1
+    bounds = starts - origins[doc], ends - origins[doc]
+    spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
+    doc, counts = np.unique(doc, return_counts=True)
+    removed = pa.ListArray.from_arrays(offsets(counts), spans)
+    return pa.table({**{name: docs[name][doc] for name in IDENTITY}, "removed": removed})
 
 
 def _cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
