@@ -39,6 +39,9 @@ from sealbook.llm.corpus import text_or_empty, valid_texts, workspace
 # The places of a feature's words: single words, word pairs, and pairs that skip one word.
 PATTERNS = ((0,), (0, 1), (0, 2))
 
+# A block makes several features for each word, so it is smaller than other operators' blocks.
+_BLOCK_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Training:
@@ -76,7 +79,7 @@ class ToxicityModel:
             known, weights = pd.Index(shared.value[0]), shared.value[1]
             for texts in batches:
                 margins = np.full(len(texts), bias)
-                for part in block_slices(texts):
+                for part in block_slices(texts, _BLOCK_BYTES):
                     row, place = _known_features(texts[part], known)
                     np.add.at(margins[part], row, weights[place])
                 yield pa.array(_sigmoid(margins))
@@ -182,7 +185,7 @@ def _known_features(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.nd
 
 def _candidates(toxic: DataFrame, most: int) -> np.ndarray:
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _BLOCK_BYTES):
             for row, feature in _features(block["text"]):
                 yield pa.record_batch({"feature": feature[is_first(feature + row)]})
 
@@ -196,7 +199,7 @@ def _encode(examples: DataFrame, candidates: np.ndarray) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pd.Index(shared.value)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _BLOCK_BYTES):
             row, place = _known_features(block["text"], known)
             places = to_binary(place.astype(np.int32), np.bincount(row, minlength=len(block)))
             yield block.select(["doc_id", "toxic"]).append_column("places", places)
@@ -228,15 +231,16 @@ def _fit(
 
     def fit(shard: pa.Table) -> pa.Table:
         features, inputs = shared.value
-        shard, intercept = shard.sort_by("doc_id"), np.int32(len(features))
-        stored = (np.frombuffer(places.as_buffer(), np.int32) for places in shard["places"])
-        rows = [np.append(places, intercept) for places in stored]
-        weights = ftrl_proximal(rows, shard["toxic"].to_numpy(), inputs, training) * inputs
+        order, intercept = np.argsort(shard["doc_id"].to_numpy()), len(features)
+        rows = [np.frombuffer(shard["places"][row].as_buffer(), np.int32) for row in order]
+        weights = ftrl_proximal(rows, shard["toxic"].to_numpy()[order], inputs, training) * inputs
         used = np.flatnonzero(weights)
         feature = pa.array(features.take(used, mode="clip"), mask=used == intercept)
         return pa.table({"feature": feature, "weight": weights[used] / shards})
 
-    dealt = encoded.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
+    # The intercept is one more feature, which every example has.
+    places = F.concat("places", F.lit(np.int32(len(candidates)).tobytes()))
+    dealt = encoded.withColumns({"places": places, "shard": F.pmod(F.hash("doc_id"), shards)})
     fitted = dealt.groupBy("shard").applyInArrow(fit, "feature long, weight double")
     return fitted.groupBy("feature").agg(F.sum("weight").alias("weight"))
 
