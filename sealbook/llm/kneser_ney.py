@@ -98,8 +98,8 @@ class KneserNeyModel:
 
         model = spark.read.schema(_TABLE.schema).parquet(self.path)
         if self.entries * _ENTRY_BYTES <= broadcast_bytes:
-            shared = spark.sparkContext.broadcast(_sorted(model.toArrow()))
-            return texts.mapInArrow(lambda batches: score(batches, shared.value), schema)
+            shared = spark.sparkContext.broadcast(model.toArrow())
+            return texts.mapInArrow(lambda batches: score(batches, _sorted(shared.value)), schema)
 
         def score_bucket(rows: pa.Table, answers: pa.Table) -> pa.Table:
             batches = rows.drop_columns("asker").to_batches()
