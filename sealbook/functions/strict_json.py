@@ -3,6 +3,7 @@
 import json
 import re
 import sys
+from hashlib import sha256
 from uuid import uuid4
 
 import pyarrow as pa
@@ -25,6 +26,10 @@ _STRICT_OPTIONS = {
 # Spark's parser refuses JSON that is nested deeper, or has a longer number, than this.
 _PARSER_LIMIT = 1_000
 _KEPT_DEPTH = 64
+
+# It also refuses a key of more UTF-16 code units than this.
+_LONGEST_KEY = 50_000
+
 _SURROGATE = r"\\u[dD][89a-fA-F]"
 _ESCAPE = re.compile(rf"\\u[dD][89abAB]..\\u[dD][c-fC-F]|({_SURROGATE})|\\.")
 _TOKEN = re.compile(
@@ -43,6 +48,7 @@ def tamed(text: str) -> str | None:
 
     All of it is checked, at any depth, but very deep values come out empty and very long numbers
     as 1e99. Half a surrogate pair in a key, which UTF-8 cannot hold, becomes its escape's text.
+    A key that is too long becomes ``sha256:`` and its digest.
     """
     kept, closers, allowed, at = [], [], _VALUE, 0
     while found := _TOKEN.match(text, at):
@@ -53,7 +59,7 @@ def tamed(text: str) -> str | None:
         if kind in ("]", "}"):
             closers.pop()
         elif kind == "key":
-            token = _ESCAPE.sub(lambda escape: "\\" * bool(escape[1]) + escape[0], token)
+            token = _tamed_key(token)
         if len(closers) <= _KEPT_DEPTH:
             kept.append(token if found["text"] or len(token) < _PARSER_LIMIT else "1e99")
 
@@ -69,6 +75,12 @@ def tamed(text: str) -> str | None:
     return None if allowed or text[at:].strip(" \t\r\n") else "".join(kept)
 
 
+def _tamed_key(token: str) -> str:
+    token = _ESCAPE.sub(lambda escape: "\\" * bool(escape[1]) + escape[0], token)
+    units = json.loads(token).encode("utf-16-le")
+    return token if len(units) <= 2 * _LONGEST_KEY else f'"sha256:{sha256(units).hexdigest()}"'
+
+
 def _tame_all(texts: pa.Array) -> pa.Array:
     return pa.array([text and tamed(text) for text in texts.to_pylist()], pa.string())
 

@@ -16,7 +16,7 @@ from sealbook.functions import wire
 from sealbook.functions.base58 import decode_texts, encode_addresses
 from sealbook.functions.claims import claim_format
 from sealbook.functions.measures import percentage
-from sealbook.functions.strict_json import from_json_object, is_json
+from sealbook.functions.strict_json import from_json_object, is_json, with_json_object
 from sealbook.functions.times import utc_date, utc_hour
 from sealbook.functions.words import words
 from sealbook.model import LONG, TEXT, TIME, struct_of
@@ -98,3 +98,18 @@ def test_percentages_are_rounded_half_to_even(spark):
 def test_words_are_split_at_case_changes_and_punctuation(spark):
     found = evaluate(spark, words("text"), ["JobTitle größe_2.ID x", ""], text=TEXT)
     assert found == [["job", "title", "größe", "id"], []]
+
+
+def test_json_keys_of_any_length_are_read_and_kept_apart(spark):
+    # Made-up keys just within and beyond the longest that Spark's parser takes.
+    keys = ["k" * 50_000, "k" * 50_001, "k" * 50_002, "🌿" * 25_001]
+    text = "{" + "".join(f'"{key}":"{n}",' for n, key in enumerate(keys)) + '"slot":7}'
+    rows = spark.createDataFrame([(0, text), (1, text[:-1])], "n int, text string").coalesce(1)
+
+    def parsed(shape):
+        return [row.json for row in sorted(with_json_object(rows, "text", shape).collect())]
+
+    assert parsed(T.StructType().add("slot", T.LongType())) == [(7,), None]
+    whole, cut = parsed(T.MapType(T.StringType(), T.StringType()))
+    assert sorted(whole.values()) == ["0", "1", "2", "3", "7"]
+    assert whole[keys[0]] == "0" and cut is None
