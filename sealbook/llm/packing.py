@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sealbook.llm.arrays import ROW_BYTES, byte_lengths, from_binary, owners, ranges, to_binary
+from sealbook.llm.corpus import valid_texts
 from sealbook.llm.tokens import ID_TYPE, tokenize
+from sealbook.sinks.folders import materialize
 
+_COPIES_PER_RUN = 4096
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
@@ -39,13 +42,14 @@ def pack_documents(
     holds about ``group_bytes`` of text at a time; larger groups waste a little less.
 
     The result depends on the rows alone, not on their order or partitioning. A null or empty text
-    is the end id alone. Every row is packed, also with a null or repeated id. Other columns are
-    ignored, and an empty table gives no pieces.
+    is the end id alone. Every row is packed, also with a null or repeated id, and the copies of a
+    row that would swamp a group are spread over all. Other columns are ignored, and an empty table
+    gives no pieces.
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
-    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)
-    groups = (docs.agg(size).first()[0] or 0) // group_bytes + 1
+    size, copied_size = _sizes(docs)
+    groups = size // group_bytes + 1
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by("draw")
@@ -68,13 +72,40 @@ def pack_documents(
             }
         )
 
-    return (
-        tokenize(docs, end_id, vocabulary)
-        .withColumn("draw", F.xxhash64("doc_id", "ids"))
-        .withColumn("group", F.pmod("draw", F.lit(groups)))
-        .groupBy("group")
-        .applyInArrow(pack, _PIECES)
+    rows = tokenize(docs, end_id, vocabulary).withColumn("draw", F.xxhash64("doc_id", "ids"))
+    if copied_size > group_bytes:
+        rows = _with_own_draws(materialize(rows))
+    dealt = rows.withColumn("group", F.pmod("draw", F.lit(groups)))
+    return dealt.groupBy("group").applyInArrow(pack, _PIECES)
+
+
+def _sizes(docs: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the copies of one row hold, id and text alike."""
+    size = F.sum(F.octet_length("text") + ROW_BYTES).alias("size")
+    copied = F.expr("count(*) > 1 AS copied")
+    alike = valid_texts(docs).groupBy(F.xxhash64("doc_id", "text")).agg(size, copied)
+    total, most = alike.selectExpr("sum(size)", "max(size) FILTER (WHERE copied)").first()
+    return total or 0, most or 0
+
+
+def _with_own_draws(rows: DataFrame) -> DataFrame:
+    """The same rows, with a ``draw`` for each copy of a row.
+
+    Nothing tells copies apart but their order, which may differ when a lost task is run again. So
+    they are counted and then made anew with numbers, in runs that many tasks share.
+    """
+    repeated = materialize(rows.groupBy("draw").count().where("count > 1").select("draw"))
+    last = f"least(first + {_COPIES_PER_RUN}, count) - 1"
+    copies = (
+        rows.join(repeated, "draw", "semi")
+        .groupBy(*rows.columns)
+        .count()
+        .withColumn("first", F.expr(f"explode(sequence(0L, count - 1, {_COPIES_PER_RUN}L))"))
+        .repartition("draw", "first")
+        .withColumn("copy", F.expr(f"explode(sequence(first, {last}))"))
+        .select("doc_id", "ids", F.xxhash64("draw", "copy").alias("draw"))
     )
+    return copies.unionByName(rows.join(repeated, "draw", "anti"))
 
 
 def place_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -106,6 +106,18 @@ def test_packed_sequences_hold_every_id_once_with_little_padding(spark, docs):
     assert sum(len(ids) for _, ids in whole) > 0.98 * 128 * len(sequences)
 
 
+def test_copies_of_one_row_are_packed_by_many_tasks(spark, no_broadcast):
+    docs = [(None, None)] * 5_000 + [(7, "again")] * 500 + [(8, "twice")] * 2 + [(9, "once")]
+    frame = documents(spark, docs)
+    pieces = rows_of(pack_documents(frame, end_id=1, capacity=2048, group_bytes=8_000))
+
+    found = Counter((piece["doc_id"], *unpacked(piece)) for piece in pieces)
+    assert found == Counter((doc_id, *ids_of(text, 1)) for doc_id, text in docs)
+    assert len({(piece["sequence_id"], piece["offset"]) for piece in pieces}) == len(docs)
+    # A group is meant to hold about 125 of these rows, and they all fit into one sequence.
+    assert max(Counter(piece["sequence_id"] for piece in pieces).values()) < 250
+
+
 @given(st.integers(1, 17), st.sampled_from([0, 1, 63, 64, 511, 512, 513, 3_000]), st.integers(0))
 @settings(deadline=None, database=None)
 def test_a_wavelet_matrix_answers_like_the_plain_array(width, length, seed):
