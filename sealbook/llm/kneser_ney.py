@@ -8,6 +8,10 @@ The model is stored in shards, each a sorted array of 64-bit hashes beside an ar
 context's weight is the log of its back-off mass, and an n-gram's is the log of what it gains over
 backing off. A byte's log-probability is then just the sum of the weights that are found for its
 contexts and n-grams, on top of the uniform distribution.
+
+Shards are grouped in tiers: the training texts use an entry of tier t about 2^t times. Since a
+score is a sum, it can be taken in two parts. The highest tiers, which answer nearly all lookups,
+are broadcast, and only the keys that they lack are joined with the rest. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -23,14 +28,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sealbook.llm.arrays import byte_lengths, combine, from_binary, offsets, text_blocks
-from sealbook.llm.corpus import bucket_count, workspace
+from sealbook.llm.arrays import (
+    BLOCK_BYTES,
+    byte_lengths,
+    combine,
+    from_binary,
+    offsets,
+    text_blocks,
+)
+from sealbook.llm.corpus import workspace
 from sealbook.llm.parcels import Entries, Parcels, select
+from sealbook.operators.joins import salted_join
+from sealbook.sinks.folders import materialize
+
+BROADCAST_BYTES = 64 << 20
 
 _TABLE = Parcels(key="u8", weight="f4")
-_REQUESTS = Parcels(key="u8", asker="i4")
 _ENTRY_BYTES = 12
-_TEXT_BYTES_PER_ASKER = 16 << 20
+_TIERS = 64
 _MAX_ORDER = 6
 
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
@@ -39,6 +54,12 @@ _START, _END = 0xFF, 0xFE
 # The discounts of counts 1, 2 and 3 or more, where there are too few counts to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Garbage lacks several keys for each byte, so blocks that list their missing keys are smaller.
+_LISTING_BLOCK_BYTES = 1 << 20
+
+# For one kind of key: each n-gram's place among the keys, the keys, and their weights or NaN.
+Lookup = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def language(*parts: Column) -> Column:
     """A number for each value of ``lang``, null included, and of ``parts`` that divide it."""
@@ -47,12 +68,11 @@ def language(*parts: Column) -> Column:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A model that is stored under ``path``."""
+    """A model that is stored under ``path``, and how many ``entries`` each of its tiers has."""
 
     path: str
     order: int
-    shards: int
-    entries: int
+    entries: dict[int, int]
 
     @classmethod
     def train(
@@ -64,76 +84,80 @@ class KneserNeyModel:
         with workspace(texts.sparkSession) as keep:
             counts = keep(_adjusted_counts(keep(_count_ngrams(texts, order)), order))
             discounted = keep(_discounted(counts, keep(_discounts(counts))))
-            shards = discounted.count() // shard_entries + 1
-            arrays = _sorted_arrays(_weights(discounted, order), shards)
-            entries = F.expr("length(key) div 8")
-            facts = {"order": F.lit(order), "shards": F.lit(shards), "entries": entries}
+            arrays = _sorted_arrays(keep(_weights(discounted, order)), shard_entries)
+            facts = {"order": F.lit(order), "entries": F.expr("length(key) div 8")}
             arrays.withColumns(facts).write.option("maxRecordsPerFile", 1).parquet(path)
         return cls.open(texts.sparkSession, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KneserNeyModel:
-        facts = spark.read.parquet(path).agg(F.max("order"), F.max("shards"), F.sum("entries"))
-        order, shards, entries = facts.first()
-        return cls(path, order or 1, shards or 1, entries or 0)
+        tiers = spark.read.parquet(path).groupBy("order", "tier").sum("entries").collect()
+        return cls(path, tiers[0].order if tiers else 1, {tier: size for _, tier, size in tiers})
+
+    def common_tiers(self, most_bytes: int) -> list[int]:
+        """The highest tiers, as many as fit in ``most_bytes``."""
+        tiers = sorted(self.entries, reverse=True)
+        totals = accumulate(self.entries[tier] * _ENTRY_BYTES for tier in tiers)
+        return [tier for tier, total in zip(tiers, totals, strict=True) if total <= most_bytes]
 
-    def map_scored(
+    def score(
         self,
         texts: DataFrame,
-        finish: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+        describe: Callable[[pa.RecordBatch], pa.RecordBatch],
         schema: str,
-        broadcast_bytes: int = 64 << 20,
+        broadcast_bytes: int = BROADCAST_BYTES,
     ) -> DataFrame:
-        """``finish`` applied to blocks of rows and their surprise: minus their log-probability.
+        """Per row what ``describe`` makes of it, and its ``surprise``: minus its log-probability.
 
-        ``texts`` has ``language`` and a ``text`` that is not null. A model of up to
-        ``broadcast_bytes`` is broadcast. Of a larger one, each bucket of texts fetches just the
-        entries that it needs. The scores are the same either way.
+        ``texts`` has ``language`` and a ``text`` that is not null, and is read once. ``describe``
+        turns a block of its rows into as many rows of ``schema``. At most ``broadcast_bytes`` of
+        the model are broadcast, which changes the cost but not the scores. The result is stored.
         """
         spark, order = texts.sparkSession, self.order
-
-        def score(batches: Iterator[pa.RecordBatch], table: Entries) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches):
-                yield finish(block, _surprise(block, table, order))
-
-        model = spark.read.schema(_TABLE.schema).parquet(self.path)
-        if self.entries * _ENTRY_BYTES <= broadcast_bytes:
-            shared = spark.sparkContext.broadcast(model.toArrow())
-            return texts.mapInArrow(lambda batches: score(batches, _sorted(shared.value)), schema)
-
-        def score_bucket(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            batches = rows.drop_columns("asker").to_batches()
-            return pa.Table.from_batches(score(batches, _sorted(answers)))
-
-        askers = bucket_count(texts, _TEXT_BYTES_PER_ASKER)
-        dealt = texts.withColumn("asker", F.pmod(F.hash(*texts.columns), F.lit(askers)))
-        answers = self._fetch(dealt, model, askers).groupBy("bucket")
-        return dealt.groupBy("asker").cogroup(answers).applyInArrow(score_bucket, schema)
-
-    def _fetch(self, dealt: DataFrame, model: DataFrame, askers: int) -> DataFrame:
-        """Each asker's entries. A shard is copied into lanes, so none gets too many requests."""
-        order, shards, lanes = self.order, self.shards, askers // self.shards + 1
-
-        def ask(rows: pa.Table) -> pa.Table:
-            keys = np.empty(0, np.uint64)
-            for block in text_blocks(rows.to_batches()):
-                _, spoken, grams = _distinct_ngrams(block, order)
-                needed = (found for _, found in _keys_of(spoken, grams, order))
-                keys = pd.unique(np.concatenate([keys, *needed]))
-            asker = np.full(len(keys), rows["asker"][0].as_py())
-            parcels = _REQUESTS.pack({"key": keys, "asker": asker}, keys % np.uint64(shards))
-            lane = np.full(len(parcels), asker[0] % lanes, np.int32)
-            return parcels.append_column("lane", [lane])
-
-        def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-            asked = _REQUESTS.unpack(requests)
-            asked["weight"] = _look_up(_TABLE.unpack(shard), asked["key"])
-            return _TABLE.pack(asked, asked["asker"])
-
-        requests = dealt.groupBy("asker").applyInArrow(ask, f"{_REQUESTS.schema}, lane int")
-        copies = model.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        met = requests.groupBy("bucket", "lane").cogroup(copies.groupBy("bucket", "lane"))
-        return met.applyInArrow(answer, _TABLE.schema)
+        tiers = self.common_tiers(broadcast_bytes)
+        is_whole, is_common = len(tiers) == len(self.entries), F.col("tier").isin(tiers)
+        shards = spark.read.schema(f"{_TABLE.schema}, tier long").parquet(self.path)
+        common = spark.sparkContext.broadcast(shards.where(is_common).toArrow())
+
+        def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = _sorted(common.value)
+            for block in text_blocks(batches, BLOCK_BYTES if is_whole else _LISTING_BLOCK_BYTES):
+                which, spoken, grams = _distinct_ngrams(block, order)
+                lookups = list(_lookups(table, spoken, grams, order))
+                bounds = offsets(byte_lengths(block["text"]) + 1)
+                rows = describe(block).append_column("surprise", _surprise(which, bounds, lookups))
+                if not is_whole:
+                    rows = rows.append_column("_missing", _missing_keys(which, bounds, lookups))
+                yield rows
+
+        schema = f"{schema}, surprise double"
+        if is_whole:
+            return materialize(texts.mapInArrow(score_common, schema))
+        with workspace(spark) as keep:
+            schema = f"{schema}, _missing array<struct<key: long, times: long>>"
+            scored = texts.mapInArrow(score_common, schema)
+            scored = keep(scored.withColumn("_row", F.monotonically_increasing_id()))
+            return materialize(_completed(scored, keep(_entry_rows(shards.where(~is_common)))))
+
+
+def _entry_rows(shards: DataFrame) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in map(_TABLE.unpack, batches):
+            yield pa.record_batch(entries | {"key": entries["key"].view(np.int64)})
+
+    return shards.mapInArrow(unpack, "key long, weight float")
+
+
+def _completed(scored: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add the weights of the missing keys. A key that the model hardly knows can still be hot."""
+    asked = scored.select("_row", F.inline("_missing"))
+    found = salted_join(asked, rare, "key", spread_by="_row")
+    gains = found.groupBy("_row").agg(F.expr("sum(times * double(weight)) AS _gain"))
+    return (
+        scored.join(gains, "_row", "left")
+        .withColumn("surprise", F.expr("surprise - coalesce(_gain, 0)"))
+        .drop("_row", "_missing", "_gain")
+    )
 
 
 def _distinct_ngrams(
@@ -167,12 +191,12 @@ def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
 
 def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
     """A shorter n-gram counts the different bytes before it, unless it opens a text."""
-    levels = [longest.withColumn("n", F.lit(order))]
+    levels = [longest.withColumns({"uses": F.col("count"), "n": F.lit(order)})]
     for n in reversed(range(1, order)):
         opens_text = f"shiftright(gram, {8 * n - 8}) & 255 = {_START}"
         shorter = levels[-1].groupBy("language", F.expr(f"gram % {256**n} AS gram"))
         count = F.expr(f"sum(if({opens_text}, count, 1)) AS count")
-        levels.append(shorter.agg(count).withColumn("n", F.lit(n)))
+        levels.append(shorter.agg(count, F.sum("uses").alias("uses")).withColumn("n", F.lit(n)))
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -204,6 +228,8 @@ def _discounted(counts: DataFrame, discounts: DataFrame) -> DataFrame:
         "language",
         "n",
         "gram",
+        F.floor(F.log2("uses")).alias("tier"),
+        F.floor(F.log2(F.sum("uses").over(context))).alias("context_tier"),
         ((F.col("count") - discount) / total).alias("own"),
         (F.sum(discount).over(context) / total).alias("back_off"),
         (F.min("gram").over(context) == F.col("gram")).alias("speaks_for_context"),
@@ -218,23 +244,34 @@ def _weights(discounted: DataFrame, order: int) -> DataFrame:
         lower = levels[-1].selectExpr("language", "gram AS suffix", probability)
         grams = discounted.where(f"n = {n}").withColumn("suffix", F.col("gram") % 256 ** (n - 1))
         levels.append(grams.join(lower, ["language", "suffix"]).drop("suffix"))
-    gain = "n, gram, log1p(own / (back_off * lower))"
-    cost = "-n, shiftright(gram, 8), if(speaks_for_context, ln(back_off), NULL)"
-    both = f"stack(2, {gain}, {cost}) AS (n, gram, weight)"
+    gain = "n, gram, log1p(own / (back_off * lower)), tier"
+    cost = "-n, shiftright(gram, 8), if(speaks_for_context, ln(back_off), NULL), context_tier"
+    both = f"stack(2, {gain}, {cost}) AS (n, gram, weight, tier)"
     return reduce(DataFrame.unionByName, levels).selectExpr("language", both).dropna()
 
 
-def _sorted_arrays(weights: DataFrame, shards: int) -> DataFrame:
-    def pack(entries: Entries) -> pa.Table:
-        return _TABLE.pack(entries, entries["key"] % np.uint64(shards))
+def _sorted_arrays(weights: DataFrame, shard_entries: int) -> DataFrame:
+    """One row for each shard. A tier has as many shards as its entries need."""
+    shards = np.zeros(_TIERS, np.int64)
+    for tier, entries in weights.groupBy("tier").count().collect():
+        shards[tier] = entries // shard_entries + 1
+    shards_before = offsets(shards)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *parts, weight = (column.to_numpy() for column in batch.columns)
-            yield from pack({"key": combine(*parts), "weight": weight}).to_batches()
+            *parts, weight, tier = (column.to_numpy() for column in batch.columns)
+            key = combine(*parts)
+            shard = shards_before[tier] + key.view(np.int64) % shards[tier]
+            yield from _TABLE.pack({"key": key, "weight": weight}, shard).to_batches()
+
+    def arrange(parcels: pa.Table) -> pa.Table:
+        entries, shard = _sorted(parcels), parcels["bucket"][0].as_py()
+        tier = np.searchsorted(shards_before, [shard], side="right") - 1
+        packed = _TABLE.pack(entries, np.full(len(entries["key"]), shard))
+        return packed.append_column("tier", [tier])
 
     parcels = weights.mapInArrow(deal, _TABLE.schema).groupBy("bucket")
-    return parcels.applyInArrow(lambda shard: pack(_sorted(shard)), _TABLE.schema)
+    return parcels.applyInArrow(arrange, f"{_TABLE.schema}, tier long")
 
 
 def _sorted(parcels: pa.Table) -> Entries:
@@ -243,28 +280,45 @@ def _sorted(parcels: pa.Table) -> Entries:
 
 
 def _look_up(table: Entries, keys: np.ndarray) -> np.ndarray:
-    """The weight of each key, by binary search; 0 for a key that the table lacks."""
-    weights = np.zeros(len(keys), np.float32)
+    """The weight of each key, by binary search; NaN for a key that the table lacks."""
+    weights = np.full(len(keys), np.nan, np.float32)
     if len(table["key"]):
         order = np.argsort(keys)
         place = np.searchsorted(table["key"], keys[order]).clip(max=len(table["key"]) - 1)
-        weights[order] = np.where(table["key"][place] == keys[order], table["weight"][place], 0)
+        found = table["key"][place] == keys[order]
+        weights[order] = np.where(found, table["weight"][place], np.nan)
     return weights
 
 
-def _keys_of(
-    spoken: np.ndarray, grams: np.ndarray, order: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For the suffixes of each length, then their contexts: each n-gram's place, and the keys."""
+def _lookups(table: Entries, spoken: np.ndarray, grams: np.ndarray, order: int) -> Iterator[Lookup]:
+    """Look up the n-grams' suffixes of each length, and the contexts of those."""
     for n in range(1, order + 1):
         suffix = grams & (1 << 8 * n) - 1
-        yield pd.factorize(combine(spoken, n, suffix), size_hint=1 << 12)
-        yield pd.factorize(combine(spoken, -n, suffix >> 8), size_hint=1 << 12)
-
-
-def _surprise(block: pa.RecordBatch, table: Entries, order: int) -> np.ndarray:
-    which, spoken, grams = _distinct_ngrams(block, order)
-    surprise = np.full(len(grams), np.log(256))
-    for place, keys in _keys_of(spoken, grams, order):
-        surprise -= _look_up(table, keys)[place]
-    return np.add.reduceat(surprise[which], offsets(byte_lengths(block["text"]) + 1)[:-1])
+        for hashes in (combine(spoken, n, suffix), combine(spoken, -n, suffix >> 8)):
+            place, keys = pd.factorize(hashes, size_hint=1 << 12)
+            yield place, keys, _look_up(table, keys)
+
+
+def _surprise(which: np.ndarray, bounds: np.ndarray, lookups: list[Lookup]) -> pa.Array:
+    """Each text's surprise by the weights that were found. ``bounds`` cut ``which`` into texts."""
+    surprise = np.log(256)
+    for place, _, weights in lookups:
+        surprise = surprise - np.nan_to_num(weights)[place]
+    return pa.array(np.add.reduceat(surprise[which], bounds[:-1]))
+
+
+def _missing_keys(which: np.ndarray, bounds: np.ndarray, lookups: list[Lookup]) -> pa.Array:
+    """For each text, the keys that were not found and how many ``times`` it needs each."""
+    is_open = np.any([np.isnan(weights)[place] for place, _, weights in lookups], axis=0)
+    positions = np.flatnonzero(is_open[which])
+    rows, grams = np.searchsorted(bounds, positions, side="right") - 1, which[positions]
+    parts = []
+    for place, keys, weights in lookups:
+        needed = place[grams]
+        pairs = (rows << 32 | needed)[np.isnan(weights)[needed]]
+        pairs, times = np.unique(pairs, return_counts=True)
+        parts.append((pairs >> 32, keys[pairs % (1 << 32)].view(np.int64), times))
+    row, key, times = map(np.concatenate, zip(*parts, strict=True))
+    by_row = np.argsort(row, kind="stable")
+    entries = pa.StructArray.from_arrays([key[by_row], times[by_row]], ["key", "times"])
+    return pa.ListArray.from_arrays(offsets(np.bincount(row, minlength=len(bounds) - 1)), entries)

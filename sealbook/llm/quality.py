@@ -28,7 +28,7 @@ from sealbook.llm.arrays import (
     window_starts,
 )
 from sealbook.llm.corpus import text_or_empty
-from sealbook.llm.kneser_ney import KneserNeyModel, language
+from sealbook.llm.kneser_ney import BROADCAST_BYTES, KneserNeyModel, language
 from sealbook.operators.joins import salted_join
 from sealbook.sinks.folders import materialize, work_folder
 
@@ -56,7 +56,10 @@ class QualityRules:
 
 
 def judge_quality(
-    docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNeyModel | None = None
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    model: KneserNeyModel | None = None,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Per row: ``doc_id``, five counts, ``base_failed``, ``kept``, and the perplexity in its band.
 
@@ -68,7 +71,8 @@ def judge_quality(
     Perplexity is per word with a letter or digit, so stray symbols add surprise but no length.
     Without a ``model`` of trusted texts, one is trained on these documents, all of them and whole.
     It would know their garbage by heart, so the texts are split into two halves by their hashes,
-    and each half is scored by the counts of the other.
+    and each half is scored by the counts of the other. At most ``broadcast_bytes`` of the model are
+    sent to every executor; more of them save shuffling, and give the same result.
 
     A null text counts as empty and so fails. A null ``lang`` is a language of its own. Every row is
     returned and counted, whatever its id and however often it repeats. Other columns are ignored,
@@ -80,17 +84,18 @@ def judge_quality(
         model = KneserNeyModel.train(docs.select(language(half), text), path)
         scored_as = language(~half)
 
-    def measure(block: pa.RecordBatch, surprise: np.ndarray) -> pa.RecordBatch:
+    def measure(block: pa.RecordBatch) -> pa.RecordBatch:
         counts, spoken_words = _count(block["text"])
         keys = {"doc_id": block["doc_id"], "band": block["band"]}
-        return pa.record_batch({**keys, **counts, "surprise": surprise / spoken_words.clip(min=1)})
+        return pa.record_batch({**keys, **counts, "spoken_words": spoken_words})
 
     texts = docs.select(F.col("doc_id").cast("long"), language().alias("band"), scored_as, text)
-    columns = ", ".join(f"{name} long" for name in ("doc_id", "band", *COUNTS))
+    columns = ", ".join(f"{name} long" for name in ("doc_id", "band", *COUNTS, "spoken_words"))
     repetitive = f"100 * n_repeat_words > {rules.repeated_percent} * n_words"
     failed = f"n_words < {rules.least_words} OR {repetitive}"
-    measured = model.map_scored(texts, measure, f"{columns}, surprise double")
-    measured = materialize(measured.withColumn("base_failed", F.expr(failed)))
+    measured = model.score(texts, measure, columns, broadcast_bytes).withColumns(
+        {"surprise": F.expr("surprise / greatest(spoken_words, 1)"), "base_failed": F.expr(failed)}
+    )
 
     judged = salted_join(measured, materialize(_bands(measured, rules)), "band", "doc_id", "left")
     return judged.selectExpr(

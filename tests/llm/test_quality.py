@@ -62,28 +62,31 @@ def speech(number, length=80):
     return ["".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(length)]
 
 
-def test_broadcast_and_fetched_scores_equal_the_textbook_formula(spark, tmp_path):
+def test_scores_equal_the_textbook_formula_however_much_is_broadcast(spark, configure, tmp_path):
     def tongue(doc):
         return 2 if doc[0] is None else doc[0] % 3
 
     def texts_of(rows):
         return in_languages(documents(spark, rows)).select("doc_id", language(), text_or_empty())
 
-    def with_surprise(block, surprise):
-        return block.select(["doc_id", "text"]).append_column("surprise", pa.array(surprise))
+    def describe(block):
+        return block.select(["doc_id", "text"])
 
     seen = numbered(speech(n, 30) for n in range(30)) + ODD_DOCS
     docs = [*seen, (30, "kate never saw these bytes: ø"), (31, " ".join(speech(99)))]
     path = str(tmp_path / "model")
-    KneserNeyModel.train(texts_of(seen), path, order=4, shard_entries=1_500)
+    KneserNeyModel.train(texts_of(seen), path, order=4, shard_entries=500)
     model = KneserNeyModel.open(spark, path)
-    assert model.shards > 1
+    assert max(model.entries.values()) > 500
+    everything, part, nothing = (model.common_tiers(limit) for limit in (1 << 20, 20_000, 0))
+    assert len(model.entries) == len(everything) > len(part) > len(nothing) == 0
+    assert part == everything[: len(part)] and part[0] == max(model.entries)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
     plain = [TextbookModel([doc[1] for doc in seen if tongue(doc) == n], 4) for n in range(3)]
     expected = {(doc[0], doc[1] or ""): plain[tongue(doc)].surprise(doc[1]) for doc in docs}
-    for limit in (1 << 20, 0):
-        schema = "doc_id long, text string, surprise double"
-        scored = model.map_scored(texts_of(docs), with_surprise, schema, limit).collect()
+    for limit in (1 << 20, 20_000, 0):
+        scored = model.score(texts_of(docs), describe, "doc_id long, text string", limit).collect()
         assert len(scored) == len(docs)
         assert {row[:2]: row.surprise for row in scored} == pytest.approx(expected, rel=1e-5)
 
