@@ -26,6 +26,10 @@ _PLACE = [*IDENTITY, "line"]
 _NARROW, _WIDE = 7, 21
 _NARROW_LANES, _WIDE_LANES = (sum(1 << n for n in range(0, 63, bits)) for bits in (_NARROW, _WIDE))
 
+# A row carries the votes of several words, since finding its group costs more than adding them.
+_VOTERS_PER_ROW = 8
+_VOTERS_PER_SUM = (2**_NARROW - 1) // _VOTERS_PER_ROW * _VOTERS_PER_ROW
+
 _WORDS_PER_PIECE = 128
 
 
@@ -130,31 +134,41 @@ def simhash_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     form = ["high", "low", *_PLACE, "copies"]
     # Each distinct word votes once. Else the commonest words would decide every long line's hash.
     features = F.transform(terms("raw"), lambda word: F.pmod(F.hash(word), 2**_WIDE - 1))
-    voters = (
+    lines = (
         docs.select(*identity(), "text")
         .select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line", "raw"))
         .groupBy(F.xxhash64("raw").alias("high"), F.xxhash64(F.lit(1), "raw").alias("low"))
         .agg(F.min(F.struct(*_PLACE)), F.count("*"), F.first("raw"))
         .toDF("high", "low", "place", "copies", "raw")
         .select("high", "low", "place.*", "copies", F.array_distinct(features).alias("features"))
-        .select(*form, F.posexplode_outer("features").alias("voter", "feature"))
-        .where("feature IS NOT NULL")
     )
-    return _majorities(voters, form, matching).select(*_PLACE, "copies", "sketch")
+    return _majorities(lines, form, matching).select(*_PLACE, "copies", "sketch")
 
 
-def _majorities(voters: DataFrame, form: list[str], matching: LineMatching) -> DataFrame:
+def _majorities(lines: DataFrame, form: list[str], matching: LineMatching) -> DataFrame:
     """Per ``form`` the ``sketch``, whose bits are those that most of its features' hashes have.
 
-    The voters are already partitioned by form, so none of these aggregations shuffles.
+    A line without ``features`` gets no row. The lines are already partitioned by form, so none of
+    these aggregations shuffles.
     """
     # A block's bits lie at these shifts in each of the three wide lanes.
     shifts = [n // 3 + n % 3 * _NARROW for n in range(matching.block_bits // 3)]
     blocks, steps = range(matching.blocks), range((len(shifts) + 2) // 3)
+    seats = range(_VOTERS_PER_ROW)
+    hashes = {
+        f"hash{block}_{seat}": F.expr(
+            f"if({seat} < voters, xxhash64(get(features, first | {seat}), {block}), 0)"
+        )
+        for block in blocks
+        for seat in seats
+    }
 
     def count_narrow(block: int) -> Column:
-        sums = (f"sum(shiftright(hash{block}, {step}) & {_NARROW_LANES})" for step in steps)
-        return F.array(*map(F.expr, sums))
+        def votes(step: int) -> str:
+            lanes = (f"(shiftright(hash{block}_{n}, {step}) & {_NARROW_LANES})" for n in seats)
+            return " + ".join(lanes)
+
+        return F.array(*(F.expr(f"sum({votes(step)})") for step in steps))
 
     def count_wide(shift: int) -> str:
         lane, step = divmod(shift, _NARROW)
@@ -166,10 +180,14 @@ def _majorities(voters: DataFrame, form: list[str], matching: LineMatching) -> D
         f"shiftleft(shiftright({count_wide(shift)} + {bias}, {_WIDE - 1}) & {_WIDE_LANES}, {shift})"
         for shift in shifts
     )
+    firsts = f"sequence(0, greatest(size(features) - 1, 0), {_VOTERS_PER_ROW})"
     return (
-        voters.withColumns({f"hash{n}": F.xxhash64("feature", F.lit(n)) for n in blocks})
-        .groupBy(*form, F.expr("voter div 127"))
-        .agg(F.count("*").alias("voters"), F.array(*map(count_narrow, blocks)).alias("counts"))
+        lines.withColumn("first", F.explode_outer(F.expr(firsts)))
+        .withColumn("voters", F.expr(f"least(size(features) - first, {_VOTERS_PER_ROW})"))
+        .where("voters > 0")
+        .withColumns(hashes)
+        .groupBy(*form, F.expr(f"first div {_VOTERS_PER_SUM}"))
+        .agg(F.sum("voters").alias("voters"), F.array(*map(count_narrow, blocks)).alias("counts"))
         .select(*form, "voters", F.posexplode_outer("counts").alias("block", "votes"))
         .groupBy(*form, "block")
         .agg(F.expr(bits).alias("bits"))
