@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sealbook.llm.corpus import IDENTITY, identity, terms, unwrapped, workspace, wrapped
+from sealbook.llm.corpus import IDENTITY, Keep, identity, terms, unwrapped, workspace, wrapped
 from sealbook.llm.linking import linked_groups
 from sealbook.sinks.folders import materialize
 
@@ -117,7 +117,7 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         )
         groups = linked_groups(
             members,
-            lambda nodes: _spelled_lines(docs, forms.join(nodes, "node")),
+            lambda nodes: _spelled_lines(docs, forms.join(nodes, "node"), keep),
             matching.hashes_are_near,
             matching.words_are_near,
             keep,
@@ -196,7 +196,7 @@ def _majorities(lines: DataFrame, form: list[str], matching: LineMatching) -> Da
     )
 
 
-def _spelled_lines(docs: DataFrame, forms: DataFrame) -> DataFrame:
+def _spelled_lines(docs: DataFrame, forms: DataFrame, keep: Keep) -> DataFrame:
     """The given lines with one character for each word, so that edit distance counts words."""
 
     def code_point(word: Column) -> Column:
@@ -206,8 +206,8 @@ def _spelled_lines(docs: DataFrame, forms: DataFrame) -> DataFrame:
     spelled = F.array_join(F.transform(terms(F.col("lines")[F.col("line")]), code_point), "")
     return (
         docs.select(*identity(), "text")
+        .join(keep(forms.groupBy(*IDENTITY).agg(wanted)), IDENTITY)
         .dropDuplicates(IDENTITY)
-        .join(forms.groupBy(*IDENTITY).agg(wanted), IDENTITY)
         .select("wanted", F.split("text", "\n").alias("lines"))
         .select(F.inline("wanted"), "lines")
         .select("node", "sketch", F.decode(F.unhex(spelled), "UTF-32").alias("content"))
