@@ -70,9 +70,11 @@ def linked_groups(
 
 def _with_pivots(members: DataFrame, keep: Keep) -> DataFrame:
     """Every member but its bucket's pivot, with the pivot as ``other``."""
-    pivot = F.min(F.struct("rank", "node", "group")).alias("pivot")
-    pivots = members.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where("size > 1")
-    pivots = keep(pivots.selectExpr("bucket", "pivot.node AS other", "pivot.group AS other_group"))
+    # One number orders the members, as a struct would make Spark sort them all to aggregate.
+    order = F.col("rank") + F.hash("node") / 2**33
+    pivot = F.min_by("node", order).alias("other"), F.min_by("group", order).alias("other_group")
+    pivots = members.groupBy("bucket").agg(*pivot, F.count("*").alias("size"))
+    pivots = keep(pivots.where("size > 1").drop("size"))
     members = members.select("bucket", "node", "rank", "group")
     return keep(members.join(pivots, "bucket").where("node != other"))
 
