@@ -1,66 +1,97 @@
 """Keeping one occurrence of each line and its near copies, with DataFrame functions only.
 
-Each distinct line is normalised to its lower-case words, which give it a SimHash (Charikar, 2002)
-of several blocks. Two hashes that differ in fewer bits than there are blocks must agree in a whole
-block, so lines are joined on blocks (Manku, Jain and Das Sarma, 2007). Lines that meet are linked
-if their edit similarity is high enough, and each connected group keeps its first occurrence.
+Each distinct line is normalised to its lower-case words, and each word with its neighbours is a
+*gram*. An edit spoils only a few grams, so a line can lose only so many to a near copy. With all
+grams in one order, rare ones first, each line names one more than it can lose, and any two near
+copies name the first gram that they share (Xiao, Wang and Lin, 2008). Lines that meet on a gram are
+linked if their edit similarity is high enough, and each connected group keeps its first occurrence.
+The groups are those that comparing all pairs of lines would give.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sealbook.llm.corpus import IDENTITY, Keep, identity, terms, unwrapped, workspace, wrapped
+from sealbook.llm.corpus import IDENTITY, identity, terms, unwrapped, workspace, wrapped
 from sealbook.llm.linking import linked_groups
 from sealbook.sinks.folders import materialize
 
 _HAS_WORD = r"[\p{L}\p{M}\p{N}]"
 _PLACE = [*IDENTITY, "line"]
 
-# One sum counts the votes for several bits at once: nine in lanes of 7 bits for up to 127 words,
-# then three in lanes of 21 bits for a whole line. Words are hashed into fewer than 2^21 features,
-# so no lane can overflow.
-_NARROW, _WIDE = 7, 21
-_NARROW_LANES, _WIDE_LANES = (sum(1 << n for n in range(0, 63, bits)) for bits in (_NARROW, _WIDE))
+# Words are counted in so many cells. The counts only order the grams, and change no result.
+_CELLS = 1 << 16
 
-# A row carries the votes of several words, since finding its group costs more than adding them.
-_VOTERS_PER_ROW = 8
-_VOTERS_PER_SUM = (2**_NARROW - 1) // _VOTERS_PER_ROW * _VOTERS_PER_ROW
+# A word's rarity stands above its hash, and both leave room to add up three words.
+_LEVEL_SHIFT, _HASH_BITS = 54, 52
 
+_MASKS = [f"mask{n}" for n in range(4)]
 _WORDS_PER_PIECE = 128
 
 
 @dataclass(frozen=True)
 class LineMatching:
-    """When two different normalised lines link. All three conditions must hold.
-
-    - Their SimHashes agree in one of ``blocks`` blocks of ``block_bits`` bits (a multiple of 3, up
-      to 63). More or shorter blocks find more distant lines, and let more unrelated ones meet:
-      keep 2 ** ``block_bits`` above the number of lines.
-    - At most the share ``differing_bits`` of all their bits differ.
-    - Their edit distance in words is at most 1 - ``similarity`` times the longer one's words.
-    """
+    """Two lines link if at most 1 - ``similarity`` edits per word of the longer one part them."""
 
     similarity: float = 0.8
-    blocks: int = 4
-    block_bits: int = 33
-    differing_bits: float = 0.25
 
     def __post_init__(self) -> None:
-        if self.blocks < 1 or self.block_bits not in range(3, 64, 3):
-            raise ValueError("there must be a block, and its bits a multiple of 3 up to 63")
+        if not 0 < self.similarity <= 1:
+            raise ValueError("the similarity must be above 0 and at most 1")
+
+    @property
+    def gram_words(self) -> int:
+        """Up to three, but so few that the allowed edits cannot spoil all grams of a line."""
+        return next((n for n in (3, 2) if n * (1 - self.similarity) < 1 - 1e-6), 1)
+
+    def allowed_edits(self, words: Column) -> Column:
+        return F.floor(words * (1 - self.similarity) + 1e-9)
+
+    def sketches_are_near(self, left: Column, right: Column) -> Column:
+        """A bit that only one line has stands for a word of it that matches none of the other."""
+        longer = F.greatest(left["length"], right["length"])
+        needed = longer - self.allowed_edits(longer)
+
+        def can_match(one: Column, other: Column) -> Column:
+            alone = (one[mask].bitwiseAND(F.bitwise_not(other[mask])) for mask in _MASKS)
+            return one["length"] - sum(map(F.bit_count, alone)) >= needed
+
+        return can_match(left, right) & can_match(right, left)
+
+    def forms_are_near(self, left: Column, right: Column) -> Column:
+        """Each word is spelled as one character, so that edit distance counts words.
+
+        A character holds only 20 bits of a word's hash, so three spellings must all be near.
+        """
+
+        def spelled(form: Column, seed: Column) -> Column:
+            def code_point(word: Column) -> Column:
+                return F.lpad(F.hex(F.pmod(F.xxhash64(seed, word), 0x100000) + 0x10000), 8, "0")
+
+            code_points = F.array_join(F.transform(F.split(form, " "), code_point), "")
+            return F.decode(F.unhex(code_points), "UTF-32")
 
-    def hashes_are_near(self, left: Column, right: Column) -> Column:
-        distance = sum(F.bit_count(left[n].bitwiseXOR(right[n])) for n in range(self.blocks))
-        return distance <= int(self.differing_bits * self.blocks * self.block_bits)
+        def near(seed: Column) -> Column:
+            # As a lambda's argument, the pair is spelled once however often it is read.
+            pair = F.array(spelled(left, seed), spelled(right, seed))
+            return F.forall(F.array(pair), lambda both: self.words_are_near(both[0], both[1]))
+
+        def share_enough(both: Column) -> Column:
+            """Spares the search to long lines, whose sketches are too full to tell them apart."""
+            longer = F.greatest(F.array_size(both[0]), F.array_size(both[1]))
+            shared = F.array_size(both[0]) - F.array_size(F.array_except(both[0], both[1]))
+            return shared >= longer - self.allowed_edits(longer)
+
+        words = F.array(F.array(F.split(left, " "), F.split(right, " ")))
+        return (left == right) | F.forall(words, share_enough) & F.forall(F.lit([0, 1, 2]), near)
 
     def words_are_near(self, left: Column, right: Column) -> Column:
         """Editing piece by piece is one way to edit, and spares long lines the quadratic search."""
         longer = F.greatest(F.length(left), F.length(right))
-        allowed = F.floor(longer * (1 - self.similarity) + 1e-9)
+        allowed = self.allowed_edits(longer)
 
         def add_piece(edits: Column, start: Column) -> Column:
             pieces = (F.substring(words, start, _WORDS_PER_PIECE) for words in (left, right))
@@ -110,16 +141,12 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
 def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per document identity, the numbers of its lines that are the first of their group."""
     with workspace(docs.sparkSession) as keep:
-        forms = simhash_lines(docs, matching).withColumn("node", F.monotonically_increasing_id())
-        forms = keep(forms)
-        members = forms.select("node", "copies", F.posexplode("sketch")).selectExpr(
-            "xxhash64(pos, col) AS bucket", "node", "-copies AS rank"
-        )
+        forms = keep(_distinct_lines(docs).withColumn("node", F.monotonically_increasing_id()))
         groups = linked_groups(
-            members,
-            lambda nodes: _spelled_lines(docs, forms.join(nodes, "node"), keep),
-            matching.hashes_are_near,
-            matching.words_are_near,
+            keep(_with_company(_rarest_grams(forms, matching), matching)),
+            lambda nodes: _sketched_lines(forms.join(nodes, "node")),
+            matching.sketches_are_near,
+            matching.forms_are_near,
             keep,
         )
         placed = groups.join(forms, "node")
@@ -129,86 +156,73 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         return materialize(kept.agg(F.collect_list("line").alias("firsts")))
 
 
-def simhash_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """The first place, ``copies`` and SimHash ``sketch`` of each distinct line with words."""
-    form = ["high", "low", *_PLACE, "copies"]
-    # Each distinct word votes once. Else the commonest words would decide every long line's hash.
-    features = F.transform(terms("raw"), lambda word: F.pmod(F.hash(word), 2**_WIDE - 1))
-    lines = (
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """The first place, ``copies`` and normalised ``form`` of each distinct line with words."""
+    return (
         docs.select(*identity(), "text")
         .select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+        .where(F.col("raw").rlike(_HAS_WORD))
         .groupBy(F.xxhash64("raw").alias("high"), F.xxhash64(F.lit(1), "raw").alias("low"))
         .agg(F.min(F.struct(*_PLACE)), F.count("*"), F.first("raw"))
         .toDF("high", "low", "place", "copies", "raw")
-        .select("high", "low", "place.*", "copies", F.array_distinct(features).alias("features"))
+        .select("place.*", "copies", F.array_join(terms("raw"), " ").alias("form"))
     )
-    return _majorities(lines, form, matching).select(*_PLACE, "copies", "sketch")
 
 
-def _majorities(lines: DataFrame, form: list[str], matching: LineMatching) -> DataFrame:
-    """Per ``form`` the ``sketch``, whose bits are those that most of its features' hashes have.
+def _rarest_grams(forms: DataFrame, matching: LineMatching) -> DataFrame:
+    """As ``bucket``, each line's rarest grams: one more than a near copy can lack.
 
-    A line without ``features`` gets no row. The lines are already partitioned by form, so none of
-    these aggregations shuffles.
+    An edit spoils at most as many grams as a gram has words. A longer partner is allowed more
+    edits, but its extra words are insertions, which spoil one gram less and so make up for that.
     """
-    # A block's bits lie at these shifts in each of the three wide lanes.
-    shifts = [n // 3 + n % 3 * _NARROW for n in range(matching.block_bits // 3)]
-    blocks, steps = range(matching.blocks), range((len(shifts) + 2) // 3)
-    seats = range(_VOTERS_PER_ROW)
-    hashes = {
-        f"hash{block}_{seat}": F.expr(
-            f"if({seat} < voters, xxhash64(get(features, first | {seat}), {block}), 0)"
-        )
-        for block in blocks
-        for seat in seats
-    }
-
-    def count_narrow(block: int) -> Column:
-        def votes(step: int) -> str:
-            lanes = (f"(shiftright(hash{block}_{n}, {step}) & {_NARROW_LANES})" for n in seats)
-            return " + ".join(lanes)
-
-        return F.array(*(F.expr(f"sum({votes(step)})") for step in steps))
-
-    def count_wide(shift: int) -> str:
-        lane, step = divmod(shift, _NARROW)
-        return f"sum(shiftright(votes[{step}], {lane * _NARROW}) & {127 * _WIDE_LANES})"
-
-    # With this added, a lane's top bit tells whether more than half of the votes were ones.
-    bias = f"({2 ** (_WIDE - 1) - 1} - shiftright(sum(voters), 1)) * {_WIDE_LANES}"
-    bits = " | ".join(
-        f"shiftleft(shiftright({count_wide(shift)} + {bias}, {_WIDE - 1}) & {_WIDE_LANES}, {shift})"
-        for shift in shifts
-    )
-    firsts = f"sequence(0, greatest(size(features) - 1, 0), {_VOTERS_PER_ROW})"
+    words = forms.select(F.explode(F.split("form", " ")).alias("word"))
+    cells = words.groupBy(F.pmod(F.xxhash64("word"), _CELLS)).count()
+    level_of = {cell: (count**2).bit_length() << _LEVEL_SHIFT for cell, count in cells.collect()}
+    # One text reaches the JVM much faster than a literal for each cell.
+    listed = ",".join(str(level_of.get(cell, 0)) for cell in range(_CELLS))
+    table = F.split(F.lit(listed), ",").cast("array<long>")
+    past_the_end = F.array(F.lit(max(level_of.values(), default=0)).cast("long"))
+
+    def code(word: Column) -> Column:
+        level = F.get(table, F.xxhash64(word).bitwiseAND(_CELLS - 1).cast("int"))
+        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
+
+    def gram(total: Column, n: Column) -> Column:
+        for step in (2, 0)[: matching.gram_words - 1]:
+            total += F.get("codes", n + step if step else n)
+        return total
+
+    codes = F.concat(past_the_end, F.transform(F.split("form", " "), code), past_the_end)
+    length, rank = F.array_size("codes") - 2, -F.col("copies")
+    spoiled = matching.allowed_edits(length.cast("long") * matching.gram_words)
+    grams = F.sort_array(F.array_distinct(F.transform(F.slice("codes", 2, length), gram)))
+    bucket = F.explode(F.slice(grams, 1, spoiled.cast("int") + 1))
+    coded = forms.withColumn("codes", codes)
+    return coded.select("node", length, rank, bucket).toDF("node", "length", "rank", "bucket")
+
+
+def _with_company(members: DataFrame, matching: LineMatching) -> DataFrame:
+    """The members whose bucket has another one that is near enough in length to link."""
+    by_length, length = Window.partitionBy("bucket").orderBy("length"), F.col("length")
+    shorter, longer = F.lag(length).over(by_length), F.lead(length).over(by_length)
+
+    def fit(short: Column, long: Column) -> Column:
+        return long - short <= matching.allowed_edits(long)
+
     return (
-        lines.withColumn("first", F.explode_outer(F.expr(firsts)))
-        .withColumn("voters", F.expr(f"least(size(features) - first, {_VOTERS_PER_ROW})"))
-        .where("voters > 0")
-        .withColumns(hashes)
-        .groupBy(*form, F.expr(f"first div {_VOTERS_PER_SUM}"))
-        .agg(F.sum("voters").alias("voters"), F.array(*map(count_narrow, blocks)).alias("counts"))
-        .select(*form, "voters", F.posexplode_outer("counts").alias("block", "votes"))
-        .groupBy(*form, "block")
-        .agg(F.expr(bits).alias("bits"))
-        .groupBy(*form)
-        .agg(F.array(*(F.expr(f"max(if(block = {n}, bits, 0))") for n in blocks)).alias("sketch"))
+        members.withColumns({"shorter": shorter, "longer": longer})
+        .where(fit(F.col("shorter"), length) | fit(length, F.col("longer")))
+        .select("bucket", "node", "rank")
     )
 
 
-def _spelled_lines(docs: DataFrame, forms: DataFrame, keep: Keep) -> DataFrame:
-    """The given lines with one character for each word, so that edit distance counts words."""
+def _sketched_lines(forms: DataFrame) -> DataFrame:
+    """A line's ``sketch`` holds its length, and masks in which each of its words sets one bit."""
 
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), 0x100000) + 0x10000), 8, "0")
+    def mask(n: int) -> Column:
+        bit = f"if(pmod(shiftright(word, 6), {len(_MASKS)}) = {n}, 1L << int(word & 63), 0L)"
+        return F.expr(f"aggregate(words, 0L, (bits, word) -> bits | {bit})").alias(_MASKS[n])
 
-    wanted = F.collect_list(F.struct("node", "sketch", "line")).alias("wanted")
-    spelled = F.array_join(F.transform(terms(F.col("lines")[F.col("line")]), code_point), "")
-    return (
-        docs.select(*identity(), "text")
-        .join(keep(forms.groupBy(*IDENTITY).agg(wanted)), IDENTITY)
-        .dropDuplicates(IDENTITY)
-        .select("wanted", F.split("text", "\n").alias("lines"))
-        .select(F.inline("wanted"), "lines")
-        .select("node", "sketch", F.decode(F.unhex(spelled), "UTF-32").alias("content"))
-    )
+    sketch = F.struct(F.array_size("words").alias("length"), *map(mask, range(len(_MASKS))))
+    hashed = forms.withColumn("words", F.transform(F.split("form", " "), lambda w: F.xxhash64(w)))
+    return hashed.select("node", sketch.alias("sketch"), F.col("form").alias("content"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from random import Random
 from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
-from sealbook.llm.lines import LineMatching, dedup_lines, drop_duplicate_lines, simhash_lines
-from tests.llm.corpora import ODD_DOCS, as_rows, changed, components, documents, prose
+from sealbook.llm.lines import LineMatching, dedup_lines, drop_duplicate_lines
+from tests.llm.corpora import ODD_DOCS, as_rows, changed, components, documents, numbered, prose
 from tests.support.compare import assert_same_rows
 
 
@@ -26,24 +27,36 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def sketches_of(spark, forms, matching):
-    docs = documents(spark, enumerate(map(" ".join, forms)))
-    return {forms[row.doc]: row.sketch for row in simhash_lines(docs, matching).collect()}
+@pytest.mark.parametrize(("matching", "percent"), [(LineMatching(), 80), (LineMatching(0.6), 60)])
+def test_every_pair_within_the_edit_similarity_is_found(spark, matching, percent):
+    random, lines = Random(1), []
+    for seed in range(120):
+        words = prose(seed, 1 + seed % 30)
+        if seed % 7 == 0:
+            words = random.choices(words[:3], k=len(words))
+        copy = list(words)
+        for n in range(len(words) * (100 - percent) // 100 + random.randrange(2)):
+            place = random.randrange(len(copy))
+            copy[place : place + 1] = random.choice([[], [f"x{n}"], [f"x{n}", copy[place]]])
+        lines += [words, copy or words]
+    for length in (4, 5, 8, 10, 20, 40):
+        words, others = prose(200 + length, length), prose(300 + length, length)
+        lines += [words, changed(words, *range(2, length, 5))]
+        lines += [others, [word for n, word in enumerate(others) if n % 5 != 2]]
 
+    def link(one, other):
+        one, other = lines[one], lines[other]
+        allowed = max(len(one), len(other)) * (100 - percent) // 100
+        return not set(one).isdisjoint(other) and edit_distance(one, other) <= allowed
 
-def test_each_bit_is_the_majority_of_the_distinct_words(spark):
-    lines = [tuple(prose(1, length)) for length in (2, 5, 300)] + [("a", "a", "a", "b", "c")]
-    forms = [*{(word,) for line in lines for word in line}, *lines]
-    sketch = sketches_of(spark, forms, LineMatching())
-    for line in lines:
-        for block, value in enumerate(sketch[line]):
-            votes = [sketch[word,][block] for word in set(line)]
-            wins = (2 * sum(vote >> bit & 1 for vote in votes) > len(votes) for bit in range(64))
-            assert value == sum(won << bit for bit, won in enumerate(wins))
+    firsts = {min(group) for group in components(range(len(lines)), link).values()}
+    assert len(lines) / 3 < len(firsts) < len(lines) - 60
+    docs = numbered(lines)
+    cleaned = drop_duplicate_lines(documents(spark, docs), matching)
+    assert_same_rows(cleaned, as_rows(docs[n] for n in firsts))
 
 
 def test_one_occurrence_of_each_connected_group_stays(spark):
-    matching = LineMatching(blocks=5, block_bits=9)
     lines = []
     for seed in range(12):
         words = prose(seed, 10 + 5 * (seed % 3))
@@ -59,12 +72,9 @@ def test_one_occurrence_of_each_connected_group_stays(spark):
             rank = crc32(text.encode()) if doc_id is None and text else doc_id
             places.setdefault(normalised(line), []).append((rank, number, text))
     del places[()]
-    sketch = sketches_of(spark, list(places), matching)
 
     def link(one, other):
-        differences = [(a ^ b).bit_count() for a, b in zip(sketch[one], sketch[other], strict=True)]
-        near = 0 in differences and sum(differences) <= 45 // 4
-        return near and 5 * edit_distance(one, other) <= max(len(one), len(other))
+        return 5 * edit_distance(one, other) <= max(len(one), len(other))
 
     groups = components(places, link).values()
     firsts = {min(place for form in group for place in places[form])[1:] for group in groups}
@@ -76,7 +86,7 @@ def test_one_occurrence_of_each_connected_group_stays(spark):
         counts = {"n_lines": len(split), "n_removed": len(split) - len(kept)}
         return row | counts | {"text": row["text"] and "\n".join(kept)}
 
-    assert_same_rows(dedup_lines(documents(spark, docs), matching), map(expected, as_rows(docs)))
+    assert_same_rows(dedup_lines(documents(spark, docs)), map(expected, as_rows(docs)))
 
 
 def test_the_filter_drops_emptied_rows_and_copes_with_very_long_texts(spark, capsys):
@@ -96,6 +106,6 @@ def test_edit_similarity_is_exact_across_pieces_and_at_the_threshold(spark):
     assert tuple(spark.range(1).select(*tests).first()) == (True, False, True, False)
 
 
-def test_blocks_must_fit_the_counters():
-    with pytest.raises(ValueError, match="multiple of"):
-        LineMatching(block_bits=64)
+def test_the_similarity_must_be_a_share():
+    with pytest.raises(ValueError, match="above 0"):
+        LineMatching(similarity=0)
