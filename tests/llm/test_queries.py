@@ -88,6 +88,18 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert_same_rows(pack(spark, frame, source).select("doc_id"), [{"doc_id": n} for n in left])
 
 
+def test_a_near_copy_with_edits_in_several_lines_disappears_wholly(spark, tmp_path):
+    # The document and its edited copy are made up for the test.
+    lines = [prose(length, length) for length in range(20, 61, 5)]
+    edited = [changed(line, 3, 9, 16) if n % 3 else line for n, line in enumerate(lines)]
+    docs = [(n, "\n".join(map(" ".join, text))) for n, text in enumerate([lines, edited])]
+    source, stages = write_folder(tmp_path, docs, toxic=()), dict(corpus_pipeline.STAGES)
+    frame = queries.read_table(spark, source, "documents")
+    for name in ("line_dedup", "jaccard_join"):
+        frame = materialize(stages[name](spark, frame, source))
+    assert_same_rows(frame["doc_id", "text"], [{"doc_id": 0, "text": docs[0][1]}])
+
+
 @pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, sample, tmp_path, job):
     for name in ("documents", "pages", "labels", "benchmark"):
