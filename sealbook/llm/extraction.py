@@ -8,7 +8,7 @@ Spark counts the votes per host, and each page is then read again along its host
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from sealbook.llm.arrays import text_blocks
+from sealbook.llm.corpus import workspace
 from sealbook.llm.markup import Element, read_page
 from sealbook.operators.joins import salted_join
-from sealbook.operators.ranking import first_per_key
 from sealbook.sinks.folders import materialize
 
 _SHARE_PASSED_UP = 0.7
@@ -26,6 +26,7 @@ _ARTICLE_BONUS = 1.5
 _HEADLINE_BONUS = 2.2
 _INSIDE_FURNITURE = 0.02
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.7
+_LEAST_VOTES = 2
 
 _HOST = r"^\s*(?:[a-zA-Z][-+.\w]*:(?=//))?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 
@@ -71,10 +72,9 @@ class ScoredPage:
                 linked[element.parent] += linked[element]
                 links[element.parent] += links[element] + (element.tag == "a")
 
-    def best(self, paths: Sequence[int] = ()) -> Element:
-        """The best container on the first of ``paths`` that the page has, else its best of all."""
-        preference = {path: len(paths) - place for place, path in enumerate(paths)}
-        return max(self.scores, key=lambda box: (preference.get(box.path, 0), self.scores[box]))
+    def best(self, path: int | None = None) -> Element:
+        """The best container on ``path`` if the page has one there, else its best of all."""
+        return max(self.scores, key=lambda box: (box.path == path, self.scores[box]))
 
     def text_of(self, container: Element) -> str:
         inside = {container}
@@ -94,31 +94,39 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     returned, whatever its id and however often it repeats. Other columns are ignored, and an empty
     table gives no rows.
     """
-    paths = materialize(winning_paths(pages) if paths is None else paths)
+    with workspace(pages.sparkSession) as keep:
+        ballots = keep(_ballots(pages))
+        winners = keep(_winners(ballots, _LEAST_VOTES) if paths is None else paths)
+        outvoted = materialize(_outvoted(ballots, winners))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             texts, chosen = [], []
-            for html, winners in zip(block["text"].tolist(), block["paths"].tolist(), strict=True):
+            for html, path in zip(block["text"].tolist(), block["path"].tolist(), strict=True):
                 page = ScoredPage(html)
-                texts.append(page.text_of(container := page.best(winners or ())))
+                texts.append(page.text_of(container := page.best(path)))
                 chosen.append(container.describe())
             keys = {"page_id": block["page_id"], "url": block["url"]}
             sizes = [len(text) for text in texts]
             yield pa.record_batch({**keys, "text": texts, "n_chars": sizes, "path": chosen})
 
     spread_by = F.struct("page_id", "url")
-    advised = salted_join(_with_hosts(pages), paths, "host", spread_by, how="left")
+    advised = salted_join(_with_hosts(pages), outvoted, "page", spread_by, how="left")
     schema = "page_id long, url string, text string, n_chars long, path string"
     return advised.mapInArrow(extract, schema)
 
 
-def winning_paths(pages: DataFrame, least_votes: int = 2, paths_per_host: int = 32) -> DataFrame:
-    """Per ``host`` the hashes of its article ``paths``, those with most votes first.
+def winning_paths(pages: DataFrame, least_votes: int = _LEAST_VOTES) -> DataFrame:
+    """A row of ``host``, hashed ``path`` and ``votes`` for every article path of every host.
 
     A path wins if over half of the pages that have it vote for it, so each of a host's templates
     can have its own. Equal texts vote once: a notice that is the same everywhere cannot win.
     """
+    return _winners(_ballots(pages), least_votes)
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Per page with a host: its containers' ``paths``, its ``choice`` and that text's digest."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -129,27 +137,44 @@ def winning_paths(pages: DataFrame, least_votes: int = 2, paths_per_host: int =
                 paths = list({container.path for container in page.scores})
                 digest = xxh3_64_intdigest(text.encode()) >> 1 if text else 0
                 ballots.append({"paths": paths, "choice": best.path, "digest": digest})
-            yield pa.RecordBatch.from_pylist(ballots).append_column("host", block["host"])
+            cast = pa.RecordBatch.from_pylist(ballots)
+            yield cast.append_column("host", block["host"]).append_column("page", block["page"])
 
-    tallies = (
+    return (
         _with_hosts(pages)
         .where("host != ''")
-        .select("host", "text")
-        .mapInArrow(vote, "paths array<long>, choice long, digest long, host string")
-        .where("digest != 0")
+        .select("host", "page", "text")
+        .mapInArrow(vote, "paths array<long>, choice long, digest long, host string, page long")
+    )
+
+
+def _winners(ballots: DataFrame, least_votes: int) -> DataFrame:
+    return (
+        ballots.where("digest != 0")
         .withColumn("path", F.explode("paths"))
         .groupBy("host", "path")
         .agg(F.expr("count(DISTINCT if(path = choice, digest, NULL))"), F.count("*"))
         .toDF("host", "path", "votes", "pages")
         .where(f"votes >= {least_votes} AND 2 * votes > pages")
+        .drop("pages")
+    )
+
+
+def _outvoted(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per ``page``, its winning ``path`` with most votes, unless that is its own choice anyway."""
+    return (
+        ballots.select("host", "page", "choice", F.explode("paths").alias("path"))
+        .join(winners, ["host", "path"])
+        .groupBy("page")
+        .agg(F.expr("min_by(path, struct(-votes, path)) AS path"), F.min("choice").alias("choice"))
+        .where("path != choice")
+        .drop("choice")
     )
-    winners = first_per_key(tallies, "host", [F.desc("votes"), "path"], paths_per_host)
-    ranked = F.array_sort(F.collect_list(F.struct("place", "path")))
-    return winners.groupBy("host").agg(ranked["path"].alias("paths"))
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
     html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
     page_id = F.col("page_id").cast("long")
-    return pages.select(page_id, "url", host.alias("host"), html.alias("text"))
+    hosted = pages.select(page_id, "url", host.alias("host"), html.alias("text"))
+    return hosted.withColumn("page", F.xxhash64("host", "text"))

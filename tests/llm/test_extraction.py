@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sealbook.llm.extraction import ScoredPage, extract_main_text
+from sealbook.llm.extraction import ScoredPage, extract_main_text, winning_paths
 from sealbook.model import LONG, TEXT, struct_of
 from sealbook.session import local_frame
 from tests.llm.corpora import prose
@@ -100,3 +100,16 @@ def test_a_hosts_pages_outvote_a_page_that_misleads(spark, no_broadcast):
     found = extract_main_text(pages_of(spark, [case[:3] for case in cases]))
     expected = ({"page_id": n, "url": u, "text": t, "n_chars": len(t)} for n, u, _, t in cases)
     assert_same_rows(found.drop("path"), expected)
+
+
+def test_every_template_of_a_host_keeps_its_winning_path(spark):
+    rows, expected, rant = [], [], " ".join(prose(999, 400))
+    for n in range(160):
+        box, misleads = "q" * (1 + n // 4), n % 4 == 0
+        story = "Short news." if misleads else " ".join(prose(n, 60))
+        remark = f"<div class='zz'><p>{rant if misleads else 'Ok'}</div>"
+        rows.append((n, f"https://one.example/{n}", f"<div class='{box}'><p>{story}</div>{remark}"))
+        expected.append({"page_id": n, "text": story})
+    pages = pages_of(spark, rows)
+    for paths in (None, winning_paths(pages)):
+        assert_same_rows(extract_main_text(pages, paths).select("page_id", "text"), expected)
