@@ -48,9 +48,9 @@ class Training:
     """``alpha`` and ``beta`` set the learning rates, and ``l1`` and ``l2`` the regularisation.
 
     The model is fitted on a random sample of at most ``max_examples`` labelled documents, and on
-    the at most ``max_features`` features that most toxic ones have, two at least. Examples are
-    dealt into shards of about ``shard_entries`` features. Each shard is fitted in its own task,
-    and the weights are averaged.
+    all features that at least two toxic ones have, however many these are. Examples are dealt into
+    shards of about ``shard_entries`` features. Each shard is fitted in its own task, and the
+    weights are averaged.
     """
 
     alpha: float = 0.5
@@ -59,7 +59,6 @@ class Training:
     l2: float = 0.1
     epochs: int = 4
     max_examples: int = 200_000
-    max_features: int = 1 << 19
     shard_entries: int = 8_000_000
 
 
@@ -134,7 +133,7 @@ def train_toxicity(
         sample = keep(_sample(keep(_usable(labels, docs)), training.max_examples))
         examples = valid_texts(docs).join(F.broadcast(sample), "doc_id")
         count, toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
-        candidates = _candidates(examples.where("toxic"), training.max_features)
+        candidates = _candidates(examples.where("toxic"))
         if toxic in (0, count) or not len(candidates):
             odds = (toxic + 1e-9) / (count - toxic + 1e-9) if count else 1e-9
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log(odds)))
@@ -183,7 +182,7 @@ def _known_features(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.nd
     return np.divmod(np.sort(pd.unique(np.concatenate(pairs))), 1 << 32)
 
 
-def _candidates(toxic: DataFrame, most: int) -> np.ndarray:
+def _candidates(toxic: DataFrame) -> np.ndarray:
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
             for row, feature in _features(block["text"]):
@@ -191,7 +190,7 @@ def _candidates(toxic: DataFrame, most: int) -> np.ndarray:
 
     found = toxic.dropDuplicates(["doc_id"]).mapInArrow(list_features, "feature long")
     common = found.groupBy("feature").count().where("count >= 2")
-    return common.orderBy(F.desc("count"), "feature").limit(most).toArrow()["feature"].to_numpy()
+    return np.sort(common.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _encode(examples: DataFrame, candidates: np.ndarray) -> DataFrame:

@@ -21,7 +21,7 @@ from sealbook.llm.toxicity import (
 )
 from sealbook.model import INT, LONG, struct_of
 from sealbook.session import local_frame
-from tests.llm.corpora import ODD_DOCS, as_rows, documents
+from tests.llm.corpora import ODD_DOCS, as_rows, documents, numbered, prose
 from tests.support.compare import assert_same_rows, rows_of
 
 # A single word, a word pair and a skip-gram, each with a harmless counterpart.
@@ -77,6 +77,15 @@ def test_words_pairs_and_skip_grams_are_learned_across_shards(spark, tmp_path):
     assert scores == pytest.approx([1 / (1 + math.exp(-model.bias))] * 4)
 
 
+def test_a_rare_insult_is_learned_beside_over_half_a_million_commoner_features(spark):
+    toxic = [prose(1, 260_000)] * 6 + [["grobnik"]] * 5
+    docs = numbered(toxic + [[f"pal{n}"] for n in range(200)])
+    marks = labels_of(spark, [(n, int(n < len(toxic))) for n, _ in docs])
+    model = train_toxicity(documents(spark, docs), marks)
+    unseen = [(1, "you grobnik"), (2, "you there")]
+    assert_same_rows(drop_toxic(documents(spark, unseen), model, 0.3), as_rows(unseen[1:]))
+
+
 @pytest.mark.parametrize(
     ("marks", "share"), [([], 0), ([(-1, 1), (-4, 1)], 1), ([(-1, 1), (-2, 0)], 0.5)]
 )
