@@ -30,10 +30,10 @@ def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]
 
 
 def text_blocks(
-    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
+    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in block_slices(batch["text"], block_bytes):
+        for part in block_slices(batch[column], block_bytes):
             yield batch[part]
 
 

@@ -37,6 +37,18 @@ def identity() -> list[Column]:
     return [F.coalesce("doc_id", F.crc32("text"), F.lit(0)).alias("doc"), variant.alias("variant")]
 
 
+def digest(value: Column | str) -> Column:
+    """Sixteen bytes that stand in for a value."""
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), value)), 16, "0") for seed in (0, 1))
+    return F.unhex(F.concat(*halves))
+
+
+def draws(seed: int, count: int, key: str = "doc_id") -> list[Column]:
+    """Up to eight 32-bit numbers from the SHA-256 of ``<seed>:<key>``. A null key is left out."""
+    digits = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col(key).cast("string")), 256)
+    return [F.conv(F.substring(digits, 8 * n + 1, 8), 16, 10).cast("long") for n in range(count)]
+
+
 def wrapped(docs: DataFrame, *keys: Column) -> DataFrame:
     """Each row as one struct ``row`` beside ``keys``, so that no column name can clash."""
     return docs.select(F.struct("*").alias("row"), *keys)

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from sealbook.llm.corpus import text_or_empty
 from sealbook.llm.decontamination import contamination_report
 from sealbook.llm.extraction import extract_main_text
+from sealbook.llm.infilling import Infilling, fill_in_middle
 from sealbook.llm.jaccard import ShingleJoin, jaccard_components
 from sealbook.llm.lines import dedup_lines
 from sealbook.llm.packing import pack_documents
 from sealbook.llm.quality import judge_quality
+from sealbook.llm.resampling import Resampling, importance_report
 from sealbook.llm.sharding import ShardDirectory, shard_manifest
+from sealbook.llm.simhash import SimHashing, simhash_components
 from sealbook.llm.substrings import remove_repeated_passages
 from sealbook.llm.token_store import TokenStore
 from sealbook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -108,3 +111,30 @@ def benchmark_decontamination(spark: SparkSession, source: str) -> DataFrame:
     """Whether each document shares 13 tokens, but for two substitutions, with a benchmark item."""
     tables = (read_table(spark, source, name) for name in ("documents", "benchmark"))
     return contamination_report(*tables)
+
+
+def infilling_examples(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's cuts between lines, and digests of it transformed and then restored."""
+    infilling = Infilling(seed=7, percent=100, spm_percent=50, unit_end="\n")
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return fill_in_middle(docs, infilling).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def importance_resampling(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank in a draw of a quarter by that."""
+    tables = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return importance_report(*tables, Resampling(percent=25, seed=7, order=2, buckets=10_000))
+
+
+def simhash_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's SimHash of 3-word shingles, and its component under links of 3 bits."""
+    found = simhash_components(read_table(spark, source, "documents"), SimHashing(3, distance=3))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

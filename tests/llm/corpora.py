@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Hashable, Iterable, Sequence
+from hashlib import sha256
 from itertools import combinations
 from random import Random
 
@@ -52,6 +53,12 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def lots(seed: int, doc_id: int | None) -> list[int]:
+    """The eight random numbers of an id."""
+    digits = sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    return [int(digits[start : start + 8], 16) for start in range(0, 64, 8)]
+
+
 def documents(spark: SparkSession, docs: Iterable[Doc]) -> DataFrame:
     """The documents in a few partitions, with extra columns that each hold their own name."""
     frame = local_frame(spark, docs, struct_of(doc_id=LONG, text=TEXT)).coalesce(2)
