@@ -2,8 +2,9 @@
 
 A pair inside one group adds nothing, so it need not be compared. Each bucket's members are first
 compared with one *pivot*, which joins a group of near copies in linear work. Then only pairs across
-groups are open. Those pass a cheap test inside a join before their contents meet. The groups are
-exactly those that comparing every pair in every bucket would give.
+groups are open. A bucket that stays crowded, as one of texts on a common template does, is split by
+its members' rarest tokens. The pairs that are left pass a cheap test inside a join before their
+contents meet. The groups are exactly those that comparing every pair in every bucket would give.
 
 Only DataFrame functions are used. Joins are between stored steps, so adaptive execution can split
 a hot key; where a few rows of a key mean much work, the key is salted or tiled.
@@ -12,9 +13,10 @@ a hot key; where a few rows of a key mean much work, the key is salted or tiled.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from math import inf
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sealbook.llm.corpus import Keep
@@ -26,18 +28,32 @@ _FEW_PAIRS_PER_MEMBER = 32
 _MEMBERS_PER_TILE = 512
 
 
+@dataclass(frozen=True)
+class Overlap:
+    """The distinct ``tokens`` of a ``content``, and how many of them a linked one can lack.
+
+    The second bound need only hold for a partner that is at least as long.
+    """
+
+    tokens: Column
+    lacking: Column
+    lacking_in_longer: Column
+
+
 def linked_groups(
     members: DataFrame,
     contents_of: Callable[[DataFrame], DataFrame],
     may_link: PairTest,
     links: PairTest,
     keep: Keep,
+    overlap: Overlap | None = None,
 ) -> DataFrame:
     """``node`` and ``group`` of every node that shares a bucket; one of its nodes names a group.
 
     ``members`` has ``bucket``, ``node`` and ``rank``; the lowest rank makes the best pivot.
     ``contents_of`` gives ``node``, ``sketch`` and ``content`` for a table of nodes. ``links``
     decides on two contents, and ``may_link`` must hold for the sketches of any two that link.
+    Crowded buckets can be split only if the contents have an ``overlap``.
     """
     paired = _with_pivots(members.withColumn("group", F.col("node")), keep)
     nodes = paired.select(F.explode(F.array("node", "other")).alias("node")).distinct()
@@ -62,7 +78,11 @@ def linked_groups(
         if not size:
             return groups
         rest = rest.join(buckets, "bucket")
-        if pairs <= _FEW_PAIRS_PER_MEMBER * size or pairs > pairs_before / 2:
+        is_crowded = pairs > _FEW_PAIRS_PER_MEMBER * size
+        if not is_crowded or pairs > pairs_before / 2:
+            if is_crowded and overlap:
+                rest = keep(_split_crowds(rest, contents, overlap, keep))
+                rest = rest.join(keep(_divided_buckets(rest)), "bucket")
             rest = keep(rest.join(contents.select("node", "sketch"), "node"))
             return merged(groups, _pairs_across_groups(rest, may_link))
         paired, pairs_before = _with_pivots(rest, keep), pairs
@@ -95,6 +115,32 @@ def _divided_buckets(members: DataFrame) -> DataFrame:
     )
 
 
+def _split_crowds(
+    members: DataFrame, contents: DataFrame, overlap: Overlap, keep: Keep
+) -> DataFrame:
+    """The members, with each crowded bucket replaced by one for each of its members' rare tokens.
+
+    With all tokens in one order, the first that two linked nodes share comes after no more tokens
+    than the other one can lack (Xiao et al., 2008). Rare ones go first, so a common core goes last.
+    """
+    is_crowded = F.col("open_pairs") > _FEW_PAIRS_PER_MEMBER * F.col("size")
+    crowds = members.where(is_crowded).select("bucket", "node", "group")
+    bounds = overlap.lacking.alias("lacking"), overlap.lacking_in_longer.alias("in_longer")
+    in_crowds = contents.join(crowds.select("node").distinct(), "node")
+    tokens = keep(in_crowds.select("node", *bounds, F.explode(overlap.tokens).alias("token")))
+    rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "token")) - 1
+    rarest = (
+        tokens.join(keep(tokens.groupBy("token").count()), "token")
+        .withColumn("rarer", rarer)
+        .where("count > 1 AND rarer <= lacking")
+    )
+    parts = keep(crowds.join(rarest, "node").withColumn("bucket", F.xxhash64("bucket", "token")))
+    # The shorter node of a pair is within its tighter bound.
+    hopeful = keep(parts.where("rarer <= in_longer").select("bucket").distinct())
+    split = parts.join(hopeful, "bucket").select(*crowds.columns)
+    return members.where(~is_crowded).select(*crowds.columns).union(split)
+
+
 def _pairs_across_groups(members: DataFrame, may_link: PairTest) -> DataFrame:
     """Each such pair has a member outside its bucket's largest group, so only those go looking."""
     tiles = F.ceil(F.col("size") / _MEMBERS_PER_TILE)

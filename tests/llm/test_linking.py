@@ -5,9 +5,10 @@ from __future__ import annotations
 from random import Random
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sealbook.llm.corpus import workspace
-from sealbook.llm.linking import linked_groups
+from sealbook.llm.linking import Overlap, linked_groups
 from sealbook.model import LONG, struct_of
 from sealbook.session import local_frame
 from tests.llm.corpora import components
@@ -47,3 +48,30 @@ def test_a_large_group_behind_a_poor_pivot_takes_linear_work(spark):
     groups, most_rows = groups_of(spark, members, reach=5_000)
     assert sorted(map(len, groups)) == [1, 5_000]
     assert most_rows <= len(members)
+
+
+def test_a_crowd_on_one_template_is_split_without_losing_a_link(spark):
+    # Every set has the same 20 tokens and 6 more. It links with those that lack at most 5 of them.
+    own = {node: Random(node).sample(range(20, 50_000), 6) for node in range(1_500)}
+    rows = [(node, [*range(20), *tokens]) for node, tokens in own.items()]
+    sets, stored = local_frame(spark, rows, struct_of(node=LONG, content=ArrayType(LONG))), []
+    with workspace(spark) as keep:
+
+        def counted(step):
+            stored.append((step := keep(step)).count())
+            return step
+
+        found = linked_groups(
+            sets.coalesce(2).selectExpr("0L AS bucket", "node", "0 AS rank"),
+            lambda nodes: nodes.join(sets, "node").withColumn("sketch", F.lit(0)),
+            lambda left, right: left == right,
+            lambda left, right: F.size(F.array_except(left, right)) <= 5,
+            counted,
+            Overlap(F.col("content"), F.lit(5), F.lit(5)),
+        )
+        groups = grouped(rows_of(found), "group")
+    expected = components(own, lambda one, other: not set(own[one]).isdisjoint(own[other]))
+    assert {frozenset(row["node"] for row in rows) for _, rows in groups} == set(
+        map(frozenset, expected.values())
+    )
+    assert max(stored) <= 26 * len(own)
