@@ -1,32 +1,33 @@
 """Keeping one occurrence of each line and its near copies, with DataFrame functions only.
 
-Each distinct line is normalised to its lower-case words, and each word with its neighbours is a
-*gram*. An edit spoils only a few grams, so a line can lose only so many to a near copy. With all
-grams in one order, rare ones first, each line names one more than it can lose, and any two near
-copies name the first gram that they share (Xiao, Wang and Lin, 2008). Lines that meet on a gram are
-linked if their edit similarity is high enough, and each connected group keeps its first occurrence.
-The groups are those that comparing all pairs of lines would give.
+Each distinct line is normalised to its lower-case words and gets a SimHash of several blocks. Every
+bit is the majority vote of word hashes, but the projection is sparse: a word's hash also decides in
+which blocks it votes. So an edit changes the blocks of its own words and no others, and by the
+pigeonhole principle fewer changed words than there are blocks leave whole blocks equal. A dense
+SimHash would spread the damage over all of them, and need blocks so narrow that any lines meet.
+
+Lines are joined on their blocks and linked if their edit similarity is high enough. Each connected
+group keeps its first occurrence.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sealbook.llm.corpus import IDENTITY, identity, terms, unwrapped, workspace, wrapped
-from sealbook.llm.linking import linked_groups
+from sealbook.llm.corpus import IDENTITY, Keep, identity, terms, unwrapped, workspace, wrapped
+from sealbook.llm.linking import Overlap, linked_groups
 from sealbook.sinks.folders import materialize
 
 _HAS_WORD = r"[\p{L}\p{M}\p{N}]"
 _PLACE = [*IDENTITY, "line"]
 
-# Words are counted in so many cells. The counts only order the grams, and change no result.
-_CELLS = 1 << 16
-
-# A word's rarity stands above its hash, and both leave room to add up three words.
-_LEVEL_SHIFT, _HASH_BITS = 54, 52
+# Votes are counted in 15 lanes of four bits, so one sum decides 15 bits for up to 15 voters.
+_LANES = int("1" * 15, 16)
+_MOST_VOTERS = 15
+_SUMS_PER_BLOCK = 3
 
 _MASKS = [f"mask{n}" for n in range(4)]
 _WORDS_PER_PIECE = 128
@@ -34,22 +35,55 @@ _WORDS_PER_PIECE = 128
 
 @dataclass(frozen=True)
 class LineMatching:
-    """Two lines link if at most 1 - ``similarity`` edits per word of the longer one part them."""
+    """Two lines link if at most 1 - ``similarity`` edits per word of the longer one part them.
+
+    They are compared if they agree in one of ``blocks`` blocks on which at least ``quorum`` words
+    voted, or half of a short line's. More blocks find more near copies at a proportional cost; a
+    lower quorum does too, but lets more unrelated lines meet. ``exhaustive`` skips the SimHash and
+    finds every link. That is slow, and meant for measuring recall on a sample.
+    """
 
     similarity: float = 0.8
+    blocks: int = 12
+    quorum: int = 5
+    exhaustive: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.similarity <= 1:
             raise ValueError("the similarity must be above 0 and at most 1")
-
-    @property
-    def gram_words(self) -> int:
-        """Up to three, but so few that the allowed edits cannot spoil all grams of a line."""
-        return next((n for n in (3, 2) if n * (1 - self.similarity) < 1 - 1e-6), 1)
+        if not (1 <= self.blocks <= 64 and 2 <= self.quorum <= 7):
+            raise ValueError("there must be 1 to 64 blocks, with a quorum of 2 to 7")
 
     def allowed_edits(self, words: Column) -> Column:
         return F.floor(words * (1 - self.similarity) + 1e-9)
 
+    def band(self, words: str) -> str:
+        """SQL for a length band. In band b, a block hears one word in 2^b: one or two quorums."""
+        return f"greatest(length(bin(bigint({words}) div {self.quorum})) - 1, 1)"
+
+    def keys(self, hashes: str) -> Column:
+        """The blocks of a line with these distinct word hashes, in its partners' length bands.
+
+        Each run of 2^b blocks divides all words among itself, by b further bits of their hashes.
+        """
+        size = f"size({hashes})"
+        bands = f"sequence({self.band(f'{size} * {self.similarity}D')}, {self.band(size)})"
+        deal, seats = "(shiftright(block, band) * band)", "((1L << band) - 1)"
+        blocks = f"""transform(sequence(0, {self.blocks - 1}),
+            block -> struct({seats} << {deal} AS mask, (block & {seats}) << {deal} AS seat))"""
+        # The head start makes a lane reach its top bit just if over half of the voters say so.
+        head_start = f"{_LANES}L * (7 - size(voters) div 2)"
+        votes = (f"(shiftright(hash, {n}) & {_LANES}L)" for n in range(_SUMS_PER_BLOCK))
+        majorities = (
+            f"aggregate(voters, {head_start}, (sum, hash) -> sum + {vote}) & {8 * _LANES}L"
+            for vote in votes
+        )
+        quorum = f"least({self.quorum}, greatest({size} div 2, 2))"
+        return F.expr(f"""flatten(transform({bands}, band -> transform(
+            transform({blocks}, block -> filter({hashes}, hash -> hash & block.mask = block.seat)),
+            (voters, block) -> if(size(voters) BETWEEN {quorum} AND {_MOST_VOTERS},
+                xxhash64(band, block, {", ".join(majorities)}), NULL))))""")
+
     def sketches_are_near(self, left: Column, right: Column) -> Column:
         """A bit that only one line has stands for a word of it that matches none of the other."""
         longer = F.greatest(left["length"], right["length"])
@@ -61,45 +95,23 @@ class LineMatching:
 
         return can_match(left, right) & can_match(right, left)
 
-    def forms_are_near(self, left: Column, right: Column) -> Column:
-        """Each word is spelled as one character, so that edit distance counts words.
+    def words_are_near(self, left: Column, right: Column) -> Column:
+        """Decide on two lines that are spelled with one character per word.
 
-        A character holds only 20 bits of a word's hash, so three spellings must all be near.
+        Editing piece by piece is one way to edit, and spares long lines the quadratic search.
         """
-
-        def spelled(form: Column, seed: Column) -> Column:
-            def code_point(word: Column) -> Column:
-                return F.lpad(F.hex(F.pmod(F.xxhash64(seed, word), 0x100000) + 0x10000), 8, "0")
-
-            code_points = F.array_join(F.transform(F.split(form, " "), code_point), "")
-            return F.decode(F.unhex(code_points), "UTF-32")
-
-        def near(seed: Column) -> Column:
-            # As a lambda's argument, the pair is spelled once however often it is read.
-            pair = F.array(spelled(left, seed), spelled(right, seed))
-            return F.forall(F.array(pair), lambda both: self.words_are_near(both[0], both[1]))
-
-        def share_enough(both: Column) -> Column:
-            """Spares the search to long lines, whose sketches are too full to tell them apart."""
-            longer = F.greatest(F.array_size(both[0]), F.array_size(both[1]))
-            shared = F.array_size(both[0]) - F.array_size(F.array_except(both[0], both[1]))
-            return shared >= longer - self.allowed_edits(longer)
-
-        words = F.array(F.array(F.split(left, " "), F.split(right, " ")))
-        return (left == right) | F.forall(words, share_enough) & F.forall(F.lit([0, 1, 2]), near)
-
-    def words_are_near(self, left: Column, right: Column) -> Column:
-        """Editing piece by piece is one way to edit, and spares long lines the quadratic search."""
         longer = F.greatest(F.length(left), F.length(right))
-        allowed = self.allowed_edits(longer)
+        allowed = self.allowed_edits(longer).cast("int")
 
         def add_piece(edits: Column, start: Column) -> Column:
             pieces = (F.substring(words, start, _WORDS_PER_PIECE) for words in (left, right))
             return edits + F.levenshtein(*pieces)
 
         starts = F.sequence(F.lit(1), longer, F.lit(_WORDS_PER_PIECE))
-        by_pieces = F.aggregate(starts, F.lit(0), add_piece)
-        return (by_pieces <= allowed) | (F.levenshtein(left, right) <= allowed)
+        by_pieces = (longer > 4 * _WORDS_PER_PIECE) & (
+            F.aggregate(starts, F.lit(0), add_piece) <= allowed
+        )
+        return by_pieces | (F.call_function("levenshtein", left, right, allowed) >= 0)
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -107,7 +119,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
     Lines end at ``\\n``. Earlier means by ``doc_id``, then by place in the text. Kept lines are
     unchanged, and lines without a letter or digit always stay. ``n_lines`` and ``n_removed`` are
-    added, and replace columns of those names; all other columns stay.
+    added, and replace columns of those names; all other columns stay. Lines with the same words
+    are always found, and near copies the more surely the nearer they are.
 
     Every row is returned; a text that loses all its lines becomes empty. A null text stays null
     and has no lines. A row without an id ranks by its text's CRC-32, and rows of one id by a hash
@@ -121,7 +134,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 def drop_duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """``dedup_lines`` as a filter: no columns are added, and rows that lose all their words go."""
-    emptied = F.col("firsts").isNull() & (F.array_size("kept") < F.array_size("lines"))
+    emptied = F.col("firsts").isNull() & F.col("row.text").rlike(_HAS_WORD)
     rows = _rewritten(docs, matching).where(~emptied.eqNullSafe(True))
     return unwrapped(rows, text=F.col("text"))
 
@@ -140,89 +153,77 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per document identity, the numbers of its lines that are the first of their group."""
+    texts = docs.select(*identity(), "text")
+    edits = matching.allowed_edits(F.length("content"))
     with workspace(docs.sparkSession) as keep:
-        forms = keep(_distinct_lines(docs).withColumn("node", F.monotonically_increasing_id()))
+        lines = keep(_distinct_lines(texts, matching))
+        places = lines.select("node", *_PLACE)
         groups = linked_groups(
-            keep(_with_company(_rarest_grams(forms, matching), matching)),
-            lambda nodes: _sketched_lines(forms.join(nodes, "node")),
+            _shared_blocks(lines, keep),
+            lambda nodes: _described(texts, places.join(nodes, "node")),
             matching.sketches_are_near,
-            matching.forms_are_near,
+            matching.words_are_near,
             keep,
+            Overlap(F.array_distinct(F.split("content", "")), edits, edits),
         )
-        placed = groups.join(forms, "node")
+        placed = groups.join(places, "node")
         firsts = placed.groupBy("group").agg(F.min_by("node", F.struct(*_PLACE)).alias("node"))
         later = groups.join(firsts, "node", "anti")
-        kept = forms.join(later, "node", "anti").groupBy(*IDENTITY)
+        kept = places.join(later, "node", "anti").groupBy(*IDENTITY)
         return materialize(kept.agg(F.collect_list("line").alias("firsts")))
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """The first place, ``copies`` and normalised ``form`` of each distinct line with words."""
+def _word_hashes(line: Column | str) -> Column:
+    return F.transform(terms(line), lambda word: F.xxhash64(word)).alias("words")
+
+
+def _distinct_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each distinct line with words as a ``node``, with its first place, ``rank`` and ``keys``.
+
+    A line without a usable block has a hash of its words as its only key.
+    """
+    blocks = F.lit([0]).cast("array<long>") if matching.exhaustive else matching.keys("hashes")
     return (
-        docs.select(*identity(), "text")
-        .select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+        texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line", "raw"))
         .where(F.col("raw").rlike(_HAS_WORD))
         .groupBy(F.xxhash64("raw").alias("high"), F.xxhash64(F.lit(1), "raw").alias("low"))
-        .agg(F.min(F.struct(*_PLACE)), F.count("*"), F.first("raw"))
-        .toDF("high", "low", "place", "copies", "raw")
-        .select("place.*", "copies", F.array_join(terms("raw"), " ").alias("form"))
+        .agg(F.min(F.struct(*_PLACE)), -F.count("*"), F.first("raw"))
+        .toDF("high", "low", "place", "rank", "raw")
+        .select("place.*", "rank", _word_hashes("raw"))
+        .withColumn("hashes", F.array_distinct("words"))
+        .withColumn("keys", F.array_compact(blocks))
+        .withColumn("keys", F.expr("if(size(keys) > 0, keys, array(xxhash64(words)))"))
+        .select(F.monotonically_increasing_id().alias("node"), *_PLACE, "rank", "keys")
     )
 
 
-def _rarest_grams(forms: DataFrame, matching: LineMatching) -> DataFrame:
-    """As ``bucket``, each line's rarest grams: one more than a near copy can lack.
+def _shared_blocks(lines: DataFrame, keep: Keep) -> DataFrame:
+    """The ``bucket``, ``node`` and ``rank`` for each block that another line has too."""
+    members = lines.select(F.explode("keys").alias("bucket"), "node", "rank")
+    shared = keep(members.groupBy("bucket").count().where("count > 1").select("bucket"))
+    return keep(members.join(shared, "bucket"))
 
-    An edit spoils at most as many grams as a gram has words. A longer partner is allowed more
-    edits, but its extra words are insertions, which spoil one gram less and so make up for that.
-    """
-    words = forms.select(F.explode(F.split("form", " ")).alias("word"))
-    cells = words.groupBy(F.pmod(F.xxhash64("word"), _CELLS)).count()
-    level_of = {cell: (count**2).bit_length() << _LEVEL_SHIFT for cell, count in cells.collect()}
-    # One text reaches the JVM much faster than a literal for each cell.
-    listed = ",".join(str(level_of.get(cell, 0)) for cell in range(_CELLS))
-    table = F.split(F.lit(listed), ",").cast("array<long>")
-    past_the_end = F.array(F.lit(max(level_of.values(), default=0)).cast("long"))
-
-    def code(word: Column) -> Column:
-        level = F.get(table, F.xxhash64(word).bitwiseAND(_CELLS - 1).cast("int"))
-        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
-
-    def gram(total: Column, n: Column) -> Column:
-        for step in (2, 0)[: matching.gram_words - 1]:
-            total += F.get("codes", n + step if step else n)
-        return total
-
-    codes = F.concat(past_the_end, F.transform(F.split("form", " "), code), past_the_end)
-    length, rank = F.array_size("codes") - 2, -F.col("copies")
-    spoiled = matching.allowed_edits(length.cast("long") * matching.gram_words)
-    grams = F.sort_array(F.array_distinct(F.transform(F.slice("codes", 2, length), gram)))
-    bucket = F.explode(F.slice(grams, 1, spoiled.cast("int") + 1))
-    coded = forms.withColumn("codes", codes)
-    return coded.select("node", length, rank, bucket).toDF("node", "length", "rank", "bucket")
-
-
-def _with_company(members: DataFrame, matching: LineMatching) -> DataFrame:
-    """The members whose bucket has another one that is near enough in length to link."""
-    by_length, length = Window.partitionBy("bucket").orderBy("length"), F.col("length")
-    shorter, longer = F.lag(length).over(by_length), F.lead(length).over(by_length)
-
-    def fit(short: Column, long: Column) -> Column:
-        return long - short <= matching.allowed_edits(long)
-
-    return (
-        members.withColumns({"shorter": shorter, "longer": longer})
-        .where(fit(F.col("shorter"), length) | fit(length, F.col("longer")))
-        .select("bucket", "node", "rank")
-    )
 
+def _described(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``sketch`` and ``content`` of the lines at these places, read again from their texts.
 
-def _sketched_lines(forms: DataFrame) -> DataFrame:
-    """A line's ``sketch`` holds its length, and masks in which each of its words sets one bit."""
+    The sketch holds the length, and masks in which each word sets one bit. The content spells each
+    word as one character, made of 20 bits of its hash, so that edit distance counts words.
+    """
 
     def mask(n: int) -> Column:
         bit = f"if(pmod(shiftright(word, 6), {len(_MASKS)}) = {n}, 1L << int(word & 63), 0L)"
         return F.expr(f"aggregate(words, 0L, (bits, word) -> bits | {bit})").alias(_MASKS[n])
 
     sketch = F.struct(F.array_size("words").alias("length"), *map(mask, range(len(_MASKS))))
-    hashed = forms.withColumn("words", F.transform(F.split("form", " "), lambda w: F.xxhash64(w)))
-    return hashed.select("node", sketch.alias("sketch"), F.col("form").alias("content"))
+    code_points = F.expr("transform(words, word -> lpad(hex((word >>> 44) + 65536), 8, '0'))")
+    content = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
+    wanted = places.groupBy(*IDENTITY).agg(F.collect_list(F.struct("node", "line")).alias("wanted"))
+    return (
+        texts.join(wanted, IDENTITY)
+        .select("wanted", F.split("text", "\n").alias("lines"))
+        .selectExpr("inline(transform(wanted, w -> struct(w.node, lines[w.line] AS raw)))")
+        .dropDuplicates(["node"])
+        .select("node", _word_hashes("raw"))
+        .select("node", sketch.alias("sketch"), content.alias("content"))
+    )

@@ -1,14 +1,17 @@
-"""Line dedup keeps what comparing all pairs of lines would keep."""
+"""Line dedup against a plain SimHash, and against comparing all pairs of lines."""
 
 from __future__ import annotations
 
 import re
+from functools import cache
 from random import Random
 from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from sealbook.llm import queries
 from sealbook.llm.lines import LineMatching, dedup_lines, drop_duplicate_lines
 from tests.llm.corpora import ODD_DOCS, as_rows, changed, components, documents, numbered, prose
 from tests.support.compare import assert_same_rows
@@ -27,7 +30,31 @@ def edit_distance(one, other):
     return row[-1]
 
 
-@pytest.mark.parametrize(("matching", "percent"), [(LineMatching(), 80), (LineMatching(0.6), 60)])
+@cache
+def blocks_of(words, matching=LineMatching()):
+    """The SimHash blocks on which a line meets others, counted bit by bit."""
+    hashes, blocks = {xxh64_intdigest(word.encode(), 42) for word in words}, set()
+    sizes = (int(len(hashes) * matching.similarity), len(hashes))
+    lowest, own = (max((size // matching.quorum).bit_length() - 1, 1) for size in sizes)
+    for band in range(lowest, own + 1):
+        for block in range(matching.blocks):
+            deal, seat = divmod(block, 2**band)
+            voters = [each for each in hashes if (each >> deal * band) % 2**band == seat]
+            if min(matching.quorum, max(len(hashes) // 2, 2)) <= len(voters) <= 15:
+                votes = (sum(v >> bit & 1 for v in voters) for bit in range(60) if bit % 4 < 3)
+                blocks.add((band, block, *(2 * ayes > len(voters) for ayes in votes)))
+    return {None} if matching.exhaustive else blocks or {words}
+
+
+@pytest.mark.parametrize(
+    ("matching", "percent"),
+    [
+        (LineMatching(), 80),
+        (LineMatching(exhaustive=True), 80),
+        (LineMatching(0.6, exhaustive=True), 60),
+    ],
+    ids=["on shared blocks", "of all pairs", "of all pairs, loosely"],
+)
 def test_every_pair_within_the_edit_similarity_is_found(spark, matching, percent):
     random, lines = Random(1), []
     for seed in range(120):
@@ -47,6 +74,8 @@ def test_every_pair_within_the_edit_similarity_is_found(spark, matching, percent
     def link(one, other):
         one, other = lines[one], lines[other]
         allowed = max(len(one), len(other)) * (100 - percent) // 100
+        if blocks_of(tuple(one), matching).isdisjoint(blocks_of(tuple(other), matching)):
+            return False
         return not set(one).isdisjoint(other) and edit_distance(one, other) <= allowed
 
     firsts = {min(group) for group in components(range(len(lines)), link).values()}
@@ -56,6 +85,15 @@ def test_every_pair_within_the_edit_similarity_is_found(spark, matching, percent
     assert_same_rows(cleaned, as_rows(docs[n] for n in firsts))
 
 
+def test_nine_in_ten_of_the_samples_near_copies_are_found(spark, sample):
+    docs = queries.read_table(spark, sample, "documents")
+    lines = [normalised(line) for row in docs.collect() for line in (row.text or "").split("\n")]
+    copies = sum(map(bool, lines)) - len(set(lines) - {()})
+    results = queries.line_dedup(spark, sample), dedup_lines(docs, LineMatching(exhaustive=True))
+    found, exact = (rows.agg(F.sum("n_removed")).first()[0] - copies for rows in results)
+    assert 100 < 0.9 * exact <= found <= exact
+
+
 def test_one_occurrence_of_each_connected_group_stays(spark):
     lines = []
     for seed in range(12):
@@ -74,7 +112,8 @@ def test_one_occurrence_of_each_connected_group_stays(spark):
     del places[()]
 
     def link(one, other):
-        return 5 * edit_distance(one, other) <= max(len(one), len(other))
+        meet = blocks_of(one) & blocks_of(other)
+        return meet and 5 * edit_distance(one, other) <= max(len(one), len(other))
 
     groups = components(places, link).values()
     firsts = {min(place for form in group for place in places[form])[1:] for group in groups}
@@ -93,6 +132,7 @@ def test_the_filter_drops_emptied_rows_and_copes_with_very_long_texts(spark, cap
     line, poem = prose(1, 40_000), "\n".join(f"verse{n}" for n in range(20_000))
     kept = [(1, " ".join(line)), (2, poem), *ODD_DOCS]
     emptied = [(3, " ".join(changed(line, 39_999))), (4, "verse7\n\n---")]
+    emptied += [(5, " ".join(["inserted", *line]))]
     cleaned = drop_duplicate_lines(documents(spark, kept + emptied))
     assert_same_rows(cleaned, as_rows(kept))
     cleaned.explain()
