@@ -4,13 +4,14 @@ FTRL-proximal (McMahan et al., "Ad click prediction: a view from the trenches",
 feature its own learning rate, so a rare slur is learned from few examples, and its L1 term leaves
 most weights at exactly zero. The rest are small enough to broadcast, so scoring needs no shuffle.
 
-A feature that a text has takes the value of its log-count ratio between the classes (Wang and
-Manning, 2012), whatever the text's length. So one insult counts as much in a book as in a post.
+All features are hashed into a fixed array of *cells*, which bounds everything that training sends
+to the driver or broadcasts. A cell that a text has takes the value of its log-count ratio between
+the classes (Wang and Manning, 2012), so one insult counts as much in a book as in a post.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,6 @@ from sealbook.llm.arrays import (
     block_slices,
     from_binary,
     hash_strings,
-    is_first,
     offsets,
     owners,
     ranges,
@@ -34,37 +34,52 @@ from sealbook.llm.arrays import (
     window_hashes,
     window_starts,
 )
-from sealbook.llm.corpus import text_or_empty, valid_texts, workspace
+from sealbook.llm.corpus import draws, text_or_empty, valid_texts, workspace
 
-# The places of a feature's words: single words, word pairs, and pairs that skip one word.
-PATTERNS = ((0,), (0, 1), (0, 2))
+# The places of a feature's words, and how many cells such features share: single words, word pairs,
+# and pairs that skip one word. Kept apart, the countless pairs cannot take on an insult's weight.
+PATTERNS = {(0,): 1 << 20, (0, 1): 1 << 19, (0, 2): 1 << 19}
+
+# The intercept is one more cell, which every example has.
+INTERCEPT = sum(PATTERNS.values())
+CELLS = INTERCEPT + 1
+
+# An example is stored as the low 16 bits of its cells, and their number on each page of 2^16.
+_PAGES = (INTERCEPT >> 16) + 1
 
 # A block makes several features for each word, so it is smaller than other operators' blocks.
 _BLOCK_BYTES = 1 << 20
+_SUM_PARTS = 32
+
+Examples = Iterable[tuple[np.ndarray, bool]]
 
 
 @dataclass(frozen=True)
 class Training:
     """``alpha`` and ``beta`` set the learning rates, and ``l1`` and ``l2`` the regularisation.
 
-    The model is fitted on a random sample of at most ``max_examples`` labelled documents, and on
-    all features that at least two toxic ones have, however many these are. Examples are dealt into
-    shards of about ``shard_entries`` features. Each shard is fitted in its own task, and the
-    weights are averaged.
+    A toxic example counts ``toxic_weight`` times, and ``smoothing`` shrinks the values of rare
+    cells. The model is fitted on a random sample of at most ``max_examples`` labelled documents.
+    One task first makes ``warm_passes`` over about ``warm_examples`` of them. Then, in each of the
+    ``epochs``, all examples are learned in ``shards`` side by side, whose accumulators are merged.
     """
 
-    alpha: float = 0.5
+    alpha: float = 0.3
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 10.0
     l2: float = 0.1
-    epochs: int = 4
+    toxic_weight: float = 3.0
+    smoothing: float = 4.0
     max_examples: int = 200_000
-    shard_entries: int = 8_000_000
+    warm_examples: int = 4_096
+    warm_passes: int = 3
+    epochs: int = 2
+    shards: int = 6
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the features whose weight is not zero, those weights, and the intercept."""
+    """The cells whose weight is not zero, those weights, and the intercept."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -75,12 +90,14 @@ class ToxicityModel:
         shared, bias = spark.sparkContext.broadcast((self.features, self.weights)), self.bias
 
         def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known, weights = pd.Index(shared.value[0]), shared.value[1]
+            known, weights = shared.value
+            is_known = np.zeros(CELLS, bool)
+            is_known[known] = True
             for texts in batches:
                 margins = np.full(len(texts), bias)
                 for part in block_slices(texts, _BLOCK_BYTES):
-                    row, place = _known_features(texts[part], known)
-                    np.add.at(margins[part], row, weights[place])
+                    row, cell = cells_of(texts[part], is_known)
+                    np.add.at(margins[part], row, weights[np.searchsorted(known, cell)])
                 yield pa.array(_sigmoid(margins))
 
         return F.arrow_udf(probabilities, "double")(F.make_valid_utf8(text))
@@ -93,16 +110,53 @@ class ToxicityModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
-        return cls.of(spark.read.parquet(path))
-
-    @classmethod
-    def of(cls, weights: DataFrame) -> ToxicityModel:
-        table = weights.toArrow()
+        table = spark.read.parquet(path).toArrow()
         bias = table.filter(table["feature"].is_null())["weight"].to_numpy().sum()
         table = table.drop_null().sort_by("feature")
         return cls(table["feature"].to_numpy(), table["weight"].to_numpy(), float(bias))
 
 
+@dataclass(frozen=True)
+class Ftrl:
+    """The learner. Cell i has the value ``inputs[i]``, and two accumulators for its weight."""
+
+    training: Training
+    inputs: np.ndarray
+    pull: np.ndarray
+    squares: np.ndarray
+
+    def weights(self, cells: np.ndarray) -> np.ndarray:
+        pull, rules = self.pull[cells], self.training
+        excess = pull - pull.clip(-rules.l1, rules.l1)
+        return -excess / ((rules.beta + np.sqrt(self.squares[cells])) / rules.alpha + rules.l2)
+
+    def learn(self, cells: np.ndarray, toxic: bool) -> None:
+        current, values, before = self.weights(cells), self.inputs[cells], self.squares[cells]
+        score = float(_sigmoid(current @ values))
+        gradient = values * (self.training.toxic_weight * (score - 1) if toxic else score)
+        self.squares[cells] = after = before + gradient**2
+        slowdown = (np.sqrt(after) - np.sqrt(before)) / self.training.alpha
+        self.pull[cells] += gradient - slowdown * current
+
+    def progress(self, examples: Examples) -> np.ndarray:
+        """What the examples add to the two accumulators, and whether they moved a cell's weight."""
+        own = Ftrl(self.training, self.inputs, self.pull.copy(), self.squares.copy())
+        for cells, toxic in examples:
+            own.learn(cells, toxic)
+        moved = (own.squares != self.squares) & (np.abs(own.pull) > self.training.l1)
+        return np.stack([own.pull - self.pull, own.squares - self.squares, moved])
+
+    def after(self, pull: np.ndarray, squares: np.ndarray, movers: np.ndarray) -> Ftrl:
+        """The learner with the summed ``progress`` of several shards.
+
+        Shards that moved a weight have each corrected the same error, so their steps are averaged.
+        Evidence that was too rare to move it in any shard adds up, and meets the L1 term only once.
+        """
+        share = 1 / np.maximum(movers, 1)
+        accumulators = self.pull + share * pull, self.squares + share * squares
+        return Ftrl(self.training, self.inputs, *accumulators)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with its ``score`` from 0 to 1, which replaces a column of that name.
 
@@ -124,43 +178,34 @@ def train_toxicity(
     """Fit a model to the ``toxic`` column (0 or 1) of ``labels``, which name documents by id.
 
     Labels with a null or unknown id or a null value are ignored. An id that is labelled both ways
-    is toxic, and an id with several texts is left out, as it is unclear which one was meant. With
-    only one class, or no feature to learn, every text scores the share of toxic examples: 0 if
+    is toxic, and an id with several texts is left out, as it is unclear which one was meant.
+    Repeated rows are one example. A text without known features scores at most the share of toxic
+    examples. With only one class, or no feature to learn, every text scores just that share: 0 if
     there are no examples at all.
     """
-    spark = docs.sparkSession
-    with workspace(spark) as keep:
+    with workspace(docs.sparkSession) as keep:
         sample = keep(_sample(keep(_usable(labels, docs)), training.max_examples))
-        examples = valid_texts(docs).join(F.broadcast(sample), "doc_id")
-        count, toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
-        candidates = _candidates(examples.where("toxic"))
-        if toxic in (0, count) or not len(candidates):
-            odds = (toxic + 1e-9) / (count - toxic + 1e-9) if count else 1e-9
-            return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log(odds)))
-
-        encoded = keep(_encode(examples, candidates).dropDuplicates(["doc_id"]))
-        counts = _class_counts(encoded, len(candidates))
-        share = np.array([count - toxic, toxic]) / count
-        values = np.diff(np.log(counts / share + 2)).ravel()
-        shards = int(counts.sum() + count) // training.shard_entries + 1
-        return ToxicityModel.of(_fit(encoded, candidates, values, shards, training))
+        figures = F.count("*"), F.count_if("toxic"), F.max("copies")
+        count, toxic, copies = sample.agg(*figures).first()
+        odds = (toxic + 1e-9) / (count - toxic + 1e-9) if count else 1e-9
+        by_share = ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log(odds)))
+        if toxic in (0, count):
+            return by_share
 
+        examples = valid_texts(docs).join(F.broadcast(sample), "doc_id")
+        if copies > 1:
+            repeated = examples.where("copies > 1").dropDuplicates(["doc_id"])
+            examples = examples.where("copies = 1").unionByName(repeated)
+        learner = _fit(keep(_encoded(examples)), count, toxic, training)
 
-def _usable(labels: DataFrame, docs: DataFrame) -> DataFrame:
-    text = F.xxhash64(text_or_empty())
-    clear = docs.groupBy("doc_id").agg((F.min(text) == F.max(text)).alias("clear")).where("clear")
-    marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    return marks.dropna().join(clear, "doc_id", "semi")
+    used = np.flatnonzero(np.abs(learner.pull[:INTERCEPT]) > training.l1)
+    weights = (learner.weights(used) * learner.inputs[used]).astype(float)
+    bias = min(learner.weights(np.array([INTERCEPT])).item(), by_share.bias)
+    return ToxicityModel(used, weights, bias) if len(used) else by_share
 
 
-def _sample(labels: DataFrame, size: int) -> DataFrame:
-    """The labels with the least lots. Hopeless ones go first, so that few meet to be ranked."""
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(labels.count() + 1))
-    return labels.where(lot < 2 * size + 100).orderBy(lot, "doc_id").limit(size)
-
-
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each pattern, the row and hash of every occurrence; case and punctuation are ignored."""
+def cells_of(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a row and a cell, in order. Case and punctuation are ignored."""
     words, word_counts = split_words(texts)
     coded = words.dictionary_encode()
     lowered = pc.utf8_lower(coded.dictionary)
@@ -168,100 +213,106 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     codes = coded.indices.to_numpy()
     hashes = hash_strings(terms)[ranges(offsets(per_word)[codes], per_word[codes])]
     sizes = np.diff(offsets(per_word[codes])[offsets(word_counts)])
-    for kind, places in enumerate(PATTERNS):
+    pairs, first_cell = [], 0
+    for places, width in PATTERNS.items():
         starts, counts = window_starts(sizes, places[-1] + 1)
-        yield owners(counts), window_hashes(hashes, places)[starts].view(np.int64) + kind
-
-
-def _known_features(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and a feature's place in ``known``, in order."""
-    pairs = []
-    for row, feature in _features(texts):
-        place = known.get_indexer(feature)
-        pairs.append((row << 32 | place)[place >= 0])
+        cell = first_cell + (window_hashes(hashes, places)[starts].view(np.int64) & (width - 1))
+        found = owners(counts) << 32 | cell
+        pairs.append(found if wanted is None else found[wanted[cell]])
+        first_cell += width
     return np.divmod(np.sort(pd.unique(np.concatenate(pairs))), 1 << 32)
 
 
-def _candidates(toxic: DataFrame) -> np.ndarray:
-    def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            for row, feature in _features(block["text"]):
-                yield pa.record_batch({"feature": feature[is_first(feature + row)]})
+def _usable(labels: DataFrame, docs: DataFrame) -> DataFrame:
+    text = F.xxhash64(text_or_empty())
+    rows = docs.groupBy("doc_id").agg(F.count("*"), F.min(text) == F.max(text))
+    clear = rows.toDF("doc_id", "copies", "clear").where("clear").drop("clear")
+    marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    return marks.dropna().join(clear, "doc_id")
 
-    found = toxic.dropDuplicates(["doc_id"]).mapInArrow(list_features, "feature long")
-    common = found.groupBy("feature").count().where("count >= 2")
-    return np.sort(common.select("feature").toArrow()["feature"].to_numpy())
 
+def _sample(labels: DataFrame, size: int) -> DataFrame:
+    """The labels with the least lots. Hopeless ones go first, so that few meet to be ranked."""
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(labels.count() + 1))
+    return labels.where(lot < 2 * size + 100).orderBy(lot, "doc_id").limit(size)
 
-def _encode(examples: DataFrame, candidates: np.ndarray) -> DataFrame:
-    shared = examples.sparkSession.sparkContext.broadcast(candidates)
 
+def _encoded(examples: DataFrame) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(shared.value)
         for block in text_blocks(batches, _BLOCK_BYTES):
-            row, place = _known_features(block["text"], known)
-            places = to_binary(place.astype(np.int32), np.bincount(row, minlength=len(block)))
-            yield block.select(["doc_id", "toxic"]).append_column("places", places)
-
-    return examples.mapInArrow(encode, "doc_id long, toxic boolean, places binary")
-
-
-def _class_counts(encoded: DataFrame, size: int) -> np.ndarray:
-    """For each feature, how many clean and how many toxic examples have it."""
+            row, cell = cells_of(block["text"])
+            pages = np.bincount(row * _PAGES + (cell >> 16), minlength=len(block) * _PAGES)
+            lows = to_binary(cell.astype(np.uint16), np.bincount(row, minlength=len(block)))
+            pages = to_binary(pages.astype(np.int32), np.full(len(block), _PAGES))
+            labelled = block.select(["doc_id", "toxic"])
+            yield labelled.append_column("pages", pages).append_column("lows", lows)
+
+    return examples.mapInArrow(encode, "doc_id long, toxic boolean, pages binary, lows binary")
+
+
+def _fit(encoded: DataFrame, count: int, toxic: int, training: Training) -> Ftrl:
+    def count_classes(examples: Examples) -> np.ndarray:
+        counts = np.zeros((2, CELLS), np.float32)
+        for cells, is_toxic in examples:
+            counts[int(is_toxic), cells] += 1
+        return counts
+
+    def dealt(examples: DataFrame, shards: int, epoch: int) -> DataFrame:
+        shard, turn = draws(epoch, 2)
+        return examples.withColumns({"shard": (shard % shards).cast("int"), "turn": turn})
+
+    def taught(learner: Ftrl, examples: DataFrame, shards: int) -> Ftrl:
+        state = learner.inputs, learner.pull, learner.squares
+        shared = encoded.sparkSession.sparkContext.broadcast(state)
+
+        def study(shard: Examples) -> np.ndarray:
+            return Ftrl(training, *shared.value).progress(shard)
+
+        try:
+            return learner.after(*_sum_over_shards(examples, shards, study))
+        finally:
+            shared.destroy()
+
+    counts = _sum_over_shards(dealt(encoded, training.shards, 0), training.shards, count_classes)
+    in_clean, in_toxic = counts[0] * (count / (count - toxic)), counts[1] * (count / toxic)
+    inputs = np.log((in_toxic + training.smoothing) / (in_clean + training.smoothing))
+    inputs[INTERCEPT] = 1
+    learner = Ftrl(training, inputs, *np.zeros((2, CELLS), np.float32))
+
+    passes = f"sequence(0, {training.warm_passes - 1})"
+    warm = dealt(encoded, 1, 0).where(f"turn % {count} < {training.warm_examples}")
+    warm = warm.withColumn("turn", F.expr(f"explode(transform({passes}, n -> (n, turn)))"))
+    learner = taught(learner, warm, 1)
+    for epoch in range(1, training.epochs + 1):
+        learner = taught(learner, dealt(encoded, training.shards, epoch), training.shards)
+    return learner
+
+
+def _sum_over_shards(
+    examples: DataFrame, shards: int, study: Callable[[Examples], np.ndarray]
+) -> np.ndarray:
+    """Stream each ``shard`` to ``study`` in ``turn``, and add up the arrays that it gives."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((size, 2), np.int64)
+    def in_turn(batches: Iterator[pa.RecordBatch]) -> Examples:
         for batch in batches:
-            for label in (0, 1):
-                rows = batch["places"].filter(pc.equal(batch["toxic"], bool(label)))
-                counts[:, label] += np.bincount(from_binary(rows, np.int32), minlength=size)
-        cell = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cell, "examples": counts.ravel()[cell]})
-
-    cells = encoded.mapInArrow(count, "cell long, examples long").groupBy("cell").sum("examples")
-    cell, examples = (column.to_numpy() for column in cells.toArrow().columns)
-    return np.bincount(cell, examples, 2 * size).reshape(size, 2)
-
-
-def _fit(
-    encoded: DataFrame, candidates: np.ndarray, values: np.ndarray, shards: int, training: Training
-) -> DataFrame:
-    shared = encoded.sparkSession.sparkContext.broadcast((candidates, np.append(values, 1.0)))
-
-    def fit(shard: pa.Table) -> pa.Table:
-        features, inputs = shared.value
-        order, intercept = np.argsort(shard["doc_id"].to_numpy()), len(features)
-        rows = [np.frombuffer(shard["places"][row].as_buffer(), np.int32) for row in order]
-        weights = ftrl_proximal(rows, shard["toxic"].to_numpy()[order], inputs, training) * inputs
-        used = np.flatnonzero(weights)
-        feature = pa.array(features.take(used, mode="clip"), mask=used == intercept)
-        return pa.table({"feature": feature, "weight": weights[used] / shards})
-
-    # The intercept is one more feature, which every example has.
-    places = F.concat("places", F.lit(np.int32(len(candidates)).tobytes()))
-    dealt = encoded.withColumns({"places": places, "shard": F.pmod(F.hash("doc_id"), shards)})
-    fitted = dealt.groupBy("shard").applyInArrow(fit, "feature long, weight double")
-    return fitted.groupBy("feature").agg(F.sum("weight").alias("weight"))
-
-
-def ftrl_proximal(
-    rows: list[np.ndarray], labels: np.ndarray, inputs: np.ndarray, training: Training
-) -> np.ndarray:
-    """The weights for examples that list their features; feature i has the value ``inputs[i]``."""
-    pull, squares = np.zeros((2, len(inputs)))
-
-    def weights(places: np.ndarray | slice) -> np.ndarray:
-        excess = np.sign(pull[places]) * np.maximum(np.abs(pull[places]) - training.l1, 0)
-        return -excess / ((training.beta + np.sqrt(squares[places])) / training.alpha + training.l2)
-
-    for epoch in range(training.epochs):
-        for example in np.random.default_rng(epoch).permutation(len(rows)):
-            places = rows[example].astype(np.intp)
-            current, values, before = weights(places), inputs[places], squares[places]
-            gradient = (_sigmoid(current @ values) - float(labels[example])) * values
-            squares[places] = after = before + gradient**2
-            pull[places] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * current
-    return weights(slice(None))
+            for toxic, pages, lows in zip(*batch.columns, strict=True):
+                highs = owners(np.frombuffer(pages.as_buffer(), np.int32)) << 16
+                cells = highs | np.frombuffer(lows.as_buffer(), np.uint16)
+                yield np.append(cells, INTERCEPT), toxic.as_py()
+
+    def study_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, values in enumerate(np.array_split(study(in_turn(batches)).ravel(), _SUM_PARTS)):
+            yield pa.record_batch({"part": [part], "values": [values.tobytes()]})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        total = from_binary(parts["values"], np.float32).reshape(len(parts), -1).sum(0, float)
+        return pa.table({"part": parts["part"][:1], "values": [total.astype(np.float32).tobytes()]})
+
+    schema = "part long, values binary"
+    in_order = examples.repartitionById(shards, "shard").sortWithinPartitions("turn", "doc_id")
+    studied = in_order.select("toxic", "pages", "lows").mapInArrow(study_shard, schema)
+    sums = studied.groupBy("part").applyInArrow(add_up, schema).toArrow().sort_by("part")
+    return from_binary(sums["values"], np.float32).reshape(-1, CELLS)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -6,22 +6,26 @@ The insults here are made up for the tests.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sealbook.llm.toxicity import (
+    INTERCEPT,
+    Ftrl,
     ToxicityModel,
     Training,
+    cells_of,
     drop_toxic,
-    ftrl_proximal,
     score_toxicity,
     train_toxicity,
 )
 from sealbook.model import INT, LONG, struct_of
 from sealbook.session import local_frame
-from tests.llm.corpora import ODD_DOCS, as_rows, documents, numbered, prose
+from tests.llm.corpora import ODD_DOCS, as_rows, documents, lots, numbered, prose
 from tests.support.compare import assert_same_rows, rows_of
 
 # A single word, a word pair and a skip-gram, each with a harmless counterpart.
@@ -41,7 +45,9 @@ def example(number, length=40):
 
 
 def test_the_update_is_that_of_ftrl_proximal():
-    training, inputs = Training(alpha=0.3, l1=0.2, l2=0.5, epochs=6), np.array([2.0, 0.1, 1.0])
+    training = Training(alpha=0.3, l1=0.2, l2=0.5, toxic_weight=1, epochs=6)
+    inputs = np.array([2.0, 0.1, 1.0])
+    learner = Ftrl(training, inputs, *np.zeros((2, 3)))
     pull, squares = [0.0, 0.0], [0.0, 0.0]
 
     def weight(n):
@@ -55,8 +61,69 @@ def test_the_update_is_that_of_ftrl_proximal():
             step = (math.sqrt(squares[n] + gradient**2) - math.sqrt(squares[n])) / training.alpha
             pull[n] += gradient - step * weight(n)
             squares[n] += gradient**2
-    found = ftrl_proximal([np.array([0, 1])], np.array([True]), inputs, training)
-    assert found == pytest.approx([weight(0), weight(1), 0])
+        learner.learn(np.array([0, 1]), toxic=True)
+    assert learner.weights(np.arange(3)) == pytest.approx([weight(0), weight(1), 0])
+
+
+def plainly_trained(docs, toxic, rules):
+    """A function that scores a text, from a trainer that keeps its state in dictionaries."""
+
+    def cells(text):
+        return [*cells_of(pa.array([text]))[1].tolist(), INTERCEPT]
+
+    def weight(state, cell):
+        pull, squares = state.get(cell, (0, 0))
+        excess = math.copysign(max(abs(pull) - rules.l1, 0), pull)
+        return -excess / ((rules.beta + math.sqrt(squares)) / rules.alpha + rules.l2)
+
+    def score(state, held):
+        return 1 / (1 + math.exp(-sum(weight(state, c) * values.get(c, 0) for c in held)))
+
+    def learned(state, ids):
+        state = dict(state)
+        for doc_id in ids:
+            error = score(state, examples[doc_id])
+            error = rules.toxic_weight * (error - 1) if doc_id in toxic else error
+            for cell in examples[doc_id]:
+                (pull, squares), gradient = state.get(cell, (0, 0)), error * values[cell]
+                step = (math.sqrt(squares + gradient**2) - math.sqrt(squares)) / rules.alpha
+                state[cell] = pull + gradient - step * weight(state, cell), squares + gradient**2
+        return state
+
+    def shard(number, count, epoch):
+        own = (doc_id for doc_id in examples if lots(epoch, doc_id)[0] % count == number)
+        return sorted(own, key=lambda doc_id: lots(epoch, doc_id)[1])
+
+    examples = {doc_id: cells(text) for doc_id, text in docs}
+    counts = Counter((cell, n in toxic) for n, held in examples.items() for cell in held)
+    shares = {True: len(toxic) / len(docs), False: 1 - len(toxic) / len(docs)}
+    values = {INTERCEPT: 1}
+    for cell, _ in counts:
+        in_toxic, in_clean = (counts[cell, c] / shares[c] + rules.smoothing for c in shares)
+        values.setdefault(cell, math.log(in_toxic / in_clean))
+
+    warm = [n for n in shard(0, 1, 0) if lots(0, n)[1] % len(docs) < rules.warm_examples]
+    state = learned({}, warm * rules.warm_passes)
+    for epoch in range(1, rules.epochs + 1):
+        ends = [learned(state, shard(n, rules.shards, epoch)) for n in range(rules.shards)]
+        for cell in values:
+            start = state.get(cell, (0, 0))
+            changed = [end[cell] for end in ends if end.get(cell, start) != start]
+            movers = max(sum(abs(pull) > rules.l1 for pull, _ in changed), 1)
+            gains = (sum(end[n] - start[n] for end in changed) / movers for n in (0, 1))
+            state[cell] = tuple(map(sum, zip(start, gains, strict=True)))
+    return lambda text: score(state, cells(text))
+
+
+def test_a_plain_trainer_gives_the_same_scores(spark):
+    seen, unseen = [example(n, 10) for n in range(400)], [example(n) for n in range(500, 540)]
+    rules, toxic = Training(warm_examples=60, shards=3), set(range(0, 400, 4))
+    marks = labels_of(spark, [(n, int(n in toxic)) for n, _ in seen])
+    model = train_toxicity(documents(spark, seen + seen[:9]), marks, rules)
+    found = dict(score_toxicity(documents(spark, unseen), model)["doc_id", "score"].collect())
+    plain = plainly_trained(seen, toxic, rules)
+    assert found == pytest.approx({doc_id: plain(text) for doc_id, text in unseen}, abs=1e-4)
+    assert plain("pal") < plain("") < plain("grobnik")
 
 
 def test_words_pairs_and_skip_grams_are_learned_across_shards(spark, tmp_path):
@@ -64,7 +131,7 @@ def test_words_pairs_and_skip_grams_are_learned_across_shards(spark, tmp_path):
     odd_marks = [(0, 0), (None, 1), (1, None), (-5, 1), (-4, 0)]
     marks = [(n, int(n % 4 == 0)) for n, _ in seen] + odd_marks
     frames = documents(spark, seen + ODD_DOCS), labels_of(spark, marks)
-    train_toxicity(*frames, Training(shard_entries=60_000)).save(spark, str(tmp_path / "model"))
+    train_toxicity(*frames, Training(warm_examples=200)).save(spark, str(tmp_path / "model"))
     model = ToxicityModel.load(spark, str(tmp_path / "model"))
     assert 3 <= len(model.features) < 100
 
