@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sealbook.llm.arrays import (
+    byte_lengths,
     combine,
     from_binary,
     hash_strings,
@@ -37,8 +38,8 @@ from sealbook.llm.arrays import (
     window_hashes,
     window_starts,
 )
-from sealbook.llm.corpus import Keep, bucket_count, text_or_empty, workspace, wrapped
-from sealbook.llm.linking import linked_groups
+from sealbook.llm.corpus import Keep, bucket_count, digest, text_or_empty, workspace, wrapped
+from sealbook.llm.linking import Overlap, linked_groups
 from sealbook.llm.parcels import Entries, Parcels
 from sealbook.sinks.folders import materialize
 
@@ -50,6 +51,10 @@ _TEXT_BYTES_PER_BUCKET = 16 << 20
 
 # ``node`` is a text's digest, and ``spare`` how many of its blocks in the band it can hold back.
 _BLOCKS = Parcels(key="u8", node="V16", band="i2", spare="i4")
+_PER_BLOCK = ("key", "band", "spare")
+
+# A row's key. With the id in it, a group of copies does not meet in one task.
+_ROW = ["node", "id"]
 
 
 @dataclass(frozen=True)
@@ -115,6 +120,11 @@ class ShingleJoin:
         common = F.size(F.array_intersect(left, right)).cast("long")
         return common * (whole + shared) >= (F.size(left).cast("long") + F.size(right)) * shared
 
+    def overlap(self) -> Overlap:
+        (shared, whole), size = self.ratio, "bigint(size(content))"
+        bounds = (f"{size} * {whole - shared} div {total}" for total in (whole, whole + shared))
+        return Overlap(F.col("content"), *map(F.expr, bounds))
+
 
 def jaccard_components(docs: DataFrame, join: ShingleJoin = ShingleJoin()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and ``component_id``, the least id that links reach.
@@ -137,36 +147,48 @@ def drop_near_duplicates(docs: DataFrame, join: ShingleJoin = ShingleJoin()) ->
     Of several texts under that id, the one with the least digest stays, and of rows that repeat
     id and text, any one. Rows without words link with nothing, so all of them stay.
     """
-    # The id is part of the key, so a group of copies does not meet in one task. Inside a struct,
-    # null equals null.
-    key, own_id = ["node", "id"], F.expr("struct(bigint(doc_id) AS component_id) AS id")
-    firsts = _classes(docs, join).where("n_shingles > 0 AND node = first_node")
-    rows = wrapped(docs, _digest(), own_id).dropDuplicates(key)
-    kept = rows.join(firsts.select("node", F.struct("component_id").alias("id")), key, "semi")
-    return kept.select("row.*").union(docs.where(~text_or_empty().rlike(r"\S")))
+    doubtful = materialize(
+        docs.groupBy(_digest(), _id())
+        .count()
+        .join(_classes(docs, join).where("n_shingles > 0"), "node")
+        .withColumn("stays", F.expr("node = first_node AND id.doc_id <=> component_id"))
+        .where("NOT stays OR count > 1")
+        .select(*_ROW, "stays")
+    )
+    rows, repeated = wrapped(docs, _digest(), _id()), doubtful.where("stays")
+    kept = rows.join(doubtful, _ROW, "anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(materialize(repeated), _ROW, "semi").dropDuplicates(_ROW))
+    return kept.select("row.*")
 
 
 def _digest() -> Column:
-    text = text_or_empty()
-    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), text)), 16, "0") for seed in (0, 1))
-    return F.unhex(F.concat(*halves)).alias("node")
+    return digest(text_or_empty()).alias("node")
+
+
+def _id() -> Column:
+    """The id inside a struct, where null equals null."""
+    return F.expr("struct(bigint(doc_id) AS doc_id) AS id")
 
 
 def _classes(docs: DataFrame, join: ShingleJoin) -> DataFrame:
-    """Per distinct text (``node``): ``n_shingles``, and id and node of its component's first."""
-    texts = docs.groupBy(_digest()).agg(
-        F.min("doc_id").cast("long").alias("doc_id"), F.first(text_or_empty()).alias("text")
-    )
+    """Per distinct text (``node``): ``n_shingles``, and id and node of its component's first.
+
+    Texts are sketched where they are read. Only those that meet another are fetched again.
+    """
+    texts = docs.select(_digest(), _id(), text_or_empty())
     buckets = bucket_count(docs, _TEXT_BYTES_PER_BUCKET)
     with workspace(docs.sparkSession) as keep:
-        sizes = keep(_set_sizes(texts, join))
-        groups = linked_groups(
-            _offered_blocks(keep(_shared_blocks(texts, join, buckets)), keep),
-            lambda nodes: _sets(texts.join(nodes, "node"), join),
-            join.sketches_are_near,
-            join.sets_are_near,
-            keep,
-        )
+        sketches = keep(_sketches(texts, join))
+        sizes = sketches.drop(*_PER_BLOCK)
+
+        def sets_of(nodes: DataFrame) -> DataFrame:
+            wanted = keep(sizes.join(nodes, "node").select("node", _id()))
+            return _sets(texts.join(wanted, _ROW).dropDuplicates(["node"]), join)
+
+        members = _offered_blocks(keep(_shared_blocks(sketches, buckets)), keep)
+        tests = join.sketches_are_near, join.sets_are_near
+        groups = linked_groups(members, sets_of, *tests, keep, join.overlap())
         first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "node"))
         firsts = keep(groups.join(sizes, "node").groupBy("group").agg(first.alias("first")))
         classes = sizes.join(groups.join(firsts, "group"), "node", "left")
@@ -180,22 +202,33 @@ def _classes(docs: DataFrame, join: ShingleJoin) -> DataFrame:
         )
 
 
-def _set_sizes(texts: DataFrame, join: ShingleJoin) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(texts: DataFrame, join: ShingleJoin) -> DataFrame:
+    """Per distinct text: its least ``doc_id``, ``n_shingles``, and the fields of its blocks."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            sizes = pa.array(join.shingles(block["text"])[1])
-            yield block.select(["node", "doc_id"]).append_column("n_shingles", sizes)
+            shingles, sizes = join.shingles(block["text"])
+            entries = join.blocks(shingles, sizes)
+            counts = np.bincount(entries["row"], minlength=len(sizes))
+            typed = {name: entries[name].astype(_BLOCKS.fields[name]) for name in _PER_BLOCK}
+            fields = {name: to_binary(values, counts) for name, values in typed.items()}
+            names = {"node": block["node"], "doc_id": block["doc_id"]}
+            yield pa.record_batch({**names, "n_shingles": sizes, **fields})
 
-    return texts.mapInArrow(count, "node binary, doc_id long, n_shingles long")
+    schema = "node binary, doc_id long, n_shingles long, key binary, band binary, spare binary"
+    sketched = texts.select("node", "id.doc_id", "text").mapInArrow(sketch, schema)
+    alike = (F.first(name).alias(name) for name in ("n_shingles", *_PER_BLOCK))
+    return sketched.groupBy("node").agg(F.min("doc_id").alias("doc_id"), *alike)
 
 
-def _shared_blocks(texts: DataFrame, join: ShingleJoin, buckets: int) -> DataFrame:
+def _shared_blocks(sketches: DataFrame, buckets: int) -> DataFrame:
     """The blocks that several texts have. All others, the great majority, never become rows."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            entries = join.blocks(*join.shingles(block["text"]))
-            entries["node"] = from_binary(block["node"], "V16")[entries.pop("row")]
+        for block in text_blocks(batches, column="key"):
+            entries = {name: from_binary(block[name], _BLOCKS.fields[name]) for name in _PER_BLOCK}
+            counts = byte_lengths(block["key"]) // entries["key"].itemsize
+            entries["node"] = from_binary(block["node"], "V16").repeat(counts)
             yield from _BLOCKS.pack_for_matching(entries, buckets).to_batches()
 
     def match(parcels: pa.Table) -> pa.Table:
@@ -204,8 +237,8 @@ def _shared_blocks(texts: DataFrame, join: ShingleJoin, buckets: int) -> DataFra
         found["node"] = to_binary(found["node"], np.ones_like(bucket))
         return pa.table({"bucket": bucket, **found})
 
-    # Sorted rows make the same blocks, and so the same parcels, when a lost task is run again.
-    parcels = texts.sortWithinPartitions("node").mapInArrow(deal, _BLOCKS.schema)
+    # Stored rows come in the same order, and so make the same parcels, when a task is run again.
+    parcels = sketches.select("node", *_PER_BLOCK).mapInArrow(deal, _BLOCKS.schema)
     schema = "bucket long, node binary, band short, spare int"
     return parcels.groupBy("bucket").applyInArrow(match, schema)
 

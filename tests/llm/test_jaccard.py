@@ -69,6 +69,23 @@ def test_components_equal_those_of_all_pairs(spark):
     assert_same_rows(found, [expected(*doc) for doc in docs])
 
 
+def test_links_inside_a_crowd_on_one_template_are_found(spark):
+    template = prose(1, 200)
+    texts = [template + prose(100 + n, 19 + n % 3) for n in range(400)]
+    texts += [changed(text, 218) for text in texts[:5]] + [template + prose(n, 17) for n in (2, 3)]
+    sets = [shingles_of(text, 4) for _, text in numbered(texts)]
+    core = sets[0] & sets[1]
+    own = [shingles - core for shingles in sets]
+
+    def link(a, b):
+        return 100 * (len(core) + len(own[a] & own[b])) >= 85 * (len(core) + len(own[a] | own[b]))
+
+    group = components(range(len(texts)), link)
+    found = jaccard_components(documents(spark, numbered(texts)), ShingleJoin(4, 0.85)).collect()
+    assert {row.doc_id: row.component_id for row in found} == {n: min(group[n]) for n in group}
+    assert sum(row.doc_id != row.component_id for row in found) == 6
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = prose(1, 200)
     copies = numbered([words, words, changed(words, 100)]) + [(None, " ".join(words))]
