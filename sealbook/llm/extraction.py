@@ -3,20 +3,23 @@
 One page alone can mislead: a long comment may outweigh a short article. But a host's pages share
 templates. So each page scores its containers and votes for the tag-and-class path of the best one.
 Spark counts the votes per host, and each page is then read again along its host's winning paths.
+A doubtful part inside the article is left out if the host's pages repeat it word for word.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from sealbook.llm.arrays import text_blocks
-from sealbook.llm.corpus import workspace
+from sealbook.llm.corpus import Keep, workspace
 from sealbook.llm.markup import Element, read_page
 from sealbook.operators.joins import salted_join
 from sealbook.sinks.folders import materialize
@@ -25,6 +28,7 @@ _SHARE_PASSED_UP = 0.7
 _ARTICLE_BONUS = 1.5
 _HEADLINE_BONUS = 2.2
 _INSIDE_FURNITURE = 0.02
+_INSIDE_SUSPECT = 0.5
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.7
 _LEAST_VOTES = 2
 
@@ -37,6 +41,7 @@ class ScoredPage:
     def __init__(self, html: str) -> None:
         self._elements, self._blocks = read_page(html)
         self._mark_menus()
+        self._mark_headers()
 
         prose, headed = Counter(), set()
         for block in self._blocks:
@@ -44,74 +49,127 @@ class ScoredPage:
         for element in reversed(self._elements):
             if not element.is_furniture:
                 share = _SHARE_PASSED_UP if element.is_container else 1
-                prose[element.parent] += prose[element] * share
+                prose[element.parent] += prose[element] * share * _trust_in(element)
                 if element.tag == "h1" or element in headed:
                     headed.add(element.parent)
 
         self.scores: dict[Element, float] = {}
         trust = {None: 1.0}
         for element in self._elements:
-            trust[element] = trust[element.parent] * _INSIDE_FURNITURE**element.is_furniture
-            if element.is_container and not element.is_furniture:
+            trust[element] = trust[element.parent] * _trust_in(element)
+            if element.is_container and not element.is_hidden:
                 hints = element.names_article + (element.tag == "article")
                 bonus = _ARTICLE_BONUS**hints * _HEADLINE_BONUS ** (element in headed)
-                self.scores[element] = prose[element] * trust[element] * bonus
+                is_candidate = not element.is_furniture or hints or element in headed
+                self.scores[element] = prose[element] * trust[element] * bonus * bool(is_candidate)
 
     def _mark_menus(self) -> None:
-        """A box or list that holds little but links is furniture, whatever it is called."""
+        """A box or list of little but links is a menu, unless prose beside it leads up to it."""
         length, linked, links = Counter(), Counter(), Counter()
         for block in self._blocks:
             length[block.element] += len(block.text)
             linked[block.element] += block.linked
+        with_prose, introduced = set(), set()
+        for element in self._elements:
+            if element.parent in with_prose or element.parent in introduced and element.in_article:
+                introduced.add(element)
+            if not element.is_container and length[element] > linked[element]:
+                with_prose.add(element.parent)
         for element in reversed(self._elements[1:]):
             is_box = element.is_container or element.tag in ("ul", "ol")
-            if is_box and not element.names_article and links[element] >= _MENU_LINKS:
-                element.is_furniture |= linked[element] > _MENU_LINK_SHARE * length[element]
-            if not element.is_furniture:
+            enough = 1 if element.is_suspect else _MENU_LINKS
+            if is_box and links[element] >= enough:
+                if linked[element] > _MENU_LINK_SHARE * length[element]:
+                    belongs = element in introduced or element.names_article
+                    element.is_furniture |= element.is_suspect or not belongs
+                    element.is_suspect = True
+            if not element.is_furniture and not element.is_suspect:
                 length[element.parent] += length[element]
                 linked[element.parent] += linked[element]
                 links[element.parent] += links[element] + (element.tag == "a")
 
+    def _mark_headers(self) -> None:
+        """A header that ends before the page's last headline is the site's, not the article's."""
+        headlines = [n for n, element in enumerate(self._elements) if element.tag == "h1"]
+        if not headlines:
+            return
+        around, holder = set(), self._elements[headlines[-1]]
+        while holder:
+            around.add(holder)
+            holder = holder.parent
+        for element in self._elements[: headlines[-1]]:
+            if element.is_header and element not in around and element.parent.tag != "article":
+                element.is_furniture = True
+
     def best(self, path: int | None = None) -> Element:
         """The best container on ``path`` if the page has one there, else its best of all."""
         return max(self.scores, key=lambda box: (box.path == path, self.scores[box]))
 
-    def text_of(self, container: Element) -> str:
+    def doubts(self) -> dict[Element, int]:
+        """Each suspect or header that has text, with a hash of that text."""
+        shown = (element for element in self._elements if not element.is_furniture)
+        doubtful = [element for element in shown if element.is_suspect or element.is_header]
+        hashes = Counter()
+        if doubtful:
+            for block in self._blocks:
+                hashes[block.element] += xxh3_64_intdigest(block.text.encode())
+            for element in reversed(self._elements):
+                hashes[element.parent] += 0 if element.is_furniture else hashes[element]
+        return {element: hashes[element] % 2**63 for element in doubtful if hashes[element]}
+
+    def parts_of(self, container: Element, stock: Collection[int] = ()) -> set[Element]:
+        """What lies in the container, but for furniture and the ``doubts`` that are ``stock``."""
+        left_out = {part for part, text in self.doubts().items() if text in stock} if stock else ()
         inside = {container}
         for element in self._elements:
-            if element.parent in inside and not element.is_furniture:
+            if element.parent in inside and not element.is_furniture and element not in left_out:
                 inside.add(element)
+        return inside
+
+    def text_of(self, container: Element, stock: Collection[int] = ()) -> str:
+        inside = self.parts_of(container, stock)
         return "\n".join(block.text for block in self._blocks if block.element in inside)
 
 
+def _trust_in(element: Element) -> float:
+    if element.is_furniture:
+        return _INSIDE_FURNITURE
+    return _INSIDE_SUSPECT if element.is_suspect and not element.names_article else 1
+
+
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Per row: ``page_id``, ``url``, the article's ``text``, its ``n_chars`` and its ``path``.
 
     The text has a line for each block, with references decoded and white space made single.
     ``paths`` are those of ``winning_paths``, by default voted by these very pages. A page that has
-    none of its host's paths, or no host (a null url too), is read by its own scores. Null or empty
-    html gives the empty text, and broken or very long html is read to its end. Every row is
-    returned, whatever its id and however often it repeats. Other columns are ignored, and an empty
-    table gives no rows.
+    none of its host's paths, or no host (a null url too), is read by its own scores. Of containers
+    with equal scores the first on the page is taken, and of paths with equal votes the one with the
+    least hash.
+
+    Null or empty html gives the empty text, and broken or very long html is read to its end. Every
+    row is returned, whatever its id and however often it repeats. Other columns are ignored, and an
+    empty table gives no rows.
     """
     with workspace(pages.sparkSession) as keep:
         ballots = keep(_ballots(pages))
         winners = keep(_winners(ballots, _LEAST_VOTES) if paths is None else paths)
-        outvoted = materialize(_outvoted(ballots, winners))
+        outvoted = keep(_outvoted(ballots, winners))
+        advice = materialize(outvoted.join(_stock_parts(ballots, outvoted, keep), "page", "full"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             texts, chosen = [], []
-            for html, path in zip(block["text"].tolist(), block["path"].tolist(), strict=True):
-                page = ScoredPage(html)
-                texts.append(page.text_of(container := page.best(path)))
+            for row in block.select(["text", "path", "stock"]).to_pylist():
+                page = ScoredPage(row["text"])
+                container = page.best(row["path"])
+                texts.append(page.text_of(container, set(row["stock"] or ())))
                 chosen.append(container.describe())
             keys = {"page_id": block["page_id"], "url": block["url"]}
             sizes = [len(text) for text in texts]
             yield pa.record_batch({**keys, "text": texts, "n_chars": sizes, "path": chosen})
 
     spread_by = F.struct("page_id", "url")
-    advised = salted_join(_with_hosts(pages), outvoted, "page", spread_by, how="left")
+    advised = salted_join(_with_hosts(pages), advice, "page", spread_by, how="left")
     schema = "page_id long, url string, text string, n_chars long, path string"
     return advised.mapInArrow(extract, schema)
 
@@ -126,26 +184,31 @@ def winning_paths(pages: DataFrame, least_votes: int = _LEAST_VOTES) -> DataFram
 
 
 def _ballots(pages: DataFrame) -> DataFrame:
-    """Per page with a host: its containers' ``paths``, its ``choice`` and that text's digest."""
+    """Per page with a host: its containers' ``paths``, its ``choice`` and that text's ``digest``.
+
+    ``doubts`` lists its doubtful parts, each with whether it lies inside the choice.
+    """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            ballots = []
-            for html in block["text"].to_pylist():
-                page = ScoredPage(html)
-                text = page.text_of(best := page.best())
-                paths = list({container.path for container in page.scores})
-                digest = xxh3_64_intdigest(text.encode()) >> 1 if text else 0
-                ballots.append({"paths": paths, "choice": best.path, "digest": digest})
-            cast = pa.RecordBatch.from_pylist(ballots)
-            yield cast.append_column("host", block["host"]).append_column("page", block["page"])
-
-    return (
-        _with_hosts(pages)
-        .where("host != ''")
-        .select("host", "page", "text")
-        .mapInArrow(vote, "paths array<long>, choice long, digest long, host string, page long")
+            ballots = block.to_pylist()
+            for ballot in ballots:
+                page = ScoredPage(ballot.pop("text"))
+                text, inside = page.text_of(best := page.best()), page.parts_of(best)
+                ballot["paths"] = list({container.path for container in page.scores})
+                ballot["choice"] = best.path
+                ballot["digest"] = xxh3_64_intdigest(text.encode()) >> 1 if text else 0
+                doubts = page.doubts().items()
+                ballot["doubts"] = [(part.path, hashed, part in inside) for part, hashed in doubts]
+            yield pa.RecordBatch.from_pylist(ballots, arrow_schema)
+
+    schema = StructType.fromDDL(
+        "host string, page long, paths array<long>, choice long, digest long, "
+        "doubts array<struct<path: long, part: long, is_inside: boolean>>"
     )
+    arrow_schema = to_arrow_schema(schema)
+    hosted = _with_hosts(pages).where("host != ''")
+    return hosted.select("host", "page", "text").mapInArrow(vote, schema)
 
 
 def _winners(ballots: DataFrame, least_votes: int) -> DataFrame:
@@ -172,6 +235,25 @@ def _outvoted(ballots: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
+def _stock_parts(ballots: DataFrame, outvoted: DataFrame, keep: Keep) -> DataFrame:
+    """Per ``page``, as ``stock``, the doubtful parts that belong to its host's template.
+
+    Such a part reads the same beside different articles, and on most pages that have its path.
+    """
+    doubts = ballots.select("host", "page", "digest", F.inline("doubts"))
+    places = doubts.groupBy("host", "path").agg(F.count("*").alias("pages"))
+    stock = (
+        doubts.groupBy("host", "path", "part")
+        .agg(F.count("*").alias("alike"), F.expr("min(digest) != max(digest) AS recurs"))
+        .where("recurs")
+        .join(places, ["host", "path"])
+        .where("2 * alike > pages")
+    )
+    relevant = doubts.where("is_inside").unionByName(doubts.join(outvoted, "page", "semi"))
+    found = relevant.join(keep(stock), ["host", "path", "part"])
+    return found.groupBy("page").agg(F.collect_set("part").alias("stock"))
+
+
 def _with_hosts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
     html = F.make_valid_utf8(F.coalesce("html", F.lit("")))

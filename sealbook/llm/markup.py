@@ -36,6 +36,20 @@ _FURNITURE_WORDS = frozenset(
 _HEADER_WORDS = frozenset(("head", "header"))
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+# Words that only say where or in what shape something stands, as in "share-buttons".
+_LAYOUT_WORDS = _HEADER_WORDS | _ARTICLE_WORDS | frozenset(
+    "area articles bar block body bottom box btn button buttons col column container form global "
+    "icons inline inner item items js left link links list media meta mobile outer page panel "
+    "posts primary right secondary section signup site slot sticky stories text title tools top "
+    "unit wrap wrapper".split()
+)
+
+# Words that mark adverts and reader comments whatever other words a name has.
+_TELLING_WORDS = frozenset("ad ads adsbygoogle advert comment comments disqus replies".split())
+
+# The id of these elements is usually an anchor that repeats their heading.
+_ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 section span".split())
+
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?"""
     r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?",
@@ -52,13 +66,20 @@ _PADDED_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``label`` is the tag with its classes, serial numbers removed; ``path`` hashes all labels."""
+    """``label`` is the tag with its classes, serial numbers removed; ``path`` hashes all labels.
+
+    *Furniture* is never part of an article that it lies in. A *suspect* only looks like furniture,
+    by one word of its name, for one, and takes more evidence to be left out.
+    """
 
     tag: str
     label: str
     parent: Element | None
     path: int = 0
     is_furniture: bool = False
+    is_suspect: bool = False
+    is_hidden: bool = False
+    is_header: bool = False
     names_article: bool = False
     in_article: bool = False
 
@@ -123,7 +144,8 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
             stack.append(element := _element(tag, attributes, stack[-1]))
             elements.append(element)
             open_tags[tag] += 1
-            if element.is_furniture and tag not in _BLOCKS:
+            is_code = (open_tags["code"] or open_tags["pre"]) and not element.is_hidden
+            if element.is_furniture and tag not in _BLOCKS and not (tag == "span" and is_code):
                 muted = muted or element
     end_block()
     return elements, blocks
@@ -141,22 +163,41 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[at:], False, "", ""
 
 
+def _words(name: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(name)))
+
+
 def _element(tag: str, attributes: str, parent: Element) -> Element:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    classes, name = _ABOUT_SOMETHING_ELSE.sub("", values.get("class", "")), values.get("id", "")
-    naming = f"{tag} {classes} {name} {values.get('role', '')}"
-    words = set(map(str.lower, _NAME_WORD.findall(naming)))
-    label = ".".join([tag, *sorted(_SERIAL_NUMBER.sub("", classes or name).split())])
-    is_furniture = (
-        tag in _FURNITURE_TAGS
-        or not words.isdisjoint(_FURNITURE_WORDS)
-        or not (words.isdisjoint(_HEADER_WORDS) or parent.in_article)
-        or "hidden" in values
+    classes, anchor = _ABOUT_SOMETHING_ELSE.sub("", values.get("class", "")), values.get("id", "")
+    label = ".".join([tag, *sorted(_SERIAL_NUMBER.sub("", classes or anchor).split())])
+    element = Element(tag, label, parent, xxh3_64_intdigest(label.encode(), parent.path) >> 1)
+
+    names = [_words(name) for name in f"{classes} {values.get('role', '')}".split()]
+    words = {tag}.union(*names, _words(anchor))
+    if anchor and (tag not in _ANCHORED or _words(anchor) <= _TELLING_WORDS | _LAYOUT_WORDS):
+        names.append(_words(anchor))
+    element.names_article = not words.isdisjoint(_ARTICLE_WORDS)
+    element.in_article = parent.in_article or element.names_article
+    element.is_header = not words.isdisjoint(_HEADER_WORDS)
+    element.is_suspect = not words.isdisjoint(_FURNITURE_WORDS)
+    element.is_hidden = (
+        "hidden" in values
         or values.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(values.get("style", "")))
     )
-    names_article = not words.isdisjoint(_ARTICLE_WORDS)
-    path = xxh3_64_intdigest(label.encode(), parent.path) >> 1
-    return Element(
-        tag, label, parent, path, is_furniture, names_article, parent.in_article or names_article
+    element.is_furniture = (
+        tag in _FURNITURE_TAGS
+        or element.is_hidden
+        or (element.is_header and not parent.in_article)
+        or (element.is_suspect and _is_named_furniture(tag, names))
     )
+    return element
+
+
+def _is_named_furniture(tag: str, names: list[set[str]]) -> bool:
+    """Whether one whole name says so, and no other name says that this is the article."""
+    if tag == "main" or any(name and name <= _ARTICLE_WORDS for name in names):
+        return False
+    purposes = (name - _LAYOUT_WORDS for name in names)
+    return any(each & _TELLING_WORDS or (each and each <= _FURNITURE_WORDS) for each in purposes)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from random import Random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,6 +72,37 @@ def test_unusual_pages(html, text):
     assert main_text(html) == text
 
 
+SOURCES = "<ul>" + "".join(f"<li><a href=/{n}>Source {n}</a>" for n in range(3)) + "</ul>"
+
+
+@pytest.mark.parametrize(
+    ("part", "lines"),
+    [
+        ('<h2 id="side-effects">Side effects</h2>', ["Side effects"]),
+        ('<section id="related-work"><p>Others tried.</section>', ["Others tried."]),
+        ('<section id="cookies"><p>Bake them.</section>', ["Bake them."]),
+        ('<div class="social-impact">It is large.</div>', ["It is large."]),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', ["x = 1 # one"]),
+        (SOURCES, ["Source 0", "Source 1", "Source 2"]),
+        (f'<div class="related-posts">{SOURCES}</div>', []),
+        ('<div class="share-this-now"><a href=/s>Share</a></div>', []),
+        ('<div class="fb-comments">First!</div>', []),
+    ],
+)
+@pytest.mark.parametrize(
+    "box", ["article", 'article class="post comments-open"', 'main class="content sidebar-right"']
+)
+def test_one_word_of_a_name_removes_nothing_from_an_article(box, part, lines):
+    article = f"<{box}><h1>Title</h1><p>The story begins.</p>{part}<p>It ends.</{box.split()[0]}>"
+    text = main_text(f"{article}<div>Powered by steam</div>")
+    assert text.split("\n") == ["Title", "The story begins.", *lines, "It ends."]
+
+
+def test_a_header_before_the_headline_is_the_sites():
+    html = "<div id=main><header><h1>The site</h1></header><h1>Title</h1><p>Story</div>"
+    assert main_text(html) == "Title\nStory"
+
+
 @given(st.lists(st.sampled_from([*"<>/=\"' &#;!-ab", *"<p> </p> <div <svg> <li> <!--".split()])))
 @settings(deadline=None, database=None)
 def test_any_text_is_a_page(pieces):
@@ -113,3 +147,40 @@ def test_every_template_of_a_host_keeps_its_winning_path(spark):
     pages = pages_of(spark, rows)
     for paths in (None, winning_paths(pages)):
         assert_same_rows(extract_main_text(pages, paths).select("page_id", "text"), expected)
+
+
+def test_a_doubtful_part_goes_only_if_the_hosts_pages_repeat_it(spark):
+    rows, expected = [], []
+    for n in range(4):
+        story, own = " ".join(prose(n, 60)), f"Others tried {n} times."
+        html = f"""<div id=main><header>The site</header><p>{story}</p>
+            <section id=related-work>{own}</section><div class=promo-spring>Sale!</div></div>"""
+        rows.append((n, f"https://{'one' if n else 'lone'}.example/{n}", html))
+        lines = [story, own] if n else ["The site", story, own, "Sale!"]
+        expected.append({"page_id": n, "text": "\n".join(lines)})
+    assert_same_rows(extract_main_text(pages_of(spark, rows))["page_id", "text"], expected)
+
+
+def test_the_vote_equals_a_plain_count(spark):
+    random, rows = Random(1), []
+    for n in range(300):
+        boxes = random.sample(["aa", "bb", "cc", "dd"], random.randint(1, 3))
+        sizes = {box: random.randint(1, 30 if box[0] == "abc"[n % 3] else 9) for box in boxes}
+        texts = {box: " ".join(prose(n % 200, size)) for box, size in sizes.items()}
+        html = "".join(f"<div class={box}><p>{text}</div>" for box, text in texts.items())
+        rows.append((n, f"host{n % 12}.example", html))
+
+    scored = [(n, host, ScoredPage(html)) for n, host, html in rows]
+    pages, votes = Counter(), defaultdict(set)
+    for _, host, page in scored:
+        pages.update({(host, box.path) for box in page.scores})
+        votes[host, page.best().path].add(page.text_of(page.best()))
+    won = {key: len(texts) for key, texts in votes.items() if 2 * len(texts) > max(pages[key], 2)}
+
+    def text_of(host, page):
+        own = [(-won[host, box.path], box.path) for box in page.scores if (host, box.path) in won]
+        return page.text_of(page.best(min(own)[1] if own else None))
+
+    assert any(text_of(host, page) != page.text_of(page.best()) for _, host, page in scored)
+    expected = [{"page_id": n, "text": text_of(host, page)} for n, host, page in scored]
+    assert_same_rows(extract_main_text(pages_of(spark, rows))["page_id", "text"], expected)
