@@ -36,7 +36,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
-_MOST_SURPRISE = 700
+
+# A longer word counts as several, as a whole line does in a script without spaces.
+_WORD_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -69,15 +71,20 @@ def judge_quality(
     and lies inside the band, bounds included, which the passing rows of its ``lang`` set.
 
     Perplexity is per word with a letter or digit, so stray symbols add surprise but no length.
+    A word counts once for each 32 bytes that it begins, so very long ones do not decide. Rows are
+    judged by ``log_perplexity``, which stays finite where the perplexity itself overflows.
+
     Without a ``model`` of trusted texts, one is trained on these documents, all of them and whole.
     It would know their garbage by heart, so the texts are split into two halves by their hashes,
     and each half is scored by the counts of the other. At most ``broadcast_bytes`` of the model are
     sent to every executor; more of them save shuffling, and give the same result.
 
-    A null text counts as empty and so fails. A null ``lang`` is a language of its own. Every row is
-    returned and counted, whatever its id and however often it repeats. Other columns are ignored,
-    and an empty table gives no rows.
+    A null text counts as empty and so fails. A null or absent ``lang`` is a language of its own.
+    Every row is returned and counted, whatever its id and however often it repeats. Other columns
+    are ignored, and an empty table gives no rows.
     """
+    if "lang" not in docs.columns:
+        docs = docs.withColumn("lang", F.lit(None).cast("string"))
     text, scored_as = F.make_valid_utf8(text_or_empty()).alias("text"), language()
     if model is None:
         half, path = F.hash(text_or_empty()) < 0, work_folder(docs.sparkSession, "language-model")
@@ -106,13 +113,14 @@ def judge_quality(
         "exp(surprise) AS perplexity",
         "exp(low) AS least_perplexity",
         "exp(high) AS most_perplexity",
+        "surprise AS log_perplexity",
     )
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Rounding bounds the distinct values, so the exact quartiles need only a small histogram."""
-    rounded = F.round(F.least("surprise", F.lit(_MOST_SURPRISE)), 2)
-    spread = f"greatest(quartiles[1] - quartiles[0], {rules.least_spread}D)"
+    """Values of any size are rounded to a part in a thousand, so their histogram stays small."""
+    rounded = F.expm1(F.round(F.log1p("surprise"), 3))
+    spread = f"greatest(quartiles[1] - quartiles[0], {rules.least_spread}D, quartiles[1] / 1000)"
     return (
         measured.where("NOT base_failed")
         .groupBy("band")
@@ -126,7 +134,7 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _count(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The five counts of each text, and how many of its words have a letter or digit."""
+    """The five counts of each text, and its length in words that have a letter or digit."""
 
     def per_text(flags: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(flags), offsets(sizes)))
@@ -137,7 +145,8 @@ def _count(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
     words, n_words = split_words(texts)
     word_chars = np.diff(offsets(pc.utf8_length(words).to_numpy())[offsets(n_words)])
     words = words.dictionary_encode()
-    is_spoken = pc.match_substring_regex(words.dictionary, r"[\pL\pN]").take(words.indices)
+    is_spoken = np.asarray(pc.match_substring_regex(words.dictionary, r"[\pL\pN]"))
+    spoken = (is_spoken * -(-byte_lengths(words.dictionary) // _WORD_BYTES))[words.indices]
 
     is_symbol = np.isin(np.arange(256), list(_SYMBOLS))
     n_symbols = per_text(is_symbol[from_binary(texts, np.uint8)], byte_lengths(texts))
@@ -153,4 +162,4 @@ def _count(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
     covered[starts[is_repeated(windows[starts]), None] + np.arange(_REPEAT_WINDOW)] = True
 
     counts = n_words, word_chars, n_symbols, n_dup_lines, per_text(covered, n_words)
-    return dict(zip(COUNTS, counts, strict=True)), per_text(is_spoken, n_words)
+    return dict(zip(COUNTS, counts, strict=True)), np.diff(offsets(spoken)[offsets(n_words)])

@@ -131,3 +131,13 @@ def test_counts_are_exact_and_only_outliers_of_their_language_are_rejected(spark
     assert not any(verdicts[n]["kept"] or verdicts[n]["base_failed"] for n, _ in outliers)
     assert verdicts[401]["perplexity"] < verdicts[401]["least_perplexity"]
     assert verdicts[402]["perplexity"] > verdicts[402]["most_perplexity"]
+
+
+def test_the_length_of_its_lines_does_not_decide_on_a_script_without_spaces(spark):
+    def text(seed, width):
+        letters = Random(seed).choices("山川日月火水木金", k=55 * width)
+        return "\n".join("".join(letters[n : n + width]) for n in range(0, len(letters), width))
+
+    docs = [(n, text(n, 100 if n % 6 else 900)) for n in range(36)]
+    verdicts = rows_of(judge_quality(documents(spark, docs)))
+    assert all(row["kept"] and math.isfinite(row["perplexity"]) for row in verdicts)
