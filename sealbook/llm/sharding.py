@@ -15,20 +15,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sealbook.llm.arrays import offsets
+from sealbook.llm.arrays import offsets, owners
 from sealbook.llm.corpus import text_or_empty, unwrapped, wrapped
 from sealbook.sinks.folders import Folder
 
 RECORD_OVERHEAD = 8
 
+_LOT_BITS = 31
+
 
 @dataclass(frozen=True)
 class SlotMap:
     """One version of the map. ``shard_of`` has an entry for each virtual slot.
 
-    A record's slot comes from its text, so equal texts share a shard. The exception is a text with
-    so many copies that they would swamp a shard. The hashes of these are ``spread_texts``, at most
-    four per shard, and their copies are spread by ``doc_id``.
+    A record's slot comes from its text, so equal texts share a shard. The exception is a text whose
+    copies alone are larger than a shard may be. The hashes of these are ``spread_texts``, fewer
+    than there are shards, and their copies are spread by ``doc_id``.
     """
 
     version: int
@@ -84,7 +86,7 @@ class ShardDirectory:
     def _publish(self, docs: DataFrame, draft: SlotMap, tolerance: float = 0.0) -> SlotMap:
         if not 0 < draft.shards <= len(draft.shard_of):
             raise ValueError(f"the number of shards must be from 1 to {len(draft.shard_of)}")
-        sizes = _per_slot(docs, draft, F.sum(_record_size()))
+        sizes = _totals(docs, draft.slot(), F.sum(_record_size()), len(draft.shard_of))
         shard_of = _balanced(np.array(draft.shard_of), sizes, draft.shards, tolerance)
         slot_map = replace(draft, shard_of=shard_of.tolist())
         self._folder.write_text(staged := f"_{uuid4().hex}", json.dumps(asdict(slot_map)))
@@ -95,42 +97,58 @@ class ShardDirectory:
 def shard_manifest(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Per row: ``doc_id``, ``size``, ``text_crc32``, ``virtual_slot``, ``shard`` and ``position``.
 
-    Positions count from 0 in each shard, by slot, then id (null first), then checksum. Texts are
-    not shuffled, and a task numbers one slot at a time. A null text counts as empty, and a very
-    long one is never split. Repeated rows each get a position. Other columns are ignored, and an
-    empty table gives no rows.
+    Positions count from 0 in each shard: by slot, then in a random order that the ids decide, then
+    by checksum. Texts are not shuffled, and many tasks share the numbering of a crowded slot. A
+    null text counts as empty, and a very long one is never split. Repeated rows each get a
+    position. Other columns are ignored, and an empty table gives no rows.
     """
-    rows, shard_of = _per_slot(docs, slot_map, F.count("*")), np.array(slot_map.shard_of)
+    run, slot_of_run = _runs(docs, slot_map)
+    shard_of = np.array(slot_map.shard_of)[slot_of_run]
+    rows = _totals(docs, run, F.count("*"), len(shard_of))
     rows_before = np.zeros_like(rows)
     for shard in range(slot_map.shards):
         rows_before[shard_of == shard] = offsets(rows[shard_of == shard])[:-1]
 
-    slot = F.col("virtual_slot")
-    within = F.row_number().over(Window.partitionBy(slot).orderBy("doc_id", "text_crc32", "size"))
-    return docs.select("doc_id", *_record_facts(slot_map)).withColumns(
-        {
-            "shard": _look_up(slot_map.shard_of, slot).cast("int"),
-            "position": _look_up(rows_before.tolist(), slot) + within - 1,
-        }
+    in_order = Window.partitionBy("run").orderBy(_lot(), "doc_id", "text_crc32", "size")
+    before = _look_up(rows_before.tolist(), F.col("run"))
+    return (
+        docs.select("doc_id", *_record_facts(slot_map), run.alias("run"))
+        .withColumn("shard", _look_up(slot_map.shard_of, F.col("virtual_slot")).cast("int"))
+        .withColumn("position", before + F.row_number().over(in_order) - 1)
+        .drop("run")
     )
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
     """Write the rows as Parquet under ``path/shard=N/virtual_slot=M``, in the manifest's order.
 
-    A slot is a folder, so a rebalance moves whole folders. Columns of those two names are replaced.
+    A slot is a folder, so a rebalance moves whole folders. A crowded one has several files, each in
+    that order. Columns of those two names are replaced.
     """
     rows = wrapped(docs, slot_map.shard().alias("shard"), *_record_facts(slot_map))
     folders = ["shard", "virtual_slot"]
     (
         unwrapped(rows, **{name: F.col(name) for name in folders})
-        .repartition(*folders)
-        .sortWithinPartitions(*folders, "doc_id", F.crc32(text_or_empty()), _record_size())
+        .repartition(_runs(docs, slot_map)[0])
+        .sortWithinPartitions(*folders, _lot(), "doc_id", F.crc32(text_or_empty()), _record_size())
         .write.partitionBy(*folders)
         .parquet(path)
     )
 
 
+def _lot() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _LOT_BITS)
+
+
+def _runs(docs: DataFrame, slot_map: SlotMap) -> tuple[Column, np.ndarray]:
+    """Cut each slot by lot into runs of no more than usual length: a row's run, and their slots."""
+    slot = slot_map.slot()
+    rows = _totals(docs, slot, F.count("*"), len(slot_map.shard_of))
+    runs = rows // int(2 * rows.mean() + 1) + 1
+    within = F.shiftright(_lot() * _look_up(runs.tolist(), slot), _LOT_BITS)
+    return (_look_up(offsets(runs).tolist(), slot) + within).cast("int"), owners(runs)
+
+
 def _record_size() -> Column:
     return F.octet_length(text_or_empty()).cast("long") + RECORD_OVERHEAD
 
@@ -147,21 +165,22 @@ def _look_up(values: list[int], index: Column) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<long>")[index]
 
 
-def _per_slot(docs: DataFrame, slot_map: SlotMap, measure: Column) -> np.ndarray:
-    totals = np.zeros(len(slot_map.shard_of), np.int64)
-    for slot, total in docs.groupBy(slot_map.slot()).agg(measure).collect():
-        totals[slot] = total
+def _totals(docs: DataFrame, number: Column, measure: Column, count: int) -> np.ndarray:
+    """The measure over the rows of each number from 0 to before ``count``."""
+    totals = np.zeros(count, np.int64)
+    for place, total in docs.groupBy(number.alias("number")).agg(measure).collect():
+        totals[place] = total
     return totals
 
 
 def _swamping_texts(docs: DataFrame, shards: int) -> list[int]:
-    """Hashes of the texts whose copies hold over half of one shard's share of bytes or rows."""
-    rows, size = docs.agg(F.count("*"), F.sum(_record_size())).first()
+    """Hashes of the texts whose copies hold more than one shard's share of the bytes."""
+    (size,) = docs.agg(F.sum(_record_size())).first()
     groups = docs.groupBy(F.xxhash64(text_or_empty()).alias("text_hash")).agg(
         F.count("*").alias("copies"), F.sum(_record_size()).alias("size")
     )
-    large = f"copies * {2 * shards} > {rows} OR size * {2 * shards} > {size or 0}"
-    return sorted(row.text_hash for row in groups.where("copies > 1").where(large).collect())
+    swamping = groups.where(f"copies > 1 AND size * {shards} > {size or 0}")
+    return sorted(row.text_hash for row in swamping.collect())
 
 
 def _balanced(shard_of: np.ndarray, sizes: np.ndarray, shards: int, tolerance: float) -> np.ndarray:

@@ -6,6 +6,7 @@ from collections import Counter
 from zlib import crc32
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from sealbook.llm.sharding import ShardDirectory, shard_manifest, write_shards
 from tests.llm.corpora import ODD_DOCS, as_rows, documents, numbered, prose
@@ -39,6 +40,22 @@ def test_shards_are_even_although_a_third_of_the_rows_are_one_text(spark, direct
     assert [len(rows) for _, rows in texts if len(grouped(rows, "shard")) > 1] == [1_000]
 
 
+def test_many_copies_of_a_short_text_share_a_shard_as_the_stored_map_says(spark, directory):
+    docs = [*DOCS, *((10_000 + n, "same") for n in range(1_000))]
+    frame = documents(spark, docs)
+    manifest = rows_of(shard_manifest(frame, directory.create(frame, shards=8)))
+
+    slots = {doc_id: xxh64_intdigest(text.encode(), 42) % 4_096 for doc_id, text in docs}
+    shard_of = directory.load().shard_of
+    assert {row["doc_id"]: row["shard"] for row in manifest} == {
+        doc_id: shard_of[slot] for doc_id, slot in slots.items()
+    }
+    assert imbalance(manifest) < 0.01
+    for _, rows in grouped(manifest, "shard"):
+        in_order = sorted((slots[row["doc_id"]], row["position"]) for row in rows)
+        assert [position for _, position in in_order] == list(range(len(rows)))
+
+
 def test_rebalancing_edits_the_map_and_keeps_every_version(spark, directory):
     frame = documents(spark, DOCS)
     first = directory.create(frame, shards=7)
