@@ -7,15 +7,23 @@ with those at every position of every document, and the tokens around each hit a
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sealbook.llm.corpus import IDENTITY, identity, terms, workspace, wrapped
+from sealbook.llm.corpus import IDENTITY, identity, terms, text_or_empty, workspace, wrapped
 from sealbook.sinks.folders import materialize
 
+log = logging.getLogger(__name__)
+
+
+def _places(mask: str) -> list[int]:
+    return [n for n, mark in enumerate(mask) if mark == "1"]
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -23,39 +31,56 @@ class SpacedSeeds:
 
     The ``masks`` must be lossless: wherever the substitutions fall, one mask fits between them. A
     benchmark of up to ``broadcast_tokens`` tokens is broadcast, and a larger one shuffled.
+
+    An item shorter than the window must occur whole, with substitutions in proportion, and has a
+    mask of its own. One of fewer than ``least_tokens`` would be found in any text, and is left out.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
+    least_tokens: int = 5
     broadcast_tokens: int = 2_000_000
 
     def __post_init__(self) -> None:
-        placements = [
-            {start + place for place in places}
-            for places in self.places
-            for start in range(self.window - places[-1])
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"the masks miss a window with substitutions at {changed}")
-
-    @property
-    def places(self) -> list[list[int]]:
-        return [[n for n, mark in enumerate(mask) if mark == "1"] for mask in self.masks]
-
-    def hash_all(self, texts: DataFrame, *keys: str) -> DataFrame:
-        """The ``seed`` of each mask at each ``position`` of the ``tokens`` where it fits."""
-        tokens, position = F.col("tokens"), F.col("position")
-        seeds = [
-            F.when(
-                position + places[-1] < F.size(tokens),
-                F.xxhash64(F.lit(mask), *(F.get(tokens, position + n) for n in places)),
-            )
-            for mask, places in enumerate(self.places)
-        ]
-        spread = texts.select(*keys, tokens, F.posexplode_outer(tokens).alias("position", "token"))
-        return spread.select(*keys, position, F.stack(F.lit(len(seeds)), *seeds).alias("seed"))
+        if not 0 < self.least_tokens <= self.window:
+            raise ValueError("least_tokens must be from 1 to the length of the window")
+        for length in range(self.least_tokens, self.window + 1):
+            placements = [
+                {start + place for place in _places(mask)}
+                for mask in self.masks_for(length)
+                for start in range(length - len(mask) + 1)
+            ]
+            for changed in combinations(range(length), self.allowed(length)):
+                if not any(placement.isdisjoint(changed) for placement in placements):
+                    raise ValueError(f"the masks miss a window with substitutions at {changed}")
+
+    def allowed(self, length: int) -> int:
+        """The substitutions that an overlap of this length, up to the window's, may have."""
+        return self.substitutions * length // self.window
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        if length == self.window:
+            return self.masks
+        if self.allowed(length) == 1 and (run := "1" * ((length - 1) // 3)):
+            return (f"{run}0{run}",)
+        return ("1" * (length // (self.allowed(length) + 1)),)
+
+    def window_of_item(self) -> Column:
+        return F.least(F.size("tokens"), F.lit(self.window))
+
+    def masks_of_items(self, lengths: Iterable[int]) -> dict[str, Column]:
+        """The masks that items with these windows need, each with the test for such an item."""
+        users: dict[str, list[int]] = {}
+        for length in sorted({*lengths, self.window}):
+            for mask in self.masks_for(length):
+                users.setdefault(mask, []).append(length)
+        return {mask: self.window_of_item().isin(lengths) for mask, lengths in users.items()}
+
+
+def unsearched_items(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """The benchmark's rows that are too short to be searched for, null and empty texts included."""
+    return benchmark.where(F.array_size(terms(text_or_empty())) < seeds.least_tokens)
 
 
 def benchmark_overlaps(
@@ -65,21 +90,26 @@ def benchmark_overlaps(
 
     Tokens are runs of letters and digits in lower case, so case, punctuation and spacing do not
     hide a passage. A row has the document's identity and ``doc_id``, the ``item_id``, the tokens
-    from ``start`` to before ``end`` that span the overlaps, and how many are ``substituted``. An
-    item shorter than the window must occur whole and exactly. One shorter than every mask, null
-    included, is too weak as evidence and matches nothing.
+    from ``start`` to before ``end`` that span the overlaps, and how many are ``substituted``. The
+    ``unsearched_items`` match nothing, and a warning says how many there are.
     """
     with workspace(docs.sparkSession) as keep:
-        items = benchmark.select("item_id", "text").distinct()
+        items = benchmark.select("item_id", text_or_empty()).distinct()
         item = F.xxhash64("item_id", "text").alias("item")
         items = keep(items.select(item, "item_id", _tokens()))
-        items = items.where(F.size("tokens") > 0)
-        is_small = (items.agg(F.sum(F.size("tokens"))).first()[0] or 0) <= seeds.broadcast_tokens
+        figures = F.count("*").alias("items"), F.sum(F.size("tokens")).alias("tokens")
+        kinds = items.groupBy(seeds.window_of_item().alias("window")).agg(*figures).collect()
+        if unsearched := sum(kind.items for kind in kinds if kind.window < seeds.least_tokens):
+            log.warning("%d benchmark items are too short to be searched for", unsearched)
+        items = items.where(F.size("tokens") >= seeds.least_tokens)
+        is_small = sum(kind.tokens for kind in kinds) <= seeds.broadcast_tokens
         share = F.broadcast if is_small else lambda rows: rows
 
-        item_seeds = seeds.hash_all(items, "item").withColumnRenamed("position", "at")
+        masks = seeds.masks_of_items(k.window for k in kinds if k.window >= seeds.least_tokens)
+        everywhere = dict.fromkeys(masks, F.lit(True))
+        item_seeds = _seeds(items, masks, "item").withColumnRenamed("position", "at")
         hits = keep(
-            seeds.hash_all(docs.select(*identity(), _tokens()), *IDENTITY)
+            _seeds(docs.select(*identity(), _tokens()), everywhere, *IDENTITY)
             .join(share(item_seeds), "seed")
             .groupBy(*IDENTITY, "item", F.expr("position - at AS shift"))
             .agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit"))
@@ -105,6 +135,20 @@ def _tokens() -> Column:
     return F.transform(terms("text"), lambda term: F.xxhash64(term)).alias("tokens")
 
 
+def _seeds(texts: DataFrame, masks: Mapping[str, Column], *keys: str) -> DataFrame:
+    """The ``seed`` of each mask at each ``position`` where it fits, in the rows that use it."""
+    tokens, position = F.col("tokens"), F.col("position")
+    seeds = [
+        F.when(
+            is_used & (position + len(mask) <= F.size(tokens)),
+            F.xxhash64(F.lit(number), *(F.get(tokens, position + n) for n in _places(mask))),
+        )
+        for number, (mask, is_used) in enumerate(masks.items())
+    ]
+    spread = texts.select(*keys, tokens, F.posexplode_outer(tokens).alias("position", "token"))
+    return spread.select(*keys, position, F.stack(F.lit(len(seeds)), *seeds).alias("seed"))
+
+
 def _verified(around: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Compare the tokens ``found`` around hits with the item's ``tokens`` from ``low`` on."""
 
@@ -113,8 +157,8 @@ def _verified(around: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
     expected = F.slice("tokens", F.col("low") + 1, F.col("reach"))
     same = F.array_compact(F.zip_with("found", expected, lambda a, b: a == b))
-    window = F.least(F.size("tokens"), F.lit(seeds.window))
-    allowed = F.when(window == seeds.window, seeds.substitutions).otherwise(0)
+    window = seeds.window_of_item()
+    allowed = F.floor(seeds.substitutions * window / seeds.window)
     starts = F.when(F.size("same") >= window, F.sequence(F.lit(0), F.size("same") - window))
     first, stop = F.array_min("starts"), F.array_max("starts") + window
     return (

@@ -13,6 +13,7 @@ from sealbook.llm.decontamination import (
     benchmark_overlaps,
     contamination_report,
     drop_contaminated,
+    unsearched_items,
 )
 from tests.llm.corpora import ODD_DOCS, as_rows, changed, documents, numbered, prose
 from tests.support.compare import assert_same_rows
@@ -27,7 +28,8 @@ def by_sliding(docs, items):
         tokens = re.findall(r"[^\W_]+", (text or "").lower())
         for item_id, item in items:
             wanted = item.split()
-            window, allowed = (13, 2) if len(wanted) >= 13 else (len(wanted), 0)
+            window = min(len(wanted), 13)
+            allowed = (window >= 7) + (window == 13)
             for shift in range(-len(wanted), len(tokens)):
                 aligned = range(max(shift, 0), min(len(tokens), len(wanted) + shift))
                 differs = [tokens[n] != wanted[n - shift] for n in aligned]
@@ -55,6 +57,18 @@ def test_overlaps_equal_those_of_sliding(spark, no_broadcast, broadcast_tokens):
     assert_same_rows(found.drop("doc", "variant"), by_sliding(docs, items))
 
 
+def test_short_items_have_masks_of_their_own_and_shorter_ones_are_reported(spark, caplog):
+    phrases = [prose(length, length) for length in range(4, 13)]
+    changes = [(), *((n,) for n in range(12)), (0, 4)]
+    docs = numbered(["so", *changed(phrase, *places)] for phrase in phrases for places in changes)
+    too_short, *items = numbered(phrases)
+    benchmark = benchmark_of(spark, [too_short, *items, (99, None)])
+    found = benchmark_overlaps(documents(spark, docs), benchmark)
+    assert_same_rows(found.drop("doc", "variant"), by_sliding(docs, items))
+    assert sorted(row.item_id for row in unsearched_items(benchmark).collect()) == [0, 99]
+    assert "2 benchmark items are too short" in caplog.text
+
+
 def test_every_row_is_judged_by_its_own_whole_text(spark):
     question, unnamed = " ".join(prose(1, 30)), " ".join(prose(2, 20))
     items = benchmark_of(spark, [(7, question), (None, unnamed), (8, None), (9, "the very same")])
