@@ -43,12 +43,11 @@ def pack_documents(
 
     The result depends on the rows alone, not on their order or partitioning. A null or empty text
     is the end id alone. Every row is packed, also with a null or repeated id, and the copies of a
-    row that would swamp a group are spread over all. Other columns are ignored, and an empty table
-    gives no pieces.
+    row are spread over all groups. Other columns are ignored, and an empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
-    size, copied_size = _sizes(docs)
+    size, has_copies = _measured(docs)
     groups = size // group_bytes + 1
 
     def pack(group: pa.Table) -> pa.Table:
@@ -73,19 +72,19 @@ def pack_documents(
         )
 
     rows = tokenize(docs, end_id, vocabulary).withColumn("draw", F.xxhash64("doc_id", "ids"))
-    if copied_size > group_bytes:
+    if has_copies:
         rows = _with_own_draws(materialize(rows))
     dealt = rows.withColumn("group", F.pmod("draw", F.lit(groups)))
     return dealt.groupBy("group").applyInArrow(pack, _PIECES)
 
 
-def _sizes(docs: DataFrame) -> tuple[int, int]:
-    """The bytes of all rows, and the most that the copies of one row hold, id and text alike."""
+def _measured(docs: DataFrame) -> tuple[int, bool]:
+    """The bytes of all rows, and whether any row has a copy, id and text alike."""
     size = F.sum(F.octet_length("text") + ROW_BYTES).alias("size")
     copied = F.expr("count(*) > 1 AS copied")
     alike = valid_texts(docs).groupBy(F.xxhash64("doc_id", "text")).agg(size, copied)
-    total, most = alike.selectExpr("sum(size)", "max(size) FILTER (WHERE copied)").first()
-    return total or 0, most or 0
+    total, has_copies = alike.selectExpr("sum(size)", "any(copied)").first()
+    return total or 0, bool(has_copies)
 
 
 def _with_own_draws(rows: DataFrame) -> DataFrame:
