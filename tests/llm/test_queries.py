@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from html import unescape
+from pathlib import Path
+from urllib.parse import urlparse
+from zlib import crc32
+
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +20,9 @@ from sealbook.catalog import defining_sql
 from sealbook.llm import queries
 from sealbook.sinks.folders import materialize
 from tests.llm.corpora import ODD_DOCS, as_rows, changed, numbered, prose
-from tests.support.compare import assert_same_rows, read_table, rows_of
+from tests.llm.test_quality import plain_counts
+from tests.llm.test_tokens import ids_of
+from tests.support.compare import assert_same_rows, grouped, pick, read_table, rows_of
 
 QUESTION = prose(1, 30)
 
@@ -31,6 +41,11 @@ JOBS = {
     queries.slot_sharding: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,"
     "slot:bigint,grown_shard:int",
     queries.benchmark_decontamination: "doc_id:bigint,contaminated:boolean,item_ids:array<bigint>",
+    queries.infilling_examples: "doc_id:bigint,n:bigint,form:string,prefix_chars:bigint,"
+    "middle_chars:bigint,output_sha256:string,restored_sha256:string",
+    queries.importance_resampling: "doc_id:bigint,n_features:bigint,weight:bigint,score:bigint,"
+    "rank:bigint",
+    queries.simhash_dedup: "doc_id:bigint,fingerprint:string,component_id:bigint",
 }
 
 
@@ -46,7 +61,7 @@ def write_folder(folder, docs, toxic):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [queries.substring_dedup, queries.jaccard_join])
+@pytest.mark.parametrize("job", [*filter(defining_sql, JOBS)], ids=lambda job: job.__name__)
 def test_job_equals_its_sql(spark, sample, job):
     with duckdb.connect() as database:
         database.read_parquet(f"{sample}/documents.parquet").create_view("documents")
@@ -54,6 +69,75 @@ def test_job_equals_its_sql(spark, sample, job):
     assert_same_rows(job(spark, sample), expected.to_pylist())
 
 
+@pytest.fixture(scope="module")
+def small(sample):
+    """The folder of the smallest sample."""
+    return str(Path(sample).with_name("sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def texts(small):
+    return {row["doc_id"]: row["text"] or "" for row in read_table(small, "documents")}
+
+
+def checksum(ids):
+    return crc32(np.array(ids, "<u4"))
+
+
+def test_extraction_gives_each_pages_article(spark, small):
+    found = {row.page_id: row.text for row in queries.html_extraction(spark, small).collect()}
+    for page in read_table(small, "pages"):
+        article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
+        assert found[page["page_id"]].split() == unescape(re.sub("<.*?>", " ", article)).split()
+
+
+def test_packed_pieces_hold_each_id_once(spark, small, texts):
+    pieces, expected = rows_of(queries.sequence_packing(spark, small)), []
+    for doc_id, text in texts.items():
+        for start in range(0, len(ids := ids_of(text, 1)), 2_048):
+            piece = ids[start : start + 2_048]
+            figures = {"length": len(piece), "ids_crc32": checksum(piece), "doc_tokens": len(ids)}
+            expected.append({"doc_id": doc_id, "start": start} | figures)
+    assert_same_rows(pick(pieces, expected[0]), expected)
+    assert all(piece["offset"] + piece["length"] <= 2_048 for piece in pieces)
+
+
+def test_stored_tokens_are_those_of_the_tokenizer(spark, small, texts):
+    expected, start = [], 0
+    for doc_id, text in sorted(texts.items()):
+        figures = {"n_tokens": len(ids := ids_of(text, 2)), "ids_crc32": checksum(ids)}
+        expected.append({"doc_id": doc_id, "start": start} | figures)
+        start += len(ids)
+    assert_same_rows(queries.token_shards(spark, small), expected)
+
+
+def test_quality_counts_are_plain_counts(spark, small, texts):
+    expected = [plain_counts(*doc) for doc in texts.items()]
+    assert_same_rows(queries.quality_rules(spark, small).select(*expected[0]), expected)
+
+
+def test_every_document_has_a_place_in_one_of_24_shards(spark, small, texts):
+    rows = rows_of(queries.slot_sharding(spark, small))
+    sizes = {n: (len(text.encode()) + 8, crc32(text.encode())) for n, text in texts.items()}
+    assert {row["doc_id"]: (row["size"], row["text_crc32"]) for row in rows} == sizes
+    assert {row["shard"] for row in rows} == set(range(24))
+    for _, shard in grouped(rows, "shard"):
+        assert sorted(row["slot"] for row in shard) == list(range(len(shard)))
+
+
+def test_the_documents_that_quote_the_benchmark_are_flagged(spark, sample):
+    def passages(text):
+        words = re.findall(r"[^\W_]+", (text or "").lower())
+        return set(zip(*(words[n:] for n in range(13)), strict=False))
+
+    quoted = set().union(*(passages(row["text"]) for row in read_table(sample, "benchmark")))
+    docs = read_table(sample, "documents")
+    expected = [{"doc_id": doc["doc_id"]} for doc in docs if quoted & passages(doc["text"])]
+    flagged = queries.benchmark_decontamination(spark, sample).where("contaminated")
+    assert expected
+    assert_same_rows(flagged.select("doc_id"), expected)
+
+
 def test_held_out_labels_are_predicted(spark, sample):
     truth = {row["doc_id"]: row["toxic"] for row in read_table(sample, "labels")}
     scored = rows_of(queries.toxicity_scores(spark, sample).where("held_out"))
@@ -72,20 +156,39 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
         (302, "\n".join(" ".join(changed(original, 7)[n : n + 10]) for n in range(0, 300, 10))),
         (303, " ".join(prose(3, 50) + changed(QUESTION, 10, 20))),
         (304, "Its own line\nAll rights reserved!"),
-        *dict.fromkeys(ODD_DOCS),
+        (305, "\n".join(" ".join(prose(1_000 + n, 200)) for n in range(150))),
+        *ODD_DOCS,
     ]
     source = write_folder(tmp_path, docs, toxic)
     frame, left = queries.read_table(spark, source, "documents"), [doc_id for doc_id, _ in docs]
     schema = frame.schema
 
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (_, stage), planted in zip(filters, (toxic, [301], [302], [303]), strict=True):
+    for (_, stage), planted in zip(filters, (toxic, [301], [302, -4], [303]), strict=True):
         frame = materialize(stage(spark, frame, source))
-        left = [doc_id for doc_id in left if doc_id not in planted]
+        left = list((Counter(left) - Counter(planted)).elements())
         assert frame.schema == schema
         assert_same_rows(frame["doc_id", "score"], [{"doc_id": n, "score": "mine"} for n in left])
     assert frame.where("doc_id = 304").select("text", "n_chars").first() == ("Its own line", 12)
-    assert_same_rows(pack(spark, frame, source).select("doc_id"), [{"doc_id": n} for n in left])
+    first_pieces = pack(spark, frame, source).where("start = 0").select("doc_id")
+    assert_same_rows(first_pieces, [{"doc_id": n} for n in left])
+
+
+def test_a_run_feeds_each_stage_the_last_result_and_removes_earlier_ones(
+    spark, sample, monkeypatch
+):
+    inputs, surviving = [], []
+
+    def add_one(spark, docs, source):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        surviving.append(sum(path.exists() for path in inputs[1:]))
+        return docs.selectExpr("doc_id + 1 AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("add_one", add_one)] * 4)
+    expected = [{"doc_id": row["doc_id"] + 4} for row in read_table(sample, "documents")]
+    assert_same_rows(corpus_pipeline.run(spark, sample), expected)
+    assert surviving == [0, 1, 1, 1]
+    assert [path.exists() for path in inputs] == [True, False, False, False]
 
 
 def test_a_near_copy_with_edits_in_several_lines_disappears_wholly(spark, tmp_path):
