@@ -42,6 +42,9 @@ _TOKEN = re.compile(
 )
 _VALUE = ("value", "[", "{")
 
+# JSON's names for the types that Python reads its values as; anything else is null.
+_TYPE_NAMES = {str: "string", float: "number", bool: "boolean", list: "array", dict: "object"}
+
 
 def tamed(text: str) -> str | None:
     """The JSON text in a form that Spark's parser can read; None if it is not exactly one value.
@@ -104,6 +107,32 @@ def _are_json(texts: pa.Array) -> pa.Array:
     return pa.array([text is not None and parses(text) for text in texts.to_pylist()], pa.bool_())
 
 
+def _typed_keys(texts: pa.Array) -> pa.Array:
+    decode = json.JSONDecoder(parse_int=float, parse_constant=_refuse).decode
+
+    def outline(text: str | None) -> list[bytes] | None:
+        try:
+            members = decode(text or "").items()
+        except ValueError:
+            return None
+        except RecursionError:
+            return outline(tamed(text))
+        typed = (f"{key}:{_TYPE_NAMES.get(type(value), 'null')}" for key, value in members)
+        return sorted(entry.encode(errors="backslashreplace") for entry in typed)
+
+    return pa.array([text and outline(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+
+
+def typed_keys(text: Column) -> Column:
+    """A sorted 'key:type' for each key of a text that is a JSON object from its first character.
+
+    Null for other texts. A doubled key has the type of its last value, and half a surrogate pair is
+    shown as its escape. Only texts that begin with a brace leave the JVM.
+    """
+    outline = F.arrow_udf(_typed_keys, T.ArrayType(T.StringType()))
+    return outline(F.when(text.startswith("{"), text))
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind; false for null.
 

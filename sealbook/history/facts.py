@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from hashlib import sha256
-from uuid import uuid4
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,15 +16,10 @@ from sealbook.model import (
     TOKENIZATION,
     of_type,
 )
-from sealbook.operators.distinct import (
-    contents_of,
-    crowded_slots,
-    distinct_in_ranges,
-    distinct_rows,
-)
+from sealbook.operators.distinct import crowded_slots, distinct_in_ranges, distinct_rows
 from sealbook.operators.sequences import as_of_join
-from sealbook.session import run_concurrently
-from sealbook.sinks.folders import Folder, scratch, work_folder
+from sealbook.sinks.editions import publish_edition
+from sealbook.sinks.folders import scratch, work_folder
 from sealbook.sources.ledger import Ledger, LedgerSource, open_ledger
 
 _PLACE = ("slot", "credential_pda", "schema_pda")
@@ -48,23 +42,9 @@ def publish_issue_facts(
     While the ledger is unchanged, another run writes nothing.
     """
     ledger = open_ledger(spark, source)
-    folder = Folder(spark, output or work_folder(spark, "issue-facts"))
+    folder, write = output or work_folder(spark, "issue-facts"), partial(_write_facts, ledger)
     inputs = (ledger.issues, ledger.created_credentials, ledger.schemas, ledger.tokenization)
-    digest = sha256(str(run_concurrently(spark, contents_of, inputs)).encode()).hexdigest()[:16]
-
-    def read(edition: str) -> DataFrame:
-        facts = spark.read.schema(_FACTS).parquet(folder / edition)
-        return facts.selectExpr("issue_date", "* EXCEPT (issue_date)")
-
-    editions = [name for name in folder.names() if name[0].isdigit()]
-    if not editions or not editions[-1].endswith(digest):
-        _write_facts(ledger, folder / (staged := f"staging/{uuid4().hex}"))
-        written, issues = read(staged).count(), distinct_rows(ledger.issues).count()
-        if written != issues:
-            raise RuntimeError(f"{folder / staged} has {written} rows for {issues} issues")
-        editions.append(f"{len(editions) + 1:08}.{digest}")
-        folder.rename(staged, editions[-1])
-    return read(editions[-1])
+    return publish_edition(folder, _FACTS, inputs, write, like=distinct_rows(ledger.issues))
 
 
 def _write_facts(ledger: Ledger, path: str) -> None:
