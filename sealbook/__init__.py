@@ -1,3 +1,3 @@
 """Ingest and analytics for an on-chain attestation ledger, as Spark jobs."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

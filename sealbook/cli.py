@@ -8,6 +8,7 @@ import logging
 import typing
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +21,10 @@ from sealbook.plans.bundles import BUNDLES, run_bundle
 from sealbook.session import build_session
 from sealbook.sinks.text import as_text_table
 from sealbook.sources.block_lines import stream_text
-from sealbook.sources.blocks import BLOCK, stream_blocks
+from sealbook.sources.blocks import BLOCK
 from sealbook.sources.cursors import PIPE_ID
 from sealbook.sources.ledger import BYTES_PER_BATCH, open_ledger, register_views
-from sealbook.streaming.blocks import start_ingest
+from sealbook.streaming.blocks import follow_blocks, start_ingest
 from sealbook.streaming.runs import with_retries
 
 _BUNDLES = {bundle.name.removesuffix("_bundle"): bundle for bundle in BUNDLES}
@@ -79,6 +80,9 @@ def _parser() -> argparse.ArgumentParser:
     for acknowledging in (ingest, resume, stream):
         acknowledging.add_argument("--pipe-id", default=PIPE_ID, help="the name of the cursor")
     command("consolidate", _consolidate).add_argument("store")
+    register = command("register", _register)
+    register.add_argument("store")
+    register.add_argument("namespace", help="in the session's catalog; it is created if absent")
     for streaming in (follow, stream):
         streaming.add_argument("--every", help="such as '30 seconds'; else stop when caught up")
         streaming.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
@@ -134,7 +138,7 @@ def _ingest(options: argparse.Namespace) -> None:
 
 
 def _resume(options: argparse.Namespace) -> None:
-    """Drop a store's rows above its cursor, then add the blocks above it."""
+    """Drop a store's unacknowledged rows, then add the blocks above its cursor."""
     cursor = load.resume(*_store_and_blocks(options), options.pipe_id, options.program_id)
     print(f"resumed after slot {cursor}")
 
@@ -146,11 +150,14 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Ingest block files as they land in a folder."""
-    reader = stream_text if options.lines else stream_blocks
-    blocks = reader(_session(), options.blocks, options.bytes_per_batch)
     store = LedgerStore(_session(), options.store)
-    settings = (options.every, _slots(options), options.pipe_id, options.program_id, options.lines)
-    with_retries(lambda: start_ingest(blocks, store, *settings).awaitTermination())
+    settings = (store, options.every, _slots(options), options.pipe_id, options.program_id)
+    if options.lines:
+        lines = stream_text(_session(), options.blocks, options.bytes_per_batch)
+        start = partial(start_ingest, lines, *settings, as_text=True)
+    else:
+        start = partial(follow_blocks, options.blocks, *settings, options.bytes_per_batch)
+    with_retries(lambda: start().awaitTermination())
 
 
 def _consolidate(options: argparse.Namespace) -> None:
@@ -158,6 +165,11 @@ def _consolidate(options: argparse.Namespace) -> None:
     load.consolidate(LedgerStore(_session(), options.store))
 
 
+def _register(options: argparse.Namespace) -> None:
+    """Give a store's tables and summaries lasting names for plain SQL."""
+    LedgerStore(_session(), options.store).register(options.namespace)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 

@@ -18,6 +18,7 @@ from sealbook.operators.distinct import crowded_slots, distinct_in_ranges
 from sealbook.sources.blocks import instructions_of
 
 UNKNOWN = "unknown"
+FOREIGN = "foreign"
 
 _USUAL_COPIES = 16
 
@@ -35,11 +36,6 @@ def decode_blocks(
 
     Take the records from the result with ``records_for``, and the rest with ``undecodable``.
     Instructions that belong to other tables than ``tables`` are left out.
-
-    Blocks are taken apart before anything is shuffled, so a very large block spreads over many
-    tasks. One range shuffle then does three jobs: it drops the copies of repeated blocks, brings
-    each transaction's signature to its instructions, and leaves every partition with one run of
-    slots, which is how the tables are written.
     """
     others = [layout for layout in LAYOUTS if layout.table not in tables]
     call_type = blocks.schema["instructions"].dataType.elementType
@@ -50,17 +46,32 @@ def decode_blocks(
         is_other = F.substring(call.data, 1, 1).isin(other_bytes).eqNullSafe(True)
         return (call.program_id == program_id) & call.is_committed & ~is_other
 
-    parts = _calls_and_signatures(blocks.withColumn("calls", F.filter("instructions", is_wanted)))
+    return decode_signed(signed_instructions(blocks, F.filter("instructions", is_wanted)), tables)
+
+
+def signed_instructions(blocks: DataFrame, calls: Column) -> DataFrame:
+    """One row for each of the blocks' ``calls``, with slot, time and ``transaction_hash``.
+
+    Blocks are taken apart before anything is shuffled, so a very large block spreads over many
+    tasks. One range shuffle then does three jobs: it drops the copies of repeated blocks, brings
+    each transaction's signature to its instructions, and leaves every partition with one run of
+    slots, which is how the tables are written.
+    """
+    parts = _calls_and_signatures(blocks.withColumn("calls", calls))
     transaction = ("slot", "transaction_index")
     signature = F.max("transaction_hash").over(Window.partitionBy(*transaction))
-    signed = (
+    return (
         distinct_in_ranges(parts, transaction, crowded_slots(blocks, _USUAL_COPIES))
         .withColumn("transaction_hash", F.coalesce(signature, F.lit("")))
         .where("call IS NOT NULL")
         .select("slot", "block_time", "call.*", "transaction_hash")
     )
-    own = _typed(signed).where(~of_type(*(layout.instruction_type for layout in others)))
-    return decode_instructions(own, layouts_of(tables))
+
+
+def decode_signed(instructions: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Decode the program's ``signed_instructions``, but for those that belong to other tables."""
+    others = (layout.instruction_type for layout in LAYOUTS if layout.table not in tables)
+    return decode_instructions(_typed(instructions).where(~of_type(*others)), layouts_of(tables))
 
 
 def _calls_and_signatures(blocks: DataFrame) -> DataFrame:
@@ -155,8 +166,8 @@ def records_for(decoded: DataFrame, table: Table) -> DataFrame:
     layouts = layouts_of([table])
 
     def value_of(name: str) -> str:
-        if holders := [layout for layout in layouts if name in layout.accounts]:
-            return _by_layout((each, f"get(accounts, {each.accounts[name]})") for each in holders)
+        if any(name in layout.accounts for layout in layouts):
+            return account(name, layouts)
         if name == "is_tokenized":
             return has_type(ISSUE_TOKEN, CLOSE_TOKEN)
         return name if any(name in layout.fields for layout in layouts) else "NULL"
@@ -172,6 +183,12 @@ def records_for(decoded: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def account(name: str, layouts: Sequence[Layout] = LAYOUTS) -> str:
+    """SQL for the account that has this name in an instruction's layout; null if there is none."""
+    holders = (layout for layout in layouts if name in layout.accounts)
+    return _by_layout((layout, f"get(accounts, {layout.accounts[name]})") for layout in holders)
+
+
 def undecodable(decoded: DataFrame) -> DataFrame:
     """The instructions that are no records, with the reason and their whole data as hex."""
     rejected = decoded.where("reason IS NOT NULL")

@@ -7,18 +7,19 @@ after a crash at any point.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sealbook.ingest.decode import PLACE, UNKNOWN, decode_blocks, records_for, undecodable
+from sealbook.ingest.layouts import layouts_of
 from sealbook.ingest.store import ORIGIN, QUARANTINE, STORED_SLOTS, LedgerStore, Rows, table_mask
-from sealbook.model import INDEXED_SLOTS, PROGRAM_ID, SlotRange, of_type
+from sealbook.model import INDEXED_SLOTS, PROGRAM_ID, SlotRange, Table, has_type, of_type
 from sealbook.operators.pruning import near_slots_of
 from sealbook.sinks.folders import scratch
-from sealbook.sources.cursors import PIPE_ID, acknowledgement
+from sealbook.sources.cursors import CURSOR_TABLE, PIPE_ID
 from sealbook.sources.ledger import Ledger
 
 log = logging.getLogger(__name__)
@@ -36,10 +37,22 @@ def ingest(
     Blocks may come late, repeatedly and in any order, because the store remembers every slot that
     each table holds. The greatest new slot is acknowledged, also if its block has no records.
     """
+    blocks, decode = blocks.where(slots.covers()), partial(decode_blocks, program_id=program_id)
+    return ingest_from(store, blocks, blocks, decode, pipe_id)
+
+
+def ingest_from(
+    store: LedgerStore,
+    slots: DataFrame,
+    encoded: DataFrame,
+    decode: Callable[[DataFrame, Sequence[Table]], DataFrame],
+    pipe_id: str,
+) -> int:
+    """``ingest`` for blocks in any form: their ``slots``, and their rows to ``decode``."""
     store.create()
-    blocks, wanted = blocks.where(slots.covers()), table_mask(store.tables)
+    wanted = table_mask(store.tables)
     with scratch(store.spark) as keep:
-        offered = keep(_offered_slots(store, blocks))
+        offered = keep(_offered_slots(store, slots))
         # There is at most one kind of slot for each set of tables.
         figures = F.count("*").alias("size"), F.max("slot").alias("newest")
         kinds = offered.groupBy("held_by").agg(*figures).collect()
@@ -47,9 +60,9 @@ def ingest(
 
         def decode_lacking(held_by: int) -> DataFrame:
             others = offered.where(f"held_by != {held_by}")
-            these = blocks.join(others, "slot", "left_anti") if len(kinds) > 1 else blocks
+            these = encoded.join(others, "slot", "left_anti") if len(kinds) > 1 else encoded
             lacking = [table for table in store.tables if not table_mask([table]) & held_by]
-            decoded = decode_blocks(these, lacking, program_id)
+            decoded = decode(these, lacking)
             # What belongs to no table was quarantined by the first job that took the slot.
             return decoded.where(~of_type(UNKNOWN)) if held_by else decoded
 
@@ -57,7 +70,7 @@ def ingest(
         if new_kinds:
             parts = {kind.held_by: keep(decode_lacking(kind.held_by)) for kind in new_kinds}
             rows = _routed(parts, offered.where(f"{wanted} & ~held_by != 0"), store)
-            store.append("ingest", rows, acknowledgement(store.spark, pipe_id, newest))
+            store.append("ingest", rows, store.acknowledgement(pipe_id, newest))
     new = sum(kind.size for kind in new_kinds)
     log.info("%s: %d new blocks up to slot %s", store.root, new, newest)
     return new
@@ -71,25 +84,24 @@ def import_ledger(store: LedgerStore, ledger: Ledger, cursors: DataFrame | None
     if not store.is_empty():
         raise ValueError(f"cannot import into {store.root}: it already holds a ledger")
     no_origin = {column.name: F.lit(None).cast(column.dataType) for column in ORIGIN}
-    tables = {table.name: ledger[table].withColumns(no_origin) for table in store.tables}
+    tables = {t.name: _in_runs(ledger[t].withColumns(no_origin), t) for t in store.tables}
     slots = ledger.stacked("slot", tables=store.tables).select("slot").distinct()
-    store.append("import", {**tables, STORED_SLOTS: _held(slots, store)}, cursors)
+    last = None if cursors is None else {CURSOR_TABLE: cursors}
+    store.append("import", {**tables, STORED_SLOTS: _held(slots, store)}, last)
 
 
 def resume(
     store: LedgerStore, blocks: DataFrame, pipe_id: str = PIPE_ID, program_id: str = PROGRAM_ID
 ) -> int:
-    """Drop the rows above this job's cursor, ingest the blocks above it, and return that cursor.
+    """Drop what no job has acknowledged, ingest the blocks above this job's cursor, and return it.
 
-    Rows above the cursor were written but never acknowledged, so they may be half of a batch.
+    A table is acknowledged up to this job's cursor, and further if another job has ingested into
+    it. Rows above that were written but never acknowledged, so they may be half of a batch.
     """
     store.create()
-    cursor = store.cursor(pipe_id)
-    unacknowledged = SlotRange(cursor + 1)
-    if not store.read(STORED_SLOTS).where(unacknowledged.covers()).isEmpty():
-        log.warning("%s: dropping the rows above slot %d, never acknowledged", store.root, cursor)
-        store.replace("rollback", unacknowledged, {})
-    ingest(store, blocks, unacknowledged, pipe_id, program_id)
+    cursor, marks = store.cursor(pipe_id), store.high_water()
+    _roll_back(store, {table: max(cursor, marks.get(table, cursor)) for table in store.tables})
+    ingest(store, blocks, SlotRange(cursor + 1), pipe_id, program_id)
     return cursor
 
 
@@ -112,18 +124,8 @@ def backfill(
 
 
 def replace_slots(store: LedgerStore, decoded: DataFrame, slots: DataFrame, label: str) -> None:
-    """Make these slots hold just their decoded instructions.
-
-    Only the stretch from the first to the last of them that has stored rows is rewritten, so
-    filling an outage rewrites nothing.
-    """
-    rows = _routed({0: decoded}, slots, store)
-    taken = near_slots_of(slots, store.read(STORED_SLOTS)).join(slots, "slot")
-    first, last = taken.agg(F.min("slot"), F.max("slot")).first()
-    if first is None:
-        store.append(label, rows)
-    else:
-        store.replace(label, SlotRange(first, last), rows, slots)
+    """Make these slots hold just their decoded instructions."""
+    store.replace(label, slots, _routed({0: decoded}, slots, store))
 
 
 def consolidate(store: LedgerStore) -> None:
@@ -131,12 +133,43 @@ def consolidate(store: LedgerStore) -> None:
 
     Readers open a folder per batch, so a store that a stream feeds needs this from time to time.
     """
-    order = {table.name: ("slot", table.key, "transaction_hash") for table in store.tables}
-    order |= {QUARANTINE: PLACE, STORED_SLOTS: ("slot",)}
-    tables = {name: store.read(name).repartitionByRange(*keys) for name, keys in order.items()}
+    tables = {table.name: _in_runs(store.read(table.name), table) for table in store.tables}
+    for name, order in ((QUARANTINE, PLACE), (STORED_SLOTS, ["slot"])):
+        tables[name] = store.read(name).repartitionByRange(*order)
     store.rewrite("consolidate", tables)
 
 
+def _in_runs(rows: DataFrame, table: Table) -> DataFrame:
+    """Deal rows out so that a file gets one run of slots of one type. Copies can be spread."""
+    order = "instruction_type", "slot", table.key, "transaction_hash", "split"
+    return rows.withColumn("split", F.spark_partition_id()).repartitionByRange(*order).drop("split")
+
+
+def _roll_back(store: LedgerStore, marks: Mapping[Table, int]) -> None:
+    """Take from each table what it holds above its mark, so that it can be ingested again."""
+
+    def above_any(name: str) -> DataFrame:
+        return store.read(name).where(f"slot > {min(marks.values())}")
+
+    def below_mark(table: Table) -> str:
+        types = (layout.instruction_type for layout in layouts_of([table]))
+        return f"{has_type(UNKNOWN, *types)} AND slot <= {marks[table]}"
+
+    lost = " | ".join(f"if(slot > {mark}, {table_mask([t])}, 0)" for t, mark in marks.items())
+    affected = above_any(STORED_SLOTS).where(f"held_by & ({lost}) != 0")
+    if affected.isEmpty():
+        return
+    log.warning("%s: dropping rows that no job has acknowledged", store.root)
+    kept = {table.name: above_any(table.name).where(f"slot <= {marks[table]}") for table in marks}
+    kept[QUARANTINE] = above_any(QUARANTINE).where(" OR ".join(map(below_mark, marks)))
+    still_held = above_any(STORED_SLOTS).withColumn("held_by", F.expr(f"held_by & ~({lost})"))
+    kept[STORED_SLOTS] = still_held.where("held_by != 0")
+    with scratch(store.spark) as keep:
+        slots = keep(affected.select("slot").distinct())
+        there = {name: rows.join(slots, "slot", "left_semi") for name, rows in kept.items()}
+        store.replace("rollback", slots, there)
+
+
 def _offered_slots(store: LedgerStore, blocks: DataFrame) -> DataFrame:
     """The blocks' distinct slots, and the tables that each is already ``held_by``."""
     offered = blocks.selectExpr("slot", "0 AS held_by")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -9,20 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sealbook.model import ALL_SLOTS, INT, LONG, TABLES, TEXT, SlotRange, Table, struct_of
-from sealbook.sinks.batches import BatchedTables
-from sealbook.sources.cursors import CURSOR, CURSOR_TABLE, PIPE_ID, cursor_of
+from sealbook.model import ALL_SLOTS, INT, LONG, TABLES, TEXT, Table, struct_of
+from sealbook.operators.pruning import buckets_around, in_buckets, near_slots_of
+from sealbook.session import local_frame
+from sealbook.sinks.batches import BatchedTables, partition_columns, partitioned_by
+from sealbook.sinks.external import expose_batches, point_view, quoted
+from sealbook.sinks.folders import Folder, scratch
+from sealbook.sources.cursors import CURSOR, CURSOR_TABLE, PIPE_ID, acknowledgement, cursor_of
 from sealbook.sources.ledger import WEIGHT, change_schema
 from sealbook.summaries.hourly import SUMMARIES, HourlySummary
 
+log = logging.getLogger(__name__)
+
 QUARANTINE = "quarantine"
 STORED_SLOTS = "stored_slots"
+HIGH_WATER = "high_water"
 
 Rows = Mapping[str, DataFrame]
 
 # Where a record came from. These follow a table's own columns, and are null on imported rows.
 ORIGIN = struct_of(transaction_index=INT, instruction_address=TEXT, data_bytes=INT)
 
+_SLOT_OF_TABLES = struct_of(slot=LONG, held_by=INT)
 _QUARANTINED = struct_of(
     slot=LONG,
     transaction_index=INT,
@@ -42,7 +52,10 @@ class LedgerStore:
     """A ledger under one root folder. Every change reaches all of its tables at once.
 
     ``tables`` can narrow a job's view to some of the five ledger tables. Jobs with different views
-    can share a root, since the store remembers for each slot which tables have taken it.
+    can share a root, since the store remembers for each slot which tables have taken it, and
+    for each table how far any job has acknowledged it.
+
+    A ledger table has a folder per instruction type, with files in the order of slot and key.
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: Sequence[Table] = TABLES) -> None:
@@ -54,13 +67,15 @@ class LedgerStore:
 
     def create(self) -> None:
         """Create the ledger tables, their summaries and the bookkeeping tables, if absent."""
+        stored = {table.name: StructType([*table.schema, *ORIGIN]) for table in self.tables}
         self._stored.extend(
             {
-                **{table.name: StructType([*table.schema, *ORIGIN]) for table in self.tables},
+                **{name: partitioned_by(each, "instruction_type") for name, each in stored.items()},
                 **{table.change_log: change_schema(table) for table in self.tables},
                 **{summary.name: summary.schema for summary in self._summaries},
                 QUARANTINE: _QUARANTINED,
-                STORED_SLOTS: struct_of(slot=LONG, held_by=INT),
+                STORED_SLOTS: _SLOT_OF_TABLES,
+                HIGH_WATER: _SLOT_OF_TABLES,
                 CURSOR_TABLE: CURSOR,
             }
         )
@@ -105,15 +120,26 @@ class LedgerStore:
         return reduce(DataFrame.unionByName, parts)
 
     def summary(self, summary: HourlySummary) -> DataFrame:
-        return summary.combine(self._stored.read_log(summary.name))
+        return summary.combine(self._stored.read(summary.name, as_log=True))
 
     def cursors(self) -> DataFrame:
         """All acknowledgements of all jobs."""
-        return self._stored.read_log(CURSOR_TABLE)
+        return self._stored.read(CURSOR_TABLE, as_log=True)
 
     def cursor(self, pipe_id: str = PIPE_ID) -> int:
         return cursor_of(self.cursors(), pipe_id)
 
+    def high_water(self) -> dict[Table, int]:
+        """For each table that has one, the greatest slot that any job has acknowledged for it."""
+        marks = (f"max(if(held_by & {table_mask([table])} = 0, NULL, slot))" for table in TABLES)
+        slots = self._stored.read(HIGH_WATER, as_log=True).selectExpr(*marks).first()
+        return {table: slot for table, slot in zip(TABLES, slots, strict=True) if slot is not None}
+
+    def acknowledgement(self, pipe_id: str, slot: int) -> Rows:
+        """The rows which say that a job is done with this view's tables up to a slot."""
+        mark = local_frame(self.spark, [(slot, table_mask(self.tables))], _SLOT_OF_TABLES)
+        return {CURSOR_TABLE: acknowledgement(self.spark, pipe_id, slot), HIGH_WATER: mark}
+
     def register_views(self) -> None:
         """Make the tables, summaries, quarantine and cursors available to ``spark.sql``."""
         present = self.present_tables()
@@ -123,44 +149,99 @@ class LedgerStore:
             self.summary(summary).createOrReplaceTempView(summary.name)
         self.cursors().createOrReplaceTempView(CURSOR_TABLE)
 
-    def append(self, label: str, rows: Rows, cursors: DataFrame | None = None) -> None:
-        """Add rows. The summaries follow, and ``cursors`` are written after everything else."""
+    def register(self, namespace: str) -> None:
+        """Give the ledger tables and summaries lasting names in a namespace of the catalog.
+
+        Any session of that catalog can then read them in plain SQL. They are views on tables in
+        ``<namespace>_files``, whose partitions are the store's folders. Every later commit moves
+        the views on. Registering again changes nothing, or makes up for commits that were missed.
+        """
+        if not re.fullmatch(r"[a-z]\w*", namespace, re.ASCII):
+            raise ValueError(f"a namespace takes only letters, digits and '_': {namespace!r}")
+        self.create()
+        catalog, files, home = self.spark.catalog, f"{namespace}_files", self._stored.folder.path
+        if catalog.databaseExists(files):
+            is_taken = catalog.getDatabase(files).description != home
+        else:
+            names = (f"{namespace}.{each.name}" for each in (*TABLES, *SUMMARIES))
+            is_taken = any(map(catalog.tableExists, names))
+        if is_taken:
+            raise ValueError(f"the namespace {namespace} holds other tables than those of {home}")
+        for name in (namespace, files):
+            place = f"COMMENT {quoted(home)} LOCATION {quoted(f'{home}/_catalog/homes/{name}')}"
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} {place}")
+        self._stored.folder.make(f"_catalog/namespaces/{namespace}")
+        self._update_catalog()
+
+    def append(self, label: str, rows: Rows, last: Rows | None = None) -> None:
+        """Add rows. The summaries follow, and the ``last`` rows are written after all others."""
         counts = {s.name: s.combine(s.changes(rows[s.table.name])) for s in self._summaries}
-        last = {} if cursors is None else {CURSOR_TABLE: cursors}
-        self._stored.publish(label, self._in_order(rows) | counts, last)
+        self._stored.publish(label, self._in_order(rows) | counts, last or {})
+        self._update_catalog()
 
-    def replace(
-        self, label: str, span: SlotRange, rows: Rows, slots: DataFrame | None = None
-    ) -> None:
-        """Put rows in place of all stored ones in ``span``, or of just those in ``slots``.
+    def replace(self, label: str, slots: DataFrame, rows: Rows) -> None:
+        """Make these slots hold just these rows, in one commit.
 
-        The summaries follow, and what really changed is logged for the streams that follow.
+        Only the buckets around those slots that are already stored are written again: up to some
+        thousands of slots are a bucket each, however scattered, and filling an outage replaces
+        nothing. The summaries follow, and what really changed is logged for following streams.
         """
+        with scratch(self.spark) as keep:
+            stored = near_slots_of(slots, self.read(STORED_SLOTS))
+            buckets = buckets_around(keep(stored.join(slots, "slot", "left_semi")))
+        if not buckets.numbers:
+            return self.append(label, rows)
+
         self._require_all_tables()
         tables, signed = {}, {}
-        for name in (*(table.name for table in self.tables), QUARANTINE, STORED_SLOTS):
-            old = self.read(name).where(span.covers())
-            tables[name] = new = rows.get(name, old.limit(0))
-            if slots is not None:
+        for name, new in rows.items():
+            old, tables[name] = in_buckets(self.read(name), buckets), new
+            if buckets.bits:
                 tables[name] = old.join(slots, "slot", "left_anti").unionByName(new)
                 old = old.join(slots, "slot", "left_semi")
             added = new.withColumn(WEIGHT, F.lit(1))
             signed[name] = old.withColumn(WEIGHT, F.lit(-1)).unionByName(added)
         logs = {table.change_log: _net(signed[table.name], table) for table in self.tables}
         counts = {s.name: s.combine(s.changes(signed[s.table.name])) for s in self._summaries}
-        self._stored.publish(label, self._in_order(tables) | logs | counts, replaces=span)
+        self._stored.publish(label, self._in_order(tables) | logs | counts, replaces=buckets)
+        self._update_catalog()
 
     def rewrite(self, label: str, rows: Rows) -> None:
         """Store all present rows again, laid out as given, in one batch that stands for all."""
         self._require_all_tables()
+        self.create()
         counts = {summary.name: self.summary(summary) for summary in self._summaries}
-        tables = self._in_order(rows) | counts | {CURSOR_TABLE: self.cursors()}
-        self._stored.publish(label, tables, replaces=ALL_SLOTS)
+        logs = {name: self._stored.read(name, as_log=True) for name in (CURSOR_TABLE, HIGH_WATER)}
+        self._stored.publish(label, self._in_order(rows) | counts | logs, replaces=ALL_SLOTS)
+        self._update_catalog()
+
+    def _update_catalog(self) -> None:
+        if not self._stored.folder.has(registered := "_catalog/namespaces"):
+            return
+        for namespace in Folder(self.spark, self._stored.folder / registered).names():
+            if self.spark.catalog.databaseExists(namespace):
+                self._update_namespace(namespace)
+            else:
+                log.warning("%s: this session has no namespace %s to update", self.root, namespace)
+
+    def _update_namespace(self, namespace: str) -> None:
+        def source(name: str, as_log: bool = False) -> str:
+            return expose_batches(self._stored, name, f"{namespace}_files.{name}", as_log)
+
+        present = self.present_tables()
+        views = {t.name: f"SELECT {', '.join(t.columns)} {source(t.name)}" for t in present}
+        for summary in (summary for summary in SUMMARIES if summary.table in present):
+            views[summary.name] = summary.query(source(summary.name, as_log=True))
+        for name, query in views.items():
+            point_view(self.spark, f"{namespace}.{name}", query)
 
     def _in_order(self, rows: Rows) -> dict[str, DataFrame]:
         """Each file of a ledger table is ordered by slot and key column."""
-        ordered = {t.name: rows[t.name].sortWithinPartitions("slot", t.key) for t in self.tables}
-        return {**rows, **ordered}
+        ordered, schemas = dict(rows), self._stored.schemas
+        for table in self.tables:
+            order = *partition_columns(schemas[table.name]), "slot", table.key
+            ordered[table.name] = rows[table.name].sortWithinPartitions(*order)
+        return ordered
 
     def _require_all_tables(self) -> None:
         if others := [table.name for table in self.present_tables() if table not in self.tables]:

@@ -162,11 +162,35 @@ class SlotRange:
         if self.first is not None and self.last is not None and self.first > self.last:
             raise ValueError(f"first slot {self.first} lies after last slot {self.last}")
 
-    def covers(self) -> Column:
-        """Whether a row's slot lies in the range, as a predicate that reaches the Parquet scan."""
+    @property
+    def sql(self) -> str:
         ends = ((">=", self.first), ("<=", self.last))
         bounds = [f"slot {compare} {slot}" for compare, slot in ends if slot is not None]
-        return F.expr(" AND ".join(bounds) or "true")
+        return " AND ".join(bounds) or "true"
+
+    def covers(self) -> Column:
+        """Whether a row's slot lies in the range, as a predicate that reaches the Parquet scan."""
+        return F.expr(self.sql)
+
+
+@dataclass(frozen=True)
+class SlotBuckets:
+    """Scattered runs of 2^``bits`` slots. A slot's bucket is its number without those low bits."""
+
+    bits: int
+    numbers: tuple[int, ...]
+
+    @property
+    def ends(self) -> list[tuple[int, int]]:
+        """The first and last slot of each bucket."""
+        return [(number << self.bits, (number + 1 << self.bits) - 1) for number in self.numbers]
+
+    @property
+    def sql(self) -> str:
+        return f"shiftright(slot, {self.bits}) IN ({', '.join(f'{n}L' for n in self.numbers)})"
+
+    def covers(self) -> Column:
+        return F.expr(self.sql)
 
 
 ALL_SLOTS = SlotRange()

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealbook.model import SLOTS_PER_HOUR
+from sealbook.model import SLOTS_PER_HOUR, SlotBuckets
+
+MAX_BUCKETS = 2_048
 
 _MAX_RANGES = 256
+_MAX_BUCKET_RANGES = 16
 _MAX_PERIODS = 16_384
 
 
@@ -19,11 +23,27 @@ def near_slots_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
     The filter has one slot range for each day that the batch touches, so one late row costs a day
     at most, not all the time since. Of too many ranges, those that lie closest are merged.
     """
-    touched = _touched_ranges(batch, 24 * SLOTS_PER_HOUR)
+    return stored.where(_covering(_touched_ranges(batch, 24 * SLOTS_PER_HOUR), _MAX_RANGES))
+
+
+def buckets_around(slots: DataFrame, most: int = MAX_BUCKETS, bits: int = 0) -> SlotBuckets:
+    """The narrowest buckets that hold these slots and are few enough to list: if few, the slots."""
+    numbers = slots.select(F.shiftright("slot", bits)).distinct().take(most + 1)
+    if len(numbers) > most:
+        return buckets_around(slots, most, bits + 3)
+    return SlotBuckets(bits, tuple(sorted(number for (number,) in numbers)))
+
+
+def in_buckets(stored: DataFrame, buckets: SlotBuckets) -> DataFrame:
+    """The stored rows of these buckets, read with a scan filter that skips the widest gaps."""
+    return stored.where(_covering(buckets.ends, _MAX_BUCKET_RANGES)).where(buckets.covers())
+
+
+def _covering(touched: Sequence[tuple[int, int]], most: int) -> str:
     by_gap = sorted(range(1, len(touched)), key=lambda n: touched[n - 1][1] - touched[n][0])
-    cuts = sorted({0, *by_gap[: _MAX_RANGES - 1], len(touched)})
+    cuts = sorted({0, *by_gap[: most - 1], len(touched)})
     tests = (f"slot BETWEEN {touched[a][0]} AND {touched[b - 1][1]}" for a, b in pairwise(cuts))
-    return stored.where(" OR ".join(tests) or "false")
+    return " OR ".join(tests) or "false"
 
 
 def _touched_ranges(batch: DataFrame, period: int) -> list[tuple[int, int]]:

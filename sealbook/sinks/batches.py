@@ -5,10 +5,11 @@ A batch is written into a staging folder and then renamed into place::
     <root>/_tables.json                                  the declared schemas
     <root>/_tables.2.<table>.json                        those of tables added from batch 2 on
     <root>/00000001.history.add/<table>/part-*.parquet
-    <root>/00000002.backfill.replace_100_200/<table>/...
+    <root>/00000002.backfill.replace_100_200/<table>/<partition>=<value>/...
+    <root>/00000003.repair.replace_buckets/_buckets.json the slot buckets that it replaces
 
 That one rename is the commit: readers see all tables of a batch or none, and a run that dies
-leaves only a staging folder that nobody reads. A batch adds rows, replaces a slot range of
+leaves only a staging folder that nobody reads. A batch adds rows, replaces some slots of
 everything before it, or stands in for the latest batches. No stored file is changed or deleted.
 
 Each root takes one writer at a time and needs a file system that renames folders atomically.
@@ -18,48 +19,71 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import astuple, dataclass
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from sealbook.model import ALL_SLOTS, SlotRange
+from sealbook.model import ALL_SLOTS, SlotBuckets, SlotRange
 from sealbook.session import run_concurrently
 from sealbook.sinks.folders import Folder
 
 SCHEMA_FILE = "_tables.json"
 STAGING = "_staging"
 
+_BUCKETS_FILE = "_buckets.json"
+_PARTITION = "partition"
+
 _LABEL = r"[\w-]+"
-_BATCH_NAME = re.compile(rf"(\d+)\.({_LABEL})\.(?:add|fold_(\d+)|replace_(-?\d*)_(-?\d*))")
+_EFFECT = r"add|fold_(\d+)|replace_(-?\d*)_(-?\d*)|replace_buckets"
+_BATCH_NAME = re.compile(rf"(\d+)\.({_LABEL})\.(?:{_EFFECT})")
+_FILE_NAME = re.compile(rf"/{_BATCH_NAME.pattern}/(?P<table>\w+)/(?:\w+=[^/]*/)?[^/]+\Z")
 _SCHEMA_NAME = re.compile(r"_tables(?:\.(\d+)\.\w+)?\.json")
 
 
+def partitioned_by(schema: StructType, column: str) -> StructType:
+    """The schema, declaring that each batch has a folder for every value of this column."""
+    marked = StructField(column, schema[column].dataType, metadata={_PARTITION: True})
+    return StructType([marked if field.name == column else field for field in schema])
+
+
+def partition_columns(schema: StructType) -> list[str]:
+    return [field.name for field in schema if field.metadata.get(_PARTITION)]
+
+
+def parquet_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    """A reader that finds partition folders also when they lie under several batches."""
+    return spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+
+
 @dataclass(frozen=True)
 class Batch:
-    """A published batch. All that is known about it is spelled out in its folder's name."""
+    """A published batch. All about it but a list of buckets is spelled out in its folder's name."""
 
     number: int
     label: str
-    replaces: SlotRange | None
+    replaces: SlotRange | SlotBuckets | None
     folds_from: int | None = None
 
     @property
     def name(self) -> str:
         effect = f"fold_{self.folds_from}" if self.folds_from else "add"
-        if self.replaces:
+        if isinstance(self.replaces, SlotBuckets):
+            effect = "replace_buckets"
+        elif self.replaces:
             ends = (self.replaces.first, self.replaces.last)
             effect = "replace_" + "_".join("" if end is None else str(end) for end in ends)
         return f"{self.number:08d}.{self.label}.{effect}"
 
     @staticmethod
-    def named(name: str) -> Batch | None:
+    def named(name: str, buckets_of: Callable[[str], SlotBuckets] | None = None) -> Batch | None:
         if not (match := _BATCH_NAME.fullmatch(name)):
             return None
+        if name.endswith(".replace_buckets"):
+            return Batch(int(match[1]), match[2], buckets_of(name))
         folds_from, *ends = (int(digits) if digits else None for digits in match.groups()[2:])
         replaces = None if match[4] is None else SlotRange(*ends)
         return Batch(int(match[1]), match[2], replaces, folds_from)
@@ -72,6 +96,13 @@ class BatchedTables:
         self.spark = spark
         self.folder = Folder(spark, root)
         self._schemas_in = cache(self._read_schemas)
+        self._buckets_of = cache(self._read_buckets)
+
+    @staticmethod
+    def place_of(file: str) -> tuple[int, str]:
+        """The number of the batch and the name of the table that a stored file belongs to."""
+        match = _FILE_NAME.search(file)
+        return int(match[1]), match["table"]
 
     def exists(self) -> bool:
         return self.folder.has(SCHEMA_FILE)
@@ -100,7 +131,8 @@ class BatchedTables:
 
     def history(self) -> list[Batch]:
         """Every published batch, oldest first."""
-        return [batch for batch in map(Batch.named, self.folder.names()) if batch]
+        named = (Batch.named(name, self._buckets_of) for name in self.folder.names())
+        return [batch for batch in named if batch]
 
     def current(self) -> list[Batch]:
         """The batches that make up the tables: all that no later one has made unnecessary."""
@@ -115,39 +147,35 @@ class BatchedTables:
         """Whether a batch with this label was ever published."""
         return any(batch.label == label for batch in self.history())
 
-    def read(self, table: str, batches: Sequence[Batch] | None = None) -> DataFrame:
-        """A table's rows now, or as of an earlier result of ``current``."""
+    def read(
+        self, table: str, batches: Sequence[Batch] | None = None, as_log: bool = False
+    ) -> DataFrame:
+        """A table's rows now, or as of an earlier result of ``current``.
+
+        From a table that is read ``as_log``, replacing a part of the slots takes nothing away.
+        """
         batches = self.current() if batches is None else batches
-        start = max((n for n, batch in enumerate(batches) if batch.replaces), default=0)
+        replacing = (n for n, batch in enumerate(batches) if batch.replaces and not as_log)
+        start = max(replacing, default=0)
         rows = self._files_of(table, batches[start:])
         if start == 0:
             return rows
         earlier = self.read(table, batches[:start]).where(~batches[start].replaces.covers())
         return earlier.unionByName(rows)
 
-    def read_log(self, table: str) -> DataFrame:
-        """A table from which replacing a part of the slots takes nothing away."""
-        return self._files_of(table, self.current())
+    def folders_of(self, table: str, batches: Sequence[Batch]) -> dict[int, str]:
+        """By batch number, where these batches keep their part of a table."""
+        return self._folders(table, self._declared()[table][1], batches)
 
     def last_rewrite(self) -> int:
         """The number of the last batch that replaced everything; 0 if none did."""
         return max((b.number for b in self.history() if b.replaces == ALL_SLOTS), default=0)
 
-    def follow(self, reader: DataStreamReader, table: str, log: str, since: int) -> DataFrame:
-        """A stream of a table as the rewrite ``since`` left it, and of what later batches did.
-
-        Adding batches give their rows of the table, and replacing ones their rows of its ``log``.
-        """
-        parts = f"{since:08d}.*/{table}", f"*.add/{table}", f"*.replace_*/{log}"
-        rows = reader.parquet(self.folder / f"{{{','.join(parts)}}}")
-        batch = "element_at(split(_metadata.file_path, '/'), -3)"
-        return rows.where(f"{batch} >= '{since:08d}'") if since else rows
-
     def publish(
         self,
         label: str,
         *steps: Mapping[str, DataFrame],
-        replaces: SlotRange | None = None,
+        replaces: SlotRange | SlotBuckets | None = None,
         folds_from: int | None = None,
     ) -> None:
         """Write one batch and commit it.
@@ -162,13 +190,16 @@ class BatchedTables:
 
         def write(entry: tuple[str, DataFrame]) -> None:
             table, rows = entry
-            columns = schemas[table].fieldNames()
-            rows.selectExpr(*columns).write.parquet(self.folder / f"{staged}/{table}")
+            writer = rows.selectExpr(*schemas[table].fieldNames()).write
+            folders = partition_columns(schemas[table]) or None
+            writer.parquet(self.folder / f"{staged}/{table}", partitionBy=folders)
 
         for step in steps:
             run_concurrently(self.spark, write, step.items())
         for table in set(schemas).difference(*steps):
             self.folder.make(f"{staged}/{table}")
+        if isinstance(replaces, SlotBuckets):
+            self.folder.write_text(f"{staged}/{_BUCKETS_FILE}", json.dumps(astuple(replaces)))
         if self.history() != history:
             raise RuntimeError(f"another job wrote to {self.folder.path}; nothing was committed")
         self.folder.rename(staged, Batch(_next_number(history), label, replaces, folds_from).name)
@@ -182,6 +213,10 @@ class BatchedTables:
         declared = json.loads(self.folder.read_text(file))
         return {name: StructType.fromJson(schema) for name, schema in declared.items()}
 
+    def _read_buckets(self, batch: str) -> SlotBuckets:
+        bits, numbers = json.loads(self.folder.read_text(f"{batch}/{_BUCKETS_FILE}"))
+        return SlotBuckets(bits, tuple(numbers))
+
     def _declared(self) -> dict[str, tuple[StructType, int]]:
         """Each table's schema, and the number of the first batch that has the table."""
         return {
@@ -190,10 +225,14 @@ class BatchedTables:
             for name, schema in self._schemas_in(file[0]).items()
         }
 
+    def _folders(self, table: str, since: int, batches: Sequence[Batch]) -> dict[int, str]:
+        return {b.number: self.folder / f"{b.name}/{table}" for b in batches if b.number >= since}
+
     def _files_of(self, table: str, batches: Sequence[Batch]) -> DataFrame:
         schema, since = self._declared()[table]
-        paths = (self.folder / f"{each.name}/{table}" for each in batches if each.number >= since)
-        return self.spark.read.schema(schema).parquet(*paths)
+        paths = self._folders(table, since, batches).values()
+        rows = parquet_reader(self.spark, schema).parquet(*paths)
+        return rows.selectExpr(*schema.names) if partition_columns(schema) else rows
 
 
 def _next_number(history: Sequence[Batch]) -> int:

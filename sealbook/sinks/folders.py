@@ -14,11 +14,13 @@ class Folder:
     """A folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = str(path).rstrip("/")
         self._jvm = spark._jvm
         self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._to_path(self.path).getFileSystem(configuration)
+        given = self._to_path(str(path))
+        self._files = given.getFileSystem(configuration)
+        # A catalog would look for a relative path in its warehouse.
+        self.path = self._files.makeQualified(given).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -50,6 +52,10 @@ class Folder:
         if not self._files.rename(self._to_path(self / name), self._to_path(self / new_name)):
             raise OSError(f"could not rename {self / name} to {new_name}")
 
+    def set_time(self, name: str, seconds: int) -> None:
+        """Set when an entry was last changed, where the file system allows that."""
+        self._files.setTimes(self._to_path(self / name), 1_000 * seconds, -1)
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file; an existing one is an error."""
         stream = self._files.create(self._to_path(self / name), False)

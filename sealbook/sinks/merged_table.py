@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from sealbook.sinks.batches import Batch, BatchedTables
 Combine = Callable[[DataFrame], DataFrame]
 
 _ROWS = "rows"
+_VOIDED = "voided"
 _HOLDING = "__holding_"
+_VOIDING = "__voiding"
 
 
 class MergedTable:
@@ -28,6 +31,8 @@ class MergedTable:
     far more than the batch, so there the combined changes are stored beside it, applied on reading,
     and folded in once they have grown as large as the table. Until then, whenever ``max_pending``
     of them wait, the smaller ones are folded with each other.
+
+    In a table with a ``key`` column, a batch can also void all that some keys had before it.
     """
 
     def __init__(
@@ -37,11 +42,13 @@ class MergedTable:
         combine: Combine,
         small_bytes: int = 128 << 20,
         max_pending: int = 256,
+        key: str | None = None,
     ) -> None:
         self._stored = BatchedTables(spark, root)
         self._combine = combine
         self._small_bytes = small_bytes
         self._max_pending = max_pending
+        self._key = key
 
     @property
     def root(self) -> str:
@@ -49,10 +56,17 @@ class MergedTable:
 
     def create(self, schema: StructType) -> None:
         """Create the table if it is absent."""
-        self._stored.create({_ROWS: schema})
+        voided = {_VOIDED: StructType([schema[self._key]])} if self._key else {}
+        self._stored.create({_ROWS: schema, **voided})
 
-    def merge(self, changes: DataFrame, label: str | None = None, contents: str = "") -> None:
-        """Insert new keys and update known ones.
+    def merge(
+        self,
+        changes: DataFrame,
+        label: str | None = None,
+        contents: str = "",
+        voids: DataFrame | None = None,
+    ) -> None:
+        """Insert new keys and update known ones. The keys in ``voids`` start again from nothing.
 
         Changes that must not be applied twice, such as counts, need a ``label``: one that was
         merged before changes nothing. ``contents`` can describe the rows behind the label, so that
@@ -60,9 +74,9 @@ class MergedTable:
         """
         self.create(changes.schema)
         name = _HOLDING.join(filter(None, (label or "merge", contents)))
-        for batch in self._stored.history():
-            if batch.label.partition(_HOLDING)[0] == label:
-                if batch.label == name:
+        for used in (batch.label.removesuffix(_VOIDING) for batch in self._stored.history()):
+            if used.partition(_HOLDING)[0] == label:
+                if used == name:
                     return
                 raise ValueError(
                     f"{self.root} already took other rows as {label!r}; "
@@ -71,17 +85,32 @@ class MergedTable:
 
         batches = self._stored.current()
         folded = batches[self._first_to_fold(batches) :]
-        rows = {_ROWS: self._combine(changes.unionByName(self._stored.read(_ROWS, folded)))}
+        earlier = self._rows_of(folded)
+        voided = [self._stored.read(_VOIDED, [batch]) for batch in folded if _voids(batch)]
+        if voids is not None:
+            earlier = earlier.join(voids, self._key, "anti")
+            voided.append(voids.select(self._key))
+        tables = {_ROWS: self._combine(changes.unionByName(earlier))}
         if folded == batches:
-            self._stored.publish(name, rows, replaces=ALL_SLOTS)
-        else:
-            self._stored.publish(name, rows, folds_from=folded[0].number if folded else None)
+            return self._stored.publish(name, tables, replaces=ALL_SLOTS)
+        if voided:
+            name, tables[_VOIDED] = name + _VOIDING, reduce(DataFrame.union, voided).distinct()
+        self._stored.publish(name, tables, folds_from=folded[0].number if folded else None)
 
     def read(self) -> DataFrame:
         batches = self._stored.current()
-        rows = self._stored.read(_ROWS, batches)
+        rows = self._rows_of(batches)
         return self._combine(rows) if len(batches) > 1 else rows
 
+    def _rows_of(self, batches: Sequence[Batch]) -> DataFrame:
+        """The rows of these batches that no later one of them has voided."""
+        start = max((n for n, batch in enumerate(batches) if _voids(batch)), default=0)
+        rows = self._stored.read(_ROWS, batches[start:])
+        if start == 0:
+            return rows
+        voided = self._stored.read(_VOIDED, [batches[start]])
+        return rows.unionByName(self._rows_of(batches[:start]).join(voided, self._key, "anti"))
+
     def _first_to_fold(self, batches: Sequence[Batch]) -> int:
         """How many of the stored batches the next one leaves as they are."""
         sizes = [self._stored.folder.size(batch.name) for batch in batches]
@@ -93,6 +122,10 @@ class MergedTable:
         return next(outgrown, len(sizes) - 1)
 
 
+def _voids(batch: Batch) -> bool:
+    return batch.label.endswith(_VOIDING)
+
+
 def greatest_per(*keys: str) -> Combine:
     """A ``combine`` that keeps, for each key, the greatest value of every other column."""
 

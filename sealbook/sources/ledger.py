@@ -1,4 +1,4 @@
-"""Reading the five ledger tables, at rest or as streams."""
+"""Reading the five ledger tables."""
 
 from __future__ import annotations
 
@@ -15,7 +15,6 @@ from sealbook import model
 from sealbook.model import Table, of_type
 from sealbook.session import local_frame
 from sealbook.sinks.batches import BatchedTables
-from sealbook.sinks.folders import Folder
 
 BYTES_PER_BATCH = 16 << 30
 
@@ -147,48 +146,6 @@ def file_stream(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) ->
     return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, schema: StructType, bytes_per_batch: int
-) -> DataFrame:
-    """A plain Parquet table as a stream of its files, those that are put there later included."""
-    if not Folder(spark, table_path(folder, name)).has("."):
-        raise FileNotFoundError(table_path(folder, name))
-    # Spark streams a table that is a single file only if its path is a pattern.
-    pattern = table_path(folder, f"{{{name}}}")
-    return file_stream(spark, bytes_per_batch).schema(schema).parquet(pattern)
-
-
-def stream_ledger(
-    spark: SparkSession,
-    folder: str,
-    bytes_per_batch: int = BYTES_PER_BATCH,
-    weighted: bool = False,
-    since: int = 0,
-) -> Ledger:
-    """The ledger as streams that follow a store, or plain tables to which files are added.
-
-    A store's streams also carry what backfills add. What backfills and rollbacks remove comes with
-    a ``weight`` of -1 if the streams are ``weighted``, and otherwise stops them with an error.
-    ``since`` can be the batch number of a consolidation to start from.
-    """
-    store = BatchedTables(spark, folder)
-
-    def follow(table: Table) -> DataFrame:
-        if not store.exists():
-            rows = stream_table(spark, folder, table.name, table.schema, bytes_per_batch)
-            return rows.withColumn(WEIGHT, F.lit(1)) if weighted else rows
-        reader = file_stream(spark, bytes_per_batch).schema(change_schema(table))
-        rows = store.follow(reader, table.name, table.change_log, since).fillna({WEIGHT: 1})
-        refusal = F.raise_error(
-            f"rows were removed from {table.name} in {folder}, and this job cannot take rows back: "
-            "consolidate the store, and start the job again with a new output folder"
-        )
-        checked = F.when(F.col(WEIGHT) > 0, True).otherwise(refusal)
-        return rows if weighted else rows.where(checked).drop(WEIGHT)
-
-    return Ledger(follow)
-
-
 def register_views(spark: SparkSession, source: LedgerSource) -> None:
     """Make the five tables available to ``spark.sql`` under their names."""
     ledger = open_ledger(spark, source)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,10 +11,12 @@ from sealbook.ingest.lines import blocks_in_text
 from sealbook.ingest.load import ingest
 from sealbook.ingest.store import LedgerStore
 from sealbook.model import INDEXED_SLOTS, PROGRAM_ID, SlotRange
-from sealbook.sinks.folders import work_folder
+from sealbook.sinks.folders import Folder, work_folder
 from sealbook.sources.blocks import BLOCK, WAITING_BLOCKS
 from sealbook.sources.cursors import PIPE_ID
-from sealbook.sources.ledger import BYTES_PER_BATCH, stream_table
+from sealbook.sources.feeds import LEAST_BATCHES, Feed, Piece
+from sealbook.sources.ledger import BYTES_PER_BATCH, table_path
+from sealbook.streaming.ranges import follow_feed
 from sealbook.streaming.runs import cached, start, with_retries
 
 
@@ -40,14 +44,42 @@ def start_ingest(
     return start(blocks, store.root, cached(ingest_batch), every)
 
 
+def follow_blocks(
+    path: str,
+    store: LedgerStore,
+    every: str | None = None,
+    slots: SlotRange = INDEXED_SLOTS,
+    pipe_id: str = PIPE_ID,
+    program_id: str = PROGRAM_ID,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    batches: int = LEAST_BATCHES,
+    stop_after: int | None = None,
+) -> StreamingQuery:
+    """``start_ingest`` for the Parquet blocks at a path, in batches that can end inside a file."""
+    parent = Folder(store.spark, f"{path}/..") / ""
+    feed = Feed(store.spark, parent, {WAITING_BLOCKS: (path, BLOCK)})
+
+    def ingest_batch(pieces: list[Piece], _: int) -> None:
+        ingest(store, feed.read(WAITING_BLOCKS, pieces), slots, pipe_id, program_id)
+
+    store.create()
+    return follow_feed(feed, store.root, ingest_batch, every, bytes_per_batch, batches, stop_after)
+
+
 def stream_ingest(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
+    batches: int = LEAST_BATCHES,
 ) -> DataFrame:
-    """Stream in the block files that a store has not acknowledged; return the stored records."""
+    """Stream in the blocks that a store has not acknowledged; return the stored records.
+
+    A first run stops after one batch. A second one starts from its checkpoint and takes the rest.
+    """
     store = LedgerStore(spark, output or work_folder(spark, "ledger"))
-    blocks = stream_table(spark, source, WAITING_BLOCKS, BLOCK, bytes_per_batch)
-    with_retries(lambda: start_ingest(blocks, store).awaitTermination())
+    path = table_path(source, WAITING_BLOCKS)
+    follow = partial(follow_blocks, path, store, bytes_per_batch=bytes_per_batch)
+    with_retries(lambda: follow(batches=batches, stop_after=1).awaitTermination())
+    with_retries(lambda: follow(batches=batches - 1).awaitTermination())
     return store.records().drop("data_bytes")

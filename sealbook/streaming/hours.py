@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from sealbook.functions.times import HOUR, utc_hour
+from sealbook.functions.times import HOUR, period_number
 from sealbook.model import ATTESTATIONS, CREDENTIALS, LONG, SCHEMAS, struct_of
-from sealbook.session import local_frame
 from sealbook.sinks.batches import BatchedTables
+from sealbook.sinks.folders import scratch
 from sealbook.sinks.merged_table import MergedTable
+from sealbook.sources.feeds import LEAST_BATCHES
 from sealbook.sources.ledger import BYTES_PER_BATCH, Ledger
-from sealbook.streaming import runs
 from sealbook.streaming.job import LedgerStream
+from sealbook.streaming.runs import batch_label
 from sealbook.summaries.hourly import ATTESTATIONS_ISSUED, SUMMARIES, HourlySummary
 
 ALLOWED_DELAY = 2 * HOUR
-STATE_PARTITIONS = 16
 
 
 class HourlySummaries(LedgerStream):
@@ -32,7 +31,17 @@ class HourlySummaries(LedgerStream):
     reads = (CREDENTIALS, SCHEMAS, ATTESTATIONS)
     takes_back = True
 
-    def start(self, ledger: Ledger, every: str | None = None) -> StreamingQuery:
+    def create(self, blank: Ledger) -> None:
+        self._table().create(self._changes(blank).schema)
+
+    def apply(self, batch: Ledger, batch_id: int) -> None:
+        self._table().merge(self._changes(batch), batch_label(batch_id))
+
+    def read(self) -> DataFrame:
+        return self._table().read()
+
+    @staticmethod
+    def _changes(ledger: Ledger) -> DataFrame:
         def changes(summary: HourlySummary) -> DataFrame:
             total, flagged, *_ = *summary.counts, "bigint(NULL)"
             return summary.changes(ledger[summary.table]).selectExpr(
@@ -43,11 +52,7 @@ class HourlySummaries(LedgerStream):
                 f"{flagged} AS flagged",
             )
 
-        stacked = reduce(DataFrame.unionByName, map(changes, SUMMARIES))
-        return runs.start_merging(stacked, self._table(), every)
-
-    def read(self) -> DataFrame:
-        return self._table().read()
+        return reduce(DataFrame.unionByName, map(changes, SUMMARIES))
 
     def _table(self) -> MergedTable:
         def add_up(counts: DataFrame) -> DataFrame:
@@ -60,41 +65,47 @@ class HourlySummaries(LedgerStream):
 class FinalizedHours(LedgerStream):
     """Issues per hour and schema, emitted once and then never changed.
 
-    An hour is emitted when an issue has been seen that is ``allowed_delay`` seconds past its end.
-    Issues that come after that are set aside whole. Only the open hours are kept as state, in at
-    most ``state_partitions`` parts.
+    An hour closes with the first issue that is ``allowed_delay`` seconds past its end. Issues that
+    arrive after that one are set aside whole. Spark's watermark moves only between micro-batches,
+    so this job keeps its own, which moves with every arrival: the result depends on the order of
+    the rows, but not on how they are cut into files or batches.
     """
 
     reads = (ATTESTATIONS,)
+    needs_arrivals = True
 
-    _CLOCK = struct_of(watermark=LONG, closed_until=LONG)
+    # An ``arrival`` closed all hours up to the one with this ``number``.
+    _CLOCK = struct_of(number=LONG, arrival=LONG)
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str | None = None,
-        allowed_delay: int = ALLOWED_DELAY,
-        state_partitions: int = STATE_PARTITIONS,
+        self, spark: SparkSession, root: str | None = None, allowed_delay: int = ALLOWED_DELAY
     ) -> None:
         super().__init__(spark, root)
         self._allowed_delay = allowed_delay
-        self.state_partitions = state_partitions
         self._stored = BatchedTables(spark, self.root)
 
-    def start(self, ledger: Ledger, every: str | None = None) -> StreamingQuery:
-        self._stored.create(
-            {"hours": ATTESTATIONS_ISSUED.schema, "late": ATTESTATIONS.schema, "clock": self._CLOCK}
-        )
-        hours = (
-            ledger.issues.withWatermark("timestamp", f"{self._allowed_delay} seconds")
-            .groupBy(F.window("timestamp", "1 hour"), "schema_pda")
-            .agg(F.count("*").alias("total"), F.expr("sum(int(is_tokenized = 1)) AS tokenized"))
-            .selectExpr("struct(window.start, schema_pda, total, tokenized) AS counts")
-        )
-        # The watermark drops late rows without a trace, so the issues also travel beside it.
-        issues = ledger.issues.selectExpr("struct(*) AS issue")
-        both = hours.unionByName(issues, allowMissingColumns=True)
-        return runs.start(both, self.root, runs.cached(self._store_batch), every)
+    def create(self, blank: Ledger) -> None:
+        counts = dict.fromkeys(("hours", "open"), ATTESTATIONS_ISSUED.schema)
+        self._stored.create(counts | {"late": ATTESTATIONS.schema, "clock": self._CLOCK})
+
+    def apply(self, batch: Ledger, batch_id: int) -> None:
+        if self._stored.has(label := batch_label(batch_id)):
+            return
+        issues = batch.issues.withColumn("number", period_number("timestamp", HOUR))
+        # Hours that an arrival closes are emitted only when all of its rows have been counted.
+        counted_until = batch.attestations.selectExpr("max(arrival - int(more_to_come))").first()[0]
+        with scratch(self.spark) as keep:
+            closings = keep(self._closings(issues))
+            settled = closings.where(f"closed_by <= {counted_until}").agg(F.max("number")).scalar()
+            judged = issues.join(F.broadcast(closings), "number")
+            is_late = F.expr("(arrival > closed_by) IS TRUE")
+            on_time = ATTESTATIONS_ISSUED.changes(judged.where(~is_late))
+            counts = keep(ATTESTATIONS_ISSUED.combine(on_time.unionByName(self.open_hours())))
+            is_final = (period_number("hour", HOUR) <= settled).eqNullSafe(True)
+            last_closed = F.max("number").alias("number"), F.max("closed_by").alias("arrival")
+            clock = closings.dropna().groupBy(F.col("closed_by") <= counted_until).agg(*last_closed)
+            tables = {"hours": counts.where(is_final), "open": counts.where(~is_final)}
+            self._stored.publish(label, tables | {"late": judged.where(is_late), "clock": clock})
 
     def finalized_hours(self) -> DataFrame:
         """The emitted counts: one row per hour and schema."""
@@ -105,12 +116,8 @@ class FinalizedHours(LedgerStream):
         return self._stored.read("late")
 
     def open_hours(self) -> DataFrame:
-        """The counts so far of the hours that are still waiting, read from the job's state."""
-        if not self._stored.history():
-            return self.finalized_hours()
-        state = self.spark.read.format("statestore").load(runs.checkpoint_of(self.root))
-        counts = state.select("key.window.start", "key.schema_pda", "value.count", "value.sum")
-        return counts.toDF(*ATTESTATIONS_ISSUED.schema.fieldNames())
+        """The counts so far of the hours that are still waiting."""
+        return self._stored.read("open", self._stored.history()[-1:])
 
     def read(self) -> DataFrame:
         """Counts by ``status`` 'finalized', 'late' or 'open'. Every issue is in one of them."""
@@ -122,25 +129,19 @@ class FinalizedHours(LedgerStream):
         marked = (counts.withColumn("status", F.lit(status)) for status, counts in parts.items())
         return reduce(DataFrame.unionByName, marked)
 
-    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark saves the open hours only if the whole batch is computed, also on a rerun.
-        newest = batch.selectExpr("unix_seconds(max(issue.timestamp))").first()[0] or 0
-        label = runs.batch_label(batch_id)
-        if self._stored.has(label):
-            return
-        clock = self._stored.read("clock", self._stored.history()[-1:]).first()
-        watermark, closed_until = clock or (0, 0)
-        # A batch counts its rows, closes the hours up to the watermark that it started with, and
-        # only then moves the watermark.
-        clock = (max(watermark, newest - self._allowed_delay), watermark)
-        hours = batch.where("counts IS NOT NULL").select("counts.*")
-        is_late = F.unix_seconds(utc_hour()) + HOUR <= closed_until
-        tables = {
-            "hours": hours.toDF(*ATTESTATIONS_ISSUED.schema.fieldNames()),
-            "late": batch.select("issue.*").where(is_late),
-            "clock": local_frame(self.spark, [clock], self._CLOCK),
-        }
-        self._stored.publish(label, tables)
+    def _closings(self, issues: DataFrame) -> DataFrame:
+        """By hour ``number``, the arrival that it was ``closed_by``; null while it is open.
+
+        There is one row per hour of the calendar at most, which bounds the window and a broadcast.
+        """
+        closes = f"floor((unix_seconds(timestamp) - {self._allowed_delay}) / {HOUR}) - 1"
+        earliest = F.min(F.min("arrival")).over(Window.orderBy(F.desc("number")))
+        return (
+            issues.selectExpr(f"stack(2, {closes}, arrival, number, NULL) AS (number, arrival)")
+            .unionByName(self._stored.read("clock", self._stored.history()[-1:]))
+            .groupBy("number")
+            .agg(earliest.alias("closed_by"))
+        )
 
 
 def stream_hourly_summaries(
@@ -148,9 +149,10 @@ def stream_hourly_summaries(
     source: str,
     output: str | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
+    batches: int = LEAST_BATCHES,
 ) -> DataFrame:
     """Keep the three hourly summaries current from streams; late rows count in their own hour."""
-    return HourlySummaries(spark, output).catch_up(source, bytes_per_batch)
+    return HourlySummaries(spark, output).catch_up(source, bytes_per_batch, batches)
 
 
 def stream_hourly_finalized(
@@ -158,9 +160,8 @@ def stream_hourly_finalized(
     source: str,
     output: str | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
+    batches: int = LEAST_BATCHES,
     allowed_delay: int = ALLOWED_DELAY,
-    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Emit each hour's issue counts once, after an allowed delay, and set later issues aside."""
-    hours = FinalizedHours(spark, output, allowed_delay, state_partitions)
-    return hours.catch_up(source, bytes_per_batch)
+    return FinalizedHours(spark, output, allowed_delay).catch_up(source, bytes_per_batch, batches)

@@ -51,6 +51,12 @@ class HourlySummary:
         not_empty = " OR ".join(f"{name} != 0" for name in self.counts)
         return changes.groupBy("hour", self.key).agg(*sums).where(not_empty)
 
+    def query(self, source: str) -> str:
+        """``combine`` as an SQL query, given its ``FROM`` and ``WHERE`` clauses."""
+        sums = ", ".join(f"sum({name}) AS {name}" for name in self.counts)
+        grouped = f"SELECT hour, {self.key}, {sums} {source} GROUP BY hour, {self.key}"
+        return f"SELECT * FROM ({grouped}) WHERE {next(iter(self.counts))} != 0"
+
     def stored_in(self, spark: SparkSession, folder: str) -> MergedTable:
         """The summary's own table under a folder."""
         return MergedTable(spark, f"{folder}/{self.name}", self.combine)

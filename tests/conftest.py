@@ -17,7 +17,7 @@ JVM_OPTIONS = ("-XX:+UseParallelGC", "-XX:TieredStopAtLevel=1", "-XX:ReservedCod
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with an odd offset, so that any use of local time shows."""
     settings = {
         "spark.ui.enabled": "false",
@@ -26,6 +26,7 @@ def spark() -> SparkSession:
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

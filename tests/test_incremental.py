@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from functools import partial
+from math import inf
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 
 from sealbook.catalog import FOLLOWERS, JOBS, defining_sql
 from sealbook.history.current import CurrentCredentials, CurrentSchemas
-from sealbook.ingest.load import backfill, consolidate, ingest
+from sealbook.ingest.load import backfill, consolidate, import_ledger, ingest
 from sealbook.ingest.store import LedgerStore
-from sealbook.model import ATTESTATIONS, FIRST_SLOT, SCHEMAS, TABLES, SlotRange
+from sealbook.model import ATTESTATIONS, FIRST_SLOT, ISSUES, SCHEMAS, TABLES, SlotRange
 from sealbook.sinks.batches import BatchedTables
 from sealbook.sources.blocks import read_blocks
-from sealbook.sources.ledger import open_ledger, stream_ledger
-from sealbook.streaming.attestations import AttestationStatus
+from sealbook.sources.ledger import open_ledger
+from sealbook.streaming.attestations import AttestationStatus, DistinctAttestations
 from sealbook.streaming.hours import FinalizedHours, stream_hourly_finalized
 from sealbook.streaming.monitors import IssuanceBursts, TableMonitor
 from sealbook.streaming.runs import with_retries
@@ -39,8 +40,8 @@ def land(folder, table, number, rows):
     made_up.write_table(folder / f"{table.name}.parquet" / f"{number}.parquet", table.name, rows)
 
 
-def catch_up(job, ledger):
-    with_retries(lambda: job.start(ledger).awaitTermination(), delays=[0])
+def catch_up(job, source):
+    with_retries(lambda: job.follow(source, batches=1).awaitTermination(), delays=[0])
 
 
 @pytest.fixture
@@ -82,7 +83,7 @@ def test_newest_first_arrival_and_a_crash_change_nothing(
     if SCHEMAS not in FOLLOWERS[follower].reads:
         land(tmp_path, SCHEMAS, 0, read_table(tangled, SCHEMAS.name))
 
-    run = partial(JOBS[job], spark, str(tmp_path), str(tmp_path / "result"), bytes_per_batch=1)
+    run = partial(JOBS[job], spark, str(tmp_path), str(tmp_path / "result"))
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         run()
     assert_same_rows(run(), defined_rows(job, tangled))
@@ -98,7 +99,7 @@ def test_a_claim_decides_a_tie_also_across_batches(spark, tmp_path):
     for number, issue in enumerate(issues):
         land(tmp_path / "landed", ATTESTATIONS, number, [issue])
     status = AttestationStatus(spark, str(tmp_path / "status"))
-    (row,) = status.catch_up(str(tmp_path / "landed"), bytes_per_batch=1).collect()
+    (row,) = status.catch_up(str(tmp_path / "landed"), batches=3).collect()
     assert (row.status, row.recipient, row.expiry) == ("open", "K1", START + 5)
     assert "claim_data" not in str(BatchedTables(spark, status.root).schemas)
 
@@ -114,7 +115,7 @@ def test_a_late_issue_joins_two_stored_bursts(spark, tmp_path):
     for number, (seconds, sizes) in enumerate([((0, 3_600, 5_401), [1, 1, 1]), ((1_800,), [3, 1])]):
         issues = [made_up.issue(second, "A", authority="K") for second in seconds]
         land(tmp_path, ATTESTATIONS, number, issues)
-        bursts.start(stream_ledger(spark, str(tmp_path))).awaitTermination()
+        catch_up(bursts, str(tmp_path))
         assert [row["issues"] for row in rows_of(bursts.read().orderBy("burst_start"))] == sizes
     assert bursts.catch_up(str(tmp_path)).groupBy().sum("issues").first()[0] == 4
 
@@ -130,7 +131,6 @@ def test_a_file_that_lands_with_an_old_time_is_read(spark, tmp_path):
         query = monitor.follow(str(tmp_path))
         assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
         query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
     assert monitor.read().first().total_records == 2
 
 
@@ -145,7 +145,7 @@ def test_an_hour_is_emitted_once_and_later_issues_are_set_aside(
     ]
     for number, (seconds, expected) in enumerate(deliveries):
         land(tmp_path, ATTESTATIONS, number, [made_up.issue(second, "A") for second in seconds])
-        catch_up(hours, stream_ledger(spark, str(tmp_path)))
+        catch_up(hours, str(tmp_path))
         rows = rows_of(hours.read())
         assert {(row["hour"].hour, row["status"]): row["total_issued"] for row in rows} == expected
         assert len(rows) == len(expected)
@@ -159,19 +159,45 @@ def test_finalized_late_and_open_hours_hold_every_issue_once(spark, source):
     emitted = Counter((row["hour"], row["schema_pda"], row["status"]) for row in rows_of(counts))
     assert set(emitted.values()) <= {1}
 
+    watermark, late = -inf, Counter()
+    for row in read_table(source, ATTESTATIONS.name):
+        if row["instruction_type"] in ISSUES:
+            hour = row["timestamp"].replace(minute=0, second=0)
+            late[hour, row["schema_pda"]] += hour.timestamp() + HOUR <= watermark
+            watermark = max(watermark, row["timestamp"].timestamp() - 2 * HOUR)
+    found = Counter()
+    for row in rows_of(counts):
+        if row["status"] == "late":
+            found[row["hour"], row["schema_pda"]] = row["total_issued"]
+        else:
+            assert (row["status"] == "open") == (row["hour"].timestamp() + HOUR > watermark)
+    assert found == late
+    assert late.total() or not expected
+
+
+def test_the_rows_of_one_commit_are_never_late_for_each_other(spark, tmp_path):
+    rows = [make(n * 5 * HOUR, "A") for n in range(3) for make in (made_up.issue, made_up.token)]
+    tables = {"attestations_raw": rows, "chain_blocks": [made_up.issue_block(7)]}
+    source = made_up.write_tables(tmp_path / "source", **tables)
+    store = LedgerStore(spark, str(tmp_path / "with space"), [ATTESTATIONS])
+    import_ledger(store, open_ledger(spark, source))
+    ingest(store, read_blocks(spark, source))
+    counts = stream_hourly_finalized(spark, store.root).groupBy("status").sum("total_issued")
+    assert dict(counts.collect()) == {"finalized": 4, "open": 2, "late": 1}
+
 
 def test_no_issue_is_lost_when_batches_follow_without_a_pause(spark, tangled, tmp_path, configure):
     rows = read_table(tangled, ATTESTATIONS.name)
     for number in range(4):
         land(tmp_path, ATTESTATIONS, number, rows[number::4])
-    run = partial(stream_hourly_finalized, spark, str(tmp_path), bytes_per_batch=1)
-    counts = run(state_partitions=2)
+    run = partial(stream_hourly_finalized, spark, str(tmp_path))
+    counts = run(batches=3)
     assert not counts.where("status = 'late'").isEmpty()
     expected = defined_rows("attestations_hourly_summary", tangled)
     assert_same_rows(ATTESTATIONS_ISSUED.combine(counts), expected)
 
     configure("spark.sql.files.maxPartitionBytes", 8_000)
-    assert_same_rows(run(state_partitions=1), counts)
+    assert_same_rows(run(batches=1), counts)
     patient = stream_hourly_finalized(spark, tangled, allowed_delay=1_000 * made_up.DAY)
     assert patient.where("status != 'open'").isEmpty()
 
@@ -180,29 +206,29 @@ def test_a_monitor_follows_a_store_while_ingest_fills_it(spark, tangled, tmp_pat
     store, monitor = LedgerStore(spark, str(tmp_path / "store")), TableMonitor(spark)
     for slots in (SlotRange(FIRST_SLOT + made_up.DAY), SlotRange(FIRST_SLOT)):
         ingest(store, read_blocks(spark, tangled), slots)
-        monitor.start(stream_ledger(spark, store.root)).awaitTermination()
+        catch_up(monitor, store.root)
         status = JOBS["table_status"](spark, store.root)
         assert_same_rows(monitor.read().select(*status.columns), status)
 
 
-def test_a_follower_sees_what_a_backfill_adds_and_stops_at_what_it_removes(spark, tmp_path):
+def test_an_appender_sees_what_a_backfill_adds_and_stops_at_what_it_removes(spark, tmp_path):
     def blocks_of(name, *blocks):
         return read_blocks(spark, made_up.write_tables(tmp_path / name, chain_blocks=list(blocks)))
 
-    store, monitor = LedgerStore(spark, str(tmp_path / "store")), TableMonitor(spark)
+    store, appender = LedgerStore(spark, str(tmp_path / "store")), DistinctAttestations(spark)
     ingest(store, blocks_of("one", made_up.issue_block(5)))
     backfill(store, blocks_of("ten", *map(made_up.issue_block, range(10))), SlotRange())
-    assert monitor.catch_up(store.root).first().total_records == 10
+    assert appender.catch_up(store.root, batches=1).count() == 10
 
     backfill(store, blocks_of("emptied", made_up.block(5, [])), SlotRange())
     with pytest.raises(StreamingQueryException, match="cannot take rows back"):
-        monitor.catch_up(store.root)
+        appender.catch_up(store.root)
 
-    rebuilt = TableMonitor(spark)
+    rebuilt = DistinctAttestations(spark)
     for second in (10, 11):
         consolidate(store)
         ingest(store, blocks_of(f"later{second}", made_up.issue_block(second)))
-        assert rebuilt.catch_up(store.root).first().total_records == second
+        assert rebuilt.catch_up(store.root, batches=1).count() == second
 
 
 def test_followed_summaries_equal_those_of_the_backfilled_ledger(spark, source, tmp_path):

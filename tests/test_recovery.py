@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,9 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sealbook.audits.rewrites import compact_ledger, differing_tables
-from sealbook.ingest.load import backfill, consolidate, import_ledger, ingest
-from sealbook.ingest.store import LedgerStore
-from sealbook.model import ATTESTATIONS, FIRST_SLOT, TABLES, SlotRange
+from sealbook.ingest.load import backfill, consolidate, import_ledger, ingest, resume
+from sealbook.ingest.store import QUARANTINE, LedgerStore
+from sealbook.model import ATTESTATIONS, EVENTS, FIRST_SLOT, TABLES, SlotRange
+from sealbook.operators.pruning import buckets_around
+from sealbook.reports.activity import closure_patterns
+from sealbook.sinks.batches import BatchedTables
 from sealbook.sinks.folders import Folder
 from sealbook.sources.blocks import read_blocks, stream_blocks
 from sealbook.sources.ledger import Ledger, open_ledger
@@ -38,7 +43,7 @@ def frame_of(spark, tmp_path_factory):
 
 def assert_files_are_ordered(folder):
     for table in TABLES:
-        files = list(Path(folder).glob(f"**/{table.name}*/*.parquet"))
+        files = list(Path(folder).glob(f"**/{table.name}*/**/part-*.parquet"))
         assert files
         for file in files:
             keys = [(row["slot"], row[table.key]) for row in pq.read_table(file).to_pylist()]
@@ -147,6 +152,50 @@ def test_repeated_and_adjoining_backfills_equal_one(spark, store, tangled):
     assert_files_are_ordered(store.root)
 
 
+@pytest.mark.parametrize(("most", "neighbours"), [(9, []), (2, [5])], ids=["slots", "buckets"])
+def test_no_row_between_two_replaced_buckets_is_written_again(
+    store, frame_of, monkeypatch, most, neighbours
+):
+    monkeypatch.setattr("sealbook.ingest.store.buckets_around", partial(buckets_around, most=most))
+    blocks = {second: made_up.issue_block(second) for second in (4, 5, 6, 900, 50_000, 900_000)}
+    ingest(store, frame_of(list(blocks.values())))
+    wrong = {second: blocks[second] | {"transactions": []} for second in (4, 6, 900_000)}
+    backfill(store, frame_of(list(wrong.values())), SlotRange())
+
+    stored = BatchedTables(store.spark, store.root)
+    written = stored.read(ATTESTATIONS.name, stored.history()[-1:]).collect()
+    assert sorted(row.slot - FIRST_SLOT for row in written) == sorted([*wrong, *neighbours])
+    assert_store_holds(store, plain_chain.decode((blocks | wrong).values())[0])
+
+
+def test_resume_rolls_each_table_back_to_its_own_mark(spark, store, frame_of):
+    def block(second):
+        calls = [made_up.issue_data(), b"\xe4", b"\x06"]
+        return made_up.block(second, [made_up.call(data, [n], []) for n, data in enumerate(calls)])
+
+    def seconds(name):
+        return sorted(row.slot - FIRST_SLOT for row in store.read(name).collect())
+
+    # A backfill acknowledges nothing. The sink then does, but only for its table and up to slot 2.
+    backfill(store, frame_of([block(1), block(3)]), SlotRange())
+    ingest(LedgerStore(spark, store.root, [ATTESTATIONS]), frame_of([block(2)]), pipe_id="sink")
+    resume(store, frame_of([]))
+    assert [*map(seconds, (ATTESTATIONS.name, QUARANTINE, EVENTS.name))] == [[1, 2], [1, 2], []]
+
+    resume(store, frame_of([*map(block, (1, 2, 3))]))
+    assert [*map(seconds, (ATTESTATIONS.name, QUARANTINE, EVENTS.name))] == [[1, 2, 3]] * 3
+
+
+def test_a_report_on_closes_opens_no_file_of_issues(spark, tangled, tmp_path, capsys):
+    import_ledger(LedgerStore(spark, str(tmp_path), [ATTESTATIONS]), open_ledger(spark, tangled))
+    files = list(tmp_path.glob("*/attestations_raw/instruction_type=create*/*.parquet"))
+    for file in files:
+        file.write_text("made-up damage")
+    (report := closure_patterns(spark, str(tmp_path))).explain("formatted")
+    assert re.search(r"PartitionFilters: \[instruction_type", capsys.readouterr().out)
+    assert files and report.collect() == closure_patterns(spark, tangled).collect()
+
+
 def test_a_ledger_is_not_imported_over_ingested_rows(spark, store, frame_of, tangled):
     ingest(store, frame_of([made_up.issue_block(1)]))
     with pytest.raises(ValueError, match="already holds"):

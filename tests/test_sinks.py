@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from sealbook.model import ALL_SLOTS, LONG, TEXT, SlotRange, struct_of
 from sealbook.sinks.batches import Batch, BatchedTables
 from sealbook.sinks.folders import materialize, scratch, work_folder
-from sealbook.sinks.merged_table import MergedTable
+from sealbook.sinks.merged_table import MergedTable, greatest_per
 from sealbook.sinks.text import as_text_table
 
 SLOT = struct_of(slot=LONG)
@@ -114,6 +114,18 @@ def test_merged_changes_are_folded_in_when_due(spark, tmp_path, small_bytes, siz
         assert len(BatchedTables(spark, str(tmp_path)).current()) == expected_parts
 
 
+def test_voided_keys_start_again_also_when_batches_are_folded(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), greatest_per("slot"), 0, max_pending=2, key="slot")
+    table.merge(slots(spark, 50_000).selectExpr("slot", "9 AS n"))
+    steps = [((0, 2), {0: 1, 2: 9}), (None, {0: 2, 2: 9}), ((2, 3), {0: 3}), (None, {0: 4})]
+    for n, (voided, expected) in enumerate(steps, start=1):
+        change = slots(spark, 1).selectExpr("slot", f"{n} AS n")
+        for _ in range(2):
+            table.merge(change, f"step-{n}", voids=voided and slots(spark, *voided))
+        assert dict(table.read().where("slot < 3").collect()) == expected
+    assert BatchedTables(spark, str(tmp_path)).current()[0].number == 1
+
+
 def test_scratch_removes_its_own_files_and_no_others(spark):
     lasting = materialize(slots(spark, 3))
     with scratch(spark) as keep:
