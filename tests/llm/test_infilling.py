@@ -51,7 +51,11 @@ def by_slicing(row, infilling):
 
 @pytest.mark.parametrize(
     "infilling",
-    [Infilling(seed=7), Infilling(percent=60, spm_percent=20, unit_end=" "), Infilling(unit_end="")],
+    [
+        Infilling(seed=7),
+        Infilling(percent=60, spm_percent=20, unit_end=" "),
+        Infilling(unit_end=""),
+    ],
     ids=["lines", "words", "code points"],
 )
 def test_texts_are_cut_as_by_slicing_and_restored(spark, infilling):
