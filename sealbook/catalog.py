@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from sealbook.analytics import adoption, claims, closure_risk, estimates, networks, segments
 from sealbook.audits import completeness, issuance, lateness, reconciliation, rewrites
-from sealbook.history import current, facts, fills, holdings, outlook, signers, versions
-from sealbook.ingest import inspection, jobs, lines
+from sealbook.history import current, facts, fills, holdings, masking, outlook, signers, versions
+from sealbook.ingest import inspection, jobs, landing, lines
 from sealbook.plans import bundles, full_run
 from sealbook.reports import activity, authorities, content, health, schemas, tokens
-from sealbook.streaming import attestations, blocks, hours, monitors
+from sealbook.streaming import attestations, blocks, hours, monitors, sync
 from sealbook.streaming.job import LedgerStream
 from sealbook.summaries import hourly, reach
 
@@ -33,7 +33,9 @@ _JOBS: tuple[Job, ...] = (
     jobs.catch_up_shared_store,
     lines.validate_block_lines,
     lines.ingest_block_lines,
+    landing.land_instructions,
     inspection.instruction_census,
+    inspection.calling_programs,
     inspection.decode_close_events,
     hourly.credentials_summary,
     hourly.schemas_summary,
@@ -73,6 +75,8 @@ _JOBS: tuple[Job, ...] = (
     full_run.ingest_then_full_analytics,
     full_run.ingest_then_audit,
     full_run.stream_follow_backfills,
+    full_run.stream_retract_corrections,
+    full_run.publish_sql_catalog,
     fills.fill_credential_history,
     fills.fill_schema_history,
     fills.fill_close_schema,
@@ -88,6 +92,7 @@ _JOBS: tuple[Job, ...] = (
     current.upsert_attestation_status,
     versions.schema_field_changes,
     facts.publish_issue_facts,
+    masking.publish_masked_issues,
     completeness.validate_ledger,
     completeness.orphan_references,
     completeness.ledger_slot_gaps,
@@ -116,6 +121,7 @@ _JOBS: tuple[Job, ...] = (
     segments.authority_segments,
     segments.schema_use_cases,
     blocks.stream_ingest,
+    sync.stream_sync_log,
     hours.stream_hourly_summaries,
     hours.stream_hourly_finalized,
     attestations.stream_dedup_replay,

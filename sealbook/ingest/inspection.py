@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sealbook.functions import wire
-from sealbook.ingest.decode import DOTTED_ADDRESS, PLACE, instruction_type
+from sealbook.functions.measures import count_addresses
+from sealbook.ingest.decode import (
+    DOTTED_ADDRESS,
+    FOREIGN,
+    PLACE,
+    account,
+    committed_instructions,
+    decode_instructions,
+    instruction_type,
+)
 from sealbook.model import CLOSES, EMIT_EVENT, INDEXED_SLOTS, PROGRAM_ID
 from sealbook.sources.blocks import instructions_of, read_blocks
 
@@ -20,7 +29,7 @@ def instruction_census(spark: SparkSession, source: str, program_id: str = PROGR
 
     Nothing is decoded but the first byte. Instructions of other programs have the type 'foreign'.
     """
-    own_type = F.when(F.col("program_id") == program_id, instruction_type()).otherwise("foreign")
+    own_type = F.when(F.col("program_id") == program_id, instruction_type()).otherwise(FOREIGN)
     instructions = instructions_of(read_blocks(spark, source)).select(
         *PLACE,
         F.expr("coalesce(program_id, '') AS program_id"),
@@ -40,6 +49,48 @@ def instruction_census(spark: SparkSession, source: str, program_id: str = PROGR
     )
 
 
+def calling_programs(spark: SparkSession, source: str, program_id: str = PROGRAM_ID) -> DataFrame:
+    """Through which programs the records come, per instruction type, and for how many credentials.
+
+    A record is ``direct`` if its transaction calls the attestation program itself. Otherwise its
+    ``entry_program`` is that of the top-level instruction above it, or '' if the block lacks that.
+    ``share`` is the part of the type's records. Only places, types and programs are shuffled.
+    """
+    blocks = read_blocks(spark, source).where(INDEXED_SLOTS.covers())
+    records = (
+        decode_instructions(committed_instructions(blocks, program_id))
+        .where("reason IS NULL")
+        .selectExpr(*PLACE, "instruction_type", f"{account('credential_pda')} AS credential_pda")
+        .distinct()
+        .withColumn("entry", F.substring_index("instruction_address", ".", 1))
+        .withColumn("direct", F.col("entry") == F.col("instruction_address"))
+    )
+    has_inner_call = F.exists(
+        "instructions",
+        lambda call: (call.program_id == program_id) & (F.size(call.instruction_address) > 1),
+    )
+    entries = (
+        instructions_of(blocks.where(has_inner_call))
+        .where("size(instruction_address) = 1")
+        .selectExpr("slot", "transaction_index", f"{DOTTED_ADDRESS} AS entry", "program_id")
+        .distinct()
+    )
+    entry_program = F.coalesce(F.when(F.col("direct"), program_id), "program_id", F.lit(""))
+    of_type = F.sum("records").over(Window.partitionBy("instruction_type"))
+    return (
+        records.join(entries, ["slot", "transaction_index", "entry"], "left")
+        .groupBy(entry_program.alias("entry_program"), "direct", "instruction_type")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("slot", "transaction_index").alias("transactions"),
+            count_addresses("credential_pda").alias("credentials"),
+            F.min("slot").alias("first_slot"),
+            F.max("slot").alias("last_slot"),
+        )
+        .withColumn("share", F.col("records") / of_type)
+    )
+
+
 def decode_close_events(
     spark: SparkSession, source: str, program_id: str = PROGRAM_ID
 ) -> DataFrame:

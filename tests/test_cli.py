@@ -72,8 +72,10 @@ def test_from_landed_blocks_to_reports(spark, run, tmp_path):
     assert run("resume", blocks, store) == [f"resumed after slot {FIRST_SLOT + 2}"]
     run("backfill", blocks, store, "--last-slot", FIRST_SLOT)
     assert stored_issues() == 4
+    run("register", store, "from_the_command_line")
     run("stream", blocks, store)
     run("consolidate", store)
+    assert spark.newSession().table("from_the_command_line.attestations_raw").count() == 5
     assert stored_issues() == 5
     assert run("sql", store, "SELECT total_issued FROM attestations_hourly_summary")[1:] == ["5"]
     assert sum(line.startswith("=== ") for line in run("bundle", store, "health_check")) == 8

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
@@ -10,11 +13,15 @@ from sealbook.analytics.claims import claim_json_fields
 from sealbook.audits.reconciliation import REPAIRS, reconcile_with_blocks, repair_ledger
 from sealbook.history.current import upsert_attestation_status
 from sealbook.ingest import jobs, lines
-from sealbook.ingest.inspection import decode_close_events, instruction_census
+from sealbook.ingest.inspection import calling_programs, decode_close_events, instruction_census
+from sealbook.ingest.landing import InstructionTable, is_selected, land_instructions
+from sealbook.ingest.load import resume
 from sealbook.ingest.store import QUARANTINE, LedgerStore
 from sealbook.model import ATTESTATIONS, CLOSES, FIRST_SLOT, ISSUES, PROGRAM_ID, TABLES
 from sealbook.sinks.batches import BatchedTables
+from sealbook.sources.blocks import read_blocks
 from sealbook.streaming.blocks import stream_ingest
+from sealbook.streaming.sync import stream_sync_log
 from tests.support import made_up, plain_chain
 from tests.support.compare import assert_same_rows, grouped, pick, read_table
 from tests.support.made_up import as_line
@@ -79,6 +86,7 @@ def test_the_five_sinks_share_one_store(spark, tangled, store):
         jobs.sink_table(spark, tangled, table, store.root)
     records, quarantined = plain_chain.decode(read_table(tangled, "chain_blocks"))
     jobs.ingest_blocks(spark, tangled, store.root)
+    resume(store, read_blocks(spark, tangled).limit(0))
     assert store.version() == len(TABLES)
     assert_store_holds(store, records)
     assert_same_rows(store.read(QUARANTINE), quarantined)
@@ -141,10 +149,97 @@ def test_the_tangled_blocks_have_every_type_and_every_defect(tangled):
 def test_stream_ingest(spark, source, blocks, store):
     records, quarantined = plain_chain.decode(blocks)
     assert_same_rows(stream_ingest(spark, source, store.root), pick(records, RECORD))
+    assert len(list(Path(store.root).glob("_checkpoint/commits/[0-9]"))) == (3 if blocks else 0)
     assert_store_holds(store, records)
     assert_same_rows(store.read(QUARANTINE), quarantined)
 
 
+def test_stream_sync_log(spark, source, blocks, store):
+    indexed = {block["slot"] - FIRST_SLOT: block for block in blocks if block["slot"] >= FIRST_SLOT}
+    ranged = [indexed[place] | {"range": place // 2_160_000} for place in sorted(indexed)]
+    expected, total, newest = [], 0, max((block["block_time"] for block in ranged), default=0)
+    for number, (_, batch) in enumerate(grouped(ranged, "range"), start=1):
+        records, quarantined = map(len, plain_chain.decode(batch))
+        expected.append(
+            {
+                "batch_number": number,
+                "first_slot": batch[0]["slot"],
+                "acked_slot": batch[-1]["slot"],
+                "blocks": len(batch),
+                "records": records,
+                "quarantined": quarantined,
+                "total_records": (total := total + records),
+                "seconds_behind": newest - max(block["block_time"] for block in batch),
+            }
+        )
+    for _ in range(2):
+        assert_same_rows(stream_sync_log(spark, source, store.root), expected)
+    assert store.version() == len(expected)
+    assert_store_holds(store, plain_chain.decode(blocks)[0])
+
+
+def test_land_instructions(spark, source, blocks, tmp_path):
+    records, quarantined = plain_chain.decode(blocks)
+    quarantined = [row for row in quarantined if row["instruction_type"] != "unknown"]
+    outcomes = {
+        itemgetter(*PLACE)(row): outcome
+        for outcome, rows in (("stored", records), ("quarantined", quarantined))
+        for row in rows
+    }
+
+    def landed(call):
+        place, data = plain_chain.place_of(call), (call["data"] or b"").hex()
+        facts = {"committed": bool(call["is_committed"]), "first_byte": data[:2], "data_hex": data}
+        return call | place | facts | {"outcome": outcomes.get(tuple(place.values()), "skipped")}
+
+    for _ in range(2):
+        found = land_instructions(spark, source, str(tmp_path))
+    assert_same_rows(found, pick(map(landed, plain_chain.instructions(blocks)), found.columns))
+    assert_store_holds(store := LedgerStore(spark, str(tmp_path / "ledger")), records)
+    assert_same_rows(store.read(QUARANTINE), quarantined)
+
+
+def test_landing_adds_only_new_blocks_and_selection_reaches_the_scan(
+    spark, tangled, tmp_path, capsys, configure
+):
+    table, blocks = InstructionTable(spark, str(tmp_path)), read_blocks(spark, tangled)
+    table.land(blocks.where("slot % 2 = 0"))
+    table.land(blocks)
+    instructions = plain_chain.instructions(read_table(tangled, "chain_blocks"))
+    assert table.read().count() == len(instructions)
+
+    configure("spark.sql.maxMetadataStringLength", 2_000)
+    table.read().where(is_selected([ATTESTATIONS])).explain("formatted")
+    plan = capsys.readouterr().out
+    (pushed,) = re.findall("PushedFilters: .*", plan)
+    assert f"EqualTo(program_id,{PROGRAM_ID})" in pushed
+    assert "In(first_byte, [06,07,0a,0b])" in pushed
+    assert "PartitionFilters: [shelf" in plan
+
+
+def test_calling_programs(spark, source, blocks):
+    calls = plain_chain.instructions(blocks)
+    programs = {tuple(plain_chain.place_of(call).values()): call["program_id"] for call in calls}
+    records = plain_chain.decode(blocks)[0]
+    for row in records:
+        entry, *inner = row["instruction_address"].split(".")
+        program = programs.get((row["slot"], row["transaction_index"], entry))
+        row |= {"direct": not inner, "entry_program": program or ""}
+    per_type = Counter(row["instruction_type"] for row in records)
+    expected = [
+        key
+        | slot_bounds(rows)
+        | {
+            "records": len(rows),
+            "transactions": len({(row["slot"], row["transaction_index"]) for row in rows}),
+            "credentials": len({row.get("credential_pda", "") for row in rows} - {""}),
+            "share": len(rows) / per_type[key["instruction_type"]],
+        }
+        for key, rows in grouped(records, "entry_program", "direct", "instruction_type")
+    ]
+    assert_same_rows(calling_programs(spark, source), expected)
+
+
 def test_resume_from_cursor(spark, source, blocks, store):
     cursor, before = cursor_in(source), ledger_rows(source)
     kept = [row for row in before if row["slot"] <= cursor]
