@@ -24,8 +24,8 @@ from sealbook.sinks.folders import materialize
 _HAS_WORD = r"[\p{L}\p{M}\p{N}]"
 _PLACE = [*IDENTITY, "line"]
 
-# Votes are counted in 15 lanes of four bits, so one sum decides 15 bits for up to 15 voters.
-_LANES = int("1" * 15, 16)
+# A sum counts the votes on 12 bits in lanes of four bits each, and above them the voters.
+_LANES, _ONE_VOTER = int("1" * 12, 16), 1 << 48
 _MOST_VOTERS = 15
 _SUMS_PER_BLOCK = 3
 
@@ -61,29 +61,6 @@ class LineMatching:
         """SQL for a length band. In band b, a block hears one word in 2^b: one or two quorums."""
         return f"greatest(length(bin(bigint({words}) div {self.quorum})) - 1, 1)"
 
-    def keys(self, hashes: str) -> Column:
-        """The blocks of a line with these distinct word hashes, in its partners' length bands.
-
-        Each run of 2^b blocks divides all words among itself, by b further bits of their hashes.
-        """
-        size = f"size({hashes})"
-        bands = f"sequence({self.band(f'{size} * {self.similarity}D')}, {self.band(size)})"
-        deal, seats = "(shiftright(block, band) * band)", "((1L << band) - 1)"
-        blocks = f"""transform(sequence(0, {self.blocks - 1}),
-            block -> struct({seats} << {deal} AS mask, (block & {seats}) << {deal} AS seat))"""
-        # The head start makes a lane reach its top bit just if over half of the voters say so.
-        head_start = f"{_LANES}L * (7 - size(voters) div 2)"
-        votes = (f"(shiftright(hash, {n}) & {_LANES}L)" for n in range(_SUMS_PER_BLOCK))
-        majorities = (
-            f"aggregate(voters, {head_start}, (sum, hash) -> sum + {vote}) & {8 * _LANES}L"
-            for vote in votes
-        )
-        quorum = f"least({self.quorum}, greatest({size} div 2, 2))"
-        return F.expr(f"""flatten(transform({bands}, band -> transform(
-            transform({blocks}, block -> filter({hashes}, hash -> hash & block.mask = block.seat)),
-            (voters, block) -> if(size(voters) BETWEEN {quorum} AND {_MOST_VOTERS},
-                xxhash64(band, block, {", ".join(majorities)}), NULL))))""")
-
     def sketches_are_near(self, left: Column, right: Column) -> Column:
         """A bit that only one line has stands for a word of it that matches none of the other."""
         longer = F.greatest(left["length"], right["length"])
@@ -156,8 +133,8 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     texts = docs.select(*identity(), "text")
     edits = matching.allowed_edits(F.length("content"))
     with workspace(docs.sparkSession) as keep:
-        lines = keep(_distinct_lines(texts, matching))
-        places = lines.select("node", *_PLACE)
+        lines = keep(_simhashed(_distinct_lines(texts), matching))
+        places = lines.where("is_own_band").select("node", *_PLACE)
         groups = linked_groups(
             _shared_blocks(lines, keep),
             lambda nodes: _described(texts, places.join(nodes, "node")),
@@ -173,27 +150,63 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         return materialize(kept.agg(F.collect_list("line").alias("firsts")))
 
 
-def _word_hashes(line: Column | str) -> Column:
-    return F.transform(terms(line), lambda word: F.xxhash64(word)).alias("words")
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """The first place, ``rank`` and ``words`` of each distinct line, under two hashes of it."""
+    return (
+        texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+        .where(F.col("raw").rlike(_HAS_WORD))
+        .groupBy(F.xxhash64("raw").alias("node"), F.xxhash64(F.lit(1), "raw").alias("check"))
+        .agg(F.min(F.struct(*_PLACE)), -F.count("*"), F.first("raw"))
+        .toDF("node", "check", "place", "rank", "raw")
+        .select("node", "check", "place.*", "rank", terms("raw").alias("words"))
+    )
 
 
-def _distinct_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each distinct line with words as a ``node``, with its first place, ``rank`` and ``keys``.
+def _simhashed(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The blocks of each line as ``keys``, in its own length band and that of shorter partners.
 
-    A line without a usable block has a hash of its words as its only key.
+    In band b, each run of 2^b blocks divides the line's distinct words among itself, by b further
+    bits of their hashes. A line without a usable block has a hash of its words as its only key.
+    The lines are already dealt out by their hashes, so the votes are counted without a shuffle.
     """
-    blocks = F.lit([0]).cast("array<long>") if matching.exhaustive else matching.keys("hashes")
+    blocks, sums = range(matching.blocks), range(_SUMS_PER_BLOCK)
+
+    # A block hears the words whose hash shows its seat under its mask.
+    seating, seats = {}, "((1L << band) - 1)"
+    for block in blocks:
+        deal = f"(shiftright({block}, band) * band)"
+        seating[f"mask{block}"] = F.expr(f"{seats} << {deal}")
+        seating[f"seat{block}"] = F.expr(f"({block} & {seats}) << {deal}")
+    heard = (f"if(hash & mask{n} = seat{n}, -1L, 0L) AS heard{n}" for n in blocks)
+    votes = (f"(shiftright(hash, {n}) & {_LANES}) | {_ONE_VOTER} AS vote{n}" for n in sums)
+    tallies = (", ".join(f"sum(vote{n} & heard{block}) AS s{n}" for n in sums) for block in blocks)
+
+    # The head start makes a lane reach its top bit just if over half of the voters say so.
+    voters = f"(tally.s0 div {_ONE_VOTER})"
+    bits = (f"(tally.s{n} + {_LANES} * (7 - {voters} div 2)) & {8 * _LANES}" for n in sums)
+    keys = f"""transform(tallies, (tally, block) -> if(
+        quorum <= {voters} AND {voters} <= {_MOST_VOTERS},
+        xxhash64(band, block, {voters}, {", ".join(bits)}), NULL))"""
+
+    size, line = "size(vocabulary)", ("node", "check", *_PLACE, "rank", "spelling")
+    bands = f"sequence({matching.band(f'{size} * {matching.similarity}D')}, {matching.band(size)})"
     return (
-        texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-        .where(F.col("raw").rlike(_HAS_WORD))
-        .groupBy(F.xxhash64("raw").alias("high"), F.xxhash64(F.lit(1), "raw").alias("low"))
-        .agg(F.min(F.struct(*_PLACE)), -F.count("*"), F.first("raw"))
-        .toDF("high", "low", "place", "rank", "raw")
-        .select("place.*", "rank", _word_hashes("raw"))
-        .withColumn("hashes", F.array_distinct("words"))
-        .withColumn("keys", F.array_compact(blocks))
-        .withColumn("keys", F.expr("if(size(keys) > 0, keys, array(xxhash64(words)))"))
-        .select(F.monotonically_increasing_id().alias("node"), *_PLACE, "rank", "keys")
+        lines.withColumn("spelling", F.xxhash64("words"))
+        .withColumn("vocabulary", F.array_distinct("words"))
+        .withColumn("band", F.explode(F.expr(bands)))
+        .withColumn("is_own_band", F.expr(f"band = {matching.band(size)}"))
+        .withColumn("quorum", F.expr(f"least({matching.quorum}, greatest({size} div 2, 2))"))
+        .withColumns(seating)
+        .withColumn("word", F.explode_outer("vocabulary"))
+        .withColumn("hash", F.xxhash64("word"))
+        .selectExpr("*", *votes, *heard)
+        .groupBy(*line, "band", "is_own_band", "quorum")
+        .agg(F.array(*(F.expr(f"struct({tally})") for tally in tallies)).alias("tallies"))
+        # Through a generator, or the lambda behind this would take the sums out of compiled code.
+        .withColumn("tallies", F.explode(F.array("tallies")))
+        .withColumn("keys", F.array_compact(F.expr("array(0L)" if matching.exhaustive else keys)))
+        .withColumn("keys", F.expr("if(size(keys) = 0 AND is_own_band, array(spelling), keys)"))
+        .select("node", *_PLACE, "rank", "is_own_band", "keys")
     )
 
 
@@ -224,6 +237,6 @@ def _described(texts: DataFrame, places: DataFrame) -> DataFrame:
         .select("wanted", F.split("text", "\n").alias("lines"))
         .selectExpr("inline(transform(wanted, w -> struct(w.node, lines[w.line] AS raw)))")
         .dropDuplicates(["node"])
-        .select("node", _word_hashes("raw"))
+        .select("node", F.transform(terms("raw"), lambda word: F.xxhash64(word)).alias("words"))
         .select("node", sketch.alias("sketch"), content.alias("content"))
     )

@@ -41,8 +41,8 @@ def blocks_of(words, matching=LineMatching()):
             deal, seat = divmod(block, 2**band)
             voters = [each for each in hashes if (each >> deal * band) % 2**band == seat]
             if min(matching.quorum, max(len(hashes) // 2, 2)) <= len(voters) <= 15:
-                votes = (sum(v >> bit & 1 for v in voters) for bit in range(60) if bit % 4 < 3)
-                blocks.add((band, block, *(2 * ayes > len(voters) for ayes in votes)))
+                votes = (sum(v >> bit & 1 for v in voters) for bit in range(48) if bit % 4 < 3)
+                blocks.add((band, block, len(voters), *(2 * ayes > len(voters) for ayes in votes)))
     return {None} if matching.exhaustive else blocks or {words}
 
 
