@@ -47,7 +47,8 @@ class QualityRules:
 
     Its log-perplexity may lie up to ``below`` spreads under its language's lower quartile, and up
     to ``above`` spreads over the upper one. The spread is the distance between the quartiles, but
-    at least ``least_spread``, so that a corpus of many copies still has room for other texts.
+    at least ``least_spread`` and 2% of the upper one, so that a corpus of many copies still has
+    room for other texts.
     """
 
     least_words: int = 50
@@ -71,7 +72,7 @@ def judge_quality(
     and lies inside the band, bounds included, which the passing rows of its ``lang`` set.
 
     Perplexity is per word with a letter or digit, so stray symbols add surprise but no length.
-    A word counts once for each 32 bytes that it begins, so very long ones do not decide. Rows are
+    A word of over 32 bytes counts as one per 32 bytes, so very long ones do not decide. Rows are
     judged by ``log_perplexity``, which stays finite where the perplexity itself overflows.
 
     Without a ``model`` of trusted texts, one is trained on these documents, all of them and whole.
@@ -92,16 +93,17 @@ def judge_quality(
         scored_as = language(~half)
 
     def measure(block: pa.RecordBatch) -> pa.RecordBatch:
-        counts, spoken_words = _count(block["text"])
+        counts, spoken_bytes = _count(block["text"])
         keys = {"doc_id": block["doc_id"], "band": block["band"]}
-        return pa.record_batch({**keys, **counts, "spoken_words": spoken_words})
+        return pa.record_batch({**keys, **counts, "spoken_bytes": spoken_bytes})
 
     texts = docs.select(F.col("doc_id").cast("long"), language().alias("band"), scored_as, text)
-    columns = ", ".join(f"{name} long" for name in ("doc_id", "band", *COUNTS, "spoken_words"))
+    columns = ", ".join(f"{name} long" for name in ("doc_id", "band", *COUNTS, "spoken_bytes"))
     repetitive = f"100 * n_repeat_words > {rules.repeated_percent} * n_words"
     failed = f"n_words < {rules.least_words} OR {repetitive}"
+    per_word = f"surprise / greatest(spoken_bytes / {_WORD_BYTES}, 1)"
     measured = model.score(texts, measure, columns, broadcast_bytes).withColumns(
-        {"surprise": F.expr("surprise / greatest(spoken_words, 1)"), "base_failed": F.expr(failed)}
+        {"surprise": F.expr(per_word), "base_failed": F.expr(failed)}
     )
 
     judged = salted_join(measured, materialize(_bands(measured, rules)), "band", "doc_id", "left")
@@ -120,7 +122,7 @@ def judge_quality(
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Values of any size are rounded to a part in a thousand, so their histogram stays small."""
     rounded = F.expm1(F.round(F.log1p("surprise"), 3))
-    spread = f"greatest(quartiles[1] - quartiles[0], {rules.least_spread}D, quartiles[1] / 1000)"
+    spread = f"greatest(quartiles[1] - quartiles[0], {rules.least_spread}D, quartiles[1] / 50)"
     return (
         measured.where("NOT base_failed")
         .groupBy("band")
@@ -134,7 +136,7 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _count(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The five counts of each text, and its length in words that have a letter or digit."""
+    """The five counts of each text, and the padded bytes of its words with a letter or digit."""
 
     def per_text(flags: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(flags), offsets(sizes)))
@@ -146,7 +148,7 @@ def _count(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
     word_chars = np.diff(offsets(pc.utf8_length(words).to_numpy())[offsets(n_words)])
     words = words.dictionary_encode()
     is_spoken = np.asarray(pc.match_substring_regex(words.dictionary, r"[\pL\pN]"))
-    spoken = (is_spoken * -(-byte_lengths(words.dictionary) // _WORD_BYTES))[words.indices]
+    spoken = (is_spoken * np.maximum(byte_lengths(words.dictionary), _WORD_BYTES))[words.indices]
 
     is_symbol = np.isin(np.arange(256), list(_SYMBOLS))
     n_symbols = per_text(is_symbol[from_binary(texts, np.uint8)], byte_lengths(texts))
