@@ -57,7 +57,7 @@ def linked_groups(
     """
     paired = _with_pivots(members.withColumn("group", F.col("node")), keep)
     nodes = paired.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    contents = keep(contents_of(nodes))
+    contents = keep(contents_of(nodes).select("node", "sketch", "content"))
     groups = contents.select("node", F.col("node").alias("group"))
 
     def merged(groups: DataFrame, pairs: DataFrame) -> DataFrame:
