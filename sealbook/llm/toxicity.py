@@ -4,15 +4,17 @@ FTRL-proximal (McMahan et al., "Ad click prediction: a view from the trenches",
 feature its own learning rate, so a rare slur is learned from few examples, and its L1 term leaves
 most weights at exactly zero. The rest are small enough to broadcast, so scoring needs no shuffle.
 
-All features are hashed into a fixed array of *cells*, which bounds everything that training sends
-to the driver or broadcasts. A cell that a text has takes the value of its log-count ratio between
-the classes (Wang and Manning, 2012), so one insult counts as much in a book as in a post.
+All features are hashed into a fixed array of *cells*. Their state is a stored table, and only the
+weights that are not zero reach the driver. A cell that a text has takes the value of its log-count
+ratio between the classes (Wang and Manning, 2012), so an insult counts as much in a book as in a
+post.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,6 @@ from pyspark.sql import functions as F
 
 from sealbook.llm.arrays import (
     block_slices,
-    from_binary,
     hash_strings,
     offsets,
     owners,
@@ -34,7 +35,7 @@ from sealbook.llm.arrays import (
     window_hashes,
     window_starts,
 )
-from sealbook.llm.corpus import draws, text_or_empty, valid_texts, workspace
+from sealbook.llm.corpus import Keep, draws, text_or_empty, valid_texts, workspace
 
 # The places of a feature's words, and how many cells such features share: single words, word pairs,
 # and pairs that skip one word. Kept apart, the countless pairs cannot take on an insult's weight.
@@ -42,14 +43,14 @@ PATTERNS = {(0,): 1 << 20, (0, 1): 1 << 19, (0, 2): 1 << 19}
 
 # The intercept is one more cell, which every example has.
 INTERCEPT = sum(PATTERNS.values())
-CELLS = INTERCEPT + 1
 
-# An example is stored as the low 16 bits of its cells, and their number on each page of 2^16.
-_PAGES = (INTERCEPT >> 16) + 1
+# Cells lie on pages of 2^16. An example is stored as their low bits and their number per page.
+_PAGE = 1 << 16
+_PAGES = INTERCEPT // _PAGE + 1
+CELLS = _PAGES * _PAGE
 
 # A block makes several features for each word, so it is smaller than other operators' blocks.
 _BLOCK_BYTES = 1 << 20
-_SUM_PARTS = 32
 
 Examples = Iterable[tuple[np.ndarray, bool]]
 
@@ -110,7 +111,11 @@ class ToxicityModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
-        table = spark.read.parquet(path).toArrow()
+        return cls.of(spark.read.parquet(path))
+
+    @classmethod
+    def of(cls, weights: DataFrame) -> ToxicityModel:
+        table = weights.toArrow()
         bias = table.filter(table["feature"].is_null())["weight"].to_numpy().sum()
         table = table.drop_null().sort_by("feature")
         return cls(table["feature"].to_numpy(), table["weight"].to_numpy(), float(bias))
@@ -146,15 +151,14 @@ class Ftrl:
         moved = (own.squares != self.squares) & (np.abs(own.pull) > self.training.l1)
         return np.stack([own.pull - self.pull, own.squares - self.squares, moved])
 
-    def after(self, pull: np.ndarray, squares: np.ndarray, movers: np.ndarray) -> Ftrl:
-        """The learner with the summed ``progress`` of several shards.
+    def after(self, pull: np.ndarray, squares: np.ndarray, movers: np.ndarray) -> np.ndarray:
+        """The inputs and accumulators after the summed ``progress`` of several shards.
 
         Shards that moved a weight have each corrected the same error, so their steps are averaged.
         Evidence that was too rare to move it in any shard adds up, and meets the L1 term only once.
         """
         share = 1 / np.maximum(movers, 1)
-        accumulators = self.pull + share * pull, self.squares + share * squares
-        return Ftrl(self.training, self.inputs, *accumulators)
+        return np.stack([self.inputs, self.pull + share * pull, self.squares + share * squares])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -196,12 +200,9 @@ def train_toxicity(
         if copies > 1:
             repeated = examples.where("copies > 1").dropDuplicates(["doc_id"])
             examples = examples.where("copies = 1").unionByName(repeated)
-        learner = _fit(keep(_encoded(examples)), count, toxic, training)
-
-    used = np.flatnonzero(np.abs(learner.pull[:INTERCEPT]) > training.l1)
-    weights = (learner.weights(used) * learner.inputs[used]).astype(float)
-    bias = min(learner.weights(np.array([INTERCEPT])).item(), by_share.bias)
-    return ToxicityModel(used, weights, bias) if len(used) else by_share
+        state = _fit(keep(_encoded(examples)), count, toxic, training, keep)
+        model = ToxicityModel.of(_weights(state, training))
+    return replace(model, bias=min(model.bias, by_share.bias)) if len(model.features) else by_share
 
 
 def cells_of(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -241,7 +242,7 @@ def _encoded(examples: DataFrame) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
             row, cell = cells_of(block["text"])
-            pages = np.bincount(row * _PAGES + (cell >> 16), minlength=len(block) * _PAGES)
+            pages = np.bincount(row * _PAGES + cell // _PAGE, minlength=len(block) * _PAGES)
             lows = to_binary(cell.astype(np.uint16), np.bincount(row, minlength=len(block)))
             pages = to_binary(pages.astype(np.int32), np.full(len(block), _PAGES))
             labelled = block.select(["doc_id", "toxic"])
@@ -250,69 +251,108 @@ def _encoded(examples: DataFrame) -> DataFrame:
     return examples.mapInArrow(encode, "doc_id long, toxic boolean, pages binary, lows binary")
 
 
-def _fit(encoded: DataFrame, count: int, toxic: int, training: Training) -> Ftrl:
+def _fit(encoded: DataFrame, count: int, toxic: int, training: Training, keep: Keep) -> DataFrame:
+    """The learner's final state: for each ``page``, its inputs and accumulators as ``values``."""
+
     def count_classes(examples: Examples) -> np.ndarray:
         counts = np.zeros((2, CELLS), np.float32)
         for cells, is_toxic in examples:
             counts[int(is_toxic), cells] += 1
         return counts
 
-    def dealt(examples: DataFrame, shards: int, epoch: int) -> DataFrame:
-        shard, turn = draws(epoch, 2)
-        return examples.withColumns({"shard": (shard % shards).cast("int"), "turn": turn})
-
-    def taught(learner: Ftrl, examples: DataFrame, shards: int) -> Ftrl:
-        state = learner.inputs, learner.pull, learner.squares
-        shared = encoded.sparkSession.sparkContext.broadcast(state)
+    def blank_state(counts: np.ndarray) -> np.ndarray:
+        in_clean, in_toxic = counts[0] * count / (count - toxic), counts[1] * count / toxic
+        inputs = np.log((in_toxic + training.smoothing) / (in_clean + training.smoothing))
+        return np.stack([inputs, *np.zeros((2, _PAGE))])
 
-        def study(shard: Examples) -> np.ndarray:
-            return Ftrl(training, *shared.value).progress(shard)
+    def learn(examples: Examples, inputs: np.ndarray, *accumulators: np.ndarray) -> np.ndarray:
+        inputs[INTERCEPT] = 1
+        return Ftrl(training, inputs, *accumulators).progress(examples)
 
-        try:
-            return learner.after(*_sum_over_shards(examples, shards, study))
-        finally:
-            shared.destroy()
+    def merge(progress: np.ndarray, *state: np.ndarray) -> np.ndarray:
+        return Ftrl(training, *state).after(*progress)
 
-    counts = _sum_over_shards(dealt(encoded, training.shards, 0), training.shards, count_classes)
-    in_clean, in_toxic = counts[0] * (count / (count - toxic)), counts[1] * (count / toxic)
-    inputs = np.log((in_toxic + training.smoothing) / (in_clean + training.smoothing))
-    inputs[INTERCEPT] = 1
-    learner = Ftrl(training, inputs, *np.zeros((2, CELLS), np.float32))
+    def dealt(shards: int, epoch: int) -> DataFrame:
+        shard, turn = draws(epoch, 2)
+        return encoded.withColumns({"shard": (shard % shards).cast("int"), "turn": turn})
 
-    passes = f"sequence(0, {training.warm_passes - 1})"
-    warm = dealt(encoded, 1, 0).where(f"turn % {count} < {training.warm_examples}")
+    shards, passes = training.shards, f"sequence(0, {training.warm_passes - 1})"
+    state = keep(_step(None, dealt(shards, 0), shards, count_classes, blank_state))
+    warm = dealt(1, 0).where(f"turn % {count} < {training.warm_examples}")
     warm = warm.withColumn("turn", F.expr(f"explode(transform({passes}, n -> (n, turn)))"))
-    learner = taught(learner, warm, 1)
+    state = keep(_step(state, warm, 1, learn, merge))
     for epoch in range(1, training.epochs + 1):
-        learner = taught(learner, dealt(encoded, training.shards, epoch), training.shards)
-    return learner
+        state = keep(_step(state, dealt(shards, epoch), shards, learn, merge))
+    return state
 
 
-def _sum_over_shards(
-    examples: DataFrame, shards: int, study: Callable[[Examples], np.ndarray]
-) -> np.ndarray:
-    """Stream each ``shard`` to ``study`` in ``turn``, and add up the arrays that it gives."""
+def _step(
+    state: DataFrame | None,
+    examples: DataFrame,
+    shards: int,
+    study: Callable[..., np.ndarray],
+    merge: Callable[..., np.ndarray],
+) -> DataFrame:
+    """The next state. Both functions get the arrays of the present one as further arguments.
 
-    def in_turn(batches: Iterator[pa.RecordBatch]) -> Examples:
-        for batch in batches:
-            for toxic, pages, lows in zip(*batch.columns, strict=True):
-                highs = owners(np.frombuffer(pages.as_buffer(), np.int32)) << 16
-                cells = highs | np.frombuffer(lows.as_buffer(), np.uint16)
-                yield np.append(cells, INTERCEPT), toxic.as_py()
+    ``study`` gets the examples of a ``shard`` in ``turn``, and gives some arrays over all cells.
+    ``merge`` gets one page of those, summed over the shards.
+    """
+    state_rows = 0 if state is None else _PAGES
+
+    def example(toxic: pa.Scalar, pages: pa.Scalar, lows: pa.Scalar) -> tuple[np.ndarray, bool]:
+        highs = owners(np.frombuffer(pages.as_buffer(), np.int32)) * _PAGE
+        cells = highs + np.frombuffer(lows.as_buffer(), np.uint16)
+        return np.append(cells, INTERCEPT), toxic.as_py()
 
     def study_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, values in enumerate(np.array_split(study(in_turn(batches)).ravel(), _SUM_PARTS)):
-            yield pa.record_batch({"part": [part], "values": [values.tobytes()]})
-
-    def add_up(parts: pa.Table) -> pa.Table:
-        total = from_binary(parts["values"], np.float32).reshape(len(parts), -1).sum(0, float)
-        return pa.table({"part": parts["part"][:1], "values": [total.astype(np.float32).tobytes()]})
-
-    schema = "part long, values binary"
-    in_order = examples.repartitionById(shards, "shard").sortWithinPartitions("turn", "doc_id")
-    studied = in_order.select("toxic", "pages", "lows").mapInArrow(study_shard, schema)
-    sums = studied.groupBy("part").applyInArrow(add_up, schema).toArrow().sort_by("part")
-    return from_binary(sums["values"], np.float32).reshape(-1, CELLS)
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        known = [_arrays(values) for values, *_ in islice(rows, state_rows)]
+        found = study((example(*row[1:]) for row in rows), *(known and np.hstack(known)))
+        for page, values in enumerate(np.hsplit(found, _PAGES)):
+            yield pa.record_batch({"page": [page], "values": [values.tobytes()]})
+
+    def merge_page(parts: pa.Table) -> pa.Table:
+        known = map(_arrays, parts.filter(parts["is_new"].is_null())["values"])
+        total = sum(_arrays(values).astype(float) for values in parts.drop_null()["values"])
+        merged = merge(total, *next(known, ())).astype(np.float32)
+        return pa.table({"page": parts["page"][:1], "values": [merged.tobytes()]})
+
+    schema = "page long, values binary"
+    if state is None:
+        state = examples.selectExpr("0L AS page", "lows AS values").limit(0)
+    copies = state.withColumn("shard", F.explode(F.lit(list(range(shards)))))
+    return (
+        examples.unionByName(copies, allowMissingColumns=True)
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions(F.asc_nulls_last("page"), "turn", "doc_id")
+        .select("values", "toxic", "pages", "lows")
+        .mapInArrow(study_shard, schema)
+        .withColumn("is_new", F.lit(True))
+        .unionByName(state, allowMissingColumns=True)
+        .groupBy("page")
+        .applyInArrow(merge_page, schema)
+    )
+
+
+def _weights(state: DataFrame, training: Training) -> DataFrame:
+    """The weights that are not zero, times their inputs; the intercept has no ``feature``."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for page, values in zip(*batch.columns, strict=True):
+                learner = Ftrl(training, *_arrays(values))
+                used = np.flatnonzero(np.abs(learner.pull) > training.l1)
+                cells = page.as_py() * _PAGE + used
+                inputs = np.where(cells == INTERCEPT, 1.0, learner.inputs[used].astype(float))
+                feature, weight = pa.array(cells, mask=cells == INTERCEPT), learner.weights(used)
+                yield pa.record_batch({"feature": feature, "weight": weight * inputs})
+
+    return state.mapInArrow(weigh, "feature long, weight double")
+
+
+def _arrays(page: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(page.as_buffer(), np.float32).reshape(-1, _PAGE)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -76,8 +76,8 @@ def plainly_trained(docs, toxic, rules):
         excess = math.copysign(max(abs(pull) - rules.l1, 0), pull)
         return -excess / ((rules.beta + math.sqrt(squares)) / rules.alpha + rules.l2)
 
-    def score(state, held):
-        return 1 / (1 + math.exp(-sum(weight(state, c) * values.get(c, 0) for c in held)))
+    def score(state, held, less=0):
+        return 1 / (1 + math.exp(less - sum(weight(state, c) * values.get(c, 0) for c in held)))
 
     def learned(state, ids):
         state = dict(state)
@@ -112,7 +112,8 @@ def plainly_trained(docs, toxic, rules):
             movers = max(sum(abs(pull) > rules.l1 for pull, _ in changed), 1)
             gains = (sum(end[n] - start[n] for end in changed) / movers for n in (0, 1))
             state[cell] = tuple(map(sum, zip(start, gains, strict=True)))
-    return lambda text: score(state, cells(text))
+    above_share = weight(state, INTERCEPT) - math.log(shares[True] / shares[False])
+    return lambda text: score(state, cells(text), less=max(above_share, 0))
 
 
 def test_a_plain_trainer_gives_the_same_scores(spark):
