@@ -29,6 +29,9 @@ _LANES, _ONE_VOTER = int("1" * 12, 16), 1 << 48
 _MOST_VOTERS = 15
 _SUMS_PER_BLOCK = 3
 
+# No text can hold a line of a higher band.
+_BANDS = 28
+
 _MASKS = [f"mask{n}" for n in range(4)]
 _WORDS_PER_PIECE = 128
 
@@ -61,6 +64,22 @@ class LineMatching:
         """SQL for a length band. In band b, a block hears one word in 2^b: one or two quorums."""
         return f"greatest(length(bin(bigint({words}) div {self.quorum})) - 1, 1)"
 
+    def seating(self) -> str:
+        """SQL for a table of all bands. A block hears the words with its seat under its mask.
+
+        In band b, each run of 2^b blocks divides the words among itself, by b further hash bits.
+        """
+
+        def row(band: int) -> str:
+            fields = [f"{band} AS band"]
+            for block in range(self.blocks):
+                run, seat = divmod(block, 1 << band)
+                fields.append(f"{(1 << band) - 1 << run * band}L AS mask{block}")
+                fields.append(f"{seat << run * band}L AS seat{block}")
+            return f"struct({', '.join(fields)})"
+
+        return f"array({', '.join(map(row, range(1, _BANDS + 1)))})"
+
     def sketches_are_near(self, left: Column, right: Column) -> Column:
         """A bit that only one line has stands for a word of it that matches none of the other."""
         longer = F.greatest(left["length"], right["length"])
@@ -134,7 +153,7 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     edits = matching.allowed_edits(F.length("content"))
     with workspace(docs.sparkSession) as keep:
         lines = keep(_simhashed(_distinct_lines(texts), matching))
-        places = lines.where("is_own_band").select("node", *_PLACE)
+        places = lines.where("line IS NOT NULL").select("node", *_PLACE)
         groups = linked_groups(
             _shared_blocks(lines, keep),
             lambda nodes: _described(texts, places.join(nodes, "node")),
@@ -163,56 +182,68 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 
 def _simhashed(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The blocks of each line as ``keys``, in its own length band and that of shorter partners.
+    """A ``bucket`` for each usable block of a line. One of the line's rows also has its place.
 
-    In band b, each run of 2^b blocks divides the line's distinct words among itself, by b further
-    bits of their hashes. A line without a usable block has a hash of its words as its only key.
-    The lines are already dealt out by their hashes, so the votes are counted without a shuffle.
+    A line without a usable block has a hash of its words as its only bucket.
     """
-    blocks, sums = range(matching.blocks), range(_SUMS_PER_BLOCK)
-
-    # A block hears the words whose hash shows its seat under its mask.
-    seating, seats = {}, "((1L << band) - 1)"
-    for block in blocks:
-        deal = f"(shiftright({block}, band) * band)"
-        seating[f"mask{block}"] = F.expr(f"{seats} << {deal}")
-        seating[f"seat{block}"] = F.expr(f"({block} & {seats}) << {deal}")
+
+    def is_usable(tally: str) -> str:
+        return f"{tally} >= quorum AND {tally} < {(_MOST_VOTERS + 1) * _ONE_VOTER}"
+
+    # The head start makes a lane reach its top bit just if over half of the voters say so.
+    head_start = f"{_LANES} * (7 - tally.s0 div {2 * _ONE_VOTER})"
+    bits = (f"(tally.s{n} + {head_start}) & {8 * _LANES}" for n in range(_SUMS_PER_BLOCK))
+    has_block = " OR ".join(is_usable(f"tallies[{block}].s0") for block in range(matching.blocks))
+    bucket = f"""CASE
+        WHEN is_usable THEN xxhash64(band, block, tally.s0 div {_ONE_VOTER}, {", ".join(bits)})
+        WHEN NOT ({has_block}) THEN spelling
+    END"""
+    return (
+        _tallied(lines, matching)
+        .selectExpr("*", "posexplode_outer(tallies) AS (block, tally)")
+        .withColumn("is_usable", F.expr("false" if matching.exhaustive else is_usable("tally.s0")))
+        .withColumn("is_first", F.expr("is_own_band AND block = 0"))
+        .where("is_usable OR is_first")
+        .selectExpr(
+            "node",
+            "rank",
+            f"{'0L' if matching.exhaustive else bucket} AS bucket",
+            *(f"if(is_first, {name}, NULL) AS {name}" for name in _PLACE),
+        )
+    )
+
+
+def _tallied(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The votes of each line's distinct words, in its own length band and that of shorter partners.
+
+    The lines are already dealt out by their hashes, so this takes no shuffle.
+    """
+    blocks, sums, size = range(matching.blocks), range(_SUMS_PER_BLOCK), "size(vocabulary)"
     heard = (f"if(hash & mask{n} = seat{n}, -1L, 0L) AS heard{n}" for n in blocks)
     votes = (f"(shiftright(hash, {n}) & {_LANES}) | {_ONE_VOTER} AS vote{n}" for n in sums)
     tallies = (", ".join(f"sum(vote{n} & heard{block}) AS s{n}" for n in sums) for block in blocks)
-
-    # The head start makes a lane reach its top bit just if over half of the voters say so.
-    voters = f"(tally.s0 div {_ONE_VOTER})"
-    bits = (f"(tally.s{n} + {_LANES} * (7 - {voters} div 2)) & {8 * _LANES}" for n in sums)
-    keys = f"""transform(tallies, (tally, block) -> if(
-        quorum <= {voters} AND {voters} <= {_MOST_VOTERS},
-        xxhash64(band, block, {voters}, {", ".join(bits)}), NULL))"""
-
-    size, line = "size(vocabulary)", ("node", "check", *_PLACE, "rank", "spelling")
-    bands = f"sequence({matching.band(f'{size} * {matching.similarity}D')}, {matching.band(size)})"
     return (
-        lines.withColumn("spelling", F.xxhash64("words"))
-        .withColumn("vocabulary", F.array_distinct("words"))
-        .withColumn("band", F.explode(F.expr(bands)))
-        .withColumn("is_own_band", F.expr(f"band = {matching.band(size)}"))
-        .withColumn("quorum", F.expr(f"least({matching.quorum}, greatest({size} div 2, 2))"))
-        .withColumns(seating)
+        lines.selectExpr("*", "xxhash64(words) AS spelling", "array_distinct(words) AS vocabulary")
+        .selectExpr(
+            "*",
+            f"{matching.band(size)} AS own",
+            f"{matching.band(f'{size} * {matching.similarity}D')} AS lowest",
+            f"least({matching.quorum}, greatest({size} div 2, 2)) * {_ONE_VOTER} AS quorum",
+        )
+        # Spark would put off computing these two until each word needs them, but for the generator.
+        .selectExpr("* EXCEPT (spelling, quorum)", "inline(array(struct(spelling, quorum)))")
+        .selectExpr("*", f"inline(slice({matching.seating()}, lowest, own - lowest + 1))")
         .withColumn("word", F.explode_outer("vocabulary"))
         .withColumn("hash", F.xxhash64("word"))
-        .selectExpr("*", *votes, *heard)
-        .groupBy(*line, "band", "is_own_band", "quorum")
+        .selectExpr("*", *votes, *heard, "band = own AS is_own_band")
+        .groupBy("node", "check", *_PLACE, "rank", "spelling", "quorum", "band", "is_own_band")
         .agg(F.array(*(F.expr(f"struct({tally})") for tally in tallies)).alias("tallies"))
-        # Through a generator, or the lambda behind this would take the sums out of compiled code.
-        .withColumn("tallies", F.explode(F.array("tallies")))
-        .withColumn("keys", F.array_compact(F.expr("array(0L)" if matching.exhaustive else keys)))
-        .withColumn("keys", F.expr("if(size(keys) = 0 AND is_own_band, array(spelling), keys)"))
-        .select("node", *_PLACE, "rank", "is_own_band", "keys")
     )
 
 
 def _shared_blocks(lines: DataFrame, keep: Keep) -> DataFrame:
     """The ``bucket``, ``node`` and ``rank`` for each block that another line has too."""
-    members = lines.select(F.explode("keys").alias("bucket"), "node", "rank")
+    members = lines.select("bucket", "node", "rank").where("bucket IS NOT NULL")
     shared = keep(members.groupBy("bucket").count().where("count > 1").select("bucket"))
     return keep(members.join(shared, "bucket"))
 
