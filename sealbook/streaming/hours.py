@@ -13,7 +13,7 @@ from sealbook.sinks.batches import BatchedTables
 from sealbook.sinks.folders import scratch
 from sealbook.sinks.merged_table import MergedTable
 from sealbook.sources.feeds import LEAST_BATCHES
-from sealbook.sources.ledger import BYTES_PER_BATCH, Ledger
+from sealbook.sources.ledger import BYTES_PER_BATCH, WEIGHT, Ledger, change_schema
 from sealbook.streaming.job import LedgerStream
 from sealbook.streaming.runs import batch_label
 from sealbook.summaries.hourly import ATTESTATIONS_ISSUED, SUMMARIES, HourlySummary
@@ -29,7 +29,6 @@ class HourlySummaries(LedgerStream):
     """
 
     reads = (CREDENTIALS, SCHEMAS, ATTESTATIONS)
-    takes_back = True
 
     def create(self, blank: Ledger) -> None:
         self._table().create(self._changes(blank).schema)
@@ -69,6 +68,9 @@ class FinalizedHours(LedgerStream):
     arrive after that one are set aside whole. Spark's watermark moves only between micro-batches,
     so this job keeps its own, which moves with every arrival: the result depends on the order of
     the rows, but not on how they are cut into files or batches.
+
+    An issue that the ledger loses leaves an hour that is still open. Once the hour has closed, its
+    removal is set aside like a late issue, as a correction for those who used the emitted counts.
     """
 
     reads = (ATTESTATIONS,)
@@ -86,7 +88,7 @@ class FinalizedHours(LedgerStream):
 
     def create(self, blank: Ledger) -> None:
         counts = dict.fromkeys(("hours", "open"), ATTESTATIONS_ISSUED.schema)
-        self._stored.create(counts | {"late": ATTESTATIONS.schema, "clock": self._CLOCK})
+        self._stored.create(counts | {"late": change_schema(ATTESTATIONS), "clock": self._CLOCK})
 
     def apply(self, batch: Ledger, batch_id: int) -> None:
         if self._stored.has(label := batch_label(batch_id)):
@@ -113,17 +115,30 @@ class FinalizedHours(LedgerStream):
 
     def late_issues(self) -> DataFrame:
         """The issues that came after their hour had been closed."""
-        return self._stored.read("late")
+        return self._stored.read("late").where(f"{WEIGHT} > 0").drop(WEIGHT)
+
+    def withdrawn_issues(self) -> DataFrame:
+        """The issues that the ledger lost after their hour had been closed, with a weight of -1."""
+        return self._stored.read("late").where(f"{WEIGHT} < 0")
 
     def open_hours(self) -> DataFrame:
         """The counts so far of the hours that are still waiting."""
         return self._stored.read("open", self._stored.history()[-1:])
 
     def read(self) -> DataFrame:
-        """Counts by ``status`` 'finalized', 'late' or 'open'. Every issue is in one of them."""
+        """Counts by ``status`` 'finalized', 'late' or 'open'. Every issue is in one of them.
+
+        Negative counts under 'withdrawn' cancel issues of closed hours, so that all add up to the
+        ledger.
+        """
+
+        def counted(issues: DataFrame) -> DataFrame:
+            return ATTESTATIONS_ISSUED.combine(ATTESTATIONS_ISSUED.changes(issues))
+
         parts = {
             "finalized": self.finalized_hours(),
-            "late": ATTESTATIONS_ISSUED.combine(ATTESTATIONS_ISSUED.changes(self.late_issues())),
+            "late": counted(self.late_issues()),
+            "withdrawn": counted(self.withdrawn_issues()),
             "open": self.open_hours(),
         }
         marked = (counts.withColumn("status", F.lit(status)) for status, counts in parts.items())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sealbook.ingest.load import backfill, ingest
 from sealbook.ingest.store import LedgerStore
@@ -12,8 +13,8 @@ from sealbook.model import ATTESTATIONS, FIRST_SLOT, TABLES, SlotRange
 from sealbook.plans.full_run import publish_sql_catalog
 from sealbook.sinks.folders import Folder
 from sealbook.sources.blocks import read_blocks
-from sealbook.sources.ledger import open_ledger
-from sealbook.streaming.attestations import DistinctAttestations, unseen_rows
+from sealbook.sources.ledger import WEIGHT, Ledger, open_ledger
+from sealbook.streaming.attestations import DistinctAttestations, copies_after, unseen_rows
 from sealbook.summaries.hourly import SUMMARIES
 from tests.support import made_up, plain_chain
 from tests.support.compare import assert_same_rows, pick, read_table
@@ -81,7 +82,8 @@ def test_stored_fingerprints_meet_a_batch_without_being_shuffled(
 ):
     job, ledger = DistinctAttestations(spark), open_ledger(spark, tangled)
     job.create(ledger)
-    job.apply(ledger, 0)
+    added = ledger.attestations.withColumn(WEIGHT, F.lit(1))
+    job.apply(Ledger.of({ATTESTATIONS: added}), 0)
     configure("spark.sql.shuffle.partitions", 7)
     with job.fingerprints() as seen:
         (new := unseen_rows(ledger.attestations, seen)).explain()
@@ -89,3 +91,9 @@ def test_stored_fingerprints_meet_a_batch_without_being_shuffled(
     batch_side, stored_side = capsys.readouterr().out.split("FileScan")[:2]
     assert "SortMergeJoin" in batch_side and "Exchange" not in stored_side
     assert not spark.catalog.tableExists(seen.name)
+
+    with job.fingerprints() as seen:
+        (counts := copies_after(added, seen)).explain()
+        assert counts.agg(F.sum("copies")).first()[0] == 2 * added.count()
+    batch_side, stored_side = capsys.readouterr().out.split("FileScan")[:2]
+    assert "SortMergeJoin" in batch_side and "Exchange" not in stored_side

@@ -211,7 +211,7 @@ def test_a_monitor_follows_a_store_while_ingest_fills_it(spark, tangled, tmp_pat
         assert_same_rows(monitor.read().select(*status.columns), status)
 
 
-def test_an_appender_sees_what_a_backfill_adds_and_stops_at_what_it_removes(spark, tmp_path):
+def test_an_appender_sees_what_a_backfill_adds_and_what_it_removes(spark, tmp_path):
     def blocks_of(name, *blocks):
         return read_blocks(spark, made_up.write_tables(tmp_path / name, chain_blocks=list(blocks)))
 
@@ -221,8 +221,8 @@ def test_an_appender_sees_what_a_backfill_adds_and_stops_at_what_it_removes(spar
     assert appender.catch_up(store.root, batches=1).count() == 10
 
     backfill(store, blocks_of("emptied", made_up.block(5, [])), SlotRange())
-    with pytest.raises(StreamingQueryException, match="cannot take rows back"):
-        appender.catch_up(store.root)
+    left = appender.catch_up(store.root).collect()
+    assert sorted(row.attestation_pda for row in left) == [f"A{n}" for n in range(10) if n != 5]
 
     rebuilt = DistinctAttestations(spark)
     for second in (10, 11):

@@ -5,11 +5,16 @@ from __future__ import annotations
 import pytest
 
 from sealbook.catalog import FOLLOWERS, JOBS, defining_sql
-from sealbook.model import ATTESTATIONS, FIRST_SLOT, TABLES
+from sealbook.ingest.load import backfill, ingest
+from sealbook.ingest.store import LedgerStore
+from sealbook.model import ATTESTATIONS, EMIT_EVENT, EVENTS, FIRST_SLOT, TABLES, SlotRange
 from sealbook.session import local_frame
 from sealbook.sinks.batches import BatchedTables
 from sealbook.sinks.merged_table import MergedTable
+from sealbook.sources.blocks import read_blocks
 from sealbook.sources.ledger import Ledger, change_schema
+from sealbook.streaming.attestations import CloseEventMatch, DistinctAttestations
+from sealbook.streaming.hours import FinalizedHours
 from sealbook.streaming.monitors import SchemaVolumes
 from tests.support import made_up, plain_chain
 from tests.support.compare import assert_same_rows, grouped, pick, read_table, run_sql
@@ -33,9 +38,13 @@ SHOWN = {
 
 
 def batch_of(spark, added=(), removed=()):
-    rows = [(*row.values(), 1) for row in added] + [(*row.values(), -1) for row in removed]
-    frames = (local_frame(spark, rows * (t == ATTESTATIONS), change_schema(t)) for t in TABLES)
-    return Ledger.of(dict(zip(TABLES, frames, strict=True)))
+    changes = [(row, 1) for row in added] + [(row, -1) for row in removed]
+
+    def frame(table):
+        own = [(*row.values(), weight) for row, weight in changes if set(row) == set(table.columns)]
+        return local_frame(spark, own, change_schema(table))
+
+    return Ledger.of({table: frame(table) for table in TABLES})
 
 
 def recount(job, folder):
@@ -62,6 +71,57 @@ def test_extremes_fall_back_addresses_reopen_bursts_split_and_groups_vanish(spar
     assert_same_rows(found := follower.read(), pick(recount(JOB_OF[name], after), found.columns))
 
 
+def test_a_distinct_row_goes_with_its_last_copy_and_returns_without_being_stored_again(spark):
+    once, twice, fleeting = (made_up.issue(n, "A") for n in range(3))
+    steps = [
+        ([once, twice, twice], [], [once, twice]),
+        ([fleeting], [once, twice, fleeting], [twice]),
+        ([once, fleeting], [twice], [once, fleeting]),
+    ]
+    job = DistinctAttestations(spark)
+    job.create(batch_of(spark))
+    for number, (added, removed, expected) in enumerate(steps):
+        for _ in range(2):
+            job.apply(batch_of(spark, added, removed), number)
+        assert_same_rows(job.read(), expected)
+    assert BatchedTables(spark, job.root).read(ATTESTATIONS.name).count() == 3
+
+
+def test_matches_end_and_return_as_closes_and_events_are_taken_back(spark, tmp_path):
+    closes = [made_up.close(n, "A") for n in range(5)]
+    events = [made_up.row(EVENTS, EMIT_EVENT, n, "E") for n in range(5)]
+    second_close = made_up.close(4, "B")
+    steps = [
+        ([*closes, *events, closes[3], second_close], []),
+        ([], [closes[0], events[1], closes[2], events[2], closes[3], second_close]),
+        ([closes[0], events[2]], [closes[3]]),
+    ]
+    job, held = CloseEventMatch(spark), []
+    job.create(batch_of(spark))
+    for number, (added, removed) in enumerate(steps):
+        for _ in range(2):
+            job.apply(batch_of(spark, added, removed), number)
+        held += added
+        for row in removed:
+            held.remove(row)
+        tables = {t.name: [row for row in held if t.key in row] for t in (ATTESTATIONS, EVENTS)}
+        folder = made_up.write_tables(tmp_path / str(number), **tables)
+        assert_same_rows(job.read(), recount("stream_close_event_match", folder))
+
+
+def test_a_removal_leaves_an_open_hour_but_is_set_aside_for_an_emitted_one(spark, tmp_path):
+    def blocks_of(name, blocks):
+        return read_blocks(spark, made_up.write_tables(tmp_path / name, chain_blocks=list(blocks)))
+
+    store, hours = LedgerStore(spark, str(tmp_path / "store")), FinalizedHours(spark)
+    ingest(store, blocks_of("first", map(made_up.issue_block, (0, 1, 18_000, 18_001, 21_600))))
+    emptied = (made_up.block(second, []) for second in (1, 18_001, 21_600))
+    backfill(store, blocks_of("emptied", emptied), SlotRange())
+    counts = hours.catch_up(store.root).select("status", "total_issued").collect()
+    assert sorted(counts) == [("finalized", 2), ("open", 1), ("withdrawn", -1)]
+    assert [row.attestation_pda for row in hours.withdrawn_issues().collect()] == ["A1"]
+
+
 def test_only_keys_that_lose_an_extreme_are_counted_again(spark, monkeypatch):
     rows = {(s, n): made_up.issue(n, "A", schema_pda=s) for s in "STU" for n in range(3)}
     volumes, merge, voided = SchemaVolumes(spark), MergedTable.merge, []
