@@ -6,20 +6,21 @@ twice as wide, so unrelated documents rarely meet. Every distinct segment is ind
 variant of it with one bit left open. Two segments are a bit apart just if they share a variant.
 
 A variant stands for only two segments, so the index has no hot keys. Fingerprints that meet on a
-segment or a shared variant are verified on all 64 bits, and no link is missed.
+segment or a shared variant are verified on all 64 bits, and no link is missed. Where thousands
+share a segment without linking, as texts on one template can, their rarest bytes part them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sealbook.llm.corpus import IDENTITY, Keep, identity, text_or_empty, workspace, wrapped
-from sealbook.llm.linking import linked_groups
+from sealbook.llm.linking import Overlap, linked_groups
 from sealbook.operators.joins import salted_join
 from sealbook.sinks.folders import materialize
 
@@ -40,6 +41,11 @@ class SimHashing:
     def are_near(self, one: Column, other: Column) -> Column:
         return F.bit_count(one.bitwiseXOR(other)) <= self.distance
 
+    def overlap(self) -> Overlap:
+        """A fingerprint as a set of short segments, of which each differing bit spoils one."""
+        pieces = _segments("content", min(2 * (self.distance + 1), BITS))
+        return Overlap(F.expr(pieces), F.lit(self.distance), F.lit(self.distance))
+
 
 def simhash_components(docs: DataFrame, hashing: SimHashing = SimHashing()) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint``, and ``component_id``, the least id that links reach.
@@ -72,12 +78,7 @@ def near_groups(nodes: DataFrame, hashing: SimHashing, keep: Keep) -> DataFrame:
 
     ``nodes`` has the fingerprint as ``node``, and a ``rank`` that is low for likely originals.
     """
-    count = hashing.distance // 2 + 1
-    cuts = (
-        f"struct({low}, {high}, node & (shiftrightunsigned(-1L, {BITS - high + low}) << {low}))"
-        for low, high in pairwise(BITS * n // count for n in range(count + 1))
-    )
-    segment = f"inline(array({', '.join(cuts)})) AS (low, high, bits)"
+    segment = f"inline({_segments('node', hashing.distance // 2 + 1)}) AS (low, high, bits)"
     segments = nodes.selectExpr("node", "rank", segment)
     shared_variants = keep(
         segments.select("low", "high", "bits")
@@ -87,18 +88,49 @@ def near_groups(nodes: DataFrame, hashing: SimHashing, keep: Keep) -> DataFrame:
         .count()
         .where("count > 1")
         .selectExpr(
-            "xxhash64(wildcard, variant) AS bucket",
+            "wildcard",
+            "variant",
             "low",
-            "explode(array(variant, variant | (1L << wildcard))) AS bits",
+            "posexplode(array(variant, variant | (1L << wildcard))) AS (side, bits)",
         )
     )
-    equal = segments.withColumn("bucket", F.xxhash64("bits", "low"))
-    members = keep(equal.unionByName(segments.join(shared_variants, ["low", "bits"])))
+    equal = segments.select("node", "rank", F.xxhash64("bits", "low").alias("bucket"))
+    apart = _across_sides(segments.join(shared_variants, ["low", "bits"]), hashing.distance)
+    members = keep(equal.unionByName(apart))
 
     def contents_of(found: DataFrame) -> DataFrame:
         return found.selectExpr("node", "node AS sketch", "node AS content")
 
-    return linked_groups(members, contents_of, hashing.are_near, hashing.are_near, keep)
+    are_near = hashing.are_near
+    return linked_groups(members, contents_of, are_near, are_near, keep, hashing.overlap())
+
+
+def _across_sides(meetings: DataFrame, distance: int) -> DataFrame:
+    """Buckets for the fingerprints that may link with one on the other ``side`` of a variant.
+
+    Such a pair has spent one bit on the wildcard. So if the other bits are dealt out in turn to
+    ``distance`` hands, one hand is equal. Only hands that both sides hold become buckets; without
+    that, the holders of a common segment would all meet again under each of its variants.
+    """
+    hands = max(distance, 1)
+    masks = (" | ".join(f"(1L << {bit})" for bit in range(n, BITS, hands)) for n in range(hands))
+    buckets = (f"xxhash64(wildcard, variant, {n}, rest & ({mask}))" for n, mask in enumerate(masks))
+    held = meetings.withColumn("rest", F.expr("node & ~(1L << wildcard)")).selectExpr(
+        "node", "rank", "side", f"explode(array({', '.join(buckets)})) AS bucket"
+    )
+    on_both = held.groupBy("bucket").agg(F.expr("min(side) != max(side) AS met")).where("met")
+    return held.join(on_both, "bucket", "semi").drop("side")
+
+
+def _segments(fingerprint: str, count: int) -> str:
+    """SQL for an array of the first bit, the end and the bits of each of ``count`` segments."""
+
+    def segment(low: int, high: int) -> str:
+        mask = f"shiftrightunsigned(-1L, {BITS - high + low}) << {low}"
+        return f"struct({low}, {high}, {fingerprint} & ({mask}))"
+
+    borders = pairwise(BITS * n // count for n in range(count + 1))
+    return f"array({', '.join(starmap(segment, borders))})"
 
 
 def _fingerprints(docs: DataFrame, hashing: SimHashing) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from sealbook.llm import queries
+from sealbook.llm import linking, queries
 from sealbook.llm.corpus import workspace
 from sealbook.llm.simhash import (
     SimHashing,
@@ -47,13 +47,7 @@ def by_all_pairs(docs, size):
         yield {"doc_id": doc_id, "fingerprint": own, "component_id": min(ids, default=None)}
 
 
-@pytest.mark.parametrize("distance", [1, 3, 4])
-def test_no_link_is_missed_wherever_the_bits_differ(spark, distance):
-    random, prints = Random(distance), set()
-    for _ in range(150):
-        prints.add(last := random.getrandbits(64))
-        for flips in (distance, distance + 1, random.randint(1, distance)):
-            prints.add(last := last ^ sum(1 << bit for bit in random.sample(range(64), flips)))
+def assert_groups_of_all_pairs(spark, prints, distance):
     rows = [(value - 2**63, 0) for value in prints]
     nodes = local_frame(spark, rows, struct_of(node=LONG, rank=LONG)).coalesce(2)
     with workspace(spark) as keep:
@@ -63,6 +57,32 @@ def test_no_link_is_missed_wherever_the_bits_differ(spark, distance):
     assert groups == {frozenset(group) for group in expected.values() if len(group) > 1}
 
 
+@pytest.mark.parametrize("distance", [1, 3, 4])
+def test_no_link_is_missed_wherever_the_bits_differ(spark, distance):
+    random, prints = Random(distance), set()
+    for _ in range(150):
+        prints.add(last := random.getrandbits(64))
+        for flips in (distance, distance + 1, random.randint(1, distance)):
+            prints.add(last := last ^ sum(1 << bit for bit in random.sample(range(64), flips)))
+    assert_groups_of_all_pairs(spark, prints, distance)
+
+
+def test_a_crowd_on_one_segment_is_not_compared_pair_by_pair(spark, monkeypatch):
+    random, prints, compared = Random(5), set(), []
+    for _ in range(700):
+        prints.add(own := 0x9E3779B9 << 32 | random.getrandbits(32))
+        prints.add(own ^ sum(1 << bit for bit in random.sample(range(36), random.randint(2, 4))))
+    pairs_across_groups = linking._pairs_across_groups
+
+    def counted(members, may_link):
+        compared.append(pairs_across_groups(members, lambda one, other: one != other).count())
+        return pairs_across_groups(members, may_link)
+
+    monkeypatch.setattr(linking, "_pairs_across_groups", counted)
+    assert_groups_of_all_pairs(spark, prints, distance=3)
+    assert 0 < sum(compared) < 15 * len(prints)
+
+
 def test_components_equal_those_of_all_pairs(spark, no_broadcast):
     page, book = prose(1, 400), prose(2, 70_000)
     texts = [changed(page, *range(n, 400, 50 + n * 9), tag=n) for n in range(40)]
