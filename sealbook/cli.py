@@ -79,7 +79,9 @@ def _parser() -> argparse.ArgumentParser:
         ranged.add_argument("--last-slot", type=int, required=ranged is backfill)
     for acknowledging in (ingest, resume, stream):
         acknowledging.add_argument("--pipe-id", default=PIPE_ID, help="the name of the cursor")
-    command("consolidate", _consolidate).add_argument("store")
+    consolidate = command("consolidate", _consolidate)
+    consolidate.add_argument("store", help="or, with --follower, that job's output folder")
+    consolidate.add_argument("--follower", choices=FOLLOWERS, help="it must not be running")
     register = command("register", _register)
     register.add_argument("store")
     register.add_argument("namespace", help="in the session's catalog; it is created if absent")
@@ -161,8 +163,11 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _consolidate(options: argparse.Namespace) -> None:
-    """Rewrite a store's many batches as one."""
-    load.consolidate(LedgerStore(_session(), options.store))
+    """Rewrite the many batches of a store, or of a follower's output, as one."""
+    if options.follower:
+        FOLLOWERS[options.follower](_session(), options.store).consolidate()
+    else:
+        load.consolidate(LedgerStore(_session(), options.store))
 
 
 def _register(options: argparse.Namespace) -> None:

@@ -204,6 +204,19 @@ class BatchedTables:
             raise RuntimeError(f"another job wrote to {self.folder.path}; nothing was committed")
         self.folder.rename(staged, Batch(_next_number(history), label, replaces, folds_from).name)
 
+    def consolidate(self, tables: Mapping[str, DataFrame], *order: str) -> None:
+        """Publish these rows in place of all batches, in files that each hold a run of ``order``.
+
+        A table is ordered by those of the columns that it has.
+        """
+
+        def in_runs(rows: DataFrame) -> DataFrame:
+            own = [column for column in order if column in rows.columns]
+            return rows.repartitionByRange(*own).sortWithinPartitions(*own) if own else rows
+
+        ordered = {name: in_runs(rows) for name, rows in tables.items()}
+        self.publish("consolidate", ordered, replaces=ALL_SLOTS)
+
     def _declare(self, schemas: Mapping[str, StructType], file: str) -> None:
         declared = {name: schema.toNullable().jsonValue() for name, schema in schemas.items()}
         self.folder.write_text(staged := f"{STAGING}/{uuid4().hex}", json.dumps(declared))

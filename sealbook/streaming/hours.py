@@ -144,6 +144,12 @@ class FinalizedHours(LedgerStream):
         marked = (counts.withColumn("status", F.lit(status)) for status, counts in parts.items())
         return reduce(DataFrame.unionByName, marked)
 
+    def consolidate(self) -> None:
+        if len(batches := self._stored.current()) > 1:
+            logs = {name: self._stored.read(name) for name in ("hours", "late")}
+            state = {name: self._stored.read(name, batches[-1:]) for name in ("open", "clock")}
+            self._stored.consolidate(logs | state, "hour", "slot", "schema_pda", ATTESTATIONS.key)
+
     def _closings(self, issues: DataFrame) -> DataFrame:
         """By hour ``number``, the arrival that it was ``closed_by``; null while it is open.
 

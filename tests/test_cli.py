@@ -101,4 +101,5 @@ def test_following_a_store(spark, run, tmp_path):
     made_up.write_table(tmp_path / "blocks" / "0.parquet", "chain_blocks", [made_up.issue_block(1)])
     run("ingest", tmp_path / "blocks", tmp_path / "store")
     run("follow", "schema_volumes", tmp_path / "store", tmp_path / "volumes")
+    run("consolidate", tmp_path / "volumes", "--follower", "schema_volumes")
     assert SchemaVolumes(spark, str(tmp_path / "volumes")).read().first().total_attestations == 1

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from sealbook.catalog import FOLLOWERS, JOBS, defining_sql
+from sealbook.catalog import FOLLOWERS, JOBS
 from sealbook.ingest.load import backfill, ingest
 from sealbook.ingest.store import LedgerStore
-from sealbook.model import ATTESTATIONS, EMIT_EVENT, EVENTS, FIRST_SLOT, TABLES, SlotRange
-from sealbook.session import local_frame
+from sealbook.model import ATTESTATIONS, EMIT_EVENT, EVENTS, FIRST_SLOT, SlotRange
 from sealbook.sinks.batches import BatchedTables
 from sealbook.sinks.merged_table import MergedTable
 from sealbook.sources.blocks import read_blocks
-from sealbook.sources.ledger import Ledger, change_schema
 from sealbook.streaming.attestations import CloseEventMatch, DistinctAttestations
 from sealbook.streaming.hours import FinalizedHours
 from sealbook.streaming.monitors import SchemaVolumes
 from tests.support import made_up, plain_chain
-from tests.support.compare import assert_same_rows, grouped, pick, read_table, run_sql
+from tests.support.compare import assert_same_rows, grouped, pick, read_table
+from tests.support.followers import batch_of, recount
 from tests.support.stores import ledger_rows
 
 JOB_OF = {
@@ -37,20 +36,6 @@ SHOWN = {
 }
 
 
-def batch_of(spark, added=(), removed=()):
-    changes = [(row, 1) for row in added] + [(row, -1) for row in removed]
-
-    def frame(table):
-        own = [(*row.values(), weight) for row, weight in changes if set(row) == set(table.columns)]
-        return local_frame(spark, own, change_schema(table))
-
-    return Ledger.of({table: frame(table) for table in TABLES})
-
-
-def recount(job, folder):
-    return run_sql(folder, defining_sql(JOBS[job])).to_pylist()
-
-
 @pytest.mark.parametrize("name", JOB_OF)
 def test_extremes_fall_back_addresses_reopen_bursts_split_and_groups_vanish(spark, tmp_path, name):
     def issue(second, address, **values):
