@@ -80,20 +80,7 @@ def near_groups(nodes: DataFrame, hashing: SimHashing, keep: Keep) -> DataFrame:
     """
     segment = f"inline({_segments('node', hashing.distance // 2 + 1)}) AS (low, high, bits)"
     segments = nodes.selectExpr("node", "rank", segment)
-    shared_variants = keep(
-        segments.select("low", "high", "bits")
-        .distinct()
-        .selectExpr("low", "bits", "explode(sequence(low, high - 1)) AS wildcard")
-        .groupBy("low", "wildcard", F.expr("bits & ~(1L << wildcard) AS variant"))
-        .count()
-        .where("count > 1")
-        .selectExpr(
-            "wildcard",
-            "variant",
-            "low",
-            "posexplode(array(variant, variant | (1L << wildcard))) AS (side, bits)",
-        )
-    )
+    shared_variants = keep(_shared_variants(segments))
     equal = segments.select("node", "rank", F.xxhash64("bits", "low").alias("bucket"))
     apart = _across_sides(segments.join(shared_variants, ["low", "bits"]), hashing.distance)
     members = keep(equal.unionByName(apart))
@@ -105,6 +92,32 @@ def near_groups(nodes: DataFrame, hashing: SimHashing, keep: Keep) -> DataFrame:
     return linked_groups(members, contents_of, are_near, are_near, keep, hashing.overlap())
 
 
+def _shared_variants(segments: DataFrame) -> DataFrame:
+    """The ``side``, ``low`` and ``bits`` of the two segments of each variant that two have.
+
+    Those two differ in one byte only. So a segment is shuffled once per byte, not per bit, and its
+    variants are made and matched where it lands, among at most 256 that are equal but for the byte.
+    """
+    return (
+        segments.selectExpr("low", "high", "bits", "explode(sequence(low, high - 1, 8)) AS start")
+        .groupBy("low", "high", "start", F.expr("bits & ~(255L << start) AS outside"))
+        .agg(F.collect_set("bits").alias("alike"))
+        .where("size(alike) > 1")
+        .withColumn("bits", F.explode("alike"))
+        .withColumn("wildcard", F.expr("explode(sequence(start, least(start + 8, high) - 1))"))
+        .withColumn("variant", F.expr("bits & ~(1L << wildcard)"))
+        .groupBy("low", "high", "start", "outside", "wildcard", "variant")
+        .count()
+        .where("count > 1")
+        .selectExpr(
+            "wildcard",
+            "variant",
+            "low",
+            "posexplode(array(variant, variant | (1L << wildcard))) AS (side, bits)",
+        )
+    )
+
+
 def _across_sides(meetings: DataFrame, distance: int) -> DataFrame:
     """Buckets for the fingerprints that may link with one on the other ``side`` of a variant.
 
