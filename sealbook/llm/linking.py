@@ -160,17 +160,22 @@ def merge_groups(groups: DataFrame, edges: DataFrame, keep: Keep) -> DataFrame:
 
     Every group takes the name with the least hash among itself and its neighbours, and edges inside
     a group vanish. Hashes are in random order, so even a chain shrinks by a factor in each step.
+    The final names are then handed back from the last step to the first. So a step costs only as
+    much as the groups that were still moving, and the nodes are renamed once.
     """
-    edges = edges.toDF("a", "b")
+    edges, steps = edges.toDF("a", "b"), [groups]
     while not edges.isEmpty():
         ends = (f"struct(xxhash64({end}) AS hash, {end} AS name)" for end in "ab")
         best = f"least({', '.join(ends)})"
         seen = edges.selectExpr("explode(array(a, b)) AS group", f"{best} AS best")
         moves = keep(seen.groupBy("group").agg(F.expr("min(best).name AS name")))
-        groups = groups.join(moves, "group", "left")
-        groups = groups.selectExpr("node", "coalesce(name, group) AS group")
+        steps.append(moves.toDF("node", "group"))
         for _ in ("a", "b"):
             edges = edges.join(moves.toDF("a", "name"), "a").selectExpr("b AS a", "name AS b")
         edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = keep(edges.distinct())
-    return keep(groups)
+    named = steps.pop()
+    for earlier in reversed(steps):
+        moved = earlier.join(named.toDF("group", "name"), "group", "left")
+        named = keep(moved.selectExpr("node", "coalesce(name, group) AS group"))
+    return named

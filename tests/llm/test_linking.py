@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from sealbook.llm.corpus import workspace
-from sealbook.llm.linking import Overlap, linked_groups
+from sealbook.llm.linking import Overlap, linked_groups, merge_groups
 from sealbook.model import LONG, struct_of
 from sealbook.session import local_frame
 from tests.llm.corpora import components
@@ -75,3 +75,19 @@ def test_a_crowd_on_one_template_is_split_without_losing_a_link(spark):
         map(frozenset, expected.values())
     )
     assert max(stored) <= 26 * len(own)
+
+
+def test_nodes_are_renamed_once_however_long_a_chain_is(spark):
+    groups = spark.range(5_000).selectExpr("id AS node", "id AS group")
+    chain, joins = spark.range(60).selectExpr("id", "id + 1"), []
+    with workspace(spark) as keep:
+
+        def counted(step):
+            if (stored := keep(step)).count() == 5_000:
+                joins.append(step._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+            return stored
+
+        merged = grouped(rows_of(merge_groups(groups, chain, counted)), "group")
+    found = sorted(sorted(row["node"] for row in rows) for _, rows in merged)
+    assert found == [list(range(61)), *([node] for node in range(61, 5_000))]
+    assert sum(joins) == 1
