@@ -41,6 +41,7 @@ from sealbook.llm.arrays import (
 from sealbook.llm.corpus import Keep, bucket_count, digest, text_or_empty, workspace, wrapped
 from sealbook.llm.linking import Overlap, linked_groups
 from sealbook.llm.parcels import Entries, Parcels
+from sealbook.operators.joins import sieved
 from sealbook.sinks.folders import materialize
 
 _BAND_GROWTH = 1.5
@@ -49,8 +50,8 @@ _EXTRA_BLOCKS = 8
 _DENSE_WORDS = 8
 _TEXT_BYTES_PER_BUCKET = 16 << 20
 
-# ``node`` is a text's digest, and ``spare`` how many of its blocks in the band it can hold back.
-_BLOCKS = Parcels(key="u8", node="V16", band="i2", spare="i4")
+# ``node`` is a text's number, and ``spare`` how many of its blocks in the band it can hold back.
+_BLOCKS = Parcels(key="u8", node="i8", band="i2", spare="i4")
 _PER_BLOCK = ("key", "band", "spare")
 
 # A row's key. With the id in it, a group of copies does not meet in one task.
@@ -123,7 +124,12 @@ class ShingleJoin:
     def overlap(self) -> Overlap:
         (shared, whole), size = self.ratio, "bigint(size(content))"
         bounds = (f"{size} * {whole - shared} div {total}" for total in (whole, whole + shared))
-        return Overlap(F.col("content"), *map(F.expr, bounds))
+        return Overlap(F.col("content"), *map(F.expr, bounds), self.largest_partner, pooled=True)
+
+    def largest_partner(self, size: Column, lacking: Column) -> Column:
+        """The greatest size of a set that links with one of ``size`` and lacks so many of it."""
+        shared, whole = self.ratio
+        return F.call_function("div", (size - lacking) * (whole + shared), F.lit(shared)) - size
 
 
 def jaccard_components(docs: DataFrame, join: ShingleJoin = ShingleJoin()) -> DataFrame:
@@ -174,30 +180,32 @@ def _id() -> Column:
 def _classes(docs: DataFrame, join: ShingleJoin) -> DataFrame:
     """Per distinct text (``node``): ``n_shingles``, and id and node of its component's first.
 
-    Texts are sketched where they are read. Only those that meet another are fetched again.
+    Texts are sketched where they are read. Only those that meet another are fetched again. In
+    between they go by numbers, which cost each block far fewer bytes than a digest would.
     """
-    texts = docs.select(_digest(), _id(), text_or_empty())
+    texts = docs.select(_digest().alias("digest"), _id(), text_or_empty())
     buckets = bucket_count(docs, _TEXT_BYTES_PER_BUCKET)
     with workspace(docs.sparkSession) as keep:
-        sketches = keep(_sketches(texts, join))
+        sketches = keep(_sketches(texts, join).withColumn("node", F.monotonically_increasing_id()))
         sizes = sketches.drop(*_PER_BLOCK)
 
         def sets_of(nodes: DataFrame) -> DataFrame:
-            wanted = keep(sizes.join(nodes, "node").select("node", _id()))
-            return _sets(texts.join(wanted, _ROW).dropDuplicates(["node"]), join)
+            wanted = keep(sizes.join(nodes, "node").select("node", "digest", _id()))
+            found = sieved(texts, wanted, "digest").join(wanted, ["digest", "id"])
+            return _sets(found.dropDuplicates(["node"]), join)
 
         members = _offered_blocks(keep(_shared_blocks(sketches, buckets)), keep)
         tests = join.sketches_are_near, join.sets_are_near
         groups = linked_groups(members, sets_of, *tests, keep, join.overlap())
-        first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "node"))
+        first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest"))
         firsts = keep(groups.join(sizes, "node").groupBy("group").agg(first.alias("first")))
         classes = sizes.join(groups.join(firsts, "group"), "node", "left")
         return materialize(
             classes.select(
-                "node",
+                F.col("digest").alias("node"),
                 "n_shingles",
                 F.coalesce("first.doc_id", "doc_id").alias("component_id"),
-                F.coalesce("first.node", "node").alias("first_node"),
+                F.coalesce("first.digest", "digest").alias("first_node"),
             )
         )
 
@@ -212,13 +220,13 @@ def _sketches(texts: DataFrame, join: ShingleJoin) -> DataFrame:
             counts = np.bincount(entries["row"], minlength=len(sizes))
             typed = {name: entries[name].astype(_BLOCKS.fields[name]) for name in _PER_BLOCK}
             fields = {name: to_binary(values, counts) for name, values in typed.items()}
-            names = {"node": block["node"], "doc_id": block["doc_id"]}
+            names = {"digest": block["digest"], "doc_id": block["doc_id"]}
             yield pa.record_batch({**names, "n_shingles": sizes, **fields})
 
-    schema = "node binary, doc_id long, n_shingles long, key binary, band binary, spare binary"
-    sketched = texts.select("node", "id.doc_id", "text").mapInArrow(sketch, schema)
+    schema = "digest binary, doc_id long, n_shingles long, key binary, band binary, spare binary"
+    sketched = texts.select("digest", "id.doc_id", "text").mapInArrow(sketch, schema)
     alike = (F.first(name).alias(name) for name in ("n_shingles", *_PER_BLOCK))
-    return sketched.groupBy("node").agg(F.min("doc_id").alias("doc_id"), *alike)
+    return sketched.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
 
 
 def _shared_blocks(sketches: DataFrame, buckets: int) -> DataFrame:
@@ -228,18 +236,17 @@ def _shared_blocks(sketches: DataFrame, buckets: int) -> DataFrame:
         for block in text_blocks(batches, column="key"):
             entries = {name: from_binary(block[name], _BLOCKS.fields[name]) for name in _PER_BLOCK}
             counts = byte_lengths(block["key"]) // entries["key"].itemsize
-            entries["node"] = from_binary(block["node"], "V16").repeat(counts)
+            entries["node"] = block["node"].to_numpy().repeat(counts)
             yield from _BLOCKS.pack_for_matching(entries, buckets).to_batches()
 
     def match(parcels: pa.Table) -> pa.Table:
         found = _BLOCKS.unpack_matches(parcels)
         bucket = found.pop("key").view(np.int64)
-        found["node"] = to_binary(found["node"], np.ones_like(bucket))
         return pa.table({"bucket": bucket, **found})
 
     # Stored rows come in the same order, and so make the same parcels, when a task is run again.
     parcels = sketches.select("node", *_PER_BLOCK).mapInArrow(deal, _BLOCKS.schema)
-    schema = "bucket long, node binary, band short, spare int"
+    schema = "bucket long, node long, band short, spare int"
     return parcels.groupBy("bucket").applyInArrow(match, schema)
 
 
@@ -270,5 +277,5 @@ def _sets(texts: DataFrame, join: ShingleJoin) -> DataFrame:
             content = pa.ListArray.from_arrays(offsets(sizes), shingles)
             yield pa.record_batch({"node": block["node"], "sketch": sketch, "content": content})
 
-    schema = "node binary, sketch struct<size: long, bits: array<long>>, content array<long>"
+    schema = "node long, sketch struct<size: long, bits: array<long>>, content array<long>"
     return texts.select("node", "text").mapInArrow(describe, schema)

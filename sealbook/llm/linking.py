@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sealbook.llm.corpus import Keep
-from sealbook.operators.joins import salted_join
+from sealbook.operators.joins import salted_join, sieved
 
 PairTest = Callable[[Column, Column], Column]
 
@@ -32,12 +32,16 @@ _MEMBERS_PER_TILE = 512
 class Overlap:
     """The distinct ``tokens`` of a ``content``, and how many of them a linked one can lack.
 
-    The second bound need only hold for a partner that is at least as long.
+    The second bound need only hold for a partner that is at least as long. Given a number of tokens
+    and how many of them a partner lacks, ``reach`` tells how many that partner can have at most.
+    If every linked pair is sure to share a bucket, crowds can be ``pooled`` and split as one.
     """
 
     tokens: Column
     lacking: Column
     lacking_in_longer: Column
+    reach: Callable[[Column, Column], Column] | None = None
+    pooled: bool = False
 
 
 def linked_groups(
@@ -63,8 +67,9 @@ def linked_groups(
     def merged(groups: DataFrame, pairs: DataFrame) -> DataFrame:
         pairs = pairs.where("group != other_group").select("node", "group", "other", "other_group")
         pairs = keep(pairs.distinct())
-        others = contents.toDF("other", "other_sketch", "other_content")
-        both = salted_join(pairs, others, "other", spread_by="node").join(contents, "node")
+        others = sieved(contents.toDF("other", "other_sketch", "other_content"), pairs, "other")
+        both = salted_join(pairs, others, "other", spread_by="node")
+        both = both.join(sieved(contents, pairs, "node"), "node")
         near = may_link(F.col("sketch"), F.col("other_sketch"))
         linked = both.where(near & links(F.col("content"), F.col("other_content")))
         return merge_groups(groups, keep(linked.select("group", "other_group")), keep)
@@ -77,12 +82,14 @@ def linked_groups(
         size, pairs = buckets.agg(F.sum("size"), F.sum("open_pairs")).first()
         if not size:
             return groups
-        rest = rest.join(buckets, "bucket")
+        # Until a bucket is split, all its members are within reach of each other.
+        unbounded = dict.fromkeys(("length", "reach", "farthest"), F.lit(0))
+        rest = rest.join(buckets, "bucket").withColumns(unbounded)
         is_crowded = pairs > _FEW_PAIRS_PER_MEMBER * size
         if not is_crowded or pairs > pairs_before / 2:
             if is_crowded and overlap:
                 rest = keep(_split_crowds(rest, contents, overlap, keep))
-                rest = rest.join(keep(_divided_buckets(rest)), "bucket")
+                rest = rest.join(_sought_buckets(rest, keep), "bucket")
             rest = keep(rest.join(contents.select("node", "sketch"), "node"))
             return merged(groups, _pairs_across_groups(rest, may_link))
         paired, pairs_before = _with_pivots(rest, keep), pairs
@@ -115,6 +122,12 @@ def _divided_buckets(members: DataFrame) -> DataFrame:
     )
 
 
+def _sought_buckets(members: DataFrame, keep: Keep) -> DataFrame:
+    """``_divided_buckets``, with the ``farthest`` reach of a member outside the largest group."""
+    seekers = members.join(keep(_divided_buckets(members)), "bucket").where("group != largest")
+    return keep(seekers.groupBy("bucket", "largest", "size").agg(F.max("reach").alias("farthest")))
+
+
 def _split_crowds(
     members: DataFrame, contents: DataFrame, overlap: Overlap, keep: Keep
 ) -> DataFrame:
@@ -122,10 +135,15 @@ def _split_crowds(
 
     With all tokens in one order, the first that two linked nodes share comes after no more tokens
     than the other one can lack (Xiao et al., 2008). Rare ones go first, so a common core goes last.
+    The later that token comes, the shorter the partner must be, which gives a member's ``reach``.
     """
     is_crowded = F.col("open_pairs") > _FEW_PAIRS_PER_MEMBER * F.col("size")
     crowds = members.where(is_crowded).select("bucket", "node", "group")
-    bounds = overlap.lacking.alias("lacking"), overlap.lacking_in_longer.alias("in_longer")
+    if overlap.pooled:
+        crowds = keep(crowds.withColumn("bucket", F.lit(0)).distinct())
+    length = (F.size(overlap.tokens) if overlap.reach else F.lit(0)).cast("long").alias("length")
+    reach = overlap.reach(F.col("length"), F.col("rarer")) if overlap.reach else F.lit(0)
+    bounds = length, overlap.lacking.alias("lacking"), overlap.lacking_in_longer.alias("in_longer")
     in_crowds = contents.join(crowds.select("node").distinct(), "node")
     tokens = keep(in_crowds.select("node", *bounds, F.explode(overlap.tokens).alias("token")))
     rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "token")) - 1
@@ -133,26 +151,37 @@ def _split_crowds(
         tokens.join(keep(tokens.groupBy("token").count()), "token")
         .withColumn("rarer", rarer)
         .where("count > 1 AND rarer <= lacking")
+        .withColumn("reach", reach)
     )
     parts = keep(crowds.join(rarest, "node").withColumn("bucket", F.xxhash64("bucket", "token")))
     # The shorter node of a pair is within its tighter bound.
-    hopeful = keep(parts.where("rarer <= in_longer").select("bucket").distinct())
-    split = parts.join(hopeful, "bucket").select(*crowds.columns)
-    return members.where(~is_crowded).select(*crowds.columns).union(split)
+    hopeful = parts.where("rarer <= in_longer").groupBy("bucket")
+    hopeful = keep(hopeful.agg(F.min("length").alias("shortest")))
+    columns = [*crowds.columns, "length", "reach"]
+    split = parts.join(hopeful, "bucket").where("shortest <= reach").select(*columns)
+    whole = members.where(~is_crowded)
+    if overlap.pooled:
+        # Two nodes of the pool meet there, so in other buckets they are out of each other's reach.
+        whole = whole.join(crowds.selectExpr("node", "true AS in_pool"), "node", "left")
+        in_pool = F.isnotnull("in_pool").cast("int")
+        whole = whole.withColumns({"length": in_pool, "reach": 1 - in_pool})
+    return whole.select(*columns).union(split)
 
 
 def _pairs_across_groups(members: DataFrame, may_link: PairTest) -> DataFrame:
     """Each such pair has a member outside its bucket's largest group, so only those go looking."""
     tiles = F.ceil(F.col("size") / _MEMBERS_PER_TILE)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    seekers = members.where("group != largest").select(
-        "bucket", every_tile, "node", "group", "sketch", "largest"
-    )
-    others = members.select("bucket", F.pmod(F.xxhash64("node"), tiles), "node", "group", "sketch")
-    others = others.toDF("bucket", "tile", "other", "other_group", "other_sketch")
+    shown = "group", "length", "reach", "sketch"
+    seekers = members.where("group != largest")
+    seekers = seekers.select("bucket", every_tile, "node", *shown, "largest")
+    own_tile = F.pmod(F.xxhash64("node"), tiles)
+    others = members.where("length <= farthest").select("bucket", own_tile, "node", *shown)
+    others = others.toDF("bucket", "tile", "other", *(f"other_{name}" for name in shown))
+    in_reach = F.expr("other_length <= reach AND length <= other_reach")
     once = F.expr("other_group = largest OR group < other_group")
     near = may_link(F.col("sketch"), F.col("other_sketch"))
-    return seekers.join(others, ["bucket", "tile"]).where(once & near)
+    return seekers.join(others, ["bucket", "tile"]).where(in_reach & once & near)
 
 
 def merge_groups(groups: DataFrame, edges: DataFrame, keep: Keep) -> DataFrame:

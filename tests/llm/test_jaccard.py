@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sealbook.llm import linking
 from sealbook.llm.jaccard import ShingleJoin, drop_near_duplicates, jaccard_components
 from tests.llm.corpora import (
     ODD_DOCS,
@@ -86,6 +87,41 @@ def test_links_inside_a_crowd_on_one_template_are_found(spark):
     assert sum(row.doc_id != row.component_id for row in found) == 6
 
 
+def test_near_misses_around_a_large_group_are_not_paired_with_all_of_it(
+    spark, monkeypatch, no_broadcast
+):
+    # Two changed words leave a text linked with the template, and three just fail to.
+    random, template = Random(1), prose(1, 150)
+    edits = (random.sample(range(4, 146, 5), 1 + n % 3) for n in range(900))
+    texts = [template, *(changed(template, *places, tag=n) for n, places in enumerate(edits))]
+    docs = numbered([*texts, texts[3][:-12], texts[6] + prose(2, 25)])
+    pairs_across_groups, paired = linking._pairs_across_groups, []
+
+    def counted(*arguments):
+        paired.append((pairs := pairs_across_groups(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(linking, "_pairs_across_groups", counted)
+    found = jaccard_components(documents(spark, docs), ShingleJoin(4, 0.85)).collect()
+    sets = [shingles_of(text, 4) for _, text in docs]
+
+    def link(a, b):
+        return 185 * len(sets[a] & sets[b]) >= 85 * (len(sets[a]) + len(sets[b]))
+
+    group = components(range(len(docs)), link)
+    assert {row.doc_id: row.component_id for row in found} == {n: min(group[n]) for n in group}
+    assert paired and sum(paired) < len(docs)
+
+
+@pytest.mark.parametrize("percent", [50, 85, 100])
+def test_the_largest_partner_links_and_a_larger_one_does_not(spark, percent):
+    cases = spark.range(3_000).selectExpr("id div 15 + 15 AS size", "id % 15 AS lacking")
+    largest = ShingleJoin(threshold=percent / 100).largest_partner(cases["size"], cases["lacking"])
+    for size, lacking, other in cases.select("*", largest).collect():
+        common, union = size - lacking, other + lacking
+        assert percent * union <= 100 * common < percent * (union + 1)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = prose(1, 200)
     copies = numbered([words, words, changed(words, 100)]) + [(None, " ".join(words))]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sealbook.model import LONG, TEXT, TEXTS, struct_of
 from sealbook.operators.distinct import crowded_slots, distinct_in_ranges, distinct_rows
 from sealbook.operators.graphs import connected_components, find_roots, page_rank
-from sealbook.operators.joins import hot_keys, salted_join
+from sealbook.operators.joins import hot_keys, salted_join, sieved
 from sealbook.operators.pruning import near_slots_of
 from sealbook.operators.ranking import median_seconds, rank_descending
 from sealbook.operators.sequences import as_of_join, look_back
@@ -150,3 +150,11 @@ def test_page_rank_of_one_edge_by_hand(spark, no_broadcast, iterations, score_of
     edge = local_frame(spark, [("a", "b")] * 2, struct_of(src=TEXT, dst=TEXT))
     scores = dict(page_rank(edge, iterations, damping=0.5).select("node", "score").collect())
     assert scores == pytest.approx({"a": score_of_a, "b": 1 - score_of_a})
+
+
+def test_a_sieve_passes_all_wanted_rows_and_few_others(spark, no_broadcast):
+    rows, wanted = spark.range(20_000), spark.range(0, 20_000, 20)
+    for words, most in ((1 << 20, 1_010), (64, 8_000), (1, 20_000)):
+        passed = [row.id for row in sieved(rows, wanted, "id", words).collect()]
+        assert set(range(0, 20_000, 20)) <= set(passed)
+        assert len(set(passed)) == len(passed) <= most
