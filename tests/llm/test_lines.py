@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from sealbook.llm import lines as line_dedup
 from sealbook.llm import queries
 from sealbook.llm.lines import LineMatching, dedup_lines, drop_duplicate_lines
 from tests.llm.corpora import ODD_DOCS, as_rows, changed, components, documents, numbered, prose
+from tests.llm.steps import stored_steps
 from tests.support.compare import assert_same_rows
 
 
@@ -146,6 +148,19 @@ def test_edit_similarity_is_exact_across_pieces_and_at_the_threshold(spark):
     assert tuple(spark.range(1).select(*tests).first()) == (True, False, True, False)
 
 
+def test_blocks_are_stored_by_line_and_shuffled_once(spark, monkeypatch, no_broadcast):
+    common = prose(0, 30)
+    apart = [prose(seed, 27 + seed % 4) for seed in range(1, 1_500)]
+    copies = [[*common, "!" * n] for n in range(1, 1_200)]
+    steps = stored_steps(monkeypatch, line_dedup)
+    docs = numbered([*apart, *copies])
+    assert_same_rows(drop_duplicate_lines(documents(spark, docs)), as_rows(docs[: len(apart) + 1]))
+    (hashed, _), (shared, plan) = steps[:2]
+    assert hashed == len(docs)
+    assert shared == len(copies) * len(blocks_of(tuple(common)))
+    assert "SortMergeJoin" not in plan
+
+
 def test_the_similarity_must_be_a_share():
     with pytest.raises(ValueError, match="above 0"):
         LineMatching(similarity=0)
