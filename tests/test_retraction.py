@@ -122,6 +122,20 @@ def test_only_keys_that_lose_an_extreme_are_counted_again(spark, monkeypatch):
     assert {row[0]: row[1] for row in volumes.read().collect()} == {"S": 2, "T": 2, "U": 3}
 
 
+def test_a_batch_stores_only_its_own_facts(spark):
+    rows = [made_up.issue(n, "A", schema_pda="ST"[n % 2]) for n in range(30)]
+    volumes = SchemaVolumes(spark)
+    for number in range(3):
+        volumes.apply(batch_of(spark, rows[number::3]), number)
+    volumes.apply(batch_of(spark, removed=rows[-1:]), 3)
+    facts = BatchedTables(spark, f"{volumes.root}/facts")
+    assert [facts.read("rows", [batch]).count() for batch in facts.history()] == [10, 10, 10, 1]
+
+    afresh = SchemaVolumes(spark)
+    afresh.apply(batch_of(spark, rows[:-1]), 0)
+    assert sorted(volumes.read().collect()) == sorted(afresh.read().collect())
+
+
 def test_stream_retract_corrections(spark, source, tmp_path):
     archive, output = read_table(source, "archive_blocks"), str(tmp_path / "output")
     checked = {block["slot"] for block in archive if block["slot"] >= FIRST_SLOT}
